@@ -1,0 +1,113 @@
+"""Joins and per-group work that stay balanced when one key holds a large share of the rows.
+
+Placeholder ids, a flood of copies of one file and a dominant sender all make such keys. A window partitioned by
+the key, or a plain shuffle join on it, would send all of its rows to one task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+SALTS = 4096
+ROWS_PER_SLICE = 1_000
+MAX_HOT_KEYS = 2_000
+MAX_BROADCAST_HASHES = 4_000_000
+
+
+def with_group_totals(
+    rows: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column],
+) -> DataFrame:
+    """Add totals over each row's group, as a window would, without gathering the group in one task.
+
+    Each total is ``name=(aggregate, value)``, where the aggregate can be applied to its own partial results, as
+    ``F.min``, ``F.max`` and ``F.sum`` can. Groups are cut into slices by a hash of ``spread_by``, and only one
+    partial result per slice is brought together. Keys must not be null. ``rows`` is read twice.
+    """
+    slices = [*keys, "_salt"]
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
+    partial = salted.groupBy(*slices).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    group = Window.partitionBy(*keys)
+    whole = partial.select(*slices, *(total(name).over(group).alias(name) for name, (total, _) in totals.items()))
+    return salted.join(whole, slices).drop("_salt")
+
+
+def skew_join(
+    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Inner, left, semi or anti join of many rows to a table with one row per key, of any size.
+
+    The most frequent keys are spread over slices in proportion to their rows, and their partners are repeated
+    once per slice. Only the hashes of at most ``MAX_HOT_KEYS`` keys are broadcast; any other key is too rare to
+    matter and is joined as it is. ``rows`` is read twice.
+    """
+    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hot = F.broadcast(
+        rows.groupBy(key_hash)
+        .count()
+        .where(F.col("count") > ROWS_PER_SLICE)
+        .orderBy(F.desc("count"), "_key_hash")
+        .limit(MAX_HOT_KEYS)
+        .select("_key_hash", F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(SALTS)).alias("_slices"))
+    )
+    slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
+
+    spread = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
+    repeated = salted(per_key, F.explode(F.sequence(F.lit(0), slices - 1)))
+    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """The whole row that comes last by ``order`` for each key, with any further aggregates of its group.
+
+    Each task reduces its own rows before the shuffle, so a hot key sends one row per task.
+    """
+    return _one_per_key(rows, keys, order, F.max_by, totals)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
+    """Like :func:`last_per_key`, for the row that comes first. Nulls sort before all values."""
+    return _one_per_key(rows, keys, order, F.min_by, totals)
+
+
+def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """Drop, during the scan, stored rows that cannot share a key with the batch. An exact join must follow.
+
+    This keeps a small batch from shuffling a large table. It broadcasts eight bytes for each of the at most
+    ``batch_rows`` rows, so a batch beyond ``MAX_BROADCAST_HASHES`` leaves the table as it is.
+    """
+    if batch_rows > MAX_BROADCAST_HASHES:
+        return stored
+    hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+
+
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """The stored rows whose key also occurs in a batch of at most ``batch_rows`` rows. Null equals null."""
+    wanted = batch.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
+    equal = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys))
+    return narrow_to(stored, batch, keys, batch_rows).join(wanted, equal, "left_semi")
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread an input that has fewer partitions than there are cores, ahead of costly per-row work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def _one_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], totals: Sequence[Column]
+) -> DataFrame:
+    others = F.struct(*(name for name in rows.columns if name not in keys))
+    grouped = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked"), *totals)
+    return grouped.select(*keys, "_picked.*", *grouped.columns[len(keys) + 1 :])

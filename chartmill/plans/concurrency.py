@@ -1,0 +1,21 @@
+"""Submitting independent Spark jobs together, so that one job's tail doesn't leave the cluster idle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run the jobs in threads and return their results. All have ended by the time a failure is raised.
+
+    The threads keep the caller's job group, so cancelling the caller cancels them, and its scratch scope.
+    """
+    with ThreadPoolExecutor(len(jobs) or 1) as pool:
+        started = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+    return [job.result() for job in started]

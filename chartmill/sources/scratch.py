@@ -1,0 +1,82 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+A staged table cuts lineage, survives the loss of any executor, and gives the planner true sizes to choose joins by.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from chartmill.sources.storage import Location
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_application_folders: dict[tuple[str, str], str] = {}
+
+
+@dataclass(frozen=True)
+class Written:
+    """Rows as read back from storage, with the totals taken while they were written."""
+
+    frame: DataFrame
+    totals: dict[str, int]
+
+    @property
+    def count(self) -> int:
+        return self.totals["count"]
+
+
+def write_rows(rows: DataFrame, path: str, **totals: Column) -> Written:
+    """Write Parquet to a folder that must not exist yet, counting the rows and any other ``totals`` on the way."""
+    observation = Observation()
+    measures = [total.alias(name) for name, total in {"count": F.count(F.lit(1)), **totals}.items()]
+    rows.observe(observation, *measures).write.mode("errorifexists").parquet(path)
+    return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
+
+
+def stage(rows: DataFrame, name: str, **totals: Column) -> Written:
+    """Compute ``rows`` once, now, into scratch space."""
+    return write_rows(rows, scratch_path(rows.sparkSession, name), **totals)
+
+
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """An unused path in scratch space. It is removed with the enclosing scope, or else when the application ends."""
+    return f"{_scope.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove what the enclosed code stages as soon as it is done, so that long-running jobs don't pile it up."""
+    folder = Location(spark, _shared_root(spark)).new_folder("chartmill")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    key = (spark.sparkContext.applicationId, root)
+    if key not in _application_folders:
+        _application_folders[key] = Location(spark, root).new_folder("chartmill").path
+    return _application_folders[key]
+
+
+def _shared_root(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return f"file:{tempfile.gettempdir()}"

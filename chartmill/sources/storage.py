@@ -1,0 +1,76 @@
+"""The few file operations that DataFrames lack, on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A path on a Hadoop-compatible file system."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        self._spark = spark
+        self._hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+        self._conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = self._hadoop.Path(uri)
+        self._files = self._path.getFileSystem(self._conf)
+
+    @property
+    def uri(self) -> str:
+        """The full, escaped URI, with the scheme and host that Spark would assume."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._files.exists(self._path)
+
+    def make_folder(self) -> None:
+        self._files.mkdirs(self._path)
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create the file so that readers see all of it or nothing. Raises ``FileExistsError`` if it exists."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        stream = self._files.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        # Unlike FileSystem.rename, FileContext.rename refuses to replace its target on every file system.
+        context = self._hadoop.FileContext.getFileContext(self._files.getUri(), self._conf)
+        no_options = self._spark.sparkContext._gateway.new_array(self._hadoop.Options.Rename, 0)
+        try:
+            context.rename(draft, self._path, no_options)
+        except Py4JJavaError as error:
+            self._files.delete(draft, False)
+            if self.exists():
+                raise FileExistsError(self._path.toString()) from error
+            raise
+
+    def new_folder(self, prefix: str) -> TemporaryFolder:
+        """Create a uniquely named folder below this one, which lasts at most as long as the Spark application."""
+        path = self._hadoop.Path(self._path, f"{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(path)
+        self._files.deleteOnExit(path)
+        return TemporaryFolder(self._files, path)
+
+
+class TemporaryFolder:
+    """A folder that :meth:`Location.new_folder` made, and so the only kind that this library removes."""
+
+    def __init__(self, files, path):
+        self._files = files
+        self._path = path
+        self.path: str = files.makeQualified(path).toString()
+
+    def remove(self) -> None:
+        self._files.cancelDeleteOnExit(self._path)
+        self._files.delete(self._path, True)
