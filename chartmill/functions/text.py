@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,6 +35,11 @@ def is_missing(text: Column | str) -> Column:
     return or_empty(text) == ""
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower A to Z only, leaving every other character as it is."""
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def match_key(text: Column | str) -> Column:
     """Lower-case ASCII words joined by single spaces, so that case and punctuation don't affect a lookup."""
     return F.trim(F.regexp_replace(F.lower(or_empty(text)), "[^a-z0-9]+", " "))

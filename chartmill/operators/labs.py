@@ -17,6 +17,7 @@ from chartmill.rules import RuleSet
 from chartmill.sources.schemas import LAB_RESULT_COLUMNS
 
 PRINTED_COLUMNS = ("test_name", "raw_result", "raw_unit", "raw_range", "page_no")
+SENDER_COLUMNS = ("source_system", "consumer_client_id", "claim_no")
 
 
 def interpret_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:

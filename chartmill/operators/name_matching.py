@@ -28,6 +28,11 @@ def unmatched_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     return lines.withColumn("name_key", match_key("test_name")).join(rules.name_lookup, "name_key", "left_anti")
 
 
+def count_unmatched_names(lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each unmatched ``name_key`` with ``n``, its number of lines; a line delivered twice counts once."""
+    return unmatched_lines(lines, rules).groupBy("name_key").agg(F.countDistinct("item_id").alias("n"))
+
+
 def resolve_names(
     lines: DataFrame, rules: RuleSet, name: str = "test_name", threshold: float = FUZZY_THRESHOLD
 ) -> DataFrame:

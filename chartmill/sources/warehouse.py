@@ -125,9 +125,10 @@ class Transaction(Snapshot):
 class Warehouse:
     """The tables under ``root``, a folder on any file system that all executors share. It need not exist yet."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, transaction_type: type[Transaction] = Transaction):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._transaction_type = transaction_type
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The tables as of the given commit, by default the latest."""
@@ -139,7 +140,7 @@ class Warehouse:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's changes when it ends, or none of them if it raises."""
-        transaction = Transaction(self.spark, self.root, self.latest_version())
+        transaction = self._transaction_type(self.spark, self.root, self.latest_version())
         yield transaction
         transaction.commit()
 
