@@ -7,30 +7,29 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The type that any object, and nothing else, can be read as.
+ANY_OBJECT = "struct<>"
 
-def member(value: Column | str, *names: str, as_type: str = "string") -> Column:
-    """Walk down object members. A missing step, a step into a non-object or a value of another shape gives null.
-
-    Inside an array or struct type only the ill-shaped element becomes null, so positions are kept.
-    """
-    steps = "".join(f"['{name}']" if '"' in name else f'["{name}"]' for name in names)
-    return F.try_variant_get(value, f"${steps}", as_type)
 
+def member(value: Column | str, *steps: str | int, as_type: str = "string") -> Column:
+    """Walk down by member names and list positions. A missing step or a value of another shape gives null.
 
-def at_path(value: Column | str, dotted_path: str, as_type: str = "string") -> Column:
-    """:func:`member` for a path written as ``data.packet.ref``."""
-    return member(value, *dotted_path.split("."), as_type=as_type)
+    Inside an array or struct type only the ill-shaped element becomes null, so positions are kept. Reading a large
+    value as ``variant`` costs as much as parsing it again; reading it as a struct touches only the members named.
+    """
 
+    def written(step: str | int) -> str:
+        if isinstance(step, int):
+            return f"[{step}]"
+        return f"['{step}']" if '"' in step else f'["{step}"]'
 
-def struct_type(texts: Iterable[str], variants: Iterable[str] = ()) -> str:
-    """The ``as_type`` that reads several members of an object at once, some as text and some as they are."""
-    fields = [f"`{name}`: string" for name in texts] + [f"`{name}`: variant" for name in variants]
-    return f"struct<{', '.join(fields)}>"
+    return F.try_variant_get(value, "$" + "".join(map(written, steps)), as_type)
 
 
-def is_object(value: Column | str) -> Column:
-    """True for a JSON object; never null."""
-    return F.isnotnull(member(value, as_type="struct<>"))
+def struct_type(texts: Iterable[str] = (), /, **others: str) -> str:
+    """The ``as_type`` that reads several members of an object at once: ``texts`` as strings, ``others`` as given."""
+    fields = dict.fromkeys(texts, "string") | others
+    return "struct<" + ", ".join(f"`{name.replace('`', '``')}`: {kind}" for name, kind in fields.items()) + ">"
 
 
 def whole_number(value: Column) -> Column:

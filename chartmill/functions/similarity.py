@@ -7,7 +7,6 @@ replacements too, and would move names across the match threshold.
 """
 
 from collections.abc import Iterator, Sequence
-from fractions import Fraction
 from functools import lru_cache
 
 import numpy as np
@@ -15,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_REMEMBERED_KEYS = 100_000
+_REMEMBERED_KEYS = 200_000
+_BITS_PER_CHUNK = 2**24
 
 
 def closest_candidate(key: Column, candidates: Sequence[str]) -> Column:
@@ -25,57 +25,68 @@ def closest_candidate(key: Column, candidates: Sequence[str]) -> Column:
     half-even to four places. Keys and candidates are match keys, and there is at least one candidate. Each task
     scores a distinct key once, so rows need no shuffle and a very common key costs no more than a rare one.
     """
+    word_sets = [frozenset(candidate.split()) for candidate in candidates]
+    texts = [" ".join(sorted(words)) for words in word_sets]
+    lengths = np.array([len(text) for text in texts])
+    lanes, lane_starts = "\0".join(texts) + "\0", np.cumsum(lengths + 1) - (lengths + 1)
+    candidates_with: dict[str, set[int]] = {}
+    for index, words in enumerate(word_sets):
+        for word in words:
+            candidates_with.setdefault(word, set()).add(index)
 
-    # Everything the tasks run is defined in here, so that it travels with the plan and executors need no install.
-    def subsequence_counter(texts: Sequence[str]):
-        """Bit-parallel longest common subsequence (Hyyrö 2004), with each text in its own lane of one integer."""
-        lanes = "".join(text + "\0" for text in texts)
-        starts = np.cumsum([0, *(len(text) + 1 for text in texts[:-1])])
-        places: dict[str, int] = {}
-        for place, char in enumerate(lanes):
-            places[char] = places.get(char, 0) | 1 << place
-        letters = (1 << len(lanes)) - 1 - places.pop("\0")
+    # What the tasks run is defined in here, so that it travels with the plan and executors need no install.
+    @F.arrow_udf("index int, score double, confidence double")
+    def score_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        @lru_cache(maxsize=4096)
+        def bit_masks(text: str) -> tuple[dict[str, int], int]:
+            places = dict.fromkeys(text, 0)
+            for place, char in enumerate(text):
+                places[char] |= 1 << place
+            return places, (1 << len(text)) - 1 - places.get("\0", 0)
 
-        def common_lengths(other: str) -> np.ndarray:
+        def common_subsequence(text: str, other: str) -> int:
+            """One bit per common character (Hyyrö 2004). NULs split ``text`` into lanes that are matched at once."""
+            places, letters = bit_masks(text)
             unmatched = letters
             for char in other:
                 hits = unmatched & places.get(char, 0)
                 unmatched = ((unmatched + hits) | (unmatched - hits)) & letters
-            matched = np.frombuffer((letters - unmatched).to_bytes(len(lanes) // 8 + 1, "little"), np.uint8)
-            return np.add.reduceat(np.unpackbits(matched, bitorder="little"), starts, dtype=np.int64)
-
-        return common_lengths
+            return letters - unmatched
 
-    @F.arrow_udf("index int, score double, confidence double")
-    def score_keys(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        word_sets = [frozenset(candidate.split()) for candidate in candidates]
-        texts = [" ".join(sorted(words)) for words in word_sets]
-        lengths = np.array([len(text) for text in texts])
-        common_lengths = subsequence_counter(texts)
-        users: dict[str, list[int]] = {}
-        for index, words in enumerate(word_sets):
-            for word in words:
-                users.setdefault(word, []).append(index)
+        def overlap_ratio(ours: frozenset[str], theirs: frozenset[str]) -> tuple[int, int]:
+            """The common and the summed length of the most similar pair, for names that share a word."""
+            shared = len(" ".join(ours & theirs))
+            left, right = " ".join(sorted(ours - theirs)), " ".join(sorted(theirs - ours))
+            if not left or not right:
+                return 1, 2
+            whole = (shared + 1 + common_subsequence(right, left).bit_count(), 2 * shared + 2 + len(left) + len(right))
+            part = (shared, 2 * shared + 1 + min(len(left), len(right)))
+            return whole if whole[0] * part[1] > part[0] * whole[1] else part
 
-        @lru_cache(maxsize=_REMEMBERED_KEYS)
-        def best(name: str) -> tuple[int, float, float]:
-            words = frozenset(name.split())
-            text = " ".join(sorted(words))
-            common, total = common_lengths(text), np.maximum(lengths + len(text), 1)
-            for index in {index for word in words for index in users.get(word, ())}:
-                shared = len(" ".join(words & word_sets[index]))
-                ours, theirs = (" ".join(sorted(rest)) for rest in (words - word_sets[index], word_sets[index] - words))
-                ratios = [(shared, shared + min(len(text), lengths[index]))]
-                if ours and theirs:
-                    ratios.append((shared + 1 + subsequence_counter([theirs])(ours)[0], total[index]))
-                common[index], total[index] = max(ratios, key=lambda ratio: ratio[0] / ratio[1])
-            winner = int(np.argmax(common / total))
-            score = Fraction(2 * int(common[winner]), int(total[winner]))
-            return winner, float(score), float(round(score, 4))
+        def best_matches(names: list[str]) -> Iterator[tuple[int, float, float]]:
+            name_words = [frozenset(name.split()) for name in names]
+            ordered = [" ".join(sorted(words)) for words in name_words]
+            bits = b"".join(common_subsequence(lanes, text).to_bytes(len(lanes) // 8 + 1, "little") for text in ordered)
+            matched = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little").reshape(len(names), -1)
+            common = np.add.reduceat(matched, lane_starts, axis=1, dtype=np.int32)
+            total = np.maximum(np.add.outer([len(text) for text in ordered], lengths), 1)
+            for row, words in enumerate(name_words):
+                for column in set().union(*(candidates_with.get(word, ()) for word in words)):
+                    common[row, column], total[row, column] = overlap_ratio(words, word_sets[column])
+            best = np.arange(len(names)), np.argmax(common / total, axis=1)
+            scores, rounded = 2.0 * common[best] / total[best], np.rint(2e4 * common[best] / total[best]) / 1e4
+            return zip(best[1].tolist(), scores.tolist(), rounded.tolist(), strict=True)
 
         result = pa.struct([("index", pa.int32()), ("score", pa.float64()), ("confidence", pa.float64())])
+        chunk, scored = _BITS_PER_CHUNK // len(lanes) + 1, {}
         for batch in batches:
-            distinct = batch.dictionary_encode()
-            yield pa.array([best(name) for name in distinct.dictionary.to_pylist()], result).take(distinct.indices)
+            encoded = batch.dictionary_encode()
+            distinct = encoded.dictionary.to_pylist()
+            if len(scored) > _REMEMBERED_KEYS:
+                scored.clear()
+            new = [name for name in distinct if name not in scored]
+            for names in (new[start : start + chunk] for start in range(0, len(new), chunk)):
+                scored.update(zip(names, best_matches(names), strict=True))
+            yield pa.array([scored[name] for name in distinct], result).take(encoded.indices)
 
     return score_keys(key)

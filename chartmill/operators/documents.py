@@ -1,4 +1,4 @@
-"""From file text to validated documents with their lineage and sections. Every step is free of shuffles."""
+"""From file text to validated documents with their lineage. Every step is free of shuffles."""
 
 from __future__ import annotations
 
@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.arrays import let
-from chartmill.functions.json_values import at_path, is_object
+from chartmill.functions.json_values import ANY_OBJECT, member
+from chartmill.functions.reuse import built_once
 from chartmill.functions.text import non_empty, or_empty, unix_newlines
 from chartmill.rules.profiles import DEFAULT_PROFILE, SourceProfiles
 
@@ -18,8 +19,6 @@ JSON_SUFFIX = ".json"
 ENVELOPE_COLUMNS = ("trace_id", "correlation_id", "document_id", "status_code")
 METADATA_COLUMNS = ("claim_no", "nt_code", "consumer_client_id", "destination_identifier")
 
-_SECTION_ENTRIES = "array<struct<classifier: string, data: variant, status: string, errorMessage: string>>"
-
 
 def json_files(files: DataFrame) -> DataFrame:
     """The files that are meant to hold a document."""
@@ -29,7 +28,8 @@ def json_files(files: DataFrame) -> DataFrame:
 def validate_documents(files: DataFrame) -> DataFrame:
     """Parse the ``raw_text`` of each JSON file. Adds ``file_text``, ``content_hash``, ``reason`` and ``payload``.
 
-    A usable file has a null ``reason``, and any other has a null ``payload``; no file can fail the job.
+    A usable file has a null ``reason``, and any other has a null ``payload``; no file can fail the job. Read the
+    payload with :func:`document_value`.
     """
     hashed = (
         json_files(files)
@@ -39,22 +39,28 @@ def validate_documents(files: DataFrame) -> DataFrame:
     # Spark's parser ignores text after the first value. Parsing [<text>,"<hash of text>"] closes that gap: no text
     # contains its own hash, so the hash is the second element exactly when the text is one whole value.
     sealed = F.try_parse_json(F.concat(F.lit("["), "file_text", F.lit(',"'), "content_hash", F.lit('"]')))
-    # Filters are not pushed through a generator, so later conditions reuse this parse instead of repeating it.
-    parsed = hashed.withColumn("_sealed", F.explode(F.array(sealed)))
-    whole = F.try_variant_get("_sealed", "$[1]", "string").eqNullSafe(F.col("content_hash"))
-    root = F.try_variant_get("_sealed", "$[0]", "variant")
     reason = (
         F.when(~F.is_valid_utf8("file_text"), INVALID_ENCODING)
-        .when(~whole, MALFORMED_JSON)
-        .when(~is_object(root), ROOT_NOT_OBJECT)
+        .when(~member("payload", 1).eqNullSafe(F.col("content_hash")), MALFORMED_JSON)
+        .when(F.isnull(member("payload", 0, as_type=ANY_OBJECT)), ROOT_NOT_OBJECT)
+    )
+    return (
+        # Filters are not pushed through a generator, so later conditions reuse this parse instead of repeating it.
+        hashed.withColumn("payload", F.explode(F.array(sealed)))
+        .withColumn("reason", reason)
+        .withColumn("payload", F.when(F.isnull("reason"), F.col("payload")))
     )
-    return parsed.withColumn("reason", reason).withColumn("payload", F.when(F.isnull("reason"), root)).drop("_sealed")
 
 
 def usable(documents: DataFrame) -> DataFrame:
     return documents.where(F.isnull("reason"))
 
 
+def document_value(dotted_path: str, as_type: str = "string") -> Column:
+    """What a validated document holds at a path such as ``data.packet.ref``, which walks objects only."""
+    return member("payload", 0, *dotted_path.split("."), as_type=as_type)
+
+
 def assign_profile(documents: DataFrame, profiles: SourceProfiles) -> DataFrame:
     """Add ``default_metadata``, the ``declared_source`` found in it, and the ``profile_name`` to read the rest by."""
     declared = F.try_element_at("default_metadata", F.lit(profiles.default["meta_keys.source_system"]))
@@ -71,56 +77,28 @@ def extract_lineage(documents: DataFrame, profiles: SourceProfiles) -> DataFrame
     def metadata_at(path: str) -> Column:
         return F.col("default_metadata") if path == profiles.default["envelope.meta_details"] else _metadata_map(path)
 
-    def tag(name: str) -> Column:
-        return F.try_element_at("metadata", profiles.switch(f"meta_keys.{name}"))
-
-    def envelope(name: str) -> Column:
-        return profiles.switch(f"envelope.{name}", lambda path: at_path("payload", path))
-
-    return documents.withColumn("metadata", profiles.switch("envelope.meta_details", metadata_at)).withColumns(
-        {name: envelope(name) for name in ENVELOPE_COLUMNS}
-        | {"source_system": F.coalesce(non_empty(tag("source_system")), "declared_source")}
-        | {name: tag(name) for name in METADATA_COLUMNS}
-    )
-
+    metadata = profiles.switch("envelope.meta_details", metadata_at)
+    return documents.withColumn("metadata", metadata).withColumns(_lineage_columns(profiles))
 
-def extract_sections(documents: DataFrame, profiles: SourceProfiles) -> DataFrame:
-    """Add ``sections``, never null: the objects of the section list, each with its position in that list.
 
-    Bodies stay variants. A fixed struct would lose unknown members and make different sections look equal.
-    """
-
-    def section(entry: Column, position: Column) -> Column:
-        body = F.when(is_object(entry["data"]), entry["data"]).otherwise(F.parse_json(F.lit("{}")))
-        fields = F.struct(
-            position.alias("section_idx"),
-            F.when(entry["classifier"] != "", entry["classifier"]).otherwise("unknown").alias("classifier"),
-            entry["status"].alias("section_status"),
-            entry["errorMessage"].alias("error_message"),
-            body.alias("body"),
-        )
-        return F.when(F.isnotnull(entry), fields)
+def parse_documents(files: DataFrame, profiles: SourceProfiles) -> DataFrame:
+    """All of the steps above, for rows of ``file_path`` and ``raw_text``. Spark skips whatever is not selected."""
+    return validate_documents(files).transform(assign_profile, profiles).transform(extract_lineage, profiles)
 
-    entries = profiles.switch("envelope.response_details", lambda path: at_path("payload", path, _SECTION_ENTRIES))
-    return documents.withColumn("sections", F.coalesce(F.array_compact(F.transform(entries, section)), F.array()))
 
+@built_once
+def _lineage_columns(profiles: SourceProfiles) -> dict[str, Column]:
+    def tag(name: str) -> Column:
+        return F.try_element_at("metadata", profiles.switch(f"meta_keys.{name}"))
 
-def parse_documents(files: DataFrame, profiles: SourceProfiles) -> DataFrame:
-    """All of the steps above, for rows of ``file_path`` and ``raw_text``. Spark skips whatever is not selected."""
     return (
-        validate_documents(files)
-        .transform(assign_profile, profiles)
-        .transform(extract_lineage, profiles)
-        .transform(extract_sections, profiles)
+        {name: profiles.switch(f"envelope.{name}", document_value) for name in ENVELOPE_COLUMNS}
+        | {"source_system": F.coalesce(non_empty(tag("source_system")), "declared_source")}
+        | {name: tag(name) for name in METADATA_COLUMNS}
     )
 
 
-def explode_sections(documents: DataFrame) -> DataFrame:
-    """One row per section, with its fields beside the document's columns."""
-    # An inner generator would make Spark add a "not empty" filter that works the sections out a second time.
-    return documents.select("*", F.inline_outer("sections")).where(F.isnotnull("section_idx")).drop("sections")
-
-
+@built_once
 def _metadata_map(path: str) -> Column:
     """A list of key and value entries as a map. Keyless entries are skipped and the last value of a key wins."""
 
@@ -130,6 +108,6 @@ def _metadata_map(path: str) -> Column:
     def last_of_each_key(by_key: Column) -> Column:
         return F.filter(by_key, lambda entry, at: entry["key"] != or_empty(F.get(by_key, at + 1)["key"]))
 
-    entries = F.transform(at_path("payload", path, "array<struct<key: string, value: string>>"), numbered)
+    entries = F.transform(document_value(path, "array<struct<key: string, value: string>>"), numbered)
     winners = let(F.sort_array(F.filter(entries, lambda entry: entry["key"] != "")), last_of_each_key)
     return F.map_from_entries(F.transform(winners, lambda entry: F.struct(entry["key"], entry["value"])))

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.operators.documents import usable
+from chartmill.operators.sections import printed_sections
+from chartmill.rules import SourceProfiles
 
 # The three duplicate rules in the order in which they are tested, and the reason that each one gives.
 BY_CONTENT, BY_DOCUMENT_ID, BY_SECTION = range(3)
@@ -56,25 +58,18 @@ class DedupPolicy:
 STANDARD_POLICY = DedupPolicy()
 
 
-def fingerprint_documents(documents: DataFrame, order: Column) -> DataFrame:
+def fingerprint_documents(documents: DataFrame, profiles: SourceProfiles, order: Column) -> DataFrame:
     """Give parsed documents the ``IDENTITY_COLUMNS``, which are all that the duplicate rules need.
 
     ``file_order`` is the given order key, which must be unique. ``fingerprints`` holds each section's position,
-    classifier and body hash. The hash is taken over ``section_texts``, the bodies printed with sorted members and
-    uniform layout and escapes, so only the JSON value matters.
+    classifier and the hash of its body in ``printed_sections``, so unknown members count and member order doesn't.
     """
-
-    def fingerprint(section: Column, text: Column) -> Column:
-        return F.struct(
-            section["section_idx"].alias("section_idx"),
-            section["classifier"].alias("classifier"),
-            F.sha2(text, 256).alias("body_hash"),
-        )
-
-    texts = F.transform("sections", lambda section: F.to_json(section["body"]))
-    return documents.withColumn("section_texts", texts).withColumns(
-        {"file_order": order, "fingerprints": F.zip_with("sections", "section_texts", fingerprint)}
+    fingerprints = F.expr(
+        "transform(printed_sections, s -> "
+        "struct(s.section_idx AS section_idx, s.classifier AS classifier, sha2(s.body, 256) AS body_hash))"
     )
+    printed = documents.withColumn("printed_sections", printed_sections(profiles))
+    return printed.withColumns({"file_order": order, "fingerprints": fingerprints})
 
 
 def hash_sections(documents: DataFrame, policy: DedupPolicy = STANDARD_POLICY) -> DataFrame:

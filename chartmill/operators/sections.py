@@ -1,26 +1,29 @@
-"""What the sections of a parsed document contain: lab lines, medicines and patient details.
+"""The sections of a parsed document and what they contain: lab lines, medicines and patient details.
 
-The expressions here read the ``sections`` and ``profile_name`` columns and return one array per document, whose
-elements carry their ``section_idx``. A load can therefore parse a document once and keep only typed columns.
+Each expression here gives one array per document, whose elements carry their ``section_idx``. A load can therefore
+parse a document once and keep only typed columns.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.demographics import standard_age, standard_gender
-from chartmill.functions.json_values import is_object, member, struct_type, whole_number
+from chartmill.functions.json_values import ANY_OBJECT, member, struct_type, whole_number
+from chartmill.functions.reuse import built_once
 from chartmill.functions.text import join_notes
+from chartmill.operators.documents import document_value
 from chartmill.rules.profiles import SETTING_GROUPS, SourceProfiles
 from chartmill.sources.schemas import CLAIM_DETAILS
 
 LAB_REPORT = "lab_report"
 DISCHARGE_SUMMARY = "discharge_summary"
 
-# Column name and JSON member of the discharge fields that are copied as they are, and of those that are lists.
+# Column name and JSON member of the discharge fields that are copied as they are, of those that are lists of
+# notes, and of the fields of a medicine.
 _DISCHARGE_TEXTS = {
     "hospital_address": "hospitalAddress",
     "doctor_name": "doctorName",
@@ -37,69 +40,109 @@ _DISCHARGE_NOTES = {
 }
 _MEDICATION_FIELDS = {"medicine": "medicine", "dose": "dose", "frequency": "frequency", "medicine_type": "type"}
 
-_LAB_MEMBERS = struct_type(
-    texts=("patient_name", "age", "gender", "uhid", "lab_or_hospital_name", "bill_date", "reports_date")
-)
-_DISCHARGE_MEMBERS = struct_type(
-    texts=("patientName", "age", "gender", "hospitalName", "admissionDate", "dischargeDate", *_DISCHARGE_TEXTS.values()),
-    variants=_DISCHARGE_NOTES.values(),
+_DETAIL_MEMBERS = struct_type(
+    ("patientName", "age", "gender", "hospitalName", "admissionDate", "dischargeDate", *_DISCHARGE_TEXTS.values()),
+    **dict.fromkeys(_DISCHARGE_NOTES.values(), "variant"),
+    basic_info=struct_type(
+        ("patient_name", "age", "gender", "uhid", "lab_or_hospital_name", "bill_date", "reports_date")
+    ),
 )
 
-_PATIENT_COLUMNS = ("patient_name", "age", "age_text", "age_years", "gender")
+_PATIENT = ("patient_name", "age", "age_text", "age_years", "gender")
 LAB_REPORT_DETAILS = (
-    *_PATIENT_COLUMNS, "uhid", "lab_or_hospital_name", "hospital_name",
+    *_PATIENT, "uhid", "lab_or_hospital_name", "hospital_name",
     "bill_date", "reports_date", "report_date", "basic_info_age", "basic_info_bill_date",
 )
 DISCHARGE_DETAILS = (
-    *_PATIENT_COLUMNS, "hospital_name", *_DISCHARGE_TEXTS, "admission_date", "discharge_date", *_DISCHARGE_NOTES,
+    *_PATIENT, "hospital_name", *_DISCHARGE_TEXTS, "admission_date", "discharge_date", *_DISCHARGE_NOTES,
 )
 
 
-def route_sections(sections: DataFrame) -> DataFrame:
-    """Add ``feeds`` to exploded sections: the fact table that gets their lines, or null."""
-    classifier = F.col("classifier")
-    feeds = F.when(classifier == LAB_REPORT, "lab_results").when(classifier == DISCHARGE_SUMMARY, "medications")
-    return sections.withColumn("feeds", feeds)
+@built_once
+def section_list(profiles: SourceProfiles, body_type: str = ANY_OBJECT) -> Column:
+    """The objects in a document's section list, never null, each with its position in that list.
 
+    Fields: ``section_idx``, ``classifier``, ``section_status``, ``error_message`` and ``body``, which is read as
+    ``body_type`` and is null if it has another shape.
+    """
 
-def lab_lines(profiles: SourceProfiles, columns: Sequence[str] = SETTING_GROUPS["test_fields"]) -> Column:
-    """The given ``columns`` of the lines of all lab reports, as printed, read by the profile's member names."""
+    def section(entry: Column, position: Column) -> Column:
+        fields = {
+            "section_idx": position,
+            "classifier": F.when(entry["classifier"] != "", entry["classifier"]).otherwise("unknown"),
+            "section_status": entry["status"],
+            "error_message": entry["errorMessage"],
+            "body": entry["data"],
+        }
+        return F.when(F.isnotnull(entry), _struct(fields))
 
-    def read(line: Column, name: str) -> Column:
-        as_type = "variant" if name == "page_no" else "string"
-        value = profiles.switch(f"test_fields.{name}", lambda field: member(line, field, as_type=as_type))
-        return whole_number(value) if name == "page_no" else value
+    list_type = f"array<{struct_type(('classifier', 'status', 'errorMessage'), data=body_type)}>"
+    entries = profiles.switch("envelope.response_details", lambda path: document_value(path, list_type))
+    return F.coalesce(F.array_compact(F.transform(entries, section)), F.array())
 
-    def fields(line: Column) -> dict[str, Column]:
-        return {name: read(line, name) for name in columns}
 
-    return _listed_objects(LAB_REPORT, "report_details", "item_idx", fields)
+@built_once
+def printed_sections(profiles: SourceProfiles) -> Column:
+    """:func:`section_list` with each ``body`` as JSON text that depends on its value alone: members are sorted at
+    every depth, and layout and escapes are uniform. A body that is no object counts as the empty one."""
 
+    def printed(section: Column, as_text: Column) -> Column:
+        return section.withField("body", F.when(F.isnull(section["body"]), "{}").otherwise(as_text["body"]))
 
-def medication_lines() -> Column:
-    """The medicines of all discharge summaries as printed."""
+    return F.zip_with(section_list(profiles), section_list(profiles, "string"), printed)
 
-    def fields(line: Column) -> dict[str, Column]:
-        return {name: member(line, field) for name, field in _MEDICATION_FIELDS.items()}
 
-    return _listed_objects(DISCHARGE_SUMMARY, "dischargeMedications", "med_idx", fields)
+def route_sections(sections: DataFrame) -> DataFrame:
+    """Add ``feeds`` to rows of sections: the fact table that gets their lines, or null."""
+    classifier = F.col("classifier")
+    feeds = F.when(classifier == LAB_REPORT, "lab_results").when(classifier == DISCHARGE_SUMMARY, "medications")
+    return sections.withColumn("feeds", feeds)
 
 
-def section_details(profiles: SourceProfiles, classifiers: Sequence[str] = (LAB_REPORT, DISCHARGE_SUMMARY)) -> Column:
+@built_once
+def lab_lines(profiles: SourceProfiles, columns: tuple[str, ...] = SETTING_GROUPS["test_fields"]) -> Column:
+    """The given ``columns`` of the lines of all lab reports, as printed, read by the profile's member names."""
+    # One pass over a line reads every member that any profile names. They are then known by number, because
+    # Spark ignores case in field names and JSON doesn't.
+    types = {name: "string" for column in columns for name in profiles.values(f"test_fields.{column}")}
+    types |= {name: "variant" for name in profiles.values("test_fields.page_no") if "page_no" in columns}
+    slots = {name: f"member_{number}" for number, name in enumerate(types)}
+
+    def read(line: Column, column: str) -> Column:
+        kind = "variant" if column == "page_no" else "string"
+        value = profiles.switch(f"test_fields.{column}", lambda name: line[slots[name]].cast(kind))
+        return whole_number(value) if column == "page_no" else value
+
+    def lines(body: Column) -> Column:
+        return body["report_details"].cast(f"array<{struct_type(**{slots[n]: kind for n, kind in types.items()})}>")
+
+    reports = _sections_of(profiles, struct_type(report_details=f"array<{struct_type(**types)}>"), LAB_REPORT)
+    return _listed_objects(reports, lines, "item_idx", lambda line: {column: read(line, column) for column in columns})
+
+
+@built_once
+def medication_lines(profiles: SourceProfiles) -> Column:
+    """The medicines of all discharge summaries, as printed."""
+    body_type = struct_type(dischargeMedications=f"array<{struct_type(_MEDICATION_FIELDS.values())}>")
+    return _listed_objects(
+        _sections_of(profiles, body_type, DISCHARGE_SUMMARY),
+        lambda body: body["dischargeMedications"],
+        "med_idx",
+        lambda line: {column: line[name] for column, name in _MEDICATION_FIELDS.items()},
+    )
+
+
+@built_once
+def section_details(profiles: SourceProfiles, classifiers: tuple[str, ...] = (LAB_REPORT, DISCHARGE_SUMMARY)) -> Column:
     """The standardised ``CLAIM_DETAILS`` of each lab report and discharge summary, null where its kind has none."""
 
-    def printed(section: Column) -> Column:
-        """Each kind's members in one pass over the body; the struct of the other kind is null."""
+    def parsed(section: Column) -> Column:
         is_lab = section["classifier"] == LAB_REPORT
-        lab = F.when(is_lab, member(section["body"], "basic_info", as_type=_LAB_MEMBERS))
-        stay = F.when(~is_lab, member(section["body"], as_type=_DISCHARGE_MEMBERS))
-        return _struct({"section_idx": section["section_idx"], "lab": lab, "stay": stay})
-
-    def parsed(entry: Column) -> Column:
-        lab, stay = entry["lab"], entry["stay"]
+        lab, stay = F.when(is_lab, section["body"]["basic_info"]), F.when(~is_lab, section["body"])
         dates = F.array(lab["bill_date"], lab["reports_date"], stay["admissionDate"], stay["dischargeDate"])
+        parts = {"section_idx": section["section_idx"], "lab": lab, "stay": stay}
         age = standard_age(F.coalesce(lab["age"], stay["age"]))
-        return entry.withField("dates", F.transform(dates, profiles.parse_date)).withField("age", age)
+        return _struct(parts | {"dates": F.transform(dates, profiles.parse_date), "age": age})
 
     def details(entry: Column) -> Column:
         lab, stay, dates, age = (entry[part] for part in ("lab", "stay", "dates", "age"))
@@ -120,11 +163,11 @@ def section_details(profiles: SourceProfiles, classifiers: Sequence[str] = (LAB_
             "basic_info_age": lab["age"],
             "basic_info_bill_date": lab["bill_date"],
         }
-        fields |= {name: stay[field] for name, field in _DISCHARGE_TEXTS.items()}
-        fields |= {name: _note_text(stay[field]) for name, field in _DISCHARGE_NOTES.items()}
-        return _struct({"section_idx": entry["section_idx"]} | {name: fields[name] for name in CLAIM_DETAILS})
+        fields |= {column: stay[name] for column, name in _DISCHARGE_TEXTS.items()}
+        fields |= {column: _note_text(stay[name]) for column, name in _DISCHARGE_NOTES.items()}
+        return _struct({"section_idx": entry["section_idx"]} | {column: fields[column] for column in CLAIM_DETAILS})
 
-    return F.transform(F.transform(F.transform(_sections_of(*classifiers), printed), parsed), details)
+    return F.transform(F.transform(_sections_of(profiles, _DETAIL_MEMBERS, *classifiers), parsed), details)
 
 
 def _note_text(note: Column) -> Column:
@@ -133,22 +176,25 @@ def _note_text(note: Column) -> Column:
 
 
 def _listed_objects(
-    classifier: str, list_member: str, position_name: str, fields: Callable[[Column], dict[str, Column]]
+    sections: Column,
+    list_in: Callable[[Column], Column],
+    position_name: str,
+    fields: Callable[[Column], dict[str, Column]],
 ) -> Column:
-    """The objects in one list of each section of a kind. Positions count the skipped non-objects too."""
+    """The objects in one list of each section's body. Positions count the skipped non-objects too."""
 
     def objects(section: Column) -> Column:
         def read(entry: Column, position: Column) -> Column:
             place = {"section_idx": section["section_idx"], position_name: position}
-            return F.when(is_object(entry), _struct(place | fields(entry)))
+            return F.when(F.isnotnull(entry), _struct(place | fields(entry)))
 
-        return F.transform(member(section["body"], list_member, as_type="array<variant>"), read)
+        return F.transform(list_in(section["body"]), read)
 
-    return F.array_compact(F.flatten(F.array_compact(F.transform(_sections_of(classifier), objects))))
+    return F.array_compact(F.flatten(F.array_compact(F.transform(sections, objects))))
 
 
-def _sections_of(*classifiers: str) -> Column:
-    return F.filter("sections", lambda section: section["classifier"].isin(*classifiers))
+def _sections_of(profiles: SourceProfiles, body_type: str, *classifiers: str) -> Column:
+    return F.filter(section_list(profiles, body_type), lambda section: section["classifier"].isin(*classifiers))
 
 
 def _struct(fields: dict[str, Column]) -> Column:

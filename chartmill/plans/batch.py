@@ -54,15 +54,15 @@ def stage_documents(
     if LAB_RESULTS in for_tables:
         columns["lab_lines"] = lab_lines(profiles)
     if MEDICATIONS in for_tables:
-        columns["medication_lines"] = medication_lines()
+        columns["medication_lines"] = medication_lines(profiles)
     if DEAD_LETTERS in for_tables:
         columns["snippet"] = snippet("file_text")
-        columns["section_snippets"] = F.transform("section_texts", snippet)
+        columns["section_snippets"] = F.transform("printed_sections.body", snippet)
     if QUARANTINE in for_tables:
         columns["content"] = F.when(F.isnotnull("reason"), F.col("raw_text").cast("binary"))
 
     parsed = parse_documents(use_all_cores(files), profiles)
-    documents = fingerprint_documents(parsed, path_order() if order is None else order)
+    documents = fingerprint_documents(parsed, profiles, path_order() if order is None else order)
     kept = documents.select(*IDENTITY_COLUMNS, *(value.alias(name) for name, value in columns.items()))
     return stage(kept, "documents", sections=F.sum(F.size("fingerprints")))
 

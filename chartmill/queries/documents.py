@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.functions.json_values import member
 from chartmill.functions.ordering import path_order
 from chartmill.functions.text import unix_newlines
 from chartmill.operators import documents, sections
@@ -62,16 +61,16 @@ def extract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explode_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every section of every usable file, with the fact table that it feeds."""
-    parsed, _ = _parse(spark, data_dir)
-    members = F.size(member("body", as_type="map<string, variant>")).alias("body_members")
-    routed = sections.route_sections(documents.explode_sections(parsed))
+    parsed, profiles = _parse(spark, data_dir)
+    routed = sections.route_sections(_per_element(parsed, sections.section_list(profiles, "map<string, struct<>>")))
+    members = F.coalesce(F.array_size(F.map_keys("body")), F.lit(0)).alias("body_members")
     return routed.select("file_path", "section_idx", "classifier", "feeds", "section_status", "error_message", members)
 
 
 def route_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sections of each kind every source sends and where they go, which shows what feeds no table."""
-    parsed, _ = _parse(spark, data_dir)
-    routed = sections.route_sections(documents.explode_sections(parsed))
+    parsed, profiles = _parse(spark, data_dir)
+    routed = sections.route_sections(parsed.select("source_system", F.inline(sections.section_list(profiles))))
     return routed.groupBy("source_system", "classifier", "feeds").agg(F.count("*").alias("sections"))
 
 
@@ -84,14 +83,14 @@ def explode_lab_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised patient and report details of every lab report."""
     parsed, profiles = _parse(spark, data_dir)
-    details = _per_element(parsed, sections.section_details(profiles, [sections.LAB_REPORT]))
+    details = _per_element(parsed, sections.section_details(profiles, (sections.LAB_REPORT,)))
     return details.select("file_path", "section_idx", *sections.LAB_REPORT_DETAILS)
 
 
 def discharge_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standardised patient, stay and narrative details of every discharge summary."""
     parsed, profiles = _parse(spark, data_dir)
-    details = _per_element(parsed, sections.section_details(profiles, [sections.DISCHARGE_SUMMARY]))
+    details = _per_element(parsed, sections.section_details(profiles, (sections.DISCHARGE_SUMMARY,)))
     return details.select("file_path", "section_idx", *sections.DISCHARGE_DETAILS)
 
 

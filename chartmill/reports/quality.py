@@ -11,7 +11,7 @@ from chartmill.operators.classification import INVALID, OUTLIER
 from chartmill.operators.documents import parse_documents
 from chartmill.operators.fingerprints import DUPLICATE_REASONS
 from chartmill.operators.name_matching import UNMAPPED, match_names_exactly
-from chartmill.operators.sections import lab_lines
+from chartmill.operators.sections import lab_lines, section_list
 from chartmill.rules import RuleSet
 from chartmill.rules.profiles import DEFAULT_PROFILE
 
@@ -109,10 +109,10 @@ def source_onboarding_check(files: DataFrame, rules: RuleSet) -> DataFrame:
         "unusable_files": ~usable,
         "default_profile_files": usable & (F.col("profile_name") == DEFAULT_PROFILE),
         "no_id_files": usable & is_missing("document_id"),
-        "no_section_files": usable & (F.size("sections") == 0),
+        "no_section_files": usable & (F.size(section_list(rules.profiles)) == 0),
     }
     lines = documents.withColumns(file_flags).select(
-        "source_folder", *file_flags, F.posexplode_outer(lab_lines(rules.profiles, ["test_name"])).alias("at", "line")
+        "source_folder", *file_flags, F.posexplode_outer(lab_lines(rules.profiles, ("test_name",))).alias("at", "line")
     )
     first_line = F.coalesce("at", F.lit(0)) == 0
     unmatched_key = F.when(F.isnull("normalization_method"), F.col("name_key"))

@@ -42,6 +42,16 @@ class SourceProfiles:
             for source, row in sorted(by_source.items())
         }
 
+    def __eq__(self, other: object) -> bool:
+        return isinstance(other, SourceProfiles) and self.resolved == other.resolved
+
+    def __hash__(self) -> int:
+        return hash(tuple(self.resolved))
+
+    def values(self, setting: str) -> list[Any]:
+        """The distinct values that a setting has in any profile."""
+        return sorted({settings[setting] for settings in self.resolved.values()})
+
     def choose(self, source_system: Column | str) -> Column:
         """The name of a source's profile: its own if it has one (case matters), else the default."""
         name = strip(source_system)
