@@ -48,19 +48,13 @@ def claim_rows(judged: DataFrame, policy: DedupPolicy) -> DataFrame:
     A file's sections are merged within its row. Only files that can share an id are shuffled, which under the
     document-id rule are those without one, so the raw JSON of all others goes straight from scan to write.
     """
-
-    def overlay(so_far: Column, section: Column) -> Column:
-        return F.struct(*(F.coalesce(section[name], so_far[name]).alias(name) for name in ("section_idx", *CLAIM_DETAILS)))
-
-    nothing = F.lit(None).cast(judged.schema["section_details"].dataType.elementType)
+    last_filled = (f"try_element_at(array_compact(kept.{name}), -1) AS {name}" for name in CLAIM_DETAILS)
     claims = (
         processed(judged)
-        .withColumn("details", F.aggregate(_kept("section_details"), nothing, overlay))
-        .select(
-            claim_id().alias("id"),
-            F.col("file_path").alias("file_gcs_path"),
-            *("file_order", "document_id", *LINEAGE_COLUMNS, "metadetails", "raw_json", "landed_at"),
-            *(f"details.{name}" for name in CLAIM_DETAILS),
+        .withColumns({"id": claim_id(), "kept": _kept("section_details")})
+        .selectExpr(
+            *("id", "file_path AS file_gcs_path", "file_order", "document_id", *LINEAGE_COLUMNS),
+            *("metadetails", "raw_json", "landed_at", *last_filled),
         )
     )
     may_share_id = is_missing("document_id") if policy.document_id else F.lit(True)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,9 +13,9 @@ def fold_updates(updates: DataFrame, order: str, keep_when_null: Sequence[str])
 
     The ``keep_when_null`` columns take their last non-null value, and all others come from the last update.
     """
-    replaced = F.struct(*(name for name in updates.columns if name != "id" and name not in keep_when_null))
-    filled = (F.max_by(name, F.when(F.isnotnull(name), F.col(order))).alias(name) for name in keep_when_null)
-    folded = updates.groupBy("id").agg(F.max_by(replaced, order).alias("_last"), *filled)
+    replaced = ", ".join(f"`{name}`" for name in updates.columns if name != "id" and name not in keep_when_null)
+    filled = (f"max_by(`{name}`, if(`{name}` IS NULL, NULL, `{order}`)) AS `{name}`" for name in keep_when_null)
+    folded = updates.groupBy("id").agg(*map(F.expr, [f"max_by(struct({replaced}), `{order}`) AS _last", *filled]))
     return folded.select("id", "_last.*", *keep_when_null)
 
 
@@ -27,13 +27,12 @@ def merge_rows(stored: DataFrame, updates: DataFrame, keep_when_null: Sequence[s
     """
     supplied = set(updates.columns)
 
-    def merged(name: str) -> Column:
-        old = F.col("_old")[name]
+    def merged(name: str) -> str:
+        new, old = f"`{name}`", f"_old.`{name}`"
         if name not in supplied:
-            return old
-        return F.coalesce(name, old) if name in keep_when_null else F.col(name)
+            return f"{old} AS {new}"
+        return f"coalesce({new}, {old}) AS {new}" if name in keep_when_null else new
 
-    outcome = F.when(F.isnull("_old.id"), "inserted").otherwise("updated")
-    return updates.join(stored.select("id", F.struct("*").alias("_old")), "id", "left").select(
-        *(merged(name).alias(name) for name in stored.columns), outcome.alias("outcome")
+    return updates.join(stored.selectExpr("id", "struct(*) AS _old"), "id", "left").selectExpr(
+        *map(merged, stored.columns), "if(_old.id IS NULL, 'inserted', 'updated') AS outcome"
     )

@@ -80,13 +80,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return _one_per_key(rows, keys, order, F.min_by, totals)
 
 
+def is_small_batch(rows: int) -> bool:
+    """Whether eight bytes for each of so many rows may be broadcast."""
+    return rows <= MAX_BROADCAST_HASHES
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
     """Drop, during the scan, stored rows that cannot share a key with the batch. An exact join must follow.
 
-    This keeps a small batch from shuffling a large table. It broadcasts eight bytes for each of the at most
-    ``batch_rows`` rows, so a batch beyond ``MAX_BROADCAST_HASHES`` leaves the table as it is.
+    This keeps a small batch, of at most ``batch_rows`` rows, from shuffling a large table, by broadcasting the
+    hashes of its keys. A batch that is too large for that leaves the table as it is.
     """
-    if batch_rows > MAX_BROADCAST_HASHES:
+    if not is_small_batch(batch_rows):
         return stored
     hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
     return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
@@ -108,6 +113,6 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], totals: Sequence[Column]
 ) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in keys))
+    others = F.expr(f"struct({', '.join(f'`{name}`' for name in rows.columns if name not in keys)})")
     grouped = rows.groupBy(*keys).agg(pick(others, F.struct(*order)).alias("_picked"), *totals)
     return grouped.select(*keys, "_picked.*", *grouped.columns[len(keys) + 1 :])

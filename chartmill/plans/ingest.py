@@ -60,12 +60,10 @@ def ingest_files(
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         batch = prepare_batch(files, rules.profiles, history=tx, policy=policy, order=order, for_tables=TABLE_WRITERS)
         outcomes = batch.judged.withColumn("run_id", F.lit(run.id))
-        logged, _ = run_together(
-            tx.spark,
-            lambda: tx.append(schemas.FILE_OUTCOMES, outcomes, **run_counters()),
-            lambda: write_tables(tx, batch, rules, loaded_at or run.started_at, TABLE_WRITERS),
-        )
-        counters = {name: logged.totals[name] for name in run_counters()}
+        totals = tx.append(schemas.FILE_OUTCOMES, outcomes, **run_counters()).totals
+        counters = {name: total for name, total in totals.items() if name in schemas.RUN_COUNTERS}
+        tables = TABLE_WRITERS if counters["files_processed"] else (schemas.DEAD_LETTERS, schemas.QUARANTINE)
+        write_tables(tx, batch, rules, loaded_at or run.started_at, tables)
         loaded = facts.processed(batch.judged)
         flagged, _ = run_together(
             tx.spark,
@@ -122,11 +120,13 @@ def _write_quarantine(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at:
 
 
 def _write_file_hashes(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    sinks.append_file_hashes(tx, facts.file_ledger_rows(batch.judged), batch.file_count, loaded_at)
+    entries, all_new = facts.file_ledger_rows(batch.judged), batch.policy.file_content
+    sinks.append_to_ledger(tx, schemas.FILE_HASHES, entries, batch.file_count, loaded_at, all_new)
 
 
 def _write_section_hashes(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    sinks.append_section_hashes(tx, facts.section_ledger_rows(batch.judged, batch.policy), batch.section_count, loaded_at)
+    entries, all_new = facts.section_ledger_rows(batch.judged, batch.policy), batch.policy.sections
+    sinks.append_to_ledger(tx, schemas.SECTION_HASHES, entries, batch.section_count, loaded_at, all_new)
 
 
 TABLE_WRITERS = {

@@ -19,7 +19,7 @@ from chartmill.plans.concurrency import run_together
 from chartmill.plans.ingest import ingest_files
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
-from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, WIDE_TABLE
+from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, FILE_HASHES, LAB_RESULTS, SECTION_HASHES, WIDE_TABLE
 from chartmill.sources.scratch import scratch_scope
 from chartmill.sources.warehouse import Transaction, Warehouse
 
@@ -87,9 +87,10 @@ def _rebuild_ledgers(tx: Transaction, claims: DataFrame, rules: RuleSet, policy:
     files = claims.select(F.concat("file_gcs_path", F.lit(JSON_SUFFIX)).alias("file_path"), F.col("raw_json").alias("raw_text"))
     staged = stage_documents(files, rules.profiles)
     documents = usable(staged.frame).withColumn("file_path", F.left("file_path", F.length("file_path") - len(JSON_SUFFIX)))
+    sections, section_count = hash_sections(documents, policy), staged.totals["sections"] or 0
     now = datetime.now(timezone.utc)
     run_together(
         tx.spark,
-        lambda: sinks.append_file_hashes(tx, documents.drop("fingerprints"), staged.count, now),
-        lambda: sinks.append_section_hashes(tx, hash_sections(documents, policy), staged.totals["sections"] or 0, now),
+        lambda: sinks.append_to_ledger(tx, FILE_HASHES, documents.drop("fingerprints"), staged.count, now),
+        lambda: sinks.append_to_ledger(tx, SECTION_HASHES, sections, section_count, now),
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.merge import merge_rows
 from chartmill.operators.ranking import with_rank
-from chartmill.operators.skew import first_per_key, narrow_to, sharing_keys
+from chartmill.operators.skew import first_per_key, is_small_batch, narrow_to
 from chartmill.operators.wide import CLAIM_COLUMNS, cell_columns, wide_table
 from chartmill.sources.schemas import (
     CLAIMS,
@@ -28,15 +28,21 @@ from chartmill.sources.schemas import (
 from chartmill.sources.scratch import stage
 from chartmill.sources.warehouse import Snapshot, Transaction
 
+# Each ledger's hash column, and the columns that say which writer came first.
+_LEDGER_KEYS = {
+    FILE_HASHES: ("content_hash", ["file_order"]),
+    SECTION_HASHES: ("section_hash", ["file_order", "section_idx"]),
+}
+
 
 def merge_into(
     tx: Transaction, table: str, updates: DataFrame, at_most: int, keep_when_null: Sequence[str] = ()
 ) -> DataFrame:
     """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it. Returns each id's ``outcome``."""
     stored = tx.read(table)
-    if not tx.is_empty(table):
+    if is_small_batch(at_most) and not tx.is_empty(table):
         # Few stored rows are hit. Staged, their true size lets Spark join them without shuffling the updates.
-        stored = stage(sharing_keys(stored, updates, ["id"], at_most), "updated").frame
+        stored = stage(narrow_to(stored, updates, ["id"], at_most), "updated").frame
     merged = merge_rows(stored, updates, keep_when_null)
     tx.upsert(table, merged)
     return merged.select("id", "outcome")
@@ -49,16 +55,16 @@ def append_dead_letters(tx: Transaction, rejects: DataFrame, at_most: int, creat
     tx.append(DEAD_LETTERS, with_rank(new, "id", "file_order", "reason").withColumns(stamps))
 
 
-def append_file_hashes(tx: Transaction, entries: DataFrame, at_most: int, created_at: datetime) -> None:
-    """Record new content hashes; the first writer of a hash wins."""
-    new = _unrecorded(tx, FILE_HASHES, entries, at_most, ["content_hash"], ["file_order"])
-    tx.append(FILE_HASHES, new.withColumn("created_at", F.lit(created_at)))
-
+def append_to_ledger(
+    tx: Transaction, ledger: str, entries: DataFrame, at_most: int, created_at: datetime, all_new: bool = False
+) -> None:
+    """Record the hashes that the file or section ledger doesn't have yet; the first writer of a hash wins.
 
-def append_section_hashes(tx: Transaction, entries: DataFrame, at_most: int, created_at: datetime) -> None:
-    """Record new section hashes; the first writer of a hash wins."""
-    new = _unrecorded(tx, SECTION_HASHES, entries, at_most, ["section_hash"], ["file_order", "section_idx"])
-    tx.append(SECTION_HASHES, new.withColumn("created_at", F.lit(created_at)))
+    ``all_new`` skips that check, for entries that have just passed the duplicate rule on the same hash.
+    """
+    key, order = _LEDGER_KEYS[ledger]
+    new = entries if all_new else _unrecorded(tx, ledger, entries, at_most, [key], order)
+    tx.append(ledger, new.withColumn("created_at", F.lit(created_at)))
 
 
 def quarantine(tx: Transaction, failed: DataFrame, created_at: datetime) -> None:
