@@ -23,6 +23,15 @@ def unmapped_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.unmapped_tests(read_table(spark, data_dir, "stored_labs"))
 
 
+UNMAPPED_TESTS_SQL = """
+SELECT test_name_original, count(*) AS n, avg(normalization_confidence) AS avg_confidence
+FROM stored_labs
+WHERE test_name_canonical = 'UNMAPPED'
+GROUP BY ALL
+ORDER BY n DESC, test_name_original NULLS FIRST
+"""
+
+
 def remap_unmapped_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored unmapped results that today's aliases would map."""
     labs, rules = read_table(spark, data_dir, "stored_labs"), RuleSet.from_folder(spark, data_dir)

@@ -25,6 +25,19 @@ def standardise_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+STANDARDISE_GENDERS_SQL = r"""
+WITH printed AS (
+    SELECT section_id, gender, lower(regexp_replace(gender, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS word
+    FROM discharge_sections
+)
+SELECT section_id, gender AS gender_original,
+       CASE WHEN word IN ('m', 'male', 'man') THEN 'male'
+            WHEN word IN ('f', 'female', 'woman') THEN 'female'
+            WHEN word IN ('o', 'other') THEN 'other' END AS gender
+FROM printed
+"""
+
+
 def standardise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's admission and discharge dates, read by its source's own formats."""
     dated = standardise_stay_dates(_summaries(spark, data_dir), RuleSet.from_folder(spark, data_dir).profiles)
@@ -37,6 +50,14 @@ def flatten_text_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summaries(spark, data_dir).select("section_id", *texts)
 
 
+FLATTEN_TEXT_LISTS_SQL = """
+SELECT section_id,
+       array_to_string([note FOR note IN treatments IF note <> ''], '; ') AS treatments_text,
+       array_to_string([note FOR note IN course IF note <> ''], '; ') AS course_text
+FROM discharge_sections
+"""
+
+
 def clean_medicine_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every real medicine of every summary, with the key that it is looked up by."""
     cleaned = medicines.clean_medicine_names(medicines.explode_medications(_summaries(spark, data_dir)))

@@ -19,6 +19,24 @@ def match_test_names_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     return matched.select("item_id", "name_key", "test_name_canonical", "normalization_method")
 
 
+MATCH_TEST_NAMES_EXACT_SQL = """
+WITH names AS (
+    SELECT spelling, target_name AS test, 'alias' AS method, -ordinal AS place FROM term_aliases WHERE kind = 'test'
+    UNION ALL SELECT test_name, test_name, 'canonical', ordinal FROM test_catalogue
+), known AS (
+    SELECT trim(regexp_replace(lower(spelling), '[^a-z0-9]+', ' ', 'g')) AS name_key, test, method
+    FROM names
+    WHERE name_key <> ''
+    QUALIFY row_number() OVER (PARTITION BY name_key ORDER BY method, place) = 1
+), keyed AS (
+    SELECT item_id, trim(regexp_replace(lower(coalesce(test_name, '')), '[^a-z0-9]+', ' ', 'g')) AS name_key
+    FROM lab_items
+)
+SELECT item_id, name_key, test AS test_name_canonical, if(name_key = '', 'empty', method) AS normalization_method
+FROM keyed LEFT JOIN known USING (name_key)
+"""
+
+
 def match_test_names_fuzzy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's test by exact or else by fuzzy match, with how it was found and how surely."""
     resolved = resolve_names(read_spread(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir))
@@ -57,6 +75,20 @@ def canonicalise_units(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("item_id", F.col("raw_unit").alias("unit_original"), "source_unit", "by_alias")
 
 
+CANONICALISE_UNITS_SQL = r"""
+WITH known AS (
+    SELECT spelling, arg_max(target_name, ordinal) AS unit FROM term_aliases WHERE kind = 'unit' GROUP BY spelling
+), printed AS (
+    SELECT item_id, raw_unit,
+           nullif(regexp_replace(raw_unit, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS stripped
+    FROM lab_items
+)
+SELECT item_id, raw_unit AS unit_original, nullif(coalesce(unit, stripped), '') AS source_unit,
+       unit IS NOT NULL AS by_alias
+FROM printed LEFT JOIN known ON spelling = lower(stripped)
+"""
+
+
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's value in its test's unit, and whether a rule was needed and found."""
     return _interpreted(spark, data_dir).select(

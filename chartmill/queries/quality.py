@@ -16,16 +16,64 @@ def source_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_quality(*read_tables(spark, data_dir, "stored_claims", "stored_labs", "stored_dead_letters"))
 
 
+SOURCE_QUALITY_SQL = """
+WITH events AS (
+    SELECT c.source_system, count(DISTINCT d.id) AS duplicate_events
+    FROM stored_claims c
+    LEFT JOIN stored_dead_letters d ON d.document_id = c.document_id AND d.reason ILIKE 'duplicate%'
+    GROUP BY ALL
+), results AS (
+    SELECT c.source_system, count(DISTINCT c.document_id) AS claims, count(l.id) AS lab_rows,
+           count(*) FILTER (l.test_analytics = 'Invalid') AS invalid_results,
+           count(*) FILTER (l.test_name_canonical = 'UNMAPPED') AS unmapped_tests
+    FROM stored_claims c LEFT JOIN stored_labs l USING (document_id)
+    GROUP BY ALL
+)
+SELECT source_system, claims, duplicate_events, invalid_results, unmapped_tests, lab_rows,
+       unmapped_tests / greatest(lab_rows, 1) AS unmapped_rate,
+       invalid_results / greatest(lab_rows, 1) AS invalid_rate
+FROM results JOIN events USING (source_system)
+"""
+
+
 def duplicate_events_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each source sent a stored document again, by kind of duplicate."""
     return quality.duplicate_events_by_source(*read_tables(spark, data_dir, "stored_claims", "stored_dead_letters"))
 
 
+DUPLICATE_EVENTS_BY_SOURCE_SQL = """
+SELECT c.source_system, count(DISTINCT d.id) AS duplicate_events,
+       count(DISTINCT d.id) FILTER (d.reason = 'duplicate_file_content') AS file_events,
+       count(DISTINCT d.id) FILTER (d.reason = 'duplicate_document_id') AS document_events,
+       count(DISTINCT d.id) FILTER (d.reason = 'duplicate_section') AS section_events
+FROM stored_claims c
+LEFT JOIN stored_dead_letters d ON d.document_id = c.document_id AND d.reason ILIKE 'duplicate%'
+GROUP BY ALL
+"""
+
+
 def alias_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether 98% of each source's stored results are mapped, per 30 days since it started."""
     return quality.alias_coverage(read_table(spark, data_dir, "stored_labs"))
 
 
+ALIAS_COVERAGE_SQL = """
+WITH days AS (
+    SELECT source_system, test_name_canonical, make_timestamp(epoch_us(processed_at))::DATE AS day FROM stored_labs
+), dated AS (
+    SELECT *, min(day) OVER (PARTITION BY source_system) AS first_day FROM days
+), periods AS (
+    SELECT source_system, first_day, ((day - first_day) // 30)::INTEGER AS earlier, count(*) AS lab_rows,
+           count(*) FILTER (test_name_canonical = 'UNMAPPED') AS unmapped_rows
+    FROM dated
+    GROUP BY ALL
+)
+SELECT source_system, earlier + 1 AS period_no, first_day + earlier * 30 AS period_start, lab_rows, unmapped_rows,
+       (lab_rows - unmapped_rows) / lab_rows AS coverage, unmapped_rows * 50 <= lab_rows AS meets_target
+FROM periods
+"""
+
+
 def clinic_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the lab lines and score each clinic by what came out."""
     lines, rules = read_spread(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir)
@@ -49,6 +97,22 @@ def compare_tests_across_sources(spark: SparkSession, data_dir: str) -> DataFram
     return results.compare_tests_across_sources(labs, rules)
 
 
+COMPARE_TESTS_ACROSS_SOURCES_SQL = """
+WITH comparable AS (
+    SELECT l.*, avg(result_value) OVER (PARTITION BY test_name_canonical) AS overall
+    FROM stored_labs l
+    JOIN test_catalogue t ON t.test_name = l.test_name_canonical AND t.canonical_unit = l.unit_canonical
+    WHERE result_value IS NOT NULL AND test_analytics IN ('Within Range', 'Below Range', 'Above Range')
+)
+SELECT test_name_canonical, source_system, count(*) AS n, avg(result_value) AS mean_value,
+       stddev_samp(result_value) AS sd_value,
+       count(*) FILTER (test_analytics <> 'Within Range') / count(*) AS out_of_range_rate,
+       min(overall) AS overall_mean
+FROM comparable
+GROUP BY ALL
+"""
+
+
 def result_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed spread of each test beside its configured range."""
     labs, rules = read_table(spark, data_dir, "stored_labs"), RuleSet.from_folder(spark, data_dir)

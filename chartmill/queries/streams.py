@@ -59,6 +59,20 @@ def stream_lag_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitor(claims, "processed_at", monitors.lag_alerts, ["hour_start"])
 
 
+STREAM_LAG_ALERTS_SQL = """
+WITH lags AS (
+    SELECT to_timestamp(floor(epoch_us(processed_at) / 3.6e9) * 3600) AS hour_start,
+           (epoch_us(processed_at) - epoch_us(landed_at)) / 1e6 AS seconds
+    FROM stored_claims
+    WHERE landed_at IS NOT NULL
+)
+SELECT hour_start, count(*) AS claims, count(*) FILTER (seconds > 900) AS slow_claims,
+       max(seconds) AS max_lag_seconds, slow_claims * 20 > claims AS alert
+FROM lags
+GROUP BY hour_start
+"""
+
+
 def stream_unmapped_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of unmapped lab lines per source and day."""
     lines = read_table(spark, data_dir, "lab_items").select("item_id", "source_system", "test_name", "extracted_at")

@@ -97,12 +97,35 @@ def reclassify_stored_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.select("id", "document_id", "test_name_canonical", "result_value", "old_class", new_class)
 
 
+RECLASSIFY_STORED_RESULTS_SQL = """
+SELECT id, document_id, test_name_canonical, result_value, test_analytics AS old_class,
+       CASE WHEN result_value < outlier_low OR result_value > outlier_high THEN 'Outlier'
+            WHEN result_value < coalesce(low, range_low) THEN 'Below Range'
+            WHEN result_value > coalesce(high, range_high) THEN 'Above Range'
+            ELSE 'Within Range' END AS new_class
+FROM stored_labs JOIN test_catalogue ON test_name = test_name_canonical
+WHERE result_value IS NOT NULL AND value_type IS DISTINCT FROM 'qualitative'
+  AND test_analytics NOT IN ('Invalid', new_class)
+"""
+
+
 def first_result_per_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored result that the wide table shows for each document and catalogue test."""
     tests = RuleSet.from_folder(spark, data_dir).test_names
     return wide.first_result_per_test(read_table(spark, data_dir, "stored_labs"), tests)
 
 
+FIRST_RESULT_PER_TEST_SQL = """
+SELECT document_id, test_name_canonical, id, page_no, result_value, result_text, range_text, unit_canonical,
+       test_analytics, count(*) OVER (PARTITION BY document_id, test_name_canonical) AS candidates
+FROM stored_labs
+WHERE document_id IS NOT NULL AND test_name_canonical IN (SELECT test_name FROM test_catalogue)
+QUALIFY row_number() OVER (
+    PARTITION BY document_id, test_name_canonical ORDER BY page_no NULLS FIRST, source_order, id
+) = 1
+"""
+
+
 def claim_tests_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored claim, with the name, result, range, unit and class of every catalogue test side by side."""
     claims, labs = read_tables(spark, data_dir, "stored_claims", "stored_labs")
