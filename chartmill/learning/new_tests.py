@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.text import non_empty, strip
 from chartmill.learning.aliases import NO_TEST, name_tokens, train_name_classifier
-from chartmill.operators.measurements import detect_composites, standardise_ranges, standardise_results
+from chartmill.operators.measurements import detect_composites, names_a_result, standardise_ranges, standardise_results
 from chartmill.operators.name_groups import group_similar_names
-from chartmill.operators.name_matching import UNMAPPED, resolve_names, unmatched_lines
+from chartmill.operators.name_matching import resolve_names, unmatched_lines
 from chartmill.operators.skew import skew_join
 from chartmill.operators.summaries import most_common
 from chartmill.operators.units import canonicalise_units
@@ -17,6 +17,8 @@ from chartmill.rules import RuleSet
 from chartmill.sources.scratch import stage
 
 MIN_DOCUMENTS = 3
+# From this confidence up, a name that the classifier assigns to a known test needs an alias and not a new entry.
+SURE_SUGGESTION = 0.9
 # Values further than this many interquartile ranges outside the quartiles are proposed as implausible.
 OUTLIER_FENCE = 3.0
 
@@ -24,15 +26,18 @@ OUTLIER_FENCE = 3.0
 def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """One row per proposed test and ``spelling``, ready to become a catalogue row and its aliases.
 
-    Unmatched names are grouped with their misreadings. A group is dropped if most of its lines belong to a known
-    test after all, by fuzzy match or by what the labels teach, or if fewer than ``min_documents`` documents have
-    it. The rest get their most common name, unit and printed range, and outlier bounds from their values.
+    Unmatched names, other than the headings of panels, are grouped with their misreadings. A group is dropped if
+    most of its lines belong to a known test after all, by fuzzy match or by what the labels teach, or if fewer than
+    ``min_documents`` documents have it. The rest get their most common name, unit and printed range, and outlier
+    bounds from their values.
 
     ``unit_share`` and ``range_share`` say how far the lines agree. ``is_consistent`` is true if most agree on the
-    unit; page furniture such as "Remarks" borrows units from its neighbours and does not.
+    unit; page furniture such as "Remarks" borrows units from its neighbours and does not. ``possible_synonym_of``
+    names a known test with the very same unit and range.
     """
-    printed = ("item_id", "document_id", strip("test_name").alias("test_name"), "raw_result", "raw_unit", "raw_range")
-    unknown = detect_composites(unmatched_lines(lines, rules)).where(~F.col("is_packed")).select("name_key", *printed)
+    printed = ("item_id", "document_id", _tidy_name().alias("test_name"), "raw_result", "raw_unit", "raw_range")
+    is_heading = F.col("is_packed") | names_a_result("raw_result")
+    unknown = detect_composites(unmatched_lines(lines, rules)).where(~is_heading).select("name_key", *printed)
     evidence = (
         unknown.distinct()
         .transform(standardise_results)
@@ -47,7 +52,10 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
     evidence = stage(evidence, "evidence").frame
     spellings = stage(_novel_spellings(evidence, lines, rules), "spellings").frame
     proposals = _describe(skew_join(evidence, spellings.drop("n"), ["name_key"], ["item_id"]))
-    supported = proposals.where(F.col("documents") >= min_documents)
+    measure = ["canonical_unit", "low", "high"]
+    known = rules.catalogue_lookup.groupBy(*measure).agg(F.min("test_name_canonical").alias("possible_synonym_of"))
+    supported = proposals.where(F.col("documents") >= min_documents).join(known, measure, "left")
+    supported = stage(supported.select(*proposals.columns, "possible_synonym_of"), "proposals").frame
     return skew_join(spellings, supported, ["group_key"], ["name_key"]).select(
         *(name for name in supported.columns if name != "group_key"),
         F.col("name_key").alias("spelling"),
@@ -55,11 +63,18 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
     )
 
 
+def _tidy_name() -> Column:
+    """Some labs print everything in capitals or in small letters. Short names are left alone as abbreviations."""
+    name = strip("test_name")
+    return F.when((F.length(name) > 5) & name.isin(F.upper(name), F.lower(name)), F.initcap(name)).otherwise(name)
+
+
 def _novel_spellings(evidence: DataFrame, lines: DataFrame, rules: RuleSet) -> DataFrame:
     """``name_key``, ``n`` and ``group_key`` for the groups in which most lines resemble no known test."""
     counts = evidence.groupBy("name_key").agg(F.count("*").alias("n"))
     guessed = train_name_classifier(lines, rules).predict(counts.withColumn("tokens", name_tokens(F.col("name_key"))))
-    novel = (F.col("answer") == NO_TEST) & F.col("test_name_canonical").eqNullSafe(UNMAPPED)
+    recognised = (F.col("answer") != NO_TEST) & (F.col("confidence") >= SURE_SUGGESTION)
+    novel = ~recognised & (F.col("normalization_method") == "unmapped")
     names = stage(resolve_names(guessed, rules, "name_key").select("name_key", "n", novel.alias("novel")), "names").frame
     grouped = stage(group_similar_names(names), "groups").frame
     votes = grouped.groupBy("group_key").agg(F.sum(F.when(F.col("novel"), 1).otherwise(-1) * F.col("n")).alias("lead"))
@@ -83,7 +98,7 @@ def _describe(lines: DataFrame) -> DataFrame:
     bounds = {
         "low": F.when(low.isNotNull(), F.least(low, high)),
         "high": F.when(high.isNotNull(), F.greatest(low, high)),
-        "outlier_low": F.when(reach > 0, F.least(lower - reach, low, high)),
+        "outlier_low": F.when(reach > 0, F.least(F.greatest(lower - reach, F.when(lower >= 0, 0.0)), low, high)),
         "outlier_high": F.when(reach > 0, F.greatest(upper + reach, low, high)),
     }
     return (

@@ -31,6 +31,11 @@ def detect_composites(lines: DataFrame) -> DataFrame:
     return lines.withColumn("is_packed", text.rlike(_TWO_SEPARATORS) & _has_two_pairs(text))
 
 
+def names_a_result(text: Column | str) -> Column:
+    """Whether a text holds a pair such as ``Sodium: 140``; false for null."""
+    return or_empty(text).rlike(_PAIR)
+
+
 def split_composites(lines: DataFrame) -> DataFrame:
     """Replace each packed line by one line per pair, which inherits all columns but its name and result.
 

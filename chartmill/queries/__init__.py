@@ -4,3 +4,25 @@ Each is a function of ``(spark, data_dir)`` that reads ``<data_dir>/<table>.parq
 that write do so to a new warehouse in scratch space, so the data folder is never changed. A constant ending in
 ``_SQL`` states the same result in DuckDB's SQL, as an independent check.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job of this package under its function's name."""
+    modules = (import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__))
+    return {name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}
+
+
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    parameters = inspect.signature(member).parameters.values()
+    return [one.name for one in parameters if one.default is one.empty] == ["spark", "data_dir"]

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.text import ascii_lower, is_missing
 from chartmill.operators.classification import OUTLIER, WITHIN_RANGE
-from chartmill.operators.skew import skew_join
+from chartmill.operators.skew import skew_join, with_group_totals
 from chartmill.operators.wide import first_result_per_test
 from chartmill.rules import RuleSet
+from chartmill.sources.scratch import stage
 
 _INSPECTED_LAB_COLUMNS = (
     "test_name_original", "test_name_canonical", "result_value", "result_text", "unit_original",
@@ -84,7 +85,7 @@ def lineage_audit(claims: DataFrame, labs: DataFrame, medications: DataFrame) ->
     gaps = F.array(*(F.when(is_missing(name), f"no_{name}") for name in ("document_id", "trace_id", "correlation_id")))
     return _stack(
         [
-            problems(claims.select("*", _record_type("claim")), F.explode(gaps)).where(F.isnotnull("problem")),
+            problems(claims.withColumn("record_type", F.lit("claim")), F.explode(gaps)).where(F.isnotnull("problem")),
             problems(facts.where(is_missing("document_id")), F.lit("no_document_id")),
             problems(orphans, F.lit("no_claim")),
         ]
@@ -94,34 +95,54 @@ def lineage_audit(claims: DataFrame, labs: DataFrame, medications: DataFrame) ->
 def claim_review_summary(claims: DataFrame, labs: DataFrame, medications: DataFrame) -> DataFrame:
     """For each claim number: its documents, their flagged and implausible results, and their medicines.
 
-    Facts belong to a claim number through its documents. They are counted per document before the join, and the
-    only list that is collected holds test names, so it is no longer than the catalogue.
+    Facts belong to a claim number through its documents, and are counted per document before the join. The only
+    lists that are collected hold test names, so they are no longer than the catalogue.
     """
-    documents = claims.where(F.col("claim_no") != "").select("claim_no", "document_id").distinct()
     is_outlier = F.col("test_analytics") == OUTLIER
-    results = labs.groupBy("document_id", F.when(is_outlier, F.col("test_name_canonical")).alias("outlier_test")).agg(
+    results = labs.groupBy("document_id").agg(
         F.count("*").alias("lab_rows"),
         F.count_if(F.col("test_analytics") != WITHIN_RANGE).alias("flagged"),
         F.count_if(is_outlier).alias("outliers"),
+        F.collect_set(F.when(is_outlier, F.col("test_name_canonical"))).alias("outlier_tests"),
     )
-    medicines = medications.groupBy("document_id", "medicine").agg(F.count("*").alias("medications"))
-    contents = documents.join(_stack([results, medicines]), "document_id")
-    counted = documents.select("claim_no", F.isnotnull("document_id").cast("bigint").alias("documents"))
+    uses = medications.groupBy("document_id", "medicine").count()
+    medicines = uses.groupBy("document_id").agg(F.sum("count").alias("medications"), F.count("*").alias("variety"))
+    documents = claims.where(F.col("claim_no") != "").select("claim_no", "document_id").distinct()
+    contents = results.join(medicines, "document_id", "full")
+    owned = stage(skew_join(documents, contents, ["document_id"], ["claim_no"], "left"), "documents").frame
 
     def total(name: str) -> Column:
         return F.coalesce(F.sum(name), F.lit(0)).alias(name)
 
+    outlier_tests = owned.select("claim_no", F.explode("outlier_tests").alias("test"))
     return (
-        _stack([counted, contents])
+        _stack([owned, outlier_tests, _further_medicines(owned, uses.drop("count"))])
         .groupBy("claim_no")
         .agg(
-            *map(total, ("documents", "lab_rows", "flagged", "outliers")),
-            F.array_join(F.sort_array(F.collect_set("outlier_test")), "; ").alias("outlier_tests"),
+            F.count("document_id").alias("documents"),
+            *map(total, ("lab_rows", "flagged", "outliers")),
+            F.array_join(F.sort_array(F.collect_set("test")), "; ").alias("outlier_tests"),
             total("medications"),
-            F.countDistinct("medicine").alias("distinct_medicines"),
+            (F.coalesce(F.max("variety"), F.lit(0)) + F.count("medicine")).alias("distinct_medicines"),
         )
     )
 
 
+def _further_medicines(owned: DataFrame, uses: DataFrame) -> DataFrame:
+    """The distinct medicines of each claim number that its document with the greatest ``variety`` lacks.
+
+    That document's own are already counted. Never listing them keeps a document that is filed under many claim
+    numbers from being multiplied out by its medicines.
+    """
+    greatest = (F.max, F.struct("variety", "document_id"))
+    others = (
+        with_group_totals(owned.where(F.col("variety") > 0), ["claim_no"], ["document_id"], main=greatest)
+        .select("claim_no", "document_id", F.col("main.document_id").alias("main_document"))
+        .where(F.col("document_id") != F.col("main_document"))
+    )
+    listed = others.join(uses, "document_id").selectExpr("claim_no", "main_document AS document_id", "medicine")
+    return listed.distinct().join(uses, ["document_id", "medicine"], "left_anti").select("claim_no", "medicine")
+
+
 def _record_type(kind: str) -> Column:
     return F.lit(kind).alias("record_type")

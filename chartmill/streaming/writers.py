@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.sources.warehouse import Warehouse
 
+# State that never expires outgrows the heap, where Spark keeps it by default.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def start_stream(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
@@ -27,11 +35,26 @@ def maintain_table(
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting only the groups that each batch changed.
 
-    Rows carry whole totals rather than increments, so writing a batch twice has the effect of once.
+    Rows carry whole totals rather than increments, so writing a batch twice has the effect of once. State is kept in
+    RocksDB unless the session says otherwise.
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         with warehouse.transaction() as tx:
             tx.upsert(table, changed, keys)
 
-    return start_stream(totals, upsert, checkpoint, every)
+    # A query copies the session's settings as it starts.
+    with _default_settings(totals.sparkSession, _STATE_ON_DISK):
+        return start_stream(totals, upsert, checkpoint, every)
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,10 +1,13 @@
-"""Comparing results as multisets of rows."""
+"""Making small DataFrames and comparing results as multisets of rows."""
 
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 
 class Tables(dict):
@@ -18,6 +21,13 @@ class Tables(dict):
         return self.setdefault(name, pq.read_table(self.folder / f"{name}.parquet").to_pylist())
 
 
+def frame_of(spark, schema, rows):
+    """A DataFrame of tuples, held by the JVM so that reading it starts no Python workers."""
+    fields = T.StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

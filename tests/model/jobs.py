@@ -274,7 +274,7 @@ class Expected:
             yield rows[0] | {"n": len(rows), "median_value": middle, "usual_value": usual, "implied_factor": factor}
 
     def unmatched_counts(self, lines):
-        return Counter(line["name_key"] for line in lines if self._is_unmatched(line["test_name"]))
+        return Counter(values.key_of(line["test_name"]) for line in lines if self._is_unmatched(line["test_name"]))
 
     def group_unmatched_names(self):
         counts = self.unmatched_counts(self.distinct_lines)

@@ -1,10 +1,7 @@
 """Every job with an exact result against its SQL and the row-by-row model, on generated and on hand-built tables."""
 
-import inspect
-import pkgutil
 from concurrent.futures import ThreadPoolExecutor
 from functools import cache
-from importlib import import_module
 from pathlib import Path
 
 import duckdb
@@ -14,8 +11,7 @@ from chartmill import queries
 from tests.compare import Tables, assert_same_rows
 from tests.model.jobs import Expected
 
-MODULES = [import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__)]
-JOBS = {name: job for module in MODULES for name, job in inspect.getmembers(module, inspect.isfunction) if job.__module__ == module.__name__}
+JOBS = queries.all_jobs()
 SQL = {name: sql for name, job in JOBS.items() if (sql := job.__globals__.get(f"{name.upper()}_SQL"))}
 MODELLED = [name for name in JOBS if hasattr(Expected, name)]
 
