@@ -48,7 +48,9 @@ class TokenClassifier:
         temperature = F.sqrt(F.greatest(F.size("tokens"), F.lit(1)))
         odds = let(
             F.array_max(scores),
-            lambda best: F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / temperature)),
+            lambda best: F.aggregate(
+                scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / temperature)
+            ),
         )
         winner = F.array_position(scores, F.array_max(scores)).cast("int")
         return (

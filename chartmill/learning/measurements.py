@@ -25,7 +25,9 @@ def infer_test_from_measurement(lines: DataFrame, rules: RuleSet, labels_before:
     """
     matched = match_names_exactly(lines, rules).withColumn("held_out", F.col("extracted_at") >= labels_before)
     answer = F.coalesce("reviewed_test", "test_name_canonical")
-    seen = matched.where(~F.col("held_out") & answer.isNotNull()).select("item_id", *MEASUREMENT, answer.alias("answer"))
+    seen = matched.where(~F.col("held_out") & answer.isNotNull()).select(
+        "item_id", *MEASUREMENT, answer.alias("answer")
+    )
     typical = rules.catalogue_lookup.select(
         ((F.col("low") + F.col("high")) / 2).cast("string").alias("raw_result"),
         F.col("canonical_unit").alias("raw_unit"),
@@ -51,8 +53,12 @@ def _with_tokens(lines: DataFrame, rules: RuleSet) -> DataFrame:
         return F.floor(F.least(F.log(F.abs(value) + 1e-3), F.lit(50.0)) * steps_per_e)
 
     of_result = F.when(value.isNull(), F.array(token("words", match_key("raw_result")))).otherwise(
-        F.array(token("coarse", magnitude(1)), token("fine", magnitude(3)), token("amount", "source_unit", magnitude(2)))
+        F.array(
+            token("coarse", magnitude(1)), token("fine", magnitude(3)), token("amount", "source_unit", magnitude(2))
+        )
     )
     bounds = F.regexp_extract_all(F.coalesce("raw_range", F.lit("")), F.lit(r"\d+(?:\.\d+)?"), 0)
-    tokens = F.concat(F.array(token("unit", "source_unit")), of_result, bounds.cast("array<double>").cast("array<string>"))
+    tokens = F.concat(
+        F.array(token("unit", "source_unit")), of_result, bounds.cast("array<double>").cast("array<string>")
+    )
     return canonicalise_units(standardise_results(lines), rules).select(*lines.columns, tokens.alias("tokens"))

@@ -17,7 +17,9 @@ STAY_DETAILS = (*_COPIED_DETAILS, "age_years", "gender", "admission_date", "disc
 def standardise_stay_dates(summaries: DataFrame, profiles: SourceProfiles) -> DataFrame:
     """Add ``admission_date`` and ``discharge_date``, read by the date formats of each row's ``source_system``."""
     dates = {f"{event}_date": profiles.parse_date(f"{event}_text") for event in ("admission", "discharge")}
-    return summaries.withColumn("profile_name", profiles.choose("source_system")).withColumns(dates).drop("profile_name")
+    return summaries.withColumn(
+        "profile_name", profiles.choose("source_system")
+    ).withColumns(dates).drop("profile_name")
 
 
 def claim_updates(summaries: DataFrame, profiles: SourceProfiles) -> DataFrame:

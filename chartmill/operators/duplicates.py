@@ -75,7 +75,9 @@ def resend_families(documents: DataFrame, policy: DedupPolicy = STANDARD_POLICY)
         .select("node", "neighbour")
     )
     labels = connected_components(links)
-    files = usable(documents).select("file_path", F.col("file_order").alias("node"), non_empty("document_id").alias("id"))
+    files = usable(documents).select(
+        "file_path", F.col("file_order").alias("node"), non_empty("document_id").alias("id")
+    )
     families = (
         files.join(labels, "node")
         .groupBy("component")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 
 from chartmill.plans.ingest import ingest_files
 from chartmill.rules import RuleSet
-from chartmill.sources.schemas import CLAIMS, LAB_RESULTS
+from chartmill.sources.schemas import CLAIMS, LAB_RESULTS, RUNS
 from chartmill.sources.scratch import Written
 from chartmill.sources.warehouse import Transaction, Warehouse
 
@@ -22,7 +22,7 @@ def ingest_and_stop(
     files: DataFrame,
     rules: RuleSet,
     warehouse: Warehouse,
-    before_tables: Collection[str] = (CLAIMS, LAB_RESULTS),
+    before_tables: Collection[str] = (CLAIMS, LAB_RESULTS, RUNS),
     **options: Any,
 ) -> None:
     """Start a load and abort it when it comes to write one of ``before_tables``, leaving its other writes in storage.

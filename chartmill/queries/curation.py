@@ -67,7 +67,9 @@ def suggest_test_aliases(
     return write_rows(suggestions, output or scratch_path(spark, "alias-suggestions")).frame
 
 
-def infer_test_from_measurement(spark: SparkSession, data_dir: str, labels_before: datetime = LABELS_BEFORE) -> DataFrame:
+def infer_test_from_measurement(
+    spark: SparkSession, data_dir: str, labels_before: datetime = LABELS_BEFORE
+) -> DataFrame:
     """The likeliest test of each line with a lost or garbled name, judged by its result, unit and range."""
     return measurements.infer_test_from_measurement(*_lines_and_rules(spark, data_dir), labels_before)
 

@@ -109,7 +109,9 @@ def ingest_replay(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFram
     for _ in range(runs):
         run = ingest_files(files, rules, warehouse)
         reports.append(_run_report(warehouse.snapshot(), run, schemas.WIDE_TABLE))
-    return reduce(DataFrame.union, reports).withColumn("run_id", F.col("run_id").cast("int")).withColumnRenamed("run_id", "run_no")
+    return reduce(DataFrame.union, reports).withColumn(
+        "run_id", F.col("run_id").cast("int")
+    ).withColumnRenamed("run_id", "run_no")
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str, day_ends: tuple[datetime, ...] = DAY_ENDS) -> DataFrame:

@@ -33,7 +33,9 @@ def ingest_stream(spark: SparkSession, data_dir: str, deliveries: int = LOAD_DEL
 def stream_lab_upsert(spark: SparkSession, data_dir: str, deliveries: int = LOAD_DELIVERIES) -> DataFrame:
     """Standardise the lab lines as they were extracted; return the current row of every result."""
     rules, warehouse = RuleSet.from_folder(spark, data_dir), scratch_warehouse(spark)
-    start = partial(loads.start_lab_upsert, rules=rules, warehouse=warehouse, checkpoint=scratch_path(spark, "progress"))
+    start = partial(
+        loads.start_lab_upsert, rules=rules, warehouse=warehouse, checkpoint=scratch_path(spark, "progress")
+    )
     replay(read_table(spark, data_dir, "lab_items"), "extracted_at", deliveries, start)
     return warehouse.read(loads.CURRENT_RESULTS).select(
         *("id", "item_id", "document_id", "test_name_canonical", "test_name_original", "result_value", "result_text"),
@@ -80,7 +82,9 @@ def stream_unmapped_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     return _monitor(lines, "extracted_at", ratio, ["source_system", "extracted_date"])
 
 
-def _monitor(table: DataFrame, time_column: str, totals: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> DataFrame:
+def _monitor(
+    table: DataFrame, time_column: str, totals: Callable[[DataFrame], DataFrame], keys: Sequence[str]
+) -> DataFrame:
     warehouse, checkpoint = scratch_warehouse(table.sparkSession), scratch_path(table.sparkSession, "progress")
     start = partial(maintain_table, warehouse=warehouse, table="monitor", keys=keys, checkpoint=checkpoint)
     replay(table, time_column, MONITOR_DELIVERIES, lambda stream: start(totals(stream)))

@@ -49,7 +49,9 @@ def upsert_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the medicines of the discharge summaries into the stored medications."""
     summaries = read_table(spark, data_dir, "discharge_sections")
-    lines = explode_medications(summaries.select("section_id", "document_id", "source_system", "claim_no", "medications"))
+    lines = explode_medications(
+        summaries.select("section_id", "document_id", "source_system", "claim_no", "medications")
+    )
     updates = standardise_medications(lines, RuleSet.from_folder(spark, data_dir), order=["section_id"])
     return _merge(MEDICATIONS, read_table(spark, data_dir, "stored_medications"), updates).select(
         *("id", "document_id", "file_gcs_path", "source_system", "claim_no"),
@@ -70,7 +72,9 @@ def dead_letter_append(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         sinks.append_dead_letters(tx, staged.frame, staged.count, datetime.now(timezone.utc))
     is_new = (F.col("id") > (copy.totals["last_id"] or 0)).alias("is_new")
-    return warehouse.read(DEAD_LETTERS).select("file_path", "reason", "document_id", "correlation_id", "snippet", is_new)
+    return warehouse.read(DEAD_LETTERS).select(
+        "file_path", "reason", "document_id", "correlation_id", "snippet", is_new
+    )
 
 
 def quarantine_raw(spark: SparkSession, data_dir: str) -> DataFrame:

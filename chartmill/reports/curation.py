@@ -46,7 +46,9 @@ def unmapped_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     unknown = (
         map_medicines(lines, rules)
         .where(F.col("match_method") == "passthrough")
-        .select("medicine_key", F.col("medication_medicine").alias("spelling"), non_empty("document_id").alias("document"))
+        .select(
+            "medicine_key", F.col("medication_medicine").alias("spelling"), non_empty("document_id").alias("document")
+        )
     )
     # One pass counts each brand both by spelling and by document.
     breakdowns = [["medicine_key", "spelling"], ["medicine_key", "document"]]

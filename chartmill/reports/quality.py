@@ -25,7 +25,9 @@ _EVENT_KINDS = dict(zip(("file_events", "document_events", "section_events"), DU
 def duplicate_events_by_source(claims: DataFrame, dead_letters: DataFrame) -> DataFrame:
     """How often each source's loaded documents were sent again, in all and by kind of duplicate."""
     events = _source_documents(claims).join(_duplicate_events(dead_letters), "document_id", "left")
-    return events.groupBy("source_system").agg(*(_total(name).alias(name) for name in ("duplicate_events", *_EVENT_KINDS)))
+    return events.groupBy("source_system").agg(
+        *(_total(name).alias(name) for name in ("duplicate_events", *_EVENT_KINDS))
+    )
 
 
 def source_quality(claims: DataFrame, labs: DataFrame, dead_letters: DataFrame) -> DataFrame:
@@ -86,7 +88,10 @@ def alias_coverage(labs: DataFrame) -> DataFrame:
     first_day = F.min("day").over(Window.partitionBy("source_system"))
     earlier_periods = F.floor(F.datediff("day", first_day) / COVERAGE_PERIOD_DAYS).cast("int")
     periods = daily.withColumns(
-        {"period_no": earlier_periods + 1, "period_start": F.date_add(first_day, earlier_periods * COVERAGE_PERIOD_DAYS)}
+        {
+            "period_no": earlier_periods + 1,
+            "period_start": F.date_add(first_day, earlier_periods * COVERAGE_PERIOD_DAYS),
+        }
     )
     mapped = F.col("lab_rows") - F.col("unmapped_rows")
     return (

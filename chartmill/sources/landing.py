@@ -90,7 +90,9 @@ def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
                 is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
                 yield batch.filter(~is_folder)
                 for path in batch["file_path"].filter(is_folder).to_pylist():
-                    found = storage.get_file_info(fs.FileSelector(root + path, allow_not_found=True, recursive=recursive))
+                    found = storage.get_file_info(
+                        fs.FileSelector(root + path, allow_not_found=True, recursive=recursive)
+                    )
                     kinds = {fs.FileType.File} if recursive else {fs.FileType.File, fs.FileType.Directory}
                     rows = [
                         (entry.path.removeprefix(root), not entry.is_file, entry.size, entry.mtime_ns)

@@ -119,5 +119,8 @@ def _stay_details(body, formats):
         | read_age(as_text(member("age")))
         | {"gender": read_gender(as_text(member("gender")))}
         | {name: read_date(as_text(member(name)), formats) for name in ("admission_date", "discharge_date")}
-        | {name: joined(member(name)) for name in ("medicine_injections_investigation", "course_during_hospitalisation")}
+        | {
+            name: joined(member(name))
+            for name in ("medicine_injections_investigation", "course_during_hospitalisation")
+        }
     )

@@ -116,7 +116,9 @@ class Expected:
         return self.files
 
     def metadata_to_map(self):
-        return [f | {"meta_key": key, "meta_value": value} for f in self.usable for key, value in f["first_tags"].items()]
+        return [
+            f | {"meta_key": key, "meta_value": value} for f in self.usable for key, value in f["first_tags"].items()
+        ]
 
     def assign_source_profile(self):
         for file in self.usable:
@@ -139,7 +141,9 @@ class Expected:
 
     def route_sections(self):
         sources = {file["file_path"]: file["source_system"] for file in self.usable}
-        by_kind = groups(self.explode_sections(), lambda section: (sources[section["file_path"]], section["classifier"]))
+        by_kind = groups(
+            self.explode_sections(), lambda section: (sources[section["file_path"]], section["classifier"])
+        )
         return [rows[0] | {"source_system": source, "sections": len(rows)} for (source, _), rows in by_kind.items()]
 
     def explode_lab_items(self):
@@ -195,7 +199,9 @@ class Expected:
 
     def dedup_policy_comparison(self):
         policies = {"standard": {}, "section_per_document": {"per_document": True}}
-        policies |= {f"no_{rule}": {"ignored": [f"duplicate_{rule}"]} for rule in ("file_content", "document_id", "section")}
+        policies |= {
+            f"no_{rule}": {"ignored": [f"duplicate_{rule}"]} for rule in ("file_content", "document_id", "section")
+        }
         for name, options in policies.items():
             judged = list(judge(self.files, set(), **options))
             reasons = Counter(file["reason"] for file in judged)
@@ -210,7 +216,11 @@ class Expected:
     def resend_families(self):
         ids = {file["file_path"]: file["document_id"] for file in self.usable}
         keys = {
-            f["file_path"]: {(f["content_hash"],), f["document_id"], *(s["identity"] for s in f["sections"])} - {None, ""}
+            f["file_path"]: {
+                (f["content_hash"],),
+                f["document_id"],
+                *(s["identity"] for s in f["sections"]),
+            } - {None, ""}
             for f in self.usable
         }
         links = ((one, other) for one, other in combinations(keys, 2) if not keys[one].isdisjoint(keys[other]))
@@ -304,11 +314,15 @@ class Expected:
     def standardise_dates(self):
         for summary in self.summaries:
             formats = self.rules.setting(self.rules.profile_name(summary["source_system"]), "date_formats")
-            dates = {f"{end}_date": values.read_date(summary[f"{end}_text"], formats) for end in ("admission", "discharge")}
+            dates = {
+                f"{end}_date": values.read_date(summary[f"{end}_text"], formats) for end in ("admission", "discharge")
+            }
             yield summary | dates
 
     def flatten_text_lists(self):
-        return [s | {f"{name}_text": values.joined(s[name]) for name in ("treatments", "course")} for s in self.summaries]
+        return [
+            s | {f"{name}_text": values.joined(s[name]) for name in ("treatments", "course")} for s in self.summaries
+        ]
 
     def map_medicines(self):
         return [s | row for s in self.summaries for row in self.rules.medications(s["document_id"], s["medications"])]
@@ -329,7 +343,9 @@ class Expected:
     def upsert_claims(self):
         always = ("document_id", "source_system", "consumer_client_id", "claim_no")
         parts = zip(self.standardise_ages(), self.standardise_dates(), self.standardise_genders())
-        rows = (age | dates | gender | {"id": values.digest("claim", age["document_id"])} for age, dates, gender in parts)
+        rows = (
+            age | dates | gender | {"id": values.digest("claim", age["document_id"])} for age, dates, gender in parts
+        )
         updates = ({name: value for name, value in row.items() if value is not None or name in always} for row in rows)
         return merged(self.tables["stored_claims"], updates)
 
@@ -428,7 +444,9 @@ class Expected:
     def reprocess_dead_letters(self):
         logged = sorted(self.tables["stored_dead_letters"], key=itemgetter("id"))
         reasons = {row["file_path"]: row["reason"] for row in logged}
-        again = (file | {"old_reason": reasons[file["file_path"]]} for file in self.files if file["file_path"] in reasons)
+        again = (
+            file | {"old_reason": reasons[file["file_path"]]} for file in self.files if file["file_path"] in reasons
+        )
         return judge(again, Store(self.rules).adopt(self.tables).known)
 
     def scan_dedup_state(self):

@@ -34,7 +34,9 @@ class Rules:
 
     def setting(self, profile, group, name=None):
         own = self.profiles[profile]
-        values = [row[group] for row in (own, self.profiles.get(own["parent_profile"]), self.profiles["default"]) if row]
+        values = [
+            row[group] for row in (own, self.profiles.get(own["parent_profile"]), self.profiles["default"]) if row
+        ]
         return first_filled(*(value[name] if name and value else value for value in values))
 
     def exact(self, key):
@@ -126,7 +128,9 @@ def class_by_bounds(row, test):
     value, infinity = row["result_value"], float("inf")
     low = first_filled(test.get("low"), row["range_low"], -infinity)
     high = first_filled(test.get("high"), row["range_high"], infinity)
-    plausible = first_filled(test.get("outlier_low"), -infinity) <= value <= first_filled(test.get("outlier_high"), infinity)
+    plausible = first_filled(test.get("outlier_low"), -infinity) <= value <= first_filled(
+        test.get("outlier_high"), infinity
+    )
     classes = {"Outlier": not plausible, "Below Range": value < low, "Above Range": value > high, "Within Range": True}
     return next(name for name, applies in classes.items() if applies)
 

@@ -46,7 +46,11 @@ class Store:
 
     def adopt(self, tables):
         self.claims, self.labs, self.medications = (
-            {row["id"]: dict(row) for row in tables[name]} for name in ("stored_claims", "stored_labs", "stored_medications")
+            {row["id"]: dict(row) for row in tables[name]} for name in (
+                "stored_claims",
+                "stored_labs",
+                "stored_medications",
+            )
         )
         self.dead_letters = list(tables["stored_dead_letters"])
         self.run_id = max((run["id"] for run in tables["stored_runs"]), default=0)
@@ -68,7 +72,9 @@ class Store:
         for file in judged:
             reason = "duplicate_section" if file["sections_dropped"] else file["reason"]
             if reason and (file["file_path"], reason) not in logged:
-                self.dead_letters.append(file | {"reason": reason, "snippet": file["reason"] and file["file_text"][:500]})
+                self.dead_letters.append(
+                    file | {"reason": reason, "snippet": file["reason"] and file["file_text"][:500]}
+                )
             for section in file["kept"]:
                 self._add_section(file, section)
         kinds = Counter(kind for kind, _ in self.known)

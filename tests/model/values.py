@@ -81,7 +81,9 @@ def read_age(printed):
 
 def read_gender(printed):
     spellings = {"male": "m male man", "female": "f female woman", "other": "o other"}
-    return next((gender for gender, known in spellings.items() if (strip(printed) or "").lower() in known.split()), None)
+    return next(
+        (gender for gender, known in spellings.items() if (strip(printed) or "").lower() in known.split()), None
+    )
 
 
 def read_date(printed, formats):

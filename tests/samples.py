@@ -48,7 +48,11 @@ PROFILES = [
         "meta_keys": {"claim_no": "claimRef", "source_system": "origin"},
         "date_formats": ["%m/%d/%Y", "%B %d, %Y", "%Y%m%d"],
     },
-    {"source_system": "NORTH-2", "parent_profile": "NORTH", "test_fields": {"test_name": "analyte", "raw_unit": "Unit"}},
+    {
+        "source_system": "NORTH-2",
+        "parent_profile": "NORTH",
+        "test_fields": {"test_name": "analyte", "raw_unit": "Unit"},
+    },
     {"source_system": "NORTH-3", "parent_profile": "NORTH-2", "test_fields": {"raw_range": "Unit", "page_no": "p.no"}},
     {"source_system": "ORPHAN", "parent_profile": "GONE", "date_formats": []},
 ]
@@ -68,7 +72,13 @@ ALIASES = {
     "test": [("Hb", "ALT"), ("HB.", "Hemoglobin"), ("haemoglobin", "Hemoglobin"), ("SGPT", "ALT"), ("SGOT", "AST")]
     + [("white cells", "WBC"), ("Fe", "Serum Iron"), ("--", "WBC")],
     "unit": [("g/dl", "g/L"), ("g/dl", "g/dL"), ("lakhs/cumm", "lakhs/cu.mm"), ("titre", ""), ("IU/L", "U/L")],
-    "medicine": [("zol", "Zolazole"), ("zol d", "Zolazole + Domrex"), ("Fevo", "Old"), ("?", "None"), ("fevo.", "Fevanol")],
+    "medicine": [
+        ("zol", "Zolazole"),
+        ("zol d", "Zolazole + Domrex"),
+        ("Fevo", "Old"),
+        ("?", "None"),
+        ("fevo.", "Fevanol"),
+    ],
 }
 
 CONVERSIONS = [
@@ -117,14 +127,46 @@ LAB_LINES = [
     ("lorem ipsum " * 40 + "x" * 150, "7", None, None),
 ]
 
-AGES = ["42", "27.5", "33Y11M265D", "33 years 6 months", "45 M", "Age 33Y", "2.5Y", "22Y\t2M", "4y REDACTED", "9d", " ", None]
+AGES = [
+    "42",
+    "27.5",
+    "33Y11M265D",
+    "33 years 6 months",
+    "45 M",
+    "Age 33Y",
+    "2.5Y",
+    "22Y\t2M",
+    "4y REDACTED",
+    "9d",
+    " ",
+    None,
+]
 GENDERS = ["M", " Woman\xa0", "o", "M/F", "mâle", "", None]
 DATES = [
     *("7-1-2025", "07-OCT-2025", "7-October-2025", "31-02-2025", "02/03/2025", "13/03/2025", "3/13/2025", "2025/10/07"),
-    *("2025-13-01", "May 4, 2025", "20250504", "4 may 2025", "May 4 2025", "27.5.2026", "14-05-2026 14:35", "29/2/2024"),
+    *(
+        "2025-13-01",
+        "May 4, 2025",
+        "20250504",
+        "4 may 2025",
+        "May 4 2025",
+        "27.5.2026",
+        "14-05-2026 14:35",
+        "29/2/2024",
+    ),
     *("29/2/2025", "1-1-0000", "1-1-0999", "1-1-25", "05/2026", "DD/MM/YYYY", "LAB10945", " 1-1-2025\n", "", None),
 ]
-MEDICINES = ["Inj. Zol", "CAP ZOL-D", "Zol D 40", "Benzolin", " tab.\xa0Fevo ", "Tab.Fevo", "Tab. Xyz", "tab xyz", "XYZ"]
+MEDICINES = [
+    "Inj. Zol",
+    "CAP ZOL-D",
+    "Zol D 40",
+    "Benzolin",
+    " tab.\xa0Fevo ",
+    "Tab.Fevo",
+    "Tab. Xyz",
+    "tab xyz",
+    "XYZ",
+]
 NON_MEDICINES = ["N/A", "n.a.", "IF", "Tab. nil", "Tab. ?", "", None]
 
 
@@ -157,12 +199,23 @@ def awkward_files():
         "packet": {
             "ref no": 12345678901234567890,
             "blocks": [
-                {"classifier": "lab_report", "data": {"report_details": [{"analyte": "Hb", "result": 12, "Unit": "g/dl"}]}},
+                {
+                    "classifier": "lab_report",
+                    "data": {"report_details": [{"analyte": "Hb", "result": 12, "Unit": "g/dl"}]},
+                },
                 discharge(admissionDate="02/03/2025", dischargeDate="May 4, 2025"),
             ],
         },
     }
-    odd_tags = [None, "x", {"key": ""}, {"value": 1}, {"key": "k", "value": "a"}, {"key": "K", "value": 2}, {"key": "k"}]
+    odd_tags = [
+        None,
+        "x",
+        {"key": ""},
+        {"value": 1},
+        {"key": "k", "value": "a"},
+        {"key": "K", "value": 2},
+        {"key": "k"},
+    ]
     odd_lines = [None, 3, [], {}, {"page_no": "3"}, {"page_no": 2.5}, {"page_no": True, "test_name": 7}]
     odd_sections = [
         None,
@@ -206,10 +259,14 @@ def awkward_files():
         "c/no-id-2.json": document("", lab_report(("Hb", "10", "g/dl"), ("ALT", "5"), age="2"), note("n2")),
         "c/no-id-3.json": document("", lab_report(("ALT", "6"))),
         "d/north.json": json.dumps(north),
-        "d/heir.json": document("D-8", {"classifier": "lab_report", "data": {"report_details": [heir_line]}}, source="NORTH-3"),
+        "d/heir.json": document(
+            "D-8", {"classifier": "lab_report", "data": {"report_details": [heir_line]}}, source="NORTH-3"
+        ),
         "d/orphan.json": document("D-9", discharge(admissionDate="02/03/2025"), source="ORPHAN"),
         "d/lower.json": document("D-10", note("lower"), source="north"),
-        "d/odd.json": json.dumps({"data": {"documentId": "D-odd", "metaDetails": odd_tags, "responseDetails": odd_sections}}),
+        "d/odd.json": json.dumps(
+            {"data": {"documentId": "D-odd", "metaDetails": odd_tags, "responseDetails": odd_sections}}
+        ),
         "d/stored-copy.json": document("S-1", note("stored")),
         "d/stored-id.json": document("S-2", note("fresh")),
         "d/stored-section.json": document("D-11", note("stored"), lab_report(("Hb", "15"))),
@@ -281,25 +338,44 @@ def _raw_feeds():
         "age": cycle(AGES),
         "gender": cycle(GENDERS),
         "ward": cycle(["W", "", None, None]),
-        "medications": cycle([medicines, [], None, medicines[::-1], [{"medicine": "Zol"}], [{"medicine": "Zol", "dose": "2"}]]),
+        "medications": cycle(
+            [medicines, [], None, medicines[::-1], [{"medicine": "Zol"}], [{"medicine": "Zol", "dose": "2"}]]
+        ),
         "treatments": cycle([["a", None, "", " ", "a;b"], [], [None], None]),
     }
-    summaries = [dict(zip(columns, row), section_id=at, extracted_at=START) for at, row in enumerate(zip(*columns.values()))]
+    summaries = [
+        dict(zip(columns, row), section_id=at, extracted_at=START) for at, row in enumerate(zip(*columns.values()))
+    ]
     return {"landing_files": files, "lab_items": lines + lines[::5], "discharge_sections": summaries}
 
 
 def _stored_tables():
     def stored(row_id, document_id, source="SOUTH", days_ago=40, **columns):
-        loaded = {"processed_at": START - timedelta(days=days_ago, microseconds=1), "file_gcs_path": f"old/{document_id}"}
+        loaded = {
+            "processed_at": START - timedelta(days=days_ago, microseconds=1),
+            "file_gcs_path": f"old/{document_id}",
+        }
         return {"id": row_id, "document_id": document_id, "source_system": source} | loaded | columns
 
     def result(row_id, document_id, test, value, judged, page=1, order=0, **columns):
-        printed = {"test_name_canonical": test, "result_value": value, "test_analytics": judged, "unit_canonical": "g/dL"}
+        printed = {
+            "test_name_canonical": test,
+            "result_value": value,
+            "test_analytics": judged,
+            "unit_canonical": "g/dL",
+        }
         matched = {"normalization_method": "alias", "normalization_confidence": 0.5}
         return stored(row_id, document_id, page_no=page, source_order=order, **printed | matched | columns)
 
     def reject(serial, path, reason, document_id=None):
-        return {"id": serial, "file_path": path, "reason": reason, "document_id": document_id, "snippet": "", "created_at": START}
+        return {
+            "id": serial,
+            "file_path": path,
+            "reason": reason,
+            "document_id": document_id,
+            "snippet": "",
+            "created_at": START,
+        }
 
     long_ago = START - timedelta(days=41)
     counters = dict.fromkeys(("files_received", "files_failed", "files_duplicate", "records_flagged"), 1)
@@ -308,7 +384,9 @@ def _stored_tables():
             stored(digest("claim", "S-1"), "S-1", raw_json=document("S-1", note("stored")), claim_no="C\n3", uhid="u"),
             stored(digest("claim", "S-2"), "S-2", raw_json="{", claim_no="ç-3", diagnosis="kept", landed_at=long_ago),
             stored(digest("claim", None), None, "EAST", raw_json="{}", claim_no="NA", ward="old", landed_at=START),
-            stored("twin-1", "S-2", raw_json="[]", claim_no="NA", trace_id="t", correlation_id="", file_gcs_path="top.json"),
+            stored(
+                "twin-1", "S-2", raw_json="[]", claim_no="NA", trace_id="t", correlation_id="", file_gcs_path="top.json"
+            ),
             stored("twin-2", "S-2", "WEST", raw_json="{}", claim_no="NA"),
             stored("nameless", None, raw_json="{}", claim_no=""),
         ],

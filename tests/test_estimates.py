@@ -31,7 +31,9 @@ LAG_SHARES = {"p50_seconds": 0.5, "p95_seconds": 0.95, "p99_seconds": 0.99}
 
 
 def test_lag_percentiles(spark, folder):
-    sources = groups((claim for claim in Tables(folder)["stored_claims"] if claim["landed_at"]), itemgetter("source_system"))
+    sources = groups(
+        (claim for claim in Tables(folder)["stored_claims"] if claim["landed_at"]), itemgetter("source_system")
+    )
     rows = rows_of(operations.ingest_lag_percentiles(spark, folder))
     assert len(rows) == len(sources)
     for row in rows:
@@ -49,8 +51,12 @@ def test_lag_percentiles_of_a_source_far_larger_than_the_sketch(spark):
 
 def test_result_percentiles(spark, folder):
     tables = Tables(folder)
-    tests = {(t["test_name"], t["canonical_unit"]): t for t in tables["test_catalogue"] if t["canonical_unit"] is not None}
-    valid = (row for row in tables["stored_labs"] if row["result_value"] is not None and row["test_analytics"] != "Invalid")
+    tests = {
+        (t["test_name"], t["canonical_unit"]): t for t in tables["test_catalogue"] if t["canonical_unit"] is not None
+    }
+    valid = (
+        row for row in tables["stored_labs"] if row["result_value"] is not None and row["test_analytics"] != "Invalid"
+    )
     results = groups(valid, itemgetter("test_name_canonical", "unit_canonical"))
     rows = {row["test_name_canonical"]: row for row in rows_of(quality.result_value_percentiles(spark, folder))}
     assert len(rows) == len(results.keys() & tests)
@@ -67,7 +73,11 @@ def test_distinct_counts(spark, folder):
     for row in rows:
         lines = clinics[clinic(row)]
         assert row["delivered_rows"] == len(lines)
-        for name, column in {"documents": "document_id", "claim_numbers": "claim_no", "name_spellings": "test_name"}.items():
+        for name, column in {
+            "documents": "document_id",
+            "claim_numbers": "claim_no",
+            "name_spellings": "test_name",
+        }.items():
             exact = len({line[column] for line in lines} - {None, ""})
             assert abs(row[name] - exact) <= (max(2, 0.05 * exact) if exact else 0)
 

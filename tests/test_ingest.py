@@ -81,7 +81,9 @@ def test_a_stopped_run_shows_nothing_and_its_restart_gives_the_same_tables(spark
     ingest_files(landed(spark, TUESDAY), rules, Warehouse(spark, warehouse.root), loaded_at=START)
     for table in set(monday.tables) - {schemas.RUNS}:
         assert_same_table(warehouse.read(table).drop("run_id"), two_days.read(table).drop("run_id"))
-    runs = warehouse.read(schemas.RUNS).orderBy("id").selectExpr("id", "finished_at IS NULL AS stopped", "files_received")
+    runs = warehouse.read(schemas.RUNS).orderBy("id").selectExpr(
+        "id", "finished_at IS NULL AS stopped", "files_received"
+    )
     assert tuples_of(runs) == [(1, False, 3), (2, True, 0), (3, True, 0), (4, False, 4)]
 
 

@@ -64,7 +64,9 @@ def test_job_matches_its_sql(job, result, folder):
             database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         answer = database.sql(SQL[job])
         assert result.column_names == answer.columns
-        assert_same_rows(result.to_pylist(), [dict(zip(answer.columns, row)) for row in answer.fetchall()], answer.columns)
+        assert_same_rows(
+            result.to_pylist(), [dict(zip(answer.columns, row)) for row in answer.fetchall()], answer.columns
+        )
 
 
 @pytest.mark.parametrize(

@@ -45,7 +45,9 @@ def assert_accurate_and_surer_when_right(outcomes):
 
 
 def test_every_unmatched_name_gets_one_known_answer(suggestions, model, items):
-    assert sorted(map(itemgetter("name_key", "n"), suggestions)) == sorted(model.unmatched_counts(items.values()).items())
+    assert sorted(map(itemgetter("name_key", "n"), suggestions)) == sorted(
+        model.unmatched_counts(items.values()).items()
+    )
     assert {row["suggested_test"] for row in suggestions} <= {"NONE", *model.rules.tests}
 
 
@@ -58,7 +60,9 @@ def test_suggestions_agree_with_later_labels(suggestions, items):
 
 
 def test_every_nameless_line_gets_an_answer_that_depends_on_its_measurement_alone(inferences, model, items):
-    nameless = (line for line in items.values() if not model.rules.exact(key_of(line["test_name"]))["test_name_canonical"])
+    nameless = (
+        line for line in items.values() if not model.rules.exact(key_of(line["test_name"]))["test_name_canonical"]
+    )
     wanted = [(line["item_id"], line["extracted_at"] >= CUT_OFF) for line in nameless]
     assert sorted(map(itemgetter("item_id", "held_out"), inferences)) == sorted(wanted)
     for rows in groups(inferences, lambda row: itemgetter(*measurements.MEASUREMENT)(items[row["item_id"]])).values():
@@ -68,7 +72,9 @@ def test_every_nameless_line_gets_an_answer_that_depends_on_its_measurement_alon
 
 def test_inferences_agree_with_later_labels(inferences, items):
     pairs = ((items[row["item_id"]]["reviewed_test"], row) for row in inferences if row["held_out"])
-    outcomes = [(row["predicted_test"] == label, row["confidence"]) for label, row in pairs if label not in (None, "NONE")]
+    outcomes = [
+        (row["predicted_test"] == label, row["confidence"]) for label, row in pairs if label not in (None, "NONE")
+    ]
     assert_accurate_and_surer_when_right(outcomes)
 
 
@@ -79,7 +85,9 @@ def test_inferences_agree_with_later_labels(inferences, items):
 def test_later_labels_repeats_and_partitioning_change_nothing(spark, generated_dir, request, job, result):
     spoiled = F.when(F.col("extracted_at") < CUT_OFF, F.col("reviewed_test")).otherwise("Glyvose")
     lines = read_table(spark, generated_dir, "lab_items").withColumn("reviewed_test", spoiled)
-    again = job(lines.union(lines.where("page_no = 1")).repartition(5), RuleSet.from_folder(spark, generated_dir), CUT_OFF)
+    again = job(
+        lines.union(lines.where("page_no = 1")).repartition(5), RuleSet.from_folder(spark, generated_dir), CUT_OFF
+    )
     assert_same_rows(rows_of(again), request.getfixturevalue(result), again.columns)
 
 

@@ -65,7 +65,12 @@ def test_rules_cost_no_shuffle_and_only_fuzzy_matching_uses_python(plan_of, job,
 
 @pytest.mark.parametrize(
     "job",
-    [operations.sweep_unprocessed_files, operations.warehouse_totals, quality.source_quality, table_updates.claim_tests_wide],
+    [
+        operations.sweep_unprocessed_files,
+        operations.warehouse_totals,
+        quality.source_quality,
+        table_updates.claim_tests_wide,
+    ],
 )
 def test_reports_leave_the_raw_documents_unread(plan_of, job):
     assert not re.search("raw_text|raw_json", plan_of(job))

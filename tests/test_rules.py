@@ -1,8 +1,10 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from chartmill import DedupPolicy, RuleSet
+from chartmill.operators.labs import interpret_lines
 from chartmill.operators.medicines import map_medicines
 from chartmill.operators.name_matching import resolve_names
 from chartmill.operators.wide import cell_columns
@@ -34,13 +36,19 @@ def test_rules_can_be_kept_as_json_lines(spark, rules, tmp_path):
     for name, rows in samples.rule_tables().items():
         (tmp_path / f"{name}.json").write_text("\n".join(map(json.dumps, rows)))
     as_text = RuleSet.from_folder(spark, str(tmp_path), "json")
-    assert (as_text.profiles, as_text.tests, as_text.generic_names) == (rules.profiles, rules.tests, rules.generic_names)
+    assert (as_text.profiles, as_text.tests, as_text.generic_names) == (
+        rules.profiles,
+        rules.tests,
+        rules.generic_names,
+    )
 
 
 def test_without_rules_names_stay_unmapped_and_brands_pass_through(spark, tmp_path):
     no_rules = RuleSet.from_folder(spark, samples.write_tables(tmp_path, {}))
     line = frame_of(spark, "test_name string, medicine string", [("Hb", "Zol")])
-    assert tuples_of(resolve_names(line, no_rules), "test_name_canonical", "normalization_method") == [(None, "unmapped")]
+    assert tuples_of(
+        resolve_names(line, no_rules), "test_name_canonical", "normalization_method"
+    ) == [(None, "unmapped")]
     assert tuples_of(map_medicines(line, no_rules), "medicine", "match_method") == [("Zol", "passthrough")]
 
 
@@ -58,3 +66,11 @@ def test_tests_that_would_share_a_wide_column_are_refused():
 def test_a_misspelt_section_field_is_refused():
     with pytest.raises(ValueError, match="claim_number"):
         DedupPolicy(section_fields=("diagnosis", "claim_number"))
+
+
+def test_the_example_rules_standardise_a_line(spark):
+    example = RuleSet.from_folder(spark, str(Path(__file__).parents[1] / "examples" / "rules"), "json")
+    schema = "test_name string, raw_result string, raw_unit string, raw_range string"
+    line = resolve_names(frame_of(spark, schema, [("PLATELETS", "1.90", "lakhs/cumm")]), example)
+    assert tuples_of(interpret_lines(line, example), "result_value", "test_analytics") == [(190000, "Within Range")]
+    assert example.profiles.resolved["LAKESIDE-US"]["test_fields.test_name"] == "analyte"

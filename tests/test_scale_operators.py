@@ -40,7 +40,9 @@ def test_group_totals_spread_a_hot_group(cluster):
     totals = {"first": (F.min, F.col("id")), "size": (F.sum, F.lit(1))}
     rows = skew.with_group_totals(lopsided(cluster), ["key"], ["id"], **totals)
     hot = ROWS // 3
-    assert sorted(tuples_of(rows, "id", "first", "size")) == [(n, 0, hot) if n < hot else (n, n, 1) for n in range(ROWS)]
+    assert sorted(tuples_of(rows, "id", "first", "size")) == [
+        (n, 0, hot) if n < hot else (n, n, 1) for n in range(ROWS)
+    ]
     assert largest_share(rows.where("first >= 0")) < 0.1
 
 
@@ -53,7 +55,9 @@ def test_a_skew_join_spreads_the_key_that_a_plain_join_piles_up(cluster):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skew_join_returns_what_a_plain_join_does(cluster, how):
     key = "CASE WHEN id < 3000 THEN NULL WHEN id < 6000 THEN 0 WHEN id < 9000 THEN 1 ELSE id END AS key"
-    rows, partners = cluster.range(9100).selectExpr("id", key), cluster.range(0, 9200, 2).selectExpr("id AS key", "-id AS p")
+    rows, partners = cluster.range(9100).selectExpr("id", key), cluster.range(0, 9200, 2).selectExpr(
+        "id AS key", "-id AS p"
+    )
     assert sorted(tuples_of(skew.skew_join(rows, partners, ["key"], ["id"], how)), key=repr) == sorted(
         tuples_of(rows.join(partners, "key", how)), key=repr
     )
@@ -78,9 +82,13 @@ def test_ranks_run_on_across_partitions_in_path_order(cluster):
 
 def test_medians_are_exact_for_groups_far_larger_than_the_sketch(cluster):
     draw = random.Random(5)
-    groups = {f"spread {size}": [draw.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 3, 4, 5001, 120_000)}
+    groups = {
+        f"spread {size}": [draw.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 3, 4, 5001, 120_000)
+    }
     groups |= {"two heaps": [1.0, 9.0] * 15_000, "ties": [float(draw.randrange(-3, 4)) for _ in range(1000)]}
-    rows = frame_of(cluster, "name string, value double", [(name, v) for name, values in groups.items() for v in values])
+    rows = frame_of(
+        cluster, "name string, value double", [(name, v) for name, values in groups.items() for v in values]
+    )
     found = {name: (n, middle) for name, n, middle in tuples_of(exact_medians(rows.repartition(8), ["name"], "value"))}
     assert found == {name: (len(values), pytest.approx(median(values), rel=1e-14)) for name, values in groups.items()}
 
@@ -94,7 +102,9 @@ def test_the_most_common_value_skips_nulls_and_breaks_ties_downwards(spark):
 def test_components_with_and_without_contraction(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", links_per_task)
     draw = random.Random(11)
-    links = [(f"chain {n:04d}", f"chain {n + 1:04d}") for n in range(600)] + [("hub", f"spoke {n}") for n in range(2500)]
+    links = [(f"chain {n:04d}", f"chain {n + 1:04d}") for n in range(600)] + [
+        ("hub", f"spoke {n}") for n in range(2500)
+    ]
     links += [tuple(f"random {n}" for n in draw.sample(range(500), 2)) for _ in range(300)]
     labels = tuples_of(components.connected_components(frame_of(spark, "node string, neighbour string", links)))
     found = {frozenset(node for node, _ in members) for members in model.groups(labels, lambda row: row[1]).values()}

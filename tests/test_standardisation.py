@@ -126,7 +126,9 @@ def test_results_are_converted_and_then_classified(spark, rules):
 def test_a_packed_line_becomes_its_results_and_a_resent_line_replaces_the_first(spark, rules):
     lines = [(1, "LFT", "SGPT: 91, SGOT = 40", "U/L"), (2, "Hb", "14", "g/dl"), (3, "Hb", "14", "g/l")]
     results = standardise_lab_lines(frame_of(spark, LINE, lines), rules)
-    assert by_input(results, "test_name_canonical", "result_text", "result_text_original", "unit_original", "normalization_method") == {
+    assert by_input(
+        results, "test_name_canonical", "result_text", "result_text_original", "unit_original", "normalization_method"
+    ) == {
         "ALT": ("91", "SGPT: 91, SGOT = 40", "U/L", "alias+split"),
         "AST": ("40", "SGPT: 91, SGOT = 40", "U/L", "alias+split"),
         "Hemoglobin": ("14", "14", "g/l", "alias"),
@@ -182,5 +184,7 @@ def test_brands_map_exactly_or_by_the_first_alias_inside_them(spark, rules):
 
 def test_numbers_print_as_in_python(spark):
     values = [0.0, 14.0, -0.5, 0.1 * 14.3, 5450000.0, 1.2e7, -123456789.125, 5e-4, 1e-4, 5e-5, 9.5e15, 1e16, 1.5e120]
-    printed = frame_of(spark, "value double", [(value,) for value in values]).select(number_text(F.col("value")).alias("text"))
+    printed = frame_of(spark, "value double", [(value,) for value in values]).select(
+        number_text(F.col("value")).alias("text")
+    )
     assert tuples_of(printed) == [(repr(value),) for value in values]
