@@ -1 +1 @@
-"""Suggestions learned from hand-labelled lab lines. They are for people to approve and never change a rule or a fact."""
+"""Suggestions learned from hand-labelled lab lines. They are for people to approve and change no rule or fact."""

@@ -38,10 +38,9 @@ def train_name_classifier(lines: DataFrame, rules: RuleSet) -> TokenClassifier:
         .agg(F.ceil(F.sqrt(F.countDistinct("item_id"))).alias("weight"))
     )
     known = rules.name_lookup.select("name_key", "test_name_canonical", F.lit(RULE_WEIGHT))
-    examples = labelled.union(known).where(F.col("name_key") != "")
-    return TokenClassifier.train(
-        examples.withColumn("tokens", name_tokens(F.col("name_key"))), [NO_TEST, *rules.test_names]
-    )
+    key = F.col("name_key")
+    examples = labelled.union(known).where(key != "").withColumn("tokens", name_tokens(key))
+    return TokenClassifier.train(examples, [NO_TEST, *rules.test_names])
 
 
 def suggest_test_aliases(lines: DataFrame, rules: RuleSet, labels_before: datetime) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.arrays import let, text_array
+from chartmill.functions.arrays import text_array
 
 HASH_BUCKETS = 8192
 SMOOTHING = 0.05
@@ -44,18 +44,13 @@ class TokenClassifier:
         Tokens of one text are far from independent, which makes naive Bayes too sure of itself. Dividing the log
         odds by the root of the number of tokens brings the confidence close to the observed accuracy.
         """
-        scores = F.col("_scores")
-        temperature = F.sqrt(F.greatest(F.size("tokens"), F.lit(1)))
-        odds = let(
-            F.array_max(scores),
-            lambda best: F.aggregate(
-                scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / temperature)
-            ),
-        )
-        winner = F.array_position(scores, F.array_max(scores)).cast("int")
+        scores, best = F.col("_scores"), F.col("_best")
+        odds = F.aggregate(scores, F.lit(0.0), lambda total, score: total + F.exp((score - best) / F.col("_damping")))
+        winner = F.array_position(scores, best).cast("int")
         return (
             self.model.transform(_hashed(rows))
             .withColumn("_scores", vector_to_array(F.col("rawPrediction")))
+            .withColumns({"_best": F.array_max(scores), "_damping": F.sqrt(F.greatest(F.size("tokens"), F.lit(1)))})
             .select(
                 *(name for name in rows.columns if name != "tokens"),
                 F.element_at(text_array(self.classes), winner).alias("answer"),

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.text import match_key
+from chartmill.functions.text import match_key, or_empty
 from chartmill.learning.classifier import TokenClassifier
 from chartmill.operators.measurements import standardise_results
 from chartmill.operators.name_matching import match_names_exactly
@@ -24,10 +24,8 @@ def infer_test_from_measurement(lines: DataFrame, rules: RuleSet, labels_before:
     name, and the catalogue's own units and ranges. ``held_out`` marks the later lines, whose labels are never read.
     """
     matched = match_names_exactly(lines, rules).withColumn("held_out", F.col("extracted_at") >= labels_before)
-    answer = F.coalesce("reviewed_test", "test_name_canonical")
-    seen = matched.where(~F.col("held_out") & answer.isNotNull()).select(
-        "item_id", *MEASUREMENT, answer.alias("answer")
-    )
+    answer = F.coalesce("reviewed_test", "test_name_canonical").alias("answer")
+    seen = matched.where(~F.col("held_out")).select("item_id", *MEASUREMENT, answer).where(F.isnotnull("answer"))
     typical = rules.catalogue_lookup.select(
         ((F.col("low") + F.col("high")) / 2).cast("string").alias("raw_result"),
         F.col("canonical_unit").alias("raw_unit"),
@@ -52,13 +50,8 @@ def _with_tokens(lines: DataFrame, rules: RuleSet) -> DataFrame:
     def magnitude(steps_per_e: int) -> Column:
         return F.floor(F.least(F.log(F.abs(value) + 1e-3), F.lit(50.0)) * steps_per_e)
 
-    of_result = F.when(value.isNull(), F.array(token("words", match_key("raw_result")))).otherwise(
-        F.array(
-            token("coarse", magnitude(1)), token("fine", magnitude(3)), token("amount", "source_unit", magnitude(2))
-        )
-    )
-    bounds = F.regexp_extract_all(F.coalesce("raw_range", F.lit("")), F.lit(r"\d+(?:\.\d+)?"), 0)
-    tokens = F.concat(
-        F.array(token("unit", "source_unit")), of_result, bounds.cast("array<double>").cast("array<string>")
-    )
+    sizes = [token("coarse", magnitude(1)), token("fine", magnitude(3)), token("amount", "source_unit", magnitude(2))]
+    of_result = F.when(value.isNull(), F.array(token("words", match_key("raw_result")))).otherwise(F.array(*sizes))
+    bounds = F.regexp_extract_all(or_empty("raw_range"), F.lit(r"\d+(?:\.\d+)?"), 0).cast("array<double>")
+    tokens = F.concat(F.array(token("unit", "source_unit")), of_result, bounds.cast("array<string>"))
     return canonicalise_units(standardise_results(lines), rules).select(*lines.columns, tokens.alias("tokens"))

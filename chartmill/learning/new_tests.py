@@ -38,6 +38,7 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
     printed = ("item_id", "document_id", _tidy_name().alias("test_name"), "raw_result", "raw_unit", "raw_range")
     is_heading = F.col("is_packed") | names_a_result("raw_result")
     unknown = detect_composites(unmatched_lines(lines, rules)).where(~is_heading).select("name_key", *printed)
+    bounds = ("range_low", "range_high")
     evidence = (
         unknown.distinct()
         .transform(standardise_results)
@@ -46,9 +47,7 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
         .select(
             *("name_key", "item_id", "document_id", "test_name", "parse_status", "result_value"),
             F.coalesce("source_unit", F.lit("")).alias("unit"),
-            F.when(
-                F.isnotnull(F.coalesce("range_low", "range_high")), F.struct("range_low", "range_high")
-            ).alias("range"),
+            F.when(F.isnotnull(F.coalesce(*bounds)), F.struct(*bounds)).alias("range"),
         )
     )
     evidence = stage(evidence, "evidence").frame
@@ -77,10 +76,8 @@ def _novel_spellings(evidence: DataFrame, lines: DataFrame, rules: RuleSet) -> D
     guessed = train_name_classifier(lines, rules).predict(counts.withColumn("tokens", name_tokens(F.col("name_key"))))
     recognised = (F.col("answer") != NO_TEST) & (F.col("confidence") >= SURE_SUGGESTION)
     novel = ~recognised & (F.col("normalization_method") == "unmapped")
-    names = stage(
-        resolve_names(guessed, rules, "name_key").select("name_key", "n", novel.alias("novel")), "names"
-    ).frame
-    grouped = stage(group_similar_names(names), "groups").frame
+    names = resolve_names(guessed, rules, "name_key").select("name_key", "n", novel.alias("novel"))
+    grouped = stage(group_similar_names(stage(names, "names").frame), "groups").frame
     votes = grouped.groupBy("group_key").agg(F.sum(F.when(F.col("novel"), 1).otherwise(-1) * F.col("n")).alias("lead"))
     kept = skew_join(grouped, votes.where(F.col("lead") > 0), ["group_key"], ["name_key"], "left_semi")
     return kept.select("name_key", "n", "group_key")

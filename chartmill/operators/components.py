@@ -28,9 +28,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = stage(_label_in_one_task(remaining.frame), "components").frame
     for leaders in reversed(merges):
         labelled = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
-        labels = stage(
-            labelled.select("node", F.coalesce("component", "leader").alias("component")), "components"
-        ).frame
+        component = F.coalesce("component", "leader").alias("component")
+        labels = stage(labelled.select("node", component), "components").frame
     return labels
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chartmill.functions.demographics import standard_age, standard_gender
 from chartmill.operators.facts import claim_id
@@ -17,9 +16,8 @@ STAY_DETAILS = (*_COPIED_DETAILS, "age_years", "gender", "admission_date", "disc
 def standardise_stay_dates(summaries: DataFrame, profiles: SourceProfiles) -> DataFrame:
     """Add ``admission_date`` and ``discharge_date``, read by the date formats of each row's ``source_system``."""
     dates = {f"{event}_date": profiles.parse_date(f"{event}_text") for event in ("admission", "discharge")}
-    return summaries.withColumn(
-        "profile_name", profiles.choose("source_system")
-    ).withColumns(dates).drop("profile_name")
+    profiled = summaries.withColumn("profile_name", profiles.choose("source_system"))
+    return profiled.withColumns(dates).drop("profile_name")
 
 
 def claim_updates(summaries: DataFrame, profiles: SourceProfiles) -> DataFrame:

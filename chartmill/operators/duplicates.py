@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.ordering import path_of, path_order
-from chartmill.functions.text import is_missing, non_empty
+from chartmill.functions.text import is_missing
 from chartmill.operators.components import connected_components
 from chartmill.operators.documents import usable
 from chartmill.operators.fingerprints import (
@@ -75,9 +75,7 @@ def resend_families(documents: DataFrame, policy: DedupPolicy = STANDARD_POLICY)
         .select("node", "neighbour")
     )
     labels = connected_components(links)
-    files = usable(documents).select(
-        "file_path", F.col("file_order").alias("node"), non_empty("document_id").alias("id")
-    )
+    files = usable(documents).selectExpr("file_path", "file_order AS node", "nullif(document_id, '') AS id")
     families = (
         files.join(labels, "node")
         .groupBy("component")

@@ -84,13 +84,10 @@ def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
 
 def _rebuild_ledgers(tx: Transaction, claims: DataFrame, rules: RuleSet, policy: DedupPolicy) -> None:
     # A stored document counts whatever its file was called, so it is parsed under a name that ends in ".json".
-    files = claims.select(
-        F.concat("file_gcs_path", F.lit(JSON_SUFFIX)).alias("file_path"), F.col("raw_json").alias("raw_text")
-    )
-    staged = stage_documents(files, rules.profiles)
-    documents = usable(staged.frame).withColumn(
-        "file_path", F.left("file_path", F.length("file_path") - len(JSON_SUFFIX))
-    )
+    path = F.concat("file_gcs_path", F.lit(JSON_SUFFIX)).alias("file_path")
+    staged = stage_documents(claims.select(path, F.col("raw_json").alias("raw_text")), rules.profiles)
+    true_path = F.left("file_path", F.length("file_path") - len(JSON_SUFFIX))
+    documents = usable(staged.frame).withColumn("file_path", true_path)
     sections, section_count = hash_sections(documents, policy), staged.totals["sections"] or 0
     now = datetime.now(timezone.utc)
     run_together(

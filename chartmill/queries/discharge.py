@@ -15,9 +15,7 @@ from chartmill.sources.tables import read_table
 
 def standardise_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's printed age as fractional years, months and days."""
-    return _summaries(spark, data_dir).select("section_id", standard_age("age").alias("age")).select(
-        "section_id", "age.*"
-    )
+    return _summaries(spark, data_dir).withColumn("age", standard_age("age")).select("section_id", "age.*")
 
 
 def standardise_genders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,10 +95,8 @@ def discharge_details(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _parse(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SourceProfiles]:
-    profiles = RuleSet.from_folder(spark, data_dir).profiles
-    return documents.usable(
-        documents.parse_documents(read_spread(spark, data_dir, "landing_files"), profiles)
-    ), profiles
+    files, profiles = read_spread(spark, data_dir, "landing_files"), RuleSet.from_folder(spark, data_dir).profiles
+    return documents.usable(documents.parse_documents(files, profiles)), profiles
 
 
 def _per_element(parsed: DataFrame, elements: Column) -> DataFrame:

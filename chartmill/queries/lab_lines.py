@@ -52,7 +52,8 @@ def detect_composite_results(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_composite_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines, with each packed one replaced by a line per result."""
     return measurements.split_composites(read_table(spark, data_dir, "lab_items")).select(
-        "item_id", "pair_idx", "is_split", "test_name", "raw_result", "parent_result", "raw_unit", "raw_range", "page_no"
+        *("item_id", "pair_idx", "is_split", "test_name", "raw_result"),
+        *("parent_result", "raw_unit", "raw_range", "page_no"),
     )
 
 

@@ -109,9 +109,7 @@ def ingest_replay(spark: SparkSession, data_dir: str, runs: int = 3) -> DataFram
     for _ in range(runs):
         run = ingest_files(files, rules, warehouse)
         reports.append(_run_report(warehouse.snapshot(), run, schemas.WIDE_TABLE))
-    return reduce(DataFrame.union, reports).withColumn(
-        "run_id", F.col("run_id").cast("int")
-    ).withColumnRenamed("run_id", "run_no")
+    return reduce(DataFrame.union, reports).selectExpr("int(run_id) AS run_no", "*").drop("run_id")
 
 
 def ingest_incremental(spark: SparkSession, data_dir: str, day_ends: tuple[datetime, ...] = DAY_ENDS) -> DataFrame:
@@ -156,7 +154,7 @@ def ingest_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the once rejected files that have landed again into a copy of the stored tables; return what became of each."""
+    """Load the once rejected files that have landed again into a copy of the stored tables; return their outcomes."""
     files, rules, warehouse = _start(spark, data_dir, *(table for table in STORED_TABLES if table != schemas.RUNS))
     old_reasons = maintenance.latest_reasons(warehouse.read(schemas.DEAD_LETTERS))
     maintenance.reprocess_dead_letters(files, rules, warehouse)

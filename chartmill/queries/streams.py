@@ -33,9 +33,8 @@ def ingest_stream(spark: SparkSession, data_dir: str, deliveries: int = LOAD_DEL
 def stream_lab_upsert(spark: SparkSession, data_dir: str, deliveries: int = LOAD_DELIVERIES) -> DataFrame:
     """Standardise the lab lines as they were extracted; return the current row of every result."""
     rules, warehouse = RuleSet.from_folder(spark, data_dir), scratch_warehouse(spark)
-    start = partial(
-        loads.start_lab_upsert, rules=rules, warehouse=warehouse, checkpoint=scratch_path(spark, "progress")
-    )
+    checkpoint = scratch_path(spark, "progress")
+    start = partial(loads.start_lab_upsert, rules=rules, warehouse=warehouse, checkpoint=checkpoint)
     replay(read_table(spark, data_dir, "lab_items"), "extracted_at", deliveries, start)
     return warehouse.read(loads.CURRENT_RESULTS).select(
         *("id", "item_id", "document_id", "test_name_canonical", "test_name_original", "result_value", "result_text"),

@@ -137,7 +137,7 @@ def claim_tests_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the wide table for the numeric tests, widen it to the whole catalogue, and report how full each column is."""
+    """Write the wide table for the numeric tests, widen it to the whole catalogue, and count each column's values."""
     claims, labs = read_tables(spark, data_dir, "stored_claims", "stored_labs")
     rules, warehouse = RuleSet.from_folder(spark, data_dir), scratch_warehouse(spark)
     numeric_tests = [test["test_name"] for test in rules.tests if test["value_type"] == "numeric"]

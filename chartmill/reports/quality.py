@@ -87,12 +87,8 @@ def alias_coverage(labs: DataFrame) -> DataFrame:
     )
     first_day = F.min("day").over(Window.partitionBy("source_system"))
     earlier_periods = F.floor(F.datediff("day", first_day) / COVERAGE_PERIOD_DAYS).cast("int")
-    periods = daily.withColumns(
-        {
-            "period_no": earlier_periods + 1,
-            "period_start": F.date_add(first_day, earlier_periods * COVERAGE_PERIOD_DAYS),
-        }
-    )
+    start = F.date_add(first_day, earlier_periods * COVERAGE_PERIOD_DAYS)
+    periods = daily.withColumns({"period_no": earlier_periods + 1, "period_start": start})
     mapped = F.col("lab_rows") - F.col("unmapped_rows")
     return (
         periods.groupBy("source_system", "period_no", "period_start")

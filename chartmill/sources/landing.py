@@ -82,6 +82,7 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
 def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         """Replace each folder by what it holds; files pass through."""
+        kinds = {fs.FileType.File} if recursive else {fs.FileType.File, fs.FileType.Directory}
 
         def expand(batches: Batches) -> Batches:
             storage, root = fs.FileSystem.from_uri(uri)
@@ -90,13 +91,10 @@ def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
                 is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
                 yield batch.filter(~is_folder)
                 for path in batch["file_path"].filter(is_folder).to_pylist():
-                    found = storage.get_file_info(
-                        fs.FileSelector(root + path, allow_not_found=True, recursive=recursive)
-                    )
-                    kinds = {fs.FileType.File} if recursive else {fs.FileType.File, fs.FileType.Directory}
+                    selector = fs.FileSelector(root + path, allow_not_found=True, recursive=recursive)
                     rows = [
                         (entry.path.removeprefix(root), not entry.is_file, entry.size, entry.mtime_ns)
-                        for entry in found
+                        for entry in storage.get_file_info(selector)
                         if entry.type in kinds
                     ]
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))

@@ -215,14 +215,10 @@ class Expected:
 
     def resend_families(self):
         ids = {file["file_path"]: file["document_id"] for file in self.usable}
-        keys = {
-            f["file_path"]: {
-                (f["content_hash"],),
-                f["document_id"],
-                *(s["identity"] for s in f["sections"]),
-            } - {None, ""}
-            for f in self.usable
-        }
+        keys = {}
+        for file in self.usable:
+            sections = (section["identity"] for section in file["sections"])
+            keys[file["file_path"]] = {(file["content_hash"],), file["document_id"], *sections} - {None, ""}
         links = ((one, other) for one, other in combinations(keys, 2) if not keys[one].isdisjoint(keys[other]))
         for path, family in components(keys, links).items():
             yield {
@@ -369,8 +365,8 @@ class Expected:
     def reclassify_stored_results(self):
         for row in self.tables["stored_labs"]:
             test, old = self.rules.tests.get(row["test_name_canonical"]), row["test_analytics"]
-            judged = test and test["value_type"] != "qualitative" and row["result_value"] is not None and old != "Invalid"
-            if judged and class_by_bounds(row, test) != old:
+            measured = test and test["value_type"] != "qualitative" and row["result_value"] is not None
+            if measured and old not in ("Invalid", class_by_bounds(row, test)):
                 yield row | {"old_class": old, "new_class": class_by_bounds(row, test)}
 
     def claim_tests_wide(self):

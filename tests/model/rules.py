@@ -128,9 +128,8 @@ def class_by_bounds(row, test):
     value, infinity = row["result_value"], float("inf")
     low = first_filled(test.get("low"), row["range_low"], -infinity)
     high = first_filled(test.get("high"), row["range_high"], infinity)
-    plausible = first_filled(test.get("outlier_low"), -infinity) <= value <= first_filled(
-        test.get("outlier_high"), infinity
-    )
+    least, most = first_filled(test.get("outlier_low"), -infinity), first_filled(test.get("outlier_high"), infinity)
+    plausible = least <= value <= most
     classes = {"Outlier": not plausible, "Below Range": value < low, "Above Range": value > high, "Within Range": True}
     return next(name for name, applies in classes.items() if applies)
 

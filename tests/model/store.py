@@ -46,11 +46,8 @@ class Store:
 
     def adopt(self, tables):
         self.claims, self.labs, self.medications = (
-            {row["id"]: dict(row) for row in tables[name]} for name in (
-                "stored_claims",
-                "stored_labs",
-                "stored_medications",
-            )
+            {row["id"]: dict(row) for row in tables[name]}
+            for name in ("stored_claims", "stored_labs", "stored_medications")
         )
         self.dead_letters = list(tables["stored_dead_letters"])
         self.run_id = max((run["id"] for run in tables["stored_runs"]), default=0)

@@ -94,7 +94,7 @@ CONVERSIONS = [
 LAB_LINES = [
     ("HAEMOGLOBIN", "14", "g/dl", "13-17"),
     ("HAEMOGLOBIN", "14", "mg/dl", "1-2"),
-    ("　hb\n", " 140\xa0", "G/L", " 130 TO 170 "),
+    ("\u3000hb\n", " 140\xa0", "G/L", " 130 TO 170 "),
     ("Hemoglobn", "25.1", None, "17–13"),
     ("Hemoglobln", "1-2, 3-4", "g/dL", "-5--1"),
     ("Hemogloblin", "1.03, -1", "g/dL", "1,5-4,5"),
@@ -128,44 +128,19 @@ LAB_LINES = [
 ]
 
 AGES = [
-    "42",
-    "27.5",
-    "33Y11M265D",
-    "33 years 6 months",
-    "45 M",
-    "Age 33Y",
-    "2.5Y",
-    "22Y\t2M",
-    "4y REDACTED",
-    "9d",
-    " ",
-    None,
+    *("42", "27.5", "33Y11M265D", "33 years 6 months", "45 M", "Age 33Y"),
+    *("2.5Y", "22Y\t2M", "4y REDACTED", "9d", " ", None),
 ]
 GENDERS = ["M", " Woman\xa0", "o", "M/F", "mâle", "", None]
 DATES = [
     *("7-1-2025", "07-OCT-2025", "7-October-2025", "31-02-2025", "02/03/2025", "13/03/2025", "3/13/2025", "2025/10/07"),
-    *(
-        "2025-13-01",
-        "May 4, 2025",
-        "20250504",
-        "4 may 2025",
-        "May 4 2025",
-        "27.5.2026",
-        "14-05-2026 14:35",
-        "29/2/2024",
-    ),
-    *("29/2/2025", "1-1-0000", "1-1-0999", "1-1-25", "05/2026", "DD/MM/YYYY", "LAB10945", " 1-1-2025\n", "", None),
+    *("2025-13-01", "May 4, 2025", "20250504", "4 may 2025", "May 4 2025", "27.5.2026", "14-05-2026 14:35"),
+    *("29/2/2024", "29/2/2025", "1-1-0000", "1-1-0999", "1-1-25", "05/2026"),
+    *("DD/MM/YYYY", "LAB10945", " 1-1-2025\n", "", None),
 ]
 MEDICINES = [
-    "Inj. Zol",
-    "CAP ZOL-D",
-    "Zol D 40",
-    "Benzolin",
-    " tab.\xa0Fevo ",
-    "Tab.Fevo",
-    "Tab. Xyz",
-    "tab xyz",
-    "XYZ",
+    *("Inj. Zol", "CAP ZOL-D", "Zol D 40", "Benzolin", " tab.\xa0Fevo ", "Tab.Fevo"),
+    *("Tab. Xyz", "tab xyz", "XYZ"),
 ]
 NON_MEDICINES = ["N/A", "n.a.", "IF", "Tab. nil", "Tab. ?", "", None]
 
@@ -279,7 +254,7 @@ def awkward_files():
         "e/two.json": '{"a": 1},"b"',
         "e/bracket.json": '{"a": 1}]',
         "e/quotes.json": "{'a': 1}",
-        "e/marked.json": "﻿{}",
+        "e/marked.json": "\ufeff{}",
         "e/array.json": '[{"a": 1}]',
         "e/null.json": "null",
         "e/other.JSON": "{}",

@@ -52,13 +52,8 @@ def chain(length):
 
 
 @pytest.mark.parametrize(
-    "switches", [
-        (True, True, True),
-        (False, True, True),
-        (True, False, True),
-        (True, True, False),
-        (False, False, False),
-    ]
+    "switches",
+    [(True, True, True), (False, True, True), (True, False, True), (True, True, False), (False, False, False)],
 )
 def test_crowded_files_under_each_policy(spark, switches):
     files = crowded_files(seed=1)

@@ -101,6 +101,7 @@ def test_frequent_names(spark, folder):
 
 
 def test_frequent_names_stand_out_from_a_tail_far_larger_than_the_sketch(spark, rules):
-    name = "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 500 = 1 THEN 'seldom' ELSE concat('tail ', id) END AS test_name"
-    ((key, estimate, total),) = tuples_of(frequent_unmatched_names(spark.range(400_000).selectExpr(name), rules))
+    name = "CASE WHEN id % 200 = 0 THEN 'often' WHEN id % 500 = 1 THEN 'seldom' ELSE concat('tail ', id) END"
+    lines = spark.range(400_000).selectExpr(f"{name} AS test_name")
+    ((key, estimate, total),) = tuples_of(frequent_unmatched_names(lines, rules))
     assert (key, total) == ("often", 400_000) and abs(estimate - 2000) <= 200

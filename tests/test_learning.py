@@ -122,7 +122,7 @@ def test_misread_packed_and_rare_names_are_not_proposed(spark, rules):
         *[("Panel", "SGPT: 9, SGOT: 8", None, None)] * 3,
         ("Once Only", "1", None, None),
     ]
-    schema = "item_id bigint, document_id string, test_name string, raw_result string, raw_unit string, raw_range string"
+    schema = "item_id long, document_id string, test_name string, raw_result string, raw_unit string, raw_range string"
     lines = frame_of(spark, schema, [(at, f"D-{at}", *line) for at, line in enumerate(printed)])
     proposals = propose_new_tests(lines.withColumn("reviewed_test", F.lit(None).cast("string")), rules)
     assert sorted(tuples_of(proposals, "spelling", "test_name", "value_type", "canonical_unit", "low", "high")) == [

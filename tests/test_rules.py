@@ -36,11 +36,9 @@ def test_rules_can_be_kept_as_json_lines(spark, rules, tmp_path):
     for name, rows in samples.rule_tables().items():
         (tmp_path / f"{name}.json").write_text("\n".join(map(json.dumps, rows)))
     as_text = RuleSet.from_folder(spark, str(tmp_path), "json")
-    assert (as_text.profiles, as_text.tests, as_text.generic_names) == (
-        rules.profiles,
-        rules.tests,
-        rules.generic_names,
-    )
+    assert as_text.profiles == rules.profiles
+    assert as_text.tests == rules.tests
+    assert as_text.generic_names == rules.generic_names
 
 
 def test_without_rules_names_stay_unmapped_and_brands_pass_through(spark, tmp_path):

@@ -55,9 +55,8 @@ def test_a_skew_join_spreads_the_key_that_a_plain_join_piles_up(cluster):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_skew_join_returns_what_a_plain_join_does(cluster, how):
     key = "CASE WHEN id < 3000 THEN NULL WHEN id < 6000 THEN 0 WHEN id < 9000 THEN 1 ELSE id END AS key"
-    rows, partners = cluster.range(9100).selectExpr("id", key), cluster.range(0, 9200, 2).selectExpr(
-        "id AS key", "-id AS p"
-    )
+    rows = cluster.range(9100).selectExpr("id", key)
+    partners = cluster.range(0, 9200, 2).selectExpr("id AS key", "-id AS p")
     assert sorted(tuples_of(skew.skew_join(rows, partners, ["key"], ["id"], how)), key=repr) == sorted(
         tuples_of(rows.join(partners, "key", how)), key=repr
     )
@@ -74,7 +73,7 @@ def test_only_a_small_batch_is_broadcast_and_both_ways_find_the_same_rows(cluste
 
 
 def test_ranks_run_on_across_partitions_in_path_order(cluster):
-    paths = [f"{folder}/{n}" for n in range(200) for folder in ("a-b", "a", "a/é", "a b", "A", "\U0001f600", "￮")]
+    paths = [f"{folder}/{n}" for n in range(200) for folder in ("a-b", "a", "a/é", "a b", "A", "\U0001f600", "\uffee")]
     ranked = with_rank(frame_of(cluster, "file_path string", [(path,) for path in paths]), "rank", path_order())
     in_order = sorted(paths, key=lambda path: path.split("/"))
     assert sorted(tuples_of(ranked, "rank", "file_path")) == list(enumerate(in_order, start=1))
@@ -102,9 +101,8 @@ def test_the_most_common_value_skips_nulls_and_breaks_ties_downwards(spark):
 def test_components_with_and_without_contraction(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", links_per_task)
     draw = random.Random(11)
-    links = [(f"chain {n:04d}", f"chain {n + 1:04d}") for n in range(600)] + [
-        ("hub", f"spoke {n}") for n in range(2500)
-    ]
+    links = [(f"chain {n:04d}", f"chain {n + 1:04d}") for n in range(600)]
+    links += [("hub", f"spoke {n}") for n in range(2500)]
     links += [tuple(f"random {n}" for n in draw.sample(range(500), 2)) for _ in range(300)]
     labels = tuples_of(components.connected_components(frame_of(spark, "node string, neighbour string", links)))
     found = {frozenset(node for node, _ in members) for members in model.groups(labels, lambda row: row[1]).values()}

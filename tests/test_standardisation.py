@@ -17,7 +17,10 @@ from chartmill.rules.ruleset import rule_key
 from tests.compare import frame_of, tuples_of
 from tests.model.values import word_set_score
 
-LINE = "item_id bigint, test_name string, raw_result string, raw_unit string, raw_range string, page_no int, document_id string"
+LINE = (
+    "item_id bigint, test_name string, raw_result string, raw_unit string, raw_range string, "
+    "page_no int, document_id string"
+)
 
 
 def texts(spark, name, values):
@@ -126,9 +129,8 @@ def test_results_are_converted_and_then_classified(spark, rules):
 def test_a_packed_line_becomes_its_results_and_a_resent_line_replaces_the_first(spark, rules):
     lines = [(1, "LFT", "SGPT: 91, SGOT = 40", "U/L"), (2, "Hb", "14", "g/dl"), (3, "Hb", "14", "g/l")]
     results = standardise_lab_lines(frame_of(spark, LINE, lines), rules)
-    assert by_input(
-        results, "test_name_canonical", "result_text", "result_text_original", "unit_original", "normalization_method"
-    ) == {
+    columns = ("result_text", "result_text_original", "unit_original", "normalization_method")
+    assert by_input(results, "test_name_canonical", *columns) == {
         "ALT": ("91", "SGPT: 91, SGOT = 40", "U/L", "alias+split"),
         "AST": ("40", "SGPT: 91, SGOT = 40", "U/L", "alias+split"),
         "Hemoglobin": ("14", "14", "g/l", "alias"),
