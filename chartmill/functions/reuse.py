@@ -1,7 +1,30 @@
 """Keeping large expressions for reuse."""
 
-from functools import lru_cache
+from __future__ import annotations
 
-# Every node of a column expression costs several calls into the JVM, which adds up to seconds for a whole document
-# layout. Columns are immutable and belong to no session, so a stream can build them once instead of once per batch.
-built_once = lru_cache(maxsize=32)
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec, TypeVar
+
+from pyspark import SparkContext
+
+Arguments = ParamSpec("Arguments")
+Built = TypeVar("Built")
+
+
+def built_once(build: Callable[Arguments, Built]) -> Callable[Arguments, Built]:
+    """Remember the columns that a function builds from hashable arguments, for the running Spark application.
+
+    Every node of an expression costs several calls into the JVM, which adds up to seconds for a whole document
+    layout. Columns are immutable, so a stream can build them once instead of once per batch.
+    """
+
+    @lru_cache(maxsize=32)
+    def for_application(_context: SparkContext, *args, **kwargs) -> Built:
+        return build(*args, **kwargs)
+
+    @wraps(build)
+    def remembered(*args: Arguments.args, **kwargs: Arguments.kwargs) -> Built:
+        return for_application(SparkContext.getOrCreate(), *args, **kwargs)
+
+    return remembered

@@ -11,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.arrays import text_array
+from chartmill.functions.arrays import constant_array
 
 HASH_BUCKETS = 8192
 SMOOTHING = 0.05
@@ -31,10 +31,10 @@ class TokenClassifier:
 
         Whole-number weights add up exactly in any order, which makes the model independent of partitioning.
         """
-        label = (F.array_position(text_array(classes), F.col("answer")) - 1).alias("label")
+        label = (F.array_position(constant_array(classes), F.col("answer")) - 1).alias("label")
         known = examples.where(F.col("answer").isin(*classes)).select("tokens", label, "weight")
         # The model numbers the classes it sees, so each gets one blank example to keep the numbers aligned.
-        blanks = examples.sparkSession.range(len(classes), numPartitions=1).select(text_array([]), "id", F.lit(1))
+        blanks = examples.sparkSession.range(len(classes), numPartitions=1).select(constant_array([]), "id", F.lit(1))
         estimator = NaiveBayes(smoothing=SMOOTHING, weightCol="weight", probabilityCol="", predictionCol="")
         return cls(classes, estimator.fit(_hashed(known.union(blanks))))
 
@@ -53,7 +53,7 @@ class TokenClassifier:
             .withColumns({"_best": F.array_max(scores), "_damping": F.sqrt(F.greatest(F.size("tokens"), F.lit(1)))})
             .select(
                 *(name for name in rows.columns if name != "tokens"),
-                F.element_at(text_array(self.classes), winner).alias("answer"),
+                F.element_at(constant_array(self.classes), winner).alias("answer"),
                 F.round(1 / odds, 6).alias("confidence"),
             )
         )

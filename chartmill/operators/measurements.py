@@ -16,7 +16,7 @@ QUALITATIVE_RESULTS = (
 # The patterns of a name with its number in a packed line, of a number in a result, and of a bound in a range.
 _PAIR = rf"([A-Za-z][A-Za-z0-9 +/()%'._-]{{1,80}}?){SPACE}*+[-:=]{SPACE}*+(-?\d+(?:[.,]\d+)?)"
 _NUMBER = r"-?\d{1,3}(?:,\d{3})++(?:\.\d+)?|-?\d+\.\d+|-?\d+"
-_BOUND = r"(-?\d++(?:[.,]\d++)?)"
+_BOUND = r"(-?(?<!\d)\d++(?:[.,]\d++)?)"
 
 _TWO_SEPARATORS = "[-:=][^-:=]*+[-:=]"
 _INTERVAL = rf"{_BOUND}{SPACE}*+[-–toTO]++{SPACE}*+{_BOUND}"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.arrays import text_array
+from chartmill.functions.arrays import constant_array
 from chartmill.functions.text import SPACE, match_key, stable_id, strip
 from chartmill.operators.skew import last_per_key
 from chartmill.rules import RuleSet
@@ -42,8 +42,8 @@ def map_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     The method is ``alias`` for an exact brand, ``contains`` for the first brand in rule order that occurs anywhere
     in the name, even inside a word, and ``passthrough`` for a name that stays as printed.
     """
-    brands = text_array(rules.generic_names)
-    generic_names = F.map_from_arrays(brands, text_array(rules.generic_names.values()))
+    brands = constant_array(rules.generic_names)
+    generic_names = F.map_from_arrays(brands, constant_array(rules.generic_names.values()))
     first_inside = F.get(F.filter(brands, lambda brand: F.contains("medicine_key", brand)), 0)
     contained = F.when(F.isnull("exact_generic"), F.try_element_at(generic_names, first_inside))
     method = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.operators.components import connected_components
@@ -10,7 +10,7 @@ from chartmill.operators.skew import skew_join, use_all_cores
 
 # In shorter names one character is too much of the whole: "MCV" and "MCH" are different tests.
 MIN_LINKED_LENGTH = 6
-_MAX_PLAIN_PATTERN = 48
+_MAX_PLAIN_LENGTH = 60
 
 
 def one_edit_links(names: DataFrame) -> DataFrame:
@@ -18,35 +18,62 @@ def one_edit_links(names: DataFrame) -> DataFrame:
 
     Each key is written with a wildcard in place of each character, and in each gap. Two keys are one edit apart
     exactly if they share such a pattern, so no pairs are compared. A key's alphabet has 37 characters, so at most
-    38 keys share a pattern, and each is linked to the smallest of them.
+    38 keys share a pattern, and each is linked to the smallest of them. Nodes are named by :func:`node_name`.
     """
-    key, step = F.col("name_key"), F.col("step")
-    before = F.shiftright(step, 1)
-    pattern = F.concat(F.left(key, before), F.lit("?"), F.substr(key, step - before + 1))
-    compact = F.when(F.length(key) <= _MAX_PLAIN_PATTERN + step - 2 * before, pattern).otherwise(F.sha2(pattern, 256))
     return (
-        use_all_cores(names.select(key).where(F.length(key) >= MIN_LINKED_LENGTH))
-        .withColumn("step", F.explode(F.sequence(F.lit(0), 2 * F.length(key))))
-        .select(key, compact.alias("pattern"))
-        # Nearly all patterns are unique, so aggregating before the shuffle would only cost time.
-        .repartition("pattern")
-        .withColumn("neighbour", F.expr("min(name_key) OVER (PARTITION BY pattern)"))
-        .where(key != F.col("neighbour"))
-        .select(key.alias("node"), "neighbour")
+        _wildcard_patterns(use_all_cores(names.select("name_key").where(F.length("name_key") >= MIN_LINKED_LENGTH)))
+        .withColumn("neighbour", F.min("node").over(Window.partitionBy("pattern")))
+        .where(F.col("node") != F.col("neighbour"))
+        .select("node", "neighbour")
     )
 
 
+def node_name(text: Column) -> Column:
+    """A short text itself and a long one by its SHA-256, so that a page of text read as a name isn't copied about."""
+    return F.when(F.length(text) <= _MAX_PLAIN_LENGTH, text).otherwise(F.sha2(text, 256))
+
+
 def group_similar_names(names: DataFrame) -> DataFrame:
     """For staged rows of ``name_key`` and its count ``n``, add the group that chains of single edits put it in.
 
     ``group_key`` is the group's most frequent key, the smallest on ties; ``group_names`` and ``group_items`` are its
     number of keys and the sum of their counts.
     """
-    labels = connected_components(one_edit_links(names)).withColumnRenamed("node", "name_key")
-    labelled = names.join(labels, "name_key", "left").withColumn("component", F.coalesce("component", "name_key"))
+    labelled = (
+        names.withColumn("node", node_name(F.col("name_key")))
+        .join(connected_components(one_edit_links(names)), "node", "left")
+        .select(*names.columns, F.coalesce("component", "node").alias("component"))
+    )
     groups = labelled.groupBy("component").agg(
         F.min_by("name_key", F.struct(-F.col("n"), "name_key")).alias("group_key"),
         F.count("*").alias("group_names"),
         F.sum("n").alias("group_items"),
     )
     return skew_join(labelled, groups, ["component"], ["name_key"]).drop("component")
+
+
+def _wildcard_patterns(names: DataFrame) -> DataFrame:
+    """Each key's ``node`` with each of its patterns.
+
+    Writing a long key out once per character would take quadratic time. It is cut into blocks instead, and a pattern
+    is the block that holds the wildcard plus a hash of the text around that block, which its patterns all share.
+    """
+    key, inserted, length, width, start, block, at = map(
+        F.col, ("name_key", "inserted", "length", "width", "start", "block", "at")
+    )
+    around = F.concat_ws("?", F.left(key, start), F.substr(key, start + width - inserted + 1))
+    pattern = F.concat("context", F.left(block, at), F.lit("?"), F.substr(block, at + 2 - inserted))
+    return (
+        names.select(key, node_name(key).alias("node"), F.explode(F.lit([0, 1])).alias("inserted"))
+        .withColumn("length", F.length(key) + inserted)
+        .withColumn("width", F.greatest(F.sqrt(length).cast("int"), F.lit(_MAX_PLAIN_LENGTH)))
+        .withColumn("start", F.explode(F.sequence(F.lit(0), length - 1, width)))
+        .select(
+            "node",
+            inserted,
+            F.when(length > width, F.sha2(around, 256)).otherwise("").alias("context"),
+            F.substr(key, start + 1, width - inserted).alias("block"),
+        )
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.length(block) + inserted - 1)))
+        .select("node", node_name(pattern).alias("pattern"))
+    )

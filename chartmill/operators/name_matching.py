@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.arrays import text_array
+from chartmill.functions.arrays import constant_array
 from chartmill.functions.similarity import closest_candidate
 from chartmill.functions.text import match_key
 from chartmill.rules import RuleSet
@@ -53,7 +53,7 @@ def resolve_names(
 
     closest = closest_candidate(F.when(~known, F.col("name_key")), [rule_key(candidate) for candidate in candidates])
     close_enough = F.col("_closest.score") >= threshold
-    closest_test = F.get(text_array(candidates), "_closest.index")
+    closest_test = F.get(constant_array(candidates), "_closest.index")
     resolved = {
         "test_name_canonical": F.when(known, test).when(close_enough, closest_test).otherwise(UNMAPPED),
         "normalization_method": F.when(known, method).when(close_enough, "fuzzy").otherwise("unmapped"),

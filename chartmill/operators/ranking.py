@@ -2,25 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.arrays import constant_array
 from chartmill.sources.scratch import stage
 
+# monotonically_increasing_id counts a partition's rows in this many low bits, below the partition's number.
+_ROW_BITS = 33
+
 
 def with_rank(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
     """Add a column that numbers the rows from 1, without gaps, in the given order.
 
-    Every range of a distributed sort numbers its own rows, and is then shifted by the sizes of the ranges before
-    it. The sort is staged because its ranges are sampled and could differ if it ran again.
+    Every partition of a distributed sort numbers its own rows, and is then shifted by the sizes of those before it;
+    only one count per partition is collected. The sort is staged because its boundaries are sampled and could
+    differ if it ran again.
     """
-    ranges = rows.orderBy(*order).select(
-        "*", F.spark_partition_id().alias("_range"), F.monotonically_increasing_id().alias("_serial")
-    )
-    numbered = stage(ranges, "sorted").frame
-    # One row per sort partition, whatever the size of the table.
-    sizes = numbered.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last_serial"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(F.isnull("_range")).orderBy("_range"))
-    shifts = sizes.select("_range", (rows_so_far - F.col("_last_serial")).alias("_shift"))
-    rank = (F.col("_serial") + F.col("_shift")).alias(name)
-    return numbered.join(F.broadcast(shifts), "_range").select(*rows.columns, rank)
+    numbered = stage(rows.orderBy(*order).withColumn("_serial", F.monotonically_increasing_id()), "sorted").frame
+    partition = F.shiftright("_serial", _ROW_BITS).cast("int")
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    first_ranks = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    rank = F.get(constant_array(first_ranks, "bigint"), partition) + F.col("_serial").bitwiseAND(2**_ROW_BITS - 1)
+    return numbered.withColumn(name, rank).drop("_serial")

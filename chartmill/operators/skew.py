@@ -105,7 +105,10 @@ def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread an input that has fewer partitions than there are cores, ahead of costly per-row work."""
+    """Spread a scan that has fewer partitions than there are cores, ahead of costly per-row work.
+
+    Not for the result of a join or aggregation, whose partitions can only be counted by running it.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.functions.arrays import text_array
+from chartmill.functions.arrays import constant_array
 from chartmill.functions.text import number_text
 from chartmill.operators.skew import first_per_key, skew_join
 
@@ -73,7 +73,7 @@ def wide_table(claims: DataFrame, labs: DataFrame, tests: Sequence[str]) -> Data
         first_result_per_test(labs, tests)
         .groupBy("document_id")
         .agg(by_test.alias("by_test"))
-        .select("document_id", F.transform(text_array(tests), lambda test: F.col("by_test")[test]).alias("cells"))
+        .select("document_id", F.transform(constant_array(tests), lambda test: F.col("by_test")[test]).alias("cells"))
     )
     width = len(CELL_SUFFIXES)
     columns = (f"cells[{at // width}][{at % width}] AS `{name}`" for at, name in enumerate(cell_columns(tests)))
@@ -98,5 +98,5 @@ def column_fill(table: DataFrame) -> DataFrame:
     """One row per column of a table: its ``column_name``, its ``filled_rows`` and the ``table_rows``."""
     counts = ", ".join(f"count(`{name}`)" for name in table.columns)
     totals = table.selectExpr(f"array({counts}) AS filled_rows", "count(*) AS table_rows")
-    named = totals.withColumn("column_name", text_array(table.columns))
+    named = totals.withColumn("column_name", constant_array(table.columns))
     return named.select(F.inline(F.arrays_zip("column_name", "filled_rows")), "table_rows")

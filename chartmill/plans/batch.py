@@ -20,7 +20,7 @@ from chartmill.operators.fingerprints import (
     fingerprint_documents,
 )
 from chartmill.operators.sections import lab_lines, medication_lines, section_details
-from chartmill.operators.skew import narrow_to, use_all_cores
+from chartmill.operators.skew import narrow_to
 from chartmill.plans.history import has_history, known_keys
 from chartmill.rules import SourceProfiles
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, LINEAGE_COLUMNS, MEDICATIONS, QUARANTINE
@@ -61,7 +61,7 @@ def stage_documents(
     if QUARANTINE in for_tables:
         columns["content"] = F.when(F.isnotnull("reason"), F.col("raw_text").cast("binary"))
 
-    parsed = parse_documents(use_all_cores(files), profiles)
+    parsed = parse_documents(files, profiles)
     documents = fingerprint_documents(parsed, profiles, path_order() if order is None else order)
     kept = documents.select(*IDENTITY_COLUMNS, *(value.alias(name) for name, value in columns.items()))
     return stage(kept, "documents", sections=F.sum(F.size("fingerprints")))

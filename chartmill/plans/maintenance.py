@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartmill.operators.classification import reclassify
 from chartmill.operators.documents import JSON_SUFFIX, json_files, usable
 from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy, hash_sections
+from chartmill.operators.skew import sharing_keys, use_all_cores
 from chartmill.plans import sinks
 from chartmill.plans.batch import stage_documents
 from chartmill.plans.concurrency import run_together
@@ -56,7 +57,10 @@ def reprocess_dead_letters(files: DataFrame, rules: RuleSet, warehouse: Warehous
     A repaired file loads unless it repeats something known; an unchanged one is rejected without a second log entry.
     """
     rejected = warehouse.read(DEAD_LETTERS).select("file_path").distinct()
-    return ingest_files(json_files(files).join(rejected, "file_path", "left_semi"), rules, warehouse, **options)
+    with scratch_scope(warehouse.spark):
+        # Joining on paths first keeps the contents of all the other files out of any shuffle.
+        again = stage(json_files(files).select("file_path").join(rejected, "file_path"), "paths")
+        return ingest_files(sharing_keys(files, again.frame, ["file_path"], again.count), rules, warehouse, **options)
 
 
 def reclassify_lab_results(warehouse: Warehouse, rules: RuleSet) -> DataFrame:
@@ -85,7 +89,7 @@ def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
 def _rebuild_ledgers(tx: Transaction, claims: DataFrame, rules: RuleSet, policy: DedupPolicy) -> None:
     # A stored document counts whatever its file was called, so it is parsed under a name that ends in ".json".
     path = F.concat("file_gcs_path", F.lit(JSON_SUFFIX)).alias("file_path")
-    staged = stage_documents(claims.select(path, F.col("raw_json").alias("raw_text")), rules.profiles)
+    staged = stage_documents(use_all_cores(claims).select(path, F.col("raw_json").alias("raw_text")), rules.profiles)
     true_path = F.left("file_path", F.length("file_path") - len(JSON_SUFFIX))
     documents = usable(staged.frame).withColumn("file_path", true_path)
     sections, section_count = hash_sections(documents, policy), staged.totals["sections"] or 0

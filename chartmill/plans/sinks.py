@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.merge import merge_rows
 from chartmill.operators.ranking import with_rank
-from chartmill.operators.skew import first_per_key, is_small_batch, narrow_to
+from chartmill.operators.skew import first_per_key, narrow_to
 from chartmill.operators.wide import CLAIM_COLUMNS, cell_columns, wide_table
 from chartmill.sources.schemas import (
     CLAIMS,
@@ -25,7 +25,6 @@ from chartmill.sources.schemas import (
     SECTION_HASHES,
     WIDE_TABLE,
 )
-from chartmill.sources.scratch import stage
 from chartmill.sources.warehouse import Snapshot, Transaction
 
 # Each ledger's hash column, and the columns that say which writer came first.
@@ -39,11 +38,7 @@ def merge_into(
     tx: Transaction, table: str, updates: DataFrame, at_most: int, keep_when_null: Sequence[str] = ()
 ) -> DataFrame:
     """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it. Returns each id's ``outcome``."""
-    stored = tx.read(table)
-    if is_small_batch(at_most) and not tx.is_empty(table):
-        # Few stored rows are hit. Staged, their true size lets Spark join them without shuffling the updates.
-        stored = stage(narrow_to(stored, updates, ["id"], at_most), "updated").frame
-    merged = merge_rows(stored, updates, keep_when_null)
+    merged = merge_rows(tx.read_near(table, updates, ["id"], at_most), updates, keep_when_null)
     tx.upsert(table, merged)
     return merged.select("id", "outcome")
 
@@ -88,7 +83,8 @@ def refresh_wide_table(tx: Transaction, tests: Sequence[str], changed: DataFrame
         rebuild_wide_table(tx, tests)
     elif at_most:
         # Both tables pass the same filter, so every claim that is let through comes with all of its results.
-        claims, labs = (narrow_to(tx.read(name), changed, ["document_id"], at_most) for name in (CLAIMS, LAB_RESULTS))
+        claims = narrow_to(tx.read(CLAIMS), changed, ["document_id"], at_most)
+        labs = tx.read_near(LAB_RESULTS, changed, ["document_id"], at_most)
         tx.upsert(WIDE_TABLE, wide_table(claims, labs, tests), ["claim_id"])
 
 

@@ -66,4 +66,4 @@ def resend_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fingerprinted(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = RuleSet.from_folder(spark, data_dir).profiles
-    return stage_documents(read_table(spark, data_dir, "landing_files"), profiles).frame
+    return stage_documents(read_spread(spark, data_dir, "landing_files"), profiles).frame

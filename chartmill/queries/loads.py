@@ -182,7 +182,7 @@ def _start(spark: SparkSession, data_dir: str, *history: str) -> tuple[DataFrame
     if history:
         stored = {table: read_table(spark, data_dir, STORED_TABLES[table]) for table in history}
         maintenance.import_history(warehouse, stored, rules)
-    return read_table(spark, data_dir, "landing_files"), rules, warehouse
+    return read_spread(spark, data_dir, "landing_files"), rules, warehouse
 
 
 def _first_load(spark: SparkSession, data_dir: str, loaded_at: datetime, *tables: str) -> Snapshot:

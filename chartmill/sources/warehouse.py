@@ -20,15 +20,18 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartmill.operators.skew import sharing_keys
+from chartmill.operators.skew import is_small_batch, narrow_to, sharing_keys
 from chartmill.sources.schemas import WAREHOUSE_SCHEMAS
 from chartmill.sources.scratch import Written, write_rows
 from chartmill.sources.storage import Location
 
 # Spark puts a random job id in the name of every file it writes, so these two identify a row for good.
 _ROW_ADDRESS = ("_file", "_row")
+# Keys that are scattered over more files than this are looked for in the whole table.
+MAX_PICKED_FILES = 1_000
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -63,22 +66,39 @@ class Snapshot:
         """The current rows of a table. A standard table that nothing has written yet is empty."""
         return self._addressed_rows(table).drop(*_ROW_ADDRESS)
 
+    def read_near(self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+        """The rows that share a key with a batch of at most ``batch_rows`` rows, and maybe more; join to be exact.
+
+        For a small batch only the key columns of the table are scanned, to learn which of its files to read in full.
+        """
+        if self.is_empty(table) or not is_small_batch(batch_rows):
+            return self.read(table)
+        parts = self._scan(self._paths(table, "parts"), self.schema(table))
+        hits = narrow_to(parts.selectExpr(*keys, "_metadata.file_name AS _file"), batch, keys, batch_rows)
+        files = [name for (name,) in hits.select("_file").distinct().take(MAX_PICKED_FILES + 1)]
+        rows = self._addressed_rows(table)
+        if len(files) <= MAX_PICKED_FILES:
+            rows = rows.where(F.col("_file").isin(files))
+        return narrow_to(rows.drop(*_ROW_ADDRESS), batch, keys, batch_rows)
+
     def _addressed_rows(self, table: str) -> DataFrame:
         schema = self.schema(table)
         if schema is None:
             raise KeyError(f"The warehouse has no table {table}.")
         if self.is_empty(table):
-            return conform(self.spark.sql("SELECT 1 AS _none WHERE false"), schema)
-        entry = self._tables[table]
-        rows = self._scan(entry["parts"], schema).selectExpr(
+            return conform(self.spark.range(1).limit(0).drop("id"), schema)
+        rows = self._scan(self._paths(table, "parts"), schema).selectExpr(
             "*", "_metadata.file_name AS _file", "_metadata.row_index AS _row"
         )
-        if not entry["retired"]:
-            return rows
-        return rows.join(self._scan(entry["retired"], "_file string, _row bigint"), list(_ROW_ADDRESS), "left_anti")
+        if retired := self._paths(table, "retired"):
+            return rows.join(self._scan(retired, "_file string, _row bigint"), list(_ROW_ADDRESS), "left_anti")
+        return rows
+
+    def _paths(self, table: str, kind: str) -> list[str]:
+        return [f"{self.root}/{folder}" for folder in self._tables[table][kind]]
 
-    def _scan(self, folders: Sequence[str], schema: T.StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{folder}" for folder in folders))
+    def _scan(self, paths: Sequence[str], schema: T.StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Transaction(Snapshot):

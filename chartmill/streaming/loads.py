@@ -37,7 +37,7 @@ def start_ingest(
     def load(batch: DataFrame, batch_id: int) -> None:
         # The id is kept in the checkpoint: it survives restarts, and changes when batch numbers start over.
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId") or checkpoint
-        ingest_delivery(batch, rules, warehouse, stream_id, batch_id, policy)
+        ingest_delivery(use_all_cores(batch), rules, warehouse, stream_id, batch_id, policy)
 
     return start_stream(files, load, checkpoint, every)
 
@@ -65,7 +65,11 @@ def start_lab_upsert(
     lines: DataFrame, rules: RuleSet, warehouse: Warehouse, checkpoint: str, *, every: str | None = None
 ) -> StreamingQuery:
     """Standardise a stream of lab lines into the table ``CURRENT_RESULTS``, with one current row per result."""
-    return start_stream(lines, lambda batch, _: upsert_newest_results(batch, rules, warehouse), checkpoint, every)
+
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        upsert_newest_results(use_all_cores(batch), rules, warehouse)
+
+    return start_stream(lines, load, checkpoint, every)
 
 
 def upsert_newest_results(lines: DataFrame, rules: RuleSet, warehouse: Warehouse) -> None:
@@ -73,7 +77,7 @@ def upsert_newest_results(lines: DataFrame, rules: RuleSet, warehouse: Warehouse
 
     Newness is by ``item_id`` and not by arrival, so late, repeated and reordered deliveries all end in the same table.
     """
-    results = standardise_lab_lines(use_all_cores(lines), rules, carry=SENDER_COLUMNS)
+    results = standardise_lab_lines(lines, rules, carry=SENDER_COLUMNS)
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         if not tx.is_empty(CURRENT_RESULTS):
             staged = stage(results, "results")

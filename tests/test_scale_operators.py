@@ -1,6 +1,7 @@
 """The operators that exist to keep large or lopsided inputs out of single tasks."""
 
 import random
+from itertools import combinations
 from statistics import median
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.functions.ordering import path_order
 from chartmill.operators import components, skew
-from chartmill.operators.name_groups import one_edit_links
+from chartmill.operators.name_groups import group_similar_names
 from chartmill.operators.ranking import with_rank
 from chartmill.operators.summaries import exact_medians, most_common
 from tests.compare import frame_of, tuples_of
@@ -111,12 +112,22 @@ def test_components_with_and_without_contraction(spark, monkeypatch, links_per_t
     assert found == {frozenset(members) for members in model.components(nodes, links).values()}
 
 
-def test_one_edit_links_connect_what_comparing_all_pairs_would(spark):
+def test_names_are_grouped_as_comparing_all_pairs_would(spark):
     draw = random.Random(3)
-    short = {"".join(draw.choices("ab c", k=draw.randint(5, 8))) for _ in range(700)}
-    long = {"x" * length + ending for length in range(45, 52) for ending in ("yy", "zzzzz")}
-    links = tuples_of(one_edit_links(frame_of(spark, "name_key string", [(key,) for key in short | long])))
-    keys = [key for key in short | long if len(key) >= 6]
-    pairs = [(one, other) for one in keys for other in keys if model.one_edit_apart(one, other)]
-    assert set(links) <= set(pairs)
-    assert model.components(keys, links) == model.components(keys, pairs)
+    keys = {"".join(draw.choices("ab c", k=draw.randint(5, 8))) for _ in range(700)}
+    for length in (58, 59, 60, 61, 119, 120, 121):
+        for at in {0, 1, *range(57, 63), length - 1, length}:
+            for edit, replaced in (("x", 0), ("x", 1), ("xy", 1), ("xy", 2)):
+                original = "".join(draw.choices("ab c", k=length))
+                keys |= {original, original[:at] + edit + original[at + replaced :]}
+    grouped = group_similar_names(frame_of(spark, "name_key string, n bigint", [(key, 1) for key in keys]))
+    pairs = [pair for pair in combinations(keys, 2) if min(map(len, pair)) >= 6 and model.one_edit_apart(*pair)]
+    groups = model.components(keys, pairs)
+    assert dict(tuples_of(grouped, "name_key", "group_key")) == {key: min(group) for key, group in groups.items()}
+
+
+def test_whole_pages_read_as_names_are_grouped_by_their_whole_text(spark):
+    page = "".join(random.Random(4).choices("abcdefg ", k=100_000))
+    keys = [page, page[:70_000] + page[70_001:], page + "x", page[:-2] + "xy"]
+    grouped = group_similar_names(frame_of(spark, "name_key string, n bigint", zip(keys, range(4))))
+    assert tuples_of(grouped.orderBy("n"), "group_names") == [(3,), (3,), (3,), (1,)]
