@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chartmill.sources.storage import Location
+from chartmill.cluster.storage import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

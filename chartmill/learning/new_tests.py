@@ -5,16 +5,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import stage
+from chartmill.cluster.skew import skew_join
 from chartmill.functions.text import non_empty, strip
 from chartmill.learning.aliases import NO_TEST, name_tokens, train_name_classifier
 from chartmill.operators.measurements import detect_composites, names_a_result, standardise_ranges, standardise_results
 from chartmill.operators.name_groups import group_similar_names
 from chartmill.operators.name_matching import resolve_names, unmatched_lines
-from chartmill.operators.skew import skew_join
 from chartmill.operators.summaries import most_common
 from chartmill.operators.units import canonicalise_units
 from chartmill.rules import RuleSet
-from chartmill.sources.scratch import stage
 
 MIN_DOCUMENTS = 3
 # From this confidence up, a name that the classifier assigns to a known test needs an alias and not a new entry.

@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.skew import skew_join
-from chartmill.sources.scratch import stage
+from chartmill.cluster.scratch import stage
+from chartmill.cluster.skew import skew_join
 
 MAX_LINKS_PER_TASK = 250_000
 

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import Written, stage
+from chartmill.cluster.skew import with_group_totals
 from chartmill.operators.fingerprints import (
     BY_CONTENT,
     BY_DOCUMENT_ID,
@@ -28,8 +30,6 @@ from chartmill.operators.fingerprints import (
     DedupPolicy,
     dedup_keys,
 )
-from chartmill.operators.skew import with_group_totals
-from chartmill.sources.scratch import Written, stage
 
 PROCESSED = "processed"
 FAILED = "failed"

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import skew_join, with_group_totals
 from chartmill.functions.ordering import path_of, path_order
 from chartmill.functions.text import is_missing
 from chartmill.operators.components import connected_components
@@ -22,7 +23,6 @@ from chartmill.operators.fingerprints import (
     dedup_keys,
     hash_sections,
 )
-from chartmill.operators.skew import skew_join, with_group_totals
 
 
 def repeated_contents(files: DataFrame) -> DataFrame:

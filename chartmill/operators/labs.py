@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import last_per_key
 from chartmill.functions.text import stable_id
 from chartmill.operators.classification import classify_results
 from chartmill.operators.measurements import split_composites, standardise_ranges, standardise_results
 from chartmill.operators.name_matching import resolve_names
-from chartmill.operators.skew import last_per_key
 from chartmill.operators.units import attach_catalogue, canonicalise_units, convert_units
 from chartmill.rules import RuleSet
 from chartmill.sources.schemas import LAB_RESULT_COLUMNS

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import last_per_key
 from chartmill.functions.arrays import constant_array
 from chartmill.functions.text import SPACE, match_key, stable_id, strip
-from chartmill.operators.skew import last_per_key
 from chartmill.rules import RuleSet
 
 # Dosage forms that are printed before a brand, and what people write when there is no medicine.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import skew_join, use_all_cores
 from chartmill.operators.components import connected_components
-from chartmill.operators.skew import skew_join, use_all_cores
 
 # In shorter names one character is too much of the whole: "MCV" and "MCH" are different tests.
 MIN_LINKED_LENGTH = 6

@@ -7,8 +7,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import stage
 from chartmill.functions.arrays import constant_array
-from chartmill.sources.scratch import stage
 
 # monotonically_increasing_id counts a partition's rows in this many low bits, below the partition's number.
 _ROW_BITS = 33

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.operators.skew import skew_join
+from chartmill.cluster.skew import skew_join
 
 _SKETCH_ACCURACY = 20_000
 _BRACKET = 4 / _SKETCH_ACCURACY

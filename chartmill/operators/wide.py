@@ -8,9 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import first_per_key, skew_join
 from chartmill.functions.arrays import constant_array
 from chartmill.functions.text import number_text
-from chartmill.operators.skew import first_per_key, skew_join
 
 CLAIM_COLUMNS = ("document_id", "claim_no", "source_system")
 # What each of a test's five columns holds, and the suffix that follows the test's stem in its name.

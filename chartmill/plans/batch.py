@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import Written, stage
+from chartmill.cluster.skew import narrow_to
 from chartmill.functions.ordering import path_order
 from chartmill.operators.disposition import judge_files
 from chartmill.operators.documents import parse_documents
@@ -20,11 +22,9 @@ from chartmill.operators.fingerprints import (
     fingerprint_documents,
 )
 from chartmill.operators.sections import lab_lines, medication_lines, section_details
-from chartmill.operators.skew import narrow_to
 from chartmill.plans.history import has_history, known_keys
 from chartmill.rules import SourceProfiles
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, LINEAGE_COLUMNS, MEDICATIONS, QUARANTINE
-from chartmill.sources.scratch import Written, stage
 from chartmill.sources.warehouse import Snapshot
 
 

@@ -7,10 +7,10 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 
+from chartmill.cluster.scratch import Written
 from chartmill.plans.ingest import ingest_files
 from chartmill.rules import RuleSet
 from chartmill.sources.schemas import CLAIMS, LAB_RESULTS, RUNS
-from chartmill.sources.scratch import Written
 from chartmill.sources.warehouse import Transaction, Warehouse
 
 

@@ -16,18 +16,18 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.cluster.concurrency import run_together
+from chartmill.cluster.scratch import scratch_scope
 from chartmill.operators import facts
 from chartmill.operators.classification import is_flagged
 from chartmill.operators.disposition import run_counters
 from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy
 from chartmill.plans import sinks
 from chartmill.plans.batch import Batch, prepare_batch
-from chartmill.plans.concurrency import run_together
 from chartmill.plans.run_log import Run, finish_run, start_run
 from chartmill.rules import RuleSet
 from chartmill.sources import schemas
 from chartmill.sources.landing import read_landing_folder
-from chartmill.sources.scratch import scratch_scope
 from chartmill.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)

@@ -10,18 +10,18 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.concurrency import run_together
+from chartmill.cluster.scratch import scratch_scope, stage
+from chartmill.cluster.skew import sharing_keys, use_all_cores
 from chartmill.operators.classification import reclassify
 from chartmill.operators.documents import JSON_SUFFIX, json_files, usable
 from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy, hash_sections
-from chartmill.operators.skew import sharing_keys, use_all_cores
 from chartmill.plans import sinks
 from chartmill.plans.batch import stage_documents
-from chartmill.plans.concurrency import run_together
 from chartmill.plans.ingest import ingest_files
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, FILE_HASHES, LAB_RESULTS, SECTION_HASHES, WIDE_TABLE
-from chartmill.sources.scratch import scratch_scope, stage
 from chartmill.sources.warehouse import Transaction, Warehouse
 
 

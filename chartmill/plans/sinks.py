@@ -12,9 +12,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import first_per_key, narrow_to
 from chartmill.operators.merge import merge_rows
 from chartmill.operators.ranking import with_rank
-from chartmill.operators.skew import first_per_key, narrow_to
 from chartmill.operators.wide import CLAIM_COLUMNS, cell_columns, wide_table
 from chartmill.sources.schemas import (
     CLAIMS,

@@ -6,12 +6,12 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.cluster.scratch import scratch_path, write_rows
 from chartmill.learning import aliases, measurements, new_tests
 from chartmill.operators.medicines import explode_medications
 from chartmill.queries.inputs import read_spread
 from chartmill.reports import curation
 from chartmill.rules import RuleSet
-from chartmill.sources.scratch import scratch_path, write_rows
 from chartmill.sources.tables import read_table
 
 # Labels from this time on are kept back, to measure the learned jobs by.
@@ -38,6 +38,17 @@ def remap_unmapped_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return curation.remap_unmapped_results(labs, rules)
 
 
+def fuzzy_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that only similarity maps, those that labels dispute first."""
+    return curation.fuzzy_match_audit(*_lines_and_rules(spark, data_dir))
+
+
+def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The evidence for each source's order of day and month, and how many dates its profile reads the other way."""
+    summaries, rules = read_table(spark, data_dir, "discharge_sections"), RuleSet.from_folder(spark, data_dir)
+    return curation.date_order_audit(summaries, rules)
+
+
 def unmapped_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands in the discharge summaries that have no alias, most frequent first."""
     lines = explode_medications(read_table(spark, data_dir, "discharge_sections"))

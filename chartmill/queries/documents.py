@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import scratch_path
 from chartmill.functions.ordering import path_order
 from chartmill.functions.text import unix_newlines
 from chartmill.operators import documents, sections
@@ -12,7 +13,6 @@ from chartmill.operators.ranking import with_rank
 from chartmill.queries.inputs import read_spread
 from chartmill.rules import RuleSet, SourceProfiles
 from chartmill.sources.landing import read_landing_folder, write_landing_folder
-from chartmill.sources.scratch import scratch_path
 
 
 def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:

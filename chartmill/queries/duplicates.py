@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.cluster.scratch import stage
 from chartmill.operators import duplicates
 from chartmill.operators.disposition import compare_policies, judge_files, run_counters
 from chartmill.operators.documents import parse_documents, usable, validate_documents
@@ -11,7 +12,6 @@ from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy
 from chartmill.plans.batch import stage_documents
 from chartmill.queries.inputs import read_spread
 from chartmill.rules import RuleSet
-from chartmill.sources.scratch import stage
 from chartmill.sources.tables import read_table
 
 COMPARED_POLICIES = {

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.operators.skew import use_all_cores
-from chartmill.sources.scratch import scratch_path
+from chartmill.cluster.scratch import scratch_path
+from chartmill.cluster.skew import use_all_cores
 from chartmill.sources.tables import read_table
 from chartmill.sources.warehouse import Warehouse
 

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import scratch_path
 from chartmill.operators.classification import is_flagged
 from chartmill.operators.disposition import run_counters
 from chartmill.operators.fingerprints import BY_SECTION, DUPLICATE_REASONS
@@ -24,7 +25,6 @@ from chartmill.reports.operations import row_count
 from chartmill.rules import RuleSet
 from chartmill.sources import schemas
 from chartmill.sources.landing import write_landing_folder
-from chartmill.sources.scratch import scratch_path
 from chartmill.sources.tables import read_table
 from chartmill.sources.warehouse import Snapshot, Warehouse
 
@@ -153,6 +153,13 @@ def ingest_into_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return _run_report(warehouse.snapshot(), run, schemas.FILE_HASHES, schemas.SECTION_HASHES)
 
 
+def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored run log after a load of the landed files into empty tables has added its row."""
+    files, rules, warehouse = _start(spark, data_dir, schemas.RUNS)
+    ingest_files(files, rules, warehouse)
+    return warehouse.read(schemas.RUNS)
+
+
 def reprocess_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the once rejected files that have landed again into a copy of the stored tables; return their outcomes."""
     files, rules, warehouse = _start(spark, data_dir, *(table for table in STORED_TABLES if table != schemas.RUNS))

@@ -7,11 +7,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.cluster.scratch import scratch_path
 from chartmill.queries.inputs import scratch_warehouse
 from chartmill.queries.loads import OUTCOME_COLUMNS, outcomes_with_facts
 from chartmill.rules import RuleSet
 from chartmill.sources.schemas import CLAIMS, LAB_RESULTS, MEDICATIONS
-from chartmill.sources.scratch import scratch_path
 from chartmill.sources.tables import read_table
 from chartmill.streaming import loads, monitors
 from chartmill.streaming.feeds import replay

@@ -8,6 +8,8 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.cluster.concurrency import run_together
+from chartmill.cluster.scratch import stage
 from chartmill.functions.ordering import path_order
 from chartmill.operators import wide
 from chartmill.operators.discharge import STAY_DETAILS, claim_updates
@@ -16,12 +18,10 @@ from chartmill.operators.facts import snippet
 from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
 from chartmill.operators.medicines import explode_medications, standardise_medications
 from chartmill.plans import sinks
-from chartmill.plans.concurrency import run_together
 from chartmill.plans.maintenance import reclassify_lab_results
 from chartmill.queries.inputs import read_spread, read_tables, scratch_warehouse
 from chartmill.rules import RuleSet
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, MEDICATIONS, QUARANTINE, WIDE_TABLE
-from chartmill.sources.scratch import stage
 from chartmill.sources.tables import read_table
 
 

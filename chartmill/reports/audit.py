@@ -7,12 +7,12 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import stage
+from chartmill.cluster.skew import skew_join, with_group_totals
 from chartmill.functions.text import ascii_lower, is_missing
 from chartmill.operators.classification import OUTLIER, WITHIN_RANGE
-from chartmill.operators.skew import skew_join, with_group_totals
 from chartmill.operators.wide import first_result_per_test
 from chartmill.rules import RuleSet
-from chartmill.sources.scratch import stage
 
 _INSPECTED_LAB_COLUMNS = (
     "test_name_original", "test_name_canonical", "result_value", "result_text", "unit_original",

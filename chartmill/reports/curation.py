@@ -1,20 +1,22 @@
-"""Work lists for the people who maintain the aliases and conversion rules."""
+"""Work lists for the people who maintain the aliases, conversions and source profiles."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import stage
 from chartmill.functions.text import non_empty
+from chartmill.functions.text import strip
 from chartmill.operators.labs import interpret_lines
 from chartmill.operators.medicines import map_medicines
 from chartmill.operators.name_groups import group_similar_names
 from chartmill.operators.name_matching import UNMAPPED, count_unmatched_names, resolve_names, unmatched_lines
 from chartmill.operators.summaries import exact_medians
 from chartmill.rules import RuleSet
-from chartmill.sources.scratch import stage
 
 FREQUENT_SHARE = 0.005
+_NUMERIC_DATE = r"^(\d{1,2})[-/. ](\d{1,2})[-/. ]\d{4}"
 
 
 def unmapped_tests(labs: DataFrame) -> DataFrame:
@@ -31,14 +33,62 @@ def remap_unmapped_results(labs: DataFrame, rules: RuleSet) -> DataFrame:
     """The stored unmapped results that today's rules would map, and to what."""
     kept = ("id", "document_id", "test_name_original")
     unmapped = labs.where(F.col("test_name_canonical") == UNMAPPED).select(*kept)
-    resolved = F.struct(
+    return _mapped(resolve_names(unmapped, rules, "test_name_original")).select(
+        *kept,
         F.col("test_name_canonical").alias("new_test"),
         F.col("normalization_method").alias("new_method"),
         F.col("normalization_confidence").alias("new_confidence"),
     )
-    # A filter on the method would make Spark score every name twice; a generator of none or one row does not.
-    if_mapped = F.when(F.col("normalization_method").isin("alias", "canonical", "fuzzy"), F.array(resolved))
-    return resolve_names(unmapped, rules, "test_name_original").select(*kept, F.inline(if_mapped))
+
+
+def fuzzy_match_audit(lines: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each name that is mapped by similarity alone, with how often a person's label agreed or disagreed.
+
+    A frequent, confirmed name deserves an alias. A disputed one, such as a ratio that contains the name of one of
+    its parts, needs an alias to the right test, because aliases take precedence.
+    """
+    match = ("name_key", "test_name_canonical", "normalization_confidence")
+    labelled = unmatched_lines(lines, rules).groupBy("name_key", "reviewed_test").agg(
+        F.countDistinct("item_id").alias("n")
+    )
+    agrees = F.col("reviewed_test") == F.col("test_name_canonical")
+    verdicts = {"lab_lines": F.lit(True), "confirmed": agrees, "disputed": ~agrees}
+    return (
+        _mapped(resolve_names(labelled, rules, "name_key"))
+        .groupBy(*match)
+        .agg(*(F.sum(F.when(holds, F.col("n")).otherwise(0)).alias(name) for name, holds in verdicts.items()))
+        .orderBy(F.desc("disputed"), F.desc("lab_lines"), "name_key")
+    )
+
+
+def date_order_audit(summaries: DataFrame, rules: RuleSet) -> DataFrame:
+    """Whether each source's profile reads dates such as ``02/03/2026`` the way that the source writes them.
+
+    A first number over 12 shows that the day comes first, and a second one that the month does. ``misread_dates``
+    counts the ``ambiguous_dates`` that the profile reads against the majority of that evidence. Such dates are
+    wrong without ever failing to parse.
+    """
+    first, second = (F.regexp_extract("text", _NUMERIC_DATE, group).try_cast("int") for group in (1, 2))
+    ambiguous = (first <= 12) & (second <= 12) & (first != second)
+    dates = (
+        summaries.withColumn("profile_name", rules.profiles.choose("source_system"))
+        .withColumn("text", F.explode(F.array(strip("admission_text"), strip("discharge_text"))))
+        .withColumn("day", F.dayofmonth(rules.profiles.parse_date("text")))
+    )
+    shapes = {
+        "day_first_dates": first > 12,
+        "month_first_dates": second > 12,
+        "ambiguous_dates": ambiguous,
+        "read_day_first": ambiguous & (F.col("day") == first),
+    }
+    counts = dates.groupBy("source_system", "profile_name").agg(
+        *(F.count_if(F.isnotnull("day") & holds).alias(name) for name, holds in shapes.items())
+    )
+    lead = F.col("day_first_dates") - F.col("month_first_dates")
+    misread = F.when(lead > 0, F.col("ambiguous_dates") - F.col("read_day_first")).when(
+        lead < 0, F.col("read_day_first")
+    )
+    return counts.withColumn("misread_dates", misread.otherwise(0)).drop("read_day_first")
 
 
 def unmapped_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
@@ -115,3 +165,10 @@ def unit_gap_report(lines: DataFrame, rules: RuleSet) -> DataFrame:
             F.try_divide("usual_value", "median").alias("implied_factor"),
         )
     )
+
+
+def _mapped(resolved: DataFrame) -> DataFrame:
+    """The rows whose name found a test."""
+    # A filter on the method would make Spark score every name twice; a generator of none or one row does not.
+    once_if_mapped = F.when(F.col("normalization_method").isin("alias", "canonical", "fuzzy"), F.lit([True]))
+    return resolved.withColumn("_mapped", F.explode(once_if_mapped)).drop("_mapped")

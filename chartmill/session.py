@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit these jobs. Any other session gives the same results."""
+"""Spark sessions with settings that suit these jobs. Any other session gives the same results."""
 
 from __future__ import annotations
 
@@ -10,15 +10,33 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Recording a Python call site for every column expression triples the time that it takes to build a plan.
+    # Recording a Python call site for every column expression makes plans much slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default cache holds, so each load would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
 }
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("chartmill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def stateful_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A copy of a session for streams whose state never expires, which it keeps in RocksDB rather than on the heap.
+
+    Spark commits every state partition in every batch and cannot merge small ones, so by default there is one per
+    core. A stream keeps the number that it first started with.
+    """
+    session = spark.newSession()
+    settings = dict(spark.conf.getAll.items() - session.conf.getAll.items()) | {
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB_PROVIDER,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session

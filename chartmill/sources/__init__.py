@@ -1 +1 @@
-"""Where data comes from and goes to: landing folders, input tables, scratch space and the warehouse."""
+"""Where data comes from and goes to: landing folders, input tables and the warehouse."""

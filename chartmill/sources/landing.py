@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartmill.sources.scratch import stage
-from chartmill.sources.storage import Location
+from chartmill.cluster.scratch import stage
+from chartmill.cluster.storage import Location
 
 # Folders are dealt out to tasks down to this depth (source/year/month/day); a task lists whatever lies deeper.
 FAN_OUT_DEPTH = 4

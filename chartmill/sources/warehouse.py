@@ -23,10 +23,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartmill.operators.skew import is_small_batch, narrow_to, sharing_keys
+from chartmill.cluster.scratch import Written, write_rows
+from chartmill.cluster.skew import is_small_batch, narrow_to, sharing_keys
+from chartmill.cluster.storage import Location
 from chartmill.sources.schemas import WAREHOUSE_SCHEMAS
-from chartmill.sources.scratch import Written, write_rows
-from chartmill.sources.storage import Location
 
 # Spark puts a random job id in the name of every file it writes, so these two identify a row for good.
 _ROW_ADDRESS = ("_file", "_row")

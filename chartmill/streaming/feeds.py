@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from chartmill.sources.scratch import scratch_path
-from chartmill.sources.storage import Location
+from chartmill.cluster.scratch import scratch_path
+from chartmill.cluster.storage import Location
+from chartmill.session import stateful_session
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -35,9 +36,11 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_batch:
     )
 
 
-def stream_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of Parquet files as they are added to a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+def stream_table(
+    spark: SparkSession, folder: str, schema: T.StructType, state_partitions: int | None = None
+) -> DataFrame:
+    """The rows of Parquet files as they are added to a folder, in a session that suits long-lived state."""
+    return stateful_session(spark, state_partitions).readStream.schema(schema).parquet(folder)
 
 
 def replay(table: DataFrame, time_column: str, deliveries: int, start: Callable[[DataFrame], StreamingQuery]) -> None:

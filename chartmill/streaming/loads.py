@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chartmill.cluster.scratch import scratch_scope, stage
+from chartmill.cluster.skew import narrow_to, use_all_cores
 from chartmill.functions.ordering import arrival_order
 from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy
 from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
-from chartmill.operators.skew import narrow_to, use_all_cores
 from chartmill.plans.ingest import ingest_files
 from chartmill.rules import RuleSet
-from chartmill.sources.scratch import scratch_scope, stage
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.writers import start_stream
 

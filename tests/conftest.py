@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from chartmill import RuleSet, Warehouse, build_session
-from chartmill.sources.scratch import CHECKPOINT_SETTING
+from chartmill.cluster.scratch import CHECKPOINT_SETTING
 from tests import samples
 
 

@@ -4,7 +4,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
 from functools import cached_property
-from itertools import combinations
+from itertools import combinations, product
 from operator import itemgetter
 from statistics import median
 
@@ -301,6 +301,31 @@ class Expected:
                 if method not in ("empty", "unmapped"):
                     yield row | {"new_test": test, "new_method": method, "new_confidence": confidence}
 
+    def fuzzy_match_audit(self):
+        fuzzy = (line for line in self.distinct_lines if line["normalization_method"] == "fuzzy")
+        for lines in groups(fuzzy, itemgetter("name_key")).values():
+            labels = [line["reviewed_test"] for line in lines if line["reviewed_test"] is not None]
+            confirmed = labels.count(lines[0]["test_name_canonical"])
+            yield lines[0] | {"lab_lines": len(lines), "confirmed": confirmed, "disputed": len(labels) - confirmed}
+
+    def date_order_audit(self):
+        for source, summaries in groups(self.standardise_dates(), itemgetter("source_system")).items():
+            clear, ambiguous = Counter(), Counter()
+            for summary, end in product(summaries, ("admission", "discharge")):
+                read, text = summary[f"{end}_date"], values.strip(summary[f"{end}_text"])
+                printed = read and re.match(r"(\d\d?)\D\d\d?\D\d{4}", text)
+                if printed and read.day != read.month:
+                    (clear if read.day > 12 else ambiguous)["day" if int(printed[1]) == read.day else "month"] += 1
+            outvoted = [order for order in ambiguous if clear[order] * 2 < clear.total()]
+            yield {
+                "source_system": source,
+                "profile_name": self.rules.profile_name(source),
+                "day_first_dates": clear["day"],
+                "month_first_dates": clear["month"],
+                "ambiguous_dates": ambiguous.total(),
+                "misread_dates": sum(ambiguous[order] for order in outvoted),
+            }
+
     def standardise_ages(self):
         return [summary | values.read_age(summary["age"]) for summary in self.summaries]
 
@@ -437,6 +462,11 @@ class Expected:
     def ingest_into_warehouse(self):
         return [Store(self.rules).adopt(self.tables).load(self.files)]
 
+    def run_log(self):
+        stored = self.tables["stored_runs"]
+        (counters,) = self.ingest_batch()
+        return [*stored, counters | {"id": max(run["id"] for run in stored) + 1, "notes": None}]
+
     def reprocess_dead_letters(self):
         logged = sorted(self.tables["stored_dead_letters"], key=itemgetter("id"))
         reasons = {row["file_path"]: row["reason"] for row in logged}

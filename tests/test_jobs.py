@@ -15,8 +15,8 @@ JOBS = queries.all_jobs()
 SQL = {name: sql for name, job in JOBS.items() if (sql := job.__globals__.get(f"{name.upper()}_SQL"))}
 MODELLED = [name for name in JOBS if hasattr(Expected, name)]
 
-# Columns whose exact text is the library's own choice. The tests at the end check what they must satisfy.
-FREE_FORM = {"metadetails", "section_hash", "section_snippet", "known_key"}
+# Columns whose exact value is the library's or the clock's choice. The tests at the end check what they must satisfy.
+FREE_FORM = {"metadetails", "section_hash", "section_snippet", "known_key", "started_at", "finished_at"}
 
 pytestmark = pytest.mark.parametrize("data", ["awkward_dir", "generated_dir"])
 
@@ -101,3 +101,10 @@ def test_only_dropped_sections_have_a_section_snippet(result):
             assert row["section_snippet"].startswith("{") and len(row["section_snippet"]) <= 500
         else:
             assert row["section_snippet"] is None
+
+
+@pytest.mark.parametrize("job", ["run_log"])
+def test_the_run_log_keeps_its_old_rows_and_times_the_new_one(result, folder):
+    *old, new = result.sort_by("id").to_pylist()
+    assert_same_rows(old, expected(folder).tables["stored_runs"], result.column_names)
+    assert new["started_at"] < new["finished_at"]

@@ -7,8 +7,9 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from chartmill.cluster import skew
 from chartmill.functions.ordering import path_order
-from chartmill.operators import components, skew
+from chartmill.operators import components
 from chartmill.operators.name_groups import group_similar_names
 from chartmill.operators.ranking import with_rank
 from chartmill.operators.summaries import exact_medians, most_common
