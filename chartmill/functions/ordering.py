@@ -19,6 +19,11 @@ def path_of(order: Column | str) -> Column:
     return F.replace(order, F.lit(_SEGMENT_END), F.lit("/"))
 
 
+def tie_broken(order: Column, tie_breaker: Column) -> Column:
+    """An order key that keeps the order of unequal keys and tells equal ones apart."""
+    return F.concat(order, F.lit(2 * _SEGMENT_END), tie_breaker)
+
+
 def arrival_order(landed_at: Column | str = "landed_at", path: Column | str = "file_path") -> Column:
     """Orders files by landing time, and equal times by path."""
     never_negative = F.unix_micros(landed_at) + 2**62

@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.scratch import scratch_scope, stage
 from chartmill.functions.arrays import constant_array
 
 HASH_BUCKETS = 8192
@@ -36,7 +37,10 @@ class TokenClassifier:
         # The model numbers the classes it sees, so each gets one blank example to keep the numbers aligned.
         blanks = examples.sparkSession.range(len(classes), numPartitions=1).select(constant_array([]), "id", F.lit(1))
         estimator = NaiveBayes(smoothing=SMOOTHING, weightCol="weight", probabilityCol="", predictionCol="")
-        return cls(classes, estimator.fit(_hashed(known.union(blanks))))
+        # Fitting evaluates its input twice, so equal examples are merged and staged first.
+        merged = known.union(blanks).groupBy("tokens", "label").agg(F.sum("weight").alias("weight"))
+        with scratch_scope(examples.sparkSession):
+            return cls(classes, estimator.fit(_hashed(stage(merged, "examples").frame)))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``tokens`` by the likeliest ``answer`` and a ``confidence`` between 0 and 1.

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, stage
 from chartmill.cluster.skew import with_group_totals
+from chartmill.functions.ordering import tie_broken
 from chartmill.operators.fingerprints import (
     BY_CONTENT,
     BY_DOCUMENT_ID,
@@ -64,7 +65,7 @@ def compare_policies(documents: DataFrame, policies: Mapping[str, DedupPolicy])
     """
 
     def marked(rows: DataFrame, number: int, *names: str) -> DataFrame:
-        return rows.withColumns({name: F.concat(name, F.lit(f"\x00\x00{number}")) for name in names})
+        return rows.withColumns({name: tie_broken(F.col(name), F.lit(str(number))) for name in names})
 
     keys = [marked(dedup_keys(documents, policy), n, "key", "file_order") for n, policy in enumerate(policies.values())]
     files = [marked(documents, n, "file_order").withColumn("policy", F.lit(name)) for n, name in enumerate(policies)]

@@ -10,6 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.ordering import path_order
 from chartmill.functions.text import is_missing, stable_id
 from chartmill.operators.disposition import PROCESSED
 from chartmill.operators.fingerprints import BY_SECTION, DUPLICATE_REASONS, DedupPolicy, hash_sections
@@ -67,7 +68,8 @@ def lab_rows(judged: DataFrame, rules: RuleSet) -> DataFrame:
     lines = _kept_lines(judged, "lab_lines")
     place = ("file_order", "section_idx", "item_idx")
     results = standardise_lab_lines(lines, rules, order=place, carry=("file_gcs_path", *LINEAGE_COLUMNS))
-    return results.withColumn("source_order", F.struct(*place, "pair_idx"))
+    printed_at = F.struct(path_order("file_gcs_path").alias("file_order"), "section_idx", "item_idx", "pair_idx")
+    return results.withColumn("source_order", printed_at)
 
 
 def medication_rows(judged: DataFrame, rules: RuleSet) -> DataFrame:

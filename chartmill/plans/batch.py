@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, stage
 from chartmill.cluster.skew import narrow_to
-from chartmill.functions.ordering import path_order
+from chartmill.functions.ordering import path_order, tie_broken
 from chartmill.operators.disposition import judge_files
 from chartmill.operators.documents import parse_documents
 from chartmill.operators.facts import snippet
@@ -76,8 +76,12 @@ def prepare_batch(
     order: Column | None = None,
     for_tables: Collection[str] = (),
 ) -> Batch:
-    """Judge rows of ``file_path`` and ``raw_text`` in ``order`` (by default path order), which must be unique."""
-    documents = stage_documents(files, profiles, order, for_tables)
+    """Judge rows of ``file_path`` and ``raw_text`` in ``order``, by default path order.
+
+    Rows that tie, such as a file that a stream delivers twice, are put in an arbitrary order that staging then fixes.
+    """
+    unique_order = tie_broken(path_order() if order is None else order, F.hex(F.monotonically_increasing_id()))
+    documents = stage_documents(files, profiles, unique_order, for_tables)
     section_count = documents.totals["sections"] or 0
     known = None
     if history is not None and has_history(history):

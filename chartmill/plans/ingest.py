@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.concurrency import run_together
 from chartmill.cluster.scratch import scratch_scope
+from chartmill.cluster.skew import last_per_key
 from chartmill.operators import facts
 from chartmill.operators.classification import is_flagged
 from chartmill.operators.disposition import run_counters
@@ -52,7 +53,7 @@ def ingest_files(
 ) -> Run:
     """Load rows of ``file_path``, ``raw_text`` and optionally ``landed_at`` as one run, and return its log row.
 
-    Among clashing files the first by ``order`` wins, which is path order by default and must tell all rows apart.
+    Among clashing files the first by ``order`` wins, which is path order by default.
     ``loaded_at`` is the time stamped on the rows, by default the start of the run. ``properties`` are committed
     with the run, for a caller that must later know whether it happened.
     """
@@ -116,7 +117,8 @@ def _write_dead_letters(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at
 
 
 def _write_quarantine(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    sinks.quarantine(tx, batch.judged.where(F.isnotnull("content")), loaded_at)
+    failed = batch.judged.where(F.isnotnull("content")).select("file_path", "file_order", "reason", "content")
+    sinks.quarantine(tx, last_per_key(failed, ["file_path"], ["file_order"]), loaded_at)
 
 
 def _write_file_hashes(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:

@@ -37,7 +37,10 @@ _LEDGER_KEYS = {
 def merge_into(
     tx: Transaction, table: str, updates: DataFrame, at_most: int, keep_when_null: Sequence[str] = ()
 ) -> DataFrame:
-    """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it. Returns each id's ``outcome``."""
+    """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it. Returns each id's ``outcome``.
+
+    In a warehouse that has a wide table, follow a change of claims or results with :func:`refresh_wide_table`.
+    """
     merged = merge_rows(tx.read_near(table, updates, ["id"], at_most), updates, keep_when_null)
     tx.upsert(table, merged)
     return merged.select("id", "outcome")

@@ -45,13 +45,13 @@ def fuzzy_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def date_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The evidence for each source's order of day and month, and how many dates its profile reads the other way."""
-    summaries, rules = read_table(spark, data_dir, "discharge_sections"), RuleSet.from_folder(spark, data_dir)
+    summaries, rules = read_spread(spark, data_dir, "discharge_sections"), RuleSet.from_folder(spark, data_dir)
     return curation.date_order_audit(summaries, rules)
 
 
 def unmapped_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The brands in the discharge summaries that have no alias, most frequent first."""
-    lines = explode_medications(read_table(spark, data_dir, "discharge_sections"))
+    lines = explode_medications(read_spread(spark, data_dir, "discharge_sections"))
     return curation.unmapped_medicines(lines, RuleSet.from_folder(spark, data_dir))
 
 
@@ -91,4 +91,4 @@ def propose_new_tests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines_and_rules(spark: SparkSession, data_dir: str) -> tuple[DataFrame, RuleSet]:
-    return read_table(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir)
+    return read_spread(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir)

@@ -9,6 +9,7 @@ from chartmill.functions.demographics import standard_age, standard_gender
 from chartmill.functions.text import join_notes
 from chartmill.operators import medicines
 from chartmill.operators.discharge import standardise_stay_dates
+from chartmill.queries.inputs import read_spread
 from chartmill.rules import RuleSet
 from chartmill.sources.tables import read_table
 
@@ -20,7 +21,7 @@ def standardise_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_genders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's printed gender as male, female, other or null."""
-    return _summaries(spark, data_dir).select(
+    return read_table(spark, data_dir, "discharge_sections").select(
         "section_id", F.col("gender").alias("gender_original"), standard_gender("gender").alias("gender")
     )
 
@@ -47,7 +48,7 @@ def standardise_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def flatten_text_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each summary's lists of treatments and of notes on the stay, as plain text."""
     texts = (join_notes(name).alias(f"{name}_text") for name in ("treatments", "course"))
-    return _summaries(spark, data_dir).select("section_id", *texts)
+    return read_table(spark, data_dir, "discharge_sections").select("section_id", *texts)
 
 
 FLATTEN_TEXT_LISTS_SQL = """
@@ -73,4 +74,4 @@ def map_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "discharge_sections")
+    return read_spread(spark, data_dir, "discharge_sections")

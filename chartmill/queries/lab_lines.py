@@ -15,7 +15,7 @@ from chartmill.sources.tables import read_table
 
 def match_test_names_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line's name key, and the test that an alias or the catalogue gives it."""
-    matched = match_names_exactly(read_table(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir))
+    matched = match_names_exactly(read_spread(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir))
     return matched.select("item_id", "name_key", "test_name_canonical", "normalization_method")
 
 
@@ -51,7 +51,7 @@ def detect_composite_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_composite_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """All lines, with each packed one replaced by a line per result."""
-    return measurements.split_composites(read_table(spark, data_dir, "lab_items")).select(
+    return measurements.split_composites(read_spread(spark, data_dir, "lab_items")).select(
         *("item_id", "pair_idx", "is_split", "test_name", "raw_result"),
         *("parent_result", "raw_unit", "raw_range", "page_no"),
     )
@@ -59,14 +59,14 @@ def split_composite_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardise_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number in each line's result, and how well the result could be read."""
-    return measurements.standardise_results(read_table(spark, data_dir, "lab_items")).select(
+    return measurements.standardise_results(read_spread(spark, data_dir, "lab_items")).select(
         "item_id", "result_text", "parse_status", "result_value", "number_count", "contradictory"
     )
 
 
 def standardise_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bounds in each line's printed range."""
-    ranges = measurements.standardise_ranges(read_table(spark, data_dir, "lab_items"))
+    ranges = measurements.standardise_ranges(read_spread(spark, data_dir, "lab_items"))
     return ranges.select("item_id", "range_text", "range_low", "range_high")
 
 

@@ -48,7 +48,7 @@ def upsert_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the medicines of the discharge summaries into the stored medications."""
-    summaries = read_table(spark, data_dir, "discharge_sections")
+    summaries = read_spread(spark, data_dir, "discharge_sections")
     lines = explode_medications(
         summaries.select("section_id", "document_id", "source_system", "claim_no", "medications")
     )

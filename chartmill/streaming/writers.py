@@ -27,7 +27,8 @@ def maintain_table(
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting only the groups that each batch changed.
 
-    Rows carry whole totals rather than increments, so writing a batch twice has the effect of once.
+    Rows carry whole totals rather than increments, so writing a batch twice has the effect of once. A warehouse
+    takes one writer at a time, so give each running monitor its own.
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:

@@ -115,6 +115,13 @@ def test_without_the_id_rule_corrections_update_their_claim(spark, rules, wareho
     assert sorted(medicines) == [("Fevanol", "3.json"), ("Zolazole", "3.json")]
 
 
+def test_files_that_are_delivered_twice_in_one_batch_load_once(spark, rules, warehouse):
+    run = ingest_files(landed(spark, MONDAY).union(landed(spark, MONDAY)), rules, warehouse)
+    assert (run.files_processed, run.files_duplicate, run.files_failed) == (2, 2, 2)
+    tables = (schemas.CLAIMS, schemas.FILE_HASHES, schemas.DEAD_LETTERS, schemas.QUARANTINE)
+    assert [warehouse.read(table).count() for table in tables] == [2, 2, 3, 1]
+
+
 def test_the_command_line_loads_a_folder_with_unreadable_files(spark, awkward_dir, warehouse, tmp_path, capsys):
     # The broken contents are made up for the test.
     contents = {
