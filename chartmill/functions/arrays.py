@@ -18,6 +18,6 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def constant_array(values: Iterable[str | int], element_type: str = "string") -> Column:
+def constant_array(values: Iterable[str | int | None], element_type: str = "string") -> Column:
     """An array of constants, sent to the JVM as one literal however long it is."""
     return F.parse_json(F.lit(json.dumps(list(values)))).cast(f"array<{element_type}>")

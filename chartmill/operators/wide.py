@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
+from itertools import chain, count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,19 +23,26 @@ CELL_SUFFIXES = {
 }
 
 
-def column_stem(test: str) -> str:
-    """A test's name with everything but letters and digits replaced by ``_``."""
-    return "".join(char if char.isalnum() else "_" for char in test)
+def column_stems(tests: Sequence[str]) -> list[str]:
+    """Each test's name with everything but letters and digits replaced by ``_``.
+
+    Column names ignore case. A test whose columns would clash with earlier ones gets a number, as in ``RDW_CV_2``.
+    """
+    stems, taken = [], {"", "claim_id", *CLAIM_COLUMNS}
+    for test in tests:
+        plain = "".join(char if char.isalnum() else "_" for char in test)
+        for stem in chain([plain], (f"{plain}_{number}" for number in count(2))):
+            names = {f"{stem}{suffix}".lower() for suffix in CELL_SUFFIXES.values()}
+            if taken.isdisjoint(names):
+                break
+        stems.append(stem)
+        taken |= names
+    return stems
 
 
 def cell_columns(tests: Sequence[str]) -> list[str]:
-    """The names of the test columns, in order. Tests whose columns couldn't be told apart are refused."""
-    names = [column_stem(test) + suffix for test in tests for suffix in CELL_SUFFIXES.values()]
-    uses = Counter(name.lower() for name in ("claim_id", *CLAIM_COLUMNS, *names))
-    clashing = [name for name in names if uses[name.lower()] > 1]
-    if clashing:
-        raise ValueError(f"Catalogue tests would share wide-table columns: {', '.join(clashing)}")
-    return names
+    """The names of the test columns, in order."""
+    return [stem + suffix for stem in column_stems(tests) for suffix in CELL_SUFFIXES.values()]
 
 
 def first_result_per_test(labs: DataFrame, tests: Sequence[str]) -> DataFrame:
@@ -69,14 +76,15 @@ def wide_table(claims: DataFrame, labs: DataFrame, tests: Sequence[str]) -> Data
         "test_analytics",
     )
     by_test = F.map_from_entries(F.collect_list(F.struct("test_name_canonical", cells)))
+    no_result = constant_array([None] * len(CELL_SUFFIXES))
+    in_order = F.transform(constant_array(tests), lambda test: F.coalesce(F.col("by_test")[test], no_result))
     documents = (
         first_result_per_test(labs, tests)
         .groupBy("document_id")
         .agg(by_test.alias("by_test"))
-        .select("document_id", F.transform(constant_array(tests), lambda test: F.col("by_test")[test]).alias("cells"))
+        .select("document_id", F.flatten(in_order).alias("cells"))
     )
-    width = len(CELL_SUFFIXES)
-    columns = (f"cells[{at // width}][{at % width}] AS `{name}`" for at, name in enumerate(cell_columns(tests)))
+    columns = (f"get(cells, {at}) AS `{name}`" for at, name in enumerate(cell_columns(tests)))
     rows = claims.select(F.col("id").alias("claim_id"), *CLAIM_COLUMNS)
     return skew_join(rows, documents, ["document_id"], ["claim_id"], "left").selectExpr(*rows.columns, *columns)
 
@@ -89,7 +97,7 @@ def unfold_wide_table(wide: DataFrame, tests: Sequence[str]) -> DataFrame:
         return f"struct('{stem}' AS stem, {fields})"
 
     cell_type = "struct<stem: string, " + ", ".join(f"{name}: string" for name in CELL_SUFFIXES) + ">"
-    every_test = F.expr(f"array({', '.join(cells(column_stem(test)) for test in tests)})").cast(f"array<{cell_type}>")
+    every_test = F.expr(f"array({', '.join(map(cells, column_stems(tests)))})").cast(f"array<{cell_type}>")
     filled = F.filter(every_test, lambda test: F.isnotnull(test["test_name"]))
     return wide.select(*CLAIM_COLUMNS, F.inline_outer(filled)).fillna({"stem": ""})
 

@@ -7,7 +7,7 @@ from chartmill import DedupPolicy, RuleSet
 from chartmill.operators.labs import interpret_lines
 from chartmill.operators.medicines import map_medicines
 from chartmill.operators.name_matching import resolve_names
-from chartmill.operators.wide import cell_columns
+from chartmill.operators.wide import column_stems
 from chartmill.rules import SourceProfiles, ruleset
 from tests import samples
 from tests.compare import frame_of, tuples_of
@@ -56,9 +56,9 @@ def test_an_oversized_rule_table_is_refused(rules, monkeypatch):
         len(RuleSet.from_tables(test_catalogue=rules.table("test_catalogue")).tests)
 
 
-def test_tests_that_would_share_a_wide_column_are_refused():
-    with pytest.raises(ValueError, match="RDW_CV_Result"):
-        cell_columns(["RDW-CV", "rdw cv"])
+def test_tests_that_would_share_a_wide_column_are_numbered():
+    tests = ["RDW-CV", "rdw cv", "RDW CV Result", "Claim No", "Fe²⁺"]
+    assert column_stems(tests) == ["RDW_CV", "rdw_cv_2", "RDW_CV_Result_2", "Claim_No_2", "Fe²_"]
 
 
 def test_a_misspelt_section_field_is_refused():
