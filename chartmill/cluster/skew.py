@@ -23,18 +23,22 @@ def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     spread_by: Sequence[str],
+    largest_group: int | None = None,
     **totals: tuple[Callable[[Column | str], Column], Column],
 ) -> DataFrame:
     """Add totals over each row's group, as a window would, without gathering the group in one task.
 
     Each total is ``name=(aggregate, value)``, where the aggregate can be applied to its own partial results, as
     ``F.min``, ``F.max`` and ``F.sum`` can. Groups are cut into slices by a hash of ``spread_by``, and only one
-    partial result per slice is brought together. Keys must not be null. ``rows`` is read twice.
+    partial result per slice is brought together. Keys must not be null. ``rows`` is read twice, unless the
+    caller has counted the ``largest_group`` and it is no larger than a slice.
     """
+    group = Window.partitionBy(*keys)
+    if largest_group is not None and largest_group <= ROWS_PER_SLICE:
+        return rows.withColumns({name: total(value).over(group) for name, (total, value) in totals.items()})
     slices = [*keys, "_salt"]
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)))
     partial = salted.groupBy(*slices).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
-    group = Window.partitionBy(*keys)
     whole = partial.select(*slices, *(total(name).over(group).alias(name) for name, (total, _) in totals.items()))
     return salted.join(whole, slices).drop("_salt")
 

@@ -100,10 +100,11 @@ def _apply_rejects(documents: DataFrame, rejects: DataFrame) -> DataFrame:
 
 def _find_rejects(keys: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """``duplicate_reason`` and ``dropped_sections`` for every file that loses something."""
-    clashes = stage(_clashing_keys(keys, known), "clashes").frame
-    verdicts = _stage_verdicts(clashes)
+    clashes = stage(_clashing_keys(keys, known), "clashes", most_uses=F.max("uses"))
+    most_uses = clashes.totals["most_uses"] or 0
+    verdicts = _stage_verdicts(clashes.frame, most_uses)
     if verdicts.totals["open_keys"]:
-        verdicts = _stage_verdicts(_also_accept(clashes, _settle_chains(verdicts)))
+        verdicts = _stage_verdicts(_also_accept(clashes.frame, _settle_chains(verdicts, most_uses)), most_uses)
     reason = F.get(F.lit(list(DUPLICATE_REASONS)), "blocked_by").alias("duplicate_reason")
     return verdicts.frame.select("file_order", reason, "dropped_sections")
 
@@ -119,26 +120,27 @@ def _clashing_keys(keys: DataFrame, known: DataFrame | None) -> DataFrame:
     emptied = F.count_if(taken & _is_section()).over(file) == F.col("section_count")
     return counted.where((F.col("uses") > 1) & (F.col("file_order") != _HISTORY)).select(
         *keys.columns,
+        "uses",
         F.col("owner.file_order").eqNullSafe(_HISTORY).alias("known"),
         (~blocked & ~emptied).alias("accepted"),
     )
 
 
-def _stage_verdicts(clashes: DataFrame) -> Written:
+def _stage_verdicts(clashes: DataFrame, most_uses: int) -> Written:
     """Judge every file against the accepted ones. A file is ``open`` if it passes but is not accepted yet."""
     verdicts = (
-        _verdicts(clashes, F.col("accepted"))
+        _verdicts(clashes, F.col("accepted"), most_uses)
         .where(~F.col("accepted") | (F.size("dropped_sections") > 0))
         .withColumn("open", F.col("passes") & ~F.col("accepted"))
     )
     return stage(verdicts, "verdicts", open_keys=F.sum(F.when(F.col("open"), F.size("free_keys"))))
 
 
-def _verdicts(clashes: DataFrame, claims_keys: Column) -> DataFrame:
+def _verdicts(clashes: DataFrame, claims_keys: Column, most_uses: int) -> DataFrame:
     """One row per file: what it loses to history and to the earlier files for which ``claims_keys`` holds."""
     taken = F.col("known") | _follows_owner()
     return (
-        _find_owners(clashes, claims_keys)
+        _find_owners(clashes, claims_keys, most_uses)
         .groupBy("file_order", "section_count", "accepted")
         .agg(
             F.min(F.when(taken & ~_is_section(), F.col("rule"))).alias("blocked_by"),
@@ -150,7 +152,7 @@ def _verdicts(clashes: DataFrame, claims_keys: Column) -> DataFrame:
     )
 
 
-def _settle_chains(verdicts: Written) -> DataFrame:
+def _settle_chains(verdicts: Written, most_uses: int) -> DataFrame:
     """The ``file_order`` of each open file that is accepted in the end.
 
     While too many are open for one task, each pass accepts the head of every chain in parallel, and also sweeps
@@ -166,9 +168,9 @@ def _settle_chains(verdicts: Written) -> DataFrame:
             break
         undecided = {"known": F.lit(False), "accepted": F.lit(False)}
         clashes = open_files.select("file_order", "section_count", F.inline("free_keys")).withColumns(undecided)
-        heads = _verdicts(clashes, F.lit(True)).where("passes").select("file_order")
+        heads = _verdicts(clashes, F.lit(True), most_uses).where("passes").select("file_order")
         accepted.append(stage(heads.union(swept).distinct(), "accepted").frame)
-        verdicts = _stage_verdicts(_also_accept(clashes, accepted[-1]))
+        verdicts = _stage_verdicts(_also_accept(clashes, accepted[-1]), most_uses)
     return reduce(DataFrame.union, accepted)
 
 
@@ -197,10 +199,10 @@ def _also_accept(clashes: DataFrame, files: DataFrame) -> DataFrame:
     return joined.withColumn("accepted", F.coalesce("_settled", "accepted")).drop("_settled")
 
 
-def _find_owners(keys: DataFrame, claims_keys: Column, **more_totals) -> DataFrame:
+def _find_owners(keys: DataFrame, claims_keys: Column, most_uses: int | None = None, **more_totals) -> DataFrame:
     """Add ``owner``: the earliest use of each row's key among the rows for which ``claims_keys`` holds."""
     earliest = (F.min, F.when(claims_keys, F.struct("file_order", "section_idx")))
-    return with_group_totals(keys, ["key", "rule"], ["file_order"], owner=earliest, **more_totals)
+    return with_group_totals(keys, ["key", "rule"], ["file_order"], most_uses, owner=earliest, **more_totals)
 
 
 def _follows_owner() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from chartmill.cluster.scratch import Written
 from chartmill.plans.ingest import ingest_files
 from chartmill.rules import RuleSet
-from chartmill.sources.schemas import CLAIMS, LAB_RESULTS, RUNS
+from chartmill.sources.schemas import MEDICATIONS, RUNS, WIDE_TABLE
 from chartmill.sources.warehouse import Transaction, Warehouse
 
 
@@ -22,13 +22,13 @@ def ingest_and_stop(
     files: DataFrame,
     rules: RuleSet,
     warehouse: Warehouse,
-    before_tables: Collection[str] = (CLAIMS, LAB_RESULTS, RUNS),
+    before_tables: Collection[str] = (MEDICATIONS, WIDE_TABLE, RUNS),
     **options: Any,
 ) -> None:
     """Start a load and abort it when it comes to write one of ``before_tables``, leaving its other writes in storage.
 
-    By default the hash ledgers get written and the main facts don't, which would lose every file of the run if
-    half-finished work could be seen.
+    By default the hash ledgers, claims and lab results get written and the medications don't. If half-finished work
+    could be seen, a restart would take every file as loaded and its medicines would be lost.
     """
 
     class StoppingTransaction(Transaction):

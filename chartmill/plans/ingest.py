@@ -63,14 +63,7 @@ def ingest_files(
         outcomes = batch.judged.withColumn("run_id", F.lit(run.id))
         totals = tx.append(schemas.FILE_OUTCOMES, outcomes, **run_counters()).totals
         counters = {name: total for name, total in totals.items() if name in schemas.RUN_COUNTERS}
-        tables = TABLE_WRITERS if counters["files_processed"] else (schemas.DEAD_LETTERS, schemas.QUARANTINE)
-        write_tables(tx, batch, rules, loaded_at or run.started_at, tables)
-        loaded = facts.processed(batch.judged)
-        flagged, _ = run_together(
-            tx.spark,
-            lambda: tx.read(schemas.LAB_RESULTS).where(is_flagged()).count(),
-            lambda: sinks.refresh_wide_table(tx, rules.test_names, loaded, counters["files_processed"]),
-        )
+        flagged = _write_everything(tx, batch, rules, loaded_at or run.started_at, counters["files_processed"])
         run = replace(run, finished_at=datetime.now(timezone.utc), records_flagged=flagged, notes=notes, **counters)
         finish_run(tx, run)
         tx.properties.update(properties or {})
@@ -97,6 +90,24 @@ def write_tables(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datet
     run_together(tx.spark, *(partial(TABLE_WRITERS[table], tx, batch, rules, loaded_at) for table in tables))
 
 
+def _write_everything(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, files_processed: int) -> int:
+    """Write all tables of a run and return the warehouse's number of flagged results.
+
+    The wide table's two inputs go first, so that it can be refreshed while the other tables are written.
+    """
+    others = [schemas.DEAD_LETTERS, schemas.QUARANTINE]
+    if files_processed:
+        write_tables(tx, batch, rules, loaded_at, [schemas.LAB_RESULTS, schemas.CLAIMS])
+        others += [schemas.MEDICATIONS, schemas.FILE_HASHES, schemas.SECTION_HASHES]
+    *_, flagged = run_together(
+        tx.spark,
+        lambda: sinks.refresh_wide_table(tx, rules.test_names, facts.processed(batch.judged), files_processed),
+        lambda: write_tables(tx, batch, rules, loaded_at, others),
+        lambda: tx.read(schemas.LAB_RESULTS).where(is_flagged()).count(),
+    )
+    return flagged
+
+
 def _write_claims(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
     claims = facts.stamp_audit_columns(facts.claim_rows(batch.judged, batch.policy), "claim", loaded_at)
     sinks.merge_into(tx, schemas.CLAIMS, claims, batch.file_count, keep_when_null=schemas.CLAIM_DETAILS)

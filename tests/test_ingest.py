@@ -72,7 +72,7 @@ def test_every_report_runs_on_a_loaded_warehouse(spark, two_days, capsys):
 def test_a_stopped_run_shows_nothing_and_its_restart_gives_the_same_tables(spark, rules, warehouse, two_days):
     ingest_files(landed(spark, MONDAY), rules, warehouse, loaded_at=START)
     monday = warehouse.snapshot()
-    for before_tables in ([schemas.CLAIMS, schemas.LAB_RESULTS], [schemas.RUNS]):
+    for before_tables in ([schemas.LAB_RESULTS], [schemas.MEDICATIONS, schemas.WIDE_TABLE], [schemas.RUNS]):
         ingest_and_stop(landed(spark, TUESDAY), rules, warehouse, before_tables, loaded_at=START)
     assert len(list(Path(warehouse.root, schemas.FILE_HASHES, "parts").iterdir())) == 3
     for table in monday.tables:
@@ -84,7 +84,7 @@ def test_a_stopped_run_shows_nothing_and_its_restart_gives_the_same_tables(spark
     runs = warehouse.read(schemas.RUNS).orderBy("id").selectExpr(
         "id", "finished_at IS NULL AS stopped", "files_received"
     )
-    assert tuples_of(runs) == [(1, False, 3), (2, True, 0), (3, True, 0), (4, False, 4)]
+    assert tuples_of(runs) == [(1, False, 3), (2, True, 0), (3, True, 0), (4, True, 0), (5, False, 4)]
 
 
 def test_edited_rules_reach_rows_that_were_loaded_before(spark, rules, warehouse):
