@@ -14,6 +14,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # One test makes stages fail over and over on purpose.
+        "spark.stage.maxConsecutiveAttempts": "50",
         # No result may depend on the session's zone, so the tests use one that is far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -1,7 +1,10 @@
 """Whole loads of a few hand-built files."""
 
 import json
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
+from threading import Event
 
 import pytest
 
@@ -87,6 +90,32 @@ def test_a_stopped_run_shows_nothing_and_its_restart_gives_the_same_tables(spark
     assert tuples_of(runs) == [(1, False, 3), (2, True, 0), (3, True, 0), (4, True, 0), (5, False, 4)]
 
 
+@contextmanager
+def losing_shuffle_outputs(spark):
+    """Make Spark forget all shuffle outputs every second, as it does for those of an executor that is lost."""
+    environment, done = spark.sparkContext._jsc.sc().env(), Event()
+
+    def forget():
+        while not done.wait(1):
+            environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    with ThreadPoolExecutor(1) as pool:
+        forgetting = pool.submit(forget)
+        try:
+            yield
+        finally:
+            done.set()
+    forgetting.result()
+
+
+def test_loads_that_keep_losing_shuffle_outputs_give_the_same_tables(spark, rules, warehouse, two_days):
+    with losing_shuffle_outputs(spark):
+        for files in (MONDAY, TUESDAY):
+            ingest_files(landed(spark, files).repartition(3), rules, warehouse, loaded_at=START)
+    for table in two_days.snapshot().tables:
+        assert_same_table(*(source.read(table).drop("started_at", "finished_at") for source in (warehouse, two_days)))
+
+
 def test_edited_rules_reach_rows_that_were_loaded_before(spark, rules, warehouse):
     tables = {name: rules.table(name) for name in ("source_profiles", "term_aliases", "unit_conversions")}
     old_catalogue = rules.table("test_catalogue").where("test_name != 'Widal'").replace(13.0, 10.0, "low")
