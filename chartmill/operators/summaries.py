@@ -17,13 +17,19 @@ _BRACKET = 4 / _SKETCH_ACCURACY
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """``n`` and the exact ``median`` of each group, for non-null keys and values. ``rows`` is read several times.
 
-    Spark's ``median`` holds all distinct values of a group in memory. A sketch first brackets the middle, and the
-    values outside the bracket are moved to its ends. That leaves the median where it is, and about one distinct
-    value in two thousand to hold.
+    Spark's ``median`` holds all distinct values of a group in memory. Instead, each partition brackets its own middle
+    with a sketch; the group's middle lies within the widest of those brackets. Moving the values outside it to its
+    ends leaves the median where it is, and, unless the rows are sorted by value, very few distinct values to hold.
     """
     middle = F.percentile_approx(value, [0.5 - _BRACKET, 0.5 + _BRACKET], _SKETCH_ACCURACY)
-    brackets = rows.groupBy(*keys).agg(middle.alias("_bracket"))
-    clamped = F.least(F.greatest(value, F.col("_bracket")[0]), F.col("_bracket")[1])
+    brackets = (
+        rows.withColumn("_partition", F.spark_partition_id())
+        .groupBy(*keys, "_partition")
+        .agg(middle[0].alias("_low"), middle[1].alias("_high"))
+        .groupBy(*keys)
+        .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    )
+    clamped = F.least(F.greatest(value, "_low"), "_high")
     return (
         skew_join(rows.groupBy(*keys, value).count(), brackets, keys, [value])
         .groupBy(*keys)

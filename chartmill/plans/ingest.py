@@ -53,9 +53,9 @@ def ingest_files(
 ) -> Run:
     """Load rows of ``file_path``, ``raw_text`` and optionally ``landed_at`` as one run, and return its log row.
 
-    Among clashing files the first by ``order`` wins, which is path order by default.
-    ``loaded_at`` is the time stamped on the rows, by default the start of the run. ``properties`` are committed
-    with the run, for a caller that must later know whether it happened.
+    Among clashing files the first by ``order`` wins, which is path order by default. ``loaded_at`` is the time stamped
+    on the rows, by default the start of the run. ``properties`` are committed with the run, for a caller that must
+    later know whether it happened.
     """
     run = start_run(warehouse, datetime.now(timezone.utc))
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:

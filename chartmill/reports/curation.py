@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import stage
-from chartmill.functions.text import non_empty
-from chartmill.functions.text import strip
+from chartmill.functions.text import non_empty, strip
 from chartmill.operators.labs import interpret_lines
 from chartmill.operators.medicines import map_medicines
 from chartmill.operators.name_groups import group_similar_names
@@ -48,9 +47,8 @@ def fuzzy_match_audit(lines: DataFrame, rules: RuleSet) -> DataFrame:
     its parts, needs an alias to the right test, because aliases take precedence.
     """
     match = ("name_key", "test_name_canonical", "normalization_confidence")
-    labelled = unmatched_lines(lines, rules).groupBy("name_key", "reviewed_test").agg(
-        F.countDistinct("item_id").alias("n")
-    )
+    unmatched = unmatched_lines(lines, rules)
+    labelled = unmatched.groupBy("name_key", "reviewed_test").agg(F.countDistinct("item_id").alias("n"))
     agrees = F.col("reviewed_test") == F.col("test_name_canonical")
     verdicts = {"lab_lines": F.lit(True), "confirmed": agrees, "disputed": ~agrees}
     return (
@@ -85,9 +83,8 @@ def date_order_audit(summaries: DataFrame, rules: RuleSet) -> DataFrame:
         *(F.count_if(F.isnotnull("day") & holds).alias(name) for name, holds in shapes.items())
     )
     lead = F.col("day_first_dates") - F.col("month_first_dates")
-    misread = F.when(lead > 0, F.col("ambiguous_dates") - F.col("read_day_first")).when(
-        lead < 0, F.col("read_day_first")
-    )
+    read_day_first = F.col("read_day_first")
+    misread = F.when(lead > 0, F.col("ambiguous_dates") - read_day_first).when(lead < 0, read_day_first)
     return counts.withColumn("misread_dates", misread.otherwise(0)).drop("read_day_first")
 
 
@@ -118,12 +115,13 @@ def unmapped_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
 def frequent_unmatched_names(lines: DataFrame, rules: RuleSet, share: float = FREQUENT_SHARE) -> DataFrame:
     """Every unmatched name with at least ``share`` of the unmatched lines, and none with under half of that.
 
-    A frequent-items sketch per task replaces a shuffle of the long tail of rare names. Its counts are off by at
-    most a tenth of the share.
+    A frequent-items sketch replaces a shuffle of the long tail of rare names, and its counts are off by at most a
+    tenth of the share. There is one sketch per core, so the final merge doesn't grow with the table.
     """
-    sketch = F.call_function("approx_top_k", F.col("name_key"), F.lit(round(2 / share)), F.lit(round(40 / share)))
+    sketch = F.expr(f"approx_top_k(name_key, {round(2 / share)}, {round(40 / share)})")
     return (
         unmatched_lines(lines, rules)
+        .coalesce(lines.sparkSession.sparkContext.defaultParallelism)
         .agg(sketch.alias("top"), F.count("*").alias("unmatched_rows"))
         .select(F.inline("top").alias("name_key", "n"), "unmatched_rows")
         .where(F.col("n") >= 0.75 * share * F.col("unmatched_rows"))

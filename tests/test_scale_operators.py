@@ -81,7 +81,8 @@ def test_ranks_run_on_across_partitions_in_path_order(cluster):
     assert sorted(tuples_of(ranked, "rank", "file_path")) == list(enumerate(in_order, start=1))
 
 
-def test_medians_are_exact_for_groups_far_larger_than_the_sketch(cluster):
+@pytest.mark.parametrize("sorted_by_value", [False, True])
+def test_medians_are_exact_for_groups_far_larger_than_the_sketch(cluster, sorted_by_value):
     draw = random.Random(5)
     groups = {
         f"spread {size}": [draw.lognormvariate(0, 3) for _ in range(size)] for size in (1, 2, 3, 4, 5001, 120_000)
@@ -90,7 +91,8 @@ def test_medians_are_exact_for_groups_far_larger_than_the_sketch(cluster):
     rows = frame_of(
         cluster, "name string, value double", [(name, v) for name, values in groups.items() for v in values]
     )
-    found = {name: (n, middle) for name, n, middle in tuples_of(exact_medians(rows.repartition(8), ["name"], "value"))}
+    spread = rows.repartitionByRange(3, "value") if sorted_by_value else rows.repartition(8)
+    found = {name: (n, middle) for name, n, middle in tuples_of(exact_medians(spread, ["name"], "value"))}
     assert found == {name: (len(values), pytest.approx(median(values), rel=1e-14)) for name, values in groups.items()}
 
 
