@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import pairwise
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.cluster.scratch import scratch_path
 from chartmill.cluster.storage import Location
-from chartmill.session import stateful_session
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -36,25 +34,25 @@ def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_batch:
     )
 
 
-def stream_table(
-    spark: SparkSession, folder: str, schema: T.StructType, state_partitions: int | None = None
-) -> DataFrame:
-    """The rows of Parquet files as they are added to a folder, in a session that suits long-lived state."""
-    return stateful_session(spark, state_partitions).readStream.schema(schema).parquet(folder)
+def stream_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The rows of Parquet files as they are added to a folder."""
+    return spark.readStream.schema(schema).parquet(folder)
 
 
 def replay(table: DataFrame, time_column: str, deliveries: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Back-fill a streaming job with a whole table, cut by time into deliveries of about equal size.
 
     After each delivery the job is started, works off what has arrived and stops, so every later delivery finds it
-    resuming from its checkpoint. Rows with equal times arrive together.
+    resuming from its checkpoint. Rows with equal times arrive together, and rows without a time last.
     """
     spark, time = table.sparkSession, F.unix_micros(time_column)
     shares = [number / deliveries for number in range(1, deliveries)]
     cuts = (table.agg(F.percentile_approx(time, shares)).first()[0] if shares else None) or []
-    inbox = scratch_path(spark, "inbox")
-    for after, until in pairwise([None, *cuts, None]):
-        delivery = table if after is None else table.where(F.col(time_column) > F.timestamp_micros(F.lit(after)))
-        delivery = delivery if until is None else delivery.where(F.col(time_column) <= F.timestamp_micros(F.lit(until)))
-        delivery.write.mode("append").parquet(inbox)
+    inbox, waiting, pieces = scratch_path(spark, "inbox"), table, []
+    for cut in cuts:
+        due = F.col(time_column) <= F.timestamp_micros(F.lit(cut))
+        pieces.append(waiting.where(due))
+        waiting = table.where(~due | F.isnull(time_column))
+    for piece in (*pieces, waiting):
+        piece.write.mode("append").parquet(inbox)
         start(stream_table(spark, inbox, table.schema)).awaitTermination()
