@@ -39,7 +39,7 @@ def write_rows(rows: DataFrame, path: str, **totals: Column) -> Written:
     """Write Parquet to a folder that must not exist yet, counting the rows and any other ``totals`` on the way."""
     observation = Observation()
     measures = [total.alias(name) for name, total in {"count": F.count(F.lit(1)), **totals}.items()]
-    rows.observe(observation, *measures).write.mode("errorifexists").parquet(path)
+    rows.observe(observation, *measures).write.mode("errorifexists").parquet(path, compression="zstd")
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
 
 

@@ -1,75 +1,76 @@
 """Connected components, for grouping things that are linked through chains of any length."""
 
+import math
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import stage
 from chartmill.cluster.skew import skew_join
 
-MAX_LINKS_PER_TASK = 250_000
+LINKS_PER_TASK = 250_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of the undirected ``links`` (string columns ``node`` and ``neighbour``, no self links).
+    """Label the nodes of the undirected ``links`` (columns ``node`` and ``neighbour``, of one type and never null).
 
-    Returns ``node`` and ``component``, an arbitrary node of the same component. The graph is shrunk by randomised
-    contraction (Bögeholz, Brand and Todor, 2020), which removes a constant share of the nodes per pass whatever
-    its shape, until the links that remain fit one task.
+    Returns ``node`` and ``component``, an arbitrary node of the same component. In each pass, every task contracts
+    its own links to one root per local component. A node that several tasks saw ties their roots together, and only
+    those ties are the links of the next pass, so a graph of any shape shrinks until none is left. Links are never
+    grouped by node: a hub costs one row per task.
     """
-    remaining = stage(links, "links")
-    merges = []
-    while remaining.count > MAX_LINKS_PER_TASK:
-        merges.append(stage(_choose_leaders(remaining.frame, seed=len(merges)), "leaders").frame)
-        remaining = stage(_contract(remaining.frame, merges[-1]), "links")
-
-    labels = stage(_label_in_one_task(remaining.frame), "components").frame
-    for leaders in reversed(merges):
-        labelled = skew_join(leaders, labels.withColumnRenamed("node", "leader"), ["leader"], ["node"], "left")
-        component = F.coalesce("component", "leader").alias("component")
-        labels = stage(labelled.select("node", component), "components").frame
+    remaining, passes = stage(links, "links").frame, []
+    while True:
+        ties = F.coalesce(F.sum(F.size("roots") - 1), F.lit(0))
+        contracted = stage(_roots_per_node(remaining, seed=len(passes)), "roots", ties=ties)
+        passes.append(contracted.frame.select("node", F.col("roots")[0].alias("component")))
+        if not contracted.totals["ties"]:
+            break
+        tied = contracted.frame.selectExpr("roots[0] AS node", "explode(slice(roots, 2, size(roots))) AS neighbour")
+        remaining = tied.coalesce(math.ceil(contracted.totals["ties"] / LINKS_PER_TASK))
+
+    labels = passes.pop()
+    for earlier in reversed(passes):
+        merged = labels.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        followed = skew_join(earlier, merged, ["component"], ["node"], "left")
+        labels = stage(followed.select("node", F.coalesce("merged", "component").alias("component")), "labels").frame
     return labels
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Each node follows whichever of itself and its neighbours draws the lowest hash."""
-
-    def draw(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
-
-    both_ways = links.select("node", "neighbour").union(links.select("neighbour", "node"))
-    return both_ways.groupBy("node").agg(F.min(F.least(draw("node"), draw("neighbour")))["node"].alias("leader"))
-
+def _roots_per_node(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's local ``roots``, lowest draw first. Fresh draws in each pass make long chains shrink quickly."""
+    links_per_task = LINKS_PER_TASK
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    """The distinct links between the leaders of linked nodes."""
-    one_end = skew_join(links, leaders, ["node"], ["neighbour"]).selectExpr("neighbour AS node", "leader AS other")
-    both_ends = skew_join(stage(one_end.distinct(), "links").frame, leaders, ["node"], ["other"])
-    ends = ("leader", "other")
-    return (
-        both_ends.where(F.col("leader") != F.col("other"))
-        .select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour"))
-        .distinct()
-    )
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents, draws = {}, {}
 
-
-def _label_in_one_task(links: DataFrame) -> DataFrame:
-    def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[str, str] = {}
-
-        def root(node: str) -> str:
+        def root(node):
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = parents[parent]
                 node = parents[node]
             return node
 
-        for batch in batches:
-            for node, neighbour in zip(batch["node"].to_pylist(), batch["neighbour"].to_pylist(), strict=True):
-                parents[root(node)] = root(neighbour)
-        nodes = list(parents)
-        columns = [pa.array(nodes, pa.string()), pa.array([root(node) for node in nodes], pa.string())]
-        yield pa.record_batch(columns, ["node", "component"])
+        def flush(kind: pa.DataType) -> pa.RecordBatch:
+            columns = [pa.array(list(parents), kind), pa.array([root(node) for node in parents], kind)]
+            parents.clear()
+            draws.clear()
+            return pa.record_batch(columns, ["node", "root"])
 
-    return links.coalesce(1).mapInArrow(union_find, "node string, component string")
+        for batch in batches:
+            for node, neighbour, *drawn in zip(*batch.to_pydict().values(), strict=True):
+                draws[node], draws[neighbour] = drawn
+                lower, higher = sorted((root(node), root(neighbour)), key=draws.get)
+                parents[higher] = lower
+            if len(parents) > 2 * links_per_task:
+                yield flush(batch["node"].type)
+        if parents:
+            yield flush(batch["node"].type)
+
+    kind = links.schema["node"].dataType.simpleString()
+    ends = ("node", "neighbour")
+    with_draws = links.select(*ends, *(F.xxhash64(F.lit(seed), end).alias(f"{end}_draw") for end in ends))
+    local = with_draws.mapInArrow(contract, f"node {kind}, root {kind}")
+    roots = F.sort_array(F.collect_set(F.struct(F.xxhash64(F.lit(seed), "root"), "root")))["root"]
+    return local.groupBy("node").agg(roots.alias("roots"))

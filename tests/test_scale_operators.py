@@ -103,7 +103,7 @@ def test_the_most_common_value_skips_nulls_and_breaks_ties_downwards(spark):
 
 @pytest.mark.parametrize("links_per_task", [10_000, 250])
 def test_components_with_and_without_contraction(spark, monkeypatch, links_per_task):
-    monkeypatch.setattr(components, "MAX_LINKS_PER_TASK", links_per_task)
+    monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     draw = random.Random(11)
     links = [(f"chain {n:04d}", f"chain {n + 1:04d}") for n in range(600)]
     links += [("hub", f"spoke {n}") for n in range(2500)]
