@@ -46,29 +46,38 @@ def with_group_totals(
 def skew_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner, left, semi or anti join of many rows to a table with one row per key, of any size.
+    """Inner, left, semi or anti join of many rows to a table of any size that has no hot keys of its own.
 
     The most frequent keys are spread over slices in proportion to their rows, and their partners are repeated
     once per slice. Only the hashes of at most ``MAX_HOT_KEYS`` keys are broadcast; any other key is too rare to
     matter and is joined as it is. ``rows`` is read twice.
     """
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
+    hashed, count, salt = (unused_name(name, rows, per_key) for name in ("key_hash", "slices", "salt"))
+    key_hash = F.xxhash64(*keys).alias(hashed)
     hot = F.broadcast(
         rows.groupBy(key_hash)
         .count()
         .where(F.col("count") > ROWS_PER_SLICE)
-        .orderBy(F.desc("count"), "_key_hash")
+        .orderBy(F.desc("count"), hashed)
         .limit(MAX_HOT_KEYS)
-        .select("_key_hash", F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(SALTS)).alias("_slices"))
+        .select(hashed, F.least(F.ceil(F.col("count") / ROWS_PER_SLICE), F.lit(SALTS)).alias(count))
     )
-    slices = F.coalesce("_slices", F.lit(1))
+    slices = F.coalesce(count, F.lit(1))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.select("*", key_hash).join(hot, "_key_hash", "left").select(*side.columns, salt.alias("_salt"))
+    def salted(side: DataFrame, number: Column) -> DataFrame:
+        return side.select("*", key_hash).join(hot, hashed, "left").withColumn(salt, number).drop(hashed, count)
 
     spread = salted(rows, F.pmod(F.xxhash64(*spread_by), slices))
     repeated = salted(per_key, F.explode(F.sequence(F.lit(0), slices - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return spread.join(repeated, [*keys, salt], how).drop(salt)
+
+
+def unused_name(name: str, *tables: DataFrame) -> str:
+    """A name for a temporary column that none of the tables has."""
+    taken = {column.lower() for table in tables for column in table.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *totals: Column) -> DataFrame:
