@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, scratch_path, write_rows
+from chartmill.cluster.skew import unused_name
 
 KEY = ["id", "variant"]
 
@@ -41,17 +42,10 @@ def key_columns(*context: str) -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID)).alias("id"), text_hash(*context).alias("variant")]
 
 
-def unused_name(rows: DataFrame, name: str) -> str:
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name = f"_{name}"
-    return name
-
-
 def with_results(docs: DataFrame, results: DataFrame, *context: str) -> DataFrame:
     """Add the columns of ``results``, which has at most one row per document key; the rest get nulls."""
     added = [name for name in results.columns if name not in KEY]
-    key = unused_name(docs, "document_key")
+    key = unused_name("document_key", docs)
     keyed = docs.withColumn(key, F.struct(*key_columns(*context))).drop(*added)
     return keyed.join(results.select(F.struct(*KEY).alias(key), *added), key, "left").drop(key)
 

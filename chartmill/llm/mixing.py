@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.cluster.skew import skew_join
-from chartmill.llm.corpus import key_columns, materialise, unused_name, whole_text, words_of
+from chartmill.cluster.skew import skew_join, unused_name
+from chartmill.llm.corpus import key_columns, materialise, whole_text, words_of
 
 MAX_STRATA = 32
 MAX_NEWTON_STEPS = 30
@@ -64,7 +64,7 @@ def mix_sources(
     cells = cells.selectExpr(*_CELL, "source_size", "target", "cell.masses AS mass", "cell.rates AS rate")
     plans = materialise(cells.join(_rounding_cuts(units, cells), _CELL, "left"), "mix-plan").frame
 
-    cell, plan = unused_name(docs, "cell"), unused_name(docs, "plan")
+    cell, plan = unused_name("cell", docs), unused_name("plan", docs)
     located = docs.withColumn(cell, F.struct(group.alias("group"), _stratum(label, strata).alias("stratum")))
     plans = plans.select(F.struct(*_CELL).alias(cell), F.struct("*").alias(plan))
     planned, own = skew_join(located, plans, [cell], ["doc_id"]), F.col(plan)

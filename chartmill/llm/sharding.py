@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.llm.corpus import unused_name
+from chartmill.cluster.skew import unused_name
 
 SLICES_PER_SHARD = 1024
 # The multiplier of the linear congruential generator that the published algorithm uses.
@@ -24,7 +24,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", tie_breaker
     reproducibly shuffled; rows that are equal in those take neighbouring slots. Each slice of a shard is numbered
     on its own and shifted by the sizes of those before it, so no task sorts a whole shard.
     """
-    part, offset = unused_name(rows, "slice"), unused_name(rows, "offset")
+    part, offset = unused_name("slice", rows), unused_name("offset", rows)
     draw = F.xxhash64(F.lit("slot"), key, *tie_breakers)
     first_slice = shard_of(F.col(key), shards).cast("long") * SLICES_PER_SHARD
     placed = rows.withColumn(part, F.coalesce(first_slice, F.lit(0)) + F.pmod(draw, F.lit(SLICES_PER_SHARD)))
