@@ -16,9 +16,9 @@ from chartmill.llm.tree_model import PRIOR, Forest, fit_weights, marginals
 
 
 def train_content_model(
-    pages: DataFrame, label: str | None = None, max_pages: int = 300, max_page_bytes: int = 200_000
+    pages: DataFrame, label: str | None = None, max_pages: int = 300, max_bytes: int = 200_000, max_depth: int = 100
 ) -> np.ndarray:
-    """Fit the model's weights on at most ``max_pages`` labelled pages of at most ``max_page_bytes`` each.
+    """Fit the model's weights on at most ``max_pages`` labelled pages, each within ``max_bytes`` and ``max_depth``.
 
     The column ``label`` holds a page's main text, with blank lines between blocks, or null if it is unknown. Without
     such a column, pages whose authors marked their content with ``article`` or ``main`` label themselves. With no
@@ -26,12 +26,12 @@ def train_content_model(
     """
     html = whole_text("html")
     is_labelled = F.isnotnull(label) if label else html.rlike(r"(?i)<(article|main)[\s>]")
-    usable = pages.where(is_labelled & (F.octet_length(html) <= max_page_bytes))
+    usable = pages.where(is_labelled & (F.octet_length(html) <= max_bytes))
     examples = usable.select(html.alias("html"), (F.col(label) if label else F.lit("")).alias("label"))
     parsed, labels = [], []
     for example in training_sample(examples, F.xxhash64("html"), max_pages).collect():
         page = Page(example["html"])
-        if label or IN_LANDMARK in page.regions:
+        if (label or IN_LANDMARK in page.regions) and max(page.depths) <= max_depth:
             parsed.append(page)
             labels.append(_leaf_labels(page, example["label"] if label else None))
     return fit_weights(Forest.of(parsed), np.concatenate(labels)) if parsed else PRIOR

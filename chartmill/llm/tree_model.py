@@ -16,7 +16,9 @@ from chartmill.llm.batches import bounds_of, run_bounds
 from chartmill.llm.dom import BOX, KINDS, MEASURES, REGIONS, UNMARKED, Page
 
 TRAINING_STEPS = 60
-PRIOR_STRENGTH = 0.3
+PRIOR_PRECISION = 30.0
+# Pages of one site repeat their template, so any number of them counts as no more than this many examples.
+INDEPENDENT_PAGES = 100
 _CERTAIN = 50.0
 # What is believed before any page is seen, and stays believed about markup that the labelled pages don't use.
 PRIOR = np.array(
@@ -106,7 +108,7 @@ def fit_weights(forest: Forest, labels: np.ndarray) -> np.ndarray:
     weights, steps, previous = PRIOR.copy(), np.full(len(PRIOR), 0.1), np.zeros(len(PRIOR))
     for _ in range(TRAINING_STEPS):
         pulls = (_expected(weights, view, _CERTAIN * labels) - _expected(weights, view, 0.0) for view in views)
-        direction = np.sign(sum(pulls) / pages - PRIOR_STRENGTH * (weights - PRIOR))
+        direction = np.sign(sum(pulls) * min(1.0, INDEPENDENT_PAGES / pages) - PRIOR_PRECISION * (weights - PRIOR))
         steps = np.minimum(steps * np.where(direction * previous < 0, 0.5, 1.2), 0.5)
         weights, previous = weights + direction * steps, direction
     return weights
