@@ -76,13 +76,15 @@ def test_a_chain_of_thousands_is_settled_to_its_end(spark):
     assert [file["disposition"] for file in judged] == ["processed", "duplicate"] * 2000 + ["processed"]
 
 
-@pytest.mark.parametrize("files", [chain(150), crowded_files(seed=3)], ids=["one chain", "many crowds"])
-def test_chains_too_large_for_one_task_take_several_passes(spark, monkeypatch, files):
+@pytest.mark.parametrize(
+    ("files", "one_pass"), [(chain(150), False), (crowded_files(seed=3), True)], ids=["one chain", "many crowds"]
+)
+def test_only_a_component_too_large_for_one_task_takes_several_passes(spark, monkeypatch, files, one_pass):
     sweeps, sweep = [], disposition._sweep
     monkeypatch.setattr(disposition, "MAX_SWEPT_KEYS", 120)
-    monkeypatch.setattr(disposition, "_sweep", lambda earliest: sweeps.append(earliest) or sweep(earliest))
+    monkeypatch.setattr(disposition, "_sweep", lambda members: sweeps.append(members) or sweep(members))
     assert_same_rows(rows_of(disposition.judge_files(as_documents(spark, files))), judge(files, set()), OUTCOME)
-    assert len(sweeps) > 1
+    assert (len(sweeps) == 1) == one_pass and sweeps[0].rdd.getNumPartitions() > 1
 
 
 def test_a_flood_of_copies_needs_no_sequential_work(spark, monkeypatch):
