@@ -10,8 +10,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.functions.arrays import let
 from chartmill.functions.ordering import path_order
-from chartmill.functions.text import is_missing, stable_id
+from chartmill.functions.text import is_missing, or_empty, stable_id
 from chartmill.operators.disposition import PROCESSED
 from chartmill.operators.fingerprints import BY_SECTION, DUPLICATE_REASONS, DedupPolicy, hash_sections
 from chartmill.operators.labs import standardise_lab_lines
@@ -30,7 +31,7 @@ def claim_id() -> Column:
 
 def snippet(text: Column | str) -> Column:
     """The start of a text, as a preview in the reject log."""
-    return F.make_valid_utf8(F.substring(text, 1, SNIPPET_LENGTH))
+    return F.make_valid_utf8(F.substring(or_empty(text), 1, SNIPPET_LENGTH))
 
 
 def stamp_audit_columns(rows: DataFrame, record_type: str, loaded_at: datetime) -> DataFrame:
@@ -103,14 +104,18 @@ def section_ledger_rows(judged: DataFrame, policy: DedupPolicy) -> DataFrame:
 
 
 def _kept(per_section: str) -> Column:
-    return F.filter(per_section, lambda entry: ~F.array_contains("dropped_sections", entry["section_idx"]))
+    """The entries whose section wasn't dropped. A flag per position avoids searching the dropped ones for each."""
+
+    def flags(dropped: Column) -> Column:
+        gaps = F.transform(dropped, lambda position, at: position - F.coalesce(F.get(dropped, at - 1) + 1, F.lit(0)))
+        return F.flatten(F.transform(gaps, lambda gap: F.array_append(F.array_repeat(F.lit(False), gap), True)))
+
+    def unflagged(is_dropped: Column) -> Column:
+        return F.filter(per_section, lambda entry: ~F.get(is_dropped, entry["section_idx"]).eqNullSafe(True))
+
+    return let(let(F.sort_array("dropped_sections"), flags), unflagged)
 
 
 def _kept_lines(judged: DataFrame, lines: str) -> DataFrame:
     file_columns = (F.col("file_path").alias("file_gcs_path"), "file_order", "document_id", *LINEAGE_COLUMNS)
-    return (
-        processed(judged)
-        .select(*file_columns, "dropped_sections", F.inline(lines))
-        .where(~F.array_contains("dropped_sections", F.col("section_idx")))
-        .drop("dropped_sections")
-    )
+    return processed(judged).select(*file_columns, F.inline(_kept(lines)))

@@ -5,36 +5,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.cluster.skew import skew_join
-
-_SKETCH_ACCURACY = 20_000
-_BRACKET = 4 / _SKETCH_ACCURACY
+from chartmill.cluster.scratch import stage
 
 
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """``n`` and the exact ``median`` of each group, for non-null keys and values. ``rows`` is read several times.
+    """``n`` and the exact ``median`` of each group, for non-null keys and values.
 
-    Spark's ``median`` holds all distinct values of a group in memory. Instead, each partition brackets its own middle
-    with a sketch; the group's middle lies within the widest of those brackets. Moving the values outside it to its
-    ends leaves the median where it is, and, unless the rows are sorted by value, very few distinct values to hold.
+    Spark's ``median`` holds all distinct values of a group in memory. Instead the counted values are cut into even
+    ranges, however the groups are sized; the ranges' totals tell which of them holds a group's middle, and only that
+    one is sorted. The ranges are staged because their boundaries are sampled.
     """
-    middle = F.percentile_approx(value, [0.5 - _BRACKET, 0.5 + _BRACKET], _SKETCH_ACCURACY)
-    brackets = (
-        rows.withColumn("_partition", F.spark_partition_id())
-        .groupBy(*keys, "_partition")
-        .agg(middle[0].alias("_low"), middle[1].alias("_high"))
-        .groupBy(*keys)
-        .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
-    )
-    clamped = F.least(F.greatest(value, "_low"), "_high")
-    return (
-        skew_join(rows.groupBy(*keys, value).count(), brackets, keys, [value])
-        .groupBy(*keys)
-        .agg(F.sum("count").alias("n"), F.percentile(clamped, 0.5, F.col("count")).alias("median"))
-    )
+    ranges = rows.groupBy(*keys, value).count().repartitionByRange(*keys, value)
+    counted = stage(ranges.withColumn("_range", F.spark_partition_id()), "ranges").frame
+
+    def at_the_middle(parts: DataFrame, within: Sequence[str], order: str) -> DataFrame:
+        below = F.col("_below") + F.sum("count").over(Window.partitionBy(*within).orderBy(order)) - F.col("count")
+        return parts.withColumn("_below", below).where("2 * _below <= n AND n <= 2 * (_below + count)")
+
+    totals = counted.groupBy(*keys, "_range").agg(F.sum("count").alias("count"))
+    totals = totals.withColumns({"n": F.sum("count").over(Window.partitionBy(*keys)), "_below": F.lit(0)})
+    middle_ranges = counted.join(at_the_middle(totals, keys, "_range").drop("count"), [*keys, "_range"])
+    middle_values = at_the_middle(middle_ranges, [*keys, "_range"], value)
+    return middle_values.groupBy(*keys, "n").agg((F.min(value) / 2 + F.max(value) / 2).alias("median"))
 
 
 def most_common(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -105,7 +105,7 @@ def claim_review_summary(claims: DataFrame, labs: DataFrame, medications: DataFr
         F.count_if(is_outlier).alias("outliers"),
         F.collect_set(F.when(is_outlier, F.col("test_name_canonical"))).alias("outlier_tests"),
     )
-    uses = medications.groupBy("document_id", "medicine").count()
+    uses = stage(medications.groupBy("document_id", "medicine").count(), "uses").frame
     medicines = uses.groupBy("document_id").agg(F.sum("count").alias("medications"), F.count("*").alias("variety"))
     documents = claims.where(F.col("claim_no") != "").select("claim_no", "document_id").distinct()
     contents = results.join(medicines, "document_id", "full")
@@ -140,8 +140,10 @@ def _further_medicines(owned: DataFrame, uses: DataFrame) -> DataFrame:
         .select("claim_no", "document_id", F.col("main.document_id").alias("main_document"))
         .where(F.col("document_id") != F.col("main_document"))
     )
-    listed = others.join(uses, "document_id").selectExpr("claim_no", "main_document AS document_id", "medicine")
-    return listed.distinct().join(uses, ["document_id", "medicine"], "left_anti").select("claim_no", "medicine")
+    offered = skew_join(stage(others, "other-documents").frame, uses, ["document_id"], ["claim_no"])
+    listed = stage(offered.selectExpr("claim_no", "main_document AS document_id", "medicine").distinct(), "medicines")
+    further = skew_join(listed.frame, uses, ["document_id", "medicine"], ["claim_no"], "left_anti")
+    return further.select("claim_no", "medicine")
 
 
 def _record_type(kind: str) -> Column:

@@ -15,6 +15,7 @@ from chartmill.operators.summaries import exact_medians
 from chartmill.rules import RuleSet
 
 FREQUENT_SHARE = 0.005
+SKETCH_MERGERS = 256
 _NUMERIC_DATE = r"^(\d{1,2})[-/. ](\d{1,2})[-/. ]\d{4}"
 
 
@@ -116,13 +117,18 @@ def frequent_unmatched_names(lines: DataFrame, rules: RuleSet, share: float = FR
     """Every unmatched name with at least ``share`` of the unmatched lines, and none with under half of that.
 
     A frequent-items sketch replaces a shuffle of the long tail of rare names, and its counts are off by at most a
-    tenth of the share. There is one sketch per core, so the final merge doesn't grow with the table.
+    tenth of the share. Every task sketches its own lines and the sketches are merged in two levels, so the scan keeps
+    its parallelism and the final merge doesn't grow with the table.
     """
-    sketch = F.expr(f"approx_top_k(name_key, {round(2 / share)}, {round(40 / share)})")
+    tracked = round(40 / share)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {round(2 / share)})")
     return (
         unmatched_lines(lines, rules)
-        .coalesce(lines.sparkSession.sparkContext.defaultParallelism)
-        .agg(sketch.alias("top"), F.count("*").alias("unmatched_rows"))
+        .withColumn("merger", F.spark_partition_id() % SKETCH_MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(name_key, {tracked}) AS sketch"), F.count("*").alias("lines"))
+        .groupBy(F.col("merger") >= 0)  # Unlike a global aggregate, this has no row to estimate if there are no lines.
+        .agg(top.alias("top"), F.sum("lines").alias("unmatched_rows"))
         .select(F.inline("top").alias("name_key", "n"), "unmatched_rows")
         .where(F.col("n") >= 0.75 * share * F.col("unmatched_rows"))
     )
@@ -151,7 +157,7 @@ def unit_gap_report(lines: DataFrame, rules: RuleSet) -> DataFrame:
     usual = medians.where(F.col("source_unit") == "").select(test, F.col("median").alias("usual_value"))
     return (
         medians.where(F.col("source_unit") != "")
-        .join(F.broadcast(usual), test, "left")  # At most one row per test that the rules name.
+        .join(usual, test, "left")
         .join(rules.catalogue_lookup, test)
         .select(
             test,

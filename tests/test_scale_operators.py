@@ -7,9 +7,10 @@ from statistics import median
 import pytest
 from pyspark.sql import functions as F
 
+from chartmill import DedupPolicy
 from chartmill.cluster import skew
 from chartmill.functions.ordering import path_order
-from chartmill.operators import components
+from chartmill.operators import components, facts
 from chartmill.operators.name_groups import group_similar_names
 from chartmill.operators.ranking import with_rank
 from chartmill.operators.summaries import exact_medians, most_common
@@ -96,13 +97,22 @@ def test_medians_are_exact_for_groups_far_larger_than_the_sketch(cluster, sorted
     assert found == {name: (len(values), pytest.approx(median(values), rel=1e-14)) for name, values in groups.items()}
 
 
+def test_a_file_of_a_million_mostly_repeated_sections_takes_linear_time(spark):
+    judged = spark.range(1).selectExpr(
+        *("'processed' AS disposition", "'' AS file_path", "'' AS file_order", "'' AS document_id", "'' AS claim_no"),
+        "transform(sequence(0, 999999), n -> struct(n AS section_idx, '' AS classifier, '' AS body_hash)) fingerprints",
+        "filter(sequence(999999, 0), n -> n % 400000 != 7) AS dropped_sections",
+    )
+    assert tuples_of(facts.section_ledger_rows(judged, DedupPolicy()), "section_idx") == [(7,), (400007,), (800007,)]
+
+
 def test_the_most_common_value_skips_nulls_and_breaks_ties_downwards(spark):
     rows = frame_of(spark, "key int, word string", [(1, word) for word in ("b", "b", "a", "a", "c", None, None, None)])
     assert tuples_of(most_common(rows, ["key"], "word")) == [(1, "a", 2)]
 
 
 @pytest.mark.parametrize("links_per_task", [10_000, 250])
-def test_components_with_and_without_contraction(spark, monkeypatch, links_per_task):
+def test_components_whether_or_not_the_ties_between_tasks_fit_one(spark, monkeypatch, links_per_task):
     monkeypatch.setattr(components, "LINKS_PER_TASK", links_per_task)
     draw = random.Random(11)
     links = [(f"chain {n:04d}", f"chain {n + 1:04d}") for n in range(600)]
