@@ -22,9 +22,24 @@ _DIRECTIVES = {
     "%d": _DAY,
     "%m": _MONTH,
     "%Y": _YEAR,
+    "%y": r"(?<shortYear>\d\d)",
     "%b": f"{_ABBREVIATE}(?:{_SHORT_NAMES})",
     "%B": f"{_ABBREVIATE}(?:{_FULL_NAMES})",
 }
+# Parts that a format may hold besides the date. They must be there, and their value is ignored.
+_IGNORED_DIRECTIVES = {
+    "%a": "(?:mon|tue|wed|thu|fri|sat|sun)",
+    "%A": "(?:mon|tues|wednes|thurs|fri|satur|sun)day",
+    "%H": r"(?:2[0-3]|[01]?\d)",
+    "%I": "(?:1[0-2]|0?[1-9])",
+    "%M": r"[0-5]?\d",
+    "%S": r"[0-5]?\d",
+    "%f": r"\d{1,6}",
+    "%p": "[ap]m",
+    "%z": r"(?:z|[-+]\d\d:?\d\d)",
+    "%%": "%",
+}
+_ALL_DIRECTIVES = _DIRECTIVES | _IGNORED_DIRECTIVES
 
 # What is tried when none of a source's formats fits: year first, else day first, else month first.
 _FALLBACK_LAYOUTS = (
@@ -40,15 +55,19 @@ _MICROS_PER_DAY = 86_400_000_000
 
 
 def is_whole_date_format(date_format: str) -> bool:
-    """Whether a format has one day, one month, one year and no other directive."""
-    directives = re.findall("%.?", re.sub("%[bB]", "%m", date_format))
-    return sorted(directives) == ["%Y", "%d", "%m"]
+    """Whether a format has one day, one month and one year. One with an unknown directive is refused."""
+    directives = re.findall("%.?", date_format)
+    if unknown := sorted(set(directives) - _ALL_DIRECTIVES.keys()):
+        raise ValueError(f"The date format {date_format!r} has unsupported directives: {', '.join(unknown)}")
+    parts = (directive.lower().replace("b", "m") for directive in directives if directive in _DIRECTIVES)
+    return sorted(parts) == ["%d", "%m", "%y"]
 
 
 def date_by_formats(text: Column, formats: Iterable[str]) -> Column:
     """The first real date that one of the formats reads from the whole text.
 
-    Formats use ``%d``, ``%m``, ``%Y``, ``%b`` and ``%B``; one that cannot give a whole date never matches.
+    Formats use the directives of ``strptime``, by which ``%y`` is a year from 1969 to 2068. One that cannot give a
+    whole date never matches.
     """
     patterns = [_format_pattern(date_format) for date_format in formats if is_whole_date_format(date_format)]
     return F.coalesce(*(_date_by_pattern(text, pattern) for pattern in patterns), F.lit(None).cast("date"))
@@ -76,12 +95,16 @@ def seconds_between(start: Column | str, end: Column | str) -> Column:
 
 
 def _format_pattern(date_format: str) -> str:
-    return "".join(_DIRECTIVES.get(piece) or re.escape(piece) for piece in re.split("(%.)", date_format))
+    return "".join(_ALL_DIRECTIVES.get(piece) or re.escape(piece) for piece in re.split("(%.)", date_format))
 
 
 def _date_by_pattern(text: Column, pattern: str) -> Column:
     # Spark's date parser reports a mismatch by throwing, which is slow, so it only sees text of the right shape.
     whole = rf"(?i)\A{pattern}\z"
     layout = "yyyy-MMM-d" if _ABBREVIATE in pattern else "yyyy-M-d"
-    reordered = F.regexp_replace(text, whole, "${year}-${month}-${day}")
+    if _DIRECTIVES["%y"] in pattern:
+        reordered = F.regexp_replace(text, whole, "${shortYear}-${month}-${day}")
+        reordered = F.concat(F.when(reordered < "69", "20").otherwise("19"), reordered)
+    else:
+        reordered = F.regexp_replace(text, whole, "${year}-${month}-${day}")
     return F.when(F.rlike(text, F.lit(whole)), F.try_to_date(reordered, layout))

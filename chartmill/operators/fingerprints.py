@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chartmill.operators.documents import usable
 from chartmill.operators.sections import printed_sections
-from chartmill.rules import SourceProfiles
+from chartmill.rules import RuleSet, SourceProfiles
 
 # The three duplicate rules in the order in which they are tested, and the reason that each one gives.
 BY_CONTENT, BY_DOCUMENT_ID, BY_SECTION = range(3)
@@ -39,6 +39,12 @@ class DedupPolicy:
         if unknown:
             raise ValueError(f"Unknown section key fields: {', '.join(sorted(unknown))}")
 
+    @classmethod
+    def from_rules(cls, rules: RuleSet) -> DedupPolicy:
+        """The policy in the rules' ``load_settings``, with the defaults for whatever they leave open."""
+        stated = {name: value for name, value in rules.settings.get("duplicates", {}).items() if value is not None}
+        return cls(**stated | {"section_fields": tuple(stated.get("section_fields", cls.section_fields))})
+
     @property
     def rules(self) -> list[int]:
         """The codes of the rules that are switched on."""

@@ -40,25 +40,29 @@ def map_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Clean the lines and replace ``medicine`` by its generic name. Adds ``match_method``.
 
     The method is ``alias`` for an exact brand, ``contains`` for the first brand in rule order that occurs anywhere
-    in the name, even inside a word, and ``passthrough`` for a name that stays as printed.
+    in the name, even inside a word, and ``passthrough`` for a name that stays as printed. Each distinct name is
+    resolved once, by looking up those of its substrings that have the length of some brand, so the cost doesn't grow
+    with the number of brands. ``lines`` is read twice.
     """
-    brands = constant_array(rules.generic_names)
-    generic_names = F.map_from_arrays(brands, constant_array(rules.generic_names.values()))
-    first_inside = F.get(F.filter(brands, lambda brand: F.contains("medicine_key", brand)), 0)
-    contained = F.when(F.isnull("exact_generic"), F.try_element_at(generic_names, first_inside))
-    method = (
-        F.when(F.isnotnull("exact_generic"), "alias")
-        .when(F.isnotnull("_contained_generic"), "contains")
-        .otherwise("passthrough")
-    )
-    generic = F.coalesce("exact_generic", "_contained_generic", "medication_medicine")
-    return (
-        clean_medicine_names(lines)
-        .join(rules.medicine_lookup, "medicine_key", "left")
-        .withColumn("_contained_generic", contained)
-        .withColumns({"medicine": generic, "match_method": method})
-        .drop("exact_generic", "_contained_generic")
+    cleaned, key = clean_medicine_names(lines), F.col("medicine_key")
+    substrings = F.expr("transform(sequence(1, length(medicine_key) - size + 1), at -> substr(medicine_key, at, size))")
+    is_whole = F.col("brand") == key
+    matches = (
+        cleaned.select(key)
+        .distinct()
+        .withColumn("size", F.explode(constant_array(rules.brand_lengths, "int")))
+        .where(F.col("size") <= F.length(key))
+        .select(key, F.explode(F.array_distinct(substrings)).alias("brand"))
+        .join(rules.medicine_lookup, "brand")
+        .groupBy(key)
+        .agg(
+            F.min_by("generic", F.struct(~is_whole, "ordinal")).alias("_generic"),
+            F.when(F.bool_or(is_whole), "alias").otherwise("contains").alias("_method"),
+        )
     )
+    generic, method = F.coalesce("_generic", "medication_medicine"), F.coalesce("_method", F.lit("passthrough"))
+    mapped = cleaned.join(matches, "medicine_key", "left")
+    return mapped.withColumns({"medicine": generic, "match_method": method}).drop("_generic", "_method")
 
 
 def standardise_medications(lines: DataFrame, rules: RuleSet, order: Sequence[str]) -> DataFrame:

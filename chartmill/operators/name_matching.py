@@ -12,7 +12,6 @@ from chartmill.rules import RuleSet
 from chartmill.rules.ruleset import rule_key
 
 UNMAPPED = "UNMAPPED"
-FUZZY_THRESHOLD = 0.82
 
 
 def match_names_exactly(lines: DataFrame, rules: RuleSet, name: str = "test_name") -> DataFrame:
@@ -34,12 +33,12 @@ def count_unmatched_names(lines: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def resolve_names(
-    lines: DataFrame, rules: RuleSet, name: str = "test_name", threshold: float = FUZZY_THRESHOLD
+    lines: DataFrame, rules: RuleSet, name: str = "test_name", threshold: float | None = None
 ) -> DataFrame:
     """:func:`match_names_exactly`, then give each unknown name the most similar test. Adds a confidence too.
 
-    From ``threshold`` up the method is ``fuzzy``; below it the test is ``UNMAPPED`` and the method ``unmapped``.
-    Only unknown keys are sent to Python, and nothing is shuffled, so this also works on streams.
+    From ``threshold`` up, by default that of the rules, the method is ``fuzzy``; below it the test is ``UNMAPPED`` and
+    the method ``unmapped``. Only unknown keys are sent to Python, and nothing is shuffled, so this works on streams.
     """
     matched = match_names_exactly(lines, rules, name)
     test, method = F.col("test_name_canonical"), F.col("normalization_method")
@@ -52,7 +51,7 @@ def resolve_names(
         )
 
     closest = closest_candidate(F.when(~known, F.col("name_key")), [rule_key(candidate) for candidate in candidates])
-    close_enough = F.col("_closest.score") >= threshold
+    close_enough = F.col("_closest.score") >= (rules.fuzzy_threshold if threshold is None else threshold)
     closest_test = F.get(constant_array(candidates), "_closest.index")
     resolved = {
         "test_name_canonical": F.when(known, test).when(close_enough, closest_test).otherwise(UNMAPPED),

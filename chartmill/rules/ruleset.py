@@ -1,4 +1,4 @@
-"""The four rule tables, checked for size and prepared as lookups with one row per key."""
+"""The rule tables, checked for size and prepared as lookups with one row per key."""
 
 from __future__ import annotations
 
@@ -9,13 +9,17 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.cluster.storage import Location
+from chartmill.functions.text import match_key
 from chartmill.rules.profiles import SETTING_GROUPS, SourceProfiles
 
 MAX_RULE_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 * 2**20
+FUZZY_THRESHOLD = 0.82
+LOAD_SETTINGS = "load_settings"
 
 RULE_SCHEMAS = {
     "source_profiles": "source_system string, parent_profile string, "
@@ -25,6 +29,8 @@ RULE_SCHEMAS = {
     "low double, high double, outlier_low double, outlier_high double",
     "term_aliases": "ordinal bigint, kind string, spelling string, target_name string",
     "unit_conversions": "ordinal bigint, from_unit string, to_unit string, factor double",
+    LOAD_SETTINGS: "fuzzy_threshold double, duplicates struct<"
+    "file_content: boolean, document_id: boolean, sections: boolean, section_fields: array<string>>",
 }
 BOUNDS = ("low", "high", "outlier_low", "outlier_high")
 
@@ -37,11 +43,11 @@ def rule_key(text: str) -> str:
 class RuleSet:
     """One consistent reading of the rules. Each table is read when first needed, and only once.
 
-    Rules are edited by hand and don't grow with the data. A table of more than ``MAX_RULE_ROWS`` rows is refused.
-    Lookups are broadcast up to ``MAX_BROADCAST_BYTES`` and left to an ordinary join beyond that.
+    Lookups are broadcast up to ``MAX_BROADCAST_BYTES`` and left to an ordinary join beyond that. There may be any
+    number of aliases. The other tables become columns and constants of plans, and are refused above ``MAX_RULE_ROWS``.
     """
 
-    def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame]):
+    def __init__(self, spark: SparkSession, read_table: Callable[[str], DataFrame | None]):
         self.spark = spark
         self.table = read_table
 
@@ -49,16 +55,34 @@ class RuleSet:
     def from_folder(cls, spark: SparkSession, folder: str, file_format: str = "parquet") -> RuleSet:
         """Read ``<folder>/<table>.<file_format>``; use ``json`` (one object per line) for rules kept as text."""
 
-        def read_table(name: str) -> DataFrame:
-            reader = spark.read.schema(RULE_SCHEMAS[name]).option("mode", "FAILFAST")
-            return reader.load(f"{folder}/{name}.{file_format}", format=file_format)
+        def read_table(name: str) -> DataFrame | None:
+            path = f"{folder}/{name}.{file_format}"
+            if name == LOAD_SETTINGS and not Location(spark, path).exists():
+                return None
+            return spark.read.schema(RULE_SCHEMAS[name]).option("mode", "FAILFAST").load(path, format=file_format)
 
         return cls(spark, read_table)
 
     @classmethod
     def from_tables(cls, **tables: DataFrame) -> RuleSet:
         """Use DataFrames, given under the names in ``RULE_SCHEMAS``. Tables that a job doesn't need may be absent."""
-        return cls(next(iter(tables.values())).sparkSession, tables.__getitem__)
+        return cls(next(iter(tables.values())).sparkSession, {LOAD_SETTINGS: None, **tables}.__getitem__)
+
+    @cached_property
+    def settings(self) -> dict[str, Any]:
+        """The values that the one row of the optional table ``load_settings`` states."""
+        rows = [] if self.table(LOAD_SETTINGS) is None else self._rows(LOAD_SETTINGS)
+        if len(rows) > 1:
+            raise ValueError(f"The rule table {LOAD_SETTINGS} has more than one row.")
+        return {name: value for row in rows for name, value in row.items() if value is not None}
+
+    @property
+    def fuzzy_threshold(self) -> float:
+        """The similarity, from 0 to 1, from which an unknown name is given its closest test."""
+        threshold = self.settings.get("fuzzy_threshold", FUZZY_THRESHOLD)
+        if not 0 <= threshold <= 1:
+            raise ValueError(f"The fuzzy threshold must be between 0 and 1, not {threshold}.")
+        return threshold
 
     @cached_property
     def profiles(self) -> SourceProfiles:
@@ -73,20 +97,22 @@ class RuleSet:
     def test_names(self) -> list[str]:
         return [test["test_name"] for test in self.tests]
 
-    @property
+    @cached_property
     def fuzzy_candidates(self) -> list[str]:
         """What a misread name may resolve to: the catalogue, then any other alias targets alphabetically."""
-        others = {target for _, target in self._aliases("test")}.difference(self.test_names)
-        return self.test_names + sorted(others)
+        targets = _bounded_rows(self._aliases("test").select("target_name").distinct(), "aliased tests")
+        return self.test_names + sorted({row["target_name"] for row in targets}.difference(self.test_names))
 
     @cached_property
     def name_lookup(self) -> DataFrame:
         """Known test names by key. An alias beats the catalogue; the last alias and the first test win clashes."""
-        known = {rule_key(name): (name, "canonical") for name in reversed(self.test_names)}
-        known |= {rule_key(spelling): (target, "alias") for spelling, target in self._aliases("test")}
-        known[""] = (None, "empty")
-        rows = [(key, *match) for key, match in known.items()]
-        return self._lookup(rows, ["name_key", "test_name_canonical", "normalization_method"])
+        known = {rule_key(name): (name, "canonical") for name in reversed(self.test_names)} | {"": (None, "empty")}
+        columns = ["name_key", "test_name_canonical", "normalization_method"]
+        catalogue = self.spark.createDataFrame(_as_table([(key, *match) for key, match in known.items()], columns))
+        aliases = self._aliases("test").select(match_key("spelling"), "target_name", F.lit("alias"), "ordinal")
+        names = aliases.toDF(*columns, "ordinal").where("name_key != ''").unionByName(catalogue, True)
+        best = (F.max_by(name, F.struct("ordinal")).alias(name) for name in columns[1:])
+        return self._alias_lookup(names, F.col("name_key"), *best)
 
     @cached_property
     def catalogue_lookup(self) -> DataFrame:
@@ -97,7 +123,8 @@ class RuleSet:
     @cached_property
     def unit_lookup(self) -> DataFrame:
         """Units by spelling, exactly as written; the last alias wins. An empty target means "no unit"."""
-        return self._lookup(dict(self._aliases("unit")).items(), ["unit_spelling", "aliased_unit"])
+        unit = F.max_by("target_name", "ordinal").alias("aliased_unit")
+        return self._alias_lookup(self._aliases("unit"), F.col("spelling").alias("unit_spelling"), unit)
 
     @cached_property
     def exact_factor_lookup(self) -> DataFrame:
@@ -110,25 +137,38 @@ class RuleSet:
         return self._factors(rule_key, ["loose_from", "loose_to"], "loose_factor")
 
     @cached_property
-    def generic_names(self) -> dict[str, str]:
-        """Generic medicine names by brand key. A repeated brand keeps its first place and its last target."""
-        brands = ((rule_key(spelling), target) for spelling, target in self._aliases("medicine"))
-        return {key: target for key, target in brands if key}
+    def medicine_lookup(self) -> DataFrame:
+        """``generic`` names by ``brand`` key. A repeated brand keeps its first ``ordinal`` and its last target."""
+        values = F.max_by("target_name", "ordinal").alias("generic"), F.min("ordinal").alias("ordinal")
+        return self._alias_lookup(self._brands, F.col("brand"), *values)
 
     @cached_property
-    def medicine_lookup(self) -> DataFrame:
-        return self._lookup(self.generic_names.items(), ["medicine_key", "exact_generic"])
+    def brand_lengths(self) -> list[int]:
+        return sorted(length for (length,) in self._brands.select(F.length("brand")).distinct().collect())
+
+    @property
+    def _brands(self) -> DataFrame:
+        return self._aliases("medicine").withColumn("brand", match_key("spelling")).where("brand != ''")
 
     @cached_property
-    def _alias_rows(self) -> list[dict[str, Any]]:
-        return sorted(self._rows("term_aliases"), key=itemgetter("ordinal"))
+    def _few_aliases(self) -> DataFrame | None:
+        """The aliases as a local table, if they are few enough to broadcast."""
+        first = self.table("term_aliases").limit(MAX_RULE_ROWS + 1).toArrow()
+        is_small = first.num_rows <= MAX_RULE_ROWS and first.nbytes <= MAX_BROADCAST_BYTES
+        return self.spark.createDataFrame(first).coalesce(1) if is_small else None
 
     @cached_property
     def _conversion_rows(self) -> list[dict[str, Any]]:
         return sorted(self._rows("unit_conversions"), key=itemgetter("ordinal"))
 
-    def _aliases(self, kind: str) -> list[tuple[str, str]]:
-        return [(alias["spelling"], alias["target_name"]) for alias in self._alias_rows if alias["kind"] == kind]
+    def _aliases(self, kind: str) -> DataFrame:
+        aliases = self.table("term_aliases") if self._few_aliases is None else self._few_aliases
+        return aliases.where(F.col("kind") == kind)
+
+    def _alias_lookup(self, rows: DataFrame, key: Column, *values: Column) -> DataFrame:
+        if self._few_aliases is None:
+            return rows.groupBy(key).agg(*values)
+        return F.broadcast(rows.coalesce(1).groupBy(key).agg(*values))
 
     def _factors(self, source_key: Callable[[str], str], unit_columns: list[str], factor_column: str) -> DataFrame:
         factors: dict[tuple[str, str], float] = {}
@@ -137,13 +177,21 @@ class RuleSet:
         return self._lookup([(*units, factor) for units, factor in factors.items()], unit_columns, [factor_column])
 
     def _rows(self, name: str) -> list[dict[str, Any]]:
-        rows = self.table(name).limit(MAX_RULE_ROWS + 1).collect()
-        if len(rows) > MAX_RULE_ROWS:
-            raise ValueError(f"The rule table {name} has more than {MAX_RULE_ROWS} rows.")
-        return [row.asDict(recursive=True) for row in rows]
-
-    def _lookup(self, rows: Iterable[tuple], texts: Sequence[str], numbers: Sequence[str] = ()) -> DataFrame:
-        schema = pa.schema([(name, pa.string()) for name in texts] + [(name, pa.float64()) for name in numbers])
-        table = pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)
+        return _bounded_rows(self.table(name), name)
+
+    def _lookup(self, rows: Iterable[tuple], texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
+        table = _as_table(rows, texts, numbers)
         lookup = self.spark.createDataFrame(table)
         return F.broadcast(lookup) if table.nbytes <= MAX_BROADCAST_BYTES else lookup
+
+
+def _bounded_rows(table: DataFrame, name: str) -> list[dict[str, Any]]:
+    rows = table.limit(MAX_RULE_ROWS + 1).collect()
+    if len(rows) > MAX_RULE_ROWS:
+        raise ValueError(f"The table of {name} has more than {MAX_RULE_ROWS} rows.")
+    return [row.asDict(recursive=True) for row in rows]
+
+
+def _as_table(rows: Iterable[tuple], texts: Sequence[str], numbers: Sequence[str] = ()) -> pa.Table:
+    schema = pa.schema([(name, pa.string()) for name in texts] + [(name, pa.float64()) for name in numbers])
+    return pa.Table.from_pylist([dict(zip(schema.names, row, strict=True)) for row in rows], schema)

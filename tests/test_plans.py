@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from chartmill import RuleSet
 from chartmill.queries import audit, curation, discharge, documents, lab_lines, operations, quality, table_updates
 
 PYTHON_STEPS = "ArrowEvalPython|BatchEvalPython|InArrow|InPandas"
@@ -50,9 +51,8 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(plan_of, job):
         (lab_lines.classify_results, 1, 0),
         (lab_lines.standardise_lab_items, 1, 1),
         (curation.remap_unmapped_results, 1, 0),
-        (curation.frequent_unmatched_names, 0, 0),
+        (curation.frequent_unmatched_names, 0, 2),
         (discharge.standardise_dates, 0, 0),
-        (discharge.map_medicines, 0, 0),
         (table_updates.first_result_per_test, 0, 1),
     ],
 )
@@ -76,6 +76,16 @@ def test_reports_leave_the_raw_documents_unread(plan_of, job):
     assert not re.search("raw_text|raw_json", plan_of(job))
 
 
+def test_sketching_names_keeps_the_parallelism_of_the_scan(plan_of):
+    assert "Coalesce" not in plan_of(curation.frequent_unmatched_names).partition("FileScan")[0]
+
+
+def test_brands_are_joined_per_distinct_name_and_stay_out_of_the_plan(spark, generated_dir, plan_of):
+    plan = plan_of(discharge.map_medicines)
+    assert not re.search(PYTHON_STEPS, plan)
+    assert not any(row["generic"] in plan for row in RuleSet.from_folder(spark, generated_dir).medicine_lookup.collect())
+
+
 def test_a_document_lookup_reaches_every_scan(plan_of):
     pushed = re.findall(r"PushedFilters: \[(.*?)\], ReadSchema", plan_of(audit.inspect_document, document_id="D-1"))
     assert pushed and all("EqualTo(document_id,D-1)" in filters for filters in pushed)

@@ -1,9 +1,11 @@
 import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
 
 from chartmill import DedupPolicy, RuleSet
+from chartmill.functions.dates import date_by_formats
 from chartmill.operators.labs import interpret_lines
 from chartmill.operators.medicines import map_medicines
 from chartmill.operators.name_matching import resolve_names
@@ -38,7 +40,7 @@ def test_rules_can_be_kept_as_json_lines(spark, rules, tmp_path):
     as_text = RuleSet.from_folder(spark, str(tmp_path), "json")
     assert as_text.profiles == rules.profiles
     assert as_text.tests == rules.tests
-    assert as_text.generic_names == rules.generic_names
+    assert sorted(tuples_of(as_text.medicine_lookup)) == sorted(tuples_of(rules.medicine_lookup))
 
 
 def test_without_rules_names_stay_unmapped_and_brands_pass_through(spark, tmp_path):
@@ -56,6 +58,33 @@ def test_an_oversized_rule_table_is_refused(rules, monkeypatch):
         len(RuleSet.from_tables(test_catalogue=rules.table("test_catalogue")).tests)
 
 
+def test_aliases_too_many_to_collect_give_the_same_lookups(rules, monkeypatch):
+    lookups = ("name_lookup", "unit_lookup", "medicine_lookup")
+    usual = [sorted(tuples_of(getattr(rules, name))) for name in lookups]
+    monkeypatch.setattr(ruleset, "MAX_RULE_ROWS", len(rules.tests) + 2)
+    many = RuleSet(rules.spark, rules.table)
+    assert many.table("term_aliases").count() > ruleset.MAX_RULE_ROWS
+    assert [sorted(tuples_of(getattr(many, name))) for name in lookups] == usual
+    assert many.fuzzy_candidates == rules.fuzzy_candidates
+
+
+@pytest.mark.parametrize(
+    ("date_format", "text"),
+    [
+        ("%d/%m/%y", "3/2/68"),
+        ("%y-%b-%d", "69-feb-03"),
+        ("%Y-%m-%dT%H:%M:%S.%f%z", "2026-02-03T23:59:01.5+05:30"),
+        ("%A, %B %d %Y %I:%M %p", "Tuesday, February 3 2026 9:05 PM"),
+    ],
+)
+def test_date_formats_may_have_short_years_and_times(spark, date_format, text):
+    texts = frame_of(spark, "text string", [(text,), (f"{text}x",)])
+    dates = tuples_of(texts.select(date_by_formats(texts["text"], [date_format]).alias("date")))
+    assert dates == [(datetime.strptime(text, date_format).date(),), (None,)]
+    with pytest.raises(ValueError, match="%j"):
+        date_by_formats(texts["text"], [f"{date_format} %j"])
+
+
 def test_tests_that_would_share_a_wide_column_are_numbered():
     tests = ["RDW-CV", "rdw cv", "RDW CV Result", "Claim No", "Fe²⁺"]
     assert column_stems(tests) == ["RDW_CV", "rdw_cv_2", "RDW_CV_Result_2", "Claim_No_2", "Fe²_"]
@@ -72,3 +101,4 @@ def test_the_example_rules_standardise_a_line(spark):
     line = resolve_names(frame_of(spark, schema, [("PLATELETS", "1.90", "lakhs/cumm")]), example)
     assert tuples_of(interpret_lines(line, example), "result_value", "test_analytics") == [(190000, "Within Range")]
     assert example.profiles.resolved["LAKESIDE-US"]["test_fields.test_name"] == "analyte"
+    assert DedupPolicy.from_rules(example) == DedupPolicy()
