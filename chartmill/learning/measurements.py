@@ -15,17 +15,24 @@ from chartmill.operators.units import canonicalise_units
 from chartmill.rules import RuleSet
 
 MEASUREMENT = ("raw_result", "raw_unit", "raw_range")
+_DRAWS = 2**40
 
 
-def infer_test_from_measurement(lines: DataFrame, rules: RuleSet, labels_before: datetime) -> DataFrame:
+def infer_test_from_measurement(
+    lines: DataFrame, rules: RuleSet, labels_before: datetime, max_training_lines: int = 2_000_000
+) -> DataFrame:
     """For each line with an empty or unmatched name: a ``predicted_test`` from its result, unit and range alone.
 
     The examples are the lines extracted before ``labels_before``, by their ``reviewed_test`` or else their matched
     name, and the catalogue's own units and ranges. ``held_out`` marks the later lines, whose labels are never read.
+    Of more than ``max_training_lines`` earlier lines, about that many are drawn by a hash of their id.
     """
+    share = max_training_lines / max(lines.where(F.col("extracted_at") < labels_before).count(), 1)
+    is_drawn = F.pmod(F.xxhash64("item_id"), F.lit(_DRAWS)) < share * _DRAWS
     matched = match_names_exactly(lines, rules).withColumn("held_out", F.col("extracted_at") >= labels_before)
     answer = F.coalesce("reviewed_test", "test_name_canonical").alias("answer")
-    seen = matched.where(~F.col("held_out")).select("item_id", *MEASUREMENT, answer).where(F.isnotnull("answer"))
+    drawn = matched.where(~F.col("held_out") & is_drawn)
+    seen = drawn.select("item_id", *MEASUREMENT, answer).where(F.isnotnull("answer"))
     typical = rules.catalogue_lookup.select(
         ((F.col("low") + F.col("high")) / 2).cast("string").alias("raw_result"),
         F.col("canonical_unit").alias("raw_unit"),

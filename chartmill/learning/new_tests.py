@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import stage
 from chartmill.cluster.skew import skew_join
-from chartmill.functions.text import non_empty, strip
+from chartmill.functions.text import match_key, non_empty, strip
 from chartmill.learning.aliases import NO_TEST, name_tokens, train_name_classifier
 from chartmill.operators.measurements import detect_composites, names_a_result, standardise_ranges, standardise_results
 from chartmill.operators.name_groups import group_similar_names
@@ -21,23 +21,38 @@ MIN_DOCUMENTS = 3
 SURE_SUGGESTION = 0.9
 # Values further than this many interquartile ranges outside the quartiles are proposed as implausible.
 OUTLIER_FENCE = 3.0
+# An ending of this many letters that this many differently beginning names share is one that tests are named with.
+ENDING_LETTERS = 3
+NAMES_PER_ENDING = 4
+
+NEW_TEST, KNOWN_TEST, PAGE_FURNITURE = "new_test", "known_test", "page_furniture"
 
 
 def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
     """One row per proposed test and ``spelling``, ready to become a catalogue row and its aliases.
 
-    Unmatched names, other than the headings of panels, are grouped with their misreadings. A group is dropped if
-    most of its lines belong to a known test after all, by fuzzy match or by what the labels teach, or if fewer than
+    These are the groups that :func:`judge_unknown_names` takes for a new test.
+    """
+    return judge_unknown_names(lines, rules, min_documents).where(F.col("verdict") == NEW_TEST).drop("verdict")
+
+
+def judge_unknown_names(lines: DataFrame, rules: RuleSet, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
+    """One row per group of unknown names and ``spelling``, with a draft catalogue entry and a ``verdict``.
+
+    Unmatched names, other than the headings of panels, are grouped with their misreadings. A group is left out if
+    most of its lines match a known test after all, by similarity or by what the labels teach, or if fewer than
     ``min_documents`` documents have it. The rest get their most common name, unit and printed range, and outlier
-    bounds from their values.
+    bounds from their values. ``unit_share`` and ``range_share`` say how far the lines agree, ``is_consistent``
+    whether most agree on the unit, and ``possible_synonym_of`` names a known test with the same unit and range.
 
-    ``unit_share`` and ``range_share`` say how far the lines agree. ``is_consistent`` is true if most agree on the
-    unit; page furniture such as "Remarks" borrows units from its neighbours and does not. ``possible_synonym_of``
-    names a known test with the very same unit and range.
+    The verdict is ``known_test`` if the group's own labels mostly say so, or if its name is a shortened or misread
+    form of that synonym's. It is ``page_furniture``, such as a caption that slipped into the name column, if the
+    lines neither agree on a unit nor end their name the way that tests do. Otherwise it is ``new_test``.
     """
-    printed = ("item_id", "document_id", _tidy_name().alias("test_name"), "raw_result", "raw_unit", "raw_range")
+    carried = ("name_key", "item_id", "document_id", "reviewed_test")
+    printed = (_tidy_name().alias("test_name"), "raw_result", "raw_unit", "raw_range")
     is_heading = F.col("is_packed") | names_a_result("raw_result")
-    unknown = detect_composites(unmatched_lines(lines, rules)).where(~is_heading).select("name_key", *printed)
+    unknown = detect_composites(unmatched_lines(lines, rules)).where(~is_heading).select(*carried, *printed)
     bounds = ("range_low", "range_high")
     evidence = (
         unknown.distinct()
@@ -45,7 +60,7 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
         .transform(standardise_ranges)
         .transform(canonicalise_units, rules)
         .select(
-            *("name_key", "item_id", "document_id", "test_name", "parse_status", "result_value"),
+            *(*carried, "test_name", "parse_status", "result_value"),
             F.coalesce("source_unit", F.lit("")).alias("unit"),
             F.when(F.isnotnull(F.coalesce(*bounds)), F.struct(*bounds)).alias("range"),
         )
@@ -53,10 +68,8 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
     evidence = stage(evidence, "evidence").frame
     spellings = stage(_novel_spellings(evidence, lines, rules), "spellings").frame
     proposals = _describe(skew_join(evidence, spellings.drop("n"), ["name_key"], ["item_id"]))
-    measure = ["canonical_unit", "low", "high"]
-    known = rules.catalogue_lookup.groupBy(*measure).agg(F.min("test_name_canonical").alias("possible_synonym_of"))
-    supported = proposals.where(F.col("documents") >= min_documents).join(known, measure, "left")
-    supported = stage(supported.select(*proposals.columns, "possible_synonym_of"), "proposals").frame
+    supported = stage(proposals.where(F.col("documents") >= min_documents), "drafts").frame
+    supported = stage(_with_verdicts(supported, rules), "proposals").frame
     return skew_join(spellings, supported, ["group_key"], ["name_key"]).select(
         *(name for name in supported.columns if name != "group_key"),
         F.col("name_key").alias("spelling"),
@@ -64,6 +77,28 @@ def propose_new_tests(lines: DataFrame, rules: RuleSet, min_documents: int = MIN
     )
 
 
+def _with_verdicts(drafts: DataFrame, rules: RuleSet) -> DataFrame:
+    key, measure = match_key("test_name"), ["canonical_unit", "low", "high"]
+    catalogue = rules.catalogue_lookup.withColumnRenamed("test_name_canonical", "test_name")
+    synonyms = catalogue.groupBy(*measure).agg(
+        F.min("test_name").alias("possible_synonym_of"), F.collect_list(key).alias("synonym_keys")
+    )
+    ending = F.right(key, F.lit(ENDING_LETTERS)).alias("ending")
+    names = drafts.select("test_name").union(catalogue.select("test_name"))
+    endings = names.groupBy(ending).agg(F.countDistinct(F.left(key, F.lit(1))).alias("names"))
+
+    def resembles(known: Column) -> Column:
+        return known.contains(key) | (2 * F.levenshtein(key, known) <= F.greatest(F.length(key), F.length(known)))
+
+    verdict = (
+        F.when((F.col("label_lead") > 0) | F.exists("synonym_keys", resembles), KNOWN_TEST)
+        .when(F.col("is_consistent") | (F.col("names") >= NAMES_PER_ENDING), NEW_TEST)
+        .otherwise(PAGE_FURNITURE)
+    )
+    compared = drafts.select("*", ending).join(endings, "ending").join(synonyms, measure, "left")
+    return compared.select(*drafts.drop("label_lead").columns, "possible_synonym_of", verdict.alias("verdict"))
+
+
 def _tidy_name() -> Column:
     """Some labs print everything in capitals or in small letters. Short names are left alone as abbreviations."""
     name = strip("test_name")
@@ -90,6 +125,7 @@ def _describe(lines: DataFrame) -> DataFrame:
         F.count("*").alias("lab_lines"),
         F.countDistinct(non_empty("document_id")).alias("documents"),
         F.count_if(F.col("parse_status") == "qualitative").alias("worded_lines"),
+        (F.count("reviewed_test") - 2 * F.count_if(F.col("reviewed_test") == NO_TEST)).alias("label_lead"),
     )
     quartiles = lines.groupBy(*group_and_unit).agg(F.percentile_approx("result_value", [0.25, 0.75]).alias("quartiles"))
     lower, upper = F.col("quartiles")[0], F.col("quartiles")[1]
@@ -118,5 +154,6 @@ def _describe(lines: DataFrame) -> DataFrame:
             (F.col("unit_rows") / F.col("lab_lines")).alias("unit_share"),
             (F.coalesce("range_rows", F.lit(0)) / F.col("unit_rows")).alias("range_share"),
             (F.col("unit_rows") * 2 > F.col("lab_lines")).alias("is_consistent"),
+            "label_lead",
         )
     )

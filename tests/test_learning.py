@@ -1,13 +1,14 @@
 """The learned suggestions are accurate on labels that they never saw, and cannot see them."""
 
 from operator import itemgetter
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from chartmill import RuleSet
 from chartmill.learning import aliases, measurements
-from chartmill.learning.new_tests import propose_new_tests
+from chartmill.learning.new_tests import judge_unknown_names, propose_new_tests
 from chartmill.queries import curation
 from chartmill.sources.tables import read_table
 from tests.compare import Tables, assert_same_rows, frame_of, rows_of, tuples_of
@@ -113,6 +114,22 @@ def test_a_test_that_is_taken_out_of_the_catalogue_is_proposed_again(spark, gene
     assert len(best) > 1 and sum(row["spelling_lines"] for row in best) == best[0]["lab_lines"]
 
 
+def test_withheld_labels_rarely_give_a_proposal_to_a_known_test_and_furniture_is_set_apart(spark, generated_dir):
+    larger_dir = str(Path(generated_dir).with_name("sf0.1"))
+    lines, is_early = read_table(spark, larger_dir, "lab_items"), F.col("extracted_at") < CUT_OFF
+    early_labels = lines.withColumn("reviewed_test", F.when(is_early, F.col("reviewed_test")))
+    verdicts = judge_unknown_names(early_labels, RuleSet.from_folder(spark, larger_dir))
+    judged = {row["spelling"]: row for row in rows_of(verdicts)}
+    proposed = {spelling: row["test_name"] for spelling, row in judged.items() if row["verdict"] == "new_test"}
+
+    withheld = tuples_of(lines.where(~is_early & F.isnotnull("reviewed_test")), "test_name", "reviewed_test")
+    labelled = groups((line for line in withheld if key_of(line[0]) in proposed), lambda line: proposed[key_of(line[0])])
+    known = [name for name, own in labelled.items() if 2 * sum(label != "NONE" for _, label in own) > len(own)]
+    assert len(labelled) >= 100 and len(known) <= 0.05 * len(labelled), known
+    assert "rixtuv factor" in proposed and "qc" not in proposed
+    assert {judged[name]["verdict"] for name in ("remarks", "sample received", "end of sheet")} == {"page_furniture"}
+
+
 def test_misread_packed_and_rare_names_are_not_proposed(spark, rules):
     printed = [
         *[("Zinc Quotient", value, "g/dl", "1-3") for value in ("1", "2", "3")],
