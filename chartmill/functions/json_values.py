@@ -9,6 +9,23 @@ from pyspark.sql import functions as F
 
 # The type that any object, and nothing else, can be read as.
 ANY_OBJECT = "struct<>"
+# Variants are built and printed by recursion, and hold 128 MB, which a text of a quarter of that can fill.
+MAX_DEPTH = 2_000
+SAFE_BYTES = 32 * 2**20
+
+_UNLIMITED = 2**31 - 1
+_NEXT_STRING = r'\G([^"]*+)"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+
+
+def parse_large_json(text: Column) -> Column:
+    """Like ``try_parse_json``, without its limits on the length of strings and numbers, and to ``MAX_DEPTH``."""
+    return _read_strictly(F.concat(F.lit('{"value":'), text, F.lit("}")), "value variant", MAX_DEPTH)["value"]
+
+
+def exceeds_limits(text: Column) -> Column:
+    """Whether a text that :func:`parse_large_json` can't read is one valid JSON value all the same."""
+    is_valid = _is_one_value(F.regexp_replace(text, _NEXT_STRING, '$1""'), _UNLIMITED)
+    return is_valid & ((F.octet_length(text) > SAFE_BYTES) | ~_is_one_value(text, MAX_DEPTH))
 
 
 def member(value: Column | str, *steps: str | int, as_type: str = "string") -> Column:
@@ -35,3 +52,14 @@ def struct_type(texts: Iterable[str] = (), /, **others: str) -> str:
 def whole_number(value: Column) -> Column:
     """A variant as an int if it is a whole JSON number. A plain cast would also accept ``"3"``, 3.5 and true."""
     return F.to_json(value).try_cast("int")
+
+
+def _is_one_value(text: Column, depth: int) -> Column:
+    """Only one whole value fits both as a member and as a list's content. Both are skipped, not built, on reading."""
+    both_ways = F.concat(F.lit('[{"member":'), text, F.lit('},{"list":['), text, F.lit(']},{"last":true}]'))
+    return F.get(_read_strictly(both_ways, "array<struct<last: boolean>>", depth), 2)["last"].eqNullSafe(True)
+
+
+def _read_strictly(text: Column, schema: str, depth: int) -> Column:
+    limits = {"maxStringLen": str(_UNLIMITED), "maxNumLen": str(_UNLIMITED), "maxNestingDepth": str(depth)}
+    return F.from_json(text, schema, {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **limits})

@@ -6,14 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.arrays import let
-from chartmill.functions.json_values import ANY_OBJECT, member
+from chartmill.functions.json_values import ANY_OBJECT, exceeds_limits, member, parse_large_json
 from chartmill.functions.reuse import built_once
 from chartmill.functions.text import non_empty, or_empty, unix_newlines
 from chartmill.rules.profiles import DEFAULT_PROFILE, SourceProfiles
 
+UNREADABLE_FILE = "unreadable_file"
 INVALID_ENCODING = "invalid_encoding"
 MALFORMED_JSON = "malformed_json"
 ROOT_NOT_OBJECT = "root_not_object"
+# A valid object that Spark can't hold: too deep, too large, or with a member name of over 50,000 characters.
+JSON_BEYOND_LIMITS = "json_beyond_limits"
 
 JSON_SUFFIX = ".json"
 ENVELOPE_COLUMNS = ("trace_id", "correlation_id", "document_id", "status_code")
@@ -38,15 +41,22 @@ def validate_documents(files: DataFrame) -> DataFrame:
     )
     # Spark's parser ignores text after the first value. Parsing [<text>,"<hash of text>"] closes that gap: no text
     # contains its own hash, so the hash is the second element exactly when the text is one whole value.
-    sealed = F.try_parse_json(F.concat(F.lit("["), "file_text", F.lit(',"'), "content_hash", F.lit('"]')))
+    sealed = F.concat(F.lit("["), "file_text", F.lit(',"'), "content_hash", F.lit('"]'))
+    why_unparsed = (
+        F.when(~exceeds_limits(F.col("file_text")), MALFORMED_JSON)
+        .when(F.col("file_text").rlike(r"\A\s*\{"), JSON_BEYOND_LIMITS)
+        .otherwise(ROOT_NOT_OBJECT)
+    )
     reason = (
-        F.when(~F.is_valid_utf8("file_text"), INVALID_ENCODING)
-        .when(~member("payload", 1).eqNullSafe(F.col("content_hash")), MALFORMED_JSON)
+        F.when(F.isnull("file_text"), UNREADABLE_FILE)
+        .when(~F.is_valid_utf8("file_text"), INVALID_ENCODING)
+        .when(~member("payload", 1).eqNullSafe(F.col("content_hash")), why_unparsed)
         .when(F.isnull(member("payload", 0, as_type=ANY_OBJECT)), ROOT_NOT_OBJECT)
     )
+    parsed = F.coalesce(F.try_parse_json(sealed), parse_large_json(sealed))
     return (
         # Filters are not pushed through a generator, so later conditions reuse this parse instead of repeating it.
-        hashed.withColumn("payload", F.explode(F.array(sealed)))
+        hashed.withColumn("payload", F.explode(F.array(parsed)))
         .withColumn("reason", reason)
         .withColumn("payload", F.when(F.isnull("reason"), F.col("payload")))
     )
