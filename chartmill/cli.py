@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from datetime import datetime, timezone
+from types import UnionType
+from typing import Any, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy
+from chartmill.cluster.scratch import scratch_path
+from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.plans import maintenance
 from chartmill.plans.ingest import ingest_folder
 from chartmill.queries import all_jobs
@@ -18,10 +23,9 @@ from chartmill.rules import RuleSet
 from chartmill.session import build_session
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, MEDICATIONS, RUNS
 from chartmill.sources.warehouse import Warehouse
-from chartmill.streaming.feeds import stream_landing_folder
-from chartmill.streaming.loads import start_ingest
+from chartmill.streaming.loads import ingest_new_files, watch_folder
 
-# The reports that need nothing but a warehouse, and the tables that each one takes.
+# The reports on a warehouse, and the tables that each one takes.
 REPORTS = {
     operations.warehouse_totals: (CLAIMS, LAB_RESULTS, MEDICATIONS, DEAD_LETTERS),
     operations.recent_runs: (RUNS,),
@@ -39,7 +43,9 @@ REPORTS = {
     audit.lineage_audit: (CLAIMS, LAB_RESULTS, MEDICATIONS),
     audit.claim_review_summary: (CLAIMS, LAB_RESULTS, MEDICATIONS),
 }
-_REPORTS_BY_NAME = {report.__name__: report for report in REPORTS}
+# The same for those that must be told what to look for.
+LOOKUPS = {audit.search_claims: (CLAIMS,), audit.inspect_document: (CLAIMS, LAB_RESULTS, MEDICATIONS)}
+_REPORTS_BY_NAME = {report.__name__: (report, tables) for report, tables in (REPORTS | LOOKUPS).items()}
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -50,27 +56,30 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every JSON file under a folder as one run, and print the run's log row."""
     rules = RuleSet.from_folder(spark, args.rules, args.rules_format)
-    run = ingest_folder(spark, args.input, rules, args.warehouse, policy=_policy(args))
+    run = ingest_folder(spark, args.input, rules, args.warehouse, policy=_policy(rules, args))
     print(json.dumps(asdict(run), default=str))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that have landed since the last time, once or at an interval."""
     rules = RuleSet.from_folder(spark, args.rules, args.rules_format)
-    files = stream_landing_folder(spark, args.input)
-    warehouse = Warehouse(spark, args.warehouse)
-    start_ingest(files, rules, warehouse, args.checkpoint, policy=_policy(args), every=args.every).awaitTermination()
+    warehouse, policy = Warehouse(spark, args.warehouse), _policy(rules, args)
+    if args.every:
+        watch_folder(args.input, rules, warehouse, scratch_path(spark, "clock"), args.every, policy).awaitTermination()
+    elif run := ingest_new_files(args.input, rules, warehouse, policy):
+        print(json.dumps(asdict(run), default=str))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Report on a warehouse."""
-    report, snapshot = _REPORTS_BY_NAME[args.name], Warehouse(spark, args.warehouse).snapshot()
-    _deliver(report(*map(snapshot.read, REPORTS[report])), args.output)
+    (report, tables), snapshot = _REPORTS_BY_NAME[args.name], Warehouse(spark, args.warehouse).snapshot()
+    rules = {"rules": RuleSet.from_folder(spark, args.rules, args.rules_format)} if args.rules else {}
+    _deliver(_call(report, [*map(snapshot.read, tables)], args.set, **rules), args.output)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs over a folder of Parquet tables."""
-    _deliver(all_jobs()[args.name](spark, args.data), args.output)
+    _deliver(_call(all_jobs()[args.name], [spark, args.data], args.set), args.output)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -85,8 +94,30 @@ def _deliver(rows: DataFrame, output: str | None) -> None:
         rows.show(truncate=60)
 
 
-def _policy(args: argparse.Namespace) -> DedupPolicy:
-    return DedupPolicy(section_fields=tuple(args.section_fields), **dict.fromkeys(args.allow_repeated, False))
+def _call(function: Callable[..., DataFrame], inputs: list[Any], settings: Sequence[str], **offered: Any) -> DataFrame:
+    """Call a function with ``name=value`` settings, read as the types that it declares, and what else it asks for."""
+    parameters, types = list(inspect.signature(function).parameters.values())[len(inputs) :], get_type_hints(function)
+    names, texts = [one.name for one in parameters], dict(setting.partition("=")[::2] for setting in settings)
+    options = {name: value for name, value in offered.items() if name in names}
+    if texts.keys() - names or {one.name for one in parameters if one.default is one.empty} - {*texts, *options}:
+        raise SystemExit(f"{function.__name__} takes these parameters: {', '.join(names) or 'none'}")
+    return function(*inputs, **options, **{name: _parse(text, types[name]) for name, text in texts.items()})
+
+
+def _parse(text: str, kind: Any) -> Any:
+    if get_origin(kind) is UnionType:
+        return _parse(text, get_args(kind)[0])
+    if get_origin(kind):
+        return tuple(_parse(part, get_args(kind)[0]) for part in text.split(","))
+    if kind is datetime:
+        moment = datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
+        return moment.replace(tzinfo=moment.tzinfo or timezone.utc)
+    return kind(text)
+
+
+def _policy(rules: RuleSet, args: argparse.Namespace) -> DedupPolicy:
+    fields = {} if args.section_fields is None else {"section_fields": tuple(args.section_fields)}
+    return replace(DedupPolicy.from_rules(rules), **fields, **dict.fromkeys(args.allow_repeated, False))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,8 +132,6 @@ def _parser() -> argparse.ArgumentParser:
     ingest, watch = add("ingest", _ingest), add("watch", _watch)
     for load in (ingest, watch):
         load.add_argument("--input", required=True, help="the landing folder")
-        load.add_argument("--rules", required=True, help="the folder with the four rule tables")
-        load.add_argument("--rules-format", choices=("parquet", "json"), default="parquet")
         load.add_argument(
             "--allow-repeated",
             nargs="*",
@@ -110,13 +139,7 @@ def _parser() -> argparse.ArgumentParser:
             default=[],
             help="the duplicate rules to switch off",
         )
-        load.add_argument(
-            "--section-fields",
-            nargs="*",
-            default=STANDARD_POLICY.section_fields,
-            help="what besides its body identifies a section",
-        )
-    watch.add_argument("--checkpoint", required=True, help="the folder that keeps the stream's progress")
+        load.add_argument("--section-fields", nargs="*", help="what besides its body identifies a section")
     watch.add_argument("--every", help='keep running, with a load every so often, such as "1 minute"')
 
     report, run = add("report", _report), add("run", _run)
@@ -125,6 +148,10 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder with the input and rule tables")
     for query in (report, run):
         query.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+        query.add_argument("--set", nargs="*", default=[], metavar="NAME=VALUE", help="parameters; commas split lists")
+    for command in (ingest, watch, report):
+        command.add_argument("--rules", required=command is not report, help="the folder with the rule tables")
+        command.add_argument("--rules-format", choices=("parquet", "json"), default="parquet")
     for command in (ingest, watch, report, add("compact", _compact)):
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
     return parser

@@ -93,28 +93,21 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *t
     return _one_per_key(rows, keys, order, F.min_by, totals)
 
 
-def is_small_batch(rows: int) -> bool:
-    """Whether eight bytes for each of so many rows may be broadcast."""
-    return rows <= MAX_BROADCAST_HASHES
-
-
-def narrow_to(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """Drop, during the scan, stored rows that cannot share a key with the batch. An exact join must follow.
+def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+    """Exactly the stored rows whose key also occurs in a batch of at most ``batch_rows`` rows. Null equals null.
 
-    This keeps a small batch, of at most ``batch_rows`` rows, from shuffling a large table, by broadcasting the
-    hashes of its keys. A batch that is too large for that leaves the table as it is.
+    The hashes of a small batch's keys are broadcast first, so that a large table loses nearly all its rows during
+    the scan instead of being shuffled.
     """
-    if not is_small_batch(batch_rows):
-        return stored
-    hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
-    return stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    if batch_rows <= MAX_BROADCAST_HASHES:
+        hashes = batch.select(F.xxhash64(*keys).alias("_wanted"))
+        stored = stored.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    return _join_on_keys(stored, batch, keys, "left_semi")
 
 
-def sharing_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-    """The stored rows whose key also occurs in a batch of at most ``batch_rows`` rows. Null equals null."""
-    wanted = batch.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
-    equal = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys))
-    return narrow_to(stored, batch, keys, batch_rows).join(wanted, equal, "left_semi")
+def without_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key doesn't occur in the batch. Null equals null."""
+    return _join_on_keys(stored, batch, keys, "left_anti")
 
 
 def use_all_cores(rows: DataFrame) -> DataFrame:
@@ -126,6 +119,11 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def _join_on_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    wanted = batch.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
+    return stored.join(wanted, reduce(and_, (F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys)), how)
+
+
 def _one_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable[..., Column], totals: Sequence[Column]
 ) -> DataFrame:

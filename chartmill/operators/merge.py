@@ -34,5 +34,5 @@ def merge_rows(stored: DataFrame, updates: DataFrame, keep_when_null: Sequence[s
         return f"coalesce({new}, {old}) AS {new}" if name in keep_when_null else new
 
     return updates.join(stored.selectExpr("id", "struct(*) AS _old"), "id", "left").selectExpr(
-        *map(merged, stored.columns), "if(_old.id IS NULL, 'inserted', 'updated') AS outcome"
+        *map(merged, stored.drop("outcome").columns), "if(_old.id IS NULL, 'inserted', 'updated') AS outcome"
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, stage
-from chartmill.cluster.skew import narrow_to
+from chartmill.cluster.skew import sharing_keys
 from chartmill.functions.ordering import path_order, tie_broken
 from chartmill.operators.disposition import judge_files
 from chartmill.operators.documents import parse_documents
@@ -30,12 +30,16 @@ from chartmill.sources.warehouse import Snapshot
 
 @dataclass(frozen=True)
 class Batch:
-    """One judged row per JSON file, and the counts that bound anything derived from them."""
+    """One judged row per JSON file, and the counts that bound anything derived from them.
+
+    ``is_new`` is set once it is known that none of its facts replaces a stored one.
+    """
 
     judged: DataFrame
     file_count: int
     section_count: int
     policy: DedupPolicy
+    is_new: bool = False
 
 
 def stage_documents(
@@ -86,5 +90,5 @@ def prepare_batch(
     known = None
     if history is not None and has_history(history):
         key_count = 2 * documents.count + section_count
-        known = narrow_to(known_keys(history), dedup_keys(documents.frame, policy), ["key"], key_count)
+        known = sharing_keys(known_keys(history), dedup_keys(documents.frame, policy), ["key"], key_count)
     return Batch(judge_files(documents.frame, policy, known), documents.count, section_count, policy)

@@ -17,12 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.cluster.concurrency import run_together
-from chartmill.cluster.scratch import scratch_scope
+from chartmill.cluster.scratch import Written, scratch_scope
 from chartmill.cluster.skew import last_per_key
+from chartmill.functions.text import is_missing
 from chartmill.operators import facts
 from chartmill.operators.classification import is_flagged
-from chartmill.operators.disposition import run_counters
-from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy
+from chartmill.operators.disposition import PROCESSED, run_counters
+from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.plans import sinks
 from chartmill.plans.batch import Batch, prepare_batch
 from chartmill.plans.run_log import Run, finish_run, start_run
@@ -33,6 +34,8 @@ from chartmill.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+_FACTS_OF_CLAIMS = (schemas.LAB_RESULTS, schemas.MEDICATIONS)
+
 
 def ingest_folder(spark: SparkSession, folder: str, rules: RuleSet, warehouse_root: str, **options: Any) -> Run:
     """Load every ``.json`` file under ``folder``. Takes the same options as :func:`ingest_files`."""
@@ -45,7 +48,7 @@ def ingest_files(
     rules: RuleSet,
     warehouse: Warehouse,
     *,
-    policy: DedupPolicy = STANDARD_POLICY,
+    policy: DedupPolicy | None = None,
     order: Column | None = None,
     loaded_at: datetime | None = None,
     notes: str | None = None,
@@ -53,17 +56,19 @@ def ingest_files(
 ) -> Run:
     """Load rows of ``file_path``, ``raw_text`` and optionally ``landed_at`` as one run, and return its log row.
 
-    Among clashing files the first by ``order`` wins, which is path order by default. ``loaded_at`` is the time stamped
-    on the rows, by default the start of the run. ``properties`` are committed with the run, for a caller that must
-    later know whether it happened.
+    Among files that clash under the ``policy``, by default that of the rules, the first by ``order`` wins, which is
+    path order by default. ``loaded_at`` is the time stamped on the rows, by default the start of the run.
+    ``properties`` are committed with the run, for a caller that must later know whether it happened.
     """
+    policy = policy or DedupPolicy.from_rules(rules)
     run = start_run(warehouse, datetime.now(timezone.utc))
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         batch = prepare_batch(files, rules.profiles, history=tx, policy=policy, order=order, for_tables=TABLE_WRITERS)
         outcomes = batch.judged.withColumn("run_id", F.lit(run.id))
-        totals = tx.append(schemas.FILE_OUTCOMES, outcomes, **run_counters()).totals
+        without_id = F.count_if((F.col("disposition") == PROCESSED) & is_missing("document_id"))
+        totals = tx.append(schemas.FILE_OUTCOMES, outcomes, without_id=without_id, **run_counters()).totals
         counters = {name: total for name, total in totals.items() if name in schemas.RUN_COUNTERS}
-        flagged = _write_everything(tx, batch, rules, loaded_at or run.started_at, counters["files_processed"])
+        flagged = _write_everything(tx, batch, rules, loaded_at or run.started_at, totals)
         run = replace(run, finished_at=datetime.now(timezone.utc), records_flagged=flagged, notes=notes, **counters)
         finish_run(tx, run)
         tx.properties.update(properties or {})
@@ -79,48 +84,82 @@ def build_tables(
     Use a warehouse of its own for this: one with ledgers but without facts would take the files as loaded.
     """
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
-        batch = prepare_batch(files, rules.profiles, history=tx, for_tables=tables)
+        policy = DedupPolicy.from_rules(rules)
+        batch = prepare_batch(files, rules.profiles, history=tx, policy=policy, for_tables=tables)
         write_tables(tx, batch, rules, loaded_at, [table for table in tables if table != schemas.WIDE_TABLE])
         if schemas.WIDE_TABLE in tables:
             sinks.rebuild_wide_table(tx, rules.test_names)
 
 
-def write_tables(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, tables: Collection[str]) -> None:
-    """Write the batch's rows to the given tables, all at once."""
-    run_together(tx.spark, *(partial(TABLE_WRITERS[table], tx, batch, rules, loaded_at) for table in tables))
+def write_tables(
+    tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, tables: Collection[str]
+) -> list[Written | None]:
+    """Write the batch's rows to the given tables, all at once. Returns what was added to claims and lab results."""
+    return run_together(tx.spark, *(partial(TABLE_WRITERS[table], tx, batch, rules, loaded_at) for table in tables))
 
 
-def _write_everything(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, files_processed: int) -> int:
+def _write_everything(
+    tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, totals: Mapping[str, int]
+) -> int:
     """Write all tables of a run and return the warehouse's number of flagged results.
 
-    The wide table's two inputs go first, so that it can be refreshed while the other tables are written.
+    A document that passed the id rule has no stored claim. If every stored fact has its claim, it has no stored
+    facts either, so that one lookup lets all fact tables be appended to unread. The wide table's two inputs go first,
+    so that it can be refreshed while the other tables are written.
     """
-    others = [schemas.DEAD_LETTERS, schemas.QUARANTINE]
-    if files_processed:
-        write_tables(tx, batch, rules, loaded_at, [schemas.LAB_RESULTS, schemas.CLAIMS])
+    count_orphans = partial(_count_orphans, tx)
+    orphans = {table: tx.summary(table, "orphans", count_orphans) for table in _FACTS_OF_CLAIMS}
+    batch = replace(batch, is_new=batch.policy.document_id and not totals["without_id"] and not any(orphans.values()))
+    others, claims, new_results = [schemas.DEAD_LETTERS, schemas.QUARANTINE], None, None
+    if totals["files_processed"]:
+        results, claims = write_tables(tx, batch, rules, loaded_at, [schemas.LAB_RESULTS, schemas.CLAIMS])
+        new_results = results.frame if batch.is_new else None
         others += [schemas.MEDICATIONS, schemas.FILE_HASHES, schemas.SECTION_HASHES]
-    *_, flagged = run_together(
+    run_together(
         tx.spark,
-        lambda: sinks.refresh_wide_table(tx, rules.test_names, facts.processed(batch.judged), files_processed),
+        lambda: sinks.refresh_wide_table(tx, rules.test_names, claims, new_results),
         lambda: write_tables(tx, batch, rules, loaded_at, others),
-        lambda: tx.read(schemas.LAB_RESULTS).where(is_flagged()).count(),
     )
+    # A load writes no fact without its claim, so the earlier numbers remain upper bounds.
+    for table, count in orphans.items():
+        tx.record(table, orphans=count)
+    flagged = _flagged_results(tx)
+    tx.record(schemas.LAB_RESULTS, flagged=flagged)
     return flagged
 
 
-def _write_claims(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
+def _count_orphans(tx: Transaction, stored: DataFrame) -> int:
+    documents = stored.where(~is_missing("document_id")).select("document_id").distinct()
+    return documents.join(tx.read(schemas.CLAIMS), "document_id", "left_anti").count()
+
+
+def _flagged_results(tx: Transaction) -> int:
+    return tx.summary(schemas.LAB_RESULTS, "flagged", lambda results: results.where(is_flagged()).count())
+
+
+def _write_claims(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> Written:
     claims = facts.stamp_audit_columns(facts.claim_rows(batch.judged, batch.policy), "claim", loaded_at)
-    sinks.merge_into(tx, schemas.CLAIMS, claims, batch.file_count, keep_when_null=schemas.CLAIM_DETAILS)
+    if batch.is_new:
+        return tx.append(schemas.CLAIMS, claims)
+    return sinks.merge_into(tx, schemas.CLAIMS, claims, batch.file_count, keep_when_null=schemas.CLAIM_DETAILS)
 
 
-def _write_lab_results(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    results = facts.lab_rows(batch.judged, rules)
-    tx.upsert(schemas.LAB_RESULTS, facts.stamp_audit_columns(results, "lab_result", loaded_at))
+def _write_lab_results(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> Written:
+    results = facts.stamp_audit_columns(facts.lab_rows(batch.judged, rules), "lab_result", loaded_at)
+    flagged = _flagged_results(tx)
+    if batch.is_new:
+        added = tx.append(schemas.LAB_RESULTS, results, flagged=F.count_if(is_flagged()))
+    else:
+        added, replaced = tx.upsert(schemas.LAB_RESULTS, results, flagged=F.count_if(is_flagged()))
+        flagged -= replaced.where(is_flagged()).count()
+    tx.record(schemas.LAB_RESULTS, flagged=flagged + added.totals["flagged"])
+    return added
 
 
 def _write_medications(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
     medications = facts.medication_rows(batch.judged, rules)
-    tx.upsert(schemas.MEDICATIONS, facts.stamp_audit_columns(medications, "medication", loaded_at))
+    write = tx.append if batch.is_new else tx.upsert
+    write(schemas.MEDICATIONS, facts.stamp_audit_columns(medications, "medication", loaded_at))
 
 
 def _write_dead_letters(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:

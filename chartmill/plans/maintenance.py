@@ -15,7 +15,7 @@ from chartmill.cluster.scratch import scratch_scope, stage
 from chartmill.cluster.skew import sharing_keys, use_all_cores
 from chartmill.operators.classification import reclassify
 from chartmill.operators.documents import JSON_SUFFIX, json_files, usable
-from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy, hash_sections
+from chartmill.operators.fingerprints import DedupPolicy, hash_sections
 from chartmill.plans import sinks
 from chartmill.plans.batch import stage_documents
 from chartmill.plans.ingest import ingest_files
@@ -26,13 +26,13 @@ from chartmill.sources.warehouse import Transaction, Warehouse
 
 
 def import_history(
-    warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: RuleSet, policy: DedupPolicy = STANDARD_POLICY
+    warehouse: Warehouse, tables: Mapping[str, DataFrame], rules: RuleSet, policy: DedupPolicy | None = None
 ) -> None:
     """Start a new warehouse from copies of existing tables, given by their warehouse names.
 
     The hash ledgers are rebuilt from the claims' raw JSON, so that what is stored is never loaded again.
     """
-    copies = dict(tables)
+    copies, policy = dict(tables), policy or DedupPolicy.from_rules(rules)
     if LAB_RESULTS in copies:
         # Older lab tables number a document's lines with one integer.
         position = F.struct(F.lit(None), F.lit(None), "source_order", F.lit(0))
@@ -77,7 +77,7 @@ def reclassify_lab_results(warehouse: Warehouse, rules: RuleSet) -> DataFrame:
 
 
 def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
-    """Rewrite tables, by default all, into evenly sized files without their retired rows. Their content stays the same.
+    """Rewrite tables, by default all, into evenly sized files. Their content stays the same.
 
     Every load adds a folder to each table, so run this when a stream has made hundreds of them.
     """

@@ -47,3 +47,4 @@ def finish_run(tx: Transaction, run: Run) -> None:
     ]
     rows = pa.Table.from_pylist([asdict(entry) for entry in (*stopped, run)])
     tx.append(RUNS, tx.spark.createDataFrame(rows, WAREHOUSE_SCHEMAS[RUNS]).coalesce(1))
+    tx.record(RUNS, last_id=run.id)

@@ -12,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.cluster.skew import first_per_key, narrow_to
+from chartmill.cluster.scratch import Written
+from chartmill.cluster.skew import first_per_key, sharing_keys
 from chartmill.operators.merge import merge_rows
 from chartmill.operators.ranking import with_rank
 from chartmill.operators.wide import CLAIM_COLUMNS, cell_columns, wide_table
@@ -36,21 +37,22 @@ _LEDGER_KEYS = {
 
 def merge_into(
     tx: Transaction, table: str, updates: DataFrame, at_most: int, keep_when_null: Sequence[str] = ()
-) -> DataFrame:
-    """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it. Returns each id's ``outcome``.
+) -> Written:
+    """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it, and return the rows written.
 
-    In a warehouse that has a wide table, follow a change of claims or results with :func:`refresh_wide_table`.
+    A table with a column ``outcome`` records there whether a row was inserted or updated. In a warehouse that has a
+    wide table, follow a change of claims or results with :func:`refresh_wide_table`.
     """
-    merged = merge_rows(tx.read_near(table, updates, ["id"], at_most), updates, keep_when_null)
-    tx.upsert(table, merged)
-    return merged.select("id", "outcome")
+    return tx.append(table, merge_rows(tx.delete(table, updates, ["id"], at_most), updates, keep_when_null))
 
 
 def append_dead_letters(tx: Transaction, rejects: DataFrame, at_most: int, created_at: datetime) -> None:
     """Log the rejects whose path and reason are new, with serial ids that follow ``file_order``."""
     new = _unrecorded(tx, DEAD_LETTERS, rejects, at_most, ["file_path", "reason"], ["file_order"])
-    stamps = {"id": F.col("id") + last_id(tx, DEAD_LETTERS), "created_at": F.lit(created_at)}
-    tx.append(DEAD_LETTERS, with_rank(new, "id", "file_order", "reason").withColumns(stamps))
+    last = last_id(tx, DEAD_LETTERS)
+    stamps = {"id": F.col("id") + last, "created_at": F.lit(created_at)}
+    added = tx.append(DEAD_LETTERS, with_rank(new, "id", "file_order", "reason").withColumns(stamps))
+    tx.record(DEAD_LETTERS, last_id=last + added.count)
 
 
 def append_to_ledger(
@@ -76,19 +78,22 @@ def rebuild_wide_table(tx: Transaction, tests: Sequence[str]) -> None:
     tx.replace(WIDE_TABLE, wide_table(tx.read(CLAIMS), tx.read(LAB_RESULTS), tests))
 
 
-def refresh_wide_table(tx: Transaction, tests: Sequence[str], changed: DataFrame, at_most: int) -> None:
-    """Give the same table as :func:`rebuild_wide_table`, after the facts of the ``changed`` documents were written.
+def refresh_wide_table(
+    tx: Transaction, tests: Sequence[str], claims: Written | None, results_if_new: DataFrame | None = None
+) -> None:
+    """Give the same table as :func:`rebuild_wide_table`, after the given claims and their results were written.
 
-    Only their rows are rebuilt, unless the catalogue has changed and every row needs other columns.
+    Only their rows are rebuilt, unless the catalogue has changed and every row needs other columns. If none of the
+    claims had any stored rows before, pass their results, and nothing stored is read.
     """
     columns = ["claim_id", *CLAIM_COLUMNS, *cell_columns(tests)]
     if tx.is_empty(WIDE_TABLE) or tx.schema(WIDE_TABLE).names != columns:
         rebuild_wide_table(tx, tests)
-    elif at_most:
-        # Both tables pass the same filter, so every claim that is let through comes with all of its results.
-        claims = narrow_to(tx.read(CLAIMS), changed, ["document_id"], at_most)
-        labs = tx.read_near(LAB_RESULTS, changed, ["document_id"], at_most)
-        tx.upsert(WIDE_TABLE, wide_table(claims, labs, tests), ["claim_id"])
+    elif claims and results_if_new is not None:
+        tx.append(WIDE_TABLE, wide_table(claims.frame, results_if_new, tests))
+    elif claims:
+        labs = tx.read_matching(LAB_RESULTS, claims.frame, ["document_id"], claims.count)
+        tx.upsert(WIDE_TABLE, wide_table(claims.frame, labs, tests), ["claim_id"])
 
 
 def read_wide_table(snapshot: Snapshot) -> DataFrame:
@@ -98,7 +103,7 @@ def read_wide_table(snapshot: Snapshot) -> DataFrame:
 
 def last_id(snapshot: Snapshot, table: str) -> int:
     """The largest serial id of a log table, or 0."""
-    return 0 if snapshot.is_empty(table) else snapshot.read(table).agg(F.max("id")).first()[0]
+    return snapshot.summary(table, "last_id", lambda rows: rows.agg(F.max("id")).first()[0])
 
 
 def _unrecorded(
@@ -107,4 +112,4 @@ def _unrecorded(
     firsts = first_per_key(rows, keys, order)
     if tx.is_empty(table):
         return firsts
-    return firsts.join(narrow_to(tx.read(table).select(*keys), rows, keys, at_most).distinct(), keys, "left_anti")
+    return firsts.join(sharing_keys(tx.read(table).select(*keys), rows, keys, at_most).distinct(), keys, "left_anti")

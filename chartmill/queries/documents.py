@@ -12,14 +12,15 @@ from chartmill.operators import documents, sections
 from chartmill.operators.ranking import with_rank
 from chartmill.queries.inputs import read_spread
 from chartmill.rules import RuleSet, SourceProfiles
-from chartmill.sources.landing import read_landing_folder, write_landing_folder
+from chartmill.sources.landing import list_landing_folder, read_listed_files, write_landing_folder
 
 
 def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the landed files to a new folder, then find, number in path order and read its JSON files."""
     folder = scratch_path(spark, "landing")
     write_landing_folder(read_spread(spark, data_dir, "landing_files"), folder)
-    files = read_landing_folder(spark, folder, lambda listing: with_rank(listing, "path_rank", path_order()))
+    listing = list_landing_folder(spark, folder, lambda found: with_rank(found, "path_rank", path_order()))
+    files = read_listed_files(listing, folder)
     return files.select("file_path", "path_rank", "size_bytes", unix_newlines(F.col("raw_text")).alias("file_text"))
 
 

@@ -19,6 +19,7 @@ from chartmill.streaming.writers import maintain_table
 
 LOAD_DELIVERIES = 3
 MONITOR_DELIVERIES = 2
+ROWS_PER_STATE_PARTITION = 5_000_000
 
 
 def ingest_stream(spark: SparkSession, data_dir: str, deliveries: int = LOAD_DELIVERIES) -> DataFrame:
@@ -85,6 +86,8 @@ def _monitor(
     table: DataFrame, time_column: str, totals: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> DataFrame:
     warehouse, checkpoint = scratch_warehouse(table.sparkSession), scratch_path(table.sparkSession, "progress")
+    # A back-fill knows how many rows its state can reach, and Spark commits every state partition in every batch.
+    partitions = max(table.count() // ROWS_PER_STATE_PARTITION, table.sparkSession.sparkContext.defaultParallelism)
     start = partial(maintain_table, warehouse=warehouse, table="monitor", keys=keys, checkpoint=checkpoint)
-    replay(table, time_column, MONITOR_DELIVERIES, lambda stream: start(totals(stream)))
+    replay(table, time_column, MONITOR_DELIVERIES, lambda stream: start(totals(stream), state_partitions=partitions))
     return warehouse.read("monitor")

@@ -155,10 +155,11 @@ def _merge(table: str, stored: DataFrame, updates: DataFrame, keep_when_null: Se
     """The whole table after the merge, with each row's ``outcome``: inserted, updated or kept."""
     warehouse = scratch_warehouse(stored.sparkSession)
     supplied = updates.select(*(name for name in updates.columns if name in stored.columns))
+    copy = stored.withColumn("outcome", F.lit("kept"))
     with warehouse.transaction() as tx:
-        staged, _ = run_together(tx.spark, lambda: stage(supplied, "updates"), lambda: tx.replace(table, stored))
-        outcomes = sinks.merge_into(tx, table, staged.frame, staged.count, keep_when_null)
-    return warehouse.read(table).join(outcomes, "id", "left").fillna({"outcome": "kept"})
+        staged, _ = run_together(tx.spark, lambda: stage(supplied, "updates"), lambda: tx.replace(table, copy))
+        sinks.merge_into(tx, table, staged.frame, staged.count, keep_when_null)
+    return warehouse.read(table)
 
 
 def _unparseable(spark: SparkSession, data_dir: str) -> DataFrame:

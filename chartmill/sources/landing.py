@@ -5,8 +5,11 @@ start with ``_`` or ``.``. A landing folder can hold billions of files and every
 the tasks list and read it themselves, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
 """
 
+import os
 import re
 from collections.abc import Callable, Iterator
+from contextlib import suppress
+from itertools import islice
 from math import ceil
 
 import pyarrow as pa
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartmill.cluster.scratch import stage
+from chartmill.cluster.scratch import Written, stage
 from chartmill.cluster.storage import Location
 
 # Folders are dealt out to tasks down to this depth (source/year/month/day); a task lists whatever lies deeper.
@@ -23,33 +26,42 @@ FAN_OUT_DEPTH = 4
 BYTES_PER_TASK = 128 * 2**20
 FILES_PER_TASK = 5_000
 BYTES_PER_BATCH = 16 * 2**20
+ENTRIES_PER_BATCH = 10_000
 
 _ENTRIES = "file_path string, is_folder boolean, size_bytes bigint, modified_ns bigint"
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_landing_folder(
-    spark: SparkSession, folder: str, before_reading: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``.json`` file under a folder: ``file_path`` (relative), ``source_folder``, ``landed_at`` (its time of
-    modification), ``size_bytes`` and ``raw_text``, which keeps the file's bytes even if they are not UTF-8.
+    modification), ``size_bytes`` and ``raw_text``, which keeps the file's bytes even if they are not UTF-8, and is
+    null if the file cannot be read."""
+    return read_listed_files(list_landing_folder(spark, folder), folder)
 
-    The listing is staged, so a retried task sees the same files although new ones keep landing. ``before_reading``
-    may filter or annotate it, which is far cheaper than doing so once the contents are attached.
+
+def list_landing_folder(
+    spark: SparkSession, folder: str, refine: Callable[[DataFrame], DataFrame] = lambda files: files
+) -> Written:
+    """The files without their contents, staged, so that a retried task sees the same ones although more keep landing.
+
+    ``refine`` may filter or annotate them, which is far cheaper than doing so once the contents are attached.
     """
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(folder)
-    uri = _arrow_uri(location)
-    listing = stage(_list_json_files(spark, uri), "listing", size_bytes=F.sum("size_bytes"))
+    return stage(refine(_list_json_files(spark, _arrow_uri(location))), "listing", size_bytes=F.sum("size_bytes"))
+
+
+def read_listed_files(listing: Written, folder: str) -> DataFrame:
+    """Add ``raw_text`` to a listing of the folder."""
+    spark = listing.frame.sparkSession
     tasks = max(
         spark.sparkContext.defaultParallelism,
         ceil(listing.count / FILES_PER_TASK),
         ceil((listing.totals["size_bytes"] or 0) / BYTES_PER_TASK),
     )
-    wanted = before_reading(listing.frame) if before_reading else listing.frame
-    return _attach_contents(wanted.repartition(tasks, "file_path"), uri)
+    return _attach_contents(listing.frame.repartition(tasks, "file_path"), _arrow_uri(Location(spark, folder)))
 
 
 def write_landing_folder(files: DataFrame, folder: str) -> None:
@@ -80,23 +92,36 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
 
 
 def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
+    def entries_of(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
+        """A mounted folder is read entry by entry. Arrow can't page the listing of any other, which is held whole."""
+        if not isinstance(storage, fs.LocalFileSystem):
+            found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
+            yield from ((one.path, one.type == fs.FileType.Directory, one.size, one.mtime_ns) for one in found)
+            return
+        with suppress(FileNotFoundError), os.scandir(folder) as found:
+            for one in found:
+                with suppress(FileNotFoundError):
+                    status = one.stat(follow_symlinks=one.is_file())
+                    yield one.path, one.is_dir(), status.st_size, status.st_mtime_ns
+
     def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
         """Replace each folder by what it holds; files pass through."""
-        kinds = {fs.FileType.File} if recursive else {fs.FileType.File, fs.FileType.Directory}
+
+        def walk(storage: fs.FileSystem, root: str, waiting: list[str]) -> Iterator[tuple]:
+            while waiting:
+                for path, is_folder, *details in entries_of(storage, root + waiting.pop()):
+                    if is_folder and recursive:
+                        waiting.append(path.removeprefix(root))
+                    else:
+                        yield path.removeprefix(root), is_folder, *details
 
         def expand(batches: Batches) -> Batches:
             storage, root = fs.FileSystem.from_uri(uri)
-            root = root.rstrip("/") + "/"
             for batch in batches:
                 is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
                 yield batch.filter(~is_folder)
-                for path in batch["file_path"].filter(is_folder).to_pylist():
-                    selector = fs.FileSelector(root + path, allow_not_found=True, recursive=recursive)
-                    rows = [
-                        (entry.path.removeprefix(root), not entry.is_file, entry.size, entry.mtime_ns)
-                        for entry in storage.get_file_info(selector)
-                        if entry.type in kinds
-                    ]
+                found = walk(storage, root.rstrip("/") + "/", batch["file_path"].filter(is_folder).to_pylist())
+                while rows := list(islice(found, ENTRIES_PER_BATCH)):
                     yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
 
         return entries.mapInArrow(expand, _ENTRIES).where(F.col("is_folder") | F.col("file_path").endswith(".json"))
@@ -114,14 +139,20 @@ def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
 
 
 def _attach_contents(listing: DataFrame, uri: str) -> DataFrame:
+    def content_of(storage: fs.FileSystem, path: str) -> bytes | None:
+        try:
+            with storage.open_input_stream(path, compression=None) as stream:
+                return stream.read()
+        except OSError:
+            return None
+
     def read(batches: Batches) -> Batches:
         storage, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             contents, held = [], 0
             for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
-                with storage.open_input_stream(f"{root}/{path}", compression=None) as stream:
-                    contents.append(stream.read())
-                held += len(contents[-1])
+                contents.append(content_of(storage, f"{root}/{path}"))
+                held += len(contents[-1] or b"")
                 if held >= BYTES_PER_BATCH or end == len(batch):
                     yield batch[end - len(contents) : end].append_column("raw_text", pa.array(contents, pa.binary()))
                     contents, held = [], 0

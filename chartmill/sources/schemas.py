@@ -81,7 +81,7 @@ WAREHOUSE_SCHEMAS = {
     FILE_HASHES: schema_of("content_hash", "file_path", "document_id", "created_at"),
     SECTION_HASHES: schema_of("section_hash", "file_path", "section_idx", "document_id", "classifier", "created_at"),
     FILE_OUTCOMES: schema_of(
-        *("run_id", "file_path", "document_id", "trace_id", "correlation_id"),
+        *("run_id", "file_path", "landed_at", "document_id", "trace_id", "correlation_id"),
         *("disposition", "reason", "sections_kept", "sections_dropped"),
     ),
     RUNS: schema_of(SERIAL_ID, "started_at", "finished_at", *RUN_COUNTERS, "notes"),

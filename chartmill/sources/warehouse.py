@@ -1,13 +1,11 @@
 """A folder of Parquet tables whose changes become visible together or not at all.
 
 A load writes facts and the hash ledgers that say "these files are loaded". If one were visible without the other, a
-retry would skip or double files. Plain Parquet has neither transactions nor MERGE, so:
+retry would skip or double files. Plain Parquet has no transactions, so every write goes to a new subfolder, a small
+numbered JSON file names the paths that make up each table, and publishing that file is the commit. To replace rows,
+the files that hold them are written anew and swapped in the commit, so reading a table is always a plain scan.
 
-* every write goes to a new subfolder, and no file is ever changed or removed;
-* an upsert adds the new rows and a list of the old rows that they retire, so it never rewrites a large table;
-* a small numbered JSON file names the subfolders that count, and publishing it is the commit.
-
-Folders that a stopped job left behind are named by no commit and are simply never read.
+No file is ever changed or removed. What a stopped job left behind is named by no commit and is simply never read.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
@@ -24,14 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartmill.cluster.scratch import Written, write_rows
-from chartmill.cluster.skew import is_small_batch, narrow_to, sharing_keys
+from chartmill.cluster.skew import sharing_keys, without_keys
 from chartmill.cluster.storage import Location
 from chartmill.sources.schemas import WAREHOUSE_SCHEMAS
 
-# Spark puts a random job id in the name of every file it writes, so these two identify a row for good.
-_ROW_ADDRESS = ("_file", "_row")
-# Keys that are scattered over more files than this are looked for in the whole table.
-MAX_PICKED_FILES = 1_000
+# A data file lies at <table>/parts/<write>/<name> below the root.
+_PATH_SEGMENTS = 4
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -54,7 +50,7 @@ class Snapshot:
         return sorted(self._tables)
 
     def is_empty(self, table: str) -> bool:
-        return not self._tables.get(table, {}).get("parts")
+        return not self._paths(table)
 
     def schema(self, table: str) -> T.StructType | None:
         """The schema that a table was created with, else its standard one, else ``None``."""
@@ -64,41 +60,39 @@ class Snapshot:
 
     def read(self, table: str) -> DataFrame:
         """The current rows of a table. A standard table that nothing has written yet is empty."""
-        return self._addressed_rows(table).drop(*_ROW_ADDRESS)
-
-    def read_near(self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-        """The rows that share a key with a batch of at most ``batch_rows`` rows, and maybe more; join to be exact.
-
-        For a small batch only the key columns of the table are scanned, to learn which of its files to read in full.
-        """
-        if self.is_empty(table) or not is_small_batch(batch_rows):
-            return self.read(table)
-        parts = self._scan(self._paths(table, "parts"), self.schema(table))
-        hits = narrow_to(parts.selectExpr(*keys, "_metadata.file_name AS _file"), batch, keys, batch_rows)
-        files = [name for (name,) in hits.select("_file").distinct().take(MAX_PICKED_FILES + 1)]
-        rows = self._addressed_rows(table)
-        if len(files) <= MAX_PICKED_FILES:
-            rows = rows.where(F.col("_file").isin(files))
-        return narrow_to(rows.drop(*_ROW_ADDRESS), batch, keys, batch_rows)
-
-    def _addressed_rows(self, table: str) -> DataFrame:
+        return self._scan(table, self._paths(table))
+
+    def read_matching(self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+        """The rows that share a key with a batch of at most ``batch_rows`` rows. Of other files, only keys are read."""
+        files = self._files_holding(table, self._paths(table), batch, keys, batch_rows)
+        return sharing_keys(self._scan(table, files), batch, keys, batch_rows)
+
+    def summary(self, table: str, name: str, compute: Callable[[DataFrame], int]) -> int:
+        """A number that the table's last writer recorded about it, else ``compute`` of its rows; 0 if it is empty."""
+        if self.is_empty(table):
+            return 0
+        recorded = self._tables[table]["summaries"]
+        return recorded[name] if name in recorded else compute(self.read(table))
+
+    def _paths(self, table: str) -> list[str]:
+        return self._tables.get(table, {}).get("paths", [])
+
+    def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
         schema = self.schema(table)
         if schema is None:
             raise KeyError(f"The warehouse has no table {table}.")
-        if self.is_empty(table):
+        if not paths:
             return conform(self.spark.range(1).limit(0).drop("id"), schema)
-        rows = self._scan(self._paths(table, "parts"), schema).selectExpr(
-            "*", "_metadata.file_name AS _file", "_metadata.row_index AS _row"
-        )
-        if retired := self._paths(table, "retired"):
-            return rows.join(self._scan(retired, "_file string, _row bigint"), list(_ROW_ADDRESS), "left_anti")
-        return rows
+        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
 
-    def _paths(self, table: str, kind: str) -> list[str]:
-        return [f"{self.root}/{folder}" for folder in self._tables[table][kind]]
-
-    def _scan(self, paths: Sequence[str], schema: T.StructType | str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _files_holding(
+        self, table: str, paths: Sequence[str], batch: DataFrame, keys: Sequence[str], batch_rows: int
+    ) -> list[str]:
+        if not paths or not batch_rows:
+            return []
+        file = F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS).alias("_file")
+        hits = sharing_keys(self._scan(table, paths).select(*keys, file), batch, keys, batch_rows)
+        return sorted(name for (name,) in hits.select("_file").distinct().collect())
 
 
 class Transaction(Snapshot):
@@ -106,21 +100,29 @@ class Transaction(Snapshot):
 
     def append(self, table: str, rows: DataFrame, **totals: Column) -> Written:
         """Add rows. Columns that the table lacks are dropped, and those that the rows lack are null."""
-        return self._add_part(table, conform(rows, self.schema(table) or rows.schema), totals)
+        return self._add(table, conform(rows, self.schema(table) or rows.schema), totals)
+
+    def delete(self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
+        """Take out the rows that share a key with a batch of at most ``batch_rows`` rows, and return them."""
+        return self._delete(table, self._paths(table), batch, keys, batch_rows)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str] = ("id",)) -> Written:
-        """Add rows, at most one per key, and retire the stored rows that have the same keys."""
-        stored = None if self.is_empty(table) else self._addressed_rows(table)
-        added = self.append(table, rows)
-        if stored is not None and added.count:
-            replaced = sharing_keys(stored, added.frame, keys, added.count)
-            self._write(table, "retired", replaced.select(*_ROW_ADDRESS), {})
-        return added
+    def upsert(
+        self, table: str, rows: DataFrame, keys: Sequence[str] = ("id",), **totals: Column
+    ) -> tuple[Written, DataFrame]:
+        """Add rows, at most one per key, in place of those with the same keys. Returns the added and the replaced."""
+        stored = self._paths(table)
+        added = self.append(table, rows, **totals)
+        return added, self._delete(table, stored, added.frame, keys, added.count)
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows``, with their own schema, the whole table."""
         self._tables.pop(table, None)
-        return self._add_part(table, rows, {})
+        return self._add(table, rows, {})
+
+    def record(self, table: str, **summaries: int) -> None:
+        """Keep numbers about a table for :meth:`summary`. Any later write to the table discards them."""
+        if table in self._tables:
+            self._tables[table]["summaries"].update(summaries)
 
     def commit(self) -> None:
         state = json.dumps({"tables": self._tables, "properties": self.properties})
@@ -130,17 +132,27 @@ class Transaction(Snapshot):
             raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}.") from error
         self.version += 1
 
-    def _add_part(self, table: str, rows: DataFrame, totals: dict[str, Column]) -> Written:
-        self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "parts": [], "retired": []})
-        return self._write(table, "parts", rows, totals)
-
-    def _write(self, table: str, kind: str, rows: DataFrame, totals: dict[str, Column]) -> Written:
-        folder = f"{table}/{kind}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+    def _add(self, table: str, rows: DataFrame, totals: dict[str, Column]) -> Written:
+        folder = f"{table}/parts/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         written = write_rows(rows, f"{self.root}/{folder}", **totals)
+        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": [], "summaries": {}})
         if written.count:
-            self._tables[table][kind].append(folder)
+            entry.update(paths=[*entry["paths"], folder], summaries={})
         return written
 
+    def _delete(
+        self, table: str, paths: Sequence[str], batch: DataFrame, keys: Sequence[str], batch_rows: int
+    ) -> DataFrame:
+        files = self._files_holding(table, paths, batch, keys, batch_rows)
+        affected = self._scan(table, files)
+        if not files:
+            return affected
+        folders = {file.rpartition("/")[0] for file in files}.intersection(paths)
+        siblings = {"/".join(uri.split("/")[-_PATH_SEGMENTS:]) for uri in self._scan(table, [*folders]).inputFiles()}
+        self._tables[table].update(paths=sorted({*self._paths(table), *siblings} - {*folders, *files}), summaries={})
+        self._add(table, without_keys(affected, batch, keys), {})
+        return sharing_keys(affected, batch, keys, batch_rows)
+
 
 class Warehouse:
     """The tables under ``root``, a folder on any file system that all executors share. It need not exist yet."""

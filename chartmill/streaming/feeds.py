@@ -1,9 +1,8 @@
-"""Streams to read from: a folder of JSON files, a growing Parquet table, or the replay of a finished one."""
+"""Streams to read from: a growing Parquet table, or the replay of a finished one."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,27 +10,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.cluster.scratch import scratch_path
-from chartmill.cluster.storage import Location
-
-_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def stream_landing_folder(spark: SparkSession, folder: str, max_files_per_batch: int = 100_000) -> DataFrame:
-    """The ``.json`` files of a folder as they appear: ``file_path`` (relative), ``landed_at`` and ``raw_text``.
-
-    Spark's file stream passes over empty files and names that start with ``_`` or ``.``. A periodic
-    :func:`chartmill.ingest_folder` picks those up.
-    """
-    root = unquote(urlsplit(Location(spark, folder).uri).path).rstrip("/") + "/"
-    files = spark.readStream.schema(_BINARY_FILES).load(
-        folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.json", maxFilesPerTrigger=max_files_per_batch
-    )
-    without_host = F.regexp_replace("path", "^[^/]*:(//[^/]*)?", "")
-    return files.select(
-        F.substr(without_host, F.lit(len(root) + 1)).alias("file_path"),
-        F.col("modificationTime").alias("landed_at"),
-        F.col("content").cast("string").alias("raw_text"),
-    )
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:

@@ -7,25 +7,57 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.cluster.scratch import scratch_scope, stage
-from chartmill.cluster.skew import narrow_to, use_all_cores
+from chartmill.cluster.skew import use_all_cores
 from chartmill.functions.ordering import arrival_order
-from chartmill.operators.fingerprints import STANDARD_POLICY, DedupPolicy
+from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
 from chartmill.plans.ingest import ingest_files
+from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
+from chartmill.sources.landing import list_landing_folder, read_listed_files
+from chartmill.sources.schemas import FILE_OUTCOMES
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.writers import start_stream
 
 CURRENT_RESULTS = "current_lab_results"
 
 
+def watch_folder(
+    folder: str, rules: RuleSet, warehouse: Warehouse, checkpoint: str, every: str, policy: DedupPolicy | None = None
+) -> StreamingQuery:
+    """Run :func:`ingest_new_files` at an interval such as ``"1 minute"``, until the query is stopped.
+
+    Spark's file stream can't serve here: it passes over empty files, old ones and names that start with ``_`` or
+    ``.``, and lists the whole tree in one process. The stream is therefore only the clock.
+    """
+    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start_stream(ticks, lambda *_: ingest_new_files(folder, rules, warehouse, policy), checkpoint, every)
+
+
+def ingest_new_files(
+    folder: str, rules: RuleSet, warehouse: Warehouse, policy: DedupPolicy | None = None
+) -> Run | None:
+    """Load, in the order in which they landed, the files that have no outcome yet. With none, no run is logged.
+
+    Outcomes are committed with the rows, so each file is judged once wherever a load stops, and none is too old.
+    A file that has been modified since it was judged, say because it was caught half-written, counts as new.
+    """
+    identity = ["file_path", "landed_at"]
+    with scratch_scope(warehouse.spark):
+        judged = warehouse.read(FILE_OUTCOMES).select(*identity)
+        listing = list_landing_folder(warehouse.spark, folder, lambda files: files.join(judged, identity, "left_anti"))
+        if not listing.count:
+            return None
+        return ingest_files(read_listed_files(listing, folder), rules, warehouse, policy=policy, order=arrival_order())
+
+
 def start_ingest(
     files: DataFrame,
     rules: RuleSet,
     warehouse: Warehouse,
     checkpoint: str,
     *,
-    policy: DedupPolicy = STANDARD_POLICY,
+    policy: DedupPolicy | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
     """Load a stream of ``file_path``, ``landed_at`` and ``raw_text``, one run per batch. The first copy to land wins.
@@ -48,7 +80,7 @@ def ingest_delivery(
     warehouse: Warehouse,
     stream_id: str,
     batch_id: int,
-    policy: DedupPolicy = STANDARD_POLICY,
+    policy: DedupPolicy | None = None,
 ) -> None:
     """Load one numbered batch of a stream, unless it is loaded already.
 
@@ -82,7 +114,7 @@ def upsert_newest_results(lines: DataFrame, rules: RuleSet, warehouse: Warehouse
         if not tx.is_empty(CURRENT_RESULTS):
             staged = stage(results, "results")
             newness = F.struct("item_id", "pair_idx")
-            stored = narrow_to(tx.read(CURRENT_RESULTS), staged.frame, ["id"], staged.count)
+            stored = tx.read_matching(CURRENT_RESULTS, staged.frame, ["id"], staged.count)
             compared = staged.frame.join(stored.select("id", newness.alias("stored")), "id", "left")
             results = compared.where(F.isnull("stored") | (newness > F.col("stored")))
         tx.upsert(CURRENT_RESULTS, results)

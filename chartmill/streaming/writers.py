@@ -46,8 +46,8 @@ def maintain_table(
     Rows carry whole totals rather than increments, so writing a batch twice has the effect of once. A warehouse
     takes one writer at a time, so give each running monitor its own.
 
-    State is kept in RocksDB. Spark commits every state partition in every batch and cannot merge small ones, so by
-    default there is one per core. A stream keeps the number that it first started with.
+    State is kept in RocksDB, in ``state_partitions`` parts, by default the session's number of shuffle partitions.
+    A stream keeps the number that it first started with, so size it for the state that it will reach.
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
@@ -55,7 +55,7 @@ def maintain_table(
             tx.upsert(table, changed, keys)
 
     spark = totals.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism)}
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
     with _while_starting(spark, _STATE_ON_DISK | partitions):
         return start_stream(totals, upsert, checkpoint, every)
 

@@ -5,17 +5,21 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Event
+from urllib.parse import urlsplit
 
 import pytest
 
 from chartmill import DedupPolicy, RuleSet, Warehouse, ingest_files
 from chartmill.cli import REPORTS, main
+from chartmill.cluster import skew
+from chartmill.operators.documents import validate_documents
 from chartmill.operators.wide import wide_table
 from chartmill.plans import maintenance
 from chartmill.plans.drills import ingest_and_stop
 from chartmill.plans.sinks import read_wide_table
+from chartmill.rules.ruleset import LOAD_SETTINGS, RULE_SCHEMAS
 from chartmill.sources import schemas
-from chartmill.sources.landing import read_landing_folder, write_landing_folder
+from chartmill.sources.landing import list_landing_folder, read_landing_folder, read_listed_files, write_landing_folder
 from tests.compare import assert_same_rows, frame_of, rows_of, tuples_of
 from tests.samples import START, discharge, document, lab_report, note
 
@@ -72,6 +76,94 @@ def test_every_report_runs_on_a_loaded_warehouse(spark, two_days, capsys):
     assert "|     3|       5|          1|      3|               4|" in capsys.readouterr().out
 
 
+def test_the_command_line_passes_parameters(spark, two_days, awkward_dir, tmp_path):
+    def run(name, *arguments):
+        main([*arguments, "--output", str(tmp_path / name)], spark)
+        return spark.read.parquet(str(tmp_path / name))
+
+    def report(name, setting):
+        return run(name, "report", name, "--warehouse", two_days.root, "--rules", awkward_dir, "--set", setting)
+
+    assert tuples_of(report("search_claims", "text=d-2"), "document_id") == [("D-2",)]
+    records = sorted(tuples_of(report("inspect_document", "document_id=D-1"), "record_type"))
+    assert records == [("claim",), ("lab_result",), ("lab_result",), ("medication",)]
+    assert set(tuples_of(report("flagged_queue", "classes=Below Range,none"), "test_analytics")) == {("Below Range",)}
+    claims = run("claims", "run", "ingest_claims", "--data", awkward_dir, "--set", f"loaded_at={START.isoformat()}")
+    assert set(tuples_of(claims, "processed_at")) == {(START,)}
+    with pytest.raises(SystemExit, match="text"):
+        report("search_claims", "txet=misspelt")
+
+
+@pytest.mark.parametrize("broadcast_bound", [skew.MAX_BROADCAST_HASHES, 0])
+def test_a_load_of_any_size_rebuilds_only_the_wide_rows_of_its_claims(
+    spark, rules, warehouse, two_days, monkeypatch, broadcast_bound
+):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_HASHES", broadcast_bound)
+    first, *later = MONDAY.items()
+    ingest_files(landed(spark, dict([first])), rules, warehouse)
+    untouched = set(warehouse.read(schemas.WIDE_TABLE).inputFiles())
+    ingest_files(landed(spark, dict(later) | TUESDAY), rules, warehouse)
+    assert untouched < set(warehouse.read(schemas.WIDE_TABLE).inputFiles())
+    assert_same_table(warehouse.read(schemas.WIDE_TABLE), two_days.read(schemas.WIDE_TABLE))
+
+
+def test_a_load_of_new_documents_reads_no_stored_results_and_no_log(spark, rules, warehouse):
+    ingest_files(landed(spark, MONDAY | {"mon/4.json": document("D-4", discharge("Zol"))}), rules, warehouse)
+    for table in (schemas.LAB_RESULTS, schemas.MEDICATIONS, schemas.WIDE_TABLE, schemas.RUNS, schemas.FILE_OUTCOMES):
+        for file in warehouse.read(table).inputFiles():
+            Path(urlsplit(file).path).write_bytes(b"spoilt on purpose, so that reading it would fail")
+    new = {"5.json": document("D-5", lab_report(("Hb", "5")), discharge("Fevo"))}
+    run = ingest_files(landed(spark, new), rules, warehouse)
+    assert (run.id, run.files_processed, run.records_flagged) == (2, 1, 2)
+
+
+def test_the_settings_table_changes_the_threshold_and_the_policy_of_a_load(spark, rules, warehouse):
+    settings = frame_of(spark, RULE_SCHEMAS[LOAD_SETTINGS], [(0.99, {"document_id": False})])
+    strict = RuleSet.from_tables(**{name: rules.table(name) for name in RULE_SCHEMAS} | {LOAD_SETTINGS: settings})
+    files = {"1.json": document("D", note("x")), "2.json": document("D", lab_report(("Hemoglobn", "14")))}
+    assert ingest_files(landed(spark, files), strict, warehouse).files_processed == 2
+    assert tuples_of(warehouse.read(schemas.LAB_RESULTS), "test_name_canonical") == [("UNMAPPED",)]
+
+
+def test_valid_json_is_never_called_malformed_for_its_size(spark):
+    # The oversized and the broken texts are made up for the test.
+    deep, too_deep, long_name = "[" * 1_001 + "]" * 1_001, "[" * 50_000 + "]" * 50_000, json.dumps("n" * 60_000)
+    expected = {
+        f'{{"a": {deep}}}': None,
+        f'{{"a": {"7" * 1_100}}}': None,
+        deep: "root_not_object",
+        too_deep: "root_not_object",
+        f'{{"a": {too_deep}}}': "json_beyond_limits",
+        f'{{{long_name}: "\\" \\u00e9"}}': "json_beyond_limits",
+        f'{{{long_name}: "\\x"}}': "malformed_json",
+        f'{{{long_name}: 1}}, "b": 2': "malformed_json",
+        f'{{{long_name}: 1}}, 2': "malformed_json",
+        f'{{"a": {too_deep[:-1]}}}': "malformed_json",
+        f"{{'a': {deep}}}": "malformed_json",
+    }
+    validated = validate_documents(landed(spark, {f"{number:02d}.json": text for number, text in enumerate(expected)}))
+    assert [reason for _, reason in sorted(tuples_of(validated, "file_path", "reason"))] == list(expected.values())
+
+
+def test_a_document_with_an_embedded_scan_loads_and_a_file_that_cannot_be_opened_fails_alone(
+    spark, rules, warehouse, tmp_path
+):
+    scanned = json.loads(document("D-1", lab_report(("Hb", "14")))) | {"scan": "A" * 21_000_000}
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "scan.json").write_text(json.dumps(scanned))
+
+    def with_a_vanished_file(found):
+        return found.union(found.replace("scan.json", "vanished.json"))
+
+    listing = list_landing_folder(spark, str(tmp_path / "landing"), with_a_vanished_file)
+    run = ingest_files(read_listed_files(listing, str(tmp_path / "landing")), rules, warehouse)
+
+    assert (run.files_received, run.files_processed, run.files_failed) == (2, 1, 1)
+    assert tuples_of(warehouse.read(schemas.LAB_RESULTS), "result_value") == [(14,)]
+    logged = tuples_of(warehouse.read(schemas.DEAD_LETTERS), "file_path", "reason")
+    assert logged == [("vanished.json", "unreadable_file")]
+
+
 def test_a_stopped_run_shows_nothing_and_its_restart_gives_the_same_tables(spark, rules, warehouse, two_days):
     ingest_files(landed(spark, MONDAY), rules, warehouse, loaded_at=START)
     monday = warehouse.snapshot()
@@ -178,6 +270,7 @@ def test_the_command_line_loads_a_folder_with_unreadable_files(spark, awkward_di
 
 def test_files_come_back_from_a_folder_as_they_were_written(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("chartmill.sources.landing.BYTES_PER_BATCH", 100)
+    monkeypatch.setattr("chartmill.sources.landing.ENTRIES_PER_BATCH", 3)
     files = landed(spark, {f"{'d/' * (n % 8)}{n}.json": "é\r\n" * n for n in range(60)})
     write_landing_folder(files, str(tmp_path / "out"))
     assert_same_rows(rows_of(read_landing_folder(spark, str(tmp_path / "out"))), rows_of(files), files.columns)
