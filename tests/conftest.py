@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def generated_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR must name the folder with the generated tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -8,7 +8,10 @@ from fractions import Fraction
 
 import regex
 
-QUALITATIVE = "positive|negative|detected|not detected|nil|absent|present|normal|clear|pale yellow|n/a|na".split("|")
+QUALITATIVE = (
+    *("positive", "negative", "detected", "not detected", "nil", "absent", "present"),
+    *("normal", "clear", "pale yellow", "n/a", "na"),
+)
 MONTHS = {name.lower(): n for names in (calendar.month_abbr, calendar.month_name) for n, name in enumerate(names) if n}
 SPACE = r"\p{White_Space}"
 
@@ -80,10 +83,8 @@ def read_age(printed):
 
 
 def read_gender(printed):
-    spellings = {"male": "m male man", "female": "f female woman", "other": "o other"}
-    return next(
-        (gender for gender, known in spellings.items() if (strip(printed) or "").lower() in known.split()), None
-    )
+    spellings = {"male": ("m", "male", "man"), "female": ("f", "female", "woman"), "other": ("o", "other")}
+    return next((gender for gender, known in spellings.items() if (strip(printed) or "").lower() in known), None)
 
 
 def read_date(printed, formats):

@@ -6,13 +6,16 @@ from pathlib import Path
 
 import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill import queries
 from tests.compare import Tables, assert_same_rows
 from tests.model.jobs import Expected
+from tests.model.store import Store
 
 JOBS = queries.all_jobs()
 SQL = {name: sql for name, job in JOBS.items() if (sql := job.__globals__.get(f"{name.upper()}_SQL"))}
+SCHEMAS = dict(line.split(": ") for line in Path(__file__).with_name("job_schemas.txt").read_text().splitlines())
 MODELLED = [name for name in JOBS if hasattr(Expected, name)]
 
 # Columns whose exact value is the library's or the clock's choice. The tests at the end check what they must satisfy.
@@ -50,6 +53,15 @@ def folder(request, data):
     return request.getfixturevalue(data)
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_job_keeps_its_columns_and_types(job, result):
+    found = [f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(result.schema)]
+    pinned, _, per_test = SCHEMAS[job].partition(", then only ")
+    pinned = pinned.split(", ")
+    assert found[: len(pinned)] == pinned
+    assert {column.split()[-1] for column in found[len(pinned) :]} == set(per_test.split())
+
+
 @pytest.mark.parametrize("job", MODELLED)
 def test_job_matches_the_model(job, result, folder):
     columns = [name for name in result.column_names if name not in FREE_FORM]
@@ -94,6 +106,15 @@ def test_section_hashes_are_equal_exactly_for_equal_sections(result, folder):
     assert all(hashes) and len(set(hashes)) == len(set(sections)) == len(pairs)
 
 
+@pytest.mark.parametrize("job", ["scan_dedup_state"])
+def test_known_keys_are_the_stored_hashes_and_ids_and_one_hash_per_section(result, folder):
+    known = Store(expected(folder).rules).adopt(expected(folder).tables).known
+    found = {(row["reason"], row["known_key"]) for row in result.to_pylist()}
+    assert len(found) == len(known)
+    assert {reason for reason, _ in found ^ known} == {"duplicate_section"}
+    assert {len(key) for _, key in found - known} == {64}
+
+
 @pytest.mark.parametrize("job", ["ingest_dead_letters"])
 def test_only_dropped_sections_have_a_section_snippet(result):
     for row in result.to_pylist():

@@ -55,12 +55,19 @@ UNIT_SPELLINGS = {
     "fl": "fL",
     "od units": "",
 }
+# Only these names are too far from their test to be found by similarity, as all the others must be.
+TEST_SPELLINGS = {
+    "BC INDICES": "Hematocrit",
+    "ematocrit HCT": "Hematocrit",
+    "lac/cmm": "Platelet Count",
+    "TYPHI DOT IGG & IGM": "Typhidot",
+}
 CELLS_PER_UNIT = {"lakhs/cu.mm": 1e5, "million/cu.mm": 1e6}
 
 
 def rule_tables():
     fields = ("canonical_unit", "low", "high", "outlier_low", "outlier_high")
-    aliases = [("test", line[0], line[4]) for line in REPORT] + [("unit", *unit) for unit in UNIT_SPELLINGS.items()]
+    aliases = [("test", *name) for name in TEST_SPELLINGS.items()] + [("unit", *unit) for unit in UNIT_SPELLINGS.items()]
     tables = {
         "test_catalogue": [
             dict(zip(fields, entry), test_name=name, value_type="numeric" if entry[0] else "qualitative")
