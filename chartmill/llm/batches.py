@@ -27,6 +27,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def hash_range(hashes: np.ndarray, parts: int) -> np.ndarray:
+    """Which of so many equal ranges each unsigned hash lies in, so that sorted hashes stay together."""
+    return (((hashes >> 32) * np.uint64(parts)) >> 32).view(np.int64)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of several consecutive runs starts, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.storage import Location
-from chartmill.llm.batches import find_sorted, per_text, run_bounds, small_batches
+from chartmill.llm.batches import find_sorted, hash_range, per_text, run_bounds, small_batches
 from chartmill.llm.corpus import materialise, whole_text
 from chartmill.llm.kneser_ney import START, Tokens, discounts, ngram_keys
 
@@ -57,6 +57,7 @@ class NgramModel:
 
     folder: str
     files: list[list[str | None]]
+    ngrams: int
     stored_bytes: int
     discounts: list[list[float]]
     tokens: int
@@ -70,6 +71,10 @@ class NgramModel:
     def vocabulary_size(self) -> int:
         return sum(self.empty_context[1:])
 
+    @property
+    def uniform(self) -> float:
+        return 1 / (self.vocabulary_size + 1)
+
 
 def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     """The model that :func:`train_ngram_model` stored in a folder, which may have been moved since."""
@@ -107,7 +112,8 @@ def train_ngram_model(docs: DataFrame, order: int = 2, folder: str | None = None
 
     ones, twos, _, _, words, tokens, total = summaries[0].tolist()
     estimates = [list(discounts(summary[:4])) for summary in summaries.tolist()]
-    model = NgramModel(home.uri, files, stored_bytes, estimates, tokens, [total, ones, twos, words - ones - twos])
+    empty_context = [total, ones, twos, words - ones - twos]
+    model = NgramModel(home.uri, files, int(summaries[:, 4].sum()), stored_bytes, estimates, tokens, empty_context)
     Location(spark, f"{folder}/{_MANIFEST}").publish_text(json.dumps(asdict(model)))
     return model
 
@@ -120,11 +126,12 @@ def score_texts(docs: DataFrame, model: NgramModel, base_smoothing: float = 0.1)
     files where they are if the folder is mounted, and the system keeps the pages in use. From any other store,
     Spark copies them to each executor, which is refused above ``MAX_COPIED_BYTES``.
     """
-    tables = _MappedTables(model, _reachable(docs.sparkSession, model))
+    tables = MappedModel(docs.sparkSession, model)
 
     def scores(texts: pa.Array) -> list[np.ndarray]:
         tokens = Tokens.of(texts, model.order)
-        word_counts, probabilities = tables.predict(tokens)
+        predictions = list(tables.predict(tokens))
+        word_counts, probabilities = predictions[0].counts, predictions[-1].probabilities
         base = (word_counts + base_smoothing) / (model.tokens + base_smoothing * (model.vocabulary_size + 1))
         per_token = ((word_counts > 0).astype(np.int64), np.log10(base), np.log10(probabilities))
         return [np.diff(tokens.bounds), *map(tokens.sum_by_text, per_token)]
@@ -134,29 +141,38 @@ def score_texts(docs: DataFrame, model: NgramModel, base_smoothing: float = 0.1)
     return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
-class _MappedTables:
+@dataclass(frozen=True)
+class Prediction:
+    """For each predicted token, by its n-gram of one length: the plain count, the weight that the context gives to
+    the shorter prediction, and the interpolated probability."""
+
+    counts: np.ndarray
+    backoffs: np.ndarray
+    probabilities: np.ndarray
+
+
+class MappedModel:
     """A model's arrays as a worker sees them. Each file is mapped when it is first needed."""
 
-    def __init__(self, model: NgramModel, local_folder: Callable[[], str]):
+    def __init__(self, spark: SparkSession, model: NgramModel):
         self._model = model
-        self._local_folder = local_folder
+        self._local_folder = _reachable(spark, model)
         self._mapped: dict[str, list[np.ndarray]] = {}
 
-    def predict(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
-        """Each predicted token's plain count, and its probability after the tokens before it."""
-        probabilities = np.full(len(tokens.places), 1 / (self._model.vocabulary_size + 1))
+    def predict(self, tokens: Tokens) -> Iterator[Prediction]:
+        """The predictions from no context up to the longest."""
+        probabilities = np.full(len(tokens.places), self._model.uniform)
         context = np.array(self._model.empty_context, float)[:, None]
         for length, discount in enumerate(self._model.discounts, 1):
             fields = self._look_up(length, tokens.keys(length))
-            if length == 1:
-                word_counts = fields[0, tokens.places]
             adjusted = fields[0 if length == self._model.order else 1, tokens.places]
             own = adjusted - np.array([0.0, *discount])[np.minimum(adjusted, 3)]
             set_aside = discount[0] * context[1] + discount[1] * context[2] + discount[2] * context[3]
-            interpolated = (own + set_aside * probabilities) / np.maximum(context[0], 1)
-            probabilities = np.where(context[0] > 0, interpolated, probabilities)
+            total = np.maximum(context[0], 1)
+            backoffs = np.where(context[0] > 0, set_aside / total, 1.0)
+            probabilities = own / total + backoffs * probabilities
+            yield Prediction(fields[0, tokens.places], backoffs, probabilities)
             context = fields[2:, tokens.places - 1]
-        return word_counts, probabilities
 
     def _look_up(self, length: int, keys: np.ndarray) -> np.ndarray:
         """A column of fields for each key, zeros if it is unknown. Sorted keys read each file from front to back."""
@@ -265,5 +281,5 @@ def _packets(parts: list[np.ndarray], length: int, shards: int) -> pa.RecordBatc
 
 
 def _by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    owners = ((sorted_keys >> 32) * np.uint64(shards)) >> 32
+    owners = hash_range(sorted_keys, shards)
     return ((int(owners[start]), slice(start, stop)) for start, stop in pairwise(run_bounds(owners).tolist()))

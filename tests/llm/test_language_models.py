@@ -71,6 +71,8 @@ def test_the_scoring_job_on_generated_documents(spark, generated_dir):
 def test_joined_perplexities_follow_the_definition_and_each_language_has_its_threshold(spark, monkeypatch):
     monkeypatch.setattr(quality_classifier, "HOT_NGRAMS", 50)
     monkeypatch.setattr(quality_classifier, "BIT_MAP_WORDS", 256)
+    monkeypatch.setattr(quality_classifier, "NGRAMS_PER_SHARD", 3_000)
+    monkeypatch.setattr(quality_classifier, "TEXT_BYTES_PER_TASK", 30_000)
     foreign = numbered((prose(seed, 150).replace("w", "v") for seed in range(5)), lang="xx", first_id=300)
     junk = (400, foreign[0][1], "en", "web")
     rows = [*ODD_ROWS, *TRAINING, *UNSEEN, *foreign, junk, (400, junk[1], "xx", "web")]
@@ -93,7 +95,7 @@ def test_without_trusted_text_every_document_with_words_is_kept(spark):
         assert (row["perplexity"], row["kept"]) == (1, bool(lower_words(row["text"])))
 
 
-def test_the_classifier_job_keeps_good_documents_and_rejects_poor_ones_that_it_never_saw(spark, generated_dir, tmp_path):
+def test_the_classifier_job_tells_good_from_poor_documents_that_it_never_saw(spark, generated_dir, tmp_path):
     labels = spark.read.parquet(f"{generated_dir}/labels.parquet")
     labels.where("doc_id % 2 = 0").write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{generated_dir}/documents.parquet")
