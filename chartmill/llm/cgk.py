@@ -14,12 +14,14 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from chartmill.llm.batches import GOLDEN, bounds_of, ranges
+from chartmill.llm.batches import GOLDEN, bounds_of, find_sorted, ranges, run_bounds
 
 STEPS_PER_KEY = 40
 SAMPLES_PER_KEY = 20
 TRIALS = 400
 MAX_WALKS = 64
+# A longer item is covered by several windows, any one of which finds it.
+MAX_WINDOW = 1024
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,10 @@ class _Table:
         data, bounds = _joined([items[number] for number in numbers])
         counts = np.diff(bounds) - walk.size + 1
         keys = np.concatenate(list(walk.keys(data, ranges(bounds[:-1], counts))))
-        order = np.argsort(keys)
-        self._walk, self._keys = walk, keys[order]
-        self._items = np.repeat(numbers, counts).astype(np.int32).take(order % counts.sum())
-        self._shifts = ranges(np.zeros_like(counts), counts).astype(np.int32).take(order % counts.sum())
+        owners = np.resize(np.repeat(numbers, counts), len(keys))
+        order = np.lexsort([owners, keys])
+        distinct = order[run_bounds(keys[order], owners[order])[:-1]]
+        self._walk, self._keys, self._items = walk, keys[distinct], owners[distinct].astype(np.int32)
         self._dropped_bits = np.uint64(64 - (8 * len(keys)).bit_length())
         self._occupied = np.zeros(2 ** (64 - int(self._dropped_bits)), bool)
         self._occupied[keys >> self._dropped_bits] = True
@@ -76,12 +78,11 @@ class _Table:
         offsets = stride * ranges(np.zeros_like(counts), counts)
         for keys in self._walk.keys(data, bounds[texts] + offsets):
             windows = np.flatnonzero(self._occupied.take((keys >> self._dropped_bits).view(np.int64)))
-            first = np.searchsorted(self._keys, keys[windows])
-            found = self._keys.take(first, mode="clip") == keys[windows]
-            windows, first = windows[found], first[found]
+            found, first = find_sorted(self._keys, keys[windows])
+            windows = windows[found]
             matches = np.searchsorted(self._keys, keys[windows], "right") - first
             entries, windows = ranges(first, matches), np.repeat(windows, matches)
-            yield np.stack([texts[windows], self._items[entries], offsets[windows] - self._shifts[entries]])
+            yield np.stack([texts[windows], self._items[entries], offsets[windows]])
 
 
 class ItemIndex:
@@ -100,7 +101,7 @@ class ItemIndex:
         for size in np.unique(sizes).tolist():
             numbers = np.flatnonzero(sizes == size)
             planted = generator.choice(numbers, TRIALS)
-            trials = _joined([_edited_copy(items[number], max_edit_rate, generator) for number in planted])
+            trials = _joined([_edited_copy(items[number][: 3 * size], max_edit_rate, generator) for number in planted])
             missed = np.ones(TRIALS, bool)
             for _ in range(MAX_WALKS):
                 self.tables.append(_Table(Walk.random(size, generator), items, numbers))
@@ -112,7 +113,7 @@ class ItemIndex:
                 raise ValueError(f"A recall of {target_recall} can't be reached at an edit rate of {max_edit_rate}.")
 
     def candidates(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three rows with a column per collision: the text, the item, and about where it would start in the text."""
+        """Three rows with a column per collision: the text, the item, and the start of the text's window."""
         return np.hstack([found for table in self.tables for found in table.probe(data, bounds)])
 
 
@@ -123,7 +124,7 @@ def stride_of(size: int) -> int:
 def window_size(length: int) -> int:
     """The largest power of two such that a copy of an item of this length covers a whole window, wherever it starts."""
     size = 1
-    while 2 * size + stride_of(2 * size) - 1 <= length:
+    while size < MAX_WINDOW and 2 * size + stride_of(2 * size) - 1 <= length:
         size *= 2
     return size
 

@@ -78,15 +78,15 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _verified_matches(
     item_ids: pa.Array, items: list[bytes], index: ItemIndex, rate: float, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Collisions of one item that overlap in a text are verified together, with room for the item to slide."""
+    """A collision is verified as far as a copy around its window could reach, and those that overlap together."""
     lengths = np.array([len(item) for item in items])
     for batch in small_batches(batches):
         data, bounds = _normalised(batch["text"])
         collisions = index.candidates(data, bounds)
         rows, numbers, starts = collisions[:, np.lexsort(collisions[::-1])]
-        room = lengths[numbers] // 2
-        lows = np.maximum(bounds[rows] + starts - room, bounds[rows])
-        highs = np.minimum(bounds[rows] + starts + lengths[numbers] + room, bounds[rows + 1])
+        reach = np.ceil((1 + rate) * lengths[numbers]).astype(np.int64)
+        lows = np.maximum(bounds[rows] + starts - reach, bounds[rows])
+        highs = np.minimum(bounds[rows] + starts + lengths[numbers] + reach, bounds[rows + 1])
         runs = run_bounds(rows, numbers, np.cumsum(lows > np.roll(highs, 1)))
         rows, numbers, lows, highs = rows[runs[:-1]], numbers[runs[:-1]], lows[runs[:-1]], highs[runs[1:] - 1]
         stretches = zip(numbers, lows, highs, strict=True)
