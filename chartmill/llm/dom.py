@@ -15,7 +15,7 @@ import numpy as np
 TEXT, PARAGRAPH, HEADING, ITEM, BOX, NAMED_CONTENT, MAIN, ARTICLE, FURNITURE = KINDS = range(9)
 # Where a node is: on a page without landmarks, in or beside the page's best landmark, or in furniture.
 UNMARKED, IN_NAMED, BESIDE_NAMED, IN_LANDMARK, BESIDE_LANDMARK, IN_FURNITURE = REGIONS = range(6)
-MEASURES = ("link_density", "length", "share_of_page", "ends_sentence", "legal_notice")
+MEASURES = ("share_of_page", "link_density", "length", "ends_sentence", "legal_notice")
 
 _KIND_OF_TAG = {
     **dict.fromkeys(("p", "pre", "blockquote", "figcaption", "caption"), PARAGRAPH),
@@ -88,15 +88,15 @@ class Page:
         return "\n\n".join(self.blocks(leaf for leaf in self.leaves if is_content[leaf[0]]).values())
 
     def measures(self) -> np.ndarray:
-        """A row of ``MEASURES`` per node. Leaves have all but the share of the page's prose, which containers have."""
+        """A row of ``MEASURES`` per node. Elements have only the first, their share of the page's prose."""
         found = np.zeros((len(self.parents), len(MEASURES)))
         prose = np.subtract(self._chars, self._link_chars)
-        found[1:, 2] = prose[1:] / max(prose[0], 1)
+        found[:, 0] = prose / max(prose[0], 1)
         for node, _, text in self.leaves:
             chars = self._chars[node]
             legal = chars < 300 and bool(_LEGAL.search(text))
             ends_sentence = text.rstrip().endswith((".", "!", "?", "。"))
-            found[node] = self._link_chars[node] / max(chars, 1), math.log((chars + 10) / 50), 0, ends_sentence, legal
+            found[node, 1:] = self._link_chars[node] / max(chars, 1), math.log((chars + 10) / 50), ends_sentence, legal
         return found
 
     def _read(self, html: str) -> None:

@@ -25,7 +25,7 @@ PRIOR = np.array(
     [
         *(0.0, 1.0, 1.0, 0.0, -0.3, 1.0, 1.0, 2.0, -2.0),  # for content, by kind
         *(0.0, 2.0, -1.5, 6.0, -6.0, -12.0),  # by region
-        *(-4.0, 1.0, 1.0, 0.5, -3.0),  # by measure
+        *(1.0, -4.0, 1.0, 0.5, -3.0),  # by measure
         *(-4.0, -2.0, -2.0, -3.0, -1.0, 0.0, 0.0, 0.0, -3.0),  # for entering content, by the child's kind
         *(-4.0, -4.0, -4.0, -4.0, -2.0, -3.0, -3.0, -3.0, 0.0),  # for leaving it
     ]

@@ -18,7 +18,7 @@ ONE, TWO, OTHER = (" ".join(prose(seed, 60).split()) + "." for seed in range(3))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>", f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
 LAYOUTS = {
-    f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main><aside><p>{OTHER}</aside><footer>f</footer>": TEXT,
+    f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main><aside><p>{OTHER}</aside><footer>f": TEXT,
     f"<article>{BODY}<section id=comments>{f'<article><p>{OTHER}</article>' * 30}</section></article>": TEXT,
     f"<div class='cookieBanner'>We use cookies.</div><div class=post>{BODY}<form><p>Sign up</form></div>": TEXT,
     f"<div><ul>{LINKS}</ul></div><div><div>{BODY}</div></div><div>&copy; Site. All rights reserved.</div>": TEXT,
@@ -45,7 +45,8 @@ def test_messages_give_the_marginals_of_summing_over_all_labellings():
     parents = states[:, np.maximum(forest.parents, 0)]
     odds = np.exp(states @ own + (states > parents) @ enter + (states < parents) @ leave)
     found = marginals(weights, forest)
-    for estimate, event in [(found.content, states), (found.entering, states > parents), (found.leaving, states < parents)]:
+    events = states, states > parents, states < parents
+    for estimate, event in zip((found.content, found.entering, found.leaving), events):
         assert estimate == pytest.approx(odds @ event / odds.sum())
 
 
@@ -67,8 +68,8 @@ def test_labels_teach_what_the_prior_gets_wrong(spark):
         story, teaser = (" ".join(prose(f"{seed} {part}", 30).split()) for part in range(2))
         return f"<div><p>{story}.</p></div><ul><li>{teaser}<li>more {teaser}</ul>", f"{story}."
 
-    labelled, held_out = (frame_of(spark, "html string, wanted string", map(page, seeds)) for seeds in (range(20), "abc"))
-    before, after = (extract_main_text(held_out, weights) for weights in (PRIOR, train_content_model(labelled, "wanted")))
+    labelled, unseen = (frame_of(spark, "html string, wanted string", map(page, seeds)) for seeds in (range(60), "abc"))
+    before, after = (extract_main_text(unseen, weights) for weights in (PRIOR, train_content_model(labelled, "wanted")))
     assert (before.where("text = wanted").count(), after.where("text = wanted").count()) == (0, 3)
 
 
