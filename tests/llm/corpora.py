@@ -7,7 +7,7 @@ from tests.compare import frame_of
 
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 # Names that the operators use for intermediate columns, and one that needs quoting.
-CLASHING = ("id", "variant", "document_key", "count", "slice", "offset", "cell", "plan", "node", "number", "_salt", "a.b")
+CLASHING = "id variant document_key count slice offset cell plan node number salt a.b".split()
 
 
 def words(text):

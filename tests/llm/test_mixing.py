@@ -39,7 +39,7 @@ def assert_meets_the_recipe(rows):
 def test_odd_rows_meet_their_targets_whatever_the_partitioning(spark):
     draw = random.Random(1)
     sources = ["web", "Z", "é", "￮", "\U0001f600", None]
-    usual = [(n, "word " * draw.randrange(200), draw.choice(["en", "de"]), draw.choice(sources)) for n in range(10, 300)]
+    usual = [(n, "word " * draw.randrange(200), ("en", "de")[n % 2], draw.choice(sources)) for n in range(10, 300)]
     rows = [*ODD_ROWS, *usual, (400, None, "en", "silent")]
     docs = documents(spark, rows).selectExpr("*", "'old' AS size", "'old' AS target")
     found = checked_rows(mix_by_recipe(docs), rows)

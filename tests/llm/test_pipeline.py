@@ -40,7 +40,8 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     final = rows_of(corpus_pipeline.run(spark, str(tmp_path)))
 
     assert all(docs.dtypes == columns for docs in stage_inputs.values())
-    _, filtered, unique, safe, mixed = (Counter(row["doc_id"] for row in rows_of(docs)) for docs in stage_inputs.values())
+    ids = (Counter(row["doc_id"] for row in rows_of(docs)) for docs in stage_inputs.values())
+    _, filtered, unique, safe, mixed = ids
     assert not {JUNK[0], 1, 2, 3} & filtered.keys()
     assert filtered - unique == Counter([6, COPY[0], NEAR_COPY[0]])
     assert unique - safe == Counter([LEAK[0]]) and safe.keys() >= {row[0] for row in CLEAN}

@@ -75,7 +75,8 @@ def test_an_empty_table(spark):
 
 def test_the_job_on_generated_documents(spark, generated_dir):
     texts = {row["doc_id"]: row["text"] for row in Tables(generated_dir)["documents"]}
-    expected, rows = brute_force.removed_bytes(texts.items(), 100), rows_of(queries.repeated_passages(spark, generated_dir))
+    expected = brute_force.removed_bytes(texts.items(), 100)
+    rows = rows_of(queries.repeated_passages(spark, generated_dir))
     assert len(rows) == len(texts)
     for doc_id, *digest in (row.values() for row in rows):
         flags = expected[doc_id, texts[doc_id]]
