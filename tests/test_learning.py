@@ -123,7 +123,8 @@ def test_withheld_labels_rarely_give_a_proposal_to_a_known_test_and_furniture_is
     proposed = {spelling: row["test_name"] for spelling, row in judged.items() if row["verdict"] == "new_test"}
 
     withheld = tuples_of(lines.where(~is_early & F.isnotnull("reviewed_test")), "test_name", "reviewed_test")
-    labelled = groups((line for line in withheld if key_of(line[0]) in proposed), lambda line: proposed[key_of(line[0])])
+    of_proposals = (line for line in withheld if key_of(line[0]) in proposed)
+    labelled = groups(of_proposals, lambda line: proposed[key_of(line[0])])
     known = [name for name, own in labelled.items() if 2 * sum(label != "NONE" for _, label in own) > len(own)]
     assert len(labelled) >= 100 and len(known) <= 0.05 * len(labelled), known
     assert "rixtuv factor" in proposed and "qc" not in proposed

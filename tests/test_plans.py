@@ -83,7 +83,8 @@ def test_sketching_names_keeps_the_parallelism_of_the_scan(plan_of):
 def test_brands_are_joined_per_distinct_name_and_stay_out_of_the_plan(spark, generated_dir, plan_of):
     plan = plan_of(discharge.map_medicines)
     assert not re.search(PYTHON_STEPS, plan)
-    assert not any(row["generic"] in plan for row in RuleSet.from_folder(spark, generated_dir).medicine_lookup.collect())
+    brands = RuleSet.from_folder(spark, generated_dir).medicine_lookup.collect()
+    assert not any(brand["generic"] in plan for brand in brands)
 
 
 def test_a_document_lookup_reaches_every_scan(plan_of):

@@ -67,7 +67,8 @@ CELLS_PER_UNIT = {"lakhs/cu.mm": 1e5, "million/cu.mm": 1e6}
 
 def rule_tables():
     fields = ("canonical_unit", "low", "high", "outlier_low", "outlier_high")
-    aliases = [("test", *name) for name in TEST_SPELLINGS.items()] + [("unit", *unit) for unit in UNIT_SPELLINGS.items()]
+    aliases = [("test", *name) for name in TEST_SPELLINGS.items()]
+    aliases += [("unit", *unit) for unit in UNIT_SPELLINGS.items()]
     tables = {
         "test_catalogue": [
             dict(zip(fields, entry), test_name=name, value_type="numeric" if entry[0] else "qualitative")
