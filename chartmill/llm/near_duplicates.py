@@ -1,16 +1,17 @@
 """Groups of near-duplicate documents: MinHash bands propose pairs, odd sketches sift them, and full sets confirm them.
 
 Documents with equal shingle sets are one node. A group of thousands of near copies needs only a spanning tree, not
-all its pairs, so links are sought in passes. The first compares small slices of each bucket and tests every node's
-best two partners, which joins most of each group. Later passes compare all members of a bucket that are still in
-different components, in tiles of bounded size, and allow each node more partners until none has any left over.
+all its pairs, so links are sought in two passes. The first compares small slices of some buckets and tests every
+node's best partners, which joins most of each group. The second is exhaustive: it compares the sketches of all
+members of a bucket that are still in different components, and tests each node against every component in which it
+has a likely partner. Both compare in tiles of bounded size, and the pairs within a tile never leave it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import count
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
-from chartmill.cluster.skew import skew_join
-from chartmill.llm.batches import flat_bytes, per_text, ranges, run_bounds, slices, small_batches, whole_groups
+from chartmill.cluster.skew import sharing_keys, skew_join
+from chartmill.llm.batches import flat_bytes, per_text, ranges, run_bounds, slices, whole_groups
 from chartmill.llm.corpus import KEY, key_columns, materialise, text_hash, whole_text, with_columns_aside, with_results
 from chartmill.llm.odd_sketch import Similarity, estimated_similarity, minhash_samples, odd_sketches
 from chartmill.operators.components import connected_components
 
 BLOCK_NODES = 128
-FIRST_QUOTA = 2
-QUOTA_GROWTH = 32
+BLOCK_SHINGLES = 500_000
+FIRST_PARTNERS = 2
+FIRST_BUCKETS_ONE_IN = 4
 _PAIRS_PER_STEP = 100_000
 _SLICE_BYTES = 1 << 19
 
@@ -46,8 +48,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()
         schema = "n_shingles long, node binary, buckets array<long>, sketch binary"
         sketches = per_text(partial(_sketch, similarity), F.col("text"), schema, _SLICE_BYTES)
         sketched = materialise(texts.withColumns(sketches).drop("text"), "sketches").frame
-        suspects = materialise(_nodes_in_shared_buckets(sketched, texts), "suspects").frame
-        labels = _link_suspects(suspects, similarity)
+        labels = _link_suspects(_nodes_in_shared_buckets(sketched, texts), similarity)
         groups = materialise(_label_documents(sketched, labels), "groups", result_path).frame
     return with_results(docs, groups)
 
@@ -77,63 +78,56 @@ def _sketch(similarity: Similarity, texts: pa.Array) -> list[pa.Array]:
 
 
 def _nodes_in_shared_buckets(sketched: DataFrame, texts: DataFrame) -> DataFrame:
-    """The nodes that share a bucket with another: their sketch, those buckets, and the text of one document."""
-    one = F.min(F.struct(*KEY, "sketch", "buckets")).alias("one")
+    """The nodes that share a bucket with another: their sketch, those buckets with their sizes, and one text."""
+    one = F.min(F.struct(*KEY, "n_shingles", "sketch", "buckets")).alias("one")
     nodes = sketched.where("n_shingles > 0").groupBy("node").agg(one).select("node", "one.*")
     nodes = materialise(nodes, "nodes").frame
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    sharing = members.join(materialise(shared, "shared-buckets").frame, "bucket")
-    buckets = sharing.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
-    described = nodes.drop("buckets").join(buckets, "node").join(texts, KEY)
-    return described.select("node", "sketch", "buckets", "text").dropDuplicates(["node"])
+    sharing = members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
+    buckets = sharing.groupBy("node").agg(F.collect_list(F.struct("bucket", "count")).alias("buckets"))
+    suspects = materialise(nodes.drop("buckets").join(buckets, "node"), "suspect-nodes")
+    with_texts = sharing_keys(texts, suspects.frame, KEY, suspects.count).dropDuplicates(KEY).join(suspects.frame, KEY)
+    return materialise(with_texts.select("node", "n_shingles", "sketch", "buckets", "text"), "suspects").frame
 
 
 def _link_suspects(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` for every node that has a link."""
-    labels = suspects.select("node", F.col("node").alias("component")).limit(0)
-    for number in count():
-        quota = FIRST_QUOTA * QUOTA_GROWTH**number
-        members = suspects.join(labels, "node", "left").select(
-            "node", "sketch", F.coalesce("component", "node").alias("component"), F.explode("buckets").alias("bucket")
-        )
-        tiles = _tiles_across_components(members) if number else _bucket_slices(members)
-        best = _best_partners(tiles, similarity, quota + 1)
-        proposed = materialise(best, "partners", left_over=F.count_if(F.col("rank") > quota))
-        if proposed.count:
-            links = materialise(_confirm(proposed.frame.where(F.col("rank") <= quota), suspects, similarity), "links")
-            if links.count:
-                known = labels.where("node != component").select("node", F.col("component").alias("neighbour"))
-                labels = connected_components(links.frame.unionByName(known))
-        if number and not proposed.totals["left_over"]:
-            return labels
+    apart = suspects.withColumn("component", F.col("node"))
+    likely = _likely_components(_bucket_slices(apart), similarity, FIRST_PARTNERS).repartition("node").distinct()
+    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("estimate"), "component"))
+    best = likely.withColumn("rank", rank).where(F.col("rank") <= FIRST_PARTNERS)
+    labels = connected_components(_confirm(best, apart, similarity))
+
+    joined = suspects.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    rest = _likely_components(_tiles_across_components(joined), similarity).select("node", "component").distinct()
+    known = labels.select("node", F.col("component").alias("neighbour"))
+    return connected_components(_confirm(rest, joined, similarity).unionByName(known))
 
 
 def _blocks(nodes: Column) -> Column:
     return F.ceil(nodes / BLOCK_NODES)
 
 
-def _bucket_slices(members: DataFrame) -> DataFrame:
-    """Each member in one tile, with a random block of its bucket."""
-    large = members.groupBy("bucket").count().where(F.col("count") > BLOCK_NODES)
-    block = F.pmod(F.xxhash64("node", "bucket"), _blocks(F.coalesce("count", F.lit(1))))
-    return members.join(materialise(large, "large-buckets").frame, "bucket", "left").withColumns(
-        {"tile": F.xxhash64("bucket", block), "asks": F.lit(True), "answers": F.lit(True)}
-    )
+def _bucket_slices(nodes: DataFrame) -> DataFrame:
+    """Each member of some buckets in one tile, with a random block of that bucket."""
+    members = nodes.select("*", F.inline("buckets")).where(F.col("bucket") % FIRST_BUCKETS_ONE_IN == 0)
+    block = F.pmod(F.xxhash64("node", "bucket"), _blocks(F.col("count")))
+    return members.withColumns({"tile": F.xxhash64("bucket", block), "asks": F.lit(True), "answers": F.lit(True)})
 
 
-def _tiles_across_components(members: DataFrame) -> DataFrame:
+def _tiles_across_components(nodes: DataFrame) -> DataFrame:
     """Tiles in which every two members of a bucket meet, unless both are in the bucket's largest component.
 
     The members outside it fill the first blocks. Each of those blocks asks itself and every later block.
     """
+    members = nodes.select("node", "component", "sketch", F.explode("buckets.bucket").alias("bucket"))
     parts = members.groupBy("bucket", "component").count()
     buckets = parts.groupBy("bucket").agg(
         F.max(F.struct("count", "component"))["component"].alias("largest"),
         _blocks(F.sum("count") - F.max("count")).alias("outer_blocks"),
         _blocks(F.max("count")).alias("inner_blocks"),
     )
-    in_open_buckets = members.join(materialise(buckets.where("outer_blocks > 0"), "open-buckets").frame, "bucket")
+    in_open_buckets = members.join(buckets.where("outer_blocks > 0"), "bucket")
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node", "bucket")
     is_inner = F.col("component") == F.col("largest")
     own_block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -144,17 +138,15 @@ def _tiles_across_components(members: DataFrame) -> DataFrame:
     return placed.withColumns({"tile": tile, "asks": own <= met, "answers": own >= met})
 
 
-def _best_partners(tiles: DataFrame, similarity: Similarity, most: int) -> DataFrame:
-    """Up to ``most`` partners in other components for each asking node, ranked by the odd-sketch estimate."""
+def _likely_components(tiles: DataFrame, similarity: Similarity, most: float = np.inf) -> DataFrame:
+    """Per tile, the ``most`` other components in which an asking node has its likeliest partners, by odd sketches."""
     dealt = tiles.select("tile", "node", "component", "sketch", "asks", "answers").repartition("tile")
     compare = partial(_compare_sketches, similarity.lowest_estimate, most)
-    ordered = dealt.sortWithinPartitions("tile", "answers", "node")
-    pairs = ordered.mapInArrow(compare, "node binary, neighbour binary, estimate double").repartition("node").distinct()
-    rank = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("estimate"), "neighbour"))
-    return pairs.select("node", "neighbour", rank.alias("rank")).where(F.col("rank") <= most)
+    ordered = dealt.sortWithinPartitions("tile", "answers", "component")
+    return ordered.mapInArrow(compare, "node binary, component binary, estimate double")
 
 
-def _compare_sketches(lowest: float, most: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare_sketches(lowest: float, most: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for tiles in whole_groups(batches, "tile", 10_000):
         sketches = flat_bytes(tiles["sketch"])[0].reshape(tiles.num_rows, -1)
         components = tiles["component"].dictionary_encode().indices.to_numpy()
@@ -168,28 +160,53 @@ def _compare_sketches(lowest: float, most: int, batches: Iterable[pa.RecordBatch
             apart = components[asking] != components[asked]
             asking, asked = asking[apart], asked[apart]
             estimates = estimated_similarity(sketches.take(asking, axis=0), sketches.take(asked, axis=0))
+            runs = run_bounds(asking, components[asked])[:-1]
+            asking, asked, estimates = asking[runs], asked[runs], np.maximum.reduceat(estimates, runs)
             likely = np.flatnonzero(estimates >= lowest)
             likely = likely[np.lexsort([-estimates[likely], asking[likely]])]
             best = likely[np.arange(len(likely)) - np.searchsorted(asking[likely], asking[likely]) < most]
-            ends = [tiles["node"].take(rows[best]) for rows in (asking, asked)]
-            yield pa.record_batch([*ends, estimates[best]], ["node", "neighbour", "estimate"])
+            columns = [tiles["node"].take(asking[best]), tiles["component"].take(asked[best]), estimates[best]]
+            yield pa.record_batch(columns, ["node", "component", "estimate"])
 
 
-def _confirm(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs whose whole shingle sets are alike."""
+def _confirm(doubts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """A link for each ``node`` and ``component`` in doubt if the node's whole set is like that of any member.
+
+    Every block of a component's askers meets every block of its members, so a text travels once per block and not
+    once per pair.
+    """
+    doubts = materialise(doubts.select("node", "component"), "doubts").frame
+    members = nodes.select("node", "component", "n_shingles", "sketch", "text", F.lit(False).alias("asks"))
+    sides = members.unionByName(doubts.join(members.drop("component"), "node").withColumn("asks", F.lit(True)))
+    asks, load = F.col("asks"), F.greatest(F.col("n_shingles") * BLOCK_NODES / BLOCK_SHINGLES, F.lit(1)).cast("long")
+    sizes = sides.groupBy("component").agg(
+        _blocks(F.sum(F.when(asks, load))).alias("asking"), _blocks(F.sum(F.when(~asks, load))).alias("answering")
+    )
+    own = F.pmod(F.xxhash64("node"), F.expr("if(asks, asking, answering)"))
+    placed = sides.join(sizes.where("asking > 0"), "component").withColumn(
+        "met", F.explode(F.expr("sequence(0, if(asks, answering, asking) - 1)"))
+    )
+    tile = F.when(asks, F.xxhash64("component", own, "met")).otherwise(F.xxhash64("component", "met", own))
+    dealt = placed.select(tile.alias("tile"), "node", "asks", "sketch", "text").repartition("tile")
+    compare = partial(_compare_sets, similarity)
+    return dealt.sortWithinPartitions("tile", "asks", "node").mapInArrow(compare, "node binary, neighbour binary")
 
-    def alike(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, _SLICE_BYTES):
-            texts = pa.concat_arrays([batch["text"], batch["other_text"]]).dictionary_encode()
-            sets = similarity.shingle_sets(texts.dictionary)
-            sides = texts.indices.to_numpy().reshape(2, -1)
-            yield batch.select(ends).filter([similarity.holds(sets[one], sets[other]) for one, other in sides.T])
 
-    ends = ["node", "neighbour"]
-    unordered = pairs.select(F.least(*ends).alias("node"), F.greatest(*ends).alias("neighbour")).distinct()
-    with_one = unordered.join(suspects.select("node", "text"), "node")
-    with_both = with_one.join(suspects.selectExpr("node AS neighbour", "text AS other_text"), "neighbour")
-    return with_both.mapInArrow(alike, "node binary, neighbour binary")
+def _compare_sets(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each asker tries the members that its sketch allows, the likeliest first, until one is alike."""
+    lowest = similarity.lowest_estimate
+    for tiles in whole_groups(batches, "tile", 1):
+        sketches = flat_bytes(tiles["sketch"])[0].reshape(tiles.num_rows, -1)
+        asks, links = tiles["asks"].to_numpy(zero_copy_only=False), []
+        for start, stop in pairwise(run_bounds(tiles["tile"].to_numpy()).tolist()):
+            sets, first_asker = similarity.shingle_sets(tiles["text"][start:stop]), stop - asks[start:stop].sum()
+            for asker in range(first_asker, stop):
+                estimates = estimated_similarity(sketches[start:first_asker], sketches[asker])
+                tried = np.argsort(-estimates)[: np.count_nonzero(estimates >= lowest)]
+                alike = (start + member for member in tried if similarity.holds(sets[asker - start], sets[member]))
+                links += [(asker, member) for member in islice(alike, 1)]
+        ends = np.array(links, np.int64).reshape(-1, 2).T
+        yield pa.record_batch([tiles["node"].take(rows) for rows in ends], ["node", "neighbour"])
 
 
 def _label_documents(sketched: DataFrame, labels: DataFrame) -> DataFrame:

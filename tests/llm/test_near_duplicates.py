@@ -45,8 +45,8 @@ def test_the_threshold_chains_short_texts_and_odd_rows(spark):
 
 def test_large_groups_around_the_threshold_lose_no_link(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 8)
-    monkeypatch.setattr(near_duplicates, "FIRST_QUOTA", 1)
-    monkeypatch.setattr(near_duplicates, "QUOTA_GROWTH", 12)
+    monkeypatch.setattr(near_duplicates, "FIRST_PARTNERS", 1)
+    monkeypatch.setattr(near_duplicates, "FIRST_BUCKETS_ONE_IN", 12)
     draw = random.Random(2)
 
     def variant():
