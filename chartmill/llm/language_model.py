@@ -82,11 +82,16 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(**{**stored, "folder": Location(spark, folder).uri})
 
 
-def train_ngram_model(docs: DataFrame, order: int = 2, folder: str | None = None) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, order: int = 2, folder: str | None = None, shards: int | None = None
+) -> NgramModel:
     """Count every n-gram of every row, repeated rows included, and store the unpruned model in a shared ``folder``.
 
     Without one it lasts as long as the application. A null or empty text adds one end token. A model of no rows
     knows only the unknown word, and so gives every text the probability 1.
+
+    A task holds the distinct n-grams of one of the ``shards``. By default there are enough for a corpus in which no
+    n-gram repeats; a very large one repeats most, and is better served by one shard per few million distinct ones.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -95,7 +100,7 @@ def train_ngram_model(docs: DataFrame, order: int = 2, folder: str | None = None
     home = Location(spark, folder)
     home.make_folder()
     texts = docs.select(whole_text().alias("text"))
-    shards = math.ceil((texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1) / TEXT_BYTES_PER_SHARD)
+    shards = shards or _enough_shards(texts, order)
 
     packets = texts.mapInArrow(partial(_count_ngrams, order, shards), from_arrow_schema(_OUTPUT))
     files, summaries, stored_bytes = [[None] * shards for _ in range(order)], np.zeros((order, 7), np.int64), 0
@@ -205,6 +210,12 @@ def _reachable(spark: SparkSession, model: NgramModel) -> Callable[[], str]:
     return lambda: SparkFiles.get(path.rpartition("/")[2])
 
 
+def _enough_shards(texts: DataFrame, order: int) -> int:
+    """Above order 2, the shorter n-grams that a task passes on hardly repeat, and take four times the memory."""
+    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
+    return math.ceil(text_bytes * (4 if order > 2 else 1) / TEXT_BYTES_PER_SHARD)
+
+
 def _count_ngrams(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records are matrices with a column per n-gram: its words, then its fields."""
     held: list[np.ndarray] = []
