@@ -45,7 +45,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert not {JUNK[0], 1, 2, 3} & filtered.keys()
     assert filtered - unique == Counter([6, COPY[0], NEAR_COPY[0]])
     assert unique - safe == Counter([LEAK[0]]) and safe.keys() >= {row[0] for row in CLEAN}
-    assert mixed.keys() <= safe.keys() and max(mixed.values()) == 2
+    assert mixed <= safe + safe and max(mixed[row[0]] for row in CLEAN) == 2
     assert Counter(row["doc_id"] for row in final) == mixed
     assert len({(row["shard"], row["slot"]) for row in final}) == len(final)
     assert all(row[name] == name for row in final for name in (*CLASHING, "kept", "copies", "matches"))
