@@ -23,19 +23,19 @@ CELL_SUFFIXES = {
 }
 
 
-def column_stems(tests: Sequence[str]) -> list[str]:
-    """Each test's name with everything but letters and digits replaced by ``_``.
+def column_stems(tests: Sequence[str]) -> dict[str, str]:
+    """The test that fills each stem, which is its name with everything but letters and digits replaced by ``_``.
 
-    Column names ignore case. A test whose columns would clash with earlier ones gets a number, as in ``RDW_CV_2``.
+    Of tests with equal stems only the last is shown. Column names ignore case, so a stem whose columns would clash
+    with earlier ones in any other way gets a number, as in ``rdw_cv_2``.
     """
-    stems, taken = [], {"", "claim_id", *CLAIM_COLUMNS}
-    for test in tests:
-        plain = "".join(char if char.isalnum() else "_" for char in test)
+    stems, taken = {}, {"", "claim_id", *CLAIM_COLUMNS}
+    for plain, test in {"".join(char if char.isalnum() else "_" for char in test): test for test in tests}.items():
         for stem in chain([plain], (f"{plain}_{number}" for number in count(2))):
             names = {f"{stem}{suffix}".lower() for suffix in CELL_SUFFIXES.values()}
             if taken.isdisjoint(names):
                 break
-        stems.append(stem)
+        stems[stem] = test
         taken |= names
     return stems
 
@@ -68,6 +68,7 @@ def wide_table(claims: DataFrame, labs: DataFrame, tests: Sequence[str]) -> Data
     A document's cells travel as one array, at most as long as the catalogue, and become hundreds of columns only in
     the last projection. ``pivot`` would carry that many aggregation buffers through its shuffle.
     """
+    tests = list(column_stems(tests).values())
     cells = F.array(
         "test_name_canonical",
         F.when(F.isnull("result_value"), F.col("result_text")).otherwise(number_text(F.col("result_value"))),

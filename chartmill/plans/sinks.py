@@ -16,7 +16,7 @@ from chartmill.cluster.scratch import Written
 from chartmill.cluster.skew import first_per_key, sharing_keys
 from chartmill.operators.merge import merge_rows
 from chartmill.operators.ranking import with_rank
-from chartmill.operators.wide import CLAIM_COLUMNS, cell_columns, wide_table
+from chartmill.operators.wide import wide_table
 from chartmill.sources.schemas import (
     CLAIMS,
     DEAD_LETTERS,
@@ -28,6 +28,7 @@ from chartmill.sources.schemas import (
 )
 from chartmill.sources.warehouse import Snapshot, Transaction
 
+_WIDE_TESTS = "wide_table_tests"
 # Each ledger's hash column, and the columns that say which writer came first.
 _LEDGER_KEYS = {
     FILE_HASHES: ("content_hash", ["file_order"]),
@@ -76,6 +77,7 @@ def quarantine(tx: Transaction, failed: DataFrame, created_at: datetime) -> None
 def rebuild_wide_table(tx: Transaction, tests: Sequence[str]) -> None:
     """Replace the wide table by one over all claims, with columns for the given tests."""
     tx.replace(WIDE_TABLE, wide_table(tx.read(CLAIMS), tx.read(LAB_RESULTS), tests))
+    tx.properties[_WIDE_TESTS] = list(tests)
 
 
 def refresh_wide_table(
@@ -86,8 +88,7 @@ def refresh_wide_table(
     Only their rows are rebuilt, unless the catalogue has changed and every row needs other columns. If none of the
     claims had any stored rows before, pass their results, and nothing stored is read.
     """
-    columns = ["claim_id", *CLAIM_COLUMNS, *cell_columns(tests)]
-    if tx.is_empty(WIDE_TABLE) or tx.schema(WIDE_TABLE).names != columns:
+    if tx.is_empty(WIDE_TABLE) or tx.properties.get(_WIDE_TESTS) != list(tests):
         rebuild_wide_table(tx, tests)
     elif claims and results_if_new is not None:
         tx.append(WIDE_TABLE, wide_table(claims.frame, results_if_new, tests))

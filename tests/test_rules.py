@@ -85,9 +85,14 @@ def test_date_formats_may_have_short_years_and_times(spark, date_format, text):
         date_by_formats(texts["text"], [f"{date_format} %j"])
 
 
-def test_tests_that_would_share_a_wide_column_are_numbered():
-    tests = ["RDW-CV", "rdw cv", "RDW CV Result", "Claim No", "Fe²⁺"]
-    assert column_stems(tests) == ["RDW_CV", "rdw_cv_2", "RDW_CV_Result_2", "Claim_No_2", "Fe²_"]
+def test_the_last_of_equal_stems_is_shown_and_other_clashes_are_numbered():
+    assert column_stems(["RDW-CV", "rdw cv", "RDW CV Result", "Claim No", "Fe²⁺", "RDW/CV"]) == {
+        "RDW_CV": "RDW/CV",
+        "rdw_cv_2": "rdw cv",
+        "RDW_CV_Result_2": "RDW CV Result",
+        "Claim_No_2": "Claim No",
+        "Fe²_": "Fe²⁺",
+    }
 
 
 def test_a_misspelt_section_field_is_refused():
