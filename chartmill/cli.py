@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
 from datetime import datetime, timezone
 from types import UnionType
@@ -107,6 +107,8 @@ def _call(function: Callable[..., DataFrame], inputs: list[Any], settings: Seque
 def _parse(text: str, kind: Any) -> Any:
     if get_origin(kind) is UnionType:
         return _parse(text, get_args(kind)[0])
+    if get_origin(kind) is Mapping:
+        return json.loads(text)
     if get_origin(kind):
         return tuple(_parse(part, get_args(kind)[0]) for part in text.split(","))
     if kind is datetime:

@@ -24,7 +24,12 @@ def tie_broken(order: Column, tie_breaker: Column) -> Column:
     return F.concat(order, F.lit(2 * _SEGMENT_END), tie_breaker)
 
 
+def time_order(time: Column | str) -> Column:
+    """Orders times, as a text of fixed length."""
+    never_negative = F.unix_micros(time) + 2**62
+    return F.lpad(never_negative.cast("string"), 19, "0")
+
+
 def arrival_order(landed_at: Column | str = "landed_at", path: Column | str = "file_path") -> Column:
     """Orders files by landing time, and equal times by path."""
-    never_negative = F.unix_micros(landed_at) + 2**62
-    return F.concat(F.lpad(never_negative.cast("string"), 19, "0"), path_order(path))
+    return F.concat(time_order(landed_at), path_order(path))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import use_all_cores
 from chartmill.functions.arrays import let
 from chartmill.functions.json_values import ANY_OBJECT, exceeds_limits, member, parse_large_json
 from chartmill.functions.reuse import built_once
@@ -28,6 +29,17 @@ def json_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_path").endswith(JSON_SUFFIX))
 
 
+def stored_documents(claims: DataFrame) -> DataFrame:
+    """The claims' raw JSON as files. Each counts whatever it was called, so its path is made to end in ``.json``."""
+    as_file = {"file_path": F.concat("file_gcs_path", F.lit(JSON_SUFFIX)), "raw_text": F.col("raw_json")}
+    return use_all_cores(claims).withColumns(as_file).select("id", "processed_at", *as_file)
+
+
+def with_stored_paths(documents: DataFrame) -> DataFrame:
+    """Give what was made of :func:`stored_documents` its true ``file_path`` back."""
+    return documents.withColumn("file_path", F.left("file_path", F.length("file_path") - len(JSON_SUFFIX)))
+
+
 def validate_documents(files: DataFrame) -> DataFrame:
     """Parse the ``raw_text`` of each JSON file. Adds ``file_text``, ``content_hash``, ``reason`` and ``payload``.
 

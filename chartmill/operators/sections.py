@@ -6,7 +6,8 @@ parse a document once and keep only typed columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,32 +22,18 @@ from chartmill.sources.schemas import CLAIM_DETAILS
 
 LAB_REPORT = "lab_report"
 DISCHARGE_SUMMARY = "discharge_summary"
+SECTION_KINDS = (LAB_REPORT, DISCHARGE_SUMMARY)
 
-# Column name and JSON member of the discharge fields that are copied as they are, of those that are lists of
-# notes, and of the fields of a medicine.
-_DISCHARGE_TEXTS = {
-    "hospital_address": "hospitalAddress",
-    "doctor_name": "doctorName",
-    "diagnosis": "diagnosis",
-    "brief_history": "briefHistory",
-    "general_examinations": "generalExaminations",
-    "recommendations": "recommendations",
-    "ward": "ward",
-    "post_discharge_advice": "postDischargeAdvice",
-}
-_DISCHARGE_NOTES = {
-    "medicine_injections_investigation": "medicineInjectionsInvestigation",
-    "course_during_hospitalisation": "courseDuringHospitalisation",
-}
-_MEDICATION_FIELDS = {"medicine": "medicine", "dose": "dose", "frequency": "frequency", "medicine_type": "type"}
-
-_DETAIL_MEMBERS = struct_type(
-    ("patientName", "age", "gender", "hospitalName", "admissionDate", "dischargeDate", *_DISCHARGE_TEXTS.values()),
-    **dict.fromkeys(_DISCHARGE_NOTES.values(), "variant"),
-    basic_info=struct_type(
-        ("patient_name", "age", "gender", "uhid", "lab_or_hospital_name", "bill_date", "reports_date")
-    ),
+# The discharge fields that are copied as they are, and those that are lists of notes.
+_DISCHARGE_TEXTS = (
+    "hospital_address", "doctor_name", "diagnosis", "brief_history",
+    "general_examinations", "recommendations", "ward", "post_discharge_advice",
 )
+_DISCHARGE_NOTES = ("medicine_injections_investigation", "course_during_hospitalisation")
+
+_PERSON = ("patient_name", "age", "gender")
+_LAB_MEMBERS = (*_PERSON, "uhid", "lab_or_hospital_name", "bill_date", "reports_date")
+_STAY_MEMBERS = (*_PERSON, "hospital_name", "admission_date", "discharge_date", *_DISCHARGE_TEXTS)
 
 _PATIENT = ("patient_name", "age", "age_text", "age_years", "gender")
 LAB_REPORT_DETAILS = (
@@ -92,11 +79,10 @@ def printed_sections(profiles: SourceProfiles) -> Column:
     return F.zip_with(section_list(profiles), section_list(profiles, "string"), printed)
 
 
-def route_sections(sections: DataFrame) -> DataFrame:
-    """Add ``feeds`` to rows of sections: the fact table that gets their lines, or null."""
-    classifier = F.col("classifier")
-    feeds = F.when(classifier == LAB_REPORT, "lab_results").when(classifier == DISCHARGE_SUMMARY, "medications")
-    return sections.withColumn("feeds", feeds)
+def route_sections(sections: DataFrame, profiles: SourceProfiles) -> DataFrame:
+    """Add ``feeds`` to rows of sections with a ``profile_name``: the fact table that gets their lines, or null."""
+    is_lab, is_stay = (F.col("classifier") == profiles.switch(f"classifiers.{kind}") for kind in SECTION_KINDS)
+    return sections.withColumn("feeds", F.when(is_lab, "lab_results").when(is_stay, "medications"))
 
 
 @built_once
@@ -113,48 +99,70 @@ def lab_lines(profiles: SourceProfiles, columns: tuple[str, ...] = SETTING_GROUP
         value = profiles.switch(f"test_fields.{column}", lambda name: line[slots[name]].cast(kind))
         return whole_number(value) if column == "page_no" else value
 
-    def lines(body: Column) -> Column:
-        return body["report_details"].cast(f"array<{struct_type(**{slots[n]: kind for n, kind in types.items()})}>")
+    def lines_by(layout: Mapping[str, str]) -> Column:
+        listed, numbered = layout["lab_fields.lines"], struct_type(**{slots[n]: kind for n, kind in types.items()})
+        body_type = struct_type(**{listed: f"array<{struct_type(**types)}>"})
+        return _listed_objects(
+            _sections_of(profiles, layout, body_type, [LAB_REPORT]),
+            lambda body: body[listed].cast(f"array<{numbered}>"),
+            "item_idx",
+            lambda line: {column: read(line, column) for column in columns},
+        )
 
-    reports = _sections_of(profiles, struct_type(report_details=f"array<{struct_type(**types)}>"), LAB_REPORT)
-    return _listed_objects(reports, lines, "item_idx", lambda line: {column: read(line, column) for column in columns})
+    return profiles.by_layout(lines_by)
 
 
 @built_once
 def medication_lines(profiles: SourceProfiles) -> Column:
     """The medicines of all discharge summaries, as printed."""
-    body_type = struct_type(dischargeMedications=f"array<{struct_type(_MEDICATION_FIELDS.values())}>")
-    return _listed_objects(
-        _sections_of(profiles, body_type, DISCHARGE_SUMMARY),
-        lambda body: body["dischargeMedications"],
-        "med_idx",
-        lambda line: {column: line[name] for column, name in _MEDICATION_FIELDS.items()},
-    )
+
+    def medicines_by(layout: Mapping[str, str]) -> Column:
+        listed = layout["discharge_fields.medications"]
+        members = {column: layout[f"medication_fields.{column}"] for column in SETTING_GROUPS["medication_fields"]}
+        body_type = struct_type(**{listed: f"array<{struct_type(members.values())}>"})
+        return _listed_objects(
+            _sections_of(profiles, layout, body_type, [DISCHARGE_SUMMARY]),
+            lambda body: body[listed],
+            "med_idx",
+            lambda line: {column: line[name] for column, name in members.items()},
+        )
+
+    return profiles.by_layout(medicines_by)
 
 
 @built_once
-def section_details(profiles: SourceProfiles, classifiers: tuple[str, ...] = (LAB_REPORT, DISCHARGE_SUMMARY)) -> Column:
+def section_details(profiles: SourceProfiles, kinds: tuple[str, ...] = SECTION_KINDS) -> Column:
     """The standardised ``CLAIM_DETAILS`` of each lab report and discharge summary, null where its kind has none."""
+    return profiles.by_layout(partial(_details_by, profiles, kinds))
+
+
+def _details_by(profiles: SourceProfiles, kinds: Sequence[str], layout: Mapping[str, str]) -> Column:
+    of_lab = {column: layout[f"lab_fields.{column}"] for column in _LAB_MEMBERS}
+    of_stay = {column: layout[f"discharge_fields.{column}"] for column in _STAY_MEMBERS}
+    of_notes = {column: layout[f"discharge_fields.{column}"] for column in _DISCHARGE_NOTES}
+    patient = layout["lab_fields.patient"]
 
     def parsed(section: Column) -> Column:
-        is_lab = section["classifier"] == LAB_REPORT
-        lab, stay = F.when(is_lab, section["body"]["basic_info"]), F.when(~is_lab, section["body"])
-        dates = F.array(lab["bill_date"], lab["reports_date"], stay["admissionDate"], stay["dischargeDate"])
+        is_lab = section["classifier"] == layout[f"classifiers.{LAB_REPORT}"]
+        lab, stay = F.when(is_lab, section["body"][patient]), F.when(~is_lab, section["body"])
+        dates = F.array(
+            *(lab[of_lab[column]] for column in ("bill_date", "reports_date")),
+            *(stay[of_stay[column]] for column in ("admission_date", "discharge_date")),
+        )
         parts = {"section_idx": section["section_idx"], "lab": lab, "stay": stay}
-        age = standard_age(F.coalesce(lab["age"], stay["age"]))
+        age = standard_age(F.coalesce(lab[of_lab["age"]], stay[of_stay["age"]]))
         return _struct(parts | {"dates": F.transform(dates, profiles.parse_date), "age": age})
 
     def details(entry: Column) -> Column:
-        lab, stay, dates, age = (entry[part] for part in ("lab", "stay", "dates", "age"))
-        fields = {
-            "patient_name": F.coalesce(lab["patient_name"], stay["patientName"]),
-            "age": F.coalesce(lab["age"], stay["age"]),
+        lab = {column: entry["lab"][name] for column, name in of_lab.items()}
+        stay = {column: entry["stay"][name].cast("string") for column, name in of_stay.items()}
+        dates, age = entry["dates"], entry["age"]
+        fields = lab | stay | {column: F.coalesce(lab[column], stay[column]) for column in _PERSON}
+        fields |= {
             "age_text": age["age_text"],
             "age_years": age["age_years"],
-            "gender": standard_gender(F.coalesce(lab["gender"], stay["gender"])),
-            "uhid": lab["uhid"],
-            "hospital_name": F.coalesce(lab["lab_or_hospital_name"], stay["hospitalName"]),
-            "lab_or_hospital_name": lab["lab_or_hospital_name"],
+            "gender": standard_gender(fields["gender"]),
+            "hospital_name": F.coalesce(lab["lab_or_hospital_name"], stay["hospital_name"]),
             "bill_date": dates[0],
             "reports_date": dates[1],
             "report_date": dates[1],
@@ -163,11 +171,12 @@ def section_details(profiles: SourceProfiles, classifiers: tuple[str, ...] = (LA
             "basic_info_age": lab["age"],
             "basic_info_bill_date": lab["bill_date"],
         }
-        fields |= {column: stay[name] for column, name in _DISCHARGE_TEXTS.items()}
-        fields |= {column: _note_text(stay[name]) for column, name in _DISCHARGE_NOTES.items()}
+        fields |= {column: _note_text(entry["stay"][name]) for column, name in of_notes.items()}
         return _struct({"section_idx": entry["section_idx"]} | {column: fields[column] for column in CLAIM_DETAILS})
 
-    return F.transform(F.transform(_sections_of(profiles, _DETAIL_MEMBERS, *classifiers), parsed), details)
+    nested = dict.fromkeys(of_notes.values(), "variant") | {patient: struct_type(of_lab.values())}
+    chosen = _sections_of(profiles, layout, struct_type(of_stay.values(), **nested), kinds)
+    return F.transform(F.transform(chosen, parsed), details)
 
 
 def _note_text(note: Column) -> Column:
@@ -193,8 +202,9 @@ def _listed_objects(
     return F.array_compact(F.flatten(F.array_compact(F.transform(sections, objects))))
 
 
-def _sections_of(profiles: SourceProfiles, body_type: str, *classifiers: str) -> Column:
-    return F.filter(section_list(profiles, body_type), lambda section: section["classifier"].isin(*classifiers))
+def _sections_of(profiles: SourceProfiles, layout: Mapping[str, str], body_type: str, kinds: Sequence[str]) -> Column:
+    classifiers = [layout[f"classifiers.{kind}"] for kind in kinds]
+    return F.filter(section_list(profiles, body_type), lambda section: section["classifier"].isin(classifiers))
 
 
 def _struct(fields: dict[str, Column]) -> Column:

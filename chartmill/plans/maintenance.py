@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.concurrency import run_together
 from chartmill.cluster.scratch import scratch_scope, stage
-from chartmill.cluster.skew import sharing_keys, use_all_cores
+from chartmill.cluster.skew import sharing_keys
 from chartmill.operators.classification import reclassify
-from chartmill.operators.documents import JSON_SUFFIX, json_files, usable
+from chartmill.operators.documents import json_files, stored_documents, usable, with_stored_paths
 from chartmill.operators.fingerprints import DedupPolicy, hash_sections
 from chartmill.plans import sinks
 from chartmill.plans.batch import stage_documents
@@ -87,11 +87,8 @@ def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
 
 
 def _rebuild_ledgers(tx: Transaction, claims: DataFrame, rules: RuleSet, policy: DedupPolicy) -> None:
-    # A stored document counts whatever its file was called, so it is parsed under a name that ends in ".json".
-    path = F.concat("file_gcs_path", F.lit(JSON_SUFFIX)).alias("file_path")
-    staged = stage_documents(use_all_cores(claims).select(path, F.col("raw_json").alias("raw_text")), rules.profiles)
-    true_path = F.left("file_path", F.length("file_path") - len(JSON_SUFFIX))
-    documents = usable(staged.frame).withColumn("file_path", true_path)
+    staged = stage_documents(stored_documents(claims), rules.profiles)
+    documents = with_stored_paths(usable(staged.frame))
     sections, section_count = hash_sections(documents, policy), staged.totals["sections"] or 0
     now = datetime.now(timezone.utc)
     run_together(

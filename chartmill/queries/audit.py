@@ -1,11 +1,12 @@
-"""Looking up and tracing stored claims."""
+"""Looking up, tracing and exporting stored claims."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.cluster.scratch import scratch_path, write_rows
 from chartmill.queries.inputs import read_tables
-from chartmill.reports import audit
+from chartmill.reports import audit, exports
 from chartmill.rules import RuleSet
 from chartmill.sources.tables import read_table
 
@@ -102,3 +103,14 @@ WITH owned AS (
 )
 SELECT * FROM results JOIN medicines USING (claim_no)
 """
+
+
+def export_tokenised_records(
+    spark: SparkSession, data_dir: str, secret: str = "trial-secret", output: str | None = None
+) -> DataFrame:
+    """Write all stored facts, without names and with tokens for numbers, to the new folder ``output``.
+
+    That is in scratch space by default. The default ``secret`` is public and serves only for trying the job out.
+    """
+    records = exports.tokenised_records(*read_tables(spark, data_dir, *_FACT_TABLES), secret)
+    return write_rows(records, output or scratch_path(spark, "export")).frame

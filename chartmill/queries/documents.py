@@ -11,6 +11,7 @@ from chartmill.functions.text import unix_newlines
 from chartmill.operators import documents, sections
 from chartmill.operators.ranking import with_rank
 from chartmill.queries.inputs import read_spread
+from chartmill.reports.layouts import field_census
 from chartmill.rules import RuleSet, SourceProfiles
 from chartmill.sources.landing import list_landing_folder, read_listed_files, write_landing_folder
 
@@ -30,6 +31,11 @@ def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("file_path", "reason", "content_hash")
 
 
+def source_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every JSON path that each source sends, with its types, its frequency and when it was first and last seen."""
+    return field_census(read_spread(spark, data_dir, "landing_files"))
+
+
 def metadata_to_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last value of each metadata key in each usable file."""
     parsed, _ = _parse(spark, data_dir)
@@ -63,7 +69,8 @@ def extract_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 def explode_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every section of every usable file, with the fact table that it feeds."""
     parsed, profiles = _parse(spark, data_dir)
-    routed = sections.route_sections(_per_element(parsed, sections.section_list(profiles, "map<string, struct<>>")))
+    listed = F.inline(sections.section_list(profiles, "map<string, struct<>>"))
+    routed = sections.route_sections(parsed.select("file_path", "profile_name", listed), profiles)
     members = F.coalesce(F.array_size(F.map_keys("body")), F.lit(0)).alias("body_members")
     return routed.select("file_path", "section_idx", "classifier", "feeds", "section_status", "error_message", members)
 
@@ -71,7 +78,8 @@ def explode_sections(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_sections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sections of each kind every source sends and where they go, which shows what feeds no table."""
     parsed, profiles = _parse(spark, data_dir)
-    routed = sections.route_sections(parsed.select("source_system", F.inline(sections.section_list(profiles))))
+    listed = parsed.select("source_system", "profile_name", F.inline(sections.section_list(profiles)))
+    routed = sections.route_sections(listed, profiles)
     return routed.groupBy("source_system", "classifier", "feeds").agg(F.count("*").alias("sections"))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from operator import itemgetter
 from typing import Any
 
 from pyspark.sql import Column
@@ -14,10 +15,46 @@ from chartmill.functions.text import strip
 
 DEFAULT_PROFILE = "default"
 
+# What the two kinds of section and the members of their bodies are called, unless a profile says otherwise.
+STANDARD_LAYOUT = {
+    "classifiers": {"lab_report": "lab_report", "discharge_summary": "discharge_summary"},
+    "lab_fields": {
+        "lines": "report_details",
+        "patient": "basic_info",
+        "patient_name": "patient_name",
+        "age": "age",
+        "gender": "gender",
+        "uhid": "uhid",
+        "lab_or_hospital_name": "lab_or_hospital_name",
+        "bill_date": "bill_date",
+        "reports_date": "reports_date",
+    },
+    "discharge_fields": {
+        "medications": "dischargeMedications",
+        "patient_name": "patientName",
+        "age": "age",
+        "gender": "gender",
+        "hospital_name": "hospitalName",
+        "hospital_address": "hospitalAddress",
+        "doctor_name": "doctorName",
+        "diagnosis": "diagnosis",
+        "brief_history": "briefHistory",
+        "general_examinations": "generalExaminations",
+        "recommendations": "recommendations",
+        "ward": "ward",
+        "post_discharge_advice": "postDischargeAdvice",
+        "admission_date": "admissionDate",
+        "discharge_date": "dischargeDate",
+        "medicine_injections_investigation": "medicineInjectionsInvestigation",
+        "course_during_hospitalisation": "courseDuringHospitalisation",
+    },
+    "medication_fields": {"medicine": "medicine", "dose": "dose", "frequency": "frequency", "medicine_type": "type"},
+}
 SETTING_GROUPS = {
     "envelope": ("trace_id", "correlation_id", "document_id", "status_code", "response_details", "meta_details"),
     "meta_keys": ("claim_no", "nt_code", "source_system", "consumer_client_id", "destination_identifier"),
     "test_fields": ("test_name", "raw_result", "raw_unit", "raw_range", "page_no"),
+    **{group: tuple(names) for group, names in STANDARD_LAYOUT.items()},
 }
 SETTINGS = (*(f"{group}.{name}" for group, names in SETTING_GROUPS.items() for name in names), "date_formats")
 
@@ -33,7 +70,7 @@ class SourceProfiles:
     def __init__(self, rows: Iterable[Mapping[str, Any]]):
         by_source = {row["source_system"]: row for row in rows}
         declared = {source: _declared_settings(row) for source, row in by_source.items()}
-        self.default = declared.get(DEFAULT_PROFILE, {})
+        self.default = _declared_settings(STANDARD_LAYOUT) | declared.get(DEFAULT_PROFILE, {})
         missing = [setting for setting in SETTINGS if setting not in self.default]
         if missing:
             raise ValueError(f"The '{DEFAULT_PROFILE}' source profile lacks: {', '.join(missing)}")
@@ -59,16 +96,12 @@ class SourceProfiles:
 
     def switch(self, setting: str, build: Callable[[Any], Column] = F.lit) -> Column:
         """``build(value)`` for the value that the setting has in the profile named by the ``profile_name`` column."""
-        exceptions: dict[Any, list[str]] = {}
-        for name, settings in self.resolved.items():
-            if settings[setting] != self.default[setting]:
-                exceptions.setdefault(settings[setting], []).append(name)
-        usual = build(self.default[setting])
-        cases = None
-        for value, names in exceptions.items():
-            add_case = F.when if cases is None else cases.when
-            cases = add_case(F.col("profile_name").isin(names), build(value))
-        return usual if cases is None else cases.otherwise(usual)
+        return self._switch(itemgetter(setting), build)
+
+    def by_layout(self, build: Callable[[Mapping[str, str]], Column]) -> Column:
+        """Like :meth:`switch`, for all settings of ``STANDARD_LAYOUT`` at once. Most sources share one layout."""
+        names = list(_declared_settings(STANDARD_LAYOUT))
+        return self._switch(itemgetter(*names), lambda values: build(dict(zip(names, values, strict=True))))
 
     def parse_date(self, printed: Column | str) -> Column:
         """Read a date by the formats of the row's profile, else by the general fallback."""
@@ -79,6 +112,18 @@ class SourceProfiles:
 
         return let(strip(printed), parse)
 
+    def _switch(self, value_in: Callable[[Mapping[str, Any]], Any], build: Callable[[Any], Column]) -> Column:
+        exceptions: dict[Any, list[str]] = {}
+        for name, settings in self.resolved.items():
+            if value_in(settings) != value_in(self.default):
+                exceptions.setdefault(value_in(settings), []).append(name)
+        usual = build(value_in(self.default))
+        cases = None
+        for value, names in exceptions.items():
+            add_case = F.when if cases is None else cases.when
+            cases = add_case(F.col("profile_name").isin(names), build(value))
+        return usual if cases is None else cases.otherwise(usual)
+
 
 def _declared_settings(row: Mapping[str, Any]) -> dict[str, Any]:
     settings = {f"{group}.{name}": value for group in SETTING_GROUPS for name, value in (row.get(group) or {}).items()}

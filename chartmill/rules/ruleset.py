@@ -68,10 +68,14 @@ class RuleSet:
         """Use DataFrames, given under the names in ``RULE_SCHEMAS``. Tables that a job doesn't need may be absent."""
         return cls(next(iter(tables.values())).sparkSession, {LOAD_SETTINGS: None, **tables}.__getitem__)
 
+    def rows(self, name: str) -> list[dict[str, Any]]:
+        """A whole rule table, which is refused if it has more than ``MAX_RULE_ROWS`` rows."""
+        return _bounded_rows(self.table(name), name)
+
     @cached_property
     def settings(self) -> dict[str, Any]:
         """The values that the one row of the optional table ``load_settings`` states."""
-        rows = [] if self.table(LOAD_SETTINGS) is None else self._rows(LOAD_SETTINGS)
+        rows = [] if self.table(LOAD_SETTINGS) is None else self.rows(LOAD_SETTINGS)
         if len(rows) > 1:
             raise ValueError(f"The rule table {LOAD_SETTINGS} has more than one row.")
         return {name: value for row in rows for name, value in row.items() if value is not None}
@@ -86,12 +90,12 @@ class RuleSet:
 
     @cached_property
     def profiles(self) -> SourceProfiles:
-        return SourceProfiles(self._rows("source_profiles"))
+        return SourceProfiles(self.rows("source_profiles"))
 
     @cached_property
     def tests(self) -> list[dict[str, Any]]:
         """The catalogue's rows, in catalogue order."""
-        return sorted(self._rows("test_catalogue"), key=itemgetter("ordinal", "test_name"))
+        return sorted(self.rows("test_catalogue"), key=itemgetter("ordinal", "test_name"))
 
     @property
     def test_names(self) -> list[str]:
@@ -159,7 +163,7 @@ class RuleSet:
 
     @cached_property
     def _conversion_rows(self) -> list[dict[str, Any]]:
-        return sorted(self._rows("unit_conversions"), key=itemgetter("ordinal"))
+        return sorted(self.rows("unit_conversions"), key=itemgetter("ordinal"))
 
     def _aliases(self, kind: str) -> DataFrame:
         aliases = self.table("term_aliases") if self._few_aliases is None else self._few_aliases
@@ -176,9 +180,6 @@ class RuleSet:
             factors.setdefault((source_key(rule["from_unit"]), rule["to_unit"]), rule["factor"])
         return self._lookup([(*units, factor) for units, factor in factors.items()], unit_columns, [factor_column])
 
-    def _rows(self, name: str) -> list[dict[str, Any]]:
-        return _bounded_rows(self.table(name), name)
-
     def _lookup(self, rows: Iterable[tuple], texts: Sequence[str], numbers: Sequence[str]) -> DataFrame:
         table = _as_table(rows, texts, numbers)
         lookup = self.spark.createDataFrame(table)

@@ -15,6 +15,9 @@ SECTION_HASHES = "section_hashes"
 FILE_OUTCOMES = "file_outcomes"
 RUNS = "runs"
 
+# The fact tables, and what a row of each is called.
+RECORD_TYPES = {CLAIMS: "claim", LAB_RESULTS: "lab_result", MEDICATIONS: "medication"}
+
 # Where a fact came from, besides its document id and file.
 LINEAGE_COLUMNS = (
     "trace_id", "correlation_id", "source_system", "claim_no",

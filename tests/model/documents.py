@@ -26,6 +26,15 @@ def objects(value):
     return [(at, entry) for at, entry in enumerate(value) if isinstance(entry, dict)] if isinstance(value, list) else []
 
 
+def typed_paths(value, path):
+    kinds = {dict: "object", list: "list", str: "text", bool: "boolean", type(None): "null"}
+    yield path, kinds.get(type(value), "number")
+    for name, inner in value.items() if isinstance(value, dict) else ():
+        yield from typed_paths(inner, f"{path}.{name}")
+    for inner in value if isinstance(value, list) else ():
+        yield from typed_paths(inner, f"{path}[]")
+
+
 def tags_at(root, path):
     entries = ((as_text(entry.get("key")), as_text(entry.get("value"))) for _, entry in objects(dig(root, path)))
     return {key: value or "" for key, value in entries if key}
@@ -89,7 +98,10 @@ def details(section, rules):
     if section["classifier"] == "lab_report":
         return _lab_details(lambda name: as_text(dig(section["body"], f"basic_info.{name}")), formats)
     if section["classifier"] == "discharge_summary":
-        return _stay_details(section["body"], formats)
+        own = rules.profiles[section["profile"]]
+        renamed = own.get("discharge_fields") or rules.profiles.get(own["parent_profile"], {}).get("discharge_fields")
+        others = {column: as_text(section["body"].get(member)) for column, member in (renamed or {}).items()}
+        return _stay_details(section["body"], formats) | others
     return {}
 
 

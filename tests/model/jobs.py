@@ -1,5 +1,7 @@
 """The rows that each ready-made job must return, as a method of the same name. Rows may have extra fields."""
 
+import hmac
+import json
 import re
 from collections import Counter, defaultdict
 from datetime import datetime, timezone
@@ -8,6 +10,7 @@ from itertools import combinations, product
 from operator import itemgetter
 from statistics import median
 
+from chartmill.sources.schemas import WAREHOUSE_SCHEMAS
 from tests.model import documents, values
 from tests.model.rules import Rules, class_by_bounds, split
 from tests.model.store import Store, count_outcomes, in_path_order, judge
@@ -475,6 +478,69 @@ class Expected:
         )
         return judge(again, Store(self.rules).adopt(self.tables).known)
 
+    def preview_rule_change(self):
+        rules = Rules(self.tables, fuzzy_percent=90)
+        edits = {
+            "default": {"date_formats": ["%m/%d/%Y %H:%M", *rules.profiles["default"]["date_formats"]]},
+            "QUORLEX": {"discharge_fields": {"recommendations": "postDischargeAdvice"}},
+        }
+        rules.profiles = {name: row | edits.get(name, {}) for name, row in rules.profiles.items()}
+        proposed = Store(rules)
+        proposed.load(self.files, ignored=["duplicate_document_id"])
+        for attribute, table in {"claims": "claims", "labs": "lab_results", "medications": "medications"}.items():
+            old, new = getattr(self.first_load, attribute), getattr(proposed, attribute)
+            columns = WAREHOUSE_SCHEMAS[table].names
+            for key, row in (old | new).items():
+                if key not in old or key not in new:
+                    yield row | {"outcome": "added" if key in new else "removed", "changed_columns": ""}
+                elif changed := [name for name in columns if old[key].get(name) != row.get(name)]:
+                    yield row | {"outcome": "changed", "changed_columns": ",".join(sorted(changed))}
+
+    def backfill_from_raw_json(self):
+        claims = sorted(self.tables["stored_claims"], key=itemgetter("processed_at", "id"))
+        files = ({"file_path": claim["file_gcs_path"], "raw_text": claim["raw_json"]} for claim in claims)
+        store = self._loaded([documents.parse_file(file, self.rules) for file in files])
+        renewed = {file["file_path"] for file in store.outcomes if file["kept"]}
+        for kind, table in {"lab_result": "labs", "medication": "medications"}.items():
+            old, new = {row["id"]: row for row in self.tables[f"stored_{table}"]}, getattr(store, table)
+            for key, row in (old | new).items():
+                if key in new:
+                    outcome = "updated" if key in old else "inserted"
+                else:
+                    outcome = "removed" if row["file_gcs_path"] in renewed else "kept"
+                old_class = old.get(key, {}).get("test_analytics")
+                yield defaultdict(type(None), row, record_type=kind, outcome=outcome, old_class=old_class)
+
+    def export_tokenised_records(self):
+        def exported(row, kind):
+            numbers = {"claim": row["claim_no"], "patient": row.get("uhid")}
+            tokens = {
+                f"{name}_token": hmac.new(b"trial-secret", f"{name}:{number}".encode(), "sha256").hexdigest()
+                for name, number in numbers.items()
+                if number
+            }
+            return defaultdict(type(None), row | tokens, record_type=kind)
+
+        claims = sorted(self.tables["stored_claims"], key=itemgetter("id"), reverse=True)
+        by_document = {claim["document_id"]: claim for claim in claims} | {None: {}}
+        yield from (exported(claim, "claim") for claim in claims)
+        for kind, table in {"lab_result": "stored_labs", "medication": "stored_medications"}.items():
+            yield from (exported(by_document.get(row["document_id"], {}) | row, kind) for row in self.tables[table])
+
+    def source_field_census(self):
+        for source, files in groups(self.usable, itemgetter("source_folder")).items():
+            values = (
+                (field, file)
+                for file in files
+                for name, member in json.loads(file["file_text"]).items()
+                for field in documents.typed_paths(member, name)
+            )
+            for (path, kind), found in groups(values, itemgetter(0)).items():
+                times = {file["file_path"]: file["landed_at"] for _, file in found}
+                counts = {"occurrences": len(found), "files": len(times), "source_files": len(files)}
+                span = {"first_landed_at": min(times.values()), "last_landed_at": max(times.values())}
+                yield {"source_folder": source, "json_path": path, "json_type": kind} | counts | span
+
     def scan_dedup_state(self):
         return [{"reason": reason} for reason, _ in Store(self.rules).adopt(self.tables).known]
 

@@ -18,7 +18,8 @@ from tests.model.values import (
 
 
 class Rules:
-    def __init__(self, tables):
+    def __init__(self, tables, fuzzy_percent=82):
+        self.fuzzy_percent = fuzzy_percent
         by_ordinal = itemgetter("ordinal")
         self.profiles = {row["source_system"]: row for row in tables["source_profiles"]}
         self.tests = {row["test_name"]: row for row in sorted(tables["test_catalogue"], key=by_ordinal)}
@@ -52,7 +53,7 @@ class Rules:
             return match | {"normalization_confidence": float(bool(key))}
         candidates = [*self.tests, *sorted({target for _, target in self.aliases["test"]} - set(self.tests))]
         score, test = max(((word_set_score(key, key_of(name)), name) for name in candidates), key=itemgetter(0))
-        test, method = (test, "fuzzy") if score >= Fraction(82, 100) else ("UNMAPPED", "unmapped")
+        test, method = (test, "fuzzy") if score >= Fraction(self.fuzzy_percent, 100) else ("UNMAPPED", "unmapped")
         found = {"test_name_canonical": test, "normalization_method": method}
         return match | found | {"normalization_confidence": float(round(score, 4))}
 

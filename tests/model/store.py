@@ -60,10 +60,10 @@ class Store:
                 self.known.update(("duplicate_section", (*section["identity"], None)) for section in old["sections"])
         return self
 
-    def load(self, files):
+    def load(self, files, ignored=()):
         """Load parsed files in the given order and return the run's counters with the totals after it."""
         self.run_id += 1
-        judged = [file | {"run_no": self.run_id} for file in judge(files, self.known)]
+        judged = [file | {"run_no": self.run_id} for file in judge(files, self.known, ignored)]
         self.outcomes += judged
         logged = {(row["file_path"], row["reason"]) for row in self.dead_letters}
         for file in judged:
