@@ -83,7 +83,9 @@ def _nodes_in_shared_buckets(sketched: DataFrame, texts: DataFrame) -> DataFrame
     nodes = sketched.where("n_shingles > 0").groupBy("node").agg(one).select("node", "one.*")
     nodes = materialise(nodes, "nodes").frame
     members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    sharing = members.join(members.groupBy("bucket").count().where("count > 1"), "bucket")
+    # Spark can split a hot bucket in this join only if the counts don't come straight from the same shuffle.
+    shared = materialise(members.groupBy("bucket").count().where("count > 1"), "shared-buckets").frame
+    sharing = members.join(shared, "bucket")
     buckets = sharing.groupBy("node").agg(F.collect_list(F.struct("bucket", "count")).alias("buckets"))
     suspects = materialise(nodes.drop("buckets").join(buckets, "node"), "suspect-nodes")
     with_texts = sharing_keys(texts, suspects.frame, KEY, suspects.count).dropDuplicates(KEY).join(suspects.frame, KEY)
@@ -127,7 +129,7 @@ def _tiles_across_components(nodes: DataFrame) -> DataFrame:
         _blocks(F.sum("count") - F.max("count")).alias("outer_blocks"),
         _blocks(F.max("count")).alias("inner_blocks"),
     )
-    in_open_buckets = members.join(buckets.where("outer_blocks > 0"), "bucket")
+    in_open_buckets = skew_join(members, buckets.where("outer_blocks > 0"), ["bucket"], ["node"])
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node", "bucket")
     is_inner = F.col("component") == F.col("largest")
     own_block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
@@ -183,7 +185,7 @@ def _confirm(doubts: DataFrame, nodes: DataFrame, similarity: Similarity) -> Dat
         _blocks(F.sum(F.when(asks, load))).alias("asking"), _blocks(F.sum(F.when(~asks, load))).alias("answering")
     )
     own = F.pmod(F.xxhash64("node"), F.expr("if(asks, asking, answering)"))
-    placed = sides.join(sizes.where("asking > 0"), "component").withColumn(
+    placed = skew_join(sides, sizes.where("asking > 0"), ["component"], ["node"]).withColumn(
         "met", F.explode(F.expr("sequence(0, if(asks, answering, asking) - 1)"))
     )
     tile = F.when(asks, F.xxhash64("component", own, "met")).otherwise(F.xxhash64("component", "met", own))
