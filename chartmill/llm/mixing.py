@@ -22,7 +22,7 @@ MAX_STRATA = 32
 MAX_NEWTON_STEPS = 30
 TOLERANCE = 1e-4
 _CELL = ["group", "stratum"]
-_SLICE_BITS = 16
+_PREFIX_BITS = (8, 16, 64)
 
 
 def mix_sources(
@@ -170,23 +170,22 @@ def _dual_derivatives(rated: DataFrame, strata: int, max_rate: int) -> tuple[np.
 def _rounding_cuts(units: DataFrame, cells: DataFrame) -> DataFrame:
     """Per cell, the ``last_draw`` that gets one copy more than the whole part of the rate.
 
-    Documents are taken in the order of their draws until they make up the rate's fraction. The cut is found among
-    slices of the draws first, so only one slice per cell is sorted. The documents that straddle the cuts of a
-    source, one per stratum, are then rounded together, which keeps their errors from adding up.
+    Documents are taken in the order of their draws until they make up the rate's fraction. The cut is narrowed down
+    by ever longer prefixes of the draws, so only a sliver of each cell is sorted. The documents that straddle the
+    cuts of a source, one per stratum, are then rounded together, which keeps their errors from adding up.
     """
-
-    def straddling(parts: DataFrame, order: str) -> DataFrame:
-        before = F.sum("size").over(Window.partitionBy(*_CELL).orderBy(order)) - F.col("size")
-        left = parts.withColumn("wanted", F.col("wanted") - before)
-        return left.where((F.col("wanted") > 0) & (F.col("wanted") <= F.col("size")))
-
-    fractions = cells.select(*_CELL, (F.col("rate") % 1 * F.col("mass")).alias("wanted"))
-    sliced = units.withColumn("slice", F.shiftright("draw", 64 - _SLICE_BITS))
-    slice_sizes = sliced.groupBy(*_CELL, "slice").agg(F.sum("size").alias("size"))
-    cut_slices = straddling(slice_sizes.join(fractions, _CELL), "slice").drop("size")
-    cut_units = straddling(sliced.join(cut_slices, [*_CELL, "slice"]), "draw")
+    known_prefix = F.lit(0).cast("long")
+    cuts = cells.select(*_CELL, known_prefix.alias("prefix"), (F.col("rate") % 1 * F.col("mass")).alias("wanted"))
+    for bits in _PREFIX_BITS:
+        prefix = F.shiftright("draw", 64 - bits)
+        sliced = units.select(*_CELL, "size", known_prefix.alias("known"), prefix.alias("prefix"))
+        sizes = sliced.groupBy(*_CELL, "known", "prefix").agg(F.sum("size").alias("size"))
+        parts = sizes.join(cuts.selectExpr(*_CELL, "prefix AS known", "wanted"), [*_CELL, "known"])
+        before = F.sum("size").over(Window.partitionBy(*_CELL, "known").orderBy("prefix")) - F.col("size")
+        cuts = parts.withColumn("wanted", F.col("wanted") - before).where("wanted > 0 AND wanted <= size")
+        known_prefix = prefix
 
     source = Window.partitionBy("group")
     most_wanted_first = source.orderBy((F.col("wanted") / F.col("size")).desc(), "stratum")
     fits = F.sum("size").over(most_wanted_first) - F.col("size") / 2 <= F.round(F.sum("wanted").over(source), 3)
-    return cut_units.select(*_CELL, F.when(fits, F.col("draw")).otherwise(F.col("draw") - 1).alias("last_draw"))
+    return cuts.select(*_CELL, F.when(fits, F.col("prefix")).otherwise(F.col("prefix") - 1).alias("last_draw"))
