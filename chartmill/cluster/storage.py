@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
+def arrow_uri(uri: str) -> str:
+    """A Hadoop URI as Arrow's file systems, through which tasks open files, spell it."""
+    return re.sub("^s3[an]:", "s3:", uri)
+
+
 class Location:
     """A path on a Hadoop-compatible file system."""
 

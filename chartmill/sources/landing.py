@@ -6,7 +6,6 @@ the tasks list and read it themselves, through Arrow's file systems (local, HDFS
 """
 
 import os
-import re
 from collections.abc import Callable, Iterator
 from contextlib import suppress
 from itertools import islice
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartmill.cluster.scratch import Written, stage
-from chartmill.cluster.storage import Location
+from chartmill.cluster.storage import Location, arrow_uri
 
 # Folders are dealt out to tasks down to this depth (source/year/month/day); a task lists whatever lies deeper.
 FAN_OUT_DEPTH = 4
@@ -50,7 +49,7 @@ def list_landing_folder(
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(folder)
-    return stage(refine(_list_json_files(spark, _arrow_uri(location))), "listing", size_bytes=F.sum("size_bytes"))
+    return stage(refine(_list_json_files(spark, arrow_uri(location.uri))), "listing", size_bytes=F.sum("size_bytes"))
 
 
 def read_listed_files(listing: Written, folder: str) -> DataFrame:
@@ -61,7 +60,7 @@ def read_listed_files(listing: Written, folder: str) -> DataFrame:
         ceil(listing.count / FILES_PER_TASK),
         ceil((listing.totals["size_bytes"] or 0) / BYTES_PER_TASK),
     )
-    return _attach_contents(listing.frame.repartition(tasks, "file_path"), _arrow_uri(Location(spark, folder)))
+    return _attach_contents(listing.frame.repartition(tasks, "file_path"), arrow_uri(Location(spark, folder).uri))
 
 
 def write_landing_folder(files: DataFrame, folder: str) -> None:
@@ -70,7 +69,7 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
     if location.exists():
         raise FileExistsError(folder)
     location.make_folder()
-    uri = _arrow_uri(location)
+    uri = arrow_uri(location.uri)
 
     def write(batches: Batches) -> Batches:
         storage, root = fs.FileSystem.from_uri(uri)
@@ -159,7 +158,3 @@ def _attach_contents(listing: DataFrame, uri: str) -> DataFrame:
 
     schema = T.StructType([*listing.schema, T.StructField("raw_text", T.BinaryType())])
     return listing.mapInArrow(read, schema).withColumn("raw_text", F.col("raw_text").cast("string"))
-
-
-def _arrow_uri(location: Location) -> str:
-    return re.sub("^s3[an]:", "s3:", location.uri)

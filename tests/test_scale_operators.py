@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from chartmill import DedupPolicy
 from chartmill.cluster import skew
+from chartmill.cluster.storage import arrow_uri
 from chartmill.functions.ordering import path_order
-from chartmill.operators import components, facts
+from chartmill.operators import components, facts, summaries
 from chartmill.operators.name_groups import group_similar_names
 from chartmill.operators.ranking import with_rank
 from chartmill.operators.summaries import exact_medians, most_common
+from chartmill.reports import audit
+from chartmill.sources import landing
 from tests.compare import frame_of, tuples_of
 from tests.model import jobs as model
 
@@ -36,7 +39,20 @@ def lopsided(session):
 
 
 def largest_share(frame):
-    return max(rows for _, rows in tuples_of(frame.groupBy(F.spark_partition_id().alias("task")).count())) / ROWS
+    sizes = [rows for _, rows in tuples_of(frame.groupBy(F.spark_partition_id().alias("task")).count())]
+    return max(sizes) / sum(sizes)
+
+
+def results_of(monkeypatch, module, name):
+    """A list that gains the result of each call that the module makes to the function."""
+    function, results = getattr(module, name), []
+
+    def recording(*args):
+        results.append(function(*args))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, recording)
+    return results
 
 
 def test_group_totals_spread_a_hot_group(cluster):
@@ -97,6 +113,42 @@ def test_medians_are_exact_for_groups_far_larger_than_the_sketch(cluster, sorted
     assert found == {name: (len(values), pytest.approx(median(values), rel=1e-14)) for name, values in groups.items()}
 
 
+def test_a_median_cuts_a_hot_group_into_even_ranges(cluster, monkeypatch):
+    staged, hot = results_of(monkeypatch, summaries, "stage"), ROWS // 3
+    medians = exact_medians(lopsided(cluster), ["key"], "id")
+    assert tuples_of(medians.where("key = -1"), "n", "median") == [(hot, (hot - 1) / 2)]
+    assert max(rows for _, rows in tuples_of(staged[0].frame.groupBy("_range").count())) < 0.12 * ROWS
+
+
+def test_the_claim_summary_spreads_a_placeholder_document_that_is_filed_under_every_claim(cluster, monkeypatch):
+    numbers = cluster.range(ROWS)
+    claims = numbers.selectExpr("string(id) AS claim_no", "explode(array(string(id), 'none')) AS document_id")
+    medications = numbers.selectExpr("string(id) AS document_id", "explode(array('a', 'b', 'c')) AS medicine").union(
+        frame_of(cluster, "document_id string, medicine string", [("none", "a"), ("none", "z")])
+    )
+    labs = frame_of(cluster, "document_id string, test_name_canonical string, test_analytics string", [])
+    joins = results_of(monkeypatch, audit, "skew_join")
+    summary = audit.claim_review_summary(claims, labs, medications)
+    assert tuples_of(summary.groupBy("documents", "medications", "distinct_medicines").count()) == [(2, 5, 4, ROWS)]
+    assert len(joins) == 3 and max(map(largest_share, joins)) < 0.2
+
+
+def test_a_flat_folder_is_listed_in_pages_and_read_by_many_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "ENTRIES_PER_BATCH", 7)
+    monkeypatch.setattr(landing, "FILES_PER_TASK", 25)
+    contents = {f"{number}.json": str(number) for number in range(400)}
+    for name, content in contents.items():
+        (tmp_path / name).write_text(content)
+    files = landing.read_landing_folder(spark, str(tmp_path))
+    assert sorted(tuples_of(files, "file_path", "raw_text")) == sorted(contents.items())
+    assert largest_share(files) < 0.15
+
+
+@pytest.mark.parametrize(("scheme", "in_arrow"), [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs"), ("gs", "gs")])
+def test_tasks_get_shared_folders_under_a_scheme_that_arrow_knows(scheme, in_arrow):
+    assert arrow_uri(f"{scheme}://store/s3a:part") == f"{in_arrow}://store/s3a:part"
+
+
 def test_a_file_of_a_million_mostly_repeated_sections_takes_linear_time(spark):
     judged = spark.range(1).selectExpr(
         *("'processed' AS disposition", "'' AS file_path", "'' AS file_order", "'' AS document_id", "'' AS claim_no"),
