@@ -11,6 +11,7 @@ from chartmill.cluster.scratch import scratch_path
 from chartmill.queries.inputs import scratch_warehouse
 from chartmill.queries.loads import OUTCOME_COLUMNS, outcomes_with_facts
 from chartmill.rules import RuleSet
+from chartmill.session import session_for_state
 from chartmill.sources.schemas import CLAIMS, LAB_RESULTS, MEDICATIONS
 from chartmill.sources.tables import read_table
 from chartmill.streaming import loads, monitors
@@ -85,9 +86,11 @@ def stream_unmapped_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 def _monitor(
     table: DataFrame, time_column: str, totals: Callable[[DataFrame], DataFrame], keys: Sequence[str]
 ) -> DataFrame:
-    warehouse, checkpoint = scratch_warehouse(table.sparkSession), scratch_path(table.sparkSession, "progress")
+    spark = table.sparkSession
+    warehouse, checkpoint = scratch_warehouse(spark), scratch_path(spark, "progress")
     # A back-fill knows how many rows its state can reach, and Spark commits every state partition in every batch.
-    partitions = max(table.count() // ROWS_PER_STATE_PARTITION, table.sparkSession.sparkContext.defaultParallelism)
+    partitions = max(table.count() // ROWS_PER_STATE_PARTITION, spark.sparkContext.defaultParallelism)
+    session = session_for_state(spark, partitions)
     start = partial(maintain_table, warehouse=warehouse, table="monitor", keys=keys, checkpoint=checkpoint)
-    replay(table, time_column, MONITOR_DELIVERIES, lambda stream: start(totals(stream), state_partitions=partitions))
+    replay(table, time_column, MONITOR_DELIVERIES, lambda stream: start(totals(stream)), session)
     return warehouse.read("monitor")

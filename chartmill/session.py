@@ -6,6 +6,13 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# State that never expires outgrows the heap, where Spark keeps it by default.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -15,6 +22,7 @@ RECOMMENDED_SETTINGS = {
     # One load generates more classes than the default cache holds, so each load would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
+    **_STATE_ON_DISK,
 }
 
 
@@ -22,3 +30,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs."""
     builder = SparkSession.builder.appName("chartmill").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def session_for_state(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A session with the settings of ``spark``, which stays untouched, whose streams keep their state in RocksDB.
+
+    The state has so many ``partitions``, by default the session's number of shuffle partitions. A stream keeps the
+    number that it first started with, so size it for the state that it will reach.
+    """
+    session = spark.newSession()
+    sized = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    for name, value in (spark.conf.getAll | _STATE_ON_DISK | sized).items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

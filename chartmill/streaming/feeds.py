@@ -17,11 +17,18 @@ def stream_table(spark: SparkSession, folder: str, schema: T.StructType) -> Data
     return spark.readStream.schema(schema).parquet(folder)
 
 
-def replay(table: DataFrame, time_column: str, deliveries: int, start: Callable[[DataFrame], StreamingQuery]) -> None:
+def replay(
+    table: DataFrame,
+    time_column: str,
+    deliveries: int,
+    start: Callable[[DataFrame], StreamingQuery],
+    session: SparkSession | None = None,
+) -> None:
     """Back-fill a streaming job with a whole table, cut by time into deliveries of about equal size.
 
     After each delivery the job is started, works off what has arrived and stops, so every later delivery finds it
-    resuming from its checkpoint. Rows with equal times arrive together, and rows without a time last.
+    resuming from its checkpoint. Rows with equal times arrive together, and rows without a time last. The stream
+    belongs to ``session``, by default that of the table.
     """
     spark, time = table.sparkSession, F.unix_micros(time_column)
     shares = [number / deliveries for number in range(1, deliveries)]
@@ -33,4 +40,4 @@ def replay(table: DataFrame, time_column: str, deliveries: int, start: Callable[
         waiting = table.where(~due | F.isnull(time_column))
     for piece in (*pieces, waiting):
         piece.write.mode("append").parquet(inbox)
-        start(stream_table(spark, inbox, table.schema)).awaitTermination()
+        start(stream_table(session or spark, inbox, table.schema)).awaitTermination()

@@ -2,7 +2,7 @@
 
 None has a watermark: a late row must still count in its own window, and a repeat must be recognised however late it
 comes. The windowed monitors keep one small state row per window. The content register and the unmapped ratio keep
-one per distinct file or line, which :func:`chartmill.streaming.writers.maintain_table` keeps on disk.
+one per distinct file or line, which :func:`chartmill.session.session_for_state` keeps on disk.
 """
 
 from __future__ import annotations

@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.sources.warehouse import Warehouse
 
-# State that never expires outgrows the heap, where Spark keeps it by default.
-_STATE_STORE = "spark.sql.streaming.stateStore"
-_STATE_ON_DISK = {
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_settings_lock = Lock()
-
 
 def start_stream(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
@@ -33,45 +23,19 @@ def start_stream(
 
 
 def maintain_table(
-    totals: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    keys: Sequence[str],
-    checkpoint: str,
-    every: str | None = None,
-    state_partitions: int | None = None,
+    totals: DataFrame, warehouse: Warehouse, table: str, keys: Sequence[str], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate by upserting only the groups that each batch changed.
 
     Rows carry whole totals rather than increments, so writing a batch twice has the effect of once. A warehouse
     takes one writer at a time, so give each running monitor its own.
 
-    State is kept in RocksDB, in ``state_partitions`` parts, by default the session's number of shuffle partitions.
-    A stream keeps the number that it first started with, so size it for the state that it will reach.
+    State is kept as the stream's session says. Read the stream from :func:`chartmill.session.session_for_state` to
+    have it on disk, in a number of partitions of its own.
     """
 
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         with warehouse.transaction() as tx:
             tx.upsert(table, changed, keys)
 
-    spark = totals.sparkSession
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
-    with _while_starting(spark, _STATE_ON_DISK | partitions):
-        return start_stream(totals, upsert, checkpoint, every)
-
-
-@contextmanager
-def _while_starting(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A query copies its session's settings as it starts, so they need to hold only for that moment."""
-    with _settings_lock:
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)
+    return start_stream(totals, upsert, checkpoint, every)
