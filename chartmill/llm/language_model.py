@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
-from chartmill.cluster.storage import Location
+from chartmill.cluster.storage import Location, arrow_uri
 from chartmill.llm.batches import find_sorted, hash_range, per_text, run_bounds, small_batches
 from chartmill.llm.corpus import materialise, whole_text
 from chartmill.llm.kneser_ney import START, Tokens, discounts, ngram_keys
@@ -107,7 +107,7 @@ def train_ngram_model(
     with scratch_scope(spark):
         for length in range(order, 0, -1):
             dealt = packets.select("shard", "records", "packet").repartitionById(shards, "shard")
-            store = partial(_store_shard, home.uri, length, length == order, shards)
+            store = partial(_store_shard, arrow_uri(home.uri), length, length == order, shards)
             written = materialise(dealt.mapInArrow(store, from_arrow_schema(_OUTPUT)), "ngrams").frame
             for row in written.where("file IS NOT NULL").drop("packet").collect():
                 files[length - 1][row["shard"]] = row["file"]

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.skew import skew_join
-from chartmill.cluster.storage import Location
+from chartmill.cluster.storage import Location, arrow_uri
 from chartmill.functions.arrays import let
 from chartmill.llm.batches import (
     GOLDEN,
@@ -71,7 +71,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
 
         workspace = Location(spark, scratch_path(spark, "transforms"))
         workspace.make_folder()
-        find_firsts = partial(_first_occurrences, min_bytes, workspace.uri)
+        find_firsts = partial(_first_occurrences, min_bytes, arrow_uri(workspace.uri))
         firsts = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(find_firsts, _RUN_SCHEMA)
         suspects = cut.where("anchor IS NULL").select(*_RUN).distinct()
         spans = materialise(_removed_spans(suspects, firsts, min_bytes), "spans", result_path).frame
