@@ -89,6 +89,28 @@ def test_joined_perplexities_follow_the_definition_and_each_language_has_its_thr
     assert not any(kept[key] for key in [(400, "en"), (1, "en"), (2, "en"), (3, None)])
 
 
+def test_a_group_of_copies_with_a_third_of_the_rows_neither_passes_junk_nor_rejects_clean_text(spark):
+    # All texts are made up for the test; junk is prose whose words are deliberately corrupted.
+    clean, junk = [row[1] for row in UNSEEN], [prose(seed, 150).replace("w", "v") for seed in range(2)]
+    plain, trained = prose("plain", 150, vocabulary=5), TRAINING[0][1]
+    floods = {
+        "none": [],
+        "single": [plain],
+        "exact": [plain] * 11,
+        "near": [f"{plain} w{number}" for number in range(1, 12)],
+        "near trained": [f"{trained} w{number}" for number in range(1, 12)],
+    }
+    rows = [row for lang, flood in floods.items() for row in numbered(clean + junk + flood, lang=lang)]
+    model = quality_classifier.train_trusted_model(documents(spark, TRAINING))
+
+    found = checked_rows(quality_classifier.classify_by_perplexity(documents(spark, rows), model), rows)
+
+    assert {row["lang"] for row in found if row["kept"] == (row["text"] in junk)} == set()
+    thresholds = {row["lang"]: row["threshold"] for row in found}
+    assert thresholds["exact"] == thresholds["near"] == thresholds["single"]
+    assert thresholds["near trained"] == thresholds["none"]
+
+
 def test_without_trusted_text_every_document_with_words_is_kept(spark):
     model = quality_classifier.train_trusted_model(documents(spark, []))
     for row in checked_rows(quality_classifier.classify_by_perplexity(documents(spark, ODD_ROWS), model), ODD_ROWS):
