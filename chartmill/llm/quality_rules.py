@@ -19,6 +19,7 @@ _HAS_WORD = r"[^\x20\x09-\x0D]"
 class LineLimits:
     """A line goes if it is in more than ``max_documents`` and more than ``max_share`` of its host's documents.
 
+    The share never stands for more than ``share_ceiling`` documents, so that a large host can't hide its boilerplate.
     A document that loses lines is depleted if fewer than ``min_words``, or ``min_share`` of its words, are left.
     """
 
@@ -26,6 +27,7 @@ class LineLimits:
     max_share: float = 0.01
     min_words: int = 10
     min_share: float = 0.25
+    share_ceiling: int = 50
 
 
 def text_measures(docs: DataFrame, min_words: int = 10, max_repeat_percent: int = 20) -> DataFrame:
@@ -89,7 +91,8 @@ def _frequent_lines(hashed: DataFrame, lines: DataFrame, limits: LineLimits) ->
     host_sizes = hashed.groupBy("host").agg(F.count_distinct("variant").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("variant").alias("documents"))
     repeated = counts.where(F.col("documents") > limits.max_documents).join(host_sizes, "host")
-    return repeated.where(F.col("documents") > limits.max_share * F.col("host_documents")).select("host", "line")
+    allowed = F.least(limits.max_share * F.col("host_documents"), F.lit(limits.share_ceiling))
+    return repeated.where(F.col("documents") > allowed).select("host", "line")
 
 
 def _without_removed_lines(lines: Column) -> Column:

@@ -110,7 +110,8 @@ WITH texts AS MATERIALIZED (
     )
 ), judged_lines AS (
     SELECT text_id, line, len(words) AS n_words,
-        count(DISTINCT text_id) OVER (PARTITION BY source, words) > greatest(5, 0.01 * source_texts) AS removed
+        count(DISTINCT text_id) OVER (PARTITION BY source, words)
+            > greatest(5, least(0.01 * source_texts, 50)) AS removed
     FROM lines WHERE len(words) > 0
 ), line_totals AS (
     SELECT text_id, count(*) - count(DISTINCT line) AS n_dup_lines, count(*) FILTER (removed) AS n_removed_lines,

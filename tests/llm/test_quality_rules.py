@@ -23,6 +23,17 @@ def site_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def large_site_dir(spark, tmp_path_factory):
+    """6,000 made-up texts of one host. One line is in 51 of them and another in 50, both under one in a hundred."""
+    shared = ["\nthe footer"] * 51 + ["\na common saying"] * 50 + [""] * 5_899
+    names = (str(number).translate(str.maketrans("0123456789", "abcdefghij")) for number in range(len(shared)))
+    texts = (f"nine words that only the page called {name} has{line}" for name, line in zip(names, shared))
+    folder = tmp_path_factory.mktemp("large-site")
+    frame_of(spark, DOCUMENTS, numbered(texts, first_id=0)).write.parquet(str(folder / "documents.parquet"))
+    return str(folder)
+
+
 def test_measures_of_hand_counted_texts(spark):
     expected = {
         None: (0, 0, 0, 0, 0, True),
@@ -48,11 +59,17 @@ def test_lines_go_per_host_and_copies_of_a_text_count_once(spark):
         assert row["doc_id"] in changed or (row["clean_text"], row["depleted"]) == (row["text"] or "", False)
 
 
+def test_a_line_in_many_documents_goes_however_large_its_host(spark, large_site_dir):
+    cleaned = remove_frequent_lines(spark.read.parquet(f"{large_site_dir}/documents.parquet"))
+    changed = tuples_of(cleaned.where("clean_text != text"), "doc_id", "depleted")
+    assert sorted(changed) == [(number, True) for number in range(51)]
+
+
 def test_an_empty_table(spark):
     assert checked_rows(remove_frequent_lines(text_measures(documents(spark, []))), []) == []
 
 
-@pytest.mark.parametrize("data", ["site_dir", "generated_dir"])
+@pytest.mark.parametrize("data", ["site_dir", "large_site_dir", "generated_dir"])
 def test_the_job_matches_its_sql(spark, request, data):
     folder = request.getfixturevalue(data)
     result = queries.quality_verdicts(spark, folder)
