@@ -56,7 +56,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load every JSON file under a folder as one run, and print the run's log row."""
     rules = RuleSet.from_folder(spark, args.rules, args.rules_format)
-    run = ingest_folder(spark, args.input, rules, args.warehouse, policy=_policy(rules, args))
+    manifest = spark.read.parquet(args.manifest) if args.manifest else None
+    run = ingest_folder(spark, args.input, rules, args.warehouse, manifest=manifest, policy=_policy(rules, args))
     print(json.dumps(asdict(run), default=str))
 
 
@@ -142,6 +143,7 @@ def _parser() -> argparse.ArgumentParser:
             help="the duplicate rules to switch off",
         )
         load.add_argument("--section-fields", nargs="*", help="what besides its body identifies a section")
+    ingest.add_argument("--manifest", help="a Parquet table of relative paths (file_path) to load, without listing")
     watch.add_argument("--every", help='keep running, with a load every so often, such as "1 minute"')
 
     report, run = add("report", _report), add("run", _run)

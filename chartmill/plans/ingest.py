@@ -37,10 +37,22 @@ log = logging.getLogger(__name__)
 _FACTS_OF_CLAIMS = (schemas.LAB_RESULTS, schemas.MEDICATIONS)
 
 
-def ingest_folder(spark: SparkSession, folder: str, rules: RuleSet, warehouse_root: str, **options: Any) -> Run:
-    """Load every ``.json`` file under ``folder``. Takes the same options as :func:`ingest_files`."""
+def ingest_folder(
+    spark: SparkSession,
+    folder: str,
+    rules: RuleSet,
+    warehouse_root: str,
+    *,
+    manifest: DataFrame | None = None,
+    **options: Any,
+) -> Run:
+    """Load every ``.json`` file under ``folder``. Takes the same options as :func:`ingest_files`.
+
+    A ``manifest``, a table with the relative ``file_path`` of each file to load, takes the place of the listing.
+    """
     with scratch_scope(spark):
-        return ingest_files(read_landing_folder(spark, folder), rules, Warehouse(spark, warehouse_root), **options)
+        files = read_landing_folder(spark, folder, manifest)
+        return ingest_files(files, rules, Warehouse(spark, warehouse_root), **options)
 
 
 def ingest_files(

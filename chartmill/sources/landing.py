@@ -3,6 +3,9 @@
 Spark's own file sources keep the whole listing in one process, return no row for an empty file, and hide names that
 start with ``_`` or ``.``. A landing folder can hold billions of files and every one must be accounted for, so here
 the tasks list and read it themselves, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+
+One folder's listing can't be split among tasks. Where a manifest or the store's inventory names the files, that table
+is scanned in parallel instead and nothing is listed.
 """
 
 import os
@@ -32,24 +35,38 @@ _ENTRIES = "file_path string, is_folder boolean, size_bytes bigint, modified_ns
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+def read_landing_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
     """Every ``.json`` file under a folder: ``file_path`` (relative), ``source_folder``, ``landed_at`` (its time of
     modification), ``size_bytes`` and ``raw_text``, which keeps the file's bytes even if they are not UTF-8, and is
-    null if the file cannot be read."""
-    return read_listed_files(list_landing_folder(spark, folder), folder)
+    null if the file cannot be read. For ``manifest``, see :func:`list_landing_folder`."""
+    return read_listed_files(list_landing_folder(spark, folder, manifest=manifest), folder)
 
 
 def list_landing_folder(
-    spark: SparkSession, folder: str, refine: Callable[[DataFrame], DataFrame] = lambda files: files
+    spark: SparkSession,
+    folder: str,
+    refine: Callable[[DataFrame], DataFrame] = lambda files: files,
+    manifest: DataFrame | None = None,
 ) -> Written:
     """The files without their contents, staged, so that a retried task sees the same ones although more keep landing.
 
     ``refine`` may filter or annotate them, which is far cheaper than doing so once the contents are attached.
+
+    With a ``manifest``, the files are the ``.json`` ones that its column ``file_path`` names, relative to the folder,
+    each once. One that can't be found stays, with a null size and time, so that a load reports it as unreadable.
     """
     location = Location(spark, folder)
     if not location.exists():
         raise FileNotFoundError(folder)
-    return stage(refine(_list_json_files(spark, arrow_uri(location.uri))), "listing", size_bytes=F.sum("size_bytes"))
+    uri = arrow_uri(location.uri)
+    entries = _list_json_files(spark, uri) if manifest is None else _look_up_json_files(manifest, uri)
+    files = entries.selectExpr(
+        "file_path",
+        "substring_index(file_path, '/', 1) AS source_folder",
+        "timestamp_micros(modified_ns div 1000) AS landed_at",
+        "size_bytes",
+    )
+    return stage(refine(files), "listing", size_bytes=F.sum("size_bytes"))
 
 
 def read_listed_files(listing: Written, folder: str) -> DataFrame:
@@ -76,8 +93,7 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
         made = set()
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["raw_text"], strict=True):
-                if {"", ".", ".."}.intersection(path.split("/")):
-                    raise ValueError(f"Not a plain relative path: {path!r}")
+                _require_plain_path(path)
                 parent = f"{root}/{path}".rpartition("/")[0]
                 if parent not in made:
                     storage.create_dir(parent)
@@ -90,6 +106,34 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
     contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
+def _require_plain_path(path: str) -> None:
+    if {"", ".", ".."}.intersection(path.split("/")):
+        raise ValueError(f"Not a plain relative path: {path!r}")
+
+
+def _look_up_json_files(manifest: DataFrame, uri: str) -> DataFrame:
+    """Sizes and times come from the files themselves, since an inventory may be older than their last change."""
+
+    def entry_of(storage: fs.FileSystem, root: str, path: str) -> tuple[str, bool, int | None, int | None]:
+        _require_plain_path(path)
+        try:
+            found = storage.get_file_info(f"{root}/{path}")
+        except OSError:
+            return path, False, None, None
+        return path, found.type == fs.FileType.Directory, found.size, found.mtime_ns
+
+    def look_up(batches: Batches) -> Batches:
+        storage, root = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            rows = [entry_of(storage, root, path) for path in batch["file_path"].to_pylist()]
+            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
+
+    named = manifest.select("file_path").where(F.col("file_path").endswith(".json"))
+    paths = named.repartition(manifest.sparkSession.sparkContext.defaultParallelism, "file_path").distinct()
+    blanks = paths.selectExpr("file_path", "false AS is_folder", "bigint(NULL) AS size", "bigint(NULL) AS modified")
+    return blanks.mapInArrow(look_up, _ENTRIES).where("NOT is_folder")
+
+
 def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
     def entries_of(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
         """A mounted folder is read entry by entry. Arrow can't page the listing of any other, which is held whole."""
@@ -129,12 +173,7 @@ def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
     entries = spark.createDataFrame(pa.table(top))
     for _ in range(FAN_OUT_DEPTH):
         entries = open_folders(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return open_folders(entries, recursive=True).selectExpr(
-        "file_path",
-        "substring_index(file_path, '/', 1) AS source_folder",
-        "timestamp_micros(modified_ns div 1000) AS landed_at",
-        "size_bytes",
-    )
+    return open_folders(entries, recursive=True)
 
 
 def _attach_contents(listing: DataFrame, uri: str) -> DataFrame:
