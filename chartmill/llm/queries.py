@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chartmill.llm.collocations import mine_collocations, top_collocations
 from chartmill.llm.corpus import read_corpus_table, whole_text
 from chartmill.llm.decontamination import find_benchmark_items
 from chartmill.llm.html_extraction import extract_main_text, train_content_model
@@ -159,3 +160,46 @@ def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = model_of_trusted_documents(docs, read_corpus_table(spark, data_dir, "labels"))
     return classify_by_perplexity(docs, model).select("doc_id", "lang", "n_tokens", "perplexity", "threshold", "kept")
+
+
+def strongest_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to five words, among those that occur 100 times or more."""
+    found = mine_collocations(read_corpus_table(spark, data_dir, "documents"), min_count=100, max_words=5)
+    counts = ("count AS a", "left_count AS l", "right_count AS r", "language_words AS n")
+    return top_collocations(found, 2000).selectExpr("lang", "rank", "phrase", *counts, "score")
+
+
+STRONGEST_COLLOCATIONS_SQL = r"""
+WITH pieces AS MATERIALIZED (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(string_split_regex(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+        )) AS piece
+        FROM documents
+    )
+), frequent AS MATERIALIZED (
+    SELECT lang, words[start : start + size - 1] AS phrase, count(*) AS a
+    FROM (SELECT *, unnest(range(1, len(words) + 1)) AS start FROM pieces), range(1, 6) AS sizes(size)
+    WHERE start + size - 1 <= len(words)
+    GROUP BY ALL HAVING a >= 100
+), subsumed AS (
+    SELECT lang, phrase[start : start + size - 1] AS phrase, max(a) AS longer
+    FROM frequent, range(1, 5) AS starts(start), range(2, 5) AS sizes(size)
+    WHERE size < len(frequent.phrase) AND start + size - 1 <= len(frequent.phrase)
+    GROUP BY ALL
+), scored AS (
+    SELECT whole.lang, array_to_string(whole.phrase, ' ') AS phrase, whole.a, head.a AS l, tail.a AS r, n,
+        (1000 * whole.a::HUGEINT * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(phrase))) AS cut FROM frequent) AS whole
+    JOIN (SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang) AS sizes ON sizes.lang = whole.lang
+    JOIN frequent AS head ON head.lang = whole.lang AND head.phrase = whole.phrase[:cut]
+    JOIN frequent AS tail ON tail.lang = whole.lang AND tail.phrase = whole.phrase[cut + 1:]
+    LEFT JOIN subsumed ON subsumed.lang = whole.lang AND subsumed.phrase = whole.phrase
+    WHERE coalesce(longer, 0) < whole.a
+    QUALIFY row_number() OVER (PARTITION BY whole.lang, whole.phrase ORDER BY score, cut) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored
+QUALIFY rank <= 2000
+"""

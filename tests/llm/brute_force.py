@@ -1,6 +1,8 @@
 """The operators' results by their definitions, with no regard for speed."""
 
+import hashlib
 import math
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -68,6 +70,70 @@ def greedy_pieces(word, vocabulary):
     return pieces
 
 
+def collocations(rows, min_count, max_words=5, subsumed_percent=100):
+    """Rows of language, phrase, count, score, words before the cut, the counts of both parts, and all words."""
+    counts = Counter()
+    for lang, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", (text or "").encode().lower().decode()):
+            found, language = re.findall(r"[^\x20\x09]+", piece), "und" if lang is None else lang
+            counts[language, ()] += len(found)
+            for size in range(1, max_words + 1):
+                counts.update((language, tuple(found[at : at + size])) for at in range(len(found) - size + 1))
+    candidates = {key: count for key, count in counts.items() if len(key[1]) > 1 and count >= min_count}
+    subsumed = {
+        (lang, phrase[start:stop])
+        for (lang, phrase), count in candidates.items()
+        for start, stop in combinations(range(len(phrase) + 1), 2)
+        if stop - start < len(phrase) and 100 * count >= subsumed_percent * counts[lang, phrase[start:stop]]
+    }
+    result = []
+    for lang, phrase in candidates.keys() - subsumed:
+        count, total = counts[lang, phrase], counts[lang, ()]
+        cuts = [(cut, counts[lang, phrase[:cut]], counts[lang, phrase[cut:]]) for cut in range(1, len(phrase))]
+        weakest = min((1000 * count * total // (left * right), cut, left, right) for cut, left, right in cuts)
+        result.append((lang, " ".join(phrase), count, *weakest, total))
+    return sorted(result)
+
+
+def sha256(*texts):
+    return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+
+def leaf_of(values):
+    return sha256(*("-" if value is None else f"{len(str(value).encode())}:{value}" for value in values))
+
+
+def merkle_tree(nodes, fan_out):
+    """The root, and for each node the siblings before and after it at every level."""
+    if len(nodes) <= 1:
+        return (nodes or [None])[0], [[] for _ in nodes]
+    runs = [nodes[start : start + fan_out] for start in range(0, len(nodes), fan_out)]
+    root, above = merkle_tree([sha256(*run) for run in runs], fan_out)
+    members = [(run, at, rest) for run, rest in zip(runs, above) for at in range(len(run))]
+    return root, [[("".join(run[:at]), "".join(run[at + 1 :])), *rest] for run, at, rest in members]
+
+
+def manifest(rows, fan_out=16):
+    """For rows that start with an id and a source: the root, and each one's id, leaf, subroot and proof in order."""
+    by_source = defaultdict(list)
+    for row in sorted(rows, key=lambda row: (row[0] is not None, row[0], leaf_of(row))):
+        by_source[row[1]].append(row)
+    groups = [by_source[name] for name in sorted(by_source, key=lambda name: (name is not None, (name or "").encode()))]
+    trees = [merkle_tree(list(map(leaf_of, group)), fan_out) for group in groups]
+    root, tops = merkle_tree([subroot for subroot, _ in trees], fan_out)
+    return root, [
+        (row[0], leaf_of(row), subroot, proof + top)
+        for group, (subroot, proofs), top in zip(groups, trees, tops)
+        for row, proof in zip(group, proofs)
+    ]
+
+
+def folded(leaf, proof):
+    for before, after in proof:
+        leaf = sha256(before, leaf, after)
+    return leaf
+
+
 class KneserNey:
     def __init__(self, texts, order):
         self.order = order
