@@ -1,5 +1,9 @@
 """Turn scanned medical reports into clean claim, lab and medication tables with Spark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.plans.ingest import ingest_files, ingest_folder
 from chartmill.rules import RuleSet
@@ -7,3 +11,6 @@ from chartmill.session import build_session
 from chartmill.sources.warehouse import Warehouse
 
 __all__ = ["DedupPolicy", "RuleSet", "Warehouse", "build_session", "ingest_files", "ingest_folder"]
+
+# Tasks receive the functions and classes that they use with their closures, so executors don't need the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

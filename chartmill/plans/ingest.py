@@ -29,6 +29,7 @@ from chartmill.plans.batch import Batch, prepare_batch
 from chartmill.plans.run_log import Run, finish_run, start_run
 from chartmill.rules import RuleSet
 from chartmill.sources import schemas
+from chartmill.sources.file_store import FileStore
 from chartmill.sources.landing import read_landing_folder
 from chartmill.sources.warehouse import Transaction, Warehouse
 
@@ -39,7 +40,7 @@ _FACTS_OF_CLAIMS = (schemas.LAB_RESULTS, schemas.MEDICATIONS)
 
 def ingest_folder(
     spark: SparkSession,
-    folder: str,
+    folder: str | FileStore,
     rules: RuleSet,
     warehouse_root: str,
     *,

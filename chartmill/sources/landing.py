@@ -2,26 +2,27 @@
 
 Spark's own file sources keep the whole listing in one process, return no row for an empty file, and hide names that
 start with ``_`` or ``.``. A landing folder can hold billions of files and every one must be accounted for, so here
-the tasks list and read it themselves, through Arrow's file systems (local, HDFS, S3, GCS and Azure).
+the tasks list and read it themselves, through a :class:`FileStore`, which asks again after a passing error.
 
-One folder's listing can't be split among tasks. Where a manifest or the store's inventory names the files, that table
-is scanned in parallel instead and nothing is listed.
+The names in one folder can't be listed by several tasks. Where a manifest or the store's inventory names the files,
+that table is scanned in parallel instead and nothing is listed.
 """
 
-import os
-from collections.abc import Callable, Iterator
-from contextlib import suppress
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 from itertools import islice
 from math import ceil
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chartmill.cluster.scratch import Written, stage
-from chartmill.cluster.storage import Location, arrow_uri
+from chartmill.cluster.storage import Location
+from chartmill.sources.file_store import Entry, FileStore
 
 # Folders are dealt out to tasks down to this depth (source/year/month/day); a task lists whatever lies deeper.
 FAN_OUT_DEPTH = 4
@@ -35,7 +36,12 @@ _ENTRIES = "file_path string, is_folder boolean, size_bytes bigint, modified_ns
 Batches = Iterator[pa.RecordBatch]
 
 
-def read_landing_folder(spark: SparkSession, folder: str, manifest: DataFrame | None = None) -> DataFrame:
+def open_store(spark: SparkSession, folder: str | FileStore) -> FileStore:
+    """Wherever a landing folder is asked for, a store with settings of its own may be given instead of a path."""
+    return folder if isinstance(folder, FileStore) else FileStore.at(spark, folder)
+
+
+def read_landing_folder(spark: SparkSession, folder: str | FileStore, manifest: DataFrame | None = None) -> DataFrame:
     """Every ``.json`` file under a folder: ``file_path`` (relative), ``source_folder``, ``landed_at`` (its time of
     modification), ``size_bytes`` and ``raw_text``, which keeps the file's bytes even if they are not UTF-8, and is
     null if the file cannot be read. For ``manifest``, see :func:`list_landing_folder`."""
@@ -44,7 +50,7 @@ def read_landing_folder(spark: SparkSession, folder: str, manifest: DataFrame |
 
 def list_landing_folder(
     spark: SparkSession,
-    folder: str,
+    folder: str | FileStore,
     refine: Callable[[DataFrame], DataFrame] = lambda files: files,
     manifest: DataFrame | None = None,
 ) -> Written:
@@ -55,12 +61,14 @@ def list_landing_folder(
     With a ``manifest``, the files are the ``.json`` ones that its column ``file_path`` names, relative to the folder,
     each once. One that can't be found stays, with a null size and time, so that a load reports it as unreadable.
     """
-    location = Location(spark, folder)
-    if not location.exists():
-        raise FileNotFoundError(folder)
-    uri = arrow_uri(location.uri)
-    entries = _list_json_files(spark, uri) if manifest is None else _look_up_json_files(manifest, uri)
-    files = entries.selectExpr(
+    store, tasks = open_store(spark, folder), spark.sparkContext.defaultParallelism
+    if manifest is None:
+        entries = _list_json_files(spark, store)
+    else:
+        named = manifest.select("file_path").where(F.col("file_path").endswith(".json"))
+        blanks = ("false AS is_folder", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ns")
+        entries = named.repartition(tasks, "file_path").distinct().selectExpr("file_path", *blanks)
+    files = _replace_entries(entries, partial(_files_at, store)).selectExpr(
         "file_path",
         "substring_index(file_path, '/', 1) AS source_folder",
         "timestamp_micros(modified_ns div 1000) AS landed_at",
@@ -69,15 +77,30 @@ def list_landing_folder(
     return stage(refine(files), "listing", size_bytes=F.sum("size_bytes"))
 
 
-def read_listed_files(listing: Written, folder: str) -> DataFrame:
+def read_listed_files(listing: Written, folder: str | FileStore) -> DataFrame:
     """Add ``raw_text`` to a listing of the folder."""
-    spark = listing.frame.sparkSession
+    once = spread_for_reading(listing).withColumns({"attempts": F.lit(0), "attempts_due": F.lit(1)})
+    return attempt_reads(once, folder).drop("attempts", "attempts_due", "attempts_made")
+
+
+def spread_for_reading(files: Written) -> DataFrame:
+    """Deal files out to enough tasks for their number, and for their total ``size_bytes`` if it was taken."""
     tasks = max(
-        spark.sparkContext.defaultParallelism,
-        ceil(listing.count / FILES_PER_TASK),
-        ceil((listing.totals["size_bytes"] or 0) / BYTES_PER_TASK),
+        files.frame.sparkSession.sparkContext.defaultParallelism,
+        ceil(files.count / FILES_PER_TASK),
+        ceil((files.totals.get("size_bytes") or 0) / BYTES_PER_TASK),
     )
-    return _attach_contents(listing.frame.repartition(tasks, "file_path"), arrow_uri(Location(spark, folder).uri))
+    return files.frame.repartition(tasks, "file_path")
+
+
+def attempt_reads(files: DataFrame, folder: str | FileStore) -> DataFrame:
+    """Read each ``file_path``, which has had so many ``attempts``, up to ``attempts_due`` times more.
+
+    Adds ``attempts_made``, and ``raw_text``, which is null if none of them succeeded.
+    """
+    read = partial(_with_contents, open_store(files.sparkSession, folder))
+    schema = T.StructType([*files.schema]).add("attempts_made", "integer").add("raw_text", "binary")
+    return files.mapInArrow(read, schema).withColumn("raw_text", F.col("raw_text").cast("string"))
 
 
 def write_landing_folder(files: DataFrame, folder: str) -> None:
@@ -86,114 +109,71 @@ def write_landing_folder(files: DataFrame, folder: str) -> None:
     if location.exists():
         raise FileExistsError(folder)
     location.make_folder()
-    uri = arrow_uri(location.uri)
+    store = FileStore.at(files.sparkSession, folder)
 
     def write(batches: Batches) -> Batches:
-        storage, root = fs.FileSystem.from_uri(uri)
-        made = set()
         for batch in batches:
             for path, content in zip(batch["file_path"].to_pylist(), batch["raw_text"], strict=True):
-                _require_plain_path(path)
-                parent = f"{root}/{path}".rpartition("/")[0]
-                if parent not in made:
-                    storage.create_dir(parent)
-                    made.add(parent)
-                with storage.open_output_stream(f"{root}/{path}", compression=None) as stream:
-                    stream.write(content.as_py())
+                store.write(path, content.as_py())
             yield batch.select(["file_path"])
 
     contents = files.select("file_path", F.col("raw_text").cast("binary"))
     contents.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
-def _require_plain_path(path: str) -> None:
-    if {"", ".", ".."}.intersection(path.split("/")):
-        raise ValueError(f"Not a plain relative path: {path!r}")
-
-
-def _look_up_json_files(manifest: DataFrame, uri: str) -> DataFrame:
-    """Sizes and times come from the files themselves, since an inventory may be older than their last change."""
-
-    def entry_of(storage: fs.FileSystem, root: str, path: str) -> tuple[str, bool, int | None, int | None]:
-        _require_plain_path(path)
-        try:
-            found = storage.get_file_info(f"{root}/{path}")
-        except OSError:
-            return path, False, None, None
-        return path, found.type == fs.FileType.Directory, found.size, found.mtime_ns
-
-    def look_up(batches: Batches) -> Batches:
-        storage, root = fs.FileSystem.from_uri(uri)
-        for batch in batches:
-            rows = [entry_of(storage, root, path) for path in batch["file_path"].to_pylist()]
-            yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
-
-    named = manifest.select("file_path").where(F.col("file_path").endswith(".json"))
-    paths = named.repartition(manifest.sparkSession.sparkContext.defaultParallelism, "file_path").distinct()
-    blanks = paths.selectExpr("file_path", "false AS is_folder", "bigint(NULL) AS size", "bigint(NULL) AS modified")
-    return blanks.mapInArrow(look_up, _ENTRIES).where("NOT is_folder")
-
-
-def _list_json_files(spark: SparkSession, uri: str) -> DataFrame:
-    def entries_of(storage: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int | None, int | None]]:
-        """A mounted folder is read entry by entry. Arrow can't page the listing of any other, which is held whole."""
-        if not isinstance(storage, fs.LocalFileSystem):
-            found = storage.get_file_info(fs.FileSelector(folder, allow_not_found=True))
-            yield from ((one.path, one.type == fs.FileType.Directory, one.size, one.mtime_ns) for one in found)
-            return
-        with suppress(FileNotFoundError), os.scandir(folder) as found:
-            for one in found:
-                with suppress(FileNotFoundError):
-                    status = one.stat(follow_symlinks=one.is_file())
-                    yield one.path, one.is_dir(), status.st_size, status.st_mtime_ns
-
-    def open_folders(entries: DataFrame, recursive: bool) -> DataFrame:
-        """Replace each folder by what it holds; files pass through."""
-
-        def walk(storage: fs.FileSystem, root: str, waiting: list[str]) -> Iterator[tuple]:
-            while waiting:
-                for path, is_folder, *details in entries_of(storage, root + waiting.pop()):
-                    if is_folder and recursive:
-                        waiting.append(path.removeprefix(root))
-                    else:
-                        yield path.removeprefix(root), is_folder, *details
-
-        def expand(batches: Batches) -> Batches:
-            storage, root = fs.FileSystem.from_uri(uri)
-            for batch in batches:
-                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder)
-                found = walk(storage, root.rstrip("/") + "/", batch["file_path"].filter(is_folder).to_pylist())
-                while rows := list(islice(found, ENTRIES_PER_BATCH)):
-                    yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
-
-        return entries.mapInArrow(expand, _ENTRIES).where(F.col("is_folder") | F.col("file_path").endswith(".json"))
-
+def _list_json_files(spark: SparkSession, store: FileStore) -> DataFrame:
+    """The files down to ``FAN_OUT_DEPTH``, and the folders at that depth."""
     top = {"file_path": [""], "is_folder": [True], "size_bytes": [0], "modified_ns": [0]}
     entries = spark.createDataFrame(pa.table(top))
     for _ in range(FAN_OUT_DEPTH):
-        entries = open_folders(entries, recursive=False).repartition(spark.sparkContext.defaultParallelism, "file_path")
-    return open_folders(entries, recursive=True)
+        opened = _replace_entries(entries, partial(_one_level_down, store))
+        entries = opened.repartition(spark.sparkContext.defaultParallelism, "file_path")
+    return entries
+
+
+def _one_level_down(store: FileStore, entry: Entry) -> Iterable[Entry]:
+    if not entry.is_folder:
+        return [entry]
+    return (one for one in store.entries(entry.file_path) if one.is_folder or one.file_path.endswith(".json"))
+
 
+def _files_at(store: FileStore, entry: Entry) -> Iterator[Entry]:
+    """The file itself or all files below the folder, each with its size and time."""
+    waiting = [entry]
+    while waiting:
+        for one in _one_level_down(store, waiting.pop()):
+            if one.is_folder:
+                waiting.append(one)
+            elif one.modified_ns is not None:
+                yield one
+            elif not (found := store.look_up(one.file_path)).is_folder:
+                yield found
 
-def _attach_contents(listing: DataFrame, uri: str) -> DataFrame:
-    def content_of(storage: fs.FileSystem, path: str) -> bytes | None:
-        try:
-            with storage.open_input_stream(path, compression=None) as stream:
-                return stream.read()
-        except OSError:
-            return None
 
-    def read(batches: Batches) -> Batches:
-        storage, root = fs.FileSystem.from_uri(uri)
+def _replace_entries(entries: DataFrame, replacements: Callable[[Entry], Iterable[Entry]]) -> DataFrame:
+    def replace(batches: Batches) -> Batches:
         for batch in batches:
-            contents, held = [], 0
-            for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
-                contents.append(content_of(storage, f"{root}/{path}"))
-                held += len(contents[-1] or b"")
-                if held >= BYTES_PER_BATCH or end == len(batch):
-                    yield batch[end - len(contents) : end].append_column("raw_text", pa.array(contents, pa.binary()))
-                    contents, held = [], 0
-
-    schema = T.StructType([*listing.schema, T.StructField("raw_text", T.BinaryType())])
-    return listing.mapInArrow(read, schema).withColumn("raw_text", F.col("raw_text").cast("string"))
+            given = map(Entry, *batch.to_pydict().values())
+            found = (tuple(one) for entry in given for one in replacements(entry))
+            while rows := list(islice(found, ENTRIES_PER_BATCH)):
+                yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
+
+    return entries.mapInArrow(replace, _ENTRIES)
+
+
+def _with_contents(store: FileStore, batches: Batches) -> Batches:
+    for batch in batches:
+        counts, contents, held = [], [], 0
+        requests = zip(*batch.select(["file_path", "attempts", "attempts_due"]).to_pydict().values(), strict=True)
+        for end, (path, earlier, due) in enumerate(requests, start=1):
+            made, content = 0, None
+            while content is None and made < due:
+                made += 1
+                content = store.content(path, earlier + made)
+            counts.append(made)
+            contents.append(content)
+            held += len(content or b"")
+            if held >= BYTES_PER_BATCH or end == len(batch):
+                done = batch[end - len(contents) : end].append_column("attempts_made", pa.array(counts, pa.int32()))
+                yield done.append_column("raw_text", pa.array(contents, pa.binary()))
+                counts, contents, held = [], [], 0
