@@ -35,11 +35,17 @@ class Written:
         return self.totals["count"]
 
 
-def write_rows(rows: DataFrame, path: str, **totals: Column) -> Written:
-    """Write Parquet to a folder that must not exist yet, counting the rows and any other ``totals`` on the way."""
+def with_totals(rows: DataFrame, **totals: Column) -> tuple[DataFrame, Observation]:
+    """The same rows, and an observation that will hold their ``count`` and the ``totals`` once they are written."""
     observation = Observation()
     measures = [total.alias(name) for name, total in {"count": F.count(F.lit(1)), **totals}.items()]
-    rows.observe(observation, *measures).write.mode("errorifexists").parquet(path, compression="zstd")
+    return rows.observe(observation, *measures), observation
+
+
+def write_rows(rows: DataFrame, path: str, **totals: Column) -> Written:
+    """Write Parquet to a folder that must not exist yet, counting the rows and any other ``totals`` on the way."""
+    observed, observation = with_totals(rows, **totals)
+    observed.write.mode("errorifexists").parquet(path, compression="zstd")
     return Written(rows.sparkSession.read.schema(rows.schema).parquet(path), observation.get)
 
 

@@ -35,6 +35,11 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def partitions(self) -> list[str]:
+        """The names of the partition folders, such as ``day=3``, directly below this one."""
+        names = (one.getPath().getName() for one in self._files.listStatus(self._path))
+        return sorted(name for name in names if "=" in name)
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.skew import last_per_key
@@ -20,6 +20,12 @@ PRINTED_COLUMNS = ("test_name", "raw_result", "raw_unit", "raw_range", "page_no"
 SENDER_COLUMNS = ("source_system", "consumer_client_id", "claim_no")
 
 
+def result_id(printed_name: Column, printed_result: Column) -> Column:
+    """A result's id, for a row with its ``document_id``, ``test_name_canonical`` and ``page_no``."""
+    test, page = F.col("test_name_canonical"), F.col("page_no")
+    return stable_id(F.col("document_id"), F.lit("lab"), test, printed_name, page, printed_result)
+
+
 def interpret_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Parse, convert and classify lines whose test is already resolved. Nothing is shuffled."""
     return (
@@ -49,8 +55,7 @@ def standardise_lab_lines(
         .transform(resolve_names, rules)
         .drop("name_key")
     )
-    identity = map(F.col, ("test_name_canonical", "test_name", "page_no", "raw_result"))
-    keyed = named.withColumn("id", stable_id(F.col("document_id"), F.lit("lab"), *identity))
+    keyed = named.withColumn("id", result_id(F.col("test_name"), F.col("raw_result")))
     split_mark = F.when(F.col("is_split"), "+split").otherwise("")
     return (
         last_per_key(keyed, ["id"], [*order, "pair_idx"])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.skew import last_per_key
@@ -65,11 +65,15 @@ def map_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     return mapped.withColumns({"medicine": generic, "match_method": method}).drop("_generic", "_method")
 
 
+def medication_id(position: Column) -> Column:
+    """A medication's id, for a row with its ``document_id`` and its printed name as ``medication_medicine``."""
+    return stable_id(F.col("document_id"), F.lit("med"), position, F.col("medication_medicine"))
+
+
 def standardise_medications(lines: DataFrame, rules: RuleSet, order: Sequence[str]) -> DataFrame:
     """One mapped row per medication ``id``, which covers the document, the list position and the printed name.
 
     Among lines with the same id, the last by the ``order`` columns wins.
     """
-    identity = stable_id(F.col("document_id"), F.lit("med"), F.col("med_idx"), F.col("medication_medicine"))
     mapped = map_medicines(lines, rules).drop("medicine_key", "match_method")
-    return last_per_key(mapped.withColumn("id", identity), ["id"], order)
+    return last_per_key(mapped.withColumn("id", medication_id(F.col("med_idx"))), ["id"], order)

@@ -9,12 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, stage
-from chartmill.cluster.skew import sharing_keys
 from chartmill.functions.ordering import path_order, tie_broken
 from chartmill.operators.disposition import judge_files
 from chartmill.operators.documents import parse_documents
 from chartmill.operators.facts import snippet
 from chartmill.operators.fingerprints import (
+    BY_SECTION,
     IDENTITY_COLUMNS,
     STANDARD_POLICY,
     DedupPolicy,
@@ -22,24 +22,28 @@ from chartmill.operators.fingerprints import (
     fingerprint_documents,
 )
 from chartmill.operators.sections import lab_lines, medication_lines, section_details
-from chartmill.plans.history import has_history, known_keys
+from chartmill.plans.history import has_history, known_among
 from chartmill.rules import SourceProfiles
-from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, LINEAGE_COLUMNS, MEDICATIONS, QUARANTINE
+from chartmill.sources.schemas import (
+    ARRIVAL_COLUMNS,
+    CLAIMS,
+    DEAD_LETTERS,
+    LAB_RESULTS,
+    LINEAGE_COLUMNS,
+    MEDICATIONS,
+    QUARANTINE,
+)
 from chartmill.sources.warehouse import Snapshot
 
 
 @dataclass(frozen=True)
 class Batch:
-    """One judged row per JSON file, and the counts that bound anything derived from them.
-
-    ``is_new`` is set once it is known that none of its facts replaces a stored one.
-    """
+    """One judged row per JSON file, and the counts that bound anything derived from them."""
 
     judged: DataFrame
     file_count: int
     section_count: int
     policy: DedupPolicy
-    is_new: bool = False
 
 
 def stage_documents(
@@ -54,7 +58,8 @@ def stage_documents(
         columns["section_details"] = section_details(profiles)
         columns["metadetails"] = F.coalesce(F.to_json("metadata"), F.lit("{}"))
         columns["raw_json"] = F.when(F.isnull("reason"), F.col("file_text"))
-        columns["landed_at"] = F.col("landed_at") if "landed_at" in files.columns else F.lit(None).cast("timestamp")
+        columns["landed_at"] = F.lit(None).cast("timestamp")
+        columns |= {name: F.col(name) for name in ARRIVAL_COLUMNS if name in files.columns}
     if LAB_RESULTS in for_tables:
         columns["lab_lines"] = lab_lines(profiles)
     if MEDICATIONS in for_tables:
@@ -89,6 +94,6 @@ def prepare_batch(
     section_count = documents.totals["sections"] or 0
     known = None
     if history is not None and has_history(history):
-        key_count = 2 * documents.count + section_count
-        known = sharing_keys(known_keys(history), dedup_keys(documents.frame, policy), ["key"], key_count)
+        key_counts = {rule: section_count if rule == BY_SECTION else documents.count for rule in policy.rules}
+        known = known_among(history, dedup_keys(documents.frame, policy), key_counts)
     return Batch(judge_files(documents.frame, policy, known), documents.count, section_count, policy)

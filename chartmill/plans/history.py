@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.concurrency import run_together
+from chartmill.cluster.skew import sharing_keys
 from chartmill.operators.fingerprints import BY_CONTENT, BY_DOCUMENT_ID, BY_SECTION
 from chartmill.sources.schemas import CLAIMS, FILE_HASHES, SECTION_HASHES
 from chartmill.sources.warehouse import Snapshot
@@ -25,8 +28,28 @@ def has_history(snapshot: Snapshot) -> bool:
 
 def known_keys(snapshot: Snapshot) -> DataFrame:
     """The ``key`` and ``rule`` of every content hash, document id and section hash loaded so far. None expires."""
+    return _as_keys([snapshot.read(table) for table, _ in HISTORY_SOURCES.values()])
+
+
+def known_among(snapshot: Snapshot, keys: DataFrame, at_most: Mapping[int, int]) -> DataFrame:
+    """Those of :func:`known_keys` that are among ``keys``, of which each rule has ``at_most`` so many.
+
+    Each table is sorted by its key, so a small batch reads a Bloom filter for each of its keys, and a page for each
+    that is known, however long the history is. A large batch scans the three key columns.
+    """
+
+    def near(rule: int) -> DataFrame:
+        table, column = HISTORY_SOURCES[rule]
+        wanted = keys.where(F.col("rule") == rule).select(F.col("key").alias(column))
+        return snapshot.read_near(table, wanted, [column], at_most.get(rule, 0))
+
+    scans = run_together(snapshot.spark, *(partial(near, rule) for rule in HISTORY_SOURCES))
+    return sharing_keys(_as_keys(scans), keys, ["key"], sum(at_most.values()))
+
+
+def _as_keys(tables: list[DataFrame]) -> DataFrame:
     keys = [
-        snapshot.read(table).select(F.col(column).alias("key"), F.lit(rule).alias("rule"))
-        for rule, (table, column) in HISTORY_SOURCES.items()
+        rows.select(F.col(column).alias("key"), F.lit(rule).alias("rule"))
+        for rows, (rule, (_, column)) in zip(tables, HISTORY_SOURCES.items(), strict=True)
     ]
-    return reduce(DataFrame.union, keys).where(F.col("key") != "")
+    return reduce(DataFrame.union, keys).where(F.length("key") > 0)

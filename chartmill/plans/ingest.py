@@ -7,8 +7,8 @@ table and its own log row in one transaction. Running it again, or after it stop
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Collection
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 from functools import partial
 from typing import Any
@@ -17,15 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.cluster.concurrency import run_together
-from chartmill.cluster.scratch import Written, scratch_scope
+from chartmill.cluster.scratch import Written, scratch_scope, stage
 from chartmill.cluster.skew import last_per_key
 from chartmill.functions.text import is_missing
 from chartmill.operators import facts
 from chartmill.operators.classification import is_flagged
 from chartmill.operators.disposition import PROCESSED, run_counters
 from chartmill.operators.fingerprints import DedupPolicy
+from chartmill.operators.merge import merge_rows
 from chartmill.plans import sinks
 from chartmill.plans.batch import Batch, prepare_batch
+from chartmill.plans.routing import Routes, with_load_zones
 from chartmill.plans.run_log import Run, finish_run, start_run
 from chartmill.rules import RuleSet
 from chartmill.sources import schemas
@@ -35,8 +37,6 @@ from chartmill.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
-_FACTS_OF_CLAIMS = (schemas.LAB_RESULTS, schemas.MEDICATIONS)
-
 
 def ingest_folder(
     spark: SparkSession,
@@ -65,13 +65,13 @@ def ingest_files(
     order: Column | None = None,
     loaded_at: datetime | None = None,
     notes: str | None = None,
-    properties: Mapping[str, Any] | None = None,
+    also_commit: Callable[[Transaction], object] | None = None,
 ) -> Run:
-    """Load rows of ``file_path``, ``raw_text`` and optionally ``landed_at`` as one run, and return its log row.
+    """Load rows of ``file_path``, ``raw_text`` and any of the ``ARRIVAL_COLUMNS`` as one run, and return its log row.
 
     Among files that clash under the ``policy``, by default that of the rules, the first by ``order`` wins, which is
-    path order by default. ``loaded_at`` is the time stamped on the rows, by default the start of the run.
-    ``properties`` are committed with the run, for a caller that must later know whether it happened.
+    path order by default. ``loaded_at`` is the time stamped on the rows, by default the start of the run. What
+    ``also_commit`` does to the transaction is committed with the run, so a caller's progress can't part from it.
     """
     policy = policy or DedupPolicy.from_rules(rules)
     run = start_run(warehouse, datetime.now(timezone.utc))
@@ -81,10 +81,12 @@ def ingest_files(
         without_id = F.count_if((F.col("disposition") == PROCESSED) & is_missing("document_id"))
         totals = tx.append(schemas.FILE_OUTCOMES, outcomes, without_id=without_id, **run_counters()).totals
         counters = {name: total for name, total in totals.items() if name in schemas.RUN_COUNTERS}
-        flagged = _write_everything(tx, batch, rules, loaded_at or run.started_at, totals)
+        load = Load.of(tx, batch, rules, loaded_at or run.started_at, without_id=totals["without_id"] > 0)
+        flagged = load.write_everything(has_facts=totals["files_processed"] > 0)
         run = replace(run, finished_at=datetime.now(timezone.utc), records_flagged=flagged, notes=notes, **counters)
         finish_run(tx, run)
-        tx.properties.update(properties or {})
+        if also_commit:
+            also_commit(tx)
     log.info("Finished %s", run)
     return run
 
@@ -99,107 +101,98 @@ def build_tables(
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         policy = DedupPolicy.from_rules(rules)
         batch = prepare_batch(files, rules.profiles, history=tx, policy=policy, for_tables=tables)
-        write_tables(tx, batch, rules, loaded_at, [table for table in tables if table != schemas.WIDE_TABLE])
+        Load.of(tx, batch, rules, loaded_at).write(*(table for table in tables if table != schemas.WIDE_TABLE))
         if schemas.WIDE_TABLE in tables:
             sinks.rebuild_wide_table(tx, rules.test_names)
 
 
-def write_tables(
-    tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, tables: Collection[str]
-) -> list[Written | None]:
-    """Write the batch's rows to the given tables, all at once. Returns what was added to claims and lab results."""
-    return run_together(tx.spark, *(partial(TABLE_WRITERS[table], tx, batch, rules, loaded_at) for table in tables))
-
-
-def _write_everything(
-    tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, totals: Mapping[str, int]
-) -> int:
-    """Write all tables of a run and return the warehouse's number of flagged results.
-
-    A document that passed the id rule has no stored claim. If every stored fact has its claim, it has no stored
-    facts either, so that one lookup lets all fact tables be appended to unread. The wide table's two inputs go first,
-    so that it can be refreshed while the other tables are written.
-    """
-    count_orphans = partial(_count_orphans, tx)
-    orphans = {table: tx.summary(table, "orphans", count_orphans) for table in _FACTS_OF_CLAIMS}
-    batch = replace(batch, is_new=batch.policy.document_id and not totals["without_id"] and not any(orphans.values()))
-    others, claims, new_results = [schemas.DEAD_LETTERS, schemas.QUARANTINE], None, None
-    if totals["files_processed"]:
-        results, claims = write_tables(tx, batch, rules, loaded_at, [schemas.LAB_RESULTS, schemas.CLAIMS])
-        new_results = results.frame if batch.is_new else None
-        others += [schemas.MEDICATIONS, schemas.FILE_HASHES, schemas.SECTION_HASHES]
-    run_together(
-        tx.spark,
-        lambda: sinks.refresh_wide_table(tx, rules.test_names, claims, new_results),
-        lambda: write_tables(tx, batch, rules, loaded_at, others),
-    )
-    # A load writes no fact without its claim, so the earlier numbers remain upper bounds.
-    for table, count in orphans.items():
-        tx.record(table, orphans=count)
-    flagged = _flagged_results(tx)
-    tx.record(schemas.LAB_RESULTS, flagged=flagged)
-    return flagged
-
-
-def _count_orphans(tx: Transaction, stored: DataFrame) -> int:
-    documents = stored.where(~is_missing("document_id")).select("document_id").distinct()
-    return documents.join(tx.read(schemas.CLAIMS), "document_id", "left_anti").count()
+@dataclass(frozen=True)
+class Load:
+    """A judged batch on its way into the tables of one transaction."""
 
+    tx: Transaction
+    batch: Batch
+    rules: RuleSet
+    loaded_at: datetime
+    routes: Routes
 
-def _flagged_results(tx: Transaction) -> int:
-    return tx.summary(schemas.LAB_RESULTS, "flagged", lambda results: results.where(is_flagged()).count())
+    @classmethod
+    def of(cls, tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime, without_id: bool = True) -> Load:
+        routes = Routes.of(tx, facts.processed(batch.judged), batch.file_count, batch.policy.document_id, without_id)
+        return cls(tx, batch, rules, loaded_at, routes)
 
+    def write(self, *tables: str) -> list[Written | None]:
+        """Write the batch's rows to these tables, all at once. Returns what was added to claims and lab results."""
+        return run_together(self.tx.spark, *(partial(TABLE_WRITERS[table], self) for table in tables))
 
-def _write_claims(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> Written:
-    claims = facts.stamp_audit_columns(facts.claim_rows(batch.judged, batch.policy), "claim", loaded_at)
-    if batch.is_new:
-        return tx.append(schemas.CLAIMS, claims)
-    return sinks.merge_into(tx, schemas.CLAIMS, claims, batch.file_count, keep_when_null=schemas.CLAIM_DETAILS)
+    def write_everything(self, has_facts: bool) -> int:
+        """Write all tables of a run and return the warehouse's number of flagged results."""
 
+        def up_to_the_wide_table() -> None:
+            results, claims = self.write(schemas.LAB_RESULTS, schemas.CLAIMS) if has_facts else (None, None)
+            sinks.refresh_wide_table(self.tx, self.rules.test_names, self.routes, claims, results)
 
-def _write_lab_results(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> Written:
-    results = facts.stamp_audit_columns(facts.lab_rows(batch.judged, rules), "lab_result", loaded_at)
-    flagged = _flagged_results(tx)
-    if batch.is_new:
-        added = tx.append(schemas.LAB_RESULTS, results, flagged=F.count_if(is_flagged()))
-    else:
-        added, replaced = tx.upsert(schemas.LAB_RESULTS, results, flagged=F.count_if(is_flagged()))
-        flagged -= replaced.where(is_flagged()).count()
-    tx.record(schemas.LAB_RESULTS, flagged=flagged + added.totals["flagged"])
-    return added
+        others = [schemas.MEDICATIONS, schemas.FILE_HASHES, schemas.SECTION_HASHES] if has_facts else []
+        the_rest = partial(self.write, schemas.DEAD_LETTERS, schemas.QUARANTINE, *others)
+        run_together(self.tx.spark, up_to_the_wide_table, the_rest)
+        flagged = self._flagged_results()
+        self.tx.record(schemas.LAB_RESULTS, flagged=flagged)
+        return flagged
 
+    def write_claims(self) -> Written:
+        claims = self._stamped(schemas.CLAIMS, facts.claim_rows(self.batch.judged, self.batch.policy))
+        keys = facts.processed(self.batch.judged).select("document_id", facts.claim_id().alias("id"))
+        earlier = self.routes.take_out(self.tx, schemas.CLAIMS, keys, self.batch.file_count)
+        if earlier is not None:
+            # Once staged they have a known size, and if that is small the new claims join them where they are.
+            claims = merge_rows(stage(earlier, "earlier-claims").frame, claims, schemas.CLAIM_DETAILS)
+        return self.tx.append(schemas.CLAIMS, with_load_zones(claims))
 
-def _write_medications(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    medications = facts.medication_rows(batch.judged, rules)
-    write = tx.append if batch.is_new else tx.upsert
-    write(schemas.MEDICATIONS, facts.stamp_audit_columns(medications, "medication", loaded_at))
+    def write_lab_results(self) -> Written:
+        flagged, results = self._flagged_results(), facts.lab_rows(self.batch.judged, self.rules)
+        added, replaced = self._upsert(schemas.LAB_RESULTS, results, flagged=F.count_if(is_flagged()))
+        if replaced is not None:
+            flagged -= replaced.where(is_flagged()).count()
+        self.tx.record(schemas.LAB_RESULTS, flagged=flagged + added.totals["flagged"])
+        return added
 
+    def write_medications(self) -> None:
+        self._upsert(schemas.MEDICATIONS, facts.medication_rows(self.batch.judged, self.rules))
 
-def _write_dead_letters(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    sinks.append_dead_letters(tx, facts.dead_letter_rows(batch.judged), batch.file_count, loaded_at)
+    def write_dead_letters(self) -> None:
+        rejects = facts.dead_letter_rows(self.batch.judged)
+        sinks.append_dead_letters(self.tx, rejects, self.batch.file_count, self.loaded_at)
 
+    def write_quarantine(self) -> None:
+        failed = self.batch.judged.where(F.isnotnull("content")).select("file_path", "file_order", "reason", "content")
+        sinks.quarantine(self.tx, last_per_key(failed, ["file_path"], ["file_order"]), self.loaded_at)
 
-def _write_quarantine(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    failed = batch.judged.where(F.isnotnull("content")).select("file_path", "file_order", "reason", "content")
-    sinks.quarantine(tx, last_per_key(failed, ["file_path"], ["file_order"]), loaded_at)
+    def write_file_hashes(self) -> None:
+        entries, all_new = facts.file_ledger_rows(self.batch.judged), self.batch.policy.file_content
+        sinks.append_to_ledger(self.tx, schemas.FILE_HASHES, entries, self.batch.file_count, self.loaded_at, all_new)
 
+    def write_section_hashes(self) -> None:
+        entries, at_most = facts.section_ledger_rows(self.batch.judged, self.batch.policy), self.batch.section_count
+        all_new = self.batch.policy.sections
+        sinks.append_to_ledger(self.tx, schemas.SECTION_HASHES, entries, at_most, self.loaded_at, all_new)
 
-def _write_file_hashes(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    entries, all_new = facts.file_ledger_rows(batch.judged), batch.policy.file_content
-    sinks.append_to_ledger(tx, schemas.FILE_HASHES, entries, batch.file_count, loaded_at, all_new)
+    def _upsert(self, table: str, rows: DataFrame, **totals: Column) -> tuple[Written, DataFrame | None]:
+        added = self.tx.append(table, with_load_zones(self._stamped(table, rows)), **totals)
+        return added, self.routes.take_out(self.tx, table, added.frame, added.count)
 
+    def _stamped(self, table: str, rows: DataFrame) -> DataFrame:
+        return facts.stamp_audit_columns(rows, schemas.RECORD_TYPES[table], self.loaded_at)
 
-def _write_section_hashes(tx: Transaction, batch: Batch, rules: RuleSet, loaded_at: datetime) -> None:
-    entries, all_new = facts.section_ledger_rows(batch.judged, batch.policy), batch.policy.sections
-    sinks.append_to_ledger(tx, schemas.SECTION_HASHES, entries, batch.section_count, loaded_at, all_new)
+    def _flagged_results(self) -> int:
+        return self.tx.summary(schemas.LAB_RESULTS, "flagged", lambda results: results.where(is_flagged()).count())
 
 
 TABLE_WRITERS = {
-    schemas.LAB_RESULTS: _write_lab_results,
-    schemas.CLAIMS: _write_claims,
-    schemas.MEDICATIONS: _write_medications,
-    schemas.DEAD_LETTERS: _write_dead_letters,
-    schemas.QUARANTINE: _write_quarantine,
-    schemas.FILE_HASHES: _write_file_hashes,
-    schemas.SECTION_HASHES: _write_section_hashes,
+    schemas.LAB_RESULTS: Load.write_lab_results,
+    schemas.CLAIMS: Load.write_claims,
+    schemas.MEDICATIONS: Load.write_medications,
+    schemas.DEAD_LETTERS: Load.write_dead_letters,
+    schemas.QUARANTINE: Load.write_quarantine,
+    schemas.FILE_HASHES: Load.write_file_hashes,
+    schemas.SECTION_HASHES: Load.write_section_hashes,
 }

@@ -19,10 +19,12 @@ from chartmill.operators.fingerprints import DedupPolicy, hash_sections
 from chartmill.plans import sinks
 from chartmill.plans.batch import stage_documents
 from chartmill.plans.ingest import ingest_files
+from chartmill.plans.routing import ROW_KEYS, orphans_among, with_checked_zones
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
+from chartmill.sources.layout import layout_of
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, FILE_HASHES, LAB_RESULTS, SECTION_HASHES, WIDE_TABLE
-from chartmill.sources.warehouse import Transaction, Warehouse
+from chartmill.sources.warehouse import LOOSE, ZONE, Transaction, Warehouse, conform
 
 
 def import_history(
@@ -30,7 +32,8 @@ def import_history(
 ) -> None:
     """Start a new warehouse from copies of existing tables, given by their warehouse names.
 
-    The hash ledgers are rebuilt from the claims' raw JSON, so that what is stored is never loaded again.
+    The hash ledgers are rebuilt from the claims' raw JSON, so that what is stored is never loaded again. Facts are
+    sorted into zones, so that later loads search only those few whose id or claim is in doubt.
     """
     copies, policy = dict(tables), policy or DedupPolicy.from_rules(rules)
     if LAB_RESULTS in copies:
@@ -40,7 +43,12 @@ def import_history(
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         if tx.tables:
             raise ValueError(f"{warehouse.root} already holds tables.")
-        jobs = [partial(tx.append, name, rows) for name, rows in copies.items()]
+        claims = tables.get(CLAIMS, tx.read(CLAIMS))
+
+        def copy(table: str, rows: DataFrame) -> None:
+            tx.append(table, _in_zones(table, conform(rows, tx.schema(table) or rows.schema), claims))
+
+        jobs = [partial(copy, name, rows) for name, rows in copies.items()]
         if CLAIMS in tables:
             jobs.insert(0, partial(_rebuild_ledgers, tx, tables[CLAIMS], rules, policy))
         run_together(tx.spark, *jobs)
@@ -69,21 +77,37 @@ def reclassify_lab_results(warehouse: Warehouse, rules: RuleSet) -> DataFrame:
     Returns the rows that changed, with their ``old_class``.
     """
     with warehouse.transaction() as tx:
-        judged = reclassify(tx.read(LAB_RESULTS), rules)
+        judged = reclassify(tx.read_with_zones(LAB_RESULTS), rules)
         tx.replace(LAB_RESULTS, judged.drop("old_class"))
         if not tx.is_empty(WIDE_TABLE):
             sinks.rebuild_wide_table(tx, rules.test_names)
-    return judged.where(F.col("old_class") != F.col("test_analytics"))
+    return judged.where(F.col("old_class") != F.col("test_analytics")).drop(ZONE)
 
 
 def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
     """Rewrite tables, by default all, into evenly sized files. Their content stays the same.
 
-    Every load adds a folder to each table, so run this when a stream has made hundreds of them.
+    Every load adds folders to each table, and a search opens the files of all of them, so run this when a stream has
+    made hundreds. Afterwards each key is in one file's range, and loose facts that have got a claim are loose no more.
     """
-    with warehouse.transaction() as tx:
-        rewrites = (partial(tx.replace, table, tx.read(table).hint("rebalance")) for table in tables or tx.tables)
-        run_together(tx.spark, *rewrites)
+    with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
+        claims = tx.read(CLAIMS)
+
+        def rewrite(table: str) -> None:
+            loose, layout = tx.folders(table, LOOSE), layout_of(table)
+            settled = tx.read_with_zones(table, sorted(set(tx.folders(table)).difference(loose)))
+            rows = settled.unionByName(_in_zones(table, tx.read(table, loose), claims))
+            if not layout.ranged:
+                rows = rows.repartitionByRange(ZONE, *layout.keys) if layout.keys else rows.hint("rebalance")
+            tx.replace(table, rows)
+
+        run_together(tx.spark, *(partial(rewrite, table) for table in tables or tx.tables))
+
+
+def _in_zones(table: str, rows: DataFrame, claims: DataFrame) -> DataFrame:
+    if table not in ROW_KEYS:
+        return rows.withColumn(ZONE, F.lit(LOOSE))
+    return with_checked_zones(rows, table, None if table in (CLAIMS, WIDE_TABLE) else orphans_among(rows, claims))
 
 
 def _rebuild_ledgers(tx: Transaction, claims: DataFrame, rules: RuleSet, policy: DedupPolicy) -> None:

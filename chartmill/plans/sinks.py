@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written
-from chartmill.cluster.skew import first_per_key, sharing_keys
+from chartmill.cluster.skew import first_per_key, sharing_keys, without_keys
 from chartmill.operators.merge import merge_rows
 from chartmill.operators.ranking import with_rank
 from chartmill.operators.wide import wide_table
+from chartmill.plans.routing import Routes, with_checked_zones, with_load_zones
 from chartmill.sources.schemas import (
     CLAIMS,
     DEAD_LETTERS,
@@ -42,7 +43,7 @@ def merge_into(
     """Apply one update per ``id`` to a table, as :func:`merge_rows` defines it, and return the rows written.
 
     A table with a column ``outcome`` records there whether a row was inserted or updated. In a warehouse that has a
-    wide table, follow a change of claims or results with :func:`refresh_wide_table`.
+    wide table, follow a change of claims or results with :func:`rebuild_wide_table`.
     """
     return tx.append(table, merge_rows(tx.delete(table, updates, ["id"], at_most), updates, keep_when_null))
 
@@ -76,25 +77,26 @@ def quarantine(tx: Transaction, failed: DataFrame, created_at: datetime) -> None
 
 def rebuild_wide_table(tx: Transaction, tests: Sequence[str]) -> None:
     """Replace the wide table by one over all claims, with columns for the given tests."""
-    tx.replace(WIDE_TABLE, wide_table(tx.read(CLAIMS), tx.read(LAB_RESULTS), tests))
+    tx.replace(WIDE_TABLE, with_checked_zones(wide_table(tx.read(CLAIMS), tx.read(LAB_RESULTS), tests), WIDE_TABLE))
     tx.properties[_WIDE_TESTS] = list(tests)
 
 
 def refresh_wide_table(
-    tx: Transaction, tests: Sequence[str], claims: Written | None, results_if_new: DataFrame | None = None
+    tx: Transaction, tests: Sequence[str], routes: Routes, claims: Written | None, results: Written | None
 ) -> None:
-    """Give the same table as :func:`rebuild_wide_table`, after the given claims and their results were written.
+    """Give the same table as :func:`rebuild_wide_table`, after a load has written these claims and results, if any.
 
-    Only their rows are rebuilt, unless the catalogue has changed and every row needs other columns. If none of the
-    claims had any stored rows before, pass their results, and nothing stored is read.
+    Only their rows are rebuilt, unless the catalogue has changed and every row needs other columns. Earlier results
+    and wide rows are looked for only where the ``routes`` allow them to be.
     """
     if tx.is_empty(WIDE_TABLE) or tx.properties.get(_WIDE_TESTS) != list(tests):
         rebuild_wide_table(tx, tests)
-    elif claims and results_if_new is not None:
-        tx.append(WIDE_TABLE, wide_table(claims.frame, results_if_new, tests))
     elif claims:
-        labs = tx.read_matching(LAB_RESULTS, claims.frame, ["document_id"], claims.count)
-        tx.upsert(WIDE_TABLE, wide_table(claims.frame, labs, tests), ["claim_id"])
+        labs, earlier = results.frame, routes.earlier_rows(tx, LAB_RESULTS, claims.frame, claims.count)
+        if earlier is not None:
+            labs = labs.union(without_keys(earlier, results.frame, ["id"]))
+        routes.take_out(tx, WIDE_TABLE, claims.frame.withColumnRenamed("id", "claim_id"), claims.count)
+        tx.append(WIDE_TABLE, with_load_zones(wide_table(claims.frame, labs, tests)))
 
 
 def read_wide_table(snapshot: Snapshot) -> DataFrame:
@@ -113,4 +115,5 @@ def _unrecorded(
     firsts = first_per_key(rows, keys, order)
     if tx.is_empty(table):
         return firsts
-    return firsts.join(sharing_keys(tx.read(table).select(*keys), rows, keys, at_most).distinct(), keys, "left_anti")
+    recorded = sharing_keys(tx.read_near(table, rows, keys, at_most).select(*keys), rows, keys, at_most)
+    return firsts.join(recorded.distinct(), keys, "left_anti")

@@ -21,6 +21,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One load generates more classes than the default cache holds, so each load would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Lets a load of a few thousand files, and not only of a few hundred, skip row groups by the range of each key.
+    "spark.sql.parquet.pushdown.inFilterThreshold": "80",
     "spark.ui.enabled": "false",
     **_STATE_ON_DISK,
 }

@@ -13,7 +13,9 @@ QUARANTINE = "quarantine"
 FILE_HASHES = "file_hashes"
 SECTION_HASHES = "section_hashes"
 FILE_OUTCOMES = "file_outcomes"
+PENDING_READS = "pending_reads"
 RUNS = "runs"
+CURRENT_RESULTS = "current_lab_results"
 
 # The fact tables, and what a row of each is called.
 RECORD_TYPES = {CLAIMS: "claim", LAB_RESULTS: "lab_result", MEDICATIONS: "medication"}
@@ -40,6 +42,8 @@ MEDICATION_COLUMNS = (
     "medicine", "medication_name", "medication_medicine",
     "dose", "frequency", "medicine_type", "medication_dose", "medication_frequency",
 )
+# What a load may be told about the arrival of a file, and logs with its outcome.
+ARRIVAL_COLUMNS = ("landed_at", "attempts", "last_attempt_at")
 RUN_COUNTERS = ("files_received", "files_processed", "files_failed", "files_duplicate", "records_flagged")
 
 _FACT_START = ("id", "document_id", "record_type", "file_gcs_path")
@@ -48,10 +52,12 @@ _FACT_END = ("processed_at", "ingested_at")
 # A column has the same type wherever it appears. Those not listed are text.
 _TYPES = (
     (T.DoubleType(), ("age_years", "result_value", "range_low", "range_high", "normalization_confidence")),
-    (T.IntegerType(), ("page_no", "section_idx", "item_idx", "pair_idx", "sections_kept", "sections_dropped")),
+    (T.IntegerType(), ("page_no", "section_idx", "item_idx", "pair_idx")),
+    (T.IntegerType(), ("sections_kept", "sections_dropped", "attempts")),
     (T.LongType(), ("run_id", "item_id", "section_id", *RUN_COUNTERS)),
     (T.DateType(), ("bill_date", "reports_date", "report_date", "admission_date", "discharge_date")),
     (T.TimestampType(), (*_FACT_END, "landed_at", "extracted_at", "created_at", "started_at", "finished_at")),
+    (T.TimestampType(), ("last_attempt_at", "due_at")),
     (T.BinaryType(), ("content",)),
 )
 _TYPE_BY_NAME = {name: data_type for data_type, names in _TYPES for name in names}
@@ -85,7 +91,8 @@ WAREHOUSE_SCHEMAS = {
     SECTION_HASHES: schema_of("section_hash", "file_path", "section_idx", "document_id", "classifier", "created_at"),
     FILE_OUTCOMES: schema_of(
         *("run_id", "file_path", "landed_at", "document_id", "trace_id", "correlation_id"),
-        *("disposition", "reason", "sections_kept", "sections_dropped"),
+        *("disposition", "reason", "sections_kept", "sections_dropped", "attempts", "last_attempt_at"),
     ),
+    PENDING_READS: schema_of("file_path", "landed_at", "attempts", "due_at"),
     RUNS: schema_of(SERIAL_ID, "started_at", "finished_at", *RUN_COUNTERS, "notes"),
 }

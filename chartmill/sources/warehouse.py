@@ -2,8 +2,11 @@
 
 A load writes facts and the hash ledgers that say "these files are loaded". If one were visible without the other, a
 retry would skip or double files. Plain Parquet has no transactions, so every write goes to a new subfolder, a small
-numbered JSON file names the paths that make up each table, and publishing that file is the commit. To replace rows,
-the files that hold them are written anew and swapped in the commit, so reading a table is always a plain scan.
+numbered JSON file names the folders that make up each table, and publishing that file is the commit.
+
+A write is partitioned as ``<table>/parts/<write>/row_zone=<zone>/row_part=<number>``. The zone is the writer's label
+for rows that later writers may search apart from the rest, and a part is the output of a few tasks. To replace rows,
+the parts that hold them are written anew and swapped whole, so reading a table is always a plain scan.
 
 No file is ever changed or removed. What a stopped job left behind is named by no commit and is simply never read.
 """
@@ -15,19 +18,25 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import dirname
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chartmill.cluster.scratch import Written, write_rows
+from chartmill.cluster.scratch import Written, with_totals
 from chartmill.cluster.skew import sharing_keys, without_keys
 from chartmill.cluster.storage import Location
+from chartmill.sources.layout import key_filter, layout_of
 from chartmill.sources.schemas import WAREHOUSE_SCHEMAS
 
-# A data file lies at <table>/parts/<write>/<name> below the root.
-_PATH_SEGMENTS = 4
+# The column in which rows may bring their zone, and the zone of those that bring none.
+ZONE = "row_zone"
+LOOSE = "loose"
+TASKS_PER_PART = 8
+
+_PART = "row_part"
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -35,7 +44,11 @@ class ConcurrentWriteError(RuntimeError):
 
 
 class Snapshot:
-    """The tables as of one commit. Its DataFrames stay valid whatever is committed later."""
+    """The tables as of one commit. Its DataFrames stay valid whatever is committed later.
+
+    Methods that search a table take a ``batch`` of at most ``batch_rows`` rows, which they read several times, and
+    match its ``keys``, with null equal to null. They search the whole table, or only the folders it has ``among``.
+    """
 
     def __init__(self, spark: SparkSession, root: str, version: int):
         self.spark = spark
@@ -50,7 +63,7 @@ class Snapshot:
         return sorted(self._tables)
 
     def is_empty(self, table: str) -> bool:
-        return not self._paths(table)
+        return not self.folders(table)
 
     def schema(self, table: str) -> T.StructType | None:
         """The schema that a table was created with, else its standard one, else ``None``."""
@@ -58,14 +71,43 @@ class Snapshot:
             return T.StructType.fromJson(self._tables[table]["schema"])
         return WAREHOUSE_SCHEMAS.get(table)
 
-    def read(self, table: str) -> DataFrame:
-        """The current rows of a table. A standard table that nothing has written yet is empty."""
-        return self._scan(table, self._paths(table))
+    def folders(self, table: str, zone: str | None = None) -> list[str]:
+        """What makes up a table or one of its zones: a folder per write, or its parts once one of them is swapped."""
+        return [path for path in self._tables.get(table, {}).get("paths", []) if zone in (None, _zone_of(path))]
 
-    def read_matching(self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-        """The rows that share a key with a batch of at most ``batch_rows`` rows. Of other files, only keys are read."""
-        files = self._files_holding(table, self._paths(table), batch, keys, batch_rows)
-        return sharing_keys(self._scan(table, files), batch, keys, batch_rows)
+    def read(self, table: str, among: Sequence[str] | None = None) -> DataFrame:
+        """The current rows of a table. A standard table that nothing has written yet is empty."""
+        schema, folders = self.schema(table), self.folders(table) if among is None else among
+        if schema is None:
+            raise KeyError(f"The warehouse has no table {table}.")
+        if not folders:
+            return conform(self.spark.range(1).limit(0).drop("id"), schema)
+        paths = (f"{self.root}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+    def read_with_zones(self, table: str, among: Sequence[str] | None = None) -> DataFrame:
+        """The rows with their ``ZONE``, so that they stay in it when they are written again."""
+        folders = self.folders(table) if among is None else among
+        if len({_zone_of(folder) for folder in folders}) <= 1:
+            return self.read(table, folders).withColumn(ZONE, F.lit(_zone_of(folders[0]) if folders else LOOSE))
+        named = F.regexp_extract("_metadata.file_path", f".*/{ZONE}=([^/]+)/", 1)
+        return self.read(table, folders).withColumn(ZONE, F.coalesce(F.nullif(named, F.lit("")), F.lit(LOOSE)))
+
+    def read_near(
+        self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int, among: Sequence[str] | None = None
+    ) -> DataFrame:
+        """All rows that match the batch, and maybe others. For a small batch the scan skips nearly everything else."""
+        folders = self.folders(table) if among is None else among
+        if not folders or not batch_rows:
+            return self.read(table, [])
+        return self.read(table, folders).where(key_filter(table, batch, keys, batch_rows))
+
+    def read_matching(
+        self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int, among: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Exactly the rows that match the batch. Of the parts that hold none, at most the keys are read."""
+        parts = self._parts_holding(table, batch, keys, batch_rows, among)
+        return sharing_keys(self.read_near(table, batch, keys, batch_rows, parts), batch, keys, batch_rows)
 
     def summary(self, table: str, name: str, compute: Callable[[DataFrame], int]) -> int:
         """A number that the table's last writer recorded about it, else ``compute`` of its rows; 0 if it is empty."""
@@ -74,25 +116,16 @@ class Snapshot:
         recorded = self._tables[table]["summaries"]
         return recorded[name] if name in recorded else compute(self.read(table))
 
-    def _paths(self, table: str) -> list[str]:
-        return self._tables.get(table, {}).get("paths", [])
-
-    def _scan(self, table: str, paths: Sequence[str]) -> DataFrame:
-        schema = self.schema(table)
-        if schema is None:
-            raise KeyError(f"The warehouse has no table {table}.")
-        if not paths:
-            return conform(self.spark.range(1).limit(0).drop("id"), schema)
-        return self.spark.read.schema(schema).parquet(*(f"{self.root}/{path}" for path in paths))
-
-    def _files_holding(
-        self, table: str, paths: Sequence[str], batch: DataFrame, keys: Sequence[str], batch_rows: int
+    def _parts_holding(
+        self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int, among: Sequence[str] | None
     ) -> list[str]:
-        if not paths or not batch_rows:
+        folders = self.folders(table) if among is None else among
+        if not folders or not batch_rows:
             return []
-        file = F.substring_index("_metadata.file_path", "/", -_PATH_SEGMENTS).alias("_file")
-        hits = sharing_keys(self._scan(table, paths).select(*keys, file), batch, keys, batch_rows)
-        return sorted(name for (name,) in hits.select("_file").distinct().collect())
+        part = F.regexp_extract("_metadata.file_path", ".*/(parts/.*)/", 1).alias(_PART)
+        near = self.read_near(table, batch, keys, batch_rows, folders).select(*keys, part)
+        hits = sharing_keys(near, batch, keys, batch_rows).select(_PART).distinct()
+        return sorted(f"{table}/{name}" for (name,) in hits.collect())
 
 
 class Transaction(Snapshot):
@@ -100,19 +133,30 @@ class Transaction(Snapshot):
 
     def append(self, table: str, rows: DataFrame, **totals: Column) -> Written:
         """Add rows. Columns that the table lacks are dropped, and those that the rows lack are null."""
-        return self._add(table, conform(rows, self.schema(table) or rows.schema), totals)
+        schema = self.schema(table) or rows.drop(ZONE).schema
+        zone = [T.StructField(ZONE, T.StringType())] if ZONE in rows.columns else []
+        return self._add(table, conform(rows, T.StructType([*schema, *zone])), totals)
 
-    def delete(self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int) -> DataFrame:
-        """Take out the rows that share a key with a batch of at most ``batch_rows`` rows, and return them."""
-        return self._delete(table, self._paths(table), batch, keys, batch_rows)
+    def delete(
+        self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int, among: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Take out the rows that match the batch, and return them."""
+        parts = self._parts_holding(table, batch, keys, batch_rows, among)
+        if not parts:
+            return self.read(table, [])
+        opened = set(map(dirname, parts)).intersection(self.folders(table))
+        inside = {f"{one}/{name}" for one in opened for name in Location(self.spark, f"{self.root}/{one}").partitions()}
+        self._tables[table].update(paths=sorted({*self.folders(table), *inside} - {*opened, *parts}), summaries={})
+        self._add(table, without_keys(self.read_with_zones(table, parts), batch, keys), {})
+        return sharing_keys(self.read(table, parts), batch, keys, batch_rows)
 
     def upsert(
         self, table: str, rows: DataFrame, keys: Sequence[str] = ("id",), **totals: Column
     ) -> tuple[Written, DataFrame]:
         """Add rows, at most one per key, in place of those with the same keys. Returns the added and the replaced."""
-        stored = self._paths(table)
+        stored = self.folders(table)
         added = self.append(table, rows, **totals)
-        return added, self._delete(table, stored, added.frame, keys, added.count)
+        return added, self.delete(table, added.frame, keys, added.count, stored)
 
     def replace(self, table: str, rows: DataFrame) -> Written:
         """Make ``rows``, with their own schema, the whole table."""
@@ -133,25 +177,20 @@ class Transaction(Snapshot):
         self.version += 1
 
     def _add(self, table: str, rows: DataFrame, totals: dict[str, Column]) -> Written:
-        folder = f"{table}/parts/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        written = write_rows(rows, f"{self.root}/{folder}", **totals)
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": [], "summaries": {}})
-        if written.count:
-            entry.update(paths=[*entry["paths"], folder], summaries={})
-        return written
-
-    def _delete(
-        self, table: str, paths: Sequence[str], batch: DataFrame, keys: Sequence[str], batch_rows: int
-    ) -> DataFrame:
-        files = self._files_holding(table, paths, batch, keys, batch_rows)
-        affected = self._scan(table, files)
-        if not files:
-            return affected
-        folders = {file.rpartition("/")[0] for file in files}.intersection(paths)
-        siblings = {"/".join(uri.split("/")[-_PATH_SEGMENTS:]) for uri in self._scan(table, [*folders]).inputFiles()}
-        self._tables[table].update(paths=sorted({*self._paths(table), *siblings} - {*folders, *files}), summaries={})
-        self._add(table, without_keys(affected, batch, keys), {})
-        return sharing_keys(affected, batch, keys, batch_rows)
+        folder, layout = f"{table}/parts/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}", layout_of(table)
+        zoned = rows if ZONE in rows.columns else rows.withColumn(ZONE, F.lit(LOOSE))
+        if layout.ranged:
+            zoned = zoned.repartitionByRange(ZONE, *layout.keys)
+        observed, observation = with_totals(zoned, **totals)
+        parts = observed.withColumn(_PART, F.floor(F.spark_partition_id() / TASKS_PER_PART))
+        writer = parts.sortWithinPartitions(ZONE, _PART, *layout.keys).write.options(**layout.write_options)
+        writer.parquet(f"{self.root}/{folder}", mode="errorifexists", partitionBy=[ZONE, _PART], compression="zstd")
+
+        zones = [f"{folder}/{name}" for name in Location(self.spark, f"{self.root}/{folder}").partitions()]
+        entry = self._tables.setdefault(table, {"schema": rows.drop(ZONE).schema.jsonValue(), "summaries": {}})
+        if zones:
+            entry.update(paths=[*self.folders(table), *zones], summaries={})
+        return Written(self.read(table, zones), observation.get)
 
 
 class Warehouse:
@@ -199,5 +238,9 @@ def conform(rows: DataFrame, schema: T.StructType) -> DataFrame:
     return rows if rows.schema.simpleString() == schema.simpleString() else rows.selectExpr(*map(column, schema))
 
 
+def _zone_of(folder: str) -> str:
+    return folder.partition(f"/{ZONE}=")[2].partition("/")[0] or LOOSE
+
+
 def _commit_file(spark: SparkSession, root: str, version: int) -> Location:
     return Location(spark, f"{root}/commits/{version:010d}.json")

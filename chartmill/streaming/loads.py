@@ -15,12 +15,10 @@ from chartmill.plans.ingest import ingest_files
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
 from chartmill.sources.landing import list_landing_folder, read_listed_files
-from chartmill.sources.schemas import FILE_OUTCOMES
+from chartmill.sources.schemas import CURRENT_RESULTS, FILE_OUTCOMES
 from chartmill.sources.warehouse import Warehouse
 from chartmill.streaming.writers import start_stream
 
-CURRENT_RESULTS = "current_lab_results"
-
 
 def watch_folder(
     folder: str, rules: RuleSet, warehouse: Warehouse, checkpoint: str, every: str, policy: DedupPolicy | None = None
@@ -90,7 +88,8 @@ def ingest_delivery(
     progress = f"last_batch:{stream_id}"
     if batch_id > warehouse.snapshot().properties.get(progress, -1):
         options = {"policy": policy, "order": arrival_order(), "notes": f"stream batch {batch_id}"}
-        ingest_files(files, rules, warehouse, properties={progress: batch_id}, **options)
+        options["also_commit"] = lambda tx: tx.properties.update({progress: batch_id})
+        ingest_files(files, rules, warehouse, **options)
 
 
 def start_lab_upsert(

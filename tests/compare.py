@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -37,6 +38,17 @@ def tuples_of(frame, *columns):
     return [tuple(row.values()) for row in rows_of(frame.select(*(columns or "*")))]
 
 
+def files_of(frame):
+    return {Path(unquote(urlsplit(uri).path)) for uri in frame.inputFiles()}
+
+
+def spoil(frame):
+    """Overwrite the files behind a frame, to show that nothing reads them."""
+    assert files_of(frame)
+    for file in files_of(frame):
+        file.write_bytes(b"spoilt on purpose, so that reading it would fail")
+
+
 def assert_same_rows(actual, expected, columns):
     """The rows agree in the given columns, in any order, up to the last digits of floating-point sums."""
     ours, theirs = (Counter(tuple(row[name] for name in columns) for row in rows) for rows in (actual, expected))

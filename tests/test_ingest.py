@@ -5,7 +5,6 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 from threading import Event
-from urllib.parse import urlsplit
 
 import pytest
 
@@ -20,7 +19,7 @@ from chartmill.plans.sinks import read_wide_table
 from chartmill.rules.ruleset import LOAD_SETTINGS, RULE_SCHEMAS
 from chartmill.sources import schemas
 from chartmill.sources.landing import list_landing_folder, read_landing_folder, read_listed_files, write_landing_folder
-from tests.compare import assert_same_rows, frame_of, rows_of, tuples_of
+from tests.compare import assert_same_rows, frame_of, rows_of, spoil, tuples_of
 from tests.samples import START, discharge, document, lab_report, note
 
 MONDAY = {
@@ -110,8 +109,7 @@ def test_a_load_of_any_size_rebuilds_only_the_wide_rows_of_its_claims(
 def test_a_load_of_new_documents_reads_no_stored_results_and_no_log(spark, rules, warehouse):
     ingest_files(landed(spark, MONDAY | {"mon/4.json": document("D-4", discharge("Zol"))}), rules, warehouse)
     for table in (schemas.LAB_RESULTS, schemas.MEDICATIONS, schemas.WIDE_TABLE, schemas.RUNS, schemas.FILE_OUTCOMES):
-        for file in warehouse.read(table).inputFiles():
-            Path(urlsplit(file).path).write_bytes(b"spoilt on purpose, so that reading it would fail")
+        spoil(warehouse.read(table))
     new = {"5.json": document("D-5", lab_report(("Hb", "5")), discharge("Fevo"))}
     run = ingest_files(landed(spark, new), rules, warehouse)
     assert (run.id, run.files_processed, run.records_flagged) == (2, 1, 2)
@@ -169,7 +167,7 @@ def test_a_stopped_run_shows_nothing_and_its_restart_gives_the_same_tables(spark
     monday = warehouse.snapshot()
     for before_tables in ([schemas.LAB_RESULTS], [schemas.MEDICATIONS, schemas.WIDE_TABLE], [schemas.RUNS]):
         ingest_and_stop(landed(spark, TUESDAY), rules, warehouse, before_tables, loaded_at=START)
-    assert len(list(Path(warehouse.root, schemas.FILE_HASHES, "parts").iterdir())) == 3
+    assert len(list(Path(warehouse.root, schemas.FILE_HASHES, "parts").iterdir())) == 4
     for table in monday.tables:
         assert set(warehouse.read(table).inputFiles()) == set(monday.read(table).inputFiles())
 
