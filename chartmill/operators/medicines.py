@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
+import ahocorasick
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from chartmill.cluster.skew import last_per_key
+from chartmill.cluster.skew import last_per_key, skew_join
 from chartmill.functions.arrays import constant_array
 from chartmill.functions.text import SPACE, match_key, stable_id, strip
 from chartmill.rules import RuleSet
@@ -40,13 +43,44 @@ def map_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
     """Clean the lines and replace ``medicine`` by its generic name. Adds ``match_method``.
 
     The method is ``alias`` for an exact brand, ``contains`` for the first brand in rule order that occurs anywhere
-    in the name, even inside a word, and ``passthrough`` for a name that stays as printed. Each distinct name is
-    resolved once, by looking up those of its substrings that have the length of some brand, so the cost doesn't grow
-    with the number of brands. ``lines`` is read twice.
+    in the name, even inside a word, and ``passthrough`` for a name that stays as printed.
+
+    Brands that are few enough to send to every task are found in the scan itself, so nothing is shuffled and this
+    works on streams. Any more are joined, and ``lines`` is then read several times. Either way the cost of a name
+    doesn't grow with the number of brands, and no task gets all lines of a popular medicine.
     """
-    cleaned, key = clean_medicine_names(lines), F.col("medicine_key")
+    cleaned, brands = clean_medicine_names(lines), rules.few_brands
+    matched = _match_by_join(cleaned, rules) if brands is None else _match_in_scan(cleaned, brands)
+    method = F.when(F.col("_match.is_whole"), "alias").when(~F.col("_match.is_whole"), "contains")
+    generic = F.coalesce("_match.generic", "medication_medicine")
+    return matched.withColumns({"medicine": generic, "match_method": method.otherwise("passthrough")}).drop("_match")
+
+
+def _match_in_scan(cleaned: DataFrame, brands: Mapping[str, str]) -> DataFrame:
+    """An Aho-Corasick automaton reports all brands in one pass over a name. A batch walks each distinct name once."""
+    automaton = ahocorasick.Automaton()
+    for place, (brand, generic) in enumerate(brands.items()):
+        automaton.add_word(brand, (len(brand), place, generic))
+    automaton.make_automaton()
+    match_type = pa.struct({"generic": pa.string(), "is_whole": pa.bool_()})
+
+    def best_match(name: str) -> tuple[str | None, bool | None]:
+        found = automaton.iter(name) if len(automaton) else ()
+        best = min(((size < len(name), place, generic) for _, (size, place, generic) in found), default=None)
+        return (best[2], not best[0]) if best else (None, None)
+
+    def match(keys: pa.Array) -> pa.Array:
+        names = keys.dictionary_encode()
+        return pa.array(map(best_match, names.dictionary.to_pylist()), match_type).take(names.indices)
+
+    return cleaned.withColumn("_match", F.arrow_udf(match, from_arrow_type(match_type))("medicine_key"))
+
+
+def _match_by_join(cleaned: DataFrame, rules: RuleSet) -> DataFrame:
+    """Each distinct name looks up those of its substrings that have the length of some brand."""
+    key = F.col("medicine_key")
     substrings = F.expr("transform(sequence(1, length(medicine_key) - size + 1), at -> substr(medicine_key, at, size))")
-    is_whole = F.col("brand") == key
+    is_whole = (F.col("brand") == key).alias("is_whole")
     matches = (
         cleaned.select(key)
         .distinct()
@@ -55,14 +89,10 @@ def map_medicines(lines: DataFrame, rules: RuleSet) -> DataFrame:
         .select(key, F.explode(F.array_distinct(substrings)).alias("brand"))
         .join(rules.medicine_lookup, "brand")
         .groupBy(key)
-        .agg(
-            F.min_by("generic", F.struct(~is_whole, "ordinal")).alias("_generic"),
-            F.when(F.bool_or(is_whole), "alias").otherwise("contains").alias("_method"),
-        )
+        .agg(F.min_by(F.struct("generic", is_whole), F.struct(~is_whole, "ordinal")).alias("_match"))
     )
-    generic, method = F.coalesce("_generic", "medication_medicine"), F.coalesce("_method", F.lit("passthrough"))
-    mapped = cleaned.join(matches, "medicine_key", "left")
-    return mapped.withColumns({"medicine": generic, "match_method": method}).drop("_generic", "_method")
+    plain_columns = [f"`{name}`" for name, kind in cleaned.dtypes if "<" not in kind]
+    return skew_join(cleaned, matches, ["medicine_key"], plain_columns, "left")
 
 
 def medication_id(position: Column) -> Column:

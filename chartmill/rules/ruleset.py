@@ -9,6 +9,7 @@ from operator import itemgetter
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from chartmill.rules.profiles import SETTING_GROUPS, SourceProfiles
 
 MAX_RULE_ROWS = 200_000
 MAX_BROADCAST_BYTES = 16 * 2**20
+# An automaton over brands takes about 50 bytes a character in every task.
+MAX_BRAND_CHARACTERS = 1_000_000
 FUZZY_THRESHOLD = 0.82
 LOAD_SETTINGS = "load_settings"
 
@@ -146,6 +149,15 @@ class RuleSet:
         values = F.max_by("target_name", "ordinal").alias("generic"), F.min("ordinal").alias("ordinal")
         return self._alias_lookup(self._brands, F.col("brand"), *values)
 
+    @cached_property
+    def few_brands(self) -> dict[str, str] | None:
+        """What :attr:`medicine_lookup` holds, in rule order, unless there are too many aliases or brand characters."""
+        if self._alias_table is None:
+            return None
+        rows = self._alias_table.filter(pc.field("kind") == "medicine").sort_by("ordinal").to_pylist()
+        brands = {key: row["target_name"] for row in rows if (key := rule_key(row["spelling"] or ""))}
+        return brands if sum(map(len, brands)) <= MAX_BRAND_CHARACTERS else None
+
     @cached_property
     def brand_lengths(self) -> list[int]:
         return sorted(length for (length,) in self._brands.select(F.length("brand")).distinct().collect())
@@ -155,11 +167,14 @@ class RuleSet:
         return self._aliases("medicine").withColumn("brand", match_key("spelling")).where("brand != ''")
 
     @cached_property
-    def _few_aliases(self) -> DataFrame | None:
-        """The aliases as a local table, if they are few enough to broadcast."""
+    def _alias_table(self) -> pa.Table | None:
+        """All aliases, if they are few enough to broadcast."""
         first = self.table("term_aliases").limit(MAX_RULE_ROWS + 1).toArrow()
-        is_small = first.num_rows <= MAX_RULE_ROWS and first.nbytes <= MAX_BROADCAST_BYTES
-        return self.spark.createDataFrame(first).coalesce(1) if is_small else None
+        return first if first.num_rows <= MAX_RULE_ROWS and first.nbytes <= MAX_BROADCAST_BYTES else None
+
+    @cached_property
+    def _few_aliases(self) -> DataFrame | None:
+        return None if self._alias_table is None else self.spark.createDataFrame(self._alias_table).coalesce(1)
 
     @cached_property
     def _conversion_rows(self) -> list[dict[str, Any]]:

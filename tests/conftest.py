@@ -46,3 +46,13 @@ def rules(spark, awkward_dir):
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def cluster(spark):
+    """A session that treats small data as if it were large: nothing is broadcast unasked or merged into one task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    return session

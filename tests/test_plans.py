@@ -53,10 +53,11 @@ def test_documents_are_parsed_once_in_the_jvm_without_a_shuffle(plan_of, job):
         (curation.remap_unmapped_results, 1, 0),
         (curation.frequent_unmatched_names, 0, 2),
         (discharge.standardise_dates, 0, 0),
+        (discharge.map_medicines, 1, 0),
         (table_updates.first_result_per_test, 0, 1),
     ],
 )
-def test_rules_cost_no_shuffle_and_only_fuzzy_matching_uses_python(plan_of, job, python_steps, shuffles):
+def test_rules_cost_no_shuffle_and_only_inexact_matching_uses_python(plan_of, job, python_steps, shuffles):
     plan = plan_of(job)
     assert len(re.findall(PYTHON_STEPS, plan)) == python_steps
     assert len(re.findall(SHUFFLES_BY_KEY, plan)) == shuffles
@@ -80,9 +81,8 @@ def test_sketching_names_keeps_the_parallelism_of_the_scan(plan_of):
     assert "Coalesce" not in plan_of(curation.frequent_unmatched_names).partition("FileScan")[0]
 
 
-def test_brands_are_joined_per_distinct_name_and_stay_out_of_the_plan(spark, generated_dir, plan_of):
+def test_brands_stay_out_of_the_plan(spark, generated_dir, plan_of):
     plan = plan_of(discharge.map_medicines)
-    assert not re.search(PYTHON_STEPS, plan)
     brands = RuleSet.from_folder(spark, generated_dir).medicine_lookup.collect()
     assert not any(brand["generic"] in plan for brand in brands)
 

@@ -17,32 +17,17 @@ from chartmill.operators.ranking import with_rank
 from chartmill.operators.summaries import exact_medians, most_common
 from chartmill.reports import audit
 from chartmill.sources import landing
-from tests.compare import frame_of, tuples_of
+from tests.compare import frame_of, largest_share, tuples_of
 from tests.model import jobs as model
 
 ROWS = 90_000
 
 
-@pytest.fixture
-def cluster(spark):
-    """A session that treats small data as if it were large: nothing is broadcast unasked or merged into one task."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "16")
-    return session
-
-
 def lopsided(session):
     """Rows of which a third share the key -1."""
     return session.range(ROWS).withColumn("key", F.when(F.col("id") < ROWS / 3, -1).otherwise(F.col("id")))
 
 
-def largest_share(frame):
-    sizes = [rows for _, rows in tuples_of(frame.groupBy(F.spark_partition_id().alias("task")).count())]
-    return max(sizes) / sum(sizes)
-
-
 def results_of(monkeypatch, module, name):
     """A list that gains the result of each call that the module makes to the function."""
     function, results = getattr(module, name), []
