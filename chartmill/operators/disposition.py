@@ -9,20 +9,21 @@ The work is done on keys alone, never on file contents, and shrinks at each step
 1. Keys that occur once are set aside. A file that would pass even if every earlier file were accepted is accepted.
 2. A file that fails against those accepted files is rejected.
 3. What is still open depends on other open files, as C does on B. Files that are tied together by shared keys are
-   walked in order, and all such components in parallel.
+   walked in order: all such components in parallel, and a large one in parallel slices
+   (:mod:`chartmill.operators.chains`).
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from math import ceil
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, stage
 from chartmill.cluster.skew import with_group_totals
 from chartmill.functions.ordering import tie_broken
+from chartmill.operators.chains import key_names, walk_partitions, walk_slices
 from chartmill.operators.components import connected_components
 from chartmill.operators.fingerprints import (
     BY_CONTENT,
@@ -157,20 +158,24 @@ def _verdicts(clashes: DataFrame, claims_keys: Column, most_uses: int) -> DataFr
 def _settle_chains(verdicts: Written, most_uses: int) -> DataFrame:
     """The ``file_order`` of each open file that is accepted in the end.
 
-    A component with too many keys for one task is cut by file order. Its earliest slice is swept, which rejects
-    whatever shares a popular key with it, and what is still open forms the components of another pass.
+    Finding components takes longer than one task needs for a few keys. A component with too many keys for one task is
+    cut by file order into slices. Whatever a pass over these leaves open forms the components of another.
     """
     accepted = []
-    while verdicts.totals["open_keys"]:
+    while open_keys := verdicts.totals["open_keys"]:
         open_files = verdicts.frame.where("open").select("file_order", "section_count", "free_keys")
-        members = _in_components(open_files)
-        all_fit = members.totals["most_keys"] <= MAX_SWEPT_KEYS
-        cores = open_files.sparkSession.sparkContext.defaultParallelism
-        tasks = max(ceil(verdicts.totals["open_keys"] / MAX_SWEPT_KEYS), cores if all_fit else 1)
-        cut_by = F.when(F.col("component_keys") > MAX_SWEPT_KEYS, F.col("file_order"))
-        accepted.append(stage(_sweep(members.frame.repartitionByRange(tasks, "first_file", cut_by)), "accepted").frame)
-        if all_fit:
+        if open_keys <= MAX_SWEPT_KEYS // 10:
+            accepted.append(stage(walk_partitions(open_files.repartition(1)), "accepted").frame)
+            break
+        members, tasks = _in_components(open_files), ceil(open_keys / MAX_SWEPT_KEYS)
+        if members.totals["most_keys"] <= MAX_SWEPT_KEYS:
+            tasks = max(tasks, open_files.sparkSession.sparkContext.defaultParallelism)
+            whole_components = members.frame.repartitionByRange(tasks, "first_file")
+            accepted.append(stage(walk_partitions(whole_components), "accepted").frame)
             break
+        cut_by = F.when(F.col("component_keys") > MAX_SWEPT_KEYS, F.col("file_order"))
+        cut = members.frame.repartitionByRange(tasks, "first_file", cut_by).withColumn("slice", F.spark_partition_id())
+        accepted.append(stage(walk_slices(stage(cut, "slices").frame, tasks), "accepted").frame)
         undecided = {"known": F.lit(False), "accepted": F.lit(False)}
         clashes = open_files.select("file_order", "section_count", F.inline("free_keys")).withColumns(undecided)
         verdicts = _stage_verdicts(_also_accept(clashes, accepted[-1]), most_uses)
@@ -179,36 +184,13 @@ def _settle_chains(verdicts: Written, most_uses: int) -> DataFrame:
 
 def _in_components(open_files: DataFrame) -> Written:
     """Add the ``first_file`` of each file's component, and the number of ``component_keys`` that its files use."""
-    key_nodes = F.transform("free_keys", lambda free: F.concat_ws(" ", free["rule"], free["key"]))
     nodes = open_files.withColumn("node", F.concat(F.lit("file "), "file_order"))
-    labels = connected_components(nodes.select("node", F.explode(key_nodes).alias("neighbour")))
+    labels = connected_components(nodes.select("node", F.explode(key_names("free_keys")).alias("neighbour")))
     totals = {"first_file": (F.min, F.col("file_order")), "component_keys": (F.sum, F.size("free_keys"))}
     members = with_group_totals(nodes.join(labels, "node"), ["component"], ["file_order"], **totals)
     return stage(members.drop("node", "component"), "components", most_keys=F.max("component_keys"))
 
 
-def _sweep(members: DataFrame) -> DataFrame:
-    """Judge, in order, each task's files of those components whose first file it holds."""
-
-    def accept_in_order(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        component, claimed = None, set()
-        for batch in batches:
-            accepted = []
-            for file in batch.to_pylist():
-                if file["file_order"] == file["first_file"]:
-                    component, claimed = file["first_file"], set()
-                keys = [(free["rule"], free["key"]) for free in file["free_keys"]]
-                wanted = set(keys)
-                blocked = any(rule != BY_SECTION for rule, _ in wanted & claimed)
-                sections_lost = len(keys) - len(wanted - claimed)
-                if file["first_file"] == component and not blocked and sections_lost < file["section_count"]:
-                    accepted.append(file["file_order"])
-                    claimed |= wanted
-            yield pa.record_batch([pa.array(accepted, pa.string())], ["file_order"])
-
-    return members.sortWithinPartitions("first_file", "file_order").mapInArrow(accept_in_order, "file_order string")
-
-
 def _also_accept(clashes: DataFrame, files: DataFrame) -> DataFrame:
     joined = clashes.join(files.withColumn("_settled", F.lit(True)), "file_order", "left")
     return joined.withColumn("accepted", F.coalesce("_settled", "accepted")).drop("_settled")

@@ -51,6 +51,14 @@ def chain(length):
     return numbered((f"id-{(at + 1) // 2}", [f"body-{at // 2}"]) for at in range(length))
 
 
+def tangle(seed, size):
+    """One large component with ties between files that are far apart, all behind a file that may or may not load."""
+    draw = random.Random(seed)
+    bodies = [f"body-{number}" for number in range(size // 2)]
+    lead = [("first", ["lead"]), ("first", bodies)]
+    return numbered([*lead, *((f"id-{draw.randrange(size // 2)}", draw.sample(bodies, 2)) for _ in range(size))])
+
+
 @pytest.mark.parametrize(
     "switches",
     [(True, True, True), (False, True, True), (True, False, True), (True, True, False), (False, False, False)],
@@ -77,17 +85,27 @@ def test_a_chain_of_thousands_is_settled_to_its_end(spark):
 
 
 @pytest.mark.parametrize(
-    ("files", "one_pass"), [(chain(150), False), (crowded_files(seed=3), True)], ids=["one chain", "many crowds"]
+    ("files", "passes"),
+    [(crowded_files(seed=3), [0]), (chain(150), [1]), (chain(3_000), [1]), (tangle(seed=4, size=4_000), range(1, 6))],
+    ids=["many crowds", "a chain of 3 slices", "a chain of 50 slices", "a tangle of over 30 slices"],
 )
-def test_only_a_component_too_large_for_one_task_takes_several_passes(spark, monkeypatch, files, one_pass):
-    sweeps, sweep = [], disposition._sweep
+def test_the_passes_over_a_large_component_do_not_grow_with_its_slices(spark, monkeypatch, files, passes):
+    sliced, walk = [], disposition.walk_slices
     monkeypatch.setattr(disposition, "MAX_SWEPT_KEYS", 120)
-    monkeypatch.setattr(disposition, "_sweep", lambda members: sweeps.append(members) or sweep(members))
+    monkeypatch.setattr(disposition, "walk_slices", lambda cut, slices: sliced.append(slices) or walk(cut, slices))
     assert_same_rows(rows_of(disposition.judge_files(as_documents(spark, files))), judge(files, set()), OUTCOME)
-    assert (len(sweeps) == 1) == one_pass and sweeps[0].rdd.getNumPartitions() > 1
+    assert len(sliced) in passes, sliced
+
+
+def test_many_small_components_are_walked_by_several_tasks(spark, monkeypatch):
+    walked, walk = [], disposition.walk_partitions
+    monkeypatch.setattr(disposition, "MAX_SWEPT_KEYS", 120)
+    monkeypatch.setattr(disposition, "walk_partitions", lambda files: walked.append(files) or walk(files))
+    disposition.judge_files(as_documents(spark, crowded_files(seed=3)))
+    assert [files.rdd.getNumPartitions() > 1 for files in walked] == [True]
 
 
 def test_a_flood_of_copies_needs_no_sequential_work(spark, monkeypatch):
-    monkeypatch.delattr(disposition, "_sweep")
+    monkeypatch.delattr(disposition, "_settle_chains")
     files = numbered(("flood", ["same"]) if at % 3 else (f"id-{at}", [f"body-{at}"]) for at in range(6000))
     assert_same_rows(rows_of(disposition.judge_files(as_documents(spark, files))), judge(files, set()), OUTCOME)
