@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, replace
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from types import UnionType
 from typing import Any, get_args, get_origin, get_type_hints
 
@@ -23,7 +23,8 @@ from chartmill.rules import RuleSet
 from chartmill.session import build_session
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, MEDICATIONS, RUNS
 from chartmill.sources.warehouse import Warehouse
-from chartmill.streaming.loads import ingest_new_files, watch_folder
+from chartmill.streaming.loads import ingest_new_files, watch_folder, watch_manifest
+from chartmill.streaming.notices import RetryPolicy
 
 # The reports on a warehouse, and the tables that each one takes.
 REPORTS = {
@@ -64,10 +65,14 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the files that have landed since the last time, once or at an interval."""
     rules = RuleSet.from_folder(spark, args.rules, args.rules_format)
-    warehouse, policy = Warehouse(spark, args.warehouse), _policy(rules, args)
-    if args.every:
-        watch_folder(args.input, rules, warehouse, scratch_path(spark, "clock"), args.every, policy).awaitTermination()
-    elif run := ingest_new_files(args.input, rules, warehouse, policy):
+    what = args.input, rules, Warehouse(spark, args.warehouse)
+    progress = args.progress or scratch_path(spark, "progress")
+    how = {"policy": _policy(rules, args), "retry": RetryPolicy(args.attempts, timedelta(seconds=args.retry_after))}
+    if args.manifest:
+        watch_manifest(args.manifest, *what, progress, args.every, **how).awaitTermination()
+    elif args.every:
+        watch_folder(*what, progress, args.every, **how).awaitTermination()
+    elif run := ingest_new_files(*what, **how):
         print(json.dumps(asdict(run), default=str))
 
 
@@ -143,8 +148,11 @@ def _parser() -> argparse.ArgumentParser:
             help="the duplicate rules to switch off",
         )
         load.add_argument("--section-fields", nargs="*", help="what besides its body identifies a section")
-    ingest.add_argument("--manifest", help="a Parquet table of relative paths (file_path) to load, without listing")
+        load.add_argument("--manifest", help="a Parquet table of relative paths (file_path) to load, without listing")
     watch.add_argument("--every", help='keep running, with a load every so often, such as "1 minute"')
+    watch.add_argument("--progress", help="where to remember how far the manifest has been read")
+    watch.add_argument("--attempts", type=int, default=RetryPolicy.attempts, help="how often to try an unreadable file")
+    watch.add_argument("--retry-after", type=float, default=0, metavar="SECONDS", help="the least time between tries")
 
     report, run = add("report", _report), add("run", _run)
     report.add_argument("name", choices=_REPORTS_BY_NAME)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,39 +16,68 @@ from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
 from chartmill.plans.ingest import ingest_files
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
-from chartmill.sources.landing import list_landing_folder, read_listed_files
-from chartmill.sources.schemas import CURRENT_RESULTS, FILE_OUTCOMES
+from chartmill.sources.file_store import FileStore
+from chartmill.sources.landing import list_landing_folder
+from chartmill.sources.schemas import CURRENT_RESULTS
 from chartmill.sources.warehouse import Warehouse
-from chartmill.streaming.writers import start_stream
+from chartmill.streaming.feeds import stream_table
+from chartmill.streaming.notices import NOTICE_SCHEMA, NoticeLoader, RetryPolicy
+from chartmill.streaming.writers import start_stream, ticks
+
+
+def watch_manifest(
+    manifest: str,
+    folder: str | FileStore,
+    rules: RuleSet,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str | None = None,
+    policy: DedupPolicy | None = None,
+    retry: RetryPolicy = RetryPolicy(),
+) -> StreamingQuery:
+    """Load the files that a growing Parquet table announces by ``file_path`` and, if it has them, ``landed_at``.
+
+    A tick reads the manifest's new files and the paths in them, and never lists the landing folder.
+    """
+    notices = stream_table(warehouse.spark, manifest, NOTICE_SCHEMA)
+    return NoticeLoader(folder, rules, warehouse, retry, policy).start(notices, checkpoint, every)
 
 
 def watch_folder(
-    folder: str, rules: RuleSet, warehouse: Warehouse, checkpoint: str, every: str, policy: DedupPolicy | None = None
+    folder: str | FileStore,
+    rules: RuleSet,
+    warehouse: Warehouse,
+    checkpoint: str,
+    every: str,
+    policy: DedupPolicy | None = None,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> StreamingQuery:
     """Run :func:`ingest_new_files` at an interval such as ``"1 minute"``, until the query is stopped.
 
     Spark's file stream can't serve here: it passes over empty files, old ones and names that start with ``_`` or
-    ``.``, and lists the whole tree in one process. The stream is therefore only the clock.
+    ``.``, and lists the whole tree in one process. The stream is therefore only the clock. Every tick lists the
+    folder, so prefer :func:`watch_manifest` where arrivals are announced.
     """
-    ticks = warehouse.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-    return start_stream(ticks, lambda *_: ingest_new_files(folder, rules, warehouse, policy), checkpoint, every)
+    load = partial(ingest_new_files, folder, rules, warehouse, policy, retry)
+    return start_stream(ticks(warehouse.spark), lambda *_: load(), checkpoint, every)
 
 
 def ingest_new_files(
-    folder: str, rules: RuleSet, warehouse: Warehouse, policy: DedupPolicy | None = None
+    folder: str | FileStore,
+    rules: RuleSet,
+    warehouse: Warehouse,
+    policy: DedupPolicy | None = None,
+    retry: RetryPolicy = RetryPolicy(),
 ) -> Run | None:
     """Load, in the order in which they landed, the files that have no outcome yet. With none, no run is logged.
 
     Outcomes are committed with the rows, so each file is judged once wherever a load stops, and none is too old.
-    A file that has been modified since it was judged, say because it was caught half-written, counts as new.
+    A file that has been modified since it was judged, say because it was caught half-written, counts as new. One
+    that can't be read gets no outcome before its last attempt, and later calls try it again.
     """
-    identity = ["file_path", "landed_at"]
     with scratch_scope(warehouse.spark):
-        judged = warehouse.read(FILE_OUTCOMES).select(*identity)
-        listing = list_landing_folder(warehouse.spark, folder, lambda files: files.join(judged, identity, "left_anti"))
-        if not listing.count:
-            return None
-        return ingest_files(read_listed_files(listing, folder), rules, warehouse, policy=policy, order=arrival_order())
+        listing = list_landing_folder(warehouse.spark, folder)
+        return NoticeLoader(folder, rules, warehouse, retry, policy).load(listing.frame)
 
 
 def start_ingest(

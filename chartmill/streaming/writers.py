@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.sources.warehouse import Warehouse
 
 
+def ticks(spark: SparkSession) -> DataFrame:
+    """A stream with one row at every trigger, for work that must go on whether or not any data has come."""
+    return spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+
+
 def start_stream(
     stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
