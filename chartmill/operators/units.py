@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chartmill.functions.text import match_key, non_empty, strip
@@ -42,9 +42,7 @@ def convert_units(lines: DataFrame, rules: RuleSet) -> DataFrame:
     match key, which keeps ``mU/L`` apart from ``MU/L``. Rules are never inverted or chained.
     """
     value, source, target = F.col("result_value"), F.col("source_unit"), F.col("target_unit")
-    exact, loose = rules.exact_factor_lookup, rules.loose_factor_lookup
-    differs = source != target
-    factor = F.when(differs, F.coalesce("exact_factor", "loose_factor"))
+    differs, factor = source != target, F.col("_factor")
     conversion = (
         F.when(value.isNull(), "no_value")
         .when(factor.isNotNull(), "converted")
@@ -53,8 +51,7 @@ def convert_units(lines: DataFrame, rules: RuleSet) -> DataFrame:
     )
     return (
         lines.withColumn("target_unit", F.coalesce("canonical_unit", source))
-        .join(exact, [source == F.col("exact_from"), target == F.col("exact_to")], "left")
-        .join(loose, [F.when(differs, match_key(source)) == F.col("loose_from"), target == F.col("loose_to")], "left")
+        .transform(_with_factor, rules, target)
         .withColumns(
             {
                 "conversion": conversion,
@@ -62,5 +59,23 @@ def convert_units(lines: DataFrame, rules: RuleSet) -> DataFrame:
                 "unit_canonical": F.when(F.isnotnull(value * factor), target).otherwise(F.coalesce(source, target)),
             }
         )
+        .drop("_factor")
+    )
+
+
+def with_unit_fit(lines: DataFrame, rules: RuleSet, target: str) -> DataFrame:
+    """Add ``fits``: whether ``source_unit`` is the unit in ``target`` or converts to it. Null if either is missing."""
+    fits = (F.col("source_unit") == F.col(target)) | F.isnotnull("_factor")
+    return _with_factor(lines, rules, F.col(target)).withColumn("fits", fits).drop("_factor")
+
+
+def _with_factor(lines: DataFrame, rules: RuleSet, target: Column) -> DataFrame:
+    """Add ``_factor`` where ``source_unit`` differs from the target and a rule converts it."""
+    source, exact, loose = F.col("source_unit"), rules.exact_factor_lookup, rules.loose_factor_lookup
+    differs = source != target
+    return (
+        lines.join(exact, [source == F.col("exact_from"), target == F.col("exact_to")], "left")
+        .join(loose, [F.when(differs, match_key(source)) == F.col("loose_from"), target == F.col("loose_to")], "left")
+        .withColumn("_factor", F.when(differs, F.coalesce("exact_factor", "loose_factor")))
         .drop(*exact.columns, *loose.columns)
     )

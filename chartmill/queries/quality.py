@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chartmill.cluster.scratch import stage
 from chartmill.operators.labs import standardise_lab_lines
+from chartmill.operators.slips import find_slipped_results
 from chartmill.queries.inputs import read_spread, read_tables
 from chartmill.reports import quality, results
 from chartmill.rules import RuleSet
@@ -117,3 +119,42 @@ def result_value_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The observed spread of each test beside its configured range."""
     labs, rules = read_table(spark, data_dir, "stored_labs"), RuleSet.from_folder(spark, data_dir)
     return results.result_value_percentiles(labs, rules)
+
+
+def detect_slipped_results(spark: SparkSession, data_dir: str, min_misfits: int = 2) -> DataFrame:
+    """Write, for review, the stretches of stored results whose units belong to the test on the next line."""
+    labs, rules = read_table(spark, data_dir, "stored_labs"), RuleSet.from_folder(spark, data_dir)
+    return stage(find_slipped_results(labs, rules, min_misfits), "slipped-results").frame
+
+
+DETECT_SLIPPED_RESULTS_SQL = r"""
+WITH known AS (
+    SELECT spelling, arg_max(target_name, ordinal) AS alias FROM term_aliases WHERE kind = 'unit' GROUP BY spelling
+), convertible AS (
+    SELECT DISTINCT trim(regexp_replace(lower(from_unit), '[^a-z0-9]+', ' ', 'g')) AS from_key, to_unit
+    FROM unit_conversions
+), lines AS (
+    SELECT labs.*, nullif(coalesce(alias, stripped), '') AS unit, nullif(canonical_unit, '') AS target,
+           trim(regexp_replace(lower(unit), '[^a-z0-9]+', ' ', 'g')) AS unit_key, row_number() OVER file AS line,
+           lead(target) OVER file AS next_target, lead(test_name_canonical) OVER file AS likely_test
+    FROM (
+        SELECT *, nullif(regexp_replace(unit_original, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'), '') AS stripped
+        FROM stored_labs
+    ) AS labs
+    LEFT JOIN known ON spelling = lower(stripped)
+    LEFT JOIN test_catalogue ON test_name = test_name_canonical
+    WINDOW file AS (PARTITION BY file_gcs_path ORDER BY source_order, id)
+), fitting AS (
+    SELECT lines.*, coalesce(unit != target AND own.to_unit IS NULL, false) AS misfit,
+           line - row_number() OVER (PARTITION BY file_gcs_path ORDER BY line) AS island
+    FROM lines
+    LEFT JOIN convertible AS own ON own.from_key = unit_key AND own.to_unit = target
+    LEFT JOIN convertible AS onward ON onward.from_key = unit_key AND onward.to_unit = next_target
+    WHERE unit = next_target OR onward.to_unit IS NOT NULL
+)
+SELECT id, document_id, file_gcs_path, test_name_canonical, result_text, unit_original, test_analytics, misfit,
+       likely_test, arg_min(id, line) OVER stretch AS first_id, count(*) OVER stretch AS stretch_rows
+FROM fitting
+WINDOW stretch AS (PARTITION BY file_gcs_path, island)
+QUALIFY count_if(misfit) OVER stretch >= 2
+"""
