@@ -17,23 +17,26 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import Written, scratch_path, scratch_scope
-from chartmill.cluster.skew import skew_join
+from chartmill.cluster.skew import skew_join, unused_name, with_group_totals
 from chartmill.llm import stripes
 from chartmill.llm.corpus import materialise, whole_text
 from chartmill.llm.stripes import PrefixGuide, Words
+from chartmill.operators.ranking import with_rank
 
 UNKNOWN_LANGUAGE = "und"
 # A cell has 64 bits, so the filter takes at most 32 MB.
 MAX_FILTER_CELLS = 1 << 22
 PHRASES_PER_CELL = 4
 OCCURRENCES_PER_SEGMENT = 20_000
-MAX_SEGMENTS = 4096
-MAX_HOT_PREFIXES = 20_000
-RANKING_SLICES = 512
+MAX_HOT_PREFIXES = 200_000
+# A task holds one shard at a time, with at most one entry per occurrence.
+OCCURRENCES_PER_SHARD = 1_500_000
+MAX_MERGE_TASKS = 100_000
+_BYTES_PER_WORD = 6
 
 
 def mine_collocations(
@@ -61,7 +64,8 @@ def mine_collocations(
     texts = docs.select(language.alias("lang"), whole_text().alias("text"))
     result_path = scratch_path(spark, "collocations")
     with scratch_scope(spark):
-        levels = [_merged_stripes(texts, PrefixGuide.for_empty_prefix(MAX_SEGMENTS), min_count)]
+        shards = _enough_shards(spark, (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / _BYTES_PER_WORD)
+        levels = [_merged_stripes(texts, PrefixGuide.for_empty_prefix(shards), min_count)]
         while len(levels) < max_words and levels[-1].totals["phrases"]:
             levels.append(_merged_stripes(texts, _guide(levels[-1], len(levels)), min_count))
         summaries = reduce(DataFrame.union, (level.frame for level in levels))
@@ -77,23 +81,25 @@ def mine_collocations(
 def top_collocations(collocations: DataFrame, per_language: int) -> DataFrame:
     """Each language's first rows by falling score and count and then by phrase, with their ``rank`` from 1.
 
-    Slices of a language are ranked first, so only the best of each meet in one task.
+    All rows are numbered by one distributed sort, so no task has to hold a language.
     """
+    first = unused_name("first", collocations)
+    ranked = with_rank(collocations, "rank", "lang", F.desc("score"), F.desc("count"), "phrase")
+    ranked = with_group_totals(ranked, ["lang"], ["rank"], **{first: (F.min, F.col("rank"))})
+    return ranked.withColumn("rank", F.col("rank") - F.col(first) + 1).where(F.col("rank") <= per_language).drop(first)
 
-    def best(rows: DataFrame, *group) -> DataFrame:
-        order = Window.partitionBy(*group).orderBy(F.desc("score"), F.desc("count"), "phrase")
-        return rows.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_language)
 
-    finalists = best(collocations, "lang", F.pmod(F.xxhash64("phrase"), F.lit(RANKING_SLICES)))
-    return best(finalists, "lang").withColumn("rank", F.col("rank").cast("long"))
+def _enough_shards(spark: SparkSession, occurrences: float) -> int:
+    return max(math.ceil(occurrences / OCCURRENCES_PER_SHARD), spark.sparkContext.defaultParallelism)
 
 
 def _merged_stripes(texts: DataFrame, guide: PrefixGuide, min_count: int) -> Written:
-    key = ("lang", "prefix", "segment")
-    counted = texts.mapInArrow(partial(stripes.count_stripes, guide), stripes.STRIPES)
-    gathered = counted.repartition(*key).sortWithinPartitions(F.xxhash64(*key), *key)
+    packets = texts.mapInArrow(partial(stripes.count_stripes, guide), stripes.PACKETS)
+    gathered = packets.repartitionById(min(guide.shards, MAX_MERGE_TASKS), "shard").sortWithinPartitions("shard")
     merged = gathered.mapInArrow(partial(stripes.merge_stripes, min_count), stripes.SUMMARIES)
-    return materialise(merged, "stripes", phrases=F.sum(F.size("extensions")), highest_count=F.max("strongest"))
+    occurrences = F.aggregate(F.map_values("extensions"), F.lit(0).cast("long"), lambda total, count: total + count)
+    totals = {"phrases": F.sum(F.size("extensions")), "occurrences": F.sum(occurrences)}
+    return materialise(merged, "stripes", highest_count=F.max("strongest"), **totals)
 
 
 def _extensions(summaries: DataFrame) -> DataFrame:
@@ -110,12 +116,12 @@ def _guide(shorter: Written, length: int) -> PrefixGuide:
     cells = np.zeros(size, np.uint64)
     cells[filled["cell"].to_numpy()] = filled["mask"].to_numpy().view(np.uint64)
 
-    hot = []
+    hot, shards = [], _enough_shards(phrases.sparkSession, shorter.totals["occurrences"])
     if shorter.totals["highest_count"] > OCCURRENCES_PER_SEGMENT:
-        segments = F.least(F.ceil(F.col("count") / OCCURRENCES_PER_SEGMENT), F.lit(MAX_SEGMENTS))
+        segments = F.least(F.ceil(F.col("count") / OCCURRENCES_PER_SEGMENT), F.lit(shards))
         hottest = hashed.where(segments > 1).orderBy(F.desc("count"), "hash").limit(MAX_HOT_PREFIXES)
         hot = sorted((signed % 2**64, count) for signed, count in hottest.select("hash", segments).collect())
-    return PrefixGuide(length, cells, *np.array(hot, np.uint64).reshape(-1, 2).T.copy())
+    return PrefixGuide(length, shards, cells, *np.array(hot, np.uint64).reshape(-1, 2).T.copy())
 
 
 def _hash_phrases(length: int, size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -150,7 +156,7 @@ def _with_weakest_cut(phrases: DataFrame, prefixes: DataFrame) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("side", "total"))).alias("totals"))
     )
 
-    def scored(left_words):
+    def scored(left_words: Column) -> Column:
         words, left, right = (F.col("totals")[side] for side in (F.lit(0), left_words, left_words - cuts - 1))
         joint = F.col("count").cast("decimal(19, 0)") * words * 1000
         score = F.call_function("div", joint, left.cast("decimal(19, 0)") * right)

@@ -2,7 +2,10 @@
 
 This is the part that runs inside tasks. One task turns a few megabytes of text into stripes, and another adds up,
 element by element, all stripes of the prefixes that it owns. Words and prefixes travel as text, so counts are exact.
-Hashes only decide which prefixes are worth a stripe and how a long stripe is cut into segments.
+Hashes only decide which prefixes are worth a stripe, which shard owns it, and how a long one is cut into segments.
+
+Most stripes are short, and as rows of their own would be mostly overhead. So all those that go to one shard travel
+as one packet, with their prefixes joined by line breaks and their words by spaces.
 """
 
 from __future__ import annotations
@@ -16,14 +19,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from chartmill.llm.batches import GOLDEN, bounds_of, find_sorted, flat_bytes, hash_words, mix, run_bounds, small_batches
+from chartmill.llm.batches import (
+    GOLDEN,
+    bounds_of,
+    find_sorted,
+    flat_bytes,
+    hash_range,
+    hash_words,
+    mix,
+    run_bounds,
+    slices,
+    small_batches,
+)
 
-STRIPES = "lang string, prefix string, segment int, stripe map<string, long>"
+PACKETS = (
+    "shard int, lang string, prefixes string, is_cut array<boolean>, sizes array<int>, words string, counts array<int>"
+)
 SUMMARIES = "lang string, prefix string, total long, strongest long, extensions map<string, long>"
 # The key of a stripe that counts the ends of pieces and the words that can't make a frequent phrase.
 REST = ""
-# The segment of a stripe that isn't cut.
-WHOLE = 0
 FILTER_PROBES = 4
 CHUNK_BYTES = 6 << 20
 ENTRIES_PER_MERGE = 500_000
@@ -34,7 +48,8 @@ _FOLDED = bytes.maketrans(
     f"{string.ascii_uppercase}\t{_PIECE_ENDS}".encode(),
     f"{string.ascii_lowercase} ".encode() + b"\n" * len(_PIECE_ENDS),
 )
-_KEY = ["lang", "prefix", "segment"]
+_LOW_HALF = 0xFFFFFFFF
+_KEY = ["shard", "lang", "prefix"]
 
 
 @dataclass(frozen=True)
@@ -96,29 +111,30 @@ class PrefixGuide:
     """What every task knows about the frequent prefixes of one ``length``, in a bounded space.
 
     ``cells`` is a Bloom filter that passes all of them. The hot ones, sorted by hash, have their own number of
-    segments, and all others have ``usual_segments``.
+    segments, and all others have ``usual_segments``. Each segment belongs to one of the ``shards``.
     """
 
     length: int
+    shards: int
     cells: np.ndarray
     hot_hashes: np.ndarray
     hot_segments: np.ndarray
     usual_segments: int = 1
 
     @classmethod
-    def for_empty_prefix(cls, segments: int) -> PrefixGuide:
-        return cls(0, ~np.zeros(1, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), segments)
+    def for_empty_prefix(cls, shards: int) -> PrefixGuide:
+        return cls(0, shards, ~np.zeros(1, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.uint64), shards)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         cells, masks = filter_bits(hashes, len(self.cells))
         return (self.cells.take(cells) & masks) == masks
 
-    def segments(self, prefix_hashes: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
-        """The segment in which each prefix counts each word: from 1 up if its stripe is cut, else ``WHOLE``."""
-        counts = np.full(len(prefix_hashes), self.usual_segments, np.uint64)
+    def deal(self, prefix_hashes: np.ndarray, word_hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The shard in which each prefix counts each word, and whether other shards have more of its stripe."""
+        segments = np.full(len(prefix_hashes), self.usual_segments, np.uint64)
         hot, places = find_sorted(self.hot_hashes, prefix_hashes)
-        counts[hot] = self.hot_segments[places]
-        return np.where(counts > 1, ((word_hashes >> 32) * counts >> 32) + 1, WHOLE).astype(np.int32)
+        segments[hot] = self.hot_segments[places]
+        return (hash_range(prefix_hashes, self.shards) + hash_range(word_hashes, segments)) % self.shards, segments > 1
 
 
 def filter_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +142,11 @@ def filter_bits(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     masks = np.zeros(len(hashes), np.uint64)
     for probe in range(FILTER_PROBES):
         masks |= np.uint64(1) << (hashes >> 6 * probe & 63)
-    return ((hashes >> 32) * np.uint64(size) >> 32).view(np.int64), masks
+    return hash_range(hashes, size), masks
 
 
 def count_stripes(guide: PrefixGuide, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The ``STRIPES`` of each chunk of rows with ``lang`` and ``text``, for the prefixes that the guide passes.
+    """The ``PACKETS`` of each chunk of rows with ``lang`` and ``text``, for the prefixes that the guide passes.
 
     A phrase is no more frequent than what is left of it without its first word, so a next word is counted under its
     own name only if the guide passes that rest too.
@@ -144,47 +160,72 @@ def count_stripes(guide: PrefixGuide, batches: Iterable[pa.RecordBatch]) -> Iter
             continue
         is_named = (words.room[places] > guide.length) & passed.take(places + 1, mode="clip")
         nexts = np.where(is_named, words.numbers.take(places + guide.length, mode="clip"), len(words.vocabulary) - 1)
-        segments = guide.segments(hashes[places], words.vocabulary_hashes.take(nexts))
-        languages = words.language_numbers[places]
+        shards, is_cut = guide.deal(hashes[places], words.vocabulary_hashes.take(nexts))
+        packets = _paired(shards, words.language_numbers[places])
 
-        owners = languages
-        for column in (*(words.numbers[places + step] for step in range(guide.length)), segments):
-            owners = pa.array(_paired(owners, column)).dictionary_encode().indices.to_numpy()
+        owners, examples = _groups(packets, *(words.numbers[places + step] for step in range(guide.length)))
+        by_packet = np.argsort(packets[examples])
+        owners, examples = np.argsort(by_packet)[owners], examples[by_packet]
         entries, counts = np.unique(_paired(owners, nexts), return_counts=True)
-        examples = np.empty(owners.max() + 1, np.int64)
-        examples[owners] = np.arange(len(owners))
-        prefixes = words.phrases(places[examples], guide.length)
-        keys = [words.languages.take(languages[examples]), prefixes, segments[examples]]
-        yield pa.record_batch([*keys, _as_stripes(entries, counts, words.vocabulary)], [*_KEY, "stripe"])
+        stripe_bounds, bounds = run_bounds(entries >> 32), run_bounds(packets[examples])
+        firsts, entry_bounds, lists = examples[bounds[:-1]], stripe_bounds[bounds], pa.ListArray.from_arrays
+        yield pa.record_batch(
+            {
+                "shard": shards[firsts].astype(np.int32),
+                "lang": words.languages.take(words.language_numbers[places[firsts]]),
+                "prefixes": pc.binary_join(lists(bounds, words.phrases(places[examples], guide.length)), "\n"),
+                "is_cut": lists(bounds, is_cut[examples]),
+                "sizes": lists(bounds, np.diff(stripe_bounds).astype(np.int32)),
+                "words": pc.binary_join(lists(entry_bounds, words.vocabulary.take(entries & _LOW_HALF)), " "),
+                "counts": lists(entry_bounds, counts.astype(np.int32)),
+            }
+        )
 
 
 def merge_stripes(min_count: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row of ``SUMMARIES`` for each segment of ``STRIPES`` that arrive with equal keys next to each other.
+    """One row of ``SUMMARIES`` for each prefix in each shard of ``PACKETS`` that arrive shard by shard.
 
     ``total`` is the sum of the merged counts, ``strongest`` the largest count of a word, and ``extensions`` are the
-    words counted at least ``min_count`` times. A whole stripe with a smaller total is left out.
+    words counted at least ``min_count`` times. An uncut stripe with a smaller total is left out.
     """
     held, unmerged = [], 0
     for batch in batches:
-        held.append(batch)
-        unmerged += len(_entries(batch["stripe"])[2])
-        if unmerged >= ENTRIES_PER_MERGE:
-            merged = _add_elementwise(pa.concat_batches(held))
-            yield _summarise(merged[:-1], min_count)
-            held, unmerged = [merged[-1:].cast(batch.schema)], 0
+        sizes = pc.list_value_length(batch["counts"]).to_numpy()
+        for part in slices(sizes, ENTRIES_PER_MERGE):
+            held.append(_unpack(batch[part]))
+            unmerged += sizes[part].sum()
+            if unmerged >= ENTRIES_PER_MERGE:
+                merged = _add_elementwise(pa.concat_batches(held))
+                complete = run_bounds(merged["shard"].to_numpy())[-2]
+                yield _summarise(merged[:complete], min_count)
+                held, unmerged = [merged[complete:]], 0
     if held:
         yield _summarise(_add_elementwise(pa.concat_batches(held)), min_count)
 
 
-def _add_elementwise(batch: pa.RecordBatch) -> pa.RecordBatch:
-    groups = run_bounds(*(batch[name].dictionary_encode().indices.to_numpy() for name in _KEY))
-    bounds, words, counts = _entries(batch["stripe"])
+def _unpack(packets: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per stripe, with its key, ``is_cut`` and the map itself."""
+    words, counts = pc.split_pattern(packets["words"], " ").flatten(), packets["counts"].flatten().cast(pa.int64())
+    bounds = bounds_of(packets["sizes"].flatten().to_numpy())
+    return (
+        packets.select(["shard", "lang"])
+        .take(pc.list_parent_indices(packets["sizes"]))
+        .append_column("prefix", pc.split_pattern(packets["prefixes"], "\n").flatten())
+        .append_column("is_cut", packets["is_cut"].flatten())
+        .append_column("stripe", pa.MapArray.from_arrays(bounds, words, counts))
+    )
+
+
+def _add_elementwise(stripes: pa.RecordBatch) -> pa.RecordBatch:
+    owners, examples = _groups(*(stripes[name].dictionary_encode().indices.to_numpy() for name in _KEY))
+    bounds, words, counts = _entries(stripes["stripe"])
     words = words.dictionary_encode()
-    entries = _paired(np.repeat(np.arange(len(groups) - 1), np.diff(bounds[groups])), words.indices.to_numpy())
+    entries = _paired(np.repeat(owners, np.diff(bounds)), words.indices.to_numpy())
     order = np.argsort(entries)
     firsts = run_bounds(entries[order])[:-1]
-    stripes = _as_stripes(entries[order[firsts]], np.add.reduceat(counts[order], firsts), words.dictionary)
-    return batch.select(_KEY).take(groups[:-1]).append_column("stripe", stripes)
+    distinct, sums = entries[order[firsts]], np.add.reduceat(counts[order], firsts)
+    merged = pa.MapArray.from_arrays(run_bounds(distinct >> 32), words.dictionary.take(distinct & _LOW_HALF), sums)
+    return stripes.drop_columns("stripe").take(examples).append_column("stripe", merged)
 
 
 def _summarise(merged: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
@@ -199,16 +240,21 @@ def _summarise(merged: pa.RecordBatch, min_count: int) -> pa.RecordBatch:
         "strongest": np.maximum.reduceat(of_words, bounds[:-1]),
         "extensions": pa.MapArray.from_arrays(frequent_bounds, words.take(frequent), counts[frequent]),
     }
-    return pa.record_batch(summaries).filter((totals >= min_count) | (merged["segment"].to_numpy() != WHOLE))
+    return pa.record_batch(summaries).filter(pc.or_(totals >= min_count, merged["is_cut"]))
 
 
 def _paired(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high.astype(np.int64) << 32 | low
 
 
-def _as_stripes(entries: np.ndarray, counts: np.ndarray, vocabulary: pa.Array) -> pa.MapArray:
-    """One map for each owner in sorted pairs of an owner and a word's number."""
-    return pa.MapArray.from_arrays(run_bounds(entries >> 32), vocabulary.take(entries & 0xFFFFFFFF), counts)
+def _groups(first: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct rows of some columns in the order in which they come. Also returns one row of each."""
+    numbers = pa.array(first).dictionary_encode().indices.to_numpy()
+    for column in others:
+        numbers = pa.array(_paired(numbers, column)).dictionary_encode().indices.to_numpy()
+    examples = np.empty(numbers.max() + 1, np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return numbers, examples
 
 
 def _entries(stripes: pa.MapArray) -> tuple[np.ndarray, pa.Array, np.ndarray]:

@@ -34,7 +34,10 @@ def test_a_full_filter_and_stripes_in_segments_change_no_result(spark, monkeypat
     monkeypatch.setattr(collocations, "MAX_FILTER_CELLS", 2)
     monkeypatch.setattr(collocations, "OCCURRENCES_PER_SEGMENT", 10)
     monkeypatch.setattr(collocations, "MAX_HOT_PREFIXES", 20)
+    monkeypatch.setattr(collocations, "OCCURRENCES_PER_SHARD", 300)
+    monkeypatch.setattr(collocations, "MAX_MERGE_TASKS", 3)
     monkeypatch.setattr(stripes, "CHUNK_BYTES", 2_000)
+    monkeypatch.setattr(stripes, "ENTRIES_PER_MERGE", 40)
     rows = numbered(prose(seed, 300, vocabulary=12) for seed in range(40))
     assert assert_matches_brute_force(spark, rows, 5, 4, 40)
 
@@ -45,9 +48,9 @@ def test_a_hot_prefix_is_spread_and_its_segments_add_up(monkeypatch):
     texts = [f"hot w{number % 500}. hot" for number in range(2_000)] + ["hot w7"]
     batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
     hot = stripes.Words.of(batch).hashes(1)[:1]
-    guide = stripes.PrefixGuide(1, ~np.zeros(1, np.uint64), hot, np.array([8], np.uint64))
+    guide = stripes.PrefixGuide(1, 20, ~np.zeros(1, np.uint64), hot, np.array([8], np.uint64))
     counted = pa.Table.from_batches(stripes.count_stripes(guide, [batch]))
-    shuffled = counted.sort_by([("prefix", "ascending"), ("segment", "ascending")]).to_batches(7)
+    shuffled = counted.sort_by("shard").to_batches(7)
     merged = pa.Table.from_batches(stripes.merge_stripes(4, shuffled)).to_pylist()
     segments = [row for row in merged if row["prefix"] == "hot"]
     assert len(segments) == 8 and max(len(row["extensions"]) for row in segments) < 100
