@@ -1,8 +1,7 @@
-"""A forgiving reader of HTML that gives the tree of a page's blocks, with what tells content from furniture."""
+"""A forgiving reader of HTML that gives the tree of a page's blocks. It notes what each is and judges none."""
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter
 from collections.abc import Iterable
@@ -11,23 +10,24 @@ from itertools import groupby
 
 import numpy as np
 
-# What a node is, by its tag, role and class names.
-TEXT, PARAGRAPH, HEADING, ITEM, BOX, NAMED_CONTENT, MAIN, ARTICLE, FURNITURE = KINDS = range(9)
-# Where a node is: on a page without landmarks, in or beside the page's best landmark, or in furniture.
-UNMARKED, IN_NAMED, BESIDE_NAMED, IN_LANDMARK, BESIDE_LANDMARK, IN_FURNITURE = REGIONS = range(6)
-MEASURES = ("share_of_page", "link_density", "length", "ends_sentence", "legal_notice")
-
-_KIND_OF_TAG = {
-    **dict.fromkeys(("p", "pre", "blockquote", "figcaption", "caption"), PARAGRAPH),
-    **dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), HEADING),
-    **dict.fromkeys(("li", "dt", "dd", "td", "th"), ITEM),
-    **dict.fromkeys(("div", "section", "ul", "ol", "dl", "table", "tr", "figure", "center", "address"), BOX),
-    **dict.fromkeys(("details", "summary", "fieldset", "hgroup"), BOX),
-    **dict.fromkeys(("nav", "menu", "header", "footer", "aside", "form", "dialog"), FURNITURE),
-    "main": MAIN,
-    "article": ARTICLE,
+# The tags that start a block, by the kind of node that they make.
+_BLOCK_TAGS = {
+    "paragraph": "p pre blockquote figcaption caption",
+    "title": "h1",
+    "heading": "h2 h3 h4 h5 h6",
+    "item": "li dt dd td th",
+    "list": "ul ol dl table tr",
+    "box": "div figure center address details summary fieldset hgroup",
+    "section": "section",
+    "main": "main",
+    "article": "article",
+    "header": "header",
+    "furniture": "nav menu footer aside dialog",
+    "form": "form",
 }
-_INLINE_FURNITURE = frozenset("audio button canvas label object select svg video".split())
+KINDS = (*_BLOCK_TAGS, "inner_article", "inline", "control", "hidden", "text")
+_KIND_OF_TAG = {tag: kind for kind, tags in _BLOCK_TAGS.items() for tag in tags.split()}
+_CONTROL_TAGS = frozenset("audio button canvas label object select svg video".split())
 _IGNORED_TAGS = frozenset("area base body col embed head html img input link meta source track wbr".split())
 _NEVER_SHOWN = ("iframe", "noscript", "script", "style", "template", "textarea", "title")
 _CLOSED_BY_SIBLING = {
@@ -38,15 +38,34 @@ _CLOSED_BY_SIBLING = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words that authors commonly use in classes, ids and roles for page furniture, and for content.
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising alert alertdialog aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer "
-    "login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo "
-    "recommended related replies reply search share sharing side sidebar signup social sponsor sponsored subscribe "
-    "toolbar topbar widget".split()
-)
-_CONTENT_NAMES = frozenset("article articlebody content entry main post story".split())
+
+# Words that authors commonly use in classes, ids and roles, by what they name.
+NAME_WORDS = {
+    "advert": "ad ads advert adverts advertisement advertising promo sponsor sponsored",
+    "navigation": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar",
+    "header": "banner header masthead topbar",
+    "footer": "contentinfo copyright disclaimer foot footer",
+    "notice": "alert alertdialog consent cookie cookies dialog modal notice popup",
+    "sidebar": "aside complementary side sidebar widget",
+    "sharing": "share sharing social",
+    "related": "recommended related",
+    "form": "login newsletter search signup subscribe",
+    "comments": "comment comments replies reply",
+    "content": "article articlebody content entry main post story",
+}
+# Words that say where or in what shape something is, and leave its meaning alone.
+LAYOUT_WORDS = (
+    "area articles bar block body bottom box buttons column container form inner item left links list page panel "
+    "posts primary right section site slot text thread top unit wrap wrapper"
+).split()
+# First words with which a name tells what an element has or is about, and not what it is.
+QUALIFIERS = "category has is no tag topic with without".split()
+# What a node's names can say. Each is one bit of its entry in ``Page.names``.
+NAME_SIGNS = (*(f"named_{group}" for group in NAME_WORDS), "word_in_class", "word_in_id", "qualified_word")
+_SIGN = {sign: 1 << bit for bit, sign in enumerate(NAME_SIGNS)}
+_SIGN_OF_WORD = dict.fromkeys(LAYOUT_WORDS, 0) | {
+    word: _SIGN[f"named_{group}"] for group, words in NAME_WORDS.items() for word in words.split()
+}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>?|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?""", re.DOTALL
@@ -55,29 +74,23 @@ _END_OF = {tag: re.compile(rf"</{tag}\b[^>]*>?|\Z", re.IGNORECASE) for tag in _N
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_LEGAL = re.compile("©|all rights reserved|privacy policy|uses? cookies", re.IGNORECASE)
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 class Page:
     """The nodes of a page, parents first. Text nodes are its leaves; those with one block number read as one block.
 
-    Inline elements make no node unless they are furniture. Missing end tags are implied and stray ones ignored.
+    An inline element makes a node only if it is hidden, is a control, or opens its block under a telling name.
+    Missing end tags are implied and stray ones ignored.
     """
 
     def __init__(self, html: str):
-        self.parents, self.depths, self.kinds = [-1], [0], [BOX]
+        self.parents, self.depths, self.kinds, self.names, self.link_chars = [-1], [0], ["box"], [0], [0]
         self.leaves: list[tuple[int, int, str]] = []
-        self._chars, self._link_chars, self._titles = [0], [0], []
         self._open, self._open_tags = [("", 0)], Counter()
         self._pending: list[str] = []
-        self._pending_links, self._in_link, self._block = 0, False, 0
+        self._pending_links, self._in_link, self._block, self._block_has_text = 0, False, 0, False
         self._read(html)
-        for node in range(len(self.parents) - 1, 0, -1):
-            self._chars[self.parents[node]] += self._chars[node]
-            self._link_chars[self.parents[node]] += self._link_chars[node]
-        self._unmark_wrappers()
-        self.regions = self._regions()
 
     def blocks(self, leaves: Iterable[tuple[int, int, str]]) -> dict[int, str]:
         """The text of each block that has any among these leaves."""
@@ -87,18 +100,6 @@ class Page:
     def text(self, is_content: np.ndarray) -> str:
         return "\n\n".join(self.blocks(leaf for leaf in self.leaves if is_content[leaf[0]]).values())
 
-    def measures(self) -> np.ndarray:
-        """A row of ``MEASURES`` per node. Elements have only the first, their share of the page's prose."""
-        found = np.zeros((len(self.parents), len(MEASURES)))
-        prose = np.subtract(self._chars, self._link_chars)
-        found[:, 0] = prose / max(prose[0], 1)
-        for node, _, text in self.leaves:
-            chars = self._chars[node]
-            legal = chars < 300 and bool(_LEGAL.search(text))
-            ends_sentence = text.rstrip().endswith((".", "!", "?", "。"))
-            found[node, 1:] = self._link_chars[node] / max(chars, 1), math.log((chars + 10) / 50), ends_sentence, legal
-        return found
-
     def _read(self, html: str) -> None:
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -119,6 +120,7 @@ class Page:
         if raw:
             self._pending.append(unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", raw)) if "&" in raw else raw)
             self._pending_links += len(self._pending[-1].strip()) if self._in_link else 0
+            self._block_has_text |= not raw.isspace()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "br":
@@ -132,14 +134,12 @@ class Page:
             while self._open[-1][0] in _CLOSED_BY_SIBLING.get(tag, ()):
                 self._close(self._open[-1][0])
         self._in_link |= tag == "a" and "href" in attributes.lower()
-        kind = self._kind(tag, attributes)
+        kind, names = self._describe(tag, attributes)
         is_empty = tag == "hr" or (attributes.endswith("/") and not is_block)
-        if not is_empty and (is_block or kind == FURNITURE or self._open_tags[tag]):
+        if not is_empty and (kind != "inline" or names or self._open_tags[tag]):
             self._end_leaf(ends_block=False)
-            self._open.append((tag, self._add_node(kind)))
+            self._open.append((tag, self._add_node(kind, names)))
             self._open_tags[tag] += 1
-            if tag == "h1" or kind == MAIN:
-                self._titles.append(self._open[-1][1])
 
     def _close(self, tag: str) -> None:
         is_block = tag in _KIND_OF_TAG
@@ -151,64 +151,52 @@ class Page:
             closed, _ = self._open.pop()
             self._open_tags[closed] -= 1
 
-    def _kind(self, tag: str, attributes: str) -> int:
-        kind = FURNITURE if tag in _INLINE_FURNITURE else _KIND_OF_TAG.get(tag, BOX)
-        in_article = self._open_tags["article"] or self._open_tags["main"]
-        if tag == "header" and in_article:
-            kind = BOX
+    def _describe(self, tag: str, attributes: str) -> tuple[str, int]:
+        """An element's kind and ``NAME_SIGNS``. Headings, code and words within a sentence are named for their topic."""
+        kind = "control" if tag in _CONTROL_TAGS else _KIND_OF_TAG.get(tag, "inline")
+        if kind == "article" and self._open_tags[tag]:
+            kind = "inner_article"
         if not attributes:
-            return kind
+            return kind, 0
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         if "hidden" in values or values.get("aria-hidden") == "true" or _INVISIBLE.search(values.get("style", "")):
-            return FURNITURE
-        labels = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names = {name.lower() for name in _NAME.findall(labels)}
-        is_site_header = "header" in names and not (in_article or names & _CONTENT_NAMES)
-        is_prose = kind == HEADING or self._open_tags["pre"]
-        if is_site_header or (names & _FURNITURE_NAMES and not is_prose):
-            return FURNITURE
-        if kind == BOX and names & _CONTENT_NAMES:
-            return {"main": MAIN, "article": ARTICLE}.get(values.get("role", ""), NAMED_CONTENT)
-        return kind
-
-    def _add_node(self, kind: int, chars: int = 0, link_chars: int = 0) -> int:
+            return "hidden", 0
+        if kind in ("title", "heading") or self._open_tags["pre"] or (kind == "inline" and self._block_has_text):
+            return kind, 0
+        names = 0
+        for attribute in ("class", "id", "role", "itemprop"):
+            for name in values.get(attribute, "").split():
+                names |= _signs_of(name, attribute)
+        role = values.get("role")
+        return role if kind == "box" and role in ("main", "article") else kind, names
+
+    def _add_node(self, kind: str, names: int = 0, link_chars: int = 0) -> int:
         parent = self._open[-1][1]
         self.parents.append(parent)
         self.depths.append(self.depths[parent] + 1)
         self.kinds.append(kind)
-        self._chars.append(chars)
-        self._link_chars.append(link_chars)
+        self.names.append(names)
+        self.link_chars.append(link_chars)
         return len(self.parents) - 1
 
     def _end_leaf(self, ends_block: bool) -> None:
         if self._pending:
             text = "".join(self._pending)
             if not (text.isspace() and ends_block):
-                self.leaves.append((self._add_node(TEXT, len(text.strip()), self._pending_links), self._block, text))
+                self.leaves.append((self._add_node("text", link_chars=self._pending_links), self._block, text))
             self._pending, self._pending_links = [], 0
         self._block += ends_block
-
-    def _unmark_wrappers(self) -> None:
-        """A form or a "with-sidebar" box around the title and most of the page is layout and not furniture."""
-        visited = set()
-        for node in self._titles:
-            while node > 0 and node not in visited:
-                visited.add(node)
-                if self.kinds[node] == FURNITURE and self._chars[node] > 0.7 * self._chars[0] > 100:
-                    self.kinds[node] = BOX
-                node = self.parents[node]
-
-    def _regions(self) -> list[int]:
-        """Kinds are numbered by the strength of their claim, so a node's is the highest on its path from the root."""
-        claims = [BOX]
-        for parent, kind in zip(self.parents[1:], self.kinds[1:], strict=True):
-            claims.append(max(claims[parent], kind))
-        prose = Counter()
-        for node, _, _ in self.leaves:
-            prose[claims[node]] += self._chars[node] - self._link_chars[node]
-        enough = 0.2 * (prose.total() - prose[FURNITURE])
-        best = next((kind for kind in (ARTICLE, MAIN, NAMED_CONTENT) if prose[kind] > enough), BOX)
-        inside, beside = {BOX: (UNMARKED, UNMARKED), NAMED_CONTENT: (IN_NAMED, BESIDE_NAMED)}.get(
-            best, (IN_LANDMARK, BESIDE_LANDMARK)
-        )
-        return [IN_FURNITURE if claim == FURNITURE else inside if claim >= best else beside for claim in claims]
+        self._block_has_text &= not ends_block
+
+
+def _signs_of(name: str, attribute: str) -> int:
+    """``post-comments`` names comments, ``related-work`` only has such a word, and ``has-sidebar`` qualifies one."""
+    words, signs = [word.lower() for word in _NAME.findall(name)], 0
+    for word in words:
+        signs |= _SIGN_OF_WORD.get(word, 0)
+    furniture = signs & ~_SIGN["named_content"]
+    if signs and words[0] in QUALIFIERS:
+        return _SIGN["qualified_word"]
+    if furniture and not _SIGN_OF_WORD.keys() >= set(words):
+        return _SIGN["word_in_id" if attribute == "id" else "word_in_class"]
+    return furniture or signs

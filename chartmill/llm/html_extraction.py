@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from difflib import SequenceMatcher
 
 import numpy as np
@@ -11,30 +12,46 @@ from pyspark.sql import functions as F
 
 from chartmill.llm.batches import per_text
 from chartmill.llm.corpus import training_sample, whole_text
-from chartmill.llm.dom import IN_LANDMARK, Page
-from chartmill.llm.tree_model import PRIOR, Forest, fit_weights, marginals
+from chartmill.llm.dom import Page
+from chartmill.llm.page_features import Forest
+from chartmill.llm.page_layouts import compose_page
+from chartmill.llm.tree_model import PRIOR, content_marginals, fit_weights
+
+# So many distinct words keep the blocks of a composed page from repeating each other.
+_ENOUGH_WORDS = 2_000
 
 
 def train_content_model(
-    pages: DataFrame, label: str | None = None, max_pages: int = 300, max_bytes: int = 200_000, max_depth: int = 100
+    pages: DataFrame,
+    label: str | None = None,
+    max_pages: int = 300,
+    composed_pages: int = 900,
+    max_bytes: int = 200_000,
+    max_depth: int = 100,
 ) -> np.ndarray:
-    """Fit the model's weights on at most ``max_pages`` labelled pages, each within ``max_bytes`` and ``max_depth``.
+    """Fit the model's weights on a sample of at most ``max_pages`` pages of at most ``max_bytes``.
 
-    The column ``label`` holds a page's main text, with blank lines between blocks, or null if it is unknown. Without
-    such a column, pages whose authors marked their content with ``article`` or ``main`` label themselves. With no
-    labelled page at all, the weights are the prior's.
+    The sample's words are poured into ``composed_pages`` random layouts, whose main text is known by construction.
+    If a column ``label`` holds the main text of some pages, with blank lines between blocks, the sample is drawn
+    from those, and the ones within ``max_depth`` are learned from as well. Without any page, numbers serve as words.
     """
     html = whole_text("html")
-    is_labelled = F.isnotnull(label) if label else html.rlike(r"(?i)<(article|main)[\s>]")
-    usable = pages.where(is_labelled & (F.octet_length(html) <= max_bytes))
-    examples = usable.select(html.alias("html"), (F.col(label) if label else F.lit("")).alias("label"))
-    parsed, labels = [], []
-    for example in training_sample(examples, F.xxhash64("html"), max_pages).collect():
-        page = Page(example["html"])
-        if (label or IN_LANDMARK in page.regions) and max(page.depths) <= max_depth:
-            parsed.append(page)
-            labels.append(_leaf_labels(page, example["label"] if label else None))
-    return fit_weights(Forest.of(parsed), np.concatenate(labels)) if parsed else PRIOR
+    examples = pages.select(html.alias("html"), (F.col(label) if label else F.lit("")).alias("label"))
+    usable = examples.where(F.isnotnull("label") & (F.octet_length("html") <= max_bytes))
+    sample = [(Page(html), text) for html, text in training_sample(usable, F.xxhash64("html"), max_pages).collect()]
+    words = [word for page, _ in sample for _, _, text in page.leaves for word in text.split()]
+    if len(set(words)) < _ENOUGH_WORDS:
+        words = [*dict.fromkeys(words), *(f"{number:05d}" for number in range(_ENOUGH_WORDS))]
+    composed = [(Page(html), text) for html, text in (compose_page(words, seed) for seed in range(composed_pages))]
+    return fit_to_pages(composed + [(page, text) for page, text in sample if label and max(page.depths) <= max_depth])
+
+
+def fit_to_pages(labelled: Sequence[tuple[Page, str]]) -> np.ndarray:
+    """The weights that best give each of some pages its main text, or the prior's if there are none."""
+    if not labelled:
+        return PRIOR
+    labels = np.concatenate([_leaf_labels(page, text) for page, text in labelled])
+    return fit_weights(Forest.of([page for page, _ in labelled]), labels)
 
 
 def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -43,13 +60,14 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     Character references are decoded, white space in a block becomes one space, and blocks are joined in page order
     by blank lines. Markup may be broken, cut off or nested to any depth. A page that is null or has no content gives
     an empty text. The confidence is the mean probability of the decisions on its text nodes, and 1 if it has none.
-    Each row is read on its own, so nothing is shuffled.
+    Columns of those two names are replaced, and all others stay. Each row is read on its own, so nothing is
+    shuffled, repeated rows get the same text, and a table without rows gives none.
     """
 
     def extract(htmls: pa.Array) -> list[pa.Array]:
         parsed = [Page(html) for html in htmls.to_pylist()]
         forest = Forest.of(parsed)
-        per_page = np.split(marginals(weights, forest).content, forest.bounds[1:-1])
+        per_page = np.split(content_marginals(weights, forest), forest.bounds[1:-1])
         texts, confidences = [], []
         for page, content in zip(parsed, per_page, strict=True):
             leaves = content[[node for node, _, _ in page.leaves]]
@@ -60,16 +78,19 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     return pages.withColumns(per_text(extract, whole_text("html"), "text string, confidence double"))
 
 
-def _leaf_labels(page: Page, main_text: str | None) -> np.ndarray:
-    """1 for the text nodes in the main text, or else in the landmark, -1 for the others, and 0 for elements."""
-    if main_text is None:
-        content = {node for node, region in enumerate(page.regions) if region == IN_LANDMARK}
-    else:
-        blocks = page.blocks(page.leaves)
-        numbers, wanted = list(blocks), [" ".join(block.split()) for block in main_text.split("\n\n")]
-        matches = SequenceMatcher(None, list(blocks.values()), wanted).get_matching_blocks()
-        matched = {number for start, _, size in matches for number in numbers[start : start + size]}
-        content = {node for node, block, _ in page.leaves if block in matched}
+def _leaf_labels(page: Page, main_text: str) -> np.ndarray:
+    """1 for the text nodes in the main text, -1 for the others, and 0 for elements.
+
+    A block is looked for whole, and then without the controls and hidden words in it.
+    """
+    wanted = [" ".join(block.split()) for block in main_text.split("\n\n")]
+    whole, known = page.blocks(page.leaves), set(wanted)
+    is_aside = [page.kinds[parent] in ("control", "hidden") for parent in page.parents]
+    leaves = [leaf for leaf in page.leaves if whole.get(leaf[1]) in known or not is_aside[leaf[0]]]
+    blocks = page.blocks(leaves)
+    numbers, matches = list(blocks), SequenceMatcher(None, list(blocks.values()), wanted).get_matching_blocks()
+    matched = {number for start, _, size in matches for number in numbers[start : start + size]}
+    content = {node for node, block, _ in leaves if block in matched}
     labels = np.zeros(len(page.parents))
     for node, _, _ in page.leaves:
         labels[node] = 1 if node in content else -1

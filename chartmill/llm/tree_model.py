@@ -1,127 +1,118 @@
-"""A conditional random field over the nodes of pages, each of which is content or not.
+"""A conditional random field over the nodes of pages. Each is layout around the content, content, or furniture.
 
-A node's own potential is log-linear in its kind, region and measures. Each parent and child are tied by a potential,
-chosen by the child's kind, that charges for entering or leaving content. The graph is a tree, so one pass of
-sum-product messages from the leaves up and one from the root down give exact marginals.
+Every parent and child are tied by a potential that is log-linear in the child's features and normalised for each
+state of the parent. Layout may hold anything, content holds content or furniture, and furniture only furniture, so
+it is the edges that carry a telling tag or class name down to the text. A text node has a potential of its own for
+being content, in proportion to its share of the page, so that no length of a comment thread outweighs its name. The
+graph is a tree: one pass of sum-product messages from the leaves up and one from the root down give exact marginals.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-
 import numpy as np
 
-from chartmill.llm.batches import bounds_of, run_bounds
-from chartmill.llm.dom import BOX, KINDS, MEASURES, REGIONS, UNMARKED, Page
-
-TRAINING_STEPS = 60
-PRIOR_PRECISION = 30.0
-# Pages of one site repeat their template, so any number of them counts as no more than this many examples.
-INDEPENDENT_PAGES = 100
-_CERTAIN = 50.0
-# What is believed before any page is seen, and stays believed about markup that the labelled pages don't use.
-PRIOR = np.array(
-    [
-        *(0.0, 1.0, 1.0, 0.0, -0.3, 1.0, 1.0, 2.0, -2.0),  # for content, by kind
-        *(0.0, 2.0, -1.5, 6.0, -6.0, -12.0),  # by region
-        *(1.0, -4.0, 1.0, 0.5, -3.0),  # by measure
-        *(-4.0, -2.0, -2.0, -3.0, -1.0, 0.0, 0.0, 0.0, -3.0),  # for entering content, by the child's kind
-        *(-4.0, -4.0, -4.0, -4.0, -2.0, -3.0, -3.0, -3.0, 0.0),  # for leaving it
-    ]
-)
-_PARTS = np.cumsum([len(KINDS), len(REGIONS), len(MEASURES), len(KINDS)])
-
-
-@dataclass(frozen=True)
-class Forest:
-    """The nodes of several pages end to end, with those below the roots listed by depth in ``levels``."""
-
-    bounds: np.ndarray
-    parents: np.ndarray
-    levels: list[np.ndarray]
-    kinds: np.ndarray
-    regions: np.ndarray
-    measures: np.ndarray
-
-    @classmethod
-    def of(cls, pages: Sequence[Page]) -> Forest:
-        sizes = np.array([len(page.parents) for page in pages])
-        bounds = bounds_of(sizes)
-        depths = np.concatenate([page.depths for page in pages])
-        by_depth = np.argsort(depths, kind="stable")
-        return cls(
-            bounds,
-            np.concatenate([page.parents for page in pages]) + np.repeat(bounds[:-1], sizes),
-            np.split(by_depth, run_bounds(depths[by_depth])[1:-1])[1:],
-            np.concatenate([page.kinds for page in pages]),
-            np.concatenate([page.regions for page in pages]),
-            np.concatenate([page.measures() for page in pages]),
-        )
-
-    def without_landmarks(self) -> Forest:
-        """The same pages as they would be if they were written with nameless ``div`` elements."""
-        return replace(self, kinds=np.minimum(self.kinds, BOX), regions=np.full_like(self.regions, UNMARKED))
-
-
-@dataclass(frozen=True)
-class Marginals:
-    """Per node, the probability that it is content, that it is but its parent isn't, and the reverse."""
-
-    content: np.ndarray
-    entering: np.ndarray
-    leaving: np.ndarray
-
-
-def log_potentials(weights: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per node, the score for being content, for being so under a parent that isn't, and for the reverse."""
-    by_kind, by_region, by_measure, entering, leaving = np.split(weights, _PARTS)
-    own = by_kind[forest.kinds] + by_region[forest.regions] + (forest.measures * by_measure).sum(axis=1)
-    return own, entering[forest.kinds], leaving[forest.kinds]
-
-
-def marginals(weights: np.ndarray, forest: Forest, evidence: np.ndarray | float = 0.0) -> Marginals:
-    """Messages and beliefs are log odds of content, and ``evidence`` is added to the nodes' own."""
-    own, enter, leave = log_potentials(weights, forest)
-    below, upward = own + evidence, np.zeros(len(own))
-    for nodes in reversed(forest.levels):
-        upward[nodes] = np.logaddexp(leave[nodes], below[nodes]) - np.logaddexp(0.0, enter[nodes] + below[nodes])
-        np.add.at(below, forest.parents[nodes], upward[nodes])
-
-    beliefs, changes = below.copy(), np.zeros((2, len(below)))
-    for nodes in forest.levels:
-        above = beliefs[forest.parents[nodes]] - upward[nodes]
-        only_child, only_parent = enter[nodes] + below[nodes], above + leave[nodes]
-        content, furniture = np.logaddexp(only_child, above + below[nodes]), np.logaddexp(0.0, only_parent)
-        beliefs[nodes] = content - furniture
-        changes[:, nodes] = np.exp(np.stack([only_child, only_parent]) - np.logaddexp(content, furniture))
-    return Marginals(np.exp(-np.logaddexp(0.0, -beliefs)), *changes)
+from chartmill.llm.dom import NAME_WORDS
+from chartmill.llm.page_features import FEATURES, Forest
 
+LAYOUT, CONTENT, FURNITURE = STATES = range(3)
+# Weights have a row per feature, and a column for each of these changes of state and then one for a text's own score.
+CHANGES = ((LAYOUT, CONTENT), (LAYOUT, FURNITURE), (CONTENT, FURNITURE))
 
-def fit_weights(forest: Forest, labels: np.ndarray) -> np.ndarray:
-    """Maximise the likelihood of ``labels`` (1 content, -1 not, 0 unknown) under a Gaussian prior about ``PRIOR``.
+TRAINING_STEPS = 80
+PRIOR_PRECISION = 0.02
+_CERTAIN = 200.0
+_HISTORY = 10
+
+# What is believed before any page is seen: content starts at an article or a paragraph, and ends at furniture.
+_BELIEFS = {
+    "bias": (-2.0, -2.0, -4.0, 1.0),
+    **dict.fromkeys(("article", "paragraph", "title"), (5.0, 0.0, 0.0, 0.0)),
+    **dict.fromkeys(("furniture", "form", "control", "hidden"), (0.0, 6.0, 8.0, 0.0)),
+    **{f"named_{group}": (0.0, 6.0, 8.0, 0.0) for group in NAME_WORDS if group != "content"},
+}
+PRIOR = np.array([_BELIEFS.get(name, (0.0,) * 4) for name in FEATURES])
+
+
+def potentials(weights: np.ndarray, forest: Forest) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's own score for being content, and the potentials of its edge by parent's state, own state and node."""
+    *change_scores, text_scores = (forest.features @ weights).T
+    edges = np.repeat(np.eye(len(STATES))[:, :, None], len(forest.parents), axis=2)
+    for change, scores in zip(CHANGES, change_scores, strict=True):
+        edges[change] = np.exp(np.clip(scores, -40, 40)) * ~forest.is_tied
+    edges[LAYOUT, LAYOUT, forest.is_text] = 0
+    return text_scores * forest.own_share, edges / edges.sum(axis=1, keepdims=True)
+
+
+class Inference:
+    """Sum-product over a forest whose roots are layout. ``evidence`` is added to the nodes' scores for content.
+
+    ``marginals`` has the probability of each state by node, ``pairs`` that of each pair of states by edge, and
+    ``log_total`` is the logarithm of the sum over all labellings.
+    """
 
-    The gradient is the difference between the features expected with and without the labels. Each page is also
-    shown without its landmarks, so that the model learns to do without them. Step sizes adapt to the gradient's sign.
+    def __init__(self, forest: Forest, own: np.ndarray, edges: np.ndarray, evidence: np.ndarray | float = 0.0):
+        below = np.zeros((len(STATES), len(own)))
+        below[CONTENT] = own + evidence
+        self.pairs, self.marginals = np.zeros_like(edges), np.zeros_like(below)
+        for nodes in reversed(forest.levels):
+            terms = np.where(edges[:, :, nodes] > 0, below[:, nodes], -np.inf)
+            peaks = terms.max(axis=1, keepdims=True)
+            terms = edges[:, :, nodes] * np.exp(terms - peaks)
+            sums = terms.sum(axis=1, keepdims=True)
+            self.pairs[:, :, nodes] = terms / sums
+            for state, upward in enumerate(np.log(sums) + peaks):
+                np.add.at(below[state], forest.parents[nodes], upward[0])
+
+        self.log_total = below[LAYOUT, forest.bounds[:-1]].sum()
+        self.marginals[LAYOUT, forest.bounds[:-1]] = 1
+        for nodes in forest.levels:
+            joint = self.pairs[:, :, nodes] = self.pairs[:, :, nodes] * self.marginals[:, None, forest.parents[nodes]]
+            self.marginals[:, nodes] = joint.sum(axis=0)
+
+
+def content_marginals(weights: np.ndarray, forest: Forest) -> np.ndarray:
+    return Inference(forest, *potentials(weights, forest)).marginals[CONTENT]
+
+
+def loss_and_gradient(weights: np.ndarray, forest: Forest, labels: np.ndarray) -> tuple[float, np.ndarray]:
+    """The negative log likelihood of ``labels`` (1 content, -1 not, 0 unknown) with a Gaussian prior about ``PRIOR``.
+
+    Its gradient is the difference between what is expected without the labels and with them.
     """
-    views, pages = (forest, forest.without_landmarks()), len(forest.bounds) - 1
-    weights, steps, previous = PRIOR.copy(), np.full(len(PRIOR), 0.1), np.zeros(len(PRIOR))
+    own, edges = potentials(weights, forest)
+    free, told = Inference(forest, own, edges), Inference(forest, own, edges, _CERTAIN * labels)
+    surplus = free.pairs - told.pairs
+    by_edge = surplus - edges * surplus.sum(axis=1, keepdims=True)
+    by_text = (free.marginals[CONTENT] - told.marginals[CONTENT]) * forest.own_share
+    gradient = forest.features.T @ np.column_stack([*(by_edge[change] for change in CHANGES), by_text])
+    loss, offset = free.log_total - told.log_total + _CERTAIN * (labels > 0).sum(), weights - PRIOR
+    return loss + PRIOR_PRECISION / 2 * (offset**2).sum(), gradient + PRIOR_PRECISION * offset
+
+
+def fit_weights(forest: Forest, labels: np.ndarray) -> np.ndarray:
+    """Minimise :func:`loss_and_gradient` by limited-memory BFGS, halving each step until it lowers the loss."""
+    weights, history = PRIOR, []
+    loss, gradient = loss_and_gradient(weights, forest, labels)
+    step = -gradient / max(np.abs(gradient).max(), 1)
     for _ in range(TRAINING_STEPS):
-        pulls = (_expected(weights, view, _CERTAIN * labels) - _expected(weights, view, 0.0) for view in views)
-        direction = np.sign(sum(pulls) * min(1.0, INDEPENDENT_PAGES / pages) - PRIOR_PRECISION * (weights - PRIOR))
-        steps = np.minimum(steps * np.where(direction * previous < 0, 0.5, 1.2), 0.5)
-        weights, previous = weights + direction * steps, direction
+        new_loss, new_gradient = loss_and_gradient(weights + step, forest, labels)
+        if new_loss >= loss:
+            step = step / 2
+            continue
+        if np.vdot(step, new_gradient - gradient) > 0:
+            history = [*history, (step, new_gradient - gradient)][-_HISTORY:]
+        weights, loss, gradient = weights + step, new_loss, new_gradient
+        step = -_times_inverse_hessian(gradient, history) if history else step
     return weights
 
 
-def _expected(weights: np.ndarray, forest: Forest, evidence: np.ndarray | float) -> np.ndarray:
-    found = marginals(weights, forest, evidence)
-    return np.concatenate(
-        [
-            np.bincount(forest.kinds, found.content, len(KINDS)),
-            np.bincount(forest.regions, found.content, len(REGIONS)),
-            (forest.measures * found.content[:, None]).sum(axis=0),
-            np.bincount(forest.kinds, found.entering, len(KINDS)),
-            np.bincount(forest.kinds, found.leaving, len(KINDS)),
-        ]
-    )
+def _times_inverse_hessian(vector: np.ndarray, history: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    factors = []
+    for step, change in reversed(history):
+        factors.append(np.vdot(step, vector) / np.vdot(step, change))
+        vector = vector - factors[-1] * change
+    step, change = history[-1]
+    vector = vector * np.vdot(step, change) / np.vdot(change, change)
+    for step, change in history:
+        vector = vector + step * (factors.pop() - np.vdot(change, vector) / np.vdot(step, change))
+    return vector

@@ -3,6 +3,7 @@
 import html
 import itertools
 import re
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,13 +11,16 @@ import pytest
 from chartmill.llm import queries
 from chartmill.llm.dom import Page
 from chartmill.llm.html_extraction import extract_main_text, train_content_model
-from chartmill.llm.tree_model import PRIOR, Forest, log_potentials, marginals
+from chartmill.llm.page_features import Forest
+from chartmill.llm.page_layouts import compose_page
+from chartmill.llm.tree_model import CONTENT, LAYOUT, PRIOR, STATES, Inference, loss_and_gradient, potentials
 from tests.compare import Tables, frame_of, rows_of, tuples_of
 from tests.llm.corpora import prose
 
 ONE, TWO, OTHER = (" ".join(prose(seed, 60).split()) + "." for seed in range(3))
 LINKS = "".join(f'<li><a href="/{name}">{name}</a>' for name in ("Home", "News", "About"))
 BODY, TEXT = f"<h1>Title</h1><p>{ONE}</p><p>Yes.</p><p>{TWO}</p>", f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
+SECOND_LEVEL, FOOTER = BODY.replace("h1", "h2"), "<footer>Contact us</footer>"
 LAYOUTS = {
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><main>{BODY}</main><aside><p>{OTHER}</aside><footer>f": TEXT,
     f"<article>{BODY}<section id=comments>{f'<article><p>{OTHER}</article>' * 30}</section></article>": TEXT,
@@ -30,6 +34,24 @@ LAYOUTS = {
     "<title>no</title><article><p>a<script>x = '</p>'</script>b<style>p {}</style><p>cut <a href='": "ab\n\ncut",
     "<article>" + "<div>" * 3_000 + ONE + "</b></section>": ONE,
     f"<article><p>&#{'9' * 5_000};" + f"<p>{ONE}" * 3_000: "\n\n".join(["�", *[ONE] * 3_000]),
+    f"<nav>{LINKS}</nav><article class='post category-social'>{SECOND_LEVEL}</article>": TEXT,
+    f"<article class='post tag-advertising'>{BODY}</article><div id=comments>{f'<p>{OTHER}' * 40}</div>": TEXT,
+    f"<nav>{LINKS}</nav><div class='layout has-sidebar'><article>{SECOND_LEVEL}</article></div>{FOOTER}": TEXT,
+    f"<form><nav>{LINKS}</nav><article>{SECOND_LEVEL}</article>{FOOTER}</form>": TEXT,
+    f"<nav>{LINKS}</nav><form method=post><article>{SECOND_LEVEL}</article></form><aside>{OTHER}</aside>": TEXT,
+    f"<article>{BODY}<p>At <span class=share-price>42</span> after the <a class=related-link>merger</a> vote": (
+        f"{TEXT}\n\nAt 42 after the merger vote"
+    ),
+    f"<article>{BODY}<section id=related-work><h2>Related work</h2><p>{OTHER}</section></article>{FOOTER}": (
+        f"{TEXT}\n\nRelated work\n\n{OTHER}"
+    ),
+    f"<nav>{LINKS}</nav><article>{BODY}{f'<article><p>{OTHER}</p></article>' * 25}</article>{FOOTER}": TEXT,
+    f"<article>{BODY}<section><h2>Replies</h2><article><h3>Reader</h3><p>{OTHER}</article></section></article>": TEXT,
+    f"<aside><article><h3>Teaser</h3><p>{OTHER}</article></aside><main><article>{BODY}</article></main>": TEXT,
+    f"<div id=content>{BODY}</div><ol class=comment-list>{f'<li><article><p>{OTHER}</article>' * 200}</ol>": TEXT,
+    f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><article><h1>A</h1><p>b</article>{FOOTER}": "A\n\nb",
+    f"<article>{BODY}<p>&copy; Author<ul>{LINKS}</ul></article>": f"{TEXT}\n\n© Author\n\nHome\n\nNews\n\nAbout",
+    "<article>" + f"<div>{ONE}" * 300: "\n\n".join([ONE] * 300),
     ONE: ONE,
     f"<nav>{LINKS}</nav>": "",
     "": "",
@@ -39,38 +61,58 @@ LAYOUTS = {
 
 def test_messages_give_the_marginals_of_summing_over_all_labellings():
     forest = Forest.of([Page("<div><p>one</p><nav><a href=x>two</a></nav>three</div><h1>four")])
-    weights = np.random.default_rng(0).normal(size=len(PRIOR))
-    own, enter, leave = log_potentials(weights, forest)
-    states = np.array(list(itertools.product([0, 1], repeat=len(own))))
-    parents = states[:, np.maximum(forest.parents, 0)]
-    odds = np.exp(states @ own + (states > parents) @ enter + (states < parents) @ leave)
-    found = marginals(weights, forest)
-    events = states, states > parents, states < parents
-    for estimate, event in zip((found.content, found.entering, found.leaving), events):
-        assert estimate == pytest.approx(odds @ event / odds.sum())
+    own, edges = potentials(np.random.default_rng(0).normal(size=PRIOR.shape) / 3, forest)
+    states = np.array([(LAYOUT, *rest) for rest in itertools.product(STATES, repeat=len(own) - 1)])
+    by_edge = edges[states[:, forest.parents], states, np.arange(len(own))]
+    odds = np.exp((states == CONTENT) @ own) * by_edge[:, 1:].prod(axis=1)
+    found = Inference(forest, own, edges)
+    assert found.log_total == pytest.approx(np.log(odds.sum()))
+    for state in STATES:
+        assert found.marginals[state] == pytest.approx(odds @ (states == state) / odds.sum())
+
+
+def test_the_gradient_is_that_of_the_loss():
+    forest, draw = Forest.of([Page(page) for page in list(LAYOUTS)[:6]]), np.random.default_rng(1)
+    labels = forest.is_text * draw.choice([-1, 1], len(forest.parents))
+    weights, direction = draw.normal(size=(2, *PRIOR.shape)) / 3
+    ahead, behind = (loss_and_gradient(weights + size * direction, forest, labels)[0] for size in (1e-5, -1e-5))
+    slope = np.vdot(loss_and_gradient(weights, forest, labels)[1], direction)
+    assert (ahead - behind) / 2e-5 == pytest.approx(slope, rel=1e-4)
 
 
 @pytest.mark.parametrize("trained_on", ["generated pages", "these pages", "no pages"])
 def test_other_layouts_broken_markup_and_odd_rows(spark, generated_dir, trained_on):
-    rows = [(None, page, "old") for page in LAYOUTS] * 2
-    pages = frame_of(spark, "page_id long, html string, text string", rows).coalesce(2)
+    rows = [(None, page, "old", "old") for page in LAYOUTS] * 2
+    pages = frame_of(spark, "page_id long, html string, text string, confidence string", rows).coalesce(2)
     generated = spark.read.parquet(f"{generated_dir}/pages.parquet")
     weights = train_content_model({"generated pages": generated, "these pages": pages}.get(trained_on, pages.limit(0)))
-    found = tuples_of(extract_main_text(pages, weights), "html", "text")
+    found = tuples_of(extract_main_text(pages, weights), "html", "text", "confidence")
     assert len(found) == len(rows)
-    for page, text in found:
-        assert text == LAYOUTS[page], page[:200]
+    for page, text, confidence in found:
+        assert text == LAYOUTS[page] and 0.5 < confidence < 1.001, page[:200]
     assert extract_main_text(pages.limit(0), weights).isEmpty()
 
 
-def test_labels_teach_what_the_prior_gets_wrong(spark):
+def share_right(pages, weights):
+    return np.mean([text == wanted for text, wanted in tuples_of(extract_main_text(pages, weights), "text", "wanted")])
+
+
+def test_training_beats_the_prior_on_layouts_that_it_has_not_seen(spark, generated_dir):
+    weights = train_content_model(spark.read.parquet(f"{generated_dir}/pages.parquet"))
+    composed = map(partial(compose_page, prose(0, 9_000, 5_000).split()), range(10**6, 10**6 + 300))
+    for unseen, least in ((composed, 0.9), (LAYOUTS.items(), 1)):
+        pages = frame_of(spark, "html string, wanted string", unseen)
+        assert share_right(pages, PRIOR) < 0.7 < least <= share_right(pages, weights)
+
+
+def test_labels_teach_what_composed_pages_do_not(spark):
     def page(seed):
         story, teaser = (" ".join(prose(f"{seed} {part}", 30).split()) for part in range(2))
-        return f"<div><p>{story}.</p></div><ul><li>{teaser}<li>more {teaser}</ul>", f"{story}."
+        return f"<article><p>{story}.</p><ul><li>{teaser}<li>more {teaser}</ul></article>", f"{story}."
 
     labelled, unseen = (frame_of(spark, "html string, wanted string", map(page, seeds)) for seeds in (range(60), "abc"))
-    before, after = (extract_main_text(unseen, weights) for weights in (PRIOR, train_content_model(labelled, "wanted")))
-    assert (before.where("text = wanted").count(), after.where("text = wanted").count()) == (0, 3)
+    before, after = (train_content_model(labelled, label, composed_pages=30) for label in (None, "wanted"))
+    assert (share_right(unseen, before), share_right(unseen, after)) == (0, 1)
 
 
 def test_the_job_on_generated_pages(spark, generated_dir):
