@@ -6,21 +6,29 @@ languages), the ones closest to uniform in relative entropy are exponentially ti
     rate = min(max_rate, exp(source multiplier + stratum multiplier))
 
 The multipliers solve the convex dual by Newton's method. Those of the sources, of which there may be any number, are
-solved in the sources' own rows; only the reduced system for the strata is collected.
+solved in the sources' own rows. Those of the strata take Newton steps that conjugate gradients find, with each product
+of the Hessian summed over the sources by Spark, so only a few numbers per stratum are ever collected.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chartmill.cluster.skew import skew_join, unused_name
+from chartmill.functions.arrays import constant_array, let
 from chartmill.llm.corpus import key_columns, materialise, whole_text, words_of
+from chartmill.operators.ranking import with_rank
 
-MAX_STRATA = 32
-MAX_NEWTON_STEPS = 30
+MAX_NEWTON_STEPS = 200
 TOLERANCE = 1e-4
+# A Newton step is solved until this share of the gradient is left, or for so many products of the Hessian.
+STEP_RESIDUAL = 0.02
+MAX_PRODUCTS = 30
+_LEAST_TILT = -300.0
 _CELL = ["group", "stratum"]
 _PREFIX_BITS = (8, 16, 64)
 
@@ -42,30 +50,25 @@ def mix_sources(
     longest document. Repeated rows all count, are rounded as one longer document and get equal ``copies``. A null
     source is a source like any other, and a null or empty text has size 0.
 
-    The ``MAX_STRATA`` largest values of the column ``balance`` keep their share of the words, and so do the rest
-    and null together. Since that can conflict with the targets, it is a penalised constraint: the larger
-    ``softness``, the sooner it gives way.
+    Every value of the column ``balance``, null included, keeps its share of the words. Since that can conflict with
+    the targets, it is a penalised constraint: the larger ``softness``, the sooner it gives way. ``ArithmeticError``
+    is raised if the multipliers haven't converged after ``MAX_NEWTON_STEPS``.
     """
-    label = (F.col(balance) if balance else F.lit(None)).cast("string")
+    stratum = F.struct((F.col(balance) if balance else F.lit(None)).cast("string").alias("name"))
     group, draw = F.struct(F.col("source").alias("name")), F.xxhash64(F.lit(seed), *key_columns())
     size = F.size(words_of(whole_text())).cast("long")
-    sizes = docs.select(group.alias("group"), label.alias("label"), draw.alias("draw"), size.alias("size"))
-    labelled = materialise(sizes.groupBy("group", "label", "draw").agg(F.sum("size").alias("size")), "sizes").frame
-    strata = _largest_strata(labelled)
-    units = labelled.select("group", _stratum(F.col("label"), strata).alias("stratum"), "draw", "size")
+    sizes = docs.select(group.alias("group"), stratum.alias("stratum"), draw.alias("draw"), size.alias("size"))
+    units = materialise(sizes.groupBy(*_CELL, "draw").agg(F.sum("size").alias("size")), "sizes").frame
 
     weighed = weights.groupBy(group.alias("group")).agg(F.max("weight").cast("double").alias("weight"))
-    sources = materialise(_source_masses(units, len(strata) + 1).join(weighed, "group", "left"), "sources").frame
-    targeted = _with_targets(sources, total_rate, max_rate)
-    rates = _rates(_stratum_multipliers(targeted, len(strata) + 1, max_rate, softness), max_rate)
-    cells = targeted.withColumn("rates", rates).select(
-        "group", "source_size", "target", F.posexplode(F.arrays_zip("masses", "rates")).alias("stratum", "cell")
-    )
-    cells = cells.selectExpr(*_CELL, "source_size", "target", "cell.masses AS mass", "cell.rates AS rate")
+    sources = materialise(_source_masses(units).join(weighed, "group", "left"), "sources").frame
+    rated = _balanced(_with_targets(sources, total_rate, max_rate), max_rate, softness)
+    cells = rated.select("group", "source_size", "target", F.inline(F.arrays_zip("strata", "masses", "rates")))
+    cells = cells.withColumnsRenamed({"strata": "stratum", "masses": "mass", "rates": "rate"})
     plans = materialise(cells.join(_rounding_cuts(units, cells), _CELL, "left"), "mix-plan").frame
 
     cell, plan = unused_name("cell", docs), unused_name("plan", docs)
-    located = docs.withColumn(cell, F.struct(group.alias("group"), _stratum(label, strata).alias("stratum")))
+    located = docs.withColumn(cell, F.struct(group.alias("group"), stratum.alias("stratum")))
     plans = plans.select(F.struct(*_CELL).alias(cell), F.struct("*").alias(plan))
     planned, own = skew_join(located, plans, [cell], ["doc_id"]), F.col(plan)
     copies = F.floor(own["rate"]) + F.when(draw <= own["last_draw"], 1).otherwise(0)
@@ -79,19 +82,14 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("copy", F.explode(numbers))
 
 
-def _largest_strata(units: DataFrame) -> list[str]:
-    sizes = units.where(F.col("label").isNotNull()).groupBy("label").agg(F.sum("size").alias("size"))
-    return [row["label"] for row in sizes.orderBy(F.desc("size"), "label").limit(MAX_STRATA).collect()]
-
-
-def _stratum(label: Column, strata: list[str]) -> Column:
-    known = F.array(*map(F.lit, strata)).cast("array<string>")
-    return F.coalesce(F.array_position(known, label), F.lit(0)).cast("int")
-
-
-def _source_masses(units: DataFrame, strata: int) -> DataFrame:
-    masses = (F.sum(F.when(F.col("stratum") == number, F.col("size")).otherwise(0)) for number in range(strata))
-    return units.groupBy("group").agg(F.sum("size").alias("source_size"), F.array(*masses).alias("masses"))
+def _source_masses(units: DataFrame) -> DataFrame:
+    """One row per source, with the ``strata`` that it has, their ``numbers`` from 0 and its ``masses`` in them."""
+    cells = materialise(units.groupBy(*_CELL).agg(F.sum("size").alias("mass")), "cells").frame
+    numbered = skew_join(cells, with_rank(cells.select("stratum").distinct(), "rank", "stratum"), ["stratum"], _CELL)
+    listed = F.sort_array(F.collect_list(F.struct((F.col("rank") - 1).cast("int").alias("number"), "stratum", "mass")))
+    by_source = numbered.groupBy("group").agg(F.sum("mass").alias("source_size"), listed.alias("own"))
+    arrays = ("own.stratum AS strata", "own.number AS numbers", "own.mass AS masses")
+    return by_source.selectExpr("group", "source_size", *arrays)
 
 
 def _with_targets(sources: DataFrame, total_rate: float, max_rate: int) -> DataFrame:
@@ -115,56 +113,116 @@ def _words_taken(rates: Column) -> Column:
     return F.zip_with("masses", rates, lambda mass, rate: mass * rate)
 
 
-def _rates(multipliers: np.ndarray, max_rate: int) -> Column:
-    """A source's rate in each stratum, with its own multiplier solved so that it meets its target.
+def _own_entries(vector: np.ndarray) -> Column:
+    """The entries, of a vector over all strata, for those of one source."""
+    entries = constant_array(map(repr, vector.tolist()), "double")
+    return F.transform("numbers", lambda number: entries[number])
+
+
+def _with_rates(sources: DataFrame, multipliers: np.ndarray, max_rate: int) -> DataFrame:
+    """Add a source's ``rates`` in its strata, with its own multiplier solved so that it meets its target.
 
     The words taken are concave and piecewise linear in the exponential of that multiplier, so Newton's method
-    from zero is exact after one step per stratum.
+    from zero is exact after at most one step per stratum, and usually after very few.
     """
-    tilts = F.lit(np.exp(multipliers).tolist())
 
-    def rates_at(scale: Column) -> Column:
-        return F.transform(tilts, lambda tilt: F.least(scale * tilt, F.lit(float(max_rate))))
+    def tilted(own: Column) -> Column:
+        return let(F.array_max(own), lambda top: F.transform(own, lambda x: F.exp(F.greatest(x - top, least))))
+
+    def solved(tilts: Column) -> Column:
+        def rates_at(state: Column) -> Column:
+            return F.transform(tilts, lambda tilt: F.least(state[0] * tilt, F.lit(float(max_rate))))
+
+        def newton_step(state: Column, _stratum_tilt: Column) -> Column:
+            """The state is the scale and the one before it."""
+            slopes = F.transform(tilts, lambda tilt: F.when(state[0] * tilt < max_rate, tilt).otherwise(0.0))
+            shortfall = F.col("target") - _total(_words_taken(rates_at(state)))
+            step = F.when(shortfall > 1e-12 * F.col("target"), _ratio(shortfall, _total(_words_taken(slopes))))
+            return F.when(state[0] > state[1], F.array(state[0] + step.otherwise(0.0), state[0])).otherwise(state)
+
+        return F.aggregate(tilts, F.lit([0.0, -1.0]), newton_step, rates_at)
+
+    least = F.lit(_LEAST_TILT)
+    rates = let(let(_own_entries(multipliers), tilted), solved)
+    return sources.withColumn("rates", F.transform(rates, lambda rate: F.round(rate, 14)))
+
 
-    def newton_step(scale: Column, _stratum_tilt: Column) -> Column:
-        slopes = F.transform(tilts, lambda tilt: F.when(scale * tilt < max_rate, tilt).otherwise(0.0))
-        shortfall = F.col("target") - _total(_words_taken(rates_at(scale)))
-        return scale + F.coalesce(F.try_divide(shortfall, _total(_words_taken(slopes))), F.lit(0.0))
+def _stratum_sums(sources: DataFrame, *arrays: Column) -> np.ndarray:
+    """For each of some arrays that sources have over their own strata, the sums over all sources by stratum."""
+    named = [array.alias(f"value_{at}") for at, array in enumerate(arrays)]
+    cells = sources.select("numbers", *named).select(F.inline(F.arrays_zip("*")))
+    rows = sorted(cells.groupBy("numbers").sum(*cells.columns[1:]).collect())
+    return np.array(rows, float).reshape(-1, len(cells.columns)).T[1:]
 
-    return F.transform(F.aggregate(tilts, F.lit(0.0), newton_step, rates_at), lambda rate: F.round(rate, 14))
 
+@dataclass(frozen=True)
+class _Point:
+    """The dual at some multipliers. ``rated`` has each source's ``rates``, and its ``free`` words below the cap."""
 
-def _stratum_multipliers(sources: DataFrame, strata: int, max_rate: int, softness: float) -> np.ndarray:
-    """Newton's method with a step limit that halves whenever a step overshoots."""
-    scale = F.try_divide(F.sum("target"), F.sum("source_size"))
-    shares = sources.agg(*(F.sum(F.col("masses")[number]) * scale for number in range(strata))).first()
-    wanted = np.array([share or 0.0 for share in shares])
+    multipliers: np.ndarray
+    rated: DataFrame
+    gradient: np.ndarray
+    diagonal: np.ndarray
+
+
+def _balanced(sources: DataFrame, max_rate: int, softness: float) -> DataFrame:
+    """The sources with their ``rates`` at the solution of the dual.
+
+    The dual is convex, so its slope along a step only rises. A step that ends on too steep a rise is shortened, and
+    the limit on the length of steps doubles whenever one is taken whole.
+    """
+    scale = sources.agg(F.try_divide(F.sum("target"), F.sum("source_size"))).first()[0] or 0.0
+    wanted = scale * _stratum_sums(sources, F.col("masses"))[0]
     ridge = softness * np.maximum(wanted, 1.0)
-    multipliers, step_limit, last_error = np.zeros(strata), 1.0, np.inf
+
+    def point_at(multipliers: np.ndarray) -> _Point:
+        # Rounding hides the order in which partial sums arrived, so that a rerun takes the same steps.
+        multipliers = np.round(multipliers, 7)
+        free = _words_taken(F.transform("rates", lambda rate: F.when(rate < max_rate, rate).otherwise(0.0)))
+        rated = _with_rates(sources, multipliers, max_rate).withColumn("free", free)
+        curvature = let(_total(F.col("free")), lambda whole: F.transform("free", lambda x: x - _ratio(x * x, whole)))
+        taken, diagonal = _stratum_sums(rated, _words_taken(F.col("rates")), curvature)
+        return _Point(multipliers, rated, taken - wanted + ridge * multipliers, diagonal + ridge)
+
+    point, step, limit = point_at(np.zeros(len(wanted))), None, 1.0
     for _ in range(MAX_NEWTON_STEPS):
-        taken, hessian = _dual_derivatives(sources.withColumn("rates", _rates(multipliers, max_rate)), strata, max_rate)
-        gradient = taken - wanted + ridge * multipliers
-        error = np.abs(gradient / np.maximum(wanted, 1.0)).max()
-        if error < TOLERANCE:
+        if np.all(np.abs(point.gradient) < TOLERANCE * np.maximum(wanted, 1.0)):
+            return point.rated
+        step = _newton_step(point, ridge) if step is None else step
+        step = step * min(1.0, limit / np.abs(step).max())
+        trial = point_at(point.multipliers + step)
+        falling, rising = -point.gradient @ step, trial.gradient @ step
+        if rising <= 0.2 * falling:
+            point, step, limit = trial, None, max(limit, 2 * np.abs(step).max())
+        else:
+            limit = np.abs(step).max() * np.clip(falling / (falling + rising), 0.2, 0.7)
+    raise ArithmeticError(f"Entropy balancing has not converged after {MAX_NEWTON_STEPS} steps. Try a higher softness.")
+
+
+def _newton_step(point: _Point, ridge: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, scaled by the Hessian's diagonal. However early they stop, the step leads downhill."""
+    step, residual = np.zeros(len(ridge)), -point.gradient
+    direction = residual / point.diagonal
+    size = first_size = residual @ direction
+    for _ in range(MAX_PRODUCTS):
+        product = _stratum_sums(point.rated, let(_own_entries(direction), _words_moved))[0] + ridge * direction
+        length = size / (direction @ product)
+        step, residual = step + length * direction, residual - length * product
+        size, last_size = residual @ (residual / point.diagonal), size
+        if size <= STEP_RESIDUAL**2 * first_size:
             break
-        step_limit, last_error = step_limit / (2 if error >= last_error else 1), error
-        step = np.linalg.solve(hessian + np.diag(ridge), gradient)
-        # Rounding hides the order in which partial sums arrived, so that a rerun takes the same steps.
-        multipliers = np.round(multipliers - step * min(1.0, step_limit / np.abs(step).max()), 7)
-    return multipliers
-
-
-def _dual_derivatives(rated: DataFrame, strata: int, max_rate: int) -> tuple[np.ndarray, np.ndarray]:
-    """The words taken per stratum, and their Jacobian once the sources' multipliers have been eliminated."""
-    free = _words_taken(F.transform("rates", lambda rate: F.when(rate < max_rate, rate).otherwise(0.0)))
-    cells = rated.select(free.alias("free"), F.posexplode(_words_taken(F.col("rates"))).alias("stratum", "taken"))
-    own = F.col("free")[F.col("stratum")]
-    share = F.coalesce(F.try_divide(own, _total(F.col("free"))), F.lit(0.0))
-    coupling = (F.sum(share * F.col("free")[other]) for other in range(strata))
-    sums = np.zeros((strata, strata + 2))
-    for stratum, *values in cells.groupBy("stratum").agg(F.sum("taken"), F.sum(own), *coupling).collect():
-        sums[stratum] = values
-    return sums[:, 0], np.diag(sums[:, 1]) - sums[:, 2:]
+        direction = residual / point.diagonal + size / last_size * direction
+    return step
+
+
+def _words_moved(changes: Column) -> Column:
+    """How a source's words follow small changes of the multipliers, while its own keeps their total on target."""
+    mean = _ratio(_total(F.zip_with("free", changes, lambda words, change: words * change)), _total(F.col("free")))
+    return let(mean, lambda offset: F.zip_with("free", changes, lambda words, change: words * (change - offset)))
+
+
+def _ratio(part: Column, whole: Column) -> Column:
+    return F.when(whole > 0, part / whole).otherwise(0.0)
 
 
 def _rounding_cuts(units: DataFrame, cells: DataFrame) -> DataFrame:

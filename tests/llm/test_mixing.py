@@ -2,9 +2,10 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
-from chartmill.llm import queries
+from chartmill.llm import mixing, queries
 from chartmill.llm.mixing import mix_sources, repeat_copies
 from chartmill.llm.recipe import mix_by_recipe
 from tests.compare import frame_of, rows_of, tuples_of
@@ -65,6 +66,54 @@ def test_rates_are_tilted_to_keep_the_shares_of_the_languages(spark):
     assert sorted(repeated) == [(doc_id, copy) for doc_id in sorted(copies) for copy in range(copies[doc_id])]
 
 
+def plain_rates(masses, targets, softness, max_rate=2):
+    """Meet the sources' and the strata's conditions in turn, each by bisection, until nothing moves."""
+
+    def root(excess, size):
+        low, high = np.full(size, -60.0), np.full(size, 60.0)
+        for _ in range(50):
+            is_above = excess((low + high) / 2) > 0
+            low, high = np.where(is_above, low, (low + high) / 2), np.where(is_above, (low + high) / 2, high)
+        return low
+
+    def rates(by_source, by_stratum):
+        return np.minimum(np.exp(by_source[:, None] + by_stratum), max_rate)
+
+    wanted, strata = masses.sum(axis=0) * targets.sum() / masses.sum(), np.zeros(masses.shape[1])
+    for _ in range(400):
+        sources = root(lambda x: (masses * rates(x, strata)).sum(axis=1) - targets, len(targets))
+        strata = root(lambda x: (masses * rates(sources, x)).sum(axis=0) + wanted * (softness * x - 1), len(strata))
+    return rates(sources, strata)
+
+
+def mixed_cells(spark, masses, weights, **options):
+    rows = [(n, "word " * size, str(at[1]), str(at[0])) for n, (at, size) in enumerate(np.ndenumerate(masses)) if size]
+    given = frame_of(spark, "source string, weight double", [(str(at), weight) for at, weight in enumerate(weights)])
+    rates, targets = np.zeros(masses.shape), np.zeros(len(masses))
+    for row in rows_of(mix_sources(documents(spark, rows), given, **options).drop("text")):
+        rates[int(row["source"]), int(row["lang"])], targets[int(row["source"])] = row["rate"], row["target"]
+    return rates, targets
+
+
+def test_a_hundred_languages_each_keep_their_share(spark):
+    masses = np.random.default_rng(0).integers(1, 60, (3, 100))
+    rates, _ = mixed_cells(spark, masses, [3.0, 1.0, 2.0], max_rate=9, softness=1e-6)
+    assert (rates * masses).sum(axis=0) == pytest.approx(masses.sum(axis=0), rel=1e-3)
+
+
+def test_rates_equal_those_of_plain_fitting_where_caps_and_shares_conflict(spark):
+    draw = np.random.default_rng(1)
+    masses = draw.integers(1, 300, (6, 40)) * (draw.random((6, 40)) < 0.3) + np.eye(6, dtype=int)[np.arange(40) % 6].T
+    rates, targets = mixed_cells(spark, masses, [9.0, 1.0, 2.0, 0.0, 5.0, 0.01], total_rate=1.1)
+    assert (rates == 2).any() and rates == pytest.approx(plain_rates(masses, targets, 0.05) * (masses > 0), abs=2e-3)
+
+
+def test_multipliers_that_have_not_converged_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError):
+        mixed_cells(spark, np.array([[80, 20], [20, 80]]), [3.0, 1.0])
+
+
 def test_an_empty_table(spark):
     assert checked_rows(mix_by_recipe(documents(spark, [])), []) == []
 
