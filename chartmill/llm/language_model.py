@@ -10,35 +10,30 @@ from __future__ import annotations
 
 import json
 import math
-import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import pairwise
-from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
-from chartmill.cluster.storage import Location, arrow_uri
-from chartmill.llm.batches import find_sorted, hash_range, per_text, run_bounds, small_batches
+from chartmill.cluster.storage import Location
+from chartmill.llm.batches import run_bounds, small_batches
 from chartmill.llm.corpus import materialise, whole_text
 from chartmill.llm.kneser_ney import START, Tokens, discounts, ngram_keys
+from chartmill.llm.mapped_files import by_shard, store_batch
 
-TEXT_BYTES_PER_SHARD = 8 << 20
+NGRAMS_PER_SHARD = 500_000
 RECORDS_PER_MERGE = 1_000_000
-MAX_COPIED_BYTES = 16 << 30
-_SCORED_BYTES = 2 << 20
+_SKETCH_KEYS = 128
 _MANIFEST = "model.json"
 # Of an n-gram: its plain and adjusted count; and as a context, the total adjusted count of the n-grams that extend
 # it and how many of them have an adjusted count of one, two and more. The longest n-grams have only the first.
-_FIELDS = ("count", "adjusted", "total", "ones", "twos", "more")
+FIELDS = ("count", "adjusted", "total", "ones", "twos", "more")
 _OUTPUT = pa.schema(
     {
         "shard": pa.int32(),
@@ -90,8 +85,8 @@ def train_ngram_model(
     Without one it lasts as long as the application. A null or empty text adds one end token. A model of no rows
     knows only the unknown word, and so gives every text the probability 1.
 
-    A task holds the distinct n-grams of one of the ``shards``. By default there are enough for a corpus in which no
-    n-gram repeats; a very large one repeats most, and is better served by one shard per few million distinct ones.
+    A task holds the distinct n-grams of one of the ``shards``, and writes them as one file. By default each length
+    gets one for every ``NGRAMS_PER_SHARD`` distinct n-grams, which takes one more pass over the texts to estimate.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -100,14 +95,14 @@ def train_ngram_model(
     home = Location(spark, folder)
     home.make_folder()
     texts = docs.select(whole_text().alias("text"))
-    shards = shards or _enough_shards(texts, order)
+    counts = [shards] * order if shards else _enough_shards(texts, order)
 
-    packets = texts.mapInArrow(partial(_count_ngrams, order, shards), from_arrow_schema(_OUTPUT))
-    files, summaries, stored_bytes = [[None] * shards for _ in range(order)], np.zeros((order, 7), np.int64), 0
+    packets = texts.mapInArrow(partial(_count_ngrams, order, counts[-1]), from_arrow_schema(_OUTPUT))
+    files, summaries, stored_bytes = [[None] * count for count in counts], np.zeros((order, 7), np.int64), 0
     with scratch_scope(spark):
         for length in range(order, 0, -1):
-            dealt = packets.select("shard", "records", "packet").repartitionById(shards, "shard")
-            store = partial(_store_shard, arrow_uri(home.uri), length, length == order, shards)
+            dealt = packets.select("shard", "records", "packet").repartitionById(counts[length - 1], "shard")
+            store = partial(_store_shard, home.uri, length, length == order, counts[length - 2])
             written = materialise(dealt.mapInArrow(store, from_arrow_schema(_OUTPUT)), "ngrams").frame
             for row in written.where("file IS NOT NULL").drop("packet").collect():
                 files[length - 1][row["shard"]] = row["file"]
@@ -123,97 +118,29 @@ def train_ngram_model(
     return model
 
 
-def score_texts(docs: DataFrame, model: NgramModel, base_smoothing: float = 0.1) -> DataFrame:
-    """Add ``n_tokens``, ``n_known``, the log10 probability ``score``, ``perplexity`` and ``base_score``.
+def _enough_shards(texts: DataFrame, order: int) -> list[int]:
+    """The shards for each length, by its number of distinct n-grams as estimated from their lowest keys.
 
-    The last is the log10 probability under the model's plain word counts, each raised by ``base_smoothing``; it
-    shows what context adds. A null or empty text is scored as one end token. Nothing is shuffled: workers map the
-    files where they are if the folder is mounted, and the system keeps the pages in use. From any other store,
-    Spark copies them to each executor, which is refused above ``MAX_COPIED_BYTES``.
+    Above order 2, the shorter n-grams that a task passes on hardly repeat, so a shard must be smaller.
     """
-    tables = MappedModel(docs.sparkSession, model)
+    lowest = texts.mapInArrow(partial(_lowest_keys, order), "length long, key double").distinct()
+    ranked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("length").orderBy("key")))
+    last_keys = dict(ranked.where(F.col("rank") == _SKETCH_KEYS).select("length", "key").collect())
+    capacity = NGRAMS_PER_SHARD / (2 if order > 2 else 1)
+    return [math.ceil(_SKETCH_KEYS / last_keys.get(length, 1) / capacity) for length in range(1, order + 1)]
 
-    def scores(texts: pa.Array) -> list[np.ndarray]:
-        tokens = Tokens.of(texts, model.order)
-        predictions = list(tables.predict(tokens))
-        word_counts, probabilities = predictions[0].counts, predictions[-1].probabilities
-        base = (word_counts + base_smoothing) / (model.tokens + base_smoothing * (model.vocabulary_size + 1))
-        per_token = ((word_counts > 0).astype(np.int64), np.log10(base), np.log10(probabilities))
-        return [np.diff(tokens.bounds), *map(tokens.sum_by_text, per_token)]
 
-    schema = "n_tokens long, n_known long, base_score double, score double"
-    scored = docs.withColumns(per_text(scores, whole_text(), schema, _SCORED_BYTES))
-    return scored.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
-
-
-@dataclass(frozen=True)
-class Prediction:
-    """For each predicted token, by its n-gram of one length: the plain count, the weight that the context gives to
-    the shorter prediction, and the interpolated probability."""
-
-    counts: np.ndarray
-    backoffs: np.ndarray
-    probabilities: np.ndarray
-
-
-class MappedModel:
-    """A model's arrays as a worker sees them. Each file is mapped when it is first needed."""
-
-    def __init__(self, spark: SparkSession, model: NgramModel):
-        self._model = model
-        self._local_folder = _reachable(spark, model)
-        self._mapped: dict[str, list[np.ndarray]] = {}
-
-    def predict(self, tokens: Tokens) -> Iterator[Prediction]:
-        """The predictions from no context up to the longest."""
-        probabilities = np.full(len(tokens.places), self._model.uniform)
-        context = np.array(self._model.empty_context, float)[:, None]
-        for length, discount in enumerate(self._model.discounts, 1):
-            fields = self._look_up(length, tokens.keys(length))
-            adjusted = fields[0 if length == self._model.order else 1, tokens.places]
-            own = adjusted - np.array([0.0, *discount])[np.minimum(adjusted, 3)]
-            set_aside = discount[0] * context[1] + discount[1] * context[2] + discount[2] * context[3]
-            total = np.maximum(context[0], 1)
-            backoffs = np.where(context[0] > 0, set_aside / total, 1.0)
-            probabilities = own / total + backoffs * probabilities
-            yield Prediction(fields[0, tokens.places], backoffs, probabilities)
-            context = fields[2:, tokens.places - 1]
-
-    def _look_up(self, length: int, keys: np.ndarray) -> np.ndarray:
-        """A column of fields for each key, zeros if it is unknown. Sorted keys read each file from front to back."""
-        files = self._model.files[length - 1]
-        distinct, inverse = np.unique(keys, return_inverse=True)
-        fields = np.zeros((1 if length == self._model.order else len(_FIELDS), len(distinct)), np.int64)
-        for shard, part in _by_shard(distinct, len(files)):
-            if files[shard]:
-                stored_keys, *stored_fields = self._arrays(files[shard])
-                found, places = find_sorted(stored_keys, distinct[part])
-                fields[:, part.start + found] = [field[places] for field in stored_fields]
-        return fields.take(inverse, axis=1)
-
-    def _arrays(self, name: str) -> list[np.ndarray]:
-        if name not in self._mapped:
-            with pa.memory_map(f"{self._local_folder()}/{name}") as mapped:
-                self._mapped[name] = [column.to_numpy() for column in pa.ipc.open_file(mapped).get_batch(0).columns]
-        return self._mapped[name]
-
-
-def _reachable(spark: SparkSession, model: NgramModel) -> Callable[[], str]:
-    """A function that tells a worker under which path it finds the model's files."""
-    address = urlparse(model.folder)
-    path = unquote(address.path)
-    if address.scheme == "file":
-        return lambda: path
-    if model.stored_bytes > MAX_COPIED_BYTES:
-        raise ValueError(f"A model of {model.stored_bytes} bytes must be in a folder that executors have mounted.")
-    spark.sparkContext.addFile(model.folder, recursive=True)
-    return lambda: SparkFiles.get(path.rpartition("/")[2])
-
-
-def _enough_shards(texts: DataFrame, order: int) -> int:
-    """Above order 2, the shorter n-grams that a task passes on hardly repeat, and take four times the memory."""
-    text_bytes = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
-    return math.ceil(text_bytes * (4 if order > 2 else 1) / TEXT_BYTES_PER_SHARD)
+def _lowest_keys(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's lowest distinct keys of each length, as fractions of the highest possible key."""
+    lowest = dict.fromkeys(range(1, order + 1), np.zeros(0, np.uint64))
+    for batch in small_batches(batches):
+        tokens = Tokens.of(batch["text"], order)
+        for length, kept in lowest.items():
+            keys = tokens.keys(length)
+            lower = keys[keys < kept[-1]] if len(kept) == _SKETCH_KEYS else keys
+            lowest[length] = np.union1d(kept, lower)[:_SKETCH_KEYS]
+    for length, kept in lowest.items():
+        yield pa.record_batch({"length": np.full(len(kept), length), "key": kept / 2.0**64})
 
 
 def _count_ngrams(order: int, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -232,8 +159,8 @@ def _count_ngrams(order: int, shards: int, batches: Iterable[pa.RecordBatch]) ->
 def _store_shard(
     folder: str, length: int, longest: bool, shards: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Write one key range. A file's name is unique to its attempt, so retries and speculation can't corrupt it."""
-    height = length + (1 if longest else len(_FIELDS))
+    """Write one key range, and deal what it says about shorter n-grams out to their ``shards``."""
+    height = length + (1 if longest else len(FIELDS))
     held, unmerged, shard = [], 0, None
     for row in (row for batch in batches for row in batch.to_pylist()):
         packed = pa.decompress(row["packet"], 8 * height * row["records"], "zstd")
@@ -247,12 +174,9 @@ def _store_shard(
     words, fields = records[:length], records[length:]
     counts, adjusted = fields[0], fields[0 if longest else 1]
 
-    name = f"{length}-grams-{shard:06d}-{uuid.uuid4().hex}.arrow"
     narrowed = (field.astype(np.min_scalar_type(field.max())) for field in fields)
-    table = pa.record_batch([keys, *narrowed], ["key", *_FIELDS[: len(fields)]])
-    files, path = fs.FileSystem.from_uri(folder)
-    with files.open_output_stream(f"{path}/{name}") as sink, pa.ipc.new_file(sink, table.schema) as writer:
-        writer.write_batch(table)
+    table = pa.record_batch([keys, *narrowed], ["key", *FIELDS[: len(fields)]])
+    name = store_batch(folder, f"{length}-grams-{shard:06d}", table)
     summary = [*(adjusted == count for count in (1, 2, 3, 4)), counts > 0, counts, adjusted]
     report = {"shard": shard, "file": name, "file_bytes": table.nbytes, "summary": [int(row.sum()) for row in summary]}
     yield pa.RecordBatch.from_pylist([report], _OUTPUT)
@@ -286,11 +210,6 @@ def _packets(parts: list[np.ndarray], length: int, shards: int) -> pa.RecordBatc
             "records": part.stop - part.start,
             "packet": pa.compress(records[:, part].tobytes(), "zstd", asbytes=True),
         }
-        for shard, part in _by_shard(keys, shards)
+        for shard, part in by_shard(keys, shards)
     ]
     return pa.RecordBatch.from_pylist(rows, _OUTPUT)
-
-
-def _by_shard(sorted_keys: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    owners = hash_range(sorted_keys, shards)
-    return ((int(owners[start]), slice(start, stop)) for start, stop in pairwise(run_bounds(owners).tolist()))

@@ -13,8 +13,9 @@ from chartmill.llm.collocations import mine_collocations, top_collocations
 from chartmill.llm.corpus import read_corpus_table, whole_text
 from chartmill.llm.decontamination import find_benchmark_items
 from chartmill.llm.html_extraction import extract_main_text, train_content_model
-from chartmill.llm.language_model import score_texts, train_ngram_model
+from chartmill.llm.language_model import train_ngram_model
 from chartmill.llm.near_duplicates import group_near_duplicates
+from chartmill.llm.ngram_scores import score_texts
 from chartmill.llm.odd_sketch import Similarity
 from chartmill.llm.quality_classifier import classify_by_perplexity
 from chartmill.llm.quality_rules import remove_frequent_lines, text_measures
@@ -149,9 +150,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies")
 
 
-def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's length in words and in greedy word pieces."""
-    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), Vocabulary.from_file(VOCABULARY_FILE))
+def token_counts(spark: SparkSession, data_dir: str, vocabulary: str = VOCABULARY_FILE) -> DataFrame:
+    """Each document's length in words and in greedy pieces of a vocabulary, given by its file's name or path."""
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), Vocabulary.from_file(vocabulary))
     return counted.select("doc_id", "n_words", "n_tokens", "n_unknown")
 
 

@@ -44,6 +44,8 @@ class Vocabulary:
         A relative name is looked up in ``folder``, which defaults to the environment variable ``TOKENIZER_DIR``.
         """
         path = Path(folder or os.environ.get("TOKENIZER_DIR", ""), name)
+        if not path.is_file():
+            raise FileNotFoundError(f"No vocabulary at {path}. Give its full path or its folder, or set TOKENIZER_DIR.")
         if path.suffix == ".model":
             pieces = frozenset(_sentence_pieces(path))
             return cls(pieces, pieces, "\N{LOWER ONE EIGHTH BLOCK}".encode())

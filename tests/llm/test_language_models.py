@@ -2,12 +2,13 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from chartmill.llm import language_model, quality_classifier, queries
+from chartmill.llm import language_model, mapped_files, ngram_scores, quality_classifier, queries
 from chartmill.llm.batches import hash_words
 from tests.compare import Tables, rows_of
 from tests.llm.brute_force import END, START, KneserNey
@@ -34,21 +35,43 @@ def test_the_definition_gives_a_probability_distribution(context):
 
 @pytest.mark.parametrize("order", [1, 2, 4])
 def test_a_stored_model_scores_by_the_definition(spark, tmp_path, monkeypatch, order):
-    monkeypatch.setattr(language_model, "TEXT_BYTES_PER_SHARD", 50_000)
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 5_000)
     monkeypatch.setattr(language_model, "RECORDS_PER_MERGE", 2_000)
     training, folder = ODD_ROWS + TRAINING, str(tmp_path / "a model")
     language_model.train_ngram_model(documents(spark, training), order, folder)
     model, expected = language_model.load_ngram_model(spark, folder), KneserNey([row[1] for row in training], order)
-    for row in checked_rows(language_model.score_texts(documents(spark, ODD_ROWS + UNSEEN), model), ODD_ROWS + UNSEEN):
+    for row in checked_rows(ngram_scores.score_texts(documents(spark, ODD_ROWS + UNSEEN), model), ODD_ROWS + UNSEEN):
         assert row["n_tokens"] == len(lower_words(row["text"])) + 1
         assert row["score"] == pytest.approx(expected.score(row["text"]), rel=1e-9)
         assert row["perplexity"] == pytest.approx(10 ** (-row["score"] / row["n_tokens"]))
 
 
+@pytest.mark.parametrize(("limit", "order"), [("MAX_OPEN_MAPS", 3), ("MAX_MAPPED_BYTES", 1)])
+def test_a_model_too_large_to_map_is_joined_and_scores_the_same(spark, monkeypatch, limit, order):
+    monkeypatch.setattr(ngram_scores, limit, 2)
+    monkeypatch.setattr(ngram_scores, "JOINED_SLICE_BYTES", 20_000)
+    monkeypatch.delattr(ngram_scores, "MappedModel")
+    model = language_model.train_ngram_model(documents(spark, TRAINING), order, shards=40)
+    expected, rows = KneserNey([row[1] for row in TRAINING], order), ODD_ROWS + UNSEEN
+    for row in checked_rows(ngram_scores.score_texts(documents(spark, rows), model), rows):
+        assert row["score"] == pytest.approx(expected.score(row["text"]), rel=1e-9)
+
+
+def test_files_follow_the_distinct_ngrams_and_only_so_many_stay_mapped(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 500)
+    monkeypatch.setattr(mapped_files, "MAX_OPEN_MAPS", 2)
+    once, often = (language_model.train_ngram_model(documents(spark, TRAINING * times)) for times in (1, 30))
+    assert list(map(len, once.files)) == list(map(len, often.files))
+    assert once.ngrams / 700 < sum(map(len, once.files)) < once.ngrams / 300
+    folder = mapped_files.MappedFolder(spark, once.folder)
+    assert sum(folder.batch(name)["count"].sum().as_py() for name in once.files[1]) == once.tokens
+    assert len(folder._mapped) == 2
+
+
 def test_a_stored_model_of_no_rows_and_scoring_no_rows(spark):
     model = language_model.train_ngram_model(documents(spark, []))
-    assert checked_rows(language_model.score_texts(documents(spark, []), model), []) == []
-    for row in checked_rows(language_model.score_texts(documents(spark, ODD_ROWS), model), ODD_ROWS):
+    assert checked_rows(ngram_scores.score_texts(documents(spark, []), model), []) == []
+    for row in checked_rows(ngram_scores.score_texts(documents(spark, ODD_ROWS), model), ODD_ROWS):
         assert (row["n_known"], row["score"], row["base_score"]) == (0, 0, 0)
 
 
@@ -111,6 +134,29 @@ def test_a_group_of_copies_with_a_third_of_the_rows_neither_passes_junk_nor_reje
     assert thresholds["near trained"] == thresholds["none"]
 
 
+def test_thresholds_and_verdicts_follow_from_plain_quantiles(spark):
+    texts = [prose(seed, 150, vocabulary=20 * seed) for seed in range(30, 90)]
+    rows = numbered(texts[:20], lang="de") + numbered(texts[20:], lang=None)
+    model = quality_classifier.train_trusted_model(documents(spark, TRAINING))
+    plain = KneserNey([row[1] for row in TRAINING], 3)
+    levels = {text: -plain.score(text) / 151 for text in texts}
+    judged = quality_classifier.classify_by_perplexity(documents(spark, rows), model, fence=0.25, min_ratio=1)
+    found = checked_rows(judged, rows)
+    for row in found:
+        lower, median = np.quantile([levels[text] for _, text, lang, _ in rows if lang == row["lang"]], [0.25, 0.5])
+        limit, level = median + 1.5 * (median - lower), levels[row["text"]]
+        assert math.log10(row["threshold"]) == pytest.approx(limit, abs=0.003)
+        assert row["kept"] == (level <= limit) or abs(level - limit) < 0.003
+    assert {row["kept"] for row in found} == {True, False}
+
+
+def test_a_perplexity_right_at_the_threshold_is_kept_and_no_rows_give_none(spark):
+    model = quality_classifier.train_trusted_model(documents(spark, []))
+    for rows in (UNSEEN, []):
+        judged = quality_classifier.classify_by_perplexity(documents(spark, rows), model, min_ratio=1)
+        assert all(row["perplexity"] == row["threshold"] and row["kept"] for row in checked_rows(judged, rows))
+
+
 def test_without_trusted_text_every_document_with_words_is_kept(spark):
     model = quality_classifier.train_trusted_model(documents(spark, []))
     for row in checked_rows(quality_classifier.classify_by_perplexity(documents(spark, ODD_ROWS), model), ODD_ROWS):
