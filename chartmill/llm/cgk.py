@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from chartmill.llm.batches import GOLDEN, bounds_of, find_sorted, ranges, run_bounds
+from chartmill.llm.batches import GOLDEN, bounds_of, eight_byte_view, find_sorted, mix, ranges, run_bounds, slices
 
 STEPS_PER_KEY = 40
 SAMPLES_PER_KEY = 20
@@ -22,28 +22,32 @@ TRIALS = 400
 MAX_WALKS = 64
 # A longer item is covered by several windows, any one of which finds it.
 MAX_WINDOW = 1024
+PIECE_BYTES = 6
+_PIECES_PER_STEP = 1_000_000
 
 
 @dataclass(frozen=True)
 class Walk:
-    """The coins of one embedding of windows of ``size`` bytes, and the steps that each of its keys samples."""
+    """The coins of one embedding of windows of ``size`` bytes, and the steps and the seed of each of its keys."""
 
     size: int
     coins: np.ndarray
     sampled: np.ndarray
+    seeds: np.ndarray
 
     @classmethod
     def random(cls, size: int, generator: np.random.Generator) -> Walk:
         steps = min(STEPS_PER_KEY, 2 * size)
         keys = 2 * size // steps
         sampled = generator.permuted(np.tile(np.arange(steps) < SAMPLES_PER_KEY, (keys, 1)), axis=1)
-        return cls(size, generator.integers(256, size=(keys, steps, 2), dtype=np.uint8), sampled)
+        coins = generator.integers(256, size=(keys, steps, 2), dtype=np.uint8)
+        return cls(size, coins, sampled, generator.integers(2**64, size=keys, dtype=np.uint64))
 
     def keys(self, data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
         """Walk all windows at once and yield each key for all of them. A walk stays on its window's last byte."""
         positions, last = starts.copy(), starts + self.size - 1
-        for number, (coins, sampled) in enumerate(zip(self.coins, self.sampled, strict=True)):
-            key = np.full(len(starts), number + 1, np.uint64) * GOLDEN
+        for coins, sampled, seed in zip(self.coins, self.sampled, self.seeds, strict=True):
+            key = np.full(len(starts), seed)
             may_leave = (last - positions).min(initial=self.size) < len(coins)
             for (factor, offset), is_sampled in zip(coins, sampled, strict=True):
                 symbols = data.take(positions)
@@ -55,66 +59,49 @@ class Walk:
                     np.minimum(positions, last, out=positions)
             yield key
 
+    def text_windows(self, bounds: np.ndarray) -> np.ndarray:
+        """The starts of the windows of some texts, one every stride."""
+        stride = stride_of(self.size)
+        counts = np.maximum((np.diff(bounds) - self.size) // stride + 1, 0)
+        return np.repeat(bounds[:-1], counts) + stride * ranges(np.zeros_like(counts), counts)
+
+    def item_keys(self, data: np.ndarray, bounds: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Key by key, its distinct pairs of value and row. Every window counts, so one lines up with a text's."""
+        counts = np.diff(bounds)[rows] - self.size + 1
+        owners = np.repeat(rows, counts)
+        for keys in self.keys(data, ranges(bounds[rows], counts)):
+            order = np.argsort(keys, kind="stable")
+            distinct = order[run_bounds(keys[order], owners[order])[:-1]]
+            yield keys[distinct], owners[distinct]
 
-class _Table:
-    """The keys of some items' windows under one walk. Every window is listed, so one always lines up with a text's."""
-
-    def __init__(self, walk: Walk, items: Sequence[bytes], numbers: np.ndarray):
-        data, bounds = _joined([items[number] for number in numbers])
-        counts = np.diff(bounds) - walk.size + 1
-        keys = np.concatenate(list(walk.keys(data, ranges(bounds[:-1], counts))))
-        owners = np.resize(np.repeat(numbers, counts), len(keys))
-        order = np.lexsort([owners, keys])
-        distinct = order[run_bounds(keys[order], owners[order])[:-1]]
-        self._walk, self._keys, self._items = walk, keys[distinct], owners[distinct].astype(np.int32)
-        self._dropped_bits = np.uint64(64 - (8 * len(keys)).bit_length())
-        self._occupied = np.zeros(2 ** (64 - int(self._dropped_bits)), bool)
-        self._occupied[keys >> self._dropped_bits] = True
-
-    def probe(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
-        size, stride = self._walk.size, stride_of(self._walk.size)
-        counts = np.maximum((np.diff(bounds) - size) // stride + 1, 0)
-        texts = np.repeat(np.arange(len(counts)), counts)
-        offsets = stride * ranges(np.zeros_like(counts), counts)
-        for keys in self._walk.keys(data, bounds[texts] + offsets):
-            windows = np.flatnonzero(self._occupied.take((keys >> self._dropped_bits).view(np.int64)))
-            found, first = find_sorted(self._keys, keys[windows])
-            windows = windows[found]
-            matches = np.searchsorted(self._keys, keys[windows], "right") - first
-            entries, windows = ranges(first, matches), np.repeat(windows, matches)
-            yield np.stack([texts[windows], self._items[entries], offsets[windows]])
-
-
-class ItemIndex:
-    """Hash tables over items, with enough walks to find ``target_recall`` of their copies with the most edits allowed.
-
-    The number of walks is measured for each window size, on items with random edits: the worst-case bound of the
-    embedding would ask for far more. Copies with fewer edits are found more often, and unchanged ones always.
-    """
 
-    def __init__(self, items: Sequence[bytes], max_edit_rate: float, target_recall: float, seed: int = 0):
-        generator = np.random.default_rng(seed)
-        expected_misses = TRIALS * (1 - target_recall)
-        allowed_misses = max(expected_misses - 2 * math.sqrt(expected_misses * target_recall), 0)
-        sizes = np.array([window_size(len(item)) for item in items])
-        self.tables: list[_Table] = []
-        for size in np.unique(sizes).tolist():
-            numbers = np.flatnonzero(sizes == size)
-            planted = generator.choice(numbers, TRIALS)
-            trials = _joined([_edited_copy(items[number][: 3 * size], max_edit_rate, generator) for number in planted])
-            missed = np.ones(TRIALS, bool)
-            for _ in range(MAX_WALKS):
-                self.tables.append(_Table(Walk.random(size, generator), items, numbers))
-                for texts, found, _ in self.tables[-1].probe(*trials):
-                    missed[texts[planted[texts] == found]] = False
-                if missed.sum() <= allowed_misses:
-                    break
-            else:
-                raise ValueError(f"A recall of {target_recall} can't be reached at an edit rate of {max_edit_rate}.")
-
-    def candidates(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Three rows with a column per collision: the text, the item, and the start of the text's window."""
-        return np.hstack([found for table in self.tables for found in table.probe(data, bounds)])
+def calibrated_walks(items: Sequence[bytes], max_edit_rate: float, target_recall: float, seed: int = 0) -> list[Walk]:
+    """Enough walks for each window size among the items to find ``target_recall`` of their most edited copies.
+
+    The number is measured on items with random edits: the worst-case bound of the embedding would ask for far more.
+    Copies with fewer edits are found more often, and unchanged ones always.
+    """
+    generator, walks = np.random.default_rng(seed), []
+    expected_misses = TRIALS * (1 - target_recall)
+    allowed_misses = max(expected_misses - 2 * math.sqrt(expected_misses * target_recall), 0)
+    sizes, joined_items = np.array([window_size(len(item)) for item in items]), _joined(items)
+    for size in np.unique(sizes).tolist():
+        numbers = np.flatnonzero(sizes == size)
+        planted, missed = generator.choice(numbers, TRIALS), np.ones(TRIALS, bool)
+        data, bounds = _joined([_edited_copy(items[number], max_edit_rate, generator) for number in planted])
+        for _ in range(MAX_WALKS):
+            walks.append(walk := Walk.random(size, generator))
+            starts = walk.text_windows(bounds)
+            trials = np.searchsorted(bounds, starts, "right") - 1
+            tables = walk.item_keys(*joined_items, numbers)
+            for keys, (known, owners) in zip(walk.keys(data, starts), tables, strict=True):
+                found, _ = find_sorted(np.sort(known + owners.view(np.uint64)), keys + planted[trials].view(np.uint64))
+                missed[trials[found]] = False
+            if missed.sum() <= allowed_misses:
+                break
+        else:
+            raise ValueError(f"A recall of {target_recall} can't be reached at an edit rate of {max_edit_rate}.")
+    return walks
 
 
 def stride_of(size: int) -> int:
@@ -129,6 +116,32 @@ def window_size(length: int) -> int:
     return size
 
 
+def pieces_missing(
+    items: tuple[np.ndarray, np.ndarray], numbers: np.ndarray, data: np.ndarray, lows: np.ndarray, highs: np.ndarray
+) -> np.ndarray:
+    """For each numbered item and stretch of ``data``, a lower bound on :func:`infix_distance`, for all pairs at once.
+
+    The item is cut into pieces that don't overlap. An edit spoils at most one, so it takes an edit for each piece that
+    the stretch lacks. Pieces are compared by hash, which can only lower the bound.
+    """
+
+    def marks(source: np.ndarray, places: np.ndarray) -> np.ndarray:
+        return mix(eight_byte_view(source)[places] << 64 - 8 * PIECE_BYTES) >> 32 << 32
+
+    depth = np.cumsum(np.bincount(lows, minlength=len(data) + 1) - np.bincount(highs, minlength=len(data) + 1))
+    covered, (item_data, item_bounds) = np.flatnonzero(depth), items
+    occurrences = np.sort(marks(data, covered) | covered.view(np.uint64))
+    counts = np.diff(item_bounds) // PIECE_BYTES
+    pieces = marks(item_data, np.repeat(item_bounds[:-1], counts) + PIECE_BYTES * ranges(np.zeros_like(counts), counts))
+    firsts, counts, missing = bounds_of(counts)[numbers], counts[numbers], np.zeros(len(numbers), np.int64)
+    for part in slices(counts, _PIECES_PER_STEP):
+        pairs = np.repeat(np.arange(part.start, part.stop), counts[part])
+        wanted = pieces[ranges(firsts[part], counts[part])] | lows[pairs].view(np.uint64)
+        distances = occurrences.take(np.searchsorted(occurrences, wanted), mode="clip") - wanted
+        missing += np.bincount(pairs[distances >= (highs - lows)[pairs].view(np.uint64)], minlength=len(numbers))
+    return missing
+
+
 def infix_distance(item: bytes, text: bytes) -> int:
     """The least edit distance between the item and any substring of the text, by Myers's bit-parallel algorithm."""
     if item in text:

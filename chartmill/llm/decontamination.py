@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,57 +11,52 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chartmill.llm.batches import flat_bytes, run_bounds, small_batches
-from chartmill.llm.cgk import ItemIndex, infix_distance
+from chartmill.cluster.scratch import scratch_path, scratch_scope
+from chartmill.llm.batches import flat_bytes, per_text, run_bounds, small_batches
+from chartmill.llm.cgk import infix_distance, pieces_missing, window_size
 from chartmill.llm.corpus import KEY, key_columns, materialise, whole_text, with_results, words_of
+from chartmill.llm.item_index import ItemIndex, build_item_index
 
-ITEM_BYTES_PER_BLOCK = 1 << 18
-_MATCH_SCHEMA = "id long, variant long, item_id long, edits long"
+_MATCH = ["item_id", "edits", "item_bytes"]
+_MATCH_SCHEMA = ", ".join(f"{name} long" for name in (*KEY, *_MATCH))
 
 
 def find_benchmark_items(
-    docs: DataFrame,
-    benchmark: DataFrame,
-    max_edit_rate: float = 0.05,
-    target_recall: float = 0.95,
-    min_item_bytes: int = 20,
+    docs: DataFrame, benchmark: DataFrame, max_edit_rate: float = 0.05, target_recall: float = 0.95
 ) -> DataFrame:
-    """Add ``matches``, the ``item_id`` and ``edits`` of each item in the text by id, and ``contaminated``.
+    """Add ``matches``, the ``item_id``, ``edits`` and ``item_bytes`` of each item in the text, and ``contaminated``.
 
     An item (``benchmark`` has ``item_id`` and ``text``) is in a text if some part of the text is within
     ``max_edit_rate`` times its length in edits. Both are compared as UTF-8, in lower case and with white space
     collapsed. Every match is verified exactly; an unchanged copy is always found, and one with the most edits
-    allowed with probability ``target_recall``. Null and empty items, and those below ``min_item_bytes``, which
-    would occur by chance, match nothing. Items with equal texts all match; items with one id count as one.
+    allowed with probability ``target_recall``. Null and blank items match nothing. All others match however short
+    they are, so filter by ``item_bytes`` if some would occur by chance. Items with equal texts all match; items with
+    one id count as one, the closest.
 
-    Texts aren't shuffled for the search. The benchmark is indexed and broadcast in blocks of about
-    ``ITEM_BYTES_PER_BLOCK``, each of which takes one pass over the documents.
+    Texts are searched in one scan, without a shuffle, whatever the size of the benchmark.
     """
     spark = docs.sparkSession
-    texts = docs.select(*key_columns(), whole_text().alias("text"))
-    found = [spark.createDataFrame([], _MATCH_SCHEMA).limit(0)]
-    for item_ids, items in _item_blocks(benchmark, max(min_item_bytes, 1)):
-        index = ItemIndex(items, max_edit_rate, target_recall)
-        matches = texts.mapInArrow(partial(_verified_matches, item_ids, items, index, max_edit_rate), _MATCH_SCHEMA)
-        found.append(materialise(matches, "benchmark-matches").frame)
-    closest = reduce(DataFrame.union, found).groupBy(*KEY, "item_id").agg(F.min("edits").alias("edits"))
-    listed = closest.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("item_id", "edits"))).alias("matches"))
-    marked = with_results(docs, materialise(listed, "contaminated").frame)
+    texts, result_path = docs.select(*key_columns(), whole_text().alias("text")), scratch_path(spark, "contaminated")
+    with scratch_scope(spark):
+        if index := build_item_index(_normalised_items(benchmark), max_edit_rate, target_recall):
+            found = texts.mapInArrow(partial(_verified_matches, index, max_edit_rate), _MATCH_SCHEMA)
+        else:
+            found = spark.createDataFrame([], _MATCH_SCHEMA)
+        closest = found.groupBy(*KEY, "item_id").agg(F.min(F.struct(*_MATCH)).alias("match"))
+        listed = closest.groupBy(*KEY).agg(F.sort_array(F.collect_list("match")).alias("matches"))
+        marked = with_results(docs, materialise(listed, "contaminated", result_path).frame)
     return marked.withColumns({"contaminated": F.isnotnull("matches"), "matches": F.coalesce("matches", F.array())})
 
 
-def _item_blocks(benchmark: DataFrame, min_bytes: int) -> Iterator[tuple[pa.Array, list[bytes]]]:
-    trimmed = F.array_join(words_of(whole_text()), " ")
-    items = benchmark.select(F.col("item_id").cast("long"), trimmed.alias("text"))
-    items = items.where(F.octet_length("text") >= min_bytes).distinct()
-    staged = materialise(items, "benchmark", bytes=F.sum(F.octet_length("text")))
-    blocks = math.ceil((staged.totals["bytes"] or 0) / ITEM_BYTES_PER_BLOCK)
-    for number in range(blocks):
-        block = staged.frame.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).toArrow()
-        if block.num_rows:
-            block = block.sort_by("text").combine_chunks().to_batches()[0]
-            data, bounds = _normalised(block["text"])
-            yield block["item_id"], [item.tobytes() for item in np.split(data, bounds[1:-1])]
+def _normalised_items(benchmark: DataFrame) -> DataFrame:
+    def normalise(texts: pa.Array) -> list[pa.Array]:
+        data, bounds = _normalised(texts)
+        items = [item.tobytes() for item in np.split(data, bounds[1:-1])]
+        return [pa.array(items), pa.array([window_size(len(item)) for item in items], pa.int32())]
+
+    trimmed = benchmark.select(F.col("item_id").cast("long"), F.array_join(words_of(whole_text()), " ").alias("text"))
+    distinct = trimmed.where(F.col("text") != "").distinct()
+    return distinct.withColumns(per_text(normalise, F.col("text"), "text binary, size int"))
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -75,22 +69,28 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return spaced[~surplus[:-1]], bounds - np.searchsorted(np.flatnonzero(surplus), bounds)
 
 
-def _verified_matches(
-    item_ids: pa.Array, items: list[bytes], index: ItemIndex, rate: float, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A collision is verified as far as a copy around its window could reach, and those that overlap together."""
-    lengths = np.array([len(item) for item in items])
+def _verified_matches(index: ItemIndex, rate: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A collision is verified as far as a copy around its window could reach, and those that overlap together.
+
+    Items that share a prompt all collide wherever it is quoted. A cheap bound that loses no match sorts them out.
+    """
     for batch in small_batches(batches):
         data, bounds = _normalised(batch["text"])
-        collisions = index.candidates(data, bounds)
-        rows, numbers, starts = collisions[:, np.lexsort(collisions[::-1])]
-        reach = np.ceil((1 + rate) * lengths[numbers]).astype(np.int64)
-        lows = np.maximum(bounds[rows] + starts - reach, bounds[rows])
-        highs = np.minimum(bounds[rows] + starts + lengths[numbers] + reach, bounds[rows + 1])
-        runs = run_bounds(rows, numbers, np.cumsum(lows > np.roll(highs, 1)))
-        rows, numbers, lows, highs = rows[runs[:-1]], numbers[runs[:-1]], lows[runs[:-1]], highs[runs[1:] - 1]
-        stretches = zip(numbers, lows, highs, strict=True)
-        edits = np.array([infix_distance(items[item], data[low:high].tobytes()) for item, low, high in stretches], int)
-        close = edits <= rate * lengths[numbers]
-        columns = [*batch.select(KEY).take(rows[close]).columns, item_ids.take(numbers[close]), edits[close]]
-        yield pa.record_batch(columns, [*KEY, "item_id", "edits"])
+        numbers, starts = index.collisions(data, bounds)
+        if not len(numbers):
+            continue
+        present, numbers = np.unique(numbers, return_inverse=True)
+        items, rows = index.items(present), np.searchsorted(bounds, starts, "right") - 1
+        lengths = pc.binary_length(items["text"]).to_numpy().astype(np.int64)[numbers]
+        reach = np.ceil((1 + rate) * lengths).astype(np.int64)
+        lows, highs = np.maximum(starts - reach, bounds[rows]), np.minimum(starts + lengths + reach, bounds[rows + 1])
+        runs = run_bounds(numbers, rows, np.cumsum(lows > np.roll(highs, 1)))
+        rows, numbers, lengths, lows = (column[runs[:-1]] for column in (rows, numbers, lengths, lows))
+        highs = highs[runs[1:] - 1]
+
+        edits = pieces_missing(flat_bytes(items["text"]), numbers, data, lows, highs)
+        for at in np.flatnonzero(edits <= rate * lengths):
+            edits[at] = infix_distance(items["text"][numbers[at]].as_py(), data[lows[at] : highs[at]].tobytes())
+        close = edits <= rate * lengths
+        matches = [items["item_id"].take(numbers[close]), edits[close], lengths[close]]
+        yield pa.record_batch([*batch.select(KEY).take(rows[close]).columns, *matches], [*KEY, *_MATCH])
