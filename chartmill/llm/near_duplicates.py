@@ -5,6 +5,9 @@ all its pairs, so links are sought in two passes. The first compares small slice
 node's best partners, which joins most of each group. The second is exhaustive: it compares the sketches of all
 members of a bucket that are still in different components, and tests each node against every component in which it
 has a likely partner. Both compare in tiles of bounded size, and the pairs within a tile never leave it.
+
+Pages made from one template crowd the same buckets without being alike. Those that have too many shingles of their own
+to be like each other are found by counting, and are not compared among themselves at all.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.skew import sharing_keys, skew_join
-from chartmill.llm.batches import flat_bytes, per_text, ranges, run_bounds, slices, whole_groups
+from chartmill.llm.batches import flat_bytes, per_text, ranges, run_bounds, slices, small_batches, whole_groups
 from chartmill.llm.corpus import KEY, key_columns, materialise, text_hash, whole_text, with_columns_aside, with_results
 from chartmill.llm.odd_sketch import Similarity, estimated_similarity, minhash_samples, odd_sketches
 from chartmill.operators.components import connected_components
@@ -101,11 +104,36 @@ def _link_suspects(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     labels = connected_components(_confirm(best, apart, similarity))
 
     joined = suspects.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    rest = _likely_components(_tiles_across_components(joined), similarity).select("node", "component").distinct()
+    crowded = suspects.where(F.array_max("buckets.count") > BLOCK_NODES).join(labels, "node", "left_anti")
+    loners = _mutually_unlike(crowded, similarity).withColumn("camp", F.lit(b""))
+    camps = joined.join(loners, "node", "left").withColumn("camp", F.coalesce("camp", "component"))
+    rest = _likely_components(_tiles_across_camps(camps), similarity).select("node", "component").distinct()
     known = labels.select("node", F.col("component").alias("neighbour"))
     return connected_components(_confirm(rest, joined, similarity).unionByName(known))
 
 
+def _mutually_unlike(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the nodes of which no two can be alike.
+
+    Two sets that are alike share at least ``2t / (1 + t)`` of their mean size, and so at least that much of one of
+    them. A node that has less than that in common with all the others together can't be that one.
+    """
+
+    def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, _SLICE_BYTES):
+            sets = [found.view(np.int64) for found in similarity.shingle_sets(batch["text"])]
+            yield pa.record_batch([batch["node"], sets], ["node", "shingles"])
+
+    sets = nodes.select("node", "text").mapInArrow(shingles, "node binary, shingles array<long>")
+    sets = materialise(sets, "crowded-sets").frame.withColumn("owner", F.xxhash64("node"))
+    uses = sets.select("owner", F.explode("shingles").alias("shingle"))
+    single_uses = uses.groupBy("shingle").agg(F.min("owner").alias("owner"), F.count("*").alias("uses"))
+    counted = sets.join(single_uses.where("uses = 1").groupBy("owner").agg(F.count("*").alias("own")), "owner")
+    size, percent = F.size("shingles").cast("long"), similarity.percent
+    unlike = counted.where((size - F.col("own")) * (100 + percent) < 2 * percent * size)
+    return materialise(unlike.select("node"), "unlike").frame
+
+
 def _blocks(nodes: Column) -> Column:
     return F.ceil(nodes / BLOCK_NODES)
 
@@ -117,21 +145,21 @@ def _bucket_slices(nodes: DataFrame) -> DataFrame:
     return members.withColumns({"tile": F.xxhash64("bucket", block), "asks": F.lit(True), "answers": F.lit(True)})
 
 
-def _tiles_across_components(nodes: DataFrame) -> DataFrame:
-    """Tiles in which every two members of a bucket meet, unless both are in the bucket's largest component.
+def _tiles_across_camps(nodes: DataFrame) -> DataFrame:
+    """Tiles in which every two members of a bucket meet, unless both are in its largest ``camp``, which needs no links.
 
     The members outside it fill the first blocks. Each of those blocks asks itself and every later block.
     """
-    members = nodes.select("node", "component", "sketch", F.explode("buckets.bucket").alias("bucket"))
-    parts = members.groupBy("bucket", "component").count()
+    members = nodes.select("node", "component", "camp", "sketch", F.explode("buckets.bucket").alias("bucket"))
+    parts = members.groupBy("bucket", "camp").count()
     buckets = parts.groupBy("bucket").agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
+        F.max(F.struct("count", "camp"))["camp"].alias("largest"),
         _blocks(F.sum("count") - F.max("count")).alias("outer_blocks"),
         _blocks(F.max("count")).alias("inner_blocks"),
     )
     in_open_buckets = skew_join(members, buckets.where("outer_blocks > 0"), ["bucket"], ["node"])
     outer, inner, draw = F.col("outer_blocks"), F.col("inner_blocks"), F.xxhash64("node", "bucket")
-    is_inner = F.col("component") == F.col("largest")
+    is_inner = F.col("camp") == F.col("largest")
     own_block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     met_blocks = F.sequence(F.lit(0), outer - 1 + F.when(is_inner, 0).otherwise(inner))
     placed = in_open_buckets.select("*", own_block.alias("own"), F.explode(met_blocks).alias("met"))

@@ -58,6 +58,17 @@ def test_large_groups_around_the_threshold_lose_no_link(spark, monkeypatch):
     assert_matches_brute_force(spark, numbered(variant() for _ in range(120)), 4)
 
 
+def test_pages_of_one_template_are_not_compared_in_pairs_and_lose_no_link(spark, monkeypatch):
+    doubts, confirm = [], near_duplicates._confirm
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 32)
+    monkeypatch.setattr(near_duplicates, "_confirm", lambda *args: doubts.append(args[0].count()) or confirm(*args))
+    template = stretch("template", 0, 174)
+    pages = [f"{template} {stretch(f'own{number}-', 0, 30)}" for number in range(400)]
+    shorter = [f"{template} {stretch(f'few{size}-', 0, size)}" for size in (13, 21, 22, 29)]
+    assert_matches_brute_force(spark, numbered([*pages, *shorter, pages[0] + " more"]), 5)
+    assert sum(doubts) < 10 * len(pages)
+
+
 def test_dropping_keeps_one_unchanged_row_per_group(spark):
     text = stretch("word", 0, 100)
     rows = [(2, text, "en", "a"), (2, text, "en", "a"), (2, text, "fr", "a"), (3, text + " more", "en", "b")]
