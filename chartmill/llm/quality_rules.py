@@ -90,7 +90,8 @@ def _hash_lines(docs: DataFrame, host: str) -> DataFrame:
 def _frequent_lines(hashed: DataFrame, lines: DataFrame, limits: LineLimits) -> DataFrame:
     host_sizes = hashed.groupBy("host").agg(F.count_distinct("variant").alias("host_documents"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("variant").alias("documents"))
-    repeated = counts.where(F.col("documents") > limits.max_documents).join(host_sizes, "host")
+    repeated = materialise(counts.where(F.col("documents") > limits.max_documents), "repeated-lines").frame
+    repeated = skew_join(repeated, host_sizes, ["host"], ["line"])
     allowed = F.least(limits.max_share * F.col("host_documents"), F.lit(limits.share_ceiling))
     return repeated.where(F.col("documents") > allowed).select("host", "line")
 

@@ -6,7 +6,7 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
-from tests.llm.corpora import lower_words
+from tests.llm.corpora import lower_words, words
 
 START, END = "<start of text>", "<end of text>"
 
@@ -70,6 +70,22 @@ def greedy_pieces(word, vocabulary):
     return pieces
 
 
+def frequent_lines(rows, limits):
+    """For each host and text, the numbers of the lines that go, and whether too little is left."""
+    lines = {
+        (host, text or ""): [tuple(words(re.sub("[0-9]+", "0", line.lower()))) for line in (text or "").split("\n")]
+        for _, text, _, host in rows
+    }
+    texts, result = Counter(host for host, _ in lines), {}
+    uses = Counter((host, line) for (host, _), own in lines.items() for line in set(own) if line)
+    for (host, text), own in lines.items():
+        allowed = max(limits.max_documents, min(limits.max_share * texts[host], limits.share_ceiling))
+        removed = [number for number, line in enumerate(own) if uses[host, line] > allowed]
+        total, lost = sum(map(len, own)), sum(len(own[number]) for number in removed)
+        result[host, text] = removed, bool(removed) and total - lost < max(limits.min_words, limits.min_share * total)
+    return result
+
+
 def collocations(rows, min_count, max_words=5, subsumed_percent=100):
     """Rows of language, phrase, count, score, words before the cut, the counts of both parts, and all words."""
     counts = Counter()

@@ -2,8 +2,9 @@ import duckdb
 import pytest
 
 from chartmill.llm import queries
-from chartmill.llm.quality_rules import remove_frequent_lines, text_measures
+from chartmill.llm.quality_rules import LineLimits, remove_frequent_lines, text_measures
 from tests.compare import assert_same_rows, frame_of, rows_of, tuples_of
+from tests.llm import brute_force
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, checked_rows, documents, numbered, prose
 
 BODIES = [prose(seed, 24).translate(str.maketrans("0123456789", "abcdefghij")) for seed in range(8)]
@@ -78,3 +79,16 @@ def test_the_job_matches_its_sql(spark, request, data):
         answer = database.sql(queries.QUALITY_VERDICTS_SQL)
         assert answer.columns == result.columns
         assert_same_rows(rows_of(result), [dict(zip(answer.columns, row)) for row in answer.fetchall()], answer.columns)
+
+
+def test_lines_on_both_sides_of_each_limit_against_plain_counting(spark):
+    def page(number):
+        shared = (f"Line {'x' * texts} No. {number}" for texts in range(1, 10) if number < texts)
+        return "\n".join([*shared, " ".join(["y" * (number + 1)] * (3 + 2 * number % 11))])
+
+    rows = [row for size in (12, 45, 90) for row in numbered(map(page, range(size)), source=f"host of {size}")]
+    rows, limits = ODD_ROWS + SITE + rows, LineLimits(max_documents=2, max_share=0.1, min_words=5, share_ceiling=6)
+    expected = brute_force.frequent_lines(rows, limits)
+    assert [len(expected[f"host of {size}", page(0)][0]) for size in (12, 45, 90)] == [7, 5, 3]
+    for row in checked_rows(remove_frequent_lines(documents(spark, rows), limits=limits), rows):
+        assert (row["removed_lines"], row["depleted"]) == expected[row["source"], row["text"] or ""]
