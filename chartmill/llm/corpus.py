@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ KEY = ["id", "variant"]
 _READ_COLUMNS = ("doc_id", "text", "lang", "source")
 _LAST_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = Lock()
+_cleanup_users: Counter[SparkSession] = Counter()
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -66,12 +71,29 @@ def materialise(rows: DataFrame, name: str, path: str | None = None, **totals: C
     of all of them at once.
     """
     spark = rows.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _shuffle_cleanup(spark):
         return write_rows(rows, path or scratch_path(spark, name), **totals)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark has this only as a session's setting. If it is off, it is on while any thread writes, and off again after.
+
+    A session of their own would spare other jobs the change, but would start a second set of Python workers.
+    """
+    with _cleanup_lock:
+        is_borrowed = _cleanup_users[spark] > 0 or spark.conf.get(_SHUFFLE_CLEANUP).lower() != "true"
+        if is_borrowed:
+            _cleanup_users[spark] += 1
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            if is_borrowed and (others := _cleanup_users.pop(spark) - 1):
+                _cleanup_users[spark] = others
+            elif is_borrowed:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def training_sample(rows: DataFrame, draw: Column, size: int) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import frame_of, rows_of
-from tests.llm.corpora import CLASHING, ODD_ROWS, documents, numbered, prose
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, numbered, prose, words
 
 ITEM = prose("benchmark item", 40)
 CLEAN = [(100 + seed, prose(seed, 200), "en", ("web", "news")[seed % 2]) for seed in range(60)]
@@ -51,6 +51,15 @@ def test_each_stage_removes_its_own_cases_and_keeps_clean_documents(spark, tmp_p
     assert all(row[name] == name for row in final for name in (*CLASHING, "kept", "copies", "matches"))
 
 
+@pytest.mark.parametrize("name", ["near_dedup", "decontamination", "mixing", "sharding"])
+def test_later_stages_cope_with_null_and_empty_texts(spark, tmp_path, name):
+    blank = [row for row in ODD_ROWS if not words(row[1])]
+    write_tables(spark, tmp_path, [], [], [(1, ITEM)])
+    rows = rows_of(dict(corpus_pipeline.STAGES)[name](spark, documents(spark, blank + CLEAN[:8]), str(tmp_path)))
+    kept, given = Counter(row["doc_id"] for row in rows), Counter(row[0] for row in blank + CLEAN[:8])
+    assert kept <= given + given if name == "mixing" else kept == given
+
+
 def test_empty_tables(spark, tmp_path):
     columns = write_tables(spark, tmp_path, [], [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -43,6 +43,14 @@ def test_the_transform_equals_sorting_all_suffixes(tmp_path, monkeypatch, block_
     assert not list(tmp_path.iterdir())
 
 
+def test_of_two_texts_with_one_id_and_one_passage_exactly_one_keeps_it(spark):
+    passage = prose("passage", 80)
+    rows = [(5, f"<{passage}>", "en", "web"), (5, f"[{passage}]", "en", "web")]
+    results = (repeated_spans.remove_repeated_spans(documents(spark, some), 100) for some in (rows, rows[::-1]))
+    one, other = (sorted((row["kept_bytes"] for row in checked_rows(result, rows)), key=len) for result in results)
+    assert one == other and list(map(len, one)) == [2, len(passage) + 2]
+
+
 def test_copies_passages_overlaps_and_odd_rows(spark):
     passage, text = prose("passage", 80), prose("text", 300)
     texts = [
