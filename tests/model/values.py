@@ -9,8 +9,8 @@ from fractions import Fraction
 import regex
 
 QUALITATIVE = (
-    *("positive", "negative", "detected", "not detected", "nil", "absent", "present"),
-    *("normal", "clear", "pale yellow", "n/a", "na"),
+    "positive", "negative", "detected", "not detected", "nil", "absent", "present",
+    "normal", "clear", "pale yellow", "n/a", "na",
 )
 MONTHS = {name.lower(): n for names in (calendar.month_abbr, calendar.month_name) for n, name in enumerate(names) if n}
 SPACE = r"\p{White_Space}"
