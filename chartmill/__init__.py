@@ -8,9 +8,21 @@ from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.plans.ingest import ingest_files, ingest_folder
 from chartmill.rules import RuleSet
 from chartmill.session import build_session
+from chartmill.sources.file_store import FileStore
 from chartmill.sources.warehouse import Warehouse
+from chartmill.streaming.notices import NoticeLoader, RetryPolicy
 
-__all__ = ["DedupPolicy", "RuleSet", "Warehouse", "build_session", "ingest_files", "ingest_folder"]
+__all__ = [
+    "DedupPolicy",
+    "FileStore",
+    "NoticeLoader",
+    "RetryPolicy",
+    "RuleSet",
+    "Warehouse",
+    "build_session",
+    "ingest_files",
+    "ingest_folder",
+]
 
 # Tasks receive the functions and classes that they use with their closures, so executors don't need the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
