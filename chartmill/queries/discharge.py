@@ -75,3 +75,37 @@ def map_medicines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _summaries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "discharge_sections")
+
+
+# Each listed medicine with its generic name, as common table expressions that end in ``mapped``.
+MAPPED_MEDICINES = r"""
+brands AS (
+    SELECT trim(regexp_replace(lower(spelling), '[^a-z0-9]+', ' ', 'g')) AS brand, min(ordinal) AS place,
+           arg_max(target_name, ordinal) AS generic
+    FROM term_aliases WHERE kind = 'medicine' GROUP BY brand HAVING brand != ''
+), printed AS (
+    SELECT *, regexp_replace(line.medicine, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS name,
+           regexp_replace(lower(name), '^(tab|inj|cap|syp|syrup|powder|sachet|amp)\.?[\pZ\t-\r\x85]+', '') AS formless,
+           trim(regexp_replace(formless, '[^a-z0-9]+', ' ', 'g')) AS name_key
+    FROM (
+        SELECT section_id, document_id, source_system, claim_no, unnest(medications) AS line,
+               generate_subscripts(medications, 1) - 1 AS med_idx
+        FROM discharge_sections
+    )
+), mapped AS (
+    SELECT section_id, document_id, source_system, claim_no, med_idx, name AS medication_medicine,
+           coalesce(generic, name) AS medicine, line.dose, line.frequency, line.medicine_type,
+           CASE WHEN brand = name_key THEN 'alias' WHEN brand != name_key THEN 'contains' ELSE 'passthrough' END
+               AS match_method
+    FROM printed LEFT JOIN brands ON contains(name_key, brand)
+    WHERE regexp_replace(lower(name), '[./ ]', '', 'g') NOT IN ('na', 'nil', 'none')
+      AND name_key NOT IN ('', 'na', 'nil', 'none', 'if')
+    QUALIFY row_number() OVER (PARTITION BY section_id, med_idx ORDER BY brand != name_key, place) = 1
+)"""
+
+MAP_MEDICINES_SQL = f"""
+WITH {MAPPED_MEDICINES}
+SELECT section_id, med_idx::INTEGER AS med_idx, medication_medicine, medicine, match_method, dose, frequency,
+       medicine_type
+FROM mapped
+"""

@@ -25,6 +25,14 @@ def scan_json_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.select("file_path", "path_rank", "size_bytes", unix_newlines(F.col("raw_text")).alias("file_text"))
 
 
+SCAN_JSON_FILES_SQL = r"""
+SELECT file_path, row_number() OVER (ORDER BY string_split(file_path, '/')) AS path_rank,
+       strlen(raw_text) AS size_bytes, regexp_replace(raw_text, '\r\n?', chr(10), 'g') AS file_text
+FROM landing_files
+WHERE ends_with(file_path, '.json')
+"""
+
+
 def validate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each JSON file's content hash, and the reason why it is unusable if it is."""
     validated = documents.validate_documents(read_spread(spark, data_dir, "landing_files"))

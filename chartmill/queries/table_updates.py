@@ -19,6 +19,7 @@ from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
 from chartmill.operators.medicines import explode_medications, standardise_medications
 from chartmill.plans import sinks
 from chartmill.plans.maintenance import reclassify_lab_results
+from chartmill.queries.discharge import MAPPED_MEDICINES
 from chartmill.queries.inputs import read_spread, read_tables, scratch_warehouse
 from chartmill.rules import RuleSet
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, LAB_RESULTS, MEDICATIONS, QUARANTINE, WIDE_TABLE
@@ -59,6 +60,22 @@ def upsert_medications(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+UPSERT_MEDICATIONS_SQL = f"""
+WITH {MAPPED_MEDICINES}, incoming AS (
+    SELECT sha256(concat(document_id, '|med|', med_idx, '|', medication_medicine)) AS id, *
+    FROM mapped
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY section_id DESC) = 1
+)
+SELECT id, document_id, file_gcs_path, source_system, claim_no, medicine, medication_medicine, dose, frequency,
+       medicine_type, coalesce(outcome, 'inserted') AS outcome
+FROM incoming LEFT JOIN (SELECT id, file_gcs_path, 'updated' AS outcome FROM stored_medications) USING (id)
+UNION ALL
+SELECT id, document_id, file_gcs_path, source_system, claim_no, medicine, medication_medicine, dose, frequency,
+       medicine_type, 'kept'
+FROM stored_medications ANTI JOIN incoming USING (id)
+"""
+
+
 def dead_letter_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the unparseable landed files to the stored reject log; ``is_new`` marks the rows that this added."""
     rejects = _unparseable(spark, data_dir).select(
