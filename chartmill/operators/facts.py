@@ -5,6 +5,7 @@ These read the columns that :func:`chartmill.plans.batch.prepare_batch` stages,
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -47,8 +48,8 @@ def processed(judged: DataFrame) -> DataFrame:
 def claim_rows(judged: DataFrame, policy: DedupPolicy) -> DataFrame:
     """One row per claim id. Each detail is the last non-null one over the kept sections of the claim's files.
 
-    A file's sections are merged within its row. Only files that can share an id are shuffled, which under the
-    document-id rule are those without one, so the raw JSON of all others goes straight from scan to write.
+    A file's sections are merged within its row. Only files that can share an id are grouped, which under the
+    document-id rule are those without one.
     """
     last_filled = (f"try_element_at(array_compact(kept.{name}), -1) AS {name}" for name in CLAIM_DETAILS)
     claims = (
@@ -64,11 +65,13 @@ def claim_rows(judged: DataFrame, policy: DedupPolicy) -> DataFrame:
     return claims.where(~may_share_id).unionByName(shared).drop("file_order")
 
 
-def lab_rows(judged: DataFrame, rules: RuleSet) -> DataFrame:
+def lab_rows(
+    judged: DataFrame, rules: RuleSet, arrange: Callable[[DataFrame], DataFrame] = lambda lines: lines
+) -> DataFrame:
     """The standardised results of all kept lab reports. ``source_order`` tells where each one was printed."""
     lines = _kept_lines(judged, "lab_lines")
     place = ("file_order", "section_idx", "item_idx")
-    results = standardise_lab_lines(lines, rules, order=place, carry=("file_gcs_path", *LINEAGE_COLUMNS))
+    results = standardise_lab_lines(lines, rules, place, ("file_gcs_path", *LINEAGE_COLUMNS), arrange)
     printed_at = F.struct(path_order("file_gcs_path").alias("file_order"), "section_idx", "item_idx", "pair_idx")
     return results.withColumn("source_order", printed_at)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +39,11 @@ def interpret_lines(lines: DataFrame, rules: RuleSet) -> DataFrame:
 
 
 def standardise_lab_lines(
-    lines: DataFrame, rules: RuleSet, order: Sequence[str] = ("item_id",), carry: Sequence[str] = ()
+    lines: DataFrame,
+    rules: RuleSet,
+    order: Sequence[str] = ("item_id",),
+    carry: Sequence[str] = (),
+    arrange: Callable[[DataFrame], DataFrame] = lambda winners: winners,
 ) -> DataFrame:
     """One standardised row per result, for lines with a ``document_id`` and the ``PRINTED_COLUMNS``.
 
@@ -47,7 +51,8 @@ def standardise_lab_lines(
     sent twice gives one row: the last by the ``order`` columns. Returns ``id``, ``document_id``, the ``carry``
     columns, the ``LAB_RESULT_COLUMNS``, the ``order`` columns and ``pair_idx``.
 
-    The one shuffle is by id and carries only the printed text; lines that lose in it are never parsed.
+    The one shuffle is by id and carries only the printed text; lines that lose in it are never parsed. ``arrange``
+    may repartition the winners before they are.
     """
     named = (
         lines.select("document_id", *PRINTED_COLUMNS, *order, *carry)
@@ -59,6 +64,7 @@ def standardise_lab_lines(
     split_mark = F.when(F.col("is_split"), "+split").otherwise("")
     return (
         last_per_key(keyed, ["id"], [*order, "pair_idx"])
+        .transform(arrange)
         .transform(interpret_lines, rules)
         .withColumns(
             {

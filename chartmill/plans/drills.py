@@ -32,10 +32,10 @@ def ingest_and_stop(
     """
 
     class StoppingTransaction(Transaction):
-        def append(self, table: str, rows: DataFrame, **totals: Column) -> Written:
+        def append(self, table: str, rows: DataFrame, in_ranges: bool = False, **totals: Column) -> Written:
             if table in before_tables:
                 raise _PlannedStop(table)
-            return super().append(table, rows, **totals)
+            return super().append(table, rows, in_ranges, **totals)
 
     try:
         ingest_files(files, rules, Warehouse(warehouse.spark, warehouse.root, StoppingTransaction), **options)

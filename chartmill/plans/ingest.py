@@ -33,6 +33,7 @@ from chartmill.rules import RuleSet
 from chartmill.sources import schemas
 from chartmill.sources.file_store import FileStore
 from chartmill.sources.landing import read_landing_folder
+from chartmill.sources.layout import layout_of
 from chartmill.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
@@ -76,7 +77,8 @@ def ingest_files(
     policy = policy or DedupPolicy.from_rules(rules)
     run = start_run(warehouse, datetime.now(timezone.utc))
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
-        batch = prepare_batch(files, rules.profiles, history=tx, policy=policy, order=order, for_tables=TABLE_WRITERS)
+        judge = partial(prepare_batch, history=tx, policy=policy, order=order, for_tables=TABLE_WRITERS)
+        batch, _ = run_together(tx.spark, partial(judge, files, rules.profiles), rules.prepare_lookups)
         outcomes = batch.judged.withColumn("run_id", F.lit(run.id))
         without_id = F.count_if((F.col("disposition") == PROCESSED) & is_missing("document_id"))
         totals = tx.append(schemas.FILE_OUTCOMES, outcomes, without_id=without_id, **run_counters()).totals
@@ -149,8 +151,9 @@ class Load:
         return self.tx.append(schemas.CLAIMS, with_load_zones(claims))
 
     def write_lab_results(self) -> Written:
-        flagged, results = self._flagged_results(), facts.lab_rows(self.batch.judged, self.rules)
-        added, replaced = self._upsert(schemas.LAB_RESULTS, results, flagged=F.count_if(is_flagged()))
+        results = facts.lab_rows(self.batch.judged, self.rules, layout_of(schemas.LAB_RESULTS).in_ranges)
+        flagged = self._flagged_results()
+        added, replaced = self._upsert(schemas.LAB_RESULTS, results, in_ranges=True, flagged=F.count_if(is_flagged()))
         if replaced is not None:
             flagged -= replaced.where(is_flagged()).count()
         self.tx.record(schemas.LAB_RESULTS, flagged=flagged + added.totals["flagged"])
@@ -176,8 +179,8 @@ class Load:
         all_new = self.batch.policy.sections
         sinks.append_to_ledger(self.tx, schemas.SECTION_HASHES, entries, at_most, self.loaded_at, all_new)
 
-    def _upsert(self, table: str, rows: DataFrame, **totals: Column) -> tuple[Written, DataFrame | None]:
-        added = self.tx.append(table, with_load_zones(self._stamped(table, rows)), **totals)
+    def _upsert(self, table: str, rows: DataFrame, **options: Any) -> tuple[Written, DataFrame | None]:
+        added = self.tx.append(table, with_load_zones(self._stamped(table, rows)), **options)
         return added, self.routes.take_out(self.tx, table, added.frame, added.count)
 
     def _stamped(self, table: str, rows: DataFrame) -> DataFrame:

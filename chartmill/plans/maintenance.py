@@ -98,7 +98,7 @@ def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
             settled = tx.read_with_zones(table, sorted(set(tx.folders(table)).difference(loose)))
             rows = settled.unionByName(_in_zones(table, tx.read(table, loose), claims))
             if not layout.ranged:
-                rows = rows.repartitionByRange(ZONE, *layout.keys) if layout.keys else rows.hint("rebalance")
+                rows = layout.in_ranges(rows, ZONE) if layout.keys else rows.hint("rebalance")
             tx.replace(table, rows)
 
         run_together(tx.spark, *(partial(rewrite, table) for table in tables or tx.tables))

@@ -36,6 +36,10 @@ RULE_SCHEMAS = {
     "file_content: boolean, document_id: boolean, sections: boolean, section_fields: array<string>>",
 }
 BOUNDS = ("low", "high", "outlier_low", "outlier_high")
+_LOAD_LOOKUPS = (
+    "name_lookup", "fuzzy_candidates", "catalogue_lookup", "unit_lookup",
+    "exact_factor_lookup", "loose_factor_lookup", "few_brands",
+)
 
 
 def rule_key(text: str) -> str:
@@ -75,6 +79,11 @@ class RuleSet:
         """A whole rule table, which is refused if it has more than ``MAX_RULE_ROWS`` rows."""
         return _bounded_rows(self.table(name), name)
 
+    def prepare_lookups(self) -> None:
+        """Read now what standardising results and medicines needs, so that it can overlap with other work."""
+        for lookup in _LOAD_LOOKUPS:
+            getattr(self, lookup)
+
     @cached_property
     def settings(self) -> dict[str, Any]:
         """The values that the one row of the optional table ``load_settings`` states."""

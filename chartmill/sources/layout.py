@@ -40,6 +40,10 @@ class Layout:
     ranged: bool = False
     rows_per_group: int = 16_384
 
+    def in_ranges(self, rows: DataFrame, *leading: str) -> DataFrame:
+        """Give each partition its own range of the ``leading`` columns and the keys."""
+        return rows.repartitionByRange(*leading, *self.keys)
+
     @property
     def write_options(self) -> dict[str, str]:
         options = {

@@ -131,11 +131,15 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot that can be changed and reads its own changes. Different tables may be written concurrently."""
 
-    def append(self, table: str, rows: DataFrame, **totals: Column) -> Written:
-        """Add rows. Columns that the table lacks are dropped, and those that the rows lack are null."""
+    def append(self, table: str, rows: DataFrame, in_ranges: bool = False, **totals: Column) -> Written:
+        """Add rows. Columns that the table lacks are dropped, and those that the rows lack are null.
+
+        To cut rows into ranges of keys, Spark computes their last stage twice. If that is costly, cut them before it
+        with :meth:`Layout.in_ranges` and say so.
+        """
         schema = self.schema(table) or rows.drop(ZONE).schema
         zone = [T.StructField(ZONE, T.StringType())] if ZONE in rows.columns else []
-        return self._add(table, conform(rows, T.StructType([*schema, *zone])), totals)
+        return self._add(table, conform(rows, T.StructType([*schema, *zone])), totals, in_ranges)
 
     def delete(
         self, table: str, batch: DataFrame, keys: Sequence[str], batch_rows: int, among: Sequence[str] | None = None
@@ -176,11 +180,11 @@ class Transaction(Snapshot):
             raise ConcurrentWriteError(f"{self.root} has changed since version {self.version}.") from error
         self.version += 1
 
-    def _add(self, table: str, rows: DataFrame, totals: dict[str, Column]) -> Written:
+    def _add(self, table: str, rows: DataFrame, totals: dict[str, Column], in_ranges: bool = False) -> Written:
         folder, layout = f"{table}/parts/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}", layout_of(table)
         zoned = rows if ZONE in rows.columns else rows.withColumn(ZONE, F.lit(LOOSE))
-        if layout.ranged:
-            zoned = zoned.repartitionByRange(ZONE, *layout.keys)
+        if layout.ranged and not in_ranges:
+            zoned = layout.in_ranges(zoned, ZONE)
         observed, observation = with_totals(zoned, **totals)
         parts = observed.withColumn(_PART, F.floor(F.spark_partition_id() / TASKS_PER_PART))
         writer = parts.sortWithinPartitions(ZONE, _PART, *layout.keys).write.options(**layout.write_options)
