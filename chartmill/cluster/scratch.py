@@ -59,6 +59,11 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """An unused path in scratch space that outlives any scope, and is removed when the application ends."""
+    return f"{_application_folder(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what the enclosed code stages as soon as it is done, so that long-running jobs don't pile it up."""
