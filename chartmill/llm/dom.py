@@ -152,7 +152,7 @@ class Page:
             self._open_tags[closed] -= 1
 
     def _describe(self, tag: str, attributes: str) -> tuple[str, int]:
-        """An element's kind and ``NAME_SIGNS``. Headings, code and words within a sentence are named for their topic."""
+        """An element's kind and ``NAME_SIGNS``. Headings, code and words in a sentence are named for their topic."""
         kind = "control" if tag in _CONTROL_TAGS else _KIND_OF_TAG.get(tag, "inline")
         if kind == "article" and self._open_tags[tag]:
             kind = "inner_article"

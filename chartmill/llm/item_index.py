@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chartmill.cluster.scratch import scratch_path
+from chartmill.cluster.scratch import lasting_path
 from chartmill.cluster.storage import Location
 from chartmill.llm.batches import find_sorted, flat_bytes, hash_range, ranges, run_bounds, slices
 from chartmill.llm.cgk import Walk, calibrated_walks
@@ -87,7 +87,7 @@ def build_item_index(items: DataFrame, max_edit_rate: float, target_recall: floa
     sample = drawn.where(F.col("place") <= CALIBRATION_ITEMS).selectExpr("substr(text, 1, 3 * size)").collect()
     walks = calibrated_walks(sorted(bytes(text) for (text,) in sample), max_edit_rate, target_recall)
 
-    home = Location(spark, scratch_path(spark, "item-index"))
+    home = Location(spark, lasting_path(spark, "item-index"))
     home.make_folder()
     uri, per_block = home.uri, math.ceil(staged.count * ITEM_BYTES_PER_BLOCK / staged.totals["bytes"])
     numbered = with_rank(staged.frame, "rank", draw).selectExpr("*", "rank - 1 AS number")

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from chartmill.cluster.scratch import scratch_path, scratch_scope
+from chartmill.cluster.scratch import lasting_path, scratch_scope
 from chartmill.cluster.storage import Location
 from chartmill.llm.batches import run_bounds, small_batches
 from chartmill.llm.corpus import materialise, whole_text
@@ -91,7 +91,7 @@ def train_ngram_model(
     if order < 1:
         raise ValueError("The order must be at least 1.")
     spark = docs.sparkSession
-    folder = folder or scratch_path(spark, "ngram-model")
+    folder = folder or lasting_path(spark, "ngram-model")
     home = Location(spark, folder)
     home.make_folder()
     texts = docs.select(whole_text().alias("text"))

@@ -39,7 +39,8 @@ def load_batch(folder: str, name: str) -> pa.RecordBatch:
 class MappedFolder:
     """A folder of which every task needs all files. Each is mapped when first asked for, and the oldest are let go.
 
-    Workers map a mounted folder where it is. Spark copies any other to each executor first.
+    Workers map a mounted folder where it is. Spark copies any other to each executor first, and also to every one
+    that joins later, so the folder must stay until the application ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

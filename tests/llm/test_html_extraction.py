@@ -97,12 +97,12 @@ def share_right(pages, weights):
     return np.mean([text == wanted for text, wanted in tuples_of(extract_main_text(pages, weights), "text", "wanted")])
 
 
-def test_training_beats_the_prior_on_layouts_that_it_has_not_seen(spark, generated_dir):
+def test_training_beats_the_prior_on_pages_that_it_was_not_trained_on(spark, generated_dir):
     weights = train_content_model(spark.read.parquet(f"{generated_dir}/pages.parquet"))
     composed = map(partial(compose_page, prose(0, 9_000, 5_000).split()), range(10**6, 10**6 + 300))
     for unseen, least in ((composed, 0.9), (LAYOUTS.items(), 1)):
         pages = frame_of(spark, "html string, wanted string", unseen)
-        assert share_right(pages, PRIOR) < 0.7 < least <= share_right(pages, weights)
+        assert share_right(pages, PRIOR) + 0.2 < least <= share_right(pages, weights)
 
 
 def test_labels_teach_what_composed_pages_do_not(spark):

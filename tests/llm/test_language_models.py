@@ -1,6 +1,8 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from chartmill.cluster.scratch import scratch_scope
 from chartmill.llm import language_model, mapped_files, ngram_scores, quality_classifier, queries
 from chartmill.llm.batches import hash_words
 from tests.compare import Tables, rows_of
@@ -68,6 +71,15 @@ def test_files_follow_the_distinct_ngrams_and_only_so_many_stay_mapped(spark, mo
     assert len(folder._mapped) == 2
 
 
+def test_a_model_outlives_its_scope_and_scores_the_same_from_the_executors_copies(spark):
+    with scratch_scope(spark):
+        mounted = language_model.train_ngram_model(documents(spark, TRAINING))
+    # Without the scheme "file", the folder counts as one that isn't mounted.
+    copied = replace(mounted, folder=urlsplit(mounted.folder).path)
+    one, other = (rows_of(ngram_scores.score_texts(documents(spark, UNSEEN), model)) for model in (mounted, copied))
+    assert one == other
+
+
 def test_a_stored_model_of_no_rows_and_scoring_no_rows(spark):
     model = language_model.train_ngram_model(documents(spark, []))
     assert checked_rows(ngram_scores.score_texts(documents(spark, []), model), []) == []
