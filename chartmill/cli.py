@@ -89,8 +89,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite all tables into few, evenly sized files."""
-    maintenance.compact(Warehouse(spark, args.warehouse))
+    """Rewrite all tables, or only their small folders, into few, evenly sized files."""
+    maintenance.compact(Warehouse(spark, args.warehouse), below_bytes=args.below_mb and args.below_mb * 2**20)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:
@@ -164,6 +164,8 @@ def _parser() -> argparse.ArgumentParser:
     for command in (ingest, watch, report):
         command.add_argument("--rules", required=command is not report, help="the folder with the rule tables")
         command.add_argument("--rules-format", choices=("parquet", "json"), default="parquet")
-    for command in (ingest, watch, report, add("compact", _compact)):
+    compact = add("compact", _compact)
+    compact.add_argument("--below-mb", type=int, help="merge only the folders that are smaller than this")
+    for command in (ingest, watch, report, compact):
         command.add_argument("--warehouse", required=True, help="the warehouse's folder")
     return parser

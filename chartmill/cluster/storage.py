@@ -35,6 +35,10 @@ class Location:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
+    def size(self) -> int:
+        """The bytes in all files at or below this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def partitions(self) -> list[str]:
         """The names of the partition folders, such as ``day=3``, directly below this one."""
         names = (one.getPath().getName() for one in self._files.listStatus(self._path))

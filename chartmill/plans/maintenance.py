@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from chartmill.cluster.concurrency import run_together
 from chartmill.cluster.scratch import scratch_scope, stage
 from chartmill.cluster.skew import sharing_keys
+from chartmill.cluster.storage import Location
 from chartmill.operators.classification import reclassify
 from chartmill.operators.documents import json_files, stored_documents, usable, with_stored_paths
 from chartmill.operators.fingerprints import DedupPolicy, hash_sections
@@ -84,22 +85,30 @@ def reclassify_lab_results(warehouse: Warehouse, rules: RuleSet) -> DataFrame:
     return judged.where(F.col("old_class") != F.col("test_analytics")).drop(ZONE)
 
 
-def compact(warehouse: Warehouse, tables: Sequence[str] | None = None) -> None:
+def compact(warehouse: Warehouse, tables: Sequence[str] | None = None, below_bytes: int | None = None) -> None:
     """Rewrite tables, by default all, into evenly sized files. Their content stays the same.
 
     Every load adds folders to each table, and a search opens the files of all of them, so run this when a stream has
     made hundreds. Afterwards each key is in one file's range, and loose facts that have got a claim are loose no more.
+    With ``below_bytes``, only smaller folders are merged, so the cost follows the recent loads and not the table.
     """
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         claims = tx.read(CLAIMS)
 
+        def is_small(folder: str) -> bool:
+            return below_bytes is None or Location(tx.spark, f"{tx.root}/{folder}").size() < below_bytes
+
         def rewrite(table: str) -> None:
-            loose, layout = tx.folders(table, LOOSE), layout_of(table)
-            settled = tx.read_with_zones(table, sorted(set(tx.folders(table)).difference(loose)))
-            rows = settled.unionByName(_in_zones(table, tx.read(table, loose), claims))
+            chosen, layout = set(filter(is_small, tx.folders(table))), layout_of(table)
+            if not chosen:
+                return
+            loose = chosen.intersection(tx.folders(table, LOOSE))
+            rows = tx.read_with_zones(table, sorted(chosen - loose))
+            if loose:
+                rows = rows.unionByName(_in_zones(table, tx.read(table, sorted(loose)), claims))
             if not layout.ranged:
                 rows = layout.in_ranges(rows, ZONE) if layout.keys else rows.hint("rebalance")
-            tx.replace(table, rows)
+            tx.rewrite(table, sorted(chosen), rows)
 
         run_together(tx.spark, *(partial(rewrite, table) for table in tables or tx.tables))
 

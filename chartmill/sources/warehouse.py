@@ -167,6 +167,13 @@ class Transaction(Snapshot):
         self._tables.pop(table, None)
         return self._add(table, rows, {})
 
+    def rewrite(self, table: str, folders: Sequence[str], rows: DataFrame) -> None:
+        """Swap some folders for new ones. ``rows`` must be the same as theirs, so the table's summaries stay."""
+        entry, summaries = self._tables[table], self._tables[table]["summaries"]
+        entry["paths"] = sorted(set(self.folders(table)).difference(folders))
+        self.append(table, rows)
+        entry["summaries"] = summaries
+
     def record(self, table: str, **summaries: int) -> None:
         """Keep numbers about a table for :meth:`summary`. Any later write to the table discards them."""
         if table in self._tables:
