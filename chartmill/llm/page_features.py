@@ -12,11 +12,12 @@ from chartmill.llm.batches import bounds_of, run_bounds
 from chartmill.llm.dom import KINDS, NAME_SIGNS, Page
 
 # Nodes that mark content. A node is told whether it lies above the first of each, above all, or away from all.
-# Those below something that looks like furniture are mostly teasers and comments, and are left out of these counts.
+# Those in something that looks like furniture and has no title are mostly teasers and comments, and don't count.
 _LANDMARKS = ("article", "main", "named_content", "title")
 _MEASURES = (
     "bias", "share_of_page", "share_of_parent", "nearly_whole_page", "link_density", "length",
     "legal_share", "inner_article_share", "has_heading", "has_controls", "is_first_article", "plain_in_plain",
+    "nothing_marked_elsewhere", "nearly_whole_parent",
 )
 FEATURES = (
     *KINDS,
@@ -57,13 +58,9 @@ class Forest:
 
         own = _own_values(pages, bounds)
         own |= _landmarks(own, parents, levels, roots)
-        sums = np.column_stack(list(own.values()))
-        for nodes in reversed(levels):
-            firsts = run_bounds(parents[nodes])[:-1]
-            sums[parents[nodes[firsts]]] += np.add.reduceat(sums[nodes], firsts)
-        below = dict(zip(own, sums.T, strict=True))
+        below = dict(zip(own, _subtree_sums(np.column_stack(list(own.values())), parents, levels).T, strict=True))
 
-        found = own | _relations(own, below, parents, roots)
+        found = own | _relations(own, below, parents, levels, roots)
         is_tied = (own["plain"] > 0) & (below["bias"] + 1 == below["bias"][parents])
         features = np.column_stack([found[name] for name in FEATURES])
         own_share = _share(own["chars"], below["chars"][roots])
@@ -88,9 +85,8 @@ def _landmarks(
     own: dict[str, np.ndarray], parents: np.ndarray, levels: list[np.ndarray], roots: np.ndarray
 ) -> dict[str, np.ndarray]:
     doubts = own["furniture"] + sum(own[f"named_{group}"] for group in ("sidebar", "related", "comments"))
-    for nodes in levels:
-        doubts[nodes] += doubts[parents[nodes]]
-    found = {}
+    doubts *= _subtree_sums(own["title"] + own["main"], parents, levels) == 0
+    doubts, found = _path_sums(doubts, parents, levels), {}
     for landmark in _LANDMARKS:
         counted = found[f"any_{landmark}"] = own[landmark] * (doubts == 0)
         seen = np.cumsum(counted)
@@ -99,15 +95,25 @@ def _landmarks(
 
 
 def _relations(
-    own: dict[str, np.ndarray], below: dict[str, np.ndarray], parents: np.ndarray, roots: np.ndarray
+    own: dict[str, np.ndarray],
+    below: dict[str, np.ndarray],
+    parents: np.ndarray,
+    levels: list[np.ndarray],
+    roots: np.ndarray,
 ) -> dict[str, np.ndarray]:
     """What follows from the sums over each node's subtree, beside those of its parent and its page."""
     chars, prose = below["chars"], below["prose"]
     in_inner_articles = np.bincount(parents, prose * own["inner_article"], len(parents)) * (1 - own["article"])
+    marks = below["article"] + below["main"] + below["named_content"]
+    # A mark above a node is around it, and so not elsewhere.
+    around = own["article"] + own["main"] + own["named_content"]
+    elsewhere = marks[roots] - marks + around - _path_sums(around.copy(), parents, levels)
     found = {
+        "nothing_marked_elsewhere": (marks > 0) & (elsewhere == 0),
         "share_of_page": _share(prose, prose[roots]),
         "share_of_parent": _share(prose, prose[parents]),
         "nearly_whole_page": chars >= 0.95 * chars[roots],
+        "nearly_whole_parent": chars >= 0.95 * chars[parents],
         "link_density": _share(chars - prose, chars),
         "length": np.log(np.minimum(chars + 20, 1_000) / 200),
         "legal_share": _share(below["legal"], chars),
@@ -126,5 +132,20 @@ def _relations(
     return found
 
 
+def _path_sums(values: np.ndarray, parents: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """Add each node's values to those of all nodes below it, in place."""
+    for nodes in levels:
+        values[nodes] += values[parents[nodes]]
+    return values
+
+
+def _subtree_sums(values: np.ndarray, parents: np.ndarray, levels: list[np.ndarray]) -> np.ndarray:
+    """Add each node's values to those of all nodes above it, in place."""
+    for nodes in reversed(levels):
+        firsts = run_bounds(parents[nodes])[:-1]
+        values[parents[nodes[firsts]]] += np.add.reduceat(values[nodes], firsts)
+    return values
+
+
 def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)

@@ -1,7 +1,7 @@
 """Labelled pages without a labeller: words are poured into layouts drawn at random, so the main text is known.
 
 No single sign gives the label away. A layout may use semantic tags, class names or neither; an article may be a
-teaser or a comment; a form or a box that mentions a sidebar may wrap the whole story; and a story may hold links,
+teaser or a comment; a form, or a box named like furniture, may wrap the whole story; and a story may hold links,
 legal lines, and sections whose names sound like furniture.
 """
 
@@ -37,14 +37,16 @@ class _Composer:
     def page(self) -> str:
         inner = self._story_box()
         for _ in range(self._draw.choice([0, 0, 1, 1, 2])):
-            inner = self._wrapper(self._some(_BEFORE, 0.1) + inner + self._some(_AFTER, 0.2))
-        inner = self._some(_BEFORE, 0.4) + inner + self._some(_AFTER, 0.3)
+            inner = self._wrapper(self._some(_BEFORE, 0.1) + inner + self._nameless() + self._some(_AFTER, 0.2))
+        inner = self._some(_BEFORE, 0.4) + inner + self._nameless() + self._some(_AFTER, 0.3)
         return self._pick(["{}"] * 12 + ["<form>{}</form>"] * 2 + ['<div style="display: none">{}</div>'], inner)
 
     def _wrapper(self, inner: str) -> str:
         if self._style == "bare":
-            return self._pick(["<div>{}</div>", "<div>{}</div>", "<table><tr><td>{}</td></tr></table>"], inner)
-        names = ("", self._name("content"), f"layout {self._qualified()}", self._odd_name("sidebar"))
+            menu, footer = self._filling("navigation"), self._filling("footer")
+            return self._pick(["<div>{}</div>", f"<table><tr><td>{menu}<td>{{}}<tr><td>{footer}</table>"], inner)
+        misleading = self._draw.choice(["sidebar", "sidebar", *_BEFORE])
+        names = ("", self._name("content"), self._qualified(), self._name(misleading), self._odd_name(misleading))
         shapes = [f'<div class="{name}">{{}}</div>' for name in names] + ["<section>{}</section>", "<form>{}</form>"]
         return self._pick(shapes + ["<main>{}</main>"] * 3 * ("<main" not in inner), inner)
 
@@ -56,10 +58,13 @@ class _Composer:
             return self._pick([f'<div class="{names}">{{}}</div>'] * 2 + ["<div>{}</div>"], self._story())
         if self._chance(0.2):
             return f"<main>{self._story()}</main>"
+        if self._chance(0.06):
+            return f"<article><article>{self._story()}</article></article>"
+        names = self._draw.choice(["", "", "", names, names, f"{names} {self._odd_name('comments')}"])
         replies = self._repeated(lambda: f"<article>{self._remark()}</article>", 8)
         thread = self._pick(["<section>{}</section>", "<div>{}</div>"], self._maybe_heading() + replies)
         ending, after = (self._draw.choice([""] * blanks + [replies, thread, thread]) for blanks in (4, 12))
-        return f'<article class="{names if self._chance(0.5) else ""}">{self._story()}{ending}</article>{after}'
+        return f'<article class="{names}">{self._story()}{ending}</article>{after}'
 
     def _story(self) -> str:
         tag = self._draw.choice(["h1", "h1", "h1", "h2", "h2", None])
@@ -70,7 +75,8 @@ class _Composer:
         body = self._repeated(self._story_part, 9)
         if self._style == "bare":
             return title + body
-        body = self._pick(["{}", "{}", "<div>{}</div>", f'<div class="{self._name("content")}">{{}}</div>'], body)
+        names = f"{self._name('content')} {self._odd_name('sharing') if self._chance(0.3) else ''}"
+        body = self._pick(["{}", "{}", "<div>{}</div>", f'<div class="{names}">{{}}</div>'], body)
         return title + body + self._some(["comments"], 0.15)
 
     def _story_part(self) -> str:
@@ -103,6 +109,14 @@ class _Composer:
         allowed = (group for group in groups if self._style != "bare" or group in _PLAIN_TO_SEE)
         return "".join(self._furniture(group) for group in allowed if self._chance(chance))
 
+    def _nameless(self) -> str:
+        """Now and then, a box of links beside the story that only its place gives away."""
+        blurb = self._pick(["", "", "<p>{}</p>"], self._text(2, 10))
+        return f"<div>{self._maybe_heading()}{blurb}{self._links()}</div>" if self._chance(0.15) else ""
+
+    def _links(self) -> str:
+        return f"<ul>{self._repeated(lambda: f'<li><a href=/>{self._text(1, 4)}</a></li>', 5)}</ul>"
+
     def _furniture(self, group: str) -> str:
         inner = self._filling(group)
         if group == "form" and (self._style != "names" or self._chance(0.5)):
@@ -117,10 +131,9 @@ class _Composer:
         return f'<hr><{tag} {self._draw.choice(["class", "class", "id"])}="{self._name(group)}">{inner}</{tag}><hr>'
 
     def _filling(self, group: str) -> str:
-        links = self._repeated(lambda: f"<li><a href=/>{self._text(1, 4)}</a></li>", 5)
         legal = self._draw.choice(_LEGAL_LINES).format(self._text(1, 12))
         controls = f"<p>{self._text(2, 15)}</p><label>{self._text(1, 2)}</label><button>{self._text(1, 2)}</button>"
-        plain = {"footer": legal, "notice": legal, "form": controls}.get(group, f"<ul>{links}</ul>")
+        plain = {"footer": legal, "notice": legal, "form": controls}.get(group, self._links())
         if group == "comments":
             shape = self._draw.choice(["<article>{}</article>", "<div>{}</div>", '<div class="comment">{}</div>', "{}"])
             return self._maybe_heading() + self._repeated(lambda: shape.format(self._remark()), 25)

@@ -51,6 +51,11 @@ LAYOUTS = {
     f"<div id=content>{BODY}</div><ol class=comment-list>{f'<li><article><p>{OTHER}</article>' * 200}</ol>": TEXT,
     f"<nav>{LINKS}</nav><div class=ad>{OTHER}</div><article><h1>A</h1><p>b</article>{FOOTER}": "A\n\nb",
     f"<article>{BODY}<p>&copy; Author<ul>{LINKS}</ul></article>": f"{TEXT}\n\n© Author\n\nHome\n\nNews\n\nAbout",
+    f"<div class='site right-sidebar'><main><article>{BODY}</article></main><aside>{OTHER}</aside>{FOOTER}</div>": TEXT,
+    f"<nav>{LINKS}</nav><div class=content-sidebar-wrap><main>{BODY}</main><aside>{OTHER}</aside></div>{FOOTER}": TEXT,
+    f"<nav>{LINKS}</nav><div class='page sidebar-right'><article>{SECOND_LEVEL}</article></div>{FOOTER}": TEXT,
+    f"<nav>{LINKS}</nav><article><article>{BODY}</article></article>{FOOTER}": TEXT,
+    f"<table><tr><td><ul>{LINKS}</ul></td><td>{BODY}</td></tr><tr><td>&copy; Site</td></tr></table>": TEXT,
     "<article>" + f"<div>{ONE}" * 300: "\n\n".join([ONE] * 300),
     ONE: ONE,
     f"<nav>{LINKS}</nav>": "",
