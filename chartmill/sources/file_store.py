@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import time
-from collections.abc import Callable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from dataclasses import dataclass
 from functools import cached_property
@@ -16,8 +18,10 @@ from pyspark.sql import SparkSession
 
 from chartmill.cluster.storage import Location, arrow_uri
 
+Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+REMOTE_REQUESTS_AT_ONCE = 16
 # Errors that asking again a moment later won't change. Any other, such as a timeout or throttling, may pass.
 _LASTING_ERRORS = (FileNotFoundError, IsADirectoryError, NotADirectoryError, PermissionError)
 
@@ -33,11 +37,16 @@ class Entry(NamedTuple):
 
 @dataclass(frozen=True)
 class FileStore:
-    """The files below ``uri``. A request that fails is made up to ``tries`` times, after pauses that double."""
+    """The files below ``uri``. A request that fails is made up to ``tries`` times, after pauses that double.
+
+    A small file on a remote store costs a round trip and little else, so a task keeps ``requests_at_once`` of them
+    under way: by default 16, but 1 for a mounted folder. Raise that for a network mount.
+    """
 
     uri: str
     tries: int = 4
     first_pause_seconds: float = 0.2
+    requests_at_once: int | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, folder: str, **options: Any) -> FileStore:
@@ -47,6 +56,21 @@ class FileStore:
             raise FileNotFoundError(folder)
         return cls(arrow_uri(location.uri), **options)
 
+    def overlapped(self, request: Callable[[Item], Result], items: Iterable[Item]) -> Iterator[Result]:
+        """The answers to a request for each item, in order. At most ``requests_at_once`` are awaited or held."""
+        width = self.requests_at_once or (1 if self._is_mounted else REMOTE_REQUESTS_AT_ONCE)
+        if width == 1:
+            yield from map(request, items)
+            return
+        with ThreadPoolExecutor(width) as threads:
+            under_way = deque()
+            for item in items:
+                if len(under_way) == width:
+                    yield under_way.popleft().result()
+                under_way.append(threads.submit(request, item))
+            while under_way:
+                yield under_way.popleft().result()
+
     def content(self, path: str, attempt: int = 1) -> bytes | None:
         """A file's bytes, or ``None`` if it can't be read or its path leads out of the folder."""
         try:
@@ -72,7 +96,7 @@ class FileStore:
         A mounted folder is read name by name, which leaves the far slower look-ups to other tasks. Arrow can't page
         the listing of any other, which is held whole but comes with sizes and times.
         """
-        if not isinstance(self._files, fs.LocalFileSystem):
+        if not self._is_mounted:
             selector = fs.FileSelector(self._root + folder, allow_not_found=True)
             yield from map(self._entry, self._patiently(self._files.get_file_info, selector))
             return
@@ -100,6 +124,10 @@ class FileStore:
     def _files(self) -> fs.FileSystem:
         return self._opened[0]
 
+    @property
+    def _is_mounted(self) -> bool:
+        return isinstance(self._files, fs.LocalFileSystem)
+
     @property
     def _root(self) -> str:
         return self._opened[1].rstrip("/") + "/"

@@ -60,14 +60,11 @@ def list_landing_folder(
 
     With a ``manifest``, the files are the ``.json`` ones that its column ``file_path`` names, relative to the folder,
     each once. One that can't be found stays, with a null size and time, so that a load reports it as unreadable.
+    Where a manifest gives both ``landed_at`` and ``size_bytes``, as a store's inventory does, the latest are believed
+    and the file isn't looked up, which halves the requests of a load.
     """
-    store, tasks = open_store(spark, folder), spark.sparkContext.defaultParallelism
-    if manifest is None:
-        entries = _list_json_files(spark, store)
-    else:
-        named = manifest.select("file_path").where(F.col("file_path").endswith(".json"))
-        blanks = ("false AS is_folder", "bigint(NULL) AS size_bytes", "bigint(NULL) AS modified_ns")
-        entries = named.repartition(tasks, "file_path").distinct().selectExpr("file_path", *blanks)
+    store = open_store(spark, folder)
+    entries = _list_json_files(spark, store) if manifest is None else _named_json_files(manifest)
     files = _replace_entries(entries, partial(_files_at, store)).selectExpr(
         "file_path",
         "substring_index(file_path, '/', 1) AS source_folder",
@@ -131,30 +128,48 @@ def _list_json_files(spark: SparkSession, store: FileStore) -> DataFrame:
     return entries
 
 
-def _one_level_down(store: FileStore, entry: Entry) -> Iterable[Entry]:
-    if not entry.is_folder:
-        return [entry]
-    return (one for one in store.entries(entry.file_path) if one.is_folder or one.file_path.endswith(".json"))
+def _named_json_files(manifest: DataFrame) -> DataFrame:
+    """Each file of a manifest once, with its size and time if the manifest has both."""
+    modified_ns = size = F.lit(None).cast("long")
+    if {"landed_at", "size_bytes"}.issubset(manifest.columns):
+        modified_ns = F.try_multiply(F.unix_micros(F.col("landed_at").try_cast("timestamp")), F.lit(1000))
+        size = F.col("size_bytes").try_cast("long")
+    details = F.struct(modified_ns.alias("modified_ns"), size.alias("size_bytes"))
+    latest = F.max(F.when(modified_ns.isNotNull() & size.isNotNull(), details)).alias("latest")
+    files = manifest.where(F.col("file_path").endswith(".json")).groupBy("file_path").agg(latest)
+    entries = files.selectExpr("file_path", "false AS is_folder", "latest.size_bytes", "latest.modified_ns")
+    # Spark would merge these short rows into few tasks, but each of them may cost a request.
+    return entries.repartition(manifest.sparkSession.sparkContext.defaultParallelism, F.xxhash64("file_path"))
 
 
-def _files_at(store: FileStore, entry: Entry) -> Iterator[Entry]:
-    """The file itself or all files below the folder, each with its size and time."""
-    waiting = [entry]
-    while waiting:
-        for one in _one_level_down(store, waiting.pop()):
-            if one.is_folder:
-                waiting.append(one)
-            elif one.modified_ns is not None:
-                yield one
-            elif not (found := store.look_up(one.file_path)).is_folder:
-                yield found
+def _one_level_down(store: FileStore, entries: Iterable[Entry]) -> Iterator[Entry]:
+    for entry in entries:
+        found = store.entries(entry.file_path) if entry.is_folder else [entry]
+        yield from (one for one in found if one.is_folder or one.file_path.endswith(".json"))
 
 
-def _replace_entries(entries: DataFrame, replacements: Callable[[Entry], Iterable[Entry]]) -> DataFrame:
+def _files_at(store: FileStore, entries: Iterable[Entry]) -> Iterator[Entry]:
+    """The files among the entries and all files below the folders, each with its size and time."""
+
+    def files() -> Iterator[Entry]:
+        waiting = [entries]
+        while waiting:
+            for one in _one_level_down(store, waiting.pop()):
+                if one.is_folder:
+                    waiting.append([one])
+                else:
+                    yield one
+
+    def with_details(file: Entry) -> Entry:
+        return store.look_up(file.file_path) if file.modified_ns is None else file
+
+    return (found for found in store.overlapped(with_details, files()) if not found.is_folder)
+
+
+def _replace_entries(entries: DataFrame, replacements: Callable[[Iterable[Entry]], Iterable[Entry]]) -> DataFrame:
     def replace(batches: Batches) -> Batches:
         for batch in batches:
-            given = map(Entry, *batch.to_pydict().values())
-            found = (tuple(one) for entry in given for one in replacements(entry))
+            found = map(tuple, replacements(map(Entry, *batch.to_pydict().values())))
             while rows := list(islice(found, ENTRIES_PER_BATCH)):
                 yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(batch.schema)))
 
@@ -162,14 +177,17 @@ def _replace_entries(entries: DataFrame, replacements: Callable[[Entry], Iterabl
 
 
 def _with_contents(store: FileStore, batches: Batches) -> Batches:
+    def attempt(request: tuple[str, int, int]) -> tuple[int, bytes | None]:
+        (path, earlier, due), made, content = request, 0, None
+        while content is None and made < due:
+            made += 1
+            content = store.content(path, earlier + made)
+        return made, content
+
     for batch in batches:
         counts, contents, held = [], [], 0
         requests = zip(*batch.select(["file_path", "attempts", "attempts_due"]).to_pydict().values(), strict=True)
-        for end, (path, earlier, due) in enumerate(requests, start=1):
-            made, content = 0, None
-            while content is None and made < due:
-                made += 1
-                content = store.content(path, earlier + made)
+        for end, (made, content) in enumerate(store.overlapped(attempt, requests), start=1):
             counts.append(made)
             contents.append(content)
             held += len(content or b"")

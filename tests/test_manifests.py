@@ -1,6 +1,7 @@
 """Loads that take their paths from a table instead of listing the landing folder. All files are made up."""
 
 import json
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import PythonException
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from chartmill import cli
 from chartmill.sources import landing
-from tests.compare import assert_same_rows, frame_of, rows_of
+from chartmill.sources.file_store import FileStore
+from tests.compare import assert_same_rows, frame_of, rows_of, tuples_of
+from tests.samples import START
 
 
 def manifest_of(spark, paths):
@@ -33,6 +36,31 @@ def test_a_manifest_gives_the_same_files_as_a_listing_and_spreads_a_flat_folder(
     assert by_task.frame.select("task").distinct().count() >= min(4, spark.sparkContext.defaultParallelism)
 
 
+def test_only_files_that_an_inventory_does_not_describe_are_looked_up(spark, tmp_path):
+    class Sparing(FileStore):
+        def look_up(self, path):
+            if path != "bare.json":
+                raise RuntimeError(f"{path} was looked up.")
+            return super().look_up(path)
+
+    (tmp_path / "landing").mkdir()
+    for name in ("landing/twice.json", "landing/bare.json", "outside.json"):
+        (tmp_path / name).write_text("{}")
+    later = START + timedelta(days=1)
+    rows = [("twice.json", START, 7), ("twice.json", later, 2), ("twice.json", None, None), ("bare.json", later, None)]
+    rows += [("gone.json", START, 5), ("../outside.json", START, 2)]
+    inventory = frame_of(spark, "file_path string, landed_at timestamp, size_bytes int", rows)
+
+    files = landing.read_landing_folder(spark, Sparing.at(spark, str(tmp_path / "landing")), inventory)
+
+    assert sorted(tuples_of(files, "file_path", F.col("landed_at") == later, "size_bytes", "raw_text")) == [
+        ("../outside.json", False, 2, None),
+        ("bare.json", False, 2, "{}"),
+        ("gone.json", False, 5, None),
+        ("twice.json", True, 2, "{}"),
+    ]
+
+
 def test_a_load_takes_the_files_of_its_manifest_and_counts_a_missing_one(spark, awkward_dir, tmp_path, capsys):
     folder, manifest = tmp_path / "landing", str(tmp_path / "manifest")
     folder.mkdir()
