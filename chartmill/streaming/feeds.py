@@ -13,8 +13,12 @@ from chartmill.cluster.scratch import scratch_path
 
 
 def stream_table(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The rows of Parquet files as they are added to a folder."""
-    return spark.readStream.schema(schema).parquet(folder)
+    """The rows of Parquet files as they are added to a folder, whatever their times of modification.
+
+    Spark would silently pass over a file that is a week older than the newest, such as one restored from a backup.
+    The price of reading it is that the stream remembers the name of every file of the table.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
 
 
 def replay(
