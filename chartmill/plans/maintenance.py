@@ -19,11 +19,11 @@ from chartmill.operators.documents import json_files, stored_documents, usable,
 from chartmill.operators.fingerprints import DedupPolicy, hash_sections
 from chartmill.plans import sinks
 from chartmill.plans.batch import stage_documents
+from chartmill.plans.compaction import merge_folders
 from chartmill.plans.ingest import ingest_files
 from chartmill.plans.routing import ROW_KEYS, orphans_among, with_checked_zones
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
-from chartmill.sources.layout import layout_of
 from chartmill.sources.schemas import CLAIMS, DEAD_LETTERS, FILE_HASHES, LAB_RESULTS, SECTION_HASHES, WIDE_TABLE
 from chartmill.sources.warehouse import LOOSE, ZONE, Transaction, Warehouse, conform
 
@@ -88,9 +88,10 @@ def reclassify_lab_results(warehouse: Warehouse, rules: RuleSet) -> DataFrame:
 def compact(warehouse: Warehouse, tables: Sequence[str] | None = None, below_bytes: int | None = None) -> None:
     """Rewrite tables, by default all, into evenly sized files. Their content stays the same.
 
-    Every load adds folders to each table, and a search opens the files of all of them, so run this when a stream has
-    made hundreds. Afterwards each key is in one file's range, and loose facts that have got a claim are loose no more.
-    With ``below_bytes``, only smaller folders are merged, so the cost follows the recent loads and not the table.
+    Every load adds folders to each table, and a search opens the files of all of them. Streams merge their own; run
+    this when batch loads have made hundreds. Afterwards each key is in one file's range, and loose facts that have got
+    a claim are loose no more. With ``below_bytes``, only smaller folders are merged, so the cost follows the recent
+    loads and not the table.
     """
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         claims = tx.read(CLAIMS)
@@ -99,16 +100,14 @@ def compact(warehouse: Warehouse, tables: Sequence[str] | None = None, below_byt
             return below_bytes is None or Location(tx.spark, f"{tx.root}/{folder}").size() < below_bytes
 
         def rewrite(table: str) -> None:
-            chosen, layout = set(filter(is_small, tx.folders(table))), layout_of(table)
+            chosen = set(filter(is_small, tx.folders(table)))
             if not chosen:
                 return
             loose = chosen.intersection(tx.folders(table, LOOSE))
             rows = tx.read_with_zones(table, sorted(chosen - loose))
             if loose:
                 rows = rows.unionByName(_in_zones(table, tx.read(table, sorted(loose)), claims))
-            if not layout.ranged:
-                rows = layout.in_ranges(rows, ZONE) if layout.keys else rows.hint("rebalance")
-            tx.rewrite(table, sorted(chosen), rows)
+            merge_folders(tx, table, sorted(chosen), rows)
 
         run_together(tx.spark, *(partial(rewrite, table) for table in tables or tx.tables))
 

@@ -75,6 +75,13 @@ class Snapshot:
         """What makes up a table or one of its zones: a folder per write, or its parts once one of them is swapped."""
         return [path for path in self._tables.get(table, {}).get("paths", []) if zone in (None, _zone_of(path))]
 
+    def writes(self, table: str) -> dict[tuple[str, str], list[str]]:
+        """The table's :meth:`folders`, by their zone and the folder that their write made in it."""
+        found = {}
+        for path in self.folders(table):
+            found.setdefault((_zone_of(path), path.partition(f"/{_PART}=")[0]), []).append(path)
+        return found
+
     def read(self, table: str, among: Sequence[str] | None = None) -> DataFrame:
         """The current rows of a table. A standard table that nothing has written yet is empty."""
         schema, folders = self.schema(table), self.folders(table) if among is None else among

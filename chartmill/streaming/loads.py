@@ -13,6 +13,7 @@ from chartmill.cluster.skew import use_all_cores
 from chartmill.functions.ordering import arrival_order
 from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
+from chartmill.plans.compaction import merge_small_writes
 from chartmill.plans.ingest import ingest_files
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
@@ -121,6 +122,7 @@ def ingest_delivery(
         options = {"policy": policy, "order": arrival_order(), "notes": f"stream batch {batch_id}"}
         options["also_commit"] = lambda tx: tx.properties.update({progress: batch_id})
         ingest_files(files, rules, warehouse, **options)
+    merge_small_writes(warehouse)
 
 
 def start_lab_upsert(
@@ -148,3 +150,4 @@ def upsert_newest_results(lines: DataFrame, rules: RuleSet, warehouse: Warehouse
             compared = staged.frame.join(stored.select("id", newness.alias("stored")), "id", "left")
             results = compared.where(F.isnull("stored") | (newness > F.col("stored")))
         tx.upsert(CURRENT_RESULTS, results)
+    merge_small_writes(warehouse)

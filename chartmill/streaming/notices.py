@@ -20,6 +20,7 @@ from chartmill.cluster.skew import sharing_keys, without_keys
 from chartmill.functions.ordering import arrival_order
 from chartmill.operators.documents import json_files
 from chartmill.operators.fingerprints import DedupPolicy
+from chartmill.plans.compaction import merge_small_writes
 from chartmill.plans.ingest import ingest_files
 from chartmill.plans.run_log import Run
 from chartmill.rules import RuleSet
@@ -128,7 +129,9 @@ class NoticeLoader:
                 keep_waiting(tx)
             return None
         options = {"policy": self.policy, "order": arrival_order("arrived_at"), "also_commit": keep_waiting}
-        return ingest_files(tried.frame.where("is_done"), self.rules, self.warehouse, **options)
+        run = ingest_files(tried.frame.where("is_done"), self.rules, self.warehouse, **options)
+        merge_small_writes(self.warehouse)
+        return run
 
 
 def _stage_notices(notices: DataFrame) -> Written:

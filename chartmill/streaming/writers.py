@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from chartmill.plans.compaction import merge_small_writes
 from chartmill.sources.warehouse import Warehouse
 
 
@@ -42,5 +43,6 @@ def maintain_table(
     def upsert(changed: DataFrame, _batch_id: int) -> None:
         with warehouse.transaction() as tx:
             tx.upsert(table, changed, keys)
+        merge_small_writes(warehouse)
 
     return start_stream(totals, upsert, checkpoint, every)
