@@ -105,9 +105,16 @@ def build_manifest(
     return manifest
 
 
-def load_manifest(spark: SparkSession, folder: str) -> Manifest:
-    """The manifest that :func:`build_manifest` stored in a folder, which may have been moved since."""
-    return Manifest(**json.loads(Location(spark, f"{folder}/{_HEADER}").read_text()) | {"folder": folder})
+def load_manifest(spark: SparkSession, folder: str, trusted_root: str | None = None) -> Manifest:
+    """The manifest that :func:`build_manifest` stored in a folder, which may have been moved since.
+
+    Whoever can change a dataset can also build a manifest that fits. So if the folder came the same way as the data,
+    give the ``trusted_root`` that was published apart from both; a manifest with any other root is refused.
+    """
+    manifest = Manifest(**json.loads(Location(spark, f"{folder}/{_HEADER}").read_text()) | {"folder": folder})
+    if trusted_root is not None and manifest.root != trusted_root.lower():
+        raise ValueError(f"The manifest in {folder} has the root {manifest.root}, not {trusted_root}.")
+    return manifest
 
 
 def prove_leaves(leaves: DataFrame, manifest: Manifest) -> DataFrame:
@@ -152,6 +159,20 @@ def verify_rows(received: DataFrame, manifest: Manifest) -> DataFrame:
     return _repeated(folded, F.col("copies")).select(*columns)
 
 
+def miscounted_rows(received: DataFrame, manifest: Manifest) -> DataFrame:
+    """Each ``leaf``, with its ``doc_id``, that a copy has ``received`` more or less often than it is ``listed``.
+
+    Every row of a copy that was cut short, or that got a file twice, still has a valid proof. This shows whether the
+    copy is whole: it is empty exactly if the copy has the manifest's stored leaves, repeated ones as often. A changed
+    row appears twice, as a leaf that didn't arrive and as one that isn't listed. Null is an id like any other, and
+    other columns are ignored. Only digests are shuffled, and each task first adds up its own repeats.
+    """
+    arrived = received.select(F.col("doc_id").cast("long"), leaf_hash(manifest.columns), F.lit(0), F.lit(1))
+    listed = manifest.leaves(received.sparkSession).selectExpr("doc_id", "leaf", "1 AS listed", "0 AS received")
+    counts = (F.sum(name).alias(name) for name in ("listed", "received"))
+    return listed.union(arrived).groupBy("doc_id", "leaf").agg(*counts).where("listed != received")
+
+
 def _placed_leaves(hashed: DataFrame) -> DataFrame:
     """One distributed sort ranks all leaves. A leaf's position is its distance from the first of its source."""
     ranked = with_rank(materialise(hashed, "hashed").frame, "rank", "source", "doc_id", "leaf")

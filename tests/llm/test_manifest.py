@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chartmill.llm import manifest
 from chartmill.llm.manifest import build_manifest, load_manifest, proof_digest, prove_leaves, verify_rows
 from chartmill.llm.multiproof import Multiproof, Place
-from tests.compare import rows_of
+from tests.compare import rows_of, tuples_of
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, documents, numbered
 
@@ -88,3 +88,22 @@ def test_the_smallest_tables(spark, rows):
     checked = rows_of(verify_rows(documents(spark, rows), built))
     assert (built.root, list(map(proven, checked))) == (root, expected)
     assert all(row["verified"] and row["leaf"] == root for row in checked)
+
+
+def test_lost_doubled_and_changed_rows_are_counted_and_only_the_trusted_root_is_accepted(spark):
+    kept, lost, doubled, twice, changed = numbered(["kept", None, "", "twice", "changed"])
+    rows = [kept, lost, doubled, twice, twice, changed, (None, None, None, None)]
+    built = build_manifest(documents(spark, rows), columns=COLUMNS)
+
+    def miscounted(copy):
+        found = manifest.miscounted_rows(documents(spark, copy), load_manifest(spark, built.folder, built.root))
+        return tuples_of(found.orderBy("doc_id", "listed"), "doc_id", "listed", "received")
+
+    assert miscounted(rows[::-1]) == []
+    assert sum(listed - received for _, listed, received in miscounted([])) == len(rows)
+    # This copy is damaged on purpose, for the test.
+    damaged = [kept, doubled, doubled, twice, (changed[0], "Changed", *changed[2:])]
+    assert miscounted(damaged) == [(None, 1, 0), (101, 1, 0), (102, 1, 2), (103, 2, 1), (104, 0, 1), (104, 1, 0)]
+    for other_root in ("0" * 64, ""):
+        with pytest.raises(ValueError, match=built.root):
+            load_manifest(spark, built.folder, other_root)
