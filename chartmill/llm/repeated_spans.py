@@ -4,9 +4,10 @@ A window is a string of the minimum length at some position of a text. Its ancho
 hash, so equal windows have equal anchors, and a piece is a stretch of text whose windows share one anchor. That
 splits one suffix order over the corpus into independent small ones without losing a match:
 
-1. Anchors alone are shuffled. A piece whose anchor occurs only once can hold no repeat.
-2. The other pieces are cut out, and equal ones are reduced to the earliest before they are shuffled.
-3. An anchor with too many distinct pieces is lengthened until its groups are small.
+1. Of equal whole texts only the earliest is searched. All of each later one is a repeat.
+2. Anchors alone are shuffled. A piece whose anchor occurs only once can hold no repeat, and the others are cut out.
+3. A crowded anchor would overfill a task, so its equal pieces are reduced to the earliest before they are shuffled. If
+   too many remain, it is lengthened until its groups are small.
 4. Tasks build the Burrows-Wheeler transform of their groups. Rows that share a prefix of a window's length are equal
    windows, and the earliest of them is a first occurrence.
 5. A window of step 2 that is no first occurrence is a repeat.
@@ -17,7 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -41,10 +42,13 @@ from chartmill.llm.batches import (
 from chartmill.llm.bwt import MAX_PREFIX, build_transform
 from chartmill.llm.corpus import KEY, key_columns, materialise, whole_text, with_results
 
+CROWDED_ABOVE = 64
 MAX_PIECES_PER_ANCHOR = 2_000
 PIECES_PER_COLLECTION = 20_000
 _SLICE_BYTES = 1 << 18
 _SPLIT_FACTOR = 8
+# In the transform an anchor is this byte, which UTF-8 never has, and its number in so many smaller bytes.
+_MARK, _DIGITS = 254, 3
 _RUN = ["id", "variant", "start", "stop"]
 _RUN_SCHEMA = "id long, variant long, start long, stop long"
 
@@ -60,22 +64,24 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 100) -> DataFrame:
     if not 1 <= min_bytes <= MAX_PREFIX:
         raise ValueError(f"The minimum length must be between 1 and {MAX_PREFIX} bytes.")
     spark = docs.sparkSession
-    texts = docs.select(*key_columns(), whole_text().alias("text"))
+    copies = docs.select(*key_columns(), whole_text().alias("text")).groupBy("variant", "text")
     result_path = scratch_path(spark, "repeated-spans")
     with scratch_scope(spark):
+        texts = materialise(copies.agg(F.min("id").alias("id")), "distinct-texts").frame
         lone = materialise(_lone_pieces(texts, min_bytes), "lone-pieces").frame
         cut_schema = f"{_RUN_SCHEMA}, anchor long, lead long, piece binary"
         cut_out = texts.join(lone, KEY, "left").mapInArrow(partial(_cut_pieces, min_bytes), cut_schema)
         cut = materialise(cut_out, "pieces").frame
-        pieces = _in_small_groups(cut.where("anchor IS NOT NULL"), min_bytes)
+        pieces = _in_small_groups(cut.where("anchor IS NOT NULL").drop("stop"), min_bytes)
 
         workspace = Location(spark, scratch_path(spark, "transforms"))
         workspace.make_folder()
         find_firsts = partial(_first_occurrences, min_bytes, arrow_uri(workspace.uri))
         firsts = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(find_firsts, _RUN_SCHEMA)
-        suspects = cut.where("anchor IS NULL").select(*_RUN).distinct()
-        spans = materialise(_removed_spans(suspects, firsts, min_bytes), "spans", result_path).frame
-    marked = with_results(docs, spans).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
+        found = _removed_spans(cut.where("anchor IS NULL").select(*_RUN), firsts, min_bytes)
+        searched = texts.join(found, KEY, "left").selectExpr(*KEY, "coalesce(removed_spans, array()) AS removed_spans")
+        spans = materialise(searched, "spans", result_path).frame
+    marked = with_results(docs, spans).withColumn("removed_spans", F.coalesce("removed_spans", _whole_span(min_bytes)))
     return marked.withColumn("kept_bytes", let(whole_text().cast("binary"), _outside_spans))
 
 
@@ -152,7 +158,7 @@ def _lone_pieces(texts: DataFrame, window: int) -> DataFrame:
 
 
 def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Two kinds of row: runs of windows that may be repeats, without an anchor, and each text's distinct pieces."""
+    """Two kinds of row: runs of windows that may be repeats, without an anchor, and the pieces that hold them."""
     names = [*_RUN, "anchor", "lead", "piece"]
     for batch in small_batches(batches, _SLICE_BYTES):
         pieces = _Pieces.of(batch["text"], window)
@@ -164,12 +170,15 @@ def _cut_pieces(window: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.R
         blanks = [pa.nulls(runs.num_rows, kind) for kind in (pa.int64(), pa.int64(), pa.binary())]
         yield pa.record_batch([*runs.columns, *blanks], names)
 
+        # A text that crowds an anchor all by itself, such as a run of one letter, gives each such piece only once.
+        _, groups, sizes = np.unique(pieces.anchors[shared] ^ rows, return_inverse=True, return_counts=True)
+        columns = (values.tolist() for values in (rows, starts, stops, sizes[groups] > CROWDED_ABOVE))
         texts, earliest = batch["text"].cast(pa.large_binary()).to_pylist(), {}
-        for index, (row, start, stop) in enumerate(zip(rows.tolist(), starts.tolist(), stops.tolist(), strict=True)):
-            earliest.setdefault((row, texts[row][start : stop + window - 1]), index)
+        for index, (row, start, stop, is_crowded) in enumerate(zip(*columns, strict=True)):
+            earliest.setdefault((row, None if is_crowded else start, texts[row][start : stop + window - 1]), index)
         kept = np.flatnonzero(shared)[list(earliest.values())]
         described = (values[kept] for values in (pieces.starts, pieces.stops, pieces.anchors, pieces.leads))
-        contents = pa.array([content for _, content in earliest], pa.binary())
+        contents = pa.array([content for _, _, content in earliest], pa.binary())
         yield pa.record_batch([*batch.select(KEY).take(pieces.rows[kept]).columns, *described, contents], names)
 
 
@@ -189,21 +198,28 @@ def _merged_runs(owners: pa.RecordBatch, rows: np.ndarray, starts: np.ndarray, s
 
 
 def _in_small_groups(pieces: DataFrame, window: int) -> DataFrame:
-    """The earliest of each distinct piece, under anchors that have at most ``MAX_PIECES_PER_ANCHOR`` of them.
+    """The pieces, less the later copies of crowded ones, under anchors that have at most ``MAX_PIECES_PER_ANCHOR``.
 
     At the latest that holds when the anchor has grown to the whole window, and so has a single distinct piece.
     """
-    settled, band = [], window - _anchor_length(window) + 1
-    while True:
-        earliest = pieces.groupBy("anchor", "lead", "piece").agg(F.min(F.struct(*KEY, "start")).alias("place"))
-        pieces = materialise(earliest.select("anchor", "lead", "piece", "place.*"), "distinct-pieces").frame
-        sizes = pieces.groupBy("anchor").count()
-        crowded = materialise(sizes.where(F.col("count") > MAX_PIECES_PER_ANCHOR).select("anchor"), "crowded")
-        if not crowded.count or band == 1:
-            return reduce(DataFrame.unionByName, settled, pieces)
-        settled.append(skew_join(pieces, crowded.frame, ["anchor"], [*KEY, "start"], "left_anti"))
+    band = window - _anchor_length(window) + 1
+    settled, crowded = _by_group_size(pieces, CROWDED_ABOVE)
+    while crowded is not None:
+        earliest = crowded.groupBy("anchor", "lead", "piece").agg(F.min(F.struct(*KEY, "start")).alias("place"))
+        distinct = materialise(earliest.select("anchor", "lead", "piece", "place.*"), "distinct-pieces").frame
+        small, large = _by_group_size(distinct, MAX_PIECES_PER_ANCHOR) if band > 1 else (distinct, None)
         band = math.ceil(band / _SPLIT_FACTOR)
-        pieces = _split(skew_join(pieces, crowded.frame, ["anchor"], [*KEY, "start"], "left_semi"), window, band)
+        settled, crowded = settled.unionByName(small), None if large is None else _split(large, window, band)
+    return settled
+
+
+def _by_group_size(pieces: DataFrame, most: int) -> tuple[DataFrame, DataFrame | None]:
+    """The pieces whose anchor has at ``most`` so many, and the others if there are any."""
+    large = materialise(pieces.groupBy("anchor").count().where(F.col("count") > most).select("anchor"), "crowded")
+    if not large.count:
+        return pieces, None
+    among_large = partial(skew_join, pieces, large.frame, ["anchor"], [*KEY, "start"])
+    return among_large("left_anti"), among_large("left_semi")
 
 
 def _split(pieces: DataFrame, window: int, band: int) -> DataFrame:
@@ -234,7 +250,7 @@ def _first_occurrences(window: int, folder: str, batches: Iterable[pa.RecordBatc
 
 
 def _earliest_windows(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBatch:
-    data, bounds = flat_bytes(pieces["piece"])
+    data, bounds, window = _with_numbered_anchors(pieces, window)
     transform = build_transform(data, bounds, folder)
     counts = np.diff(bounds) - window + 1
     classes = np.cumsum(transform.prefixes < window, dtype=np.int32)[transform.suffix_rows(counts)]
@@ -249,6 +265,24 @@ def _earliest_windows(pieces: pa.RecordBatch, window: int, folder: str) -> pa.Re
     return _merged_runs(pieces, rows[first], starts[first], starts[first] + 1)
 
 
+def _with_numbered_anchors(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The pieces end to end with a mark and a number in place of each anchor, their bounds, and a window's new length.
+
+    Every window of a piece covers its anchor, so the same windows are equal as before. The transform costs the square
+    of a piece's length, which this about halves.
+    """
+    (data, bounds), length = flat_bytes(pieces["piece"]), _anchor_length(window)
+    saved = length - 1 - _DIGITS
+    if saved <= 0:
+        return data, bounds, window
+    places = (bounds[:-1] + pieces["lead"].to_numpy())[:, None] + np.arange(length)
+    numbers = np.unique(data[places].view(f"V{length}").ravel(), return_inverse=True)[1]
+    marked = data.copy()
+    marked[places[:, 0]] = _MARK
+    marked[places[:, 1:-saved]] = numbers[:, None] // _MARK ** np.arange(_DIGITS) % _MARK
+    return np.delete(marked, places[:, -saved:].ravel()), bounds - saved * np.arange(len(bounds)), window - saved
+
+
 def _removed_spans(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     """The bytes under the suspect windows that are no first occurrence.
 
@@ -272,6 +306,12 @@ def _removed_spans(suspects: DataFrame, firsts: DataFrame, window: int) -> DataF
     return per_document.select(*KEY, as_spans("ends").alias("removed_spans"))
 
 
+def _whole_span(window: int) -> Column:
+    """The spans of a later copy of a text: all of it, unless it is shorter than a window."""
+    span = F.struct(F.lit(0).cast("long").alias("start"), F.octet_length(whole_text()).cast("long").alias("stop"))
+    return F.filter(F.array(span), lambda whole: whole["stop"] >= window)
+
+
 def _outside_spans(content: Column) -> Column:
     spans = F.col("removed_spans")
     starts = F.concat(F.array(F.lit(0)), spans["stop"].cast("array<int>"))

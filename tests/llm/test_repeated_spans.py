@@ -1,3 +1,4 @@
+import dataclasses
 import hashlib
 import os
 import random
@@ -69,7 +70,20 @@ def test_copies_passages_overlaps_and_odd_rows(spark):
     assert_matches_brute_force(spark, [*ODD_ROWS, *numbered(texts), (None, text, "en", "web")], 100)
 
 
-def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch):
+def test_a_passage_in_a_few_texts_is_found_by_the_transform_and_by_nothing_else(spark, monkeypatch):
+    def without_prefixes(*arguments, build=bwt.build_transform):
+        built = build(*arguments)
+        return dataclasses.replace(built, prefixes=0 * built.prefixes)
+
+    monkeypatch.setattr(repeated_spans, "build_transform", without_prefixes)
+    rows = numbered(f"{prose(seed, 30)} {prose('passage', 200)} {prose('passage', 200)}" for seed in range(5))
+    found = repeated_spans.remove_repeated_spans(documents(spark, rows))
+    assert not any(row["removed_spans"] for row in checked_rows(found, rows))
+
+
+@pytest.mark.parametrize("crowded_above", [3, repeated_spans.CROWDED_ABOVE])
+def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch, crowded_above):
+    monkeypatch.setattr(repeated_spans, "CROWDED_ABOVE", crowded_above)
     monkeypatch.setattr(repeated_spans, "MAX_PIECES_PER_ANCHOR", 3)
     monkeypatch.setattr(repeated_spans, "PIECES_PER_COLLECTION", 50)
     draw = random.Random(1)
