@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 
-from chartmill.llm.batches import bounds_of
+from chartmill.llm.batches import bounds_of, find_sorted, run_bounds
 
 BLOCK_ROWS = 1 << 18
 MAX_PREFIX = 254
@@ -120,6 +120,9 @@ class _Scan:
 
     Once extended by that symbol, those rows are its neighbours, and share with it one symbol more than the shortest
     prefix in between. The blocks before the current one are summed up by the last row with each symbol.
+
+    Repeated text makes long runs of one symbol, so only runs are sorted, and only rows at their ends look any further
+    than the next row.
     """
 
     def __init__(self, new_rows: int):
@@ -132,26 +135,36 @@ class _Scan:
         carried = len(self._last_rows)
         rows = np.concatenate([self._last_rows, block])
         symbols, prefixes = rows.astype(np.uint8), np.append((rows >> 8).astype(np.uint8), np.uint8(0))
-        numbers = np.full(len(rows), -1, np.int32)
-        numbers[:carried], numbers[carried + fresh] = self._last_numbers, fresh_numbers
-
-        by_symbol = np.argsort(symbols, kind="stable")
-        starts = np.append(np.searchsorted(symbols, np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol), len(rows))
-        places = np.flatnonzero((numbers >= 0).take(by_symbol))
-        here = by_symbol[places]
-        symbol, number = symbols[here].astype(np.int64), numbers[here]
-        has_above, has_below = places > starts[symbol], places + 1 < starts[symbol + 1]
-        self.above[number[has_above]] = _extended(prefixes, by_symbol[places[has_above] - 1], here[has_above])
-        self.below[number[has_below]] = _extended(prefixes, here[has_below], by_symbol[places[has_below] + 1])
+        waiting = np.flatnonzero(self._last_numbers >= 0)
+        here = np.concatenate([waiting, carried + fresh])
+        numbers, symbol = np.concatenate([self._last_numbers[waiting], fresh_numbers]), symbols[here].astype(np.int64)
+
+        runs = run_bounds(symbols)
+        heads = symbols.take(runs[:-1])
+        by_symbol = np.argsort(heads, kind="stable")
+        starts = np.append(np.searchsorted(heads, np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol), len(heads))
+        rows_before, sorted_places = bounds_of(np.diff(runs).take(by_symbol)), np.empty(len(heads), np.int64)
+        sorted_places[by_symbol] = np.arange(len(heads))
+        run = np.searchsorted(runs, here, "right") - 1
+        places, depth = sorted_places[run], here - runs[run]
+
+        above = (np.minimum(prefixes[here], MAX_PREFIX - 1) + 1) * (depth > 0)
+        below = (np.minimum(prefixes[1:][here], MAX_PREFIX - 1) + 1) * (here + 1 < runs[1:][run])
+        far = np.flatnonzero((above == 0) & (places > starts[symbol]))
+        above[far] = _extended(prefixes, runs[1:][by_symbol[places[far] - 1]] - 1, here[far])
+        far = np.flatnonzero((below == 0) & (places + 1 < starts[1:][symbol]))
+        below[far] = _extended(prefixes, here[far], runs[by_symbol[places[far] + 1]])
 
         self.counts[symbols[:carried]] -= 1
-        own = here >= carried
-        self.ranks[number[own]] = (self.counts[symbol] + places - starts[symbol])[own]
-        self.counts += np.diff(starts)
+        ranks, own = (self.counts - rows_before[starts[:-1]])[symbol] + rows_before[places] + depth, len(waiting)
+        self.ranks[fresh_numbers], self.above[fresh_numbers], self.below[numbers] = ranks[own:], above[own:], below
+        self.counts += np.diff(rows_before[starts])
 
-        last = np.sort(by_symbol[starts[1:][np.diff(starts) > 0] - 1])
+        last = np.sort(runs[1:][by_symbol[starts[1:][np.diff(starts) > 0] - 1]] - 1)
         between = np.minimum.reduceat(prefixes[:-1], np.concatenate([[0], last[:-1] + 1]))
-        self._last_rows, self._last_numbers = symbols[last] | (between.astype(_ROW) << 8), numbers[last]
+        self._last_rows, self._last_numbers = symbols[last] | (between.astype(_ROW) << 8), np.full(len(last), -1)
+        new, among_new = find_sorted(here, last)
+        self._last_numbers[new] = numbers[among_new]
 
 
 def _extended(prefixes: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
