@@ -12,7 +12,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -78,7 +78,7 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
 
 
 def train_ngram_model(
-    docs: DataFrame, order: int = 2, folder: str | None = None, shards: int | None = None
+    docs: DataFrame, order: int = 2, folder: str | None = None, shards: int | None = None, passes: int = 1
 ) -> NgramModel:
     """Count every n-gram of every row, repeated rows included, and store the unpruned model in a shared ``folder``.
 
@@ -87,6 +87,7 @@ def train_ngram_model(
 
     A task holds the distinct n-grams of one of the ``shards``, and writes them as one file. By default each length
     gets one for every ``NGRAMS_PER_SHARD`` distinct n-grams, which takes one more pass over the texts to estimate.
+    The shards of the shorter n-grams are shuffled in so many ``passes``, each of which frees its disk for the next.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -101,9 +102,12 @@ def train_ngram_model(
     files, summaries, stored_bytes = [[None] * count for count in counts], np.zeros((order, 7), np.int64), 0
     with scratch_scope(spark):
         for length in range(order, 0, -1):
-            dealt = packets.select("shard", "records", "packet").repartitionById(counts[length - 1], "shard")
             store = partial(_store_shard, home.uri, length, length == order, counts[length - 2])
-            written = materialise(dealt.mapInArrow(store, from_arrow_schema(_OUTPUT)), "ngrams").frame
+            turns, parts = 1 if length == order else min(passes, counts[length - 1]), []
+            for turn in range(turns):
+                dealt = deal_shards(packets.select("shard", "records", "packet"), counts[length - 1], turn, turns)
+                parts.append(materialise(dealt.mapInArrow(store, from_arrow_schema(_OUTPUT)), "ngrams").frame)
+            written = reduce(DataFrame.union, parts)
             for row in written.where("file IS NOT NULL").drop("packet").collect():
                 files[length - 1][row["shard"]] = row["file"]
                 summaries[length - 1] += row["summary"]
@@ -118,6 +122,12 @@ def train_ngram_model(
     return model
 
 
+def deal_shards(packets: DataFrame, shards: int, turn: int, turns: int) -> DataFrame:
+    """The packets of each ``shard`` whose turn it is, in a partition of their own."""
+    due = packets.where(F.col("shard") % turns == turn)
+    return due.repartitionById(math.ceil(shards / turns), F.expr(f"int(shard div {turns})"))
+
+
 def _enough_shards(texts: DataFrame, order: int) -> list[int]:
     """The shards for each length, by its number of distinct n-grams as estimated from their lowest keys.
 

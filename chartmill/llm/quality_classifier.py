@@ -4,7 +4,10 @@ Interpolation telescopes, so a text's log probability is a plain sum: a constant
 for each occurrence of an n-gram that the model has seen. An n-gram's weight is what it gains over backing off, plus
 what backing off from it costs the next word. Scoring is therefore a join of the texts' n-grams with the model's
 table, sharded by key, and a sum. The most frequent n-grams, which would be its hot keys, are looked up in the
-scanning tasks instead, and a bit map of fixed size keeps most unseen n-grams out of it.
+scanning tasks instead, and a bit map of fixed size keeps unseen n-grams out of it, the fewer the larger the model.
+
+N-grams take several times the space of their texts, so those of a large corpus are shuffled in a few passes, each of
+which frees its disk for the next.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -22,27 +25,34 @@ from pyspark.sql import functions as F
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.skew import skew_join
-from chartmill.llm.batches import GOLDEN, find_sorted, hash_range, mix, run_bounds, small_batches
+from chartmill.cluster.storage import Location
+from chartmill.llm.batches import GOLDEN, find_sorted, hash_range, mix, run_bounds, slices, small_batches
 from chartmill.llm.copy_groups import group_copies
-from chartmill.llm.corpus import KEY, key_columns, materialise, text_hash, training_sample, whole_text, with_results
+from chartmill.llm.corpus import KEY, key_columns, materialise, text_hash, whole_text, with_results
 from chartmill.llm.kneser_ney import Tokens
-from chartmill.llm.language_model import NgramModel, train_ngram_model
+from chartmill.llm.language_model import RECORDS_PER_MERGE, NgramModel, deal_shards, train_ngram_model
+from chartmill.llm.mapped_files import by_shard, load_batch, store_batch
 from chartmill.llm.ngram_scores import MappedModel
 
 HOT_NGRAMS = 1 << 18
 BIT_MAP_WORDS = 1 << 20
-NGRAMS_PER_SHARD = 1 << 17
+NGRAMS_PER_SHARD = 1 << 20
 TEXT_BYTES_PER_TASK = 32 << 20
+TEXT_BYTES_PER_PASS = 32 << 20
+MAX_PASSES = 4
+_KEYS_PER_SEARCH = 1 << 18
 _QUANTILE_STEP = 0.001
-_SHARD_SCHEMA = "shard int, keys binary, weights binary, hot_keys binary, hot_weights binary, bit_map binary"
+_WEIGHED = np.dtype([("key", "<u8"), ("count", "<i8"), ("weight", "<f8")])
+_SHARD_SCHEMA = "shard int, file string, hot_keys binary, hot_weights binary, bit_map binary"
 _SUM_SCHEMA = "id long, variant long, n_tokens long, weight double"
 
 
 @dataclass(frozen=True)
 class TrustedModel:
-    """A row of packed arrays per range of keys, the constants of the sum in log10, and the texts trained on."""
+    """A row and a file in ``folder`` per range of keys, the constants of the sum in log10, and the texts trained on."""
 
     order: int
+    folder: str
     shard_count: int
     shards: DataFrame
     per_text: float
@@ -50,24 +60,30 @@ class TrustedModel:
     seen_texts: DataFrame
 
 
-def train_trusted_model(trusted: DataFrame, order: int = 3, max_documents: int = 3_000) -> TrustedModel:
-    """Estimate a model from the distinct non-null texts of at most ``max_documents`` documents, drawn by their id."""
+def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
+    """Estimate a model from every distinct non-null text of the documents."""
     spark = trusted.sparkSession
-    sample = training_sample(trusted.select("doc_id", "text"), F.xxhash64("doc_id"), max_documents)
-    texts = sample.where("text IS NOT NULL").select(text_hash().alias("variant"), whole_text().alias("text"))
-    texts = materialise(texts.repartition("variant").distinct(), "trusted-texts").frame
-    shards_path = scratch_path(spark, "trusted-model")
+    texts = trusted.where("text IS NOT NULL").select(text_hash().alias("variant"), whole_text().alias("text"))
+    staged = materialise(texts.distinct(), "trusted-texts", bytes=F.sum(F.octet_length("text")))
+    texts, passes = staged.frame, _passes(staged.totals["bytes"] or 0)
+    shards_path, home = scratch_path(spark, "trusted-model"), Location(spark, scratch_path(spark, "trusted-weights"))
+    home.make_folder()
     with scratch_scope(spark):
-        counted = train_ngram_model(texts, order)
+        # Counts that Spark has to copy to the executors must stay until the application ends.
+        counts_path = scratch_path(spark, "counts") if home.uri.startswith("file:") else None
+        counted = train_ngram_model(texts, order, counts_path, passes=passes)
         tables, shard_count = MappedModel(spark, counted), counted.ngrams // NGRAMS_PER_SHARD + 1
-        weigh = partial(_weigh_ngrams, counted, tables, shard_count)
-        weighed = texts.mapInArrow(weigh, "shard int, key long, count long, weight double")
-        packed = weighed.groupBy("shard").applyInArrow(lambda ngrams: _pack_shard(ngrams, shard_count), _SHARD_SCHEMA)
-        shards = materialise(packed, "shards", shards_path).frame
+        turns, parts = min(passes, shard_count), []
+        for turn in range(turns):
+            weigh = partial(_weigh_ngrams, counted, tables, range(turn, shard_count, turns))
+            dealt = deal_shards(texts.mapInArrow(weigh, "shard int, ngrams binary"), shard_count, turn, turns)
+            packed = dealt.mapInArrow(partial(_pack_shard, home.uri, shard_count), _SHARD_SCHEMA)
+            parts.append(materialise(packed, "shards", f"{shards_path}/{turn}").frame)
+        shards = reduce(DataFrame.union, parts)
         only_an_end = tables.predict(Tokens.of(pa.array([""]), order))
         without_context, *after_start = (math.log10(prediction.backoffs[0]) for prediction in only_an_end)
     per_token = math.log10(counted.uniform) + without_context
-    return TrustedModel(order, shard_count, shards, math.fsum(after_start), per_token, texts)
+    return TrustedModel(order, home.uri, shard_count, shards, math.fsum(after_start), per_token, texts)
 
 
 def classify_by_perplexity(
@@ -113,14 +129,18 @@ def _unseen_copy_groups(docs: DataFrame, model: TrustedModel) -> DataFrame:
     """``variant`` and ``copy_group`` of the texts with words that are no exact or near copy of a trained one."""
     texts = docs.select(text_hash().alias("variant"), whole_text().alias("text"))
     groups = group_copies(texts.unionByName(model.seen_texts))
-    seen = groups.join(model.seen_texts, "variant", "left_semi").select("copy_group")
-    return groups.join(F.broadcast(seen), "copy_group", "left_anti")
+    seen = groups.join(model.seen_texts, "variant", "left_semi").select("copy_group").distinct()
+    return groups.join(materialise(seen, "seen-groups").frame, "copy_group", "left_anti")
+
+
+def _passes(text_bytes: int) -> int:
+    return min(text_bytes // TEXT_BYTES_PER_PASS + 1, MAX_PASSES)
 
 
 def _weigh_ngrams(
-    model: NgramModel, tables: MappedModel, shards: int, batches: Iterable[pa.RecordBatch]
+    model: NgramModel, tables: MappedModel, shards: range, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The weight of every n-gram of the texts that the model was counted on."""
+    """The weight of every n-gram of the texts that the model was counted on, in packets for some of the shards."""
     for batch in small_batches(batches):
         tokens = Tokens.of(batch["text"], model.order)
         predictions, shorter = list(tables.predict(tokens)), model.uniform
@@ -130,20 +150,42 @@ def _weigh_ngrams(
             if length < model.order:
                 weights[has_next] += np.log10(predictions[length].backoffs[has_next + 1])
             keys, firsts = np.unique(tokens.keys(length)[tokens.places], return_index=True)
-            columns = [hash_range(keys, shards).astype(np.int32), keys.view(np.int64), prediction.counts[firsts]]
-            yield pa.record_batch([*columns, weights[firsts]], ["shard", "key", "count", "weight"])
+            ngrams = np.empty(len(keys), _WEIGHED)
+            ngrams["key"], ngrams["count"], ngrams["weight"] = keys, prediction.counts[firsts], weights[firsts]
+            packets = {shard: ngrams[part].tobytes() for shard, part in by_shard(keys, shards.stop) if shard in shards}
+            columns = [pa.array(list(packets), pa.int32()), pa.array(list(packets.values()), pa.binary())]
+            yield pa.record_batch(columns, ["shard", "ngrams"])
             shorter = prediction.probabilities
 
 
-def _pack_shard(ngrams: pa.Table, shards: int) -> pa.Table:
-    """A shard's sorted keys and their weights, with its part of the hot n-grams and of the bit map."""
-    keys, firsts = np.unique(ngrams["key"].to_numpy().view(np.uint64), return_index=True)
-    counts, weights = ngrams["count"].to_numpy()[firsts], ngrams["weight"].to_numpy()[firsts]
+def _pack_shard(folder: str, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Store a shard's sorted keys and their weights, and give its part of the hot n-grams and of the bit map."""
+    held, unmerged, shard = [], 0, None
+    for batch in batches:
+        shard = batch["shard"][0].as_py()
+        for packet in batch["ngrams"]:
+            held.append(np.frombuffer(packet.as_py(), _WEIGHED))
+            unmerged += len(held[-1])
+            if unmerged >= RECORDS_PER_MERGE:
+                held, unmerged = [_distinct(held)], 0
+    if shard is None:
+        return
+    ngrams = _distinct(held)
+    keys, counts, weights = (np.ascontiguousarray(ngrams[name]) for name in _WEIGHED.names)
     hot = np.sort(np.argsort(-counts, kind="stable")[: math.ceil(HOT_NGRAMS / shards)])
     bit_map = np.zeros(math.ceil(BIT_MAP_WORDS / shards), np.uint64)
     np.bitwise_or.at(bit_map, hash_range(keys, shards * len(bit_map)) % len(bit_map), _bits(keys))
-    arrays = {"keys": keys, "weights": weights, "hot_keys": keys[hot], "hot_weights": weights[hot], "bit_map": bit_map}
-    return pa.table({"shard": ngrams["shard"][:1], **{name: [array.tobytes()] for name, array in arrays.items()}})
+    file = store_batch(folder, f"weights-{shard:06d}", pa.record_batch({"key": keys, "weight": weights}))
+    arrays = {"hot_keys": keys[hot], "hot_weights": weights[hot], "bit_map": bit_map}
+    packed = {name: [array.tobytes()] for name, array in arrays.items()}
+    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [file], **packed})
+
+
+def _distinct(packets: list[np.ndarray]) -> np.ndarray:
+    """Each n-gram once, in the order of the keys. All its occurrences have the same count and weight."""
+    ngrams = np.concatenate(packets)
+    order = np.argsort(ngrams["key"])
+    return ngrams.take(order[run_bounds(ngrams["key"][order])[:-1]])
 
 
 def _bits(keys: np.ndarray) -> np.ndarray:
@@ -156,21 +198,28 @@ def _perplexities(docs: DataFrame, model: TrustedModel, text_bytes: int) -> Data
     A text sends each shard one row with its keys there. The shards are copied in proportion to the corpus and texts
     choose a copy by hash, so that neither a large model nor a large corpus makes a large task.
     """
+    passes, answer = _passes(text_bytes), partial(_answers, model.folder)
     copies = text_bytes // (model.shard_count * TEXT_BYTES_PER_TASK) + 1
     parts = model.shards.select("shard", "hot_keys", "hot_weights", "bit_map").toArrow().sort_by("shard")
     summary = [b"".join(column.to_pylist()) for column in parts.columns[1:]]
     ask = partial(_requests, model.order, model.shard_count, copies, *summary)
     texts = docs.select(*key_columns(), whole_text().alias("text"))
-    requests = texts.mapInArrow(ask, f"{_SUM_SCHEMA}, task long, asked array<long>")
     tasks = F.sequence("shard", F.lit(model.shard_count * copies - 1), F.lit(model.shard_count))
-    tables = model.shards.select(F.explode(tasks).alias("task"), "keys", "weights")
-    joined = requests.unionByName(tables, allowMissingColumns=True).repartition(model.shard_count * copies, "task")
-    answers = joined.sortWithinPartitions("task", F.isnull("keys")).mapInArrow(_answers, _SUM_SCHEMA)
+    tables = model.shards.select(F.explode(tasks).alias("task"), "file")
 
     # Exact decimal sums don't depend on the order in which the shards answer. Repeated rows have all asked.
     weight = F.sum(F.col("weight").cast("decimal(24, 10)")).cast("double") / F.count_if(F.col("n_tokens") > 0)
     per_token = (weight + model.per_text) / F.max("n_tokens") + model.per_token
-    return answers.groupBy(*KEY).agg(F.max("n_tokens").alias("n_tokens"), F.pow(10.0, -per_token).alias("perplexity"))
+    totals = F.max("n_tokens").alias("n_tokens"), F.pow(10.0, -per_token).alias("perplexity")
+
+    def score(turn: int) -> DataFrame:
+        due = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn)
+        requests = due.mapInArrow(ask, f"{_SUM_SCHEMA}, task long, asked array<long>")
+        joined = requests.unionByName(tables, allowMissingColumns=True).repartition(model.shard_count * copies, "task")
+        answers = joined.sortWithinPartitions("task", F.isnull("file")).mapInArrow(answer, _SUM_SCHEMA)
+        return materialise(answers.groupBy(*KEY).agg(*totals), "scores").frame
+
+    return reduce(DataFrame.union, map(score, range(passes)))
 
 
 def _requests(
@@ -209,16 +258,24 @@ def _requests(
         yield pa.record_batch([*owners.take(rows[firsts]).columns, *blanks, tasks[firsts], asked], names)
 
 
-def _answers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _answers(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add the weights of the keys asked for to each request. A task's rows begin with its shard, if it has one."""
     keys, weights = np.zeros(0, np.uint64), np.zeros(0)
     for batch in batches:
         for start, stop in pairwise(run_bounds(batch["task"].to_numpy()).tolist()):
-            if batch["keys"][start].is_valid:
-                keys = np.frombuffer(batch["keys"][start].as_py(), np.uint64)
-                weights, start = np.frombuffer(batch["weights"][start].as_py()), start + 1
-            requests = batch[start:stop]
-            found, places = find_sorted(keys, requests["asked"].flatten().to_numpy().view(np.uint64))
-            rows = np.repeat(np.arange(len(requests)), requests["asked"].value_lengths().to_numpy())
-            sums = requests["weight"].to_numpy() + np.bincount(rows[found], weights[places], len(requests))
-            yield requests.select([*KEY, "n_tokens"]).append_column("weight", pa.array(sums))
+            if batch["file"][start].is_valid:
+                stored, start = load_batch(folder, batch["file"][start].as_py()), start + 1
+                keys, weights = (column.to_numpy() for column in stored.columns)
+            own = batch[start:stop]
+            for part in slices(own["asked"].value_lengths().to_numpy(), _KEYS_PER_SEARCH):
+                yield _with_weights(own[part], keys, weights)
+
+
+def _with_weights(requests: pa.RecordBatch, keys: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
+    """Sorted keys read the shard from front to back."""
+    asked = requests["asked"].flatten().to_numpy().view(np.uint64)
+    by_key = np.argsort(asked)
+    found, places = find_sorted(keys, asked[by_key])
+    rows = np.repeat(np.arange(len(requests)), requests["asked"].value_lengths().to_numpy())[by_key]
+    sums = requests["weight"].to_numpy() + np.bincount(rows[found], weights[places], len(requests))
+    return requests.select([*KEY, "n_tokens"]).append_column("weight", pa.array(sums))

@@ -183,3 +183,18 @@ def test_the_classifier_job_tells_good_from_poor_documents_that_it_never_saw(spa
     held_out = rows_of(labels.where("doc_id % 2 = 1"))
     poor, good = ([kept[row["doc_id"]] for row in held_out if row["quality"] == quality] for quality in (0, 1))
     assert sum(good) >= 0.97 * len(good) and sum(poor) <= 0.5 * len(poor)
+
+
+def test_every_trusted_document_is_trained_on_however_many_passes_that_takes(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "HOT_NGRAMS", 50)
+    monkeypatch.setattr(quality_classifier, "NGRAMS_PER_SHARD", 10_000)
+    monkeypatch.setattr(quality_classifier, "TEXT_BYTES_PER_PASS", 50_000)
+    monkeypatch.setattr(language_model, "NGRAMS_PER_SHARD", 8_000)
+    rows = numbered(f"{prose(seed, 5)} own{seed}" for seed in range(3_200))
+    model = quality_classifier.train_trusted_model(documents(spark, rows))
+    assert model.seen_texts.count() == len(rows)
+
+    expected = KneserNey([row[1] for row in rows], 3)
+    found = checked_rows(quality_classifier.classify_by_perplexity(documents(spark, rows), model), rows)
+    for row in found[::100]:
+        assert row["perplexity"] == pytest.approx(10 ** (-expected.score(row["text"]) / row["n_tokens"]))
