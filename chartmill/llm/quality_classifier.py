@@ -49,10 +49,14 @@ _SUM_SCHEMA = "id long, variant long, n_tokens long, weight double"
 
 @dataclass(frozen=True)
 class TrustedModel:
-    """A row and a file in ``folder`` per range of keys, the constants of the sum in log10, and the texts trained on."""
+    """A row and a file in ``folder`` per range of keys, the constants of the sum in log10, and the texts trained on.
+
+    The ``summary_file`` holds the hot n-grams and the bit map, which tasks read without the driver's help.
+    """
 
     order: int
     folder: str
+    summary_file: str
     shard_count: int
     shards: DataFrame
     per_text: float
@@ -83,7 +87,9 @@ def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
         only_an_end = tables.predict(Tokens.of(pa.array([""]), order))
         without_context, *after_start = (math.log10(prediction.backoffs[0]) for prediction in only_an_end)
     per_token = math.log10(counted.uniform) + without_context
-    return TrustedModel(order, home.uri, shard_count, shards, math.fsum(after_start), per_token, texts)
+    summary = shards.coalesce(1).mapInArrow(partial(_store_summary, home.uri), "file string")
+    [(summary_file,)] = summary.collect()
+    return TrustedModel(order, home.uri, summary_file, shard_count, shards, math.fsum(after_start), per_token, texts)
 
 
 def classify_by_perplexity(
@@ -188,6 +194,13 @@ def _distinct(packets: list[np.ndarray]) -> np.ndarray:
     return ngrams.take(order[run_bounds(ngrams["key"][order])[:-1]])
 
 
+def _store_summary(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join the shards' parts of the hot n-grams and of the bit map, whose size is the same for any large model."""
+    parts = sorted((part for batch in batches for part in batch.to_pylist()), key=lambda part: part["shard"])
+    joined = {name: [b"".join(part[name] for part in parts)] for name in ("hot_keys", "hot_weights", "bit_map")}
+    yield pa.record_batch({"file": [store_batch(folder, "summary", pa.record_batch(joined))]})
+
+
 def _bits(keys: np.ndarray) -> np.ndarray:
     return (np.uint64(1) << (keys & 63)) | (np.uint64(1) << ((keys >> 6) & 63))
 
@@ -200,9 +213,7 @@ def _perplexities(docs: DataFrame, model: TrustedModel, text_bytes: int) -> Data
     """
     passes, answer = _passes(text_bytes), partial(_answers, model.folder)
     copies = text_bytes // (model.shard_count * TEXT_BYTES_PER_TASK) + 1
-    parts = model.shards.select("shard", "hot_keys", "hot_weights", "bit_map").toArrow().sort_by("shard")
-    summary = [b"".join(column.to_pylist()) for column in parts.columns[1:]]
-    ask = partial(_requests, model.order, model.shard_count, copies, *summary)
+    ask = partial(_requests, model.order, model.shard_count, copies, model.folder, model.summary_file)
     texts = docs.select(*key_columns(), whole_text().alias("text"))
     tasks = F.sequence("shard", F.lit(model.shard_count * copies - 1), F.lit(model.shard_count))
     tables = model.shards.select(F.explode(tasks).alias("task"), "file")
@@ -223,15 +234,10 @@ def _perplexities(docs: DataFrame, model: TrustedModel, text_bytes: int) -> Data
 
 
 def _requests(
-    order: int,
-    shards: int,
-    copies: int,
-    hot_keys: bytes,
-    hot_weights: bytes,
-    bit_map: bytes,
-    batches: Iterable[pa.RecordBatch],
+    order: int, shards: int, copies: int, folder: str, summary_file: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each text, a row with its tokens and the weight of its hot n-grams, and a row for each shard that it asks."""
+    hot_keys, hot_weights, bit_map = (column[0].as_buffer() for column in load_batch(folder, summary_file).columns)
     words, names = np.frombuffer(bit_map or bytes(8), np.uint64), [*KEY, "n_tokens", "weight", "task", "asked"]
     for batch in small_batches(batches):
         tokens, owners = Tokens.of(batch["text"], order), batch.select(KEY)

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from chartmill.cluster.scratch import scratch_scope
 from chartmill.llm import language_model, mapped_files, ngram_scores, quality_classifier, queries
@@ -198,3 +199,17 @@ def test_every_trusted_document_is_trained_on_however_many_passes_that_takes(spa
     found = checked_rows(quality_classifier.classify_by_perplexity(documents(spark, rows), model), rows)
     for row in found[::100]:
         assert row["perplexity"] == pytest.approx(10 ** (-expected.score(row["text"]) / row["n_tokens"]))
+
+
+def test_no_table_of_the_trusted_model_passes_through_the_driver(spark, monkeypatch):
+    frame, sizes = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def measured(rows, function, schema):
+        sizes.append(len(cloudpickle.dumps(function)))
+        return map_in_arrow(rows, function, schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", measured)
+    model = quality_classifier.train_trusted_model(documents(spark, TRAINING))
+    checked_rows(quality_classifier.classify_by_perplexity(documents(spark, UNSEEN), model), UNSEEN)
+    assert max(sizes) < 2**18
