@@ -36,3 +36,7 @@ def test_lines_with_equal_ids_meet_in_ranges_and_a_large_document_is_spread(clus
     kept = tuples_of(found.withColumn("task", F.spark_partition_id()), "at", "task")
     assert sorted(at for at, _ in kept) == [1, 3, *range(404, 804)]
     assert len({task for _, task in kept}) >= 8
+
+
+def test_a_load_shuffles_its_medicines_once_into_the_ranges_that_they_are_stored_in(spark, rules):
+    assert shuffles_of(facts.medication_rows(judged_file(spark, rules), rules)) == ["range"]
