@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import functions as F
 
+from chartmill import Warehouse
+from chartmill.cluster import skew
 from chartmill.functions.text import stable_id
 from chartmill.operators import facts
 from chartmill.operators.merge import last_line_per_id
@@ -23,6 +25,20 @@ def shuffles_of(rows):
     return re.findall(r"Exchange (hash|range)partitioning", rows._jdf.queryExecution().executedPlan().toString())
 
 
+def shuffled_bytes(session):
+    """What all tasks of the application have written to shuffles so far."""
+    context = session.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    executors = context.statusStore().executorList(False)
+    return sum(executors.apply(at).totalShuffleWrite() for at in range(executors.size()))
+
+
+def wide_rows(session, start, stop):
+    """Rows of over 500 bytes that a shuffle can't compress."""
+    noise = ", ".join(f"sha2(concat(id, '{salt}'), 512)" for salt in "abcd")
+    return session.range(start, stop).selectExpr("string(id) AS id", f"concat({noise}) AS noise", f"{start} AS sent")
+
+
 def test_a_load_shuffles_its_lab_lines_once_into_the_ranges_that_they_are_stored_in(spark, rules):
     assert shuffles_of(facts.lab_rows(judged_file(spark, rules), rules)) == ["range"]
 
@@ -40,3 +56,22 @@ def test_lines_with_equal_ids_meet_in_ranges_and_a_large_document_is_spread(clus
 
 def test_a_load_shuffles_its_medicines_once_into_the_ranges_that_they_are_stored_in(spark, rules):
     assert shuffles_of(facts.medication_rows(judged_file(spark, rules), rules)) == ["range"]
+
+
+def test_a_large_delete_shuffles_only_the_rows_that_may_match(cluster, tmp_path):
+    warehouse = Warehouse(cluster, str(tmp_path))
+    with warehouse.transaction() as tx:
+        tx.append("rows", wide_rows(cluster, 0, 20_000))
+        before = shuffled_bytes(cluster)
+        taken = tx.delete("rows", wide_rows(cluster, 19_990, 119_990), ["id"], 100_000)
+    assert shuffled_bytes(cluster) - before < 20_000 * 250
+    assert (taken.count(), warehouse.read("rows").count()) == (10, 19_990)
+
+
+def test_keys_are_split_exactly_even_by_a_crowded_bit_map(cluster, monkeypatch):
+    monkeypatch.setattr(skew, "BIT_MAP_WORDS", 1)
+    stored, batch = [None, None, "", *map(str, range(100)), "7", "70"], [None, *map(str, range(50, 120))]
+    sides = (frame_of(cluster, "id string", zip(keys)) for keys in (stored, batch))
+    for rows, is_shared in zip(skew.split_by_keys(*sides, ["id"], skew.MIN_SCREENED_ROWS), (True, False)):
+        expected = [(key,) for key in stored if (key in batch) == is_shared]
+        assert sorted(tuples_of(rows), key=repr) == sorted(expected, key=repr)
