@@ -39,7 +39,7 @@ def upsert_claims(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_lab_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the standardised lab lines into the stored lab results."""
     lines, rules = read_spread(spark, data_dir, "lab_items"), RuleSet.from_folder(spark, data_dir)
-    updates = standardise_lab_lines(lines, rules, carry=SENDER_COLUMNS)
+    updates = standardise_lab_lines(lines, rules, carry=SENDER_COLUMNS, in_ranges=True)
     return _merge(LAB_RESULTS, read_table(spark, data_dir, "stored_labs"), updates).select(
         *("id", "document_id", "file_gcs_path", "source_system", "claim_no", "test_name_canonical"),
         *("test_name_original", "result_value", "result_text", "unit_canonical", "unit_original"),

@@ -9,6 +9,7 @@ from chartmill.cluster import skew
 from chartmill.functions.text import stable_id
 from chartmill.operators import facts
 from chartmill.operators.merge import last_line_per_id
+from chartmill.plans import sinks
 from chartmill.plans.batch import prepare_batch
 from chartmill.sources.schemas import RECORD_TYPES
 from tests.compare import frame_of, tuples_of
@@ -75,3 +76,14 @@ def test_keys_are_split_exactly_even_by_a_crowded_bit_map(cluster, monkeypatch):
     for rows, is_shared in zip(skew.split_by_keys(*sides, ["id"], skew.MIN_SCREENED_ROWS), (True, False)):
         expected = [(key,) for key in stored if (key in batch) == is_shared]
         assert sorted(tuples_of(rows), key=repr) == sorted(expected, key=repr)
+
+
+def test_a_large_merge_keeps_new_rows_out_of_its_join(cluster, tmp_path):
+    warehouse = Warehouse(cluster, str(tmp_path))
+    with warehouse.transaction() as tx:
+        tx.append("rows", wide_rows(cluster, 0, 100).withColumn("outcome", F.lit("kept")))
+        before = shuffled_bytes(cluster)
+        sinks.merge_into(tx, "rows", wide_rows(cluster, 90, 100_090), 100_000)
+    assert shuffled_bytes(cluster) - before < 100_000 * 100
+    outcomes = tuples_of(warehouse.read("rows").groupBy("outcome", "sent").count(), "outcome", "sent", "count")
+    assert sorted(outcomes) == [("inserted", 90, 99_990), ("kept", 0, 90), ("updated", 90, 10)]
