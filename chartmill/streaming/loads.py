@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chartmill.cluster.scratch import scratch_scope, stage
-from chartmill.cluster.skew import use_all_cores
+from chartmill.cluster.skew import MIN_SCREENED_ROWS, screen_by_keys, use_all_cores
 from chartmill.functions.ordering import arrival_order
 from chartmill.operators.fingerprints import DedupPolicy
 from chartmill.operators.labs import SENDER_COLUMNS, standardise_lab_lines
@@ -141,13 +141,18 @@ def upsert_newest_results(lines: DataFrame, rules: RuleSet, warehouse: Warehouse
 
     Newness is by ``item_id`` and not by arrival, so late, repeated and reordered deliveries all end in the same table.
     """
-    results = standardise_lab_lines(lines, rules, carry=SENDER_COLUMNS)
+    results = standardise_lab_lines(lines, rules, carry=SENDER_COLUMNS, in_ranges=True)
     with scratch_scope(warehouse.spark), warehouse.transaction() as tx:
         if not tx.is_empty(CURRENT_RESULTS):
             staged = stage(results, "results")
             newness = F.struct("item_id", "pair_idx")
             stored = tx.read_matching(CURRENT_RESULTS, staged.frame, ["id"], staged.count)
-            compared = staged.frame.join(stored.select("id", newness.alias("stored")), "id", "left")
-            results = compared.where(F.isnull("stored") | (newness > F.col("stored")))
+            stored = stored.select("id", newness.alias("stored"))
+            known, new = staged.frame, staged.frame.limit(0)
+            if staged.count >= MIN_SCREENED_ROWS:
+                stored = stage(stored, "stored").frame
+                known, new = screen_by_keys(staged.frame, stored, ["id"])
+            newer = known.join(stored, "id", "left").where(F.isnull("stored") | (newness > F.col("stored")))
+            results = new.unionByName(newer.drop("stored"))
         tx.upsert(CURRENT_RESULTS, results)
     merge_small_writes(warehouse)

@@ -4,14 +4,17 @@ import re
 
 from pyspark.sql import functions as F
 
-from chartmill import Warehouse
+from chartmill import RuleSet, Warehouse
 from chartmill.cluster import skew
 from chartmill.functions.text import stable_id
 from chartmill.operators import facts
 from chartmill.operators.merge import last_line_per_id
 from chartmill.plans import sinks
 from chartmill.plans.batch import prepare_batch
-from chartmill.sources.schemas import RECORD_TYPES
+from chartmill.sources.schemas import CURRENT_RESULTS, RECORD_TYPES
+from chartmill.sources.tables import INPUT_SCHEMAS
+from chartmill.sources.warehouse import conform
+from chartmill.streaming.loads import upsert_newest_results
 from tests.compare import frame_of, tuples_of
 from tests.samples import discharge, document, lab_report
 
@@ -87,3 +90,18 @@ def test_a_large_merge_keeps_new_rows_out_of_its_join(cluster, tmp_path):
     assert shuffled_bytes(cluster) - before < 100_000 * 100
     outcomes = tuples_of(warehouse.read("rows").groupBy("outcome", "sent").count(), "outcome", "sent", "count")
     assert sorted(outcomes) == [("inserted", 90, 99_990), ("kept", 0, 90), ("updated", 90, 10)]
+
+
+def test_a_large_delivery_of_lab_lines_shuffles_no_ids_of_new_results(cluster, awkward_dir, tmp_path):
+    def lines(start, stop, item_id):
+        printed = ("string(id div 20) AS document_id", "'Hb' AS test_name", "string(id % 20) AS raw_result")
+        rows = cluster.range(start, stop).selectExpr(f"{item_id} AS item_id", *printed)
+        return conform(rows, INPUT_SCHEMAS["lab_items"])
+
+    rules, warehouse = RuleSet.from_folder(cluster, awkward_dir), Warehouse(cluster, str(tmp_path))
+    upsert_newest_results(lines(0, 100, "95"), rules, warehouse)
+    before = shuffled_bytes(cluster)
+    upsert_newest_results(lines(90, 100_090, "id"), rules, warehouse)
+    assert shuffled_bytes(cluster) - before < 100_000 * 256
+    winners = sorted(item_id for (item_id,) in tuples_of(warehouse.read(CURRENT_RESULTS).select("item_id")))
+    assert winners == [*[95] * 96, *range(96, 100_090)]
