@@ -11,7 +11,7 @@ from chartmill.operators import facts
 from chartmill.operators.merge import last_line_per_id
 from chartmill.plans import sinks
 from chartmill.plans.batch import prepare_batch
-from chartmill.sources.schemas import CURRENT_RESULTS, RECORD_TYPES
+from chartmill.sources.schemas import CURRENT_RESULTS, LAB_RESULTS, RECORD_TYPES
 from chartmill.sources.tables import INPUT_SCHEMAS
 from chartmill.sources.warehouse import conform
 from chartmill.streaming.loads import upsert_newest_results
@@ -105,3 +105,10 @@ def test_a_large_delivery_of_lab_lines_shuffles_no_ids_of_new_results(cluster, a
     assert shuffled_bytes(cluster) - before < 100_000 * 256
     winners = sorted(item_id for (item_id,) in tuples_of(warehouse.read(CURRENT_RESULTS).select("item_id")))
     assert winners == [*[95] * 96, *range(96, 100_090)]
+
+
+def test_an_upsert_of_rows_that_are_in_ranges_already_shuffles_nothing(spark, warehouse):
+    before = shuffled_bytes(spark)
+    with warehouse.transaction() as tx:
+        added, _ = tx.upsert(LAB_RESULTS, wide_rows(spark, 100, 200), in_ranges=True)
+    assert (added.count, shuffled_bytes(spark)) == (100, before)
