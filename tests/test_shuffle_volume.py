@@ -8,6 +8,8 @@ from chartmill import RuleSet, Warehouse
 from chartmill.cluster import skew
 from chartmill.functions.text import stable_id
 from chartmill.operators import facts
+from chartmill.operators.disposition import judge_files
+from chartmill.operators.fingerprints import BY_DOCUMENT_ID
 from chartmill.operators.merge import last_line_per_id
 from chartmill.plans import sinks
 from chartmill.plans.batch import prepare_batch
@@ -112,3 +114,20 @@ def test_an_upsert_of_rows_that_are_in_ranges_already_shuffles_nothing(spark, wa
     with warehouse.transaction() as tx:
         added, _ = tx.upsert(LAB_RESULTS, wide_rows(spark, 100, 200), in_ranges=True)
     assert (added.count, shuffled_bytes(spark)) == (100, before)
+
+
+def test_screening_gives_the_same_verdicts_without_shuffling_keys_that_occur_once(spark):
+    section = "struct(0 AS section_idx, 'lab_report' AS classifier, sha2(string(id % 19900), 256) AS body_hash)"
+    documents = spark.range(20_000).selectExpr(
+        *("lpad(id, 5, '0') AS file_order", "string(NULL) AS reason", "sha2(string(id), 256) AS content_hash"),
+        *("string(id % 19950) AS document_id", "'C' AS claim_no", f"array({section}) AS fingerprints"),
+    )
+    known = frame_of(spark, "key string, rule int", [("500", BY_DOCUMENT_ID)])
+
+    def judge(screen):
+        before, judged = shuffled_bytes(spark), judge_files(documents, known=known, screen=screen)
+        moved = shuffled_bytes(spark) - before
+        return moved, sorted(tuples_of(judged.where("disposition != 'processed'"), "file_order", "reason"))
+
+    (plain_bytes, plain), (screened_bytes, screened) = judge(False), judge(True)
+    assert screened == plain and len(plain) == 101 and screened_bytes < plain_bytes / 4
