@@ -11,7 +11,7 @@ from chartmill.operators import facts
 from chartmill.operators.disposition import judge_files
 from chartmill.operators.fingerprints import BY_DOCUMENT_ID
 from chartmill.operators.merge import last_line_per_id
-from chartmill.plans import sinks
+from chartmill.plans import rule_changes, sinks
 from chartmill.plans.batch import prepare_batch
 from chartmill.sources.schemas import CURRENT_RESULTS, LAB_RESULTS, RECORD_TYPES
 from chartmill.sources.tables import INPUT_SCHEMAS
@@ -131,3 +131,15 @@ def test_screening_gives_the_same_verdicts_without_shuffling_keys_that_occur_onc
 
     (plain_bytes, plain), (screened_bytes, screened) = judge(False), judge(True)
     assert screened == plain and len(plain) == 101 and screened_bytes < plain_bytes / 4
+
+
+def test_a_preview_shuffles_two_hashes_of_a_fact_that_stays_the_same(cluster):
+    def table(start, stop, dose):
+        located = ("'claim' AS record_type", "id AS document_id", "'S' AS source_system", "noise AS file_gcs_path")
+        return wide_rows(cluster, start, stop).selectExpr("id", *located, f"{dose} AS dose")
+
+    before = shuffled_bytes(cluster)
+    found = rule_changes._differences(table(0, 10_000, "'1'"), table(1, 10_001, "if(id = '5', NULL, '1')"))
+    expected = [("0", "removed", ""), ("10000", "added", ""), ("5", "changed", "dose")]
+    assert sorted((row["id"], row["outcome"], row["changed_columns"]) for row in found.collect()) == expected
+    assert shuffled_bytes(cluster) - before < 20_000 * 50
