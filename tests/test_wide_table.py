@@ -28,3 +28,8 @@ def test_the_results_of_a_document_travel_together(cluster):
 def test_large_and_small_documents_show_their_first_results(cluster):
     table = table_of(cluster, 3_200, "if(id < 32, 'small', 'large')")
     assert sorted(tuples_of(table, "document_id", "T15_Result")) == [("large", "3199"), ("small", "31")]
+
+
+def test_the_map_of_a_document_is_not_built_again_for_each_test(spark):
+    plan = table_of(spark, 32, "string(id div 16)")._jdf.queryExecution().optimizedPlan().toString()
+    assert "map_from_entries" in plan and "lambdafunction(coalesce(map_from_entries" not in plan
