@@ -27,12 +27,20 @@ BANDS, BAND_ROWS = 24, 5
 _SLICE_BYTES = 1 << 19
 
 
-def group_copies(texts: DataFrame) -> DataFrame:
-    """A ``copy_group`` for each distinct ``variant``, the hash of a non-null ``text``. Texts without words get none."""
+def sketch_texts(texts: DataFrame) -> DataFrame:
+    """All that :func:`group_copies` needs of each text with words: its ``variant``, its buckets and its sketch."""
+    return texts.mapInArrow(_sketch, "variant long, buckets array<long>, sketch binary")
+
+
+def group_copies(texts: DataFrame, sketches: DataFrame | None = None) -> DataFrame:
+    """A ``copy_group`` for each distinct ``variant``, the hash of a non-null ``text``. Texts without words get none.
+
+    Further texts may be given by their ``sketches`` alone.
+    """
     spark = texts.sparkSession
     result_path = scratch_path(spark, "copy-groups")
     with scratch_scope(spark):
-        sketched = texts.mapInArrow(_sketch, "variant long, buckets array<long>, sketch binary")
+        sketched = sketch_texts(texts) if sketches is None else sketch_texts(texts).union(sketches)
         nodes = materialise(sketched.distinct(), "sketches").frame
         links = _candidates(nodes).mapInArrow(_alike, "node long, neighbour long")
         labels = connected_components(materialise(links, "links").frame).withColumnRenamed("node", "variant")

@@ -128,16 +128,21 @@ def deal_shards(packets: DataFrame, shards: int, turn: int, turns: int) -> DataF
     return due.repartitionById(math.ceil(shards / turns), F.expr(f"int(shard div {turns})"))
 
 
+def estimate_distinct_ngrams(texts: DataFrame, order: int) -> list[float]:
+    """About how many distinct n-grams of each length the texts have, going by their lowest keys."""
+    lowest = texts.mapInArrow(partial(_lowest_keys, order), "length long, key double").distinct()
+    ranked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("length").orderBy("key")))
+    last_keys = dict(ranked.where(F.col("rank") == _SKETCH_KEYS).select("length", "key").collect())
+    return [_SKETCH_KEYS / last_keys.get(length, 1) for length in range(1, order + 1)]
+
+
 def _enough_shards(texts: DataFrame, order: int) -> list[int]:
-    """The shards for each length, by its number of distinct n-grams as estimated from their lowest keys.
+    """The shards for each length, by its number of distinct n-grams.
 
     Above order 2, the shorter n-grams that a task passes on hardly repeat, so a shard must be smaller.
     """
-    lowest = texts.mapInArrow(partial(_lowest_keys, order), "length long, key double").distinct()
-    ranked = lowest.withColumn("rank", F.row_number().over(Window.partitionBy("length").orderBy("key")))
-    last_keys = dict(ranked.where(F.col("rank") == _SKETCH_KEYS).select("length", "key").collect())
     capacity = NGRAMS_PER_SHARD / (2 if order > 2 else 1)
-    return [math.ceil(_SKETCH_KEYS / last_keys.get(length, 1) / capacity) for length in range(1, order + 1)]
+    return [math.ceil(ngrams / capacity) for ngrams in estimate_distinct_ngrams(texts, order)]
 
 
 def _lowest_keys(order: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,10 +182,10 @@ def _store_shard(
         held.append(np.frombuffer(packed, np.uint64).reshape(height, -1))
         shard, unmerged = row["shard"], unmerged + row["records"]
         if unmerged >= RECORDS_PER_MERGE:
-            held, unmerged = [_add_up(held, length)[1]], 0
+            held, unmerged = [add_up(held, length)[1]], 0
     if shard is None:
         return
-    keys, records = _add_up(held, length)
+    keys, records = add_up(held, length)
     words, fields = records[:length], records[length:]
     counts, adjusted = fields[0], fields[0 if longest else 1]
 
@@ -197,12 +202,12 @@ def _store_shard(
 def _shorter_ngrams(words: np.ndarray, counts: np.ndarray, adjusted: np.ndarray) -> list[np.ndarray]:
     """A run of start tokens has a count of 0, being only ever a context, and so passes on nothing but zeros."""
     shorter = len(words) - 1
-    _, suffixes = _add_up([np.vstack([words[1:], counts, np.where(words[1] == START, counts, 1)])], shorter)
-    _, contexts = _add_up([np.vstack([words[:-1], adjusted, adjusted == 1, adjusted == 2, adjusted > 2])], shorter)
+    _, suffixes = add_up([np.vstack([words[1:], counts, np.where(words[1] == START, counts, 1)])], shorter)
+    _, contexts = add_up([np.vstack([words[:-1], adjusted, adjusted == 1, adjusted == 2, adjusted > 2])], shorter)
     return [np.pad(suffixes, ((0, 4), (0, 0))), np.insert(contexts, [shorter, shorter], 0, axis=0)]
 
 
-def _add_up(parts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
+def add_up(parts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams in the order of their keys, with their fields summed."""
     records = np.hstack(parts)
     keys = ngram_keys(records[:length])
@@ -213,7 +218,7 @@ def _add_up(parts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _packets(parts: list[np.ndarray], length: int, shards: int) -> pa.RecordBatch:
-    keys, records = _add_up(parts, length)
+    keys, records = add_up(parts, length)
     rows = [
         {
             "shard": shard,

@@ -1,0 +1,336 @@
+"""An unpruned Kneser-Ney model as one weight per n-gram, estimated in little more disk space than the weights take.
+
+Interpolation telescopes, so a text's log probability is a plain sum: a constant per token, and a weight for each
+occurrence of an n-gram that the model has seen. An n-gram's weight is what it gains over backing off, plus what
+backing off from it costs the next word.
+
+N-grams are counted from the longest down, in shards by their context, so a shard has all counts of a context, which
+are at most one per word of the vocabulary. They are weighed from the shortest up, from those shards and not from the
+texts. Only the probabilities of the shorter n-grams are mapped by every worker meanwhile. The longest, which are the
+most, never leave their shard.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import partial, reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from chartmill.cluster.scratch import lasting_path, scratch_path
+from chartmill.cluster.storage import Location, TemporaryFolder
+from chartmill.llm.batches import hash_range, run_bounds, small_batches
+from chartmill.llm.corpus import materialise
+from chartmill.llm.kneser_ney import START, Tokens, discounts, ngram_keys
+from chartmill.llm.language_model import add_up, deal_shards, estimate_distinct_ngrams
+from chartmill.llm.mapped_files import MappedFolder, by_shard, store_batch
+from chartmill.llm.packets import (
+    each_row,
+    fold_sign,
+    gaps,
+    load_packet,
+    pack,
+    places_by_shard,
+    store_packet,
+    unfold_sign,
+    unpack,
+)
+
+# Weights are whole multiples of this in log10, so their sums don't depend on the order of adding.
+WEIGHT_UNIT = 2.0**-32
+_RECORDS_PER_MERGE = 1 << 18
+_NGRAMS_PER_BIT_MAP_WORD = 8
+_PACKETS = pa.schema({"shard": pa.int32(), "packet": pa.binary()})
+# How many n-grams have an adjusted count of 1 to 4, how many there are, and the sum of their adjusted counts.
+_SUMMARY = ("ones", "twos", "threes", "fours", "ngrams", "total")
+_FILES = pa.schema({"shard": pa.int32(), "file": pa.string()})
+_COUNT_FILES = pa.schema([*_FILES, ("folder", pa.string()), *((name, pa.int64()) for name in _SUMMARY)])
+_WEIGHT_FILES = pa.schema([*_FILES, ("screen", pa.string())])
+
+
+@dataclass(frozen=True)
+class Counts:
+    """The n-grams of one length: for each pass a folder and a row per shard that names its file, and their summary."""
+
+    shards: int
+    parts: list[tuple[TemporaryFolder, DataFrame]]
+    summary: list[int]
+
+    def files(self) -> DataFrame:
+        """The rows of all passes, each in a partition of its own."""
+        return deal_shards(reduce(DataFrame.union, (files for _, files in self.parts)), self.shards, 0, 1)
+
+
+@dataclass(frozen=True)
+class MappedShards:
+    """A file for each shard that isn't empty, which any task may map."""
+
+    folder: MappedFolder
+    count: int
+    files: dict[int, str]
+
+    def batch(self, shard: int) -> pa.RecordBatch:
+        return self.folder.batch(self.files[shard])
+
+
+@dataclass(frozen=True)
+class Weights:
+    """A file in ``folder`` per shard, the rows of ``shard`` and ``file`` that name them, and the constant in log10.
+
+    The longest n-grams lie in the shard of their context's key, and others in that of their own. The screen of a shard
+    is a fraction of its size: the keys and weights of its most frequent n-grams, and a bit map that passes all.
+    """
+
+    order: int
+    folder: str
+    files: DataFrame
+    screens: MappedShards
+    per_token: float
+
+
+def count_by_context(texts: DataFrame, order: int, path: str, ngrams_per_shard: int, passes: int) -> list[Counts]:
+    """Count the n-grams of each non-null ``text`` into new folders below ``path``. The shortest come first.
+
+    The longest get as many shards as all weights will need. They are shuffled in so many ``passes``, each of which
+    frees its disk for the next.
+    """
+    if order < 1:
+        raise ValueError("The order must be at least 1.")
+    spark, texts, schema = texts.sparkSession, texts.select("text"), from_arrow_schema(_PACKETS)
+    sizes, totals, levels = estimate_distinct_ngrams(texts, order), {name: F.sum(name) for name in _SUMMARY}, []
+    for length in range(order, 0, -1):
+        shards = int(sum(sizes) if length == order else 2 * sizes[length - 1]) // ngrams_per_shard + 1
+        turns, parts, summary = 1 if levels else min(passes, shards), [], np.zeros(len(_SUMMARY), np.int64)
+        for turn in range(turns):
+            if levels:
+                packets = levels[0].files().mapInArrow(partial(_count_suffixes, shards), schema)
+            else:
+                packets = texts.mapInArrow(partial(_count_longest, order, range(turn, shards, turns)), schema)
+            folder = Location(spark, path).new_folder("counts")
+            store = partial(_store_counts, Location(spark, folder.path).uri, length)
+            stored = deal_shards(packets, shards, turn, turns).mapInArrow(store, from_arrow_schema(_COUNT_FILES))
+            files = materialise(stored, "files", f"{folder.path}/files", **totals)
+            parts.append((folder, files.frame.select("shard", "folder", "file")))
+            summary += [files.totals[name] or 0 for name in _SUMMARY]
+        levels.insert(0, Counts(shards, parts, summary.tolist()))
+    return levels
+
+
+def weigh_ngrams(spark: SparkSession, levels: list[Counts], path: str, hot_ngrams: int, bit_map_words: int) -> Weights:
+    """Store the weights below ``path``. The counts are used up: those of a pass go as soon as they are weighed.
+
+    All screens together have so many ``hot_ngrams``, and a byte of bit map per n-gram up to ``bit_map_words``.
+    """
+    *shorter, longest = levels
+    ones, twos, _, _, words, total = levels[0].summary
+    estimates = [discounts(level.summary[:4]) for level in levels]
+    backoff = float(np.dot(estimates[0], [ones, twos, words - ones - twos])) / total if total else 1.0
+    estimator = _Estimator(estimates, total, backoff, 1 / (words + 1))
+    for level in shorter:
+        folder = _folder_to_map(spark, scratch_path(spark, "probabilities"))
+        stored = level.files().mapInArrow(partial(_store_probabilities, estimator, folder), from_arrow_schema(_FILES))
+        names = dict(stored.collect())
+        mapped = MappedShards(MappedFolder(spark, folder), level.shards, names)
+        estimator = replace(estimator, probabilities=(*estimator.probabilities, mapped))
+
+    shards, turns, parts = longest.shards, len(longest.parts), []
+    home, screens = Location(spark, path), _folder_to_map(spark, f"{path}/screens")
+    home.make_folder()
+    ngrams = sum(level.summary[_SUMMARY.index("ngrams")] for level in levels)
+    cells = math.ceil(min(ngrams // _NGRAMS_PER_BIT_MAP_WORD + 1, bit_map_words) / shards)
+    store = partial(_store_weights, estimator, home.uri, screens, math.ceil(hot_ngrams / shards), cells)
+    for turn, (counts_folder, rows) in enumerate(longest.parts):
+        deal = partial(_deal_weights, estimator, range(turn, shards, turns))
+        for level in shorter:
+            packets = level.files().mapInArrow(deal, from_arrow_schema(_PACKETS))
+            rows = rows.unionByName(packets, allowMissingColumns=True)
+        stored = deal_shards(rows, shards, turn, turns).mapInArrow(store, from_arrow_schema(_WEIGHT_FILES))
+        parts.append(materialise(stored, "files", f"{path}/files-{turn}").frame)
+        counts_folder.remove()
+    files = reduce(DataFrame.union, parts)
+    mapped = MappedShards(MappedFolder(spark, screens), shards, dict(files.select("shard", "screen").collect()))
+    return Weights(len(levels), home.uri, files.drop("screen"), mapped, math.log10(backoff * estimator.uniform))
+
+
+def load_weights(folder: str, file: str) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted keys of a shard, and their weights."""
+    key_gaps, weights = unpack(load_packet(folder, file))
+    return key_gaps.cumsum(), unfold_sign(weights)
+
+
+def bit_map_places(keys: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of a bit map that each key marks, and its bits there. The high bits, which choose shards, are unused."""
+    return hash_range(keys << 20, words), (np.uint64(1) << (keys & 63)) | (np.uint64(1) << ((keys >> 6) & 63))
+
+
+@dataclass(frozen=True)
+class _Estimator:
+    """The discounts of each length, the figures of the empty context, and the probabilities of the lengths done."""
+
+    discounts: list[tuple[float, ...]]
+    total: int
+    backoff: float
+    uniform: float
+    probabilities: tuple[MappedShards, ...] = ()
+
+    def estimate(self, file: dict) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, ...]]]:
+        """The sorted keys of a file of counts, their probabilities, and the keys, counts and weights that it adds."""
+        records = _unpack_records(load_packet(file["folder"], file["file"]))
+        words, (counts, adjusted) = records[:-2], records[-2:].astype(np.int64)
+        set_aside = np.array([0.0, *self.discounts[len(words) - 1]])[np.minimum(adjusted, 3)]
+        keys, totals, backed_off, entries = ngram_keys(words), self.total, self.backoff * self.uniform, []
+        if len(words) > 1:
+            contexts, owners = np.unique(ngram_keys(words[:-1]), return_inverse=True)
+            totals = np.bincount(owners, adjusted)
+            backoffs = np.bincount(owners, set_aside) / totals
+            entries.append((contexts, np.bincount(owners, counts).astype(np.int64), _as_weights(backoffs)))
+            totals, backed_off = totals[owners], backoffs[owners] * self._look_up(words[1:])
+        probabilities = (adjusted - set_aside) / totals + backed_off
+        return keys, probabilities, [*entries, (keys, counts, _as_weights(probabilities / backed_off))]
+
+    def _look_up(self, words: np.ndarray) -> np.ndarray:
+        """The probabilities of n-grams that have been seen. Sorted keys read each file from front to back."""
+        table, keys = self.probabilities[len(words) - 1], ngram_keys(words)
+        by_key, found = np.argsort(keys), np.empty(len(keys))
+        for shard, places in places_by_shard(_shards_of(words, table.count)[by_key]):
+            stored_keys, probabilities = (column.to_numpy() for column in table.batch(shard).columns)
+            found[by_key[places]] = probabilities[np.searchsorted(stored_keys, keys[by_key[places]])]
+        return found
+
+
+def _as_weights(factors: np.ndarray) -> np.ndarray:
+    return np.rint(np.log10(factors) / WEIGHT_UNIT).astype(np.int64)
+
+
+def _folder_to_map(spark: SparkSession, path: str) -> str:
+    """A new folder at ``path`` if that is mounted. One that Spark has to copy must stay until the application ends."""
+    folder = Location(spark, path)
+    if not folder.uri.startswith("file:"):
+        folder = Location(spark, lasting_path(spark, "mapped"))
+    folder.make_folder()
+    return folder.uri
+
+
+def _shards_of(words: np.ndarray, shards: int) -> np.ndarray:
+    """Where n-grams are counted: with their context, or by their own key if that is empty."""
+    return hash_range(ngram_keys(words[:-1] if len(words) > 1 else words), shards)
+
+
+def _count_longest(order: int, shards: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records are matrices with a column per n-gram: its words, its plain count and its adjusted count."""
+    held: list[np.ndarray] = []
+    for batch in small_batches(batches):
+        words = Tokens.of(batch["text"], order).ngrams()
+        due = words.compress(_shards_of(words, shards.stop) % shards.step == shards.start, axis=1)
+        held.append(np.vstack([due, np.ones((2, due.shape[1]), np.uint64)]))
+        if sum(part.shape[1] for part in held) >= 2 * _RECORDS_PER_MERGE:
+            yield _count_packets(held, shards.stop)
+            held = []
+    if held:
+        yield _count_packets(held, shards.stop)
+
+
+def _count_suffixes(shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for file in each_row(batches):
+        suffixes = _unpack_records(load_packet(file["folder"], file["file"]))[1:]
+        suffixes[-1] = np.where(suffixes[0] == START, suffixes[-2], 1)
+        yield _count_packets([suffixes], shards)
+
+
+def _count_packets(parts: list[np.ndarray], shards: int) -> pa.RecordBatch:
+    _, records = add_up(parts, len(parts[0]) - 2)
+    dealt = places_by_shard(_shards_of(records[:-2], shards))
+    packets = [{"shard": shard, "packet": _pack_records(records.take(places, axis=1))} for shard, places in dealt]
+    return pa.RecordBatch.from_pylist(packets, _PACKETS)
+
+
+def _pack_records(records: np.ndarray) -> bytes:
+    """Hashes don't compress, so each word's is given once and the n-grams hold its number."""
+    words = pa.array(records[:-2].ravel()).dictionary_encode()
+    return pack(words.dictionary.to_numpy(), *words.indices.to_numpy().reshape(len(records) - 2, -1), *records[-2:])
+
+
+def _unpack_records(packet: bytes) -> np.ndarray:
+    vocabulary, *numbers, counts, adjusted = unpack(packet)
+    return np.vstack([*(vocabulary.take(column.view(np.int64), out=column) for column in numbers), counts, adjusted])
+
+
+def _store_counts(folder: str, length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, unmerged, shard = [], 0, None
+    for row in each_row(batches):
+        held.append(_unpack_records(row["packet"]))
+        shard, unmerged = row["shard"], unmerged + held[-1].shape[1]
+        if unmerged >= max(_RECORDS_PER_MERGE, held[0].shape[1]):
+            held, unmerged = [add_up(held, length)[1]], 0
+    if shard is None:
+        return
+    _, records = add_up(held, length)
+    held.clear()
+    adjusted = records[-1]
+    summary = [*(np.count_nonzero(adjusted == count) for count in (1, 2, 3, 4)), len(adjusted), adjusted.sum()]
+    file = store_packet(folder, f"{length}-grams-{shard:06d}", _pack_records(records))
+    report = {"shard": shard, "folder": folder, "file": file, **dict(zip(_SUMMARY, map(int, summary), strict=True))}
+    yield pa.RecordBatch.from_pylist([report], _COUNT_FILES)
+
+
+def _store_probabilities(
+    estimator: _Estimator, folder: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for file in each_row(batches):
+        keys, probabilities, _ = estimator.estimate(file)
+        table = pa.record_batch({"key": keys, "probability": probabilities})
+        name = store_batch(folder, f"probabilities-{file['shard']:06d}", table)
+        yield pa.RecordBatch.from_pylist([{"shard": file["shard"], "file": name}], _FILES)
+
+
+def _deal_weights(estimator: _Estimator, shards: range, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What files of shorter n-grams add to the weights, in packets for some of the shards."""
+    for file in each_row(batches):
+        keys, counts, weights = _add_weights(estimator.estimate(file)[2])
+        packets = [
+            {"shard": shard, "packet": pack(gaps(keys[part]), counts[part], fold_sign(weights[part]))}
+            for shard, part in by_shard(keys, shards.stop)
+            if shard in shards
+        ]
+        yield pa.RecordBatch.from_pylist(packets, _PACKETS)
+
+
+def _add_weights(entries: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key once, in order, with its count and the sum of its weights as an n-gram and as a context."""
+    keys, counts, weights = map(np.concatenate, zip(*entries, strict=True))
+    order = np.argsort(keys, kind="stable")
+    starts = run_bounds(keys[order])[:-1]
+    return keys[order[starts]], np.maximum.reduceat(counts[order], starts), np.add.reduceat(weights[order], starts)
+
+
+def _store_weights(
+    estimator: _Estimator, folder: str, screens: str, hot_ngrams: int, cells: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Write a shard and its screen, from its own file of the longest n-grams and the packets of shorter ones."""
+    entries, shard = [], None
+    for row in each_row(batches):
+        shard = row["shard"]
+        if row["file"]:
+            entries += estimator.estimate(row)[2]
+        else:
+            key_gaps, counts, weights = unpack(row["packet"])
+            entries.append((key_gaps.cumsum(), counts.view(np.int64), unfold_sign(weights)))
+    if shard is None:
+        return
+    keys, counts, weights = _add_weights(entries)
+    entries.clear()
+    hot, bit_map = np.sort(np.argsort(-counts, kind="stable")[:hot_ngrams]), np.zeros(cells, np.uint64)
+    np.bitwise_or.at(bit_map, *bit_map_places(keys, cells))
+    screen = pa.record_batch({"hot_keys": [keys[hot]], "hot_weights": [weights[hot]], "bit_map": [bit_map]})
+    report = {
+        "shard": shard,
+        "file": store_packet(folder, f"weights-{shard:06d}", pack(gaps(keys), fold_sign(weights))),
+        "screen": store_batch(screens, f"screen-{shard:06d}", screen),
+    }
+    yield pa.RecordBatch.from_pylist([report], _WEIGHT_FILES)

@@ -1,13 +1,11 @@
 """A quality filter: documents that a Kneser-Ney model of trusted text finds unusually surprising are rejected.
 
-Interpolation telescopes, so a text's log probability is a plain sum: a constant per text and per token, and a weight
-for each occurrence of an n-gram that the model has seen. An n-gram's weight is what it gains over backing off, plus
-what backing off from it costs the next word. Scoring is therefore a join of the texts' n-grams with the model's
-table, sharded by key, and a sum. The most frequent n-grams, which would be its hot keys, are looked up in the
-scanning tasks instead, and a bit map of fixed size keeps unseen n-grams out of it, the fewer the larger the model.
-
-N-grams take several times the space of their texts, so those of a large corpus are shuffled in a few passes, each of
-which frees its disk for the next.
+A text's log probability is a sum of the weights of its n-grams (:mod:`chartmill.llm.ngram_weights`). Scoring is
+therefore a join of the texts' n-grams with the model's sharded table, and a sum. The most frequent n-grams, which
+would be its hot keys, are looked up in the scanning tasks instead, and a bit map keeps most unseen n-grams out of it.
+
+N-grams take several times the space of their texts, so they travel in compressed packets, and those of a large corpus
+are shuffled in a few passes, each of which frees its disk for the next.
 """
 
 from __future__ import annotations
@@ -16,80 +14,70 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import pairwise
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.skew import skew_join
-from chartmill.cluster.storage import Location
-from chartmill.llm.batches import GOLDEN, find_sorted, hash_range, mix, run_bounds, slices, small_batches
-from chartmill.llm.copy_groups import group_copies
+from chartmill.cluster.storage import Location, TemporaryFolder
+from chartmill.llm.batches import find_sorted, hash_range, small_batches
+from chartmill.llm.copy_groups import group_copies, sketch_texts
 from chartmill.llm.corpus import KEY, key_columns, materialise, text_hash, whole_text, with_results
 from chartmill.llm.kneser_ney import Tokens
-from chartmill.llm.language_model import RECORDS_PER_MERGE, NgramModel, deal_shards, train_ngram_model
-from chartmill.llm.mapped_files import by_shard, load_batch, store_batch
-from chartmill.llm.ngram_scores import MappedModel
+from chartmill.llm.ngram_weights import (
+    WEIGHT_UNIT,
+    MappedShards,
+    Weights,
+    bit_map_places,
+    count_by_context,
+    load_weights,
+    weigh_ngrams,
+)
+from chartmill.llm.packets import each_row, fold_sign, gaps, pack, places_by_shard, unfold_sign, unpack
 
 HOT_NGRAMS = 1 << 18
-BIT_MAP_WORDS = 1 << 20
-NGRAMS_PER_SHARD = 1 << 20
+BIT_MAP_WORDS = 1 << 28
+NGRAMS_PER_SHARD = 1 << 19
 TEXT_BYTES_PER_TASK = 32 << 20
-TEXT_BYTES_PER_PASS = 32 << 20
-MAX_PASSES = 4
-_KEYS_PER_SEARCH = 1 << 18
+TEXT_BYTES_PER_PASS = 64 << 20
+MAX_PASSES = 8
+_SLICE_BYTES = 2 << 20
 _QUANTILE_STEP = 0.001
-_WEIGHED = np.dtype([("key", "<u8"), ("count", "<i8"), ("weight", "<f8")])
-_SHARD_SCHEMA = "shard int, file string, hot_keys binary, hot_weights binary, bit_map binary"
-_SUM_SCHEMA = "id long, variant long, n_tokens long, weight double"
+_PACKETS = pa.schema({"slice": pa.int64(), "task": pa.int64(), "is_head": pa.bool_(), "packet": pa.binary()})
 
 
 @dataclass(frozen=True)
 class TrustedModel:
-    """A row and a file in ``folder`` per range of keys, the constants of the sum in log10, and the texts trained on.
-
-    The ``summary_file`` holds the hot n-grams and the bit map, which tasks read without the driver's help.
-    """
+    """The weights of a model, a sketch of each text with words that it was trained on, and the folder of both."""
 
-    order: int
-    folder: str
-    summary_file: str
-    shard_count: int
-    shards: DataFrame
-    per_text: float
-    per_token: float
+    weights: Weights
     seen_texts: DataFrame
+    home: TemporaryFolder
+
+    def discard(self) -> None:
+        """Free the model's disk space. What :func:`classify_by_perplexity` has returned stays valid."""
+        self.home.remove()
 
 
 def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
     """Estimate a model from every distinct non-null text of the documents."""
     spark = trusted.sparkSession
     texts = trusted.where("text IS NOT NULL").select(text_hash().alias("variant"), whole_text().alias("text"))
-    staged = materialise(texts.distinct(), "trusted-texts", bytes=F.sum(F.octet_length("text")))
-    texts, passes = staged.frame, _passes(staged.totals["bytes"] or 0)
-    shards_path, home = scratch_path(spark, "trusted-model"), Location(spark, scratch_path(spark, "trusted-weights"))
-    home.make_folder()
+    home = Location(spark, scratch_path(spark, "trusted")).new_folder("model")
     with scratch_scope(spark):
-        # Counts that Spark has to copy to the executors must stay until the application ends.
-        counts_path = scratch_path(spark, "counts") if home.uri.startswith("file:") else None
-        counted = train_ngram_model(texts, order, counts_path, passes=passes)
-        tables, shard_count = MappedModel(spark, counted), counted.ngrams // NGRAMS_PER_SHARD + 1
-        turns, parts = min(passes, shard_count), []
-        for turn in range(turns):
-            weigh = partial(_weigh_ngrams, counted, tables, range(turn, shard_count, turns))
-            dealt = deal_shards(texts.mapInArrow(weigh, "shard int, ngrams binary"), shard_count, turn, turns)
-            packed = dealt.mapInArrow(partial(_pack_shard, home.uri, shard_count), _SHARD_SCHEMA)
-            parts.append(materialise(packed, "shards", f"{shards_path}/{turn}").frame)
-        shards = reduce(DataFrame.union, parts)
-        only_an_end = tables.predict(Tokens.of(pa.array([""]), order))
-        without_context, *after_start = (math.log10(prediction.backoffs[0]) for prediction in only_an_end)
-    per_token = math.log10(counted.uniform) + without_context
-    summary = shards.coalesce(1).mapInArrow(partial(_store_summary, home.uri), "file string")
-    [(summary_file,)] = summary.collect()
-    return TrustedModel(order, home.uri, summary_file, shard_count, shards, math.fsum(after_start), per_token, texts)
+        counts_path = scratch_path(spark, "counts")
+        with scratch_scope(spark):
+            distinct = materialise(texts.distinct(), "trusted-texts", bytes=F.sum(F.octet_length("text")))
+            seen = materialise(sketch_texts(distinct.frame), "sketches", f"{home.path}/sketches").frame
+            passes = _passes(distinct.totals["bytes"] or 0)
+            counts = count_by_context(distinct.frame, order, counts_path, NGRAMS_PER_SHARD, passes)
+        return TrustedModel(weigh_ngrams(spark, counts, f"{home.path}/weights", HOT_NGRAMS, BIT_MAP_WORDS), seen, home)
 
 
 def classify_by_perplexity(
@@ -113,7 +101,7 @@ def classify_by_perplexity(
     in_language, size = text_hash(language).alias("language_variant"), F.octet_length("text").alias("bytes")
     described = docs.select(*key_columns(), F.xxhash64(language).alias("language"), in_language, size).distinct()
     languages = materialise(described, "languages", bytes=F.sum("bytes"))
-    scores = _perplexities(docs, model, languages.totals["bytes"] or 0)
+    scores = _perplexities(docs, model.weights, languages.totals["bytes"] or 0)
     scored = materialise(languages.frame.join(scores, KEY), "perplexities").frame
 
     level = F.round(F.log10(F.min("perplexity")) / _QUANTILE_STEP).alias("level")
@@ -134,7 +122,7 @@ def classify_by_perplexity(
 def _unseen_copy_groups(docs: DataFrame, model: TrustedModel) -> DataFrame:
     """``variant`` and ``copy_group`` of the texts with words that are no exact or near copy of a trained one."""
     texts = docs.select(text_hash().alias("variant"), whole_text().alias("text"))
-    groups = group_copies(texts.unionByName(model.seen_texts))
+    groups = group_copies(texts, model.seen_texts)
     seen = groups.join(model.seen_texts, "variant", "left_semi").select("copy_group").distinct()
     return groups.join(materialise(seen, "seen-groups").frame, "copy_group", "left_anti")
 
@@ -143,145 +131,103 @@ def _passes(text_bytes: int) -> int:
     return min(text_bytes // TEXT_BYTES_PER_PASS + 1, MAX_PASSES)
 
 
-def _weigh_ngrams(
-    model: NgramModel, tables: MappedModel, shards: range, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The weight of every n-gram of the texts that the model was counted on, in packets for some of the shards."""
-    for batch in small_batches(batches):
-        tokens = Tokens.of(batch["text"], model.order)
-        predictions, shorter = list(tables.predict(tokens)), model.uniform
-        has_next = np.delete(np.arange(len(tokens.places)), tokens.bounds[1:] - 1)
-        for length, prediction in enumerate(predictions, 1):
-            weights = np.log10(prediction.probabilities / (prediction.backoffs * shorter))
-            if length < model.order:
-                weights[has_next] += np.log10(predictions[length].backoffs[has_next + 1])
-            keys, firsts = np.unique(tokens.keys(length)[tokens.places], return_index=True)
-            ngrams = np.empty(len(keys), _WEIGHED)
-            ngrams["key"], ngrams["count"], ngrams["weight"] = keys, prediction.counts[firsts], weights[firsts]
-            packets = {shard: ngrams[part].tobytes() for shard, part in by_shard(keys, shards.stop) if shard in shards}
-            columns = [pa.array(list(packets), pa.int32()), pa.array(list(packets.values()), pa.binary())]
-            yield pa.record_batch(columns, ["shard", "ngrams"])
-            shorter = prediction.probabilities
-
-
-def _pack_shard(folder: str, shards: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store a shard's sorted keys and their weights, and give its part of the hot n-grams and of the bit map."""
-    held, unmerged, shard = [], 0, None
-    for batch in batches:
-        shard = batch["shard"][0].as_py()
-        for packet in batch["ngrams"]:
-            held.append(np.frombuffer(packet.as_py(), _WEIGHED))
-            unmerged += len(held[-1])
-            if unmerged >= RECORDS_PER_MERGE:
-                held, unmerged = [_distinct(held)], 0
-    if shard is None:
-        return
-    ngrams = _distinct(held)
-    keys, counts, weights = (np.ascontiguousarray(ngrams[name]) for name in _WEIGHED.names)
-    hot = np.sort(np.argsort(-counts, kind="stable")[: math.ceil(HOT_NGRAMS / shards)])
-    bit_map = np.zeros(math.ceil(BIT_MAP_WORDS / shards), np.uint64)
-    np.bitwise_or.at(bit_map, hash_range(keys, shards * len(bit_map)) % len(bit_map), _bits(keys))
-    file = store_batch(folder, f"weights-{shard:06d}", pa.record_batch({"key": keys, "weight": weights}))
-    arrays = {"hot_keys": keys[hot], "hot_weights": weights[hot], "bit_map": bit_map}
-    packed = {name: [array.tobytes()] for name, array in arrays.items()}
-    yield pa.record_batch({"shard": pa.array([shard], pa.int32()), "file": [file], **packed})
-
-
-def _distinct(packets: list[np.ndarray]) -> np.ndarray:
-    """Each n-gram once, in the order of the keys. All its occurrences have the same count and weight."""
-    ngrams = np.concatenate(packets)
-    order = np.argsort(ngrams["key"])
-    return ngrams.take(order[run_bounds(ngrams["key"][order])[:-1]])
-
-
-def _store_summary(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join the shards' parts of the hot n-grams and of the bit map, whose size is the same for any large model."""
-    parts = sorted((part for batch in batches for part in batch.to_pylist()), key=lambda part: part["shard"])
-    joined = {name: [b"".join(part[name] for part in parts)] for name in ("hot_keys", "hot_weights", "bit_map")}
-    yield pa.record_batch({"file": [store_batch(folder, "summary", pa.record_batch(joined))]})
-
-
-def _bits(keys: np.ndarray) -> np.ndarray:
-    return (np.uint64(1) << (keys & 63)) | (np.uint64(1) << ((keys >> 6) & 63))
-
-
-def _perplexities(docs: DataFrame, model: TrustedModel, text_bytes: int) -> DataFrame:
+def _perplexities(docs: DataFrame, weights: Weights, text_bytes: int) -> DataFrame:
     """``n_tokens`` and ``perplexity`` for each document key.
 
-    A text sends each shard one row with its keys there. The shards are copied in proportion to the corpus and texts
-    choose a copy by hash, so that neither a large model nor a large corpus makes a large task.
+    A slice of texts sends each shard one packet with its keys there, and gets one back with a sum per text. The shards
+    are copied in proportion to the corpus and slices choose a copy by hash, so that neither a large model nor a large
+    corpus makes a large task.
     """
-    passes, answer = _passes(text_bytes), partial(_answers, model.folder)
-    copies = text_bytes // (model.shard_count * TEXT_BYTES_PER_TASK) + 1
-    ask = partial(_requests, model.order, model.shard_count, copies, model.folder, model.summary_file)
+    passes, shards, schema = _passes(text_bytes), weights.screens.count, from_arrow_schema(_PACKETS)
+    copies = text_bytes // (shards * TEXT_BYTES_PER_TASK) + 1
+    ask, answer = partial(_requests, weights.order, weights.screens, copies), partial(_answers, weights.folder)
     texts = docs.select(*key_columns(), whole_text().alias("text"))
-    tasks = F.sequence("shard", F.lit(model.shard_count * copies - 1), F.lit(model.shard_count))
-    tables = model.shards.select(F.explode(tasks).alias("task"), "file")
-
-    # Exact decimal sums don't depend on the order in which the shards answer. Repeated rows have all asked.
-    weight = F.sum(F.col("weight").cast("decimal(24, 10)")).cast("double") / F.count_if(F.col("n_tokens") > 0)
-    per_token = (weight + model.per_text) / F.max("n_tokens") + model.per_token
-    totals = F.max("n_tokens").alias("n_tokens"), F.pow(10.0, -per_token).alias("perplexity")
+    tasks = F.sequence("shard", F.lit(shards * copies - 1), F.lit(shards))
+    tables = weights.files.select(F.explode(tasks).alias("task"), "file")
+    partitions = max(text_bytes // (passes * TEXT_BYTES_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
+    per_token = F.col("weight") * WEIGHT_UNIT / F.col("n_tokens") + weights.per_token
 
     def score(turn: int) -> DataFrame:
-        due = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn)
-        requests = due.mapInArrow(ask, f"{_SUM_SCHEMA}, task long, asked array<long>")
-        joined = requests.unionByName(tables, allowMissingColumns=True).repartition(model.shard_count * copies, "task")
-        answers = joined.sortWithinPartitions("task", F.isnull("file")).mapInArrow(answer, _SUM_SCHEMA)
-        return materialise(answers.groupBy(*KEY).agg(*totals), "scores").frame
+        # Sorted rows make the same slices when a task is run again.
+        due = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn).sortWithinPartitions(*KEY)
+        requests = due.withColumn("row", F.monotonically_increasing_id()).mapInArrow(ask, schema)
+        joined = requests.unionByName(tables, allowMissingColumns=True)
+        dealt = joined.repartitionById(min(partitions, shards * copies), F.col("task").cast("int"))
+        answers = dealt.sortWithinPartitions("task", F.isnull("file")).mapInArrow(answer, schema)
+        gathered = answers.repartition("slice").sortWithinPartitions("slice", F.desc("is_head"))
+        sums = gathered.mapInArrow(_sums, "id long, variant long, n_tokens long, weight long").distinct()
+        return materialise(sums.select(*KEY, "n_tokens", F.pow(10.0, -per_token).alias("perplexity")), "scores").frame
 
     return reduce(DataFrame.union, map(score, range(passes)))
 
 
 def _requests(
-    order: int, shards: int, copies: int, folder: str, summary_file: str, batches: Iterable[pa.RecordBatch]
+    order: int, screens: MappedShards, copies: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each text, a row with its tokens and the weight of its hot n-grams, and a row for each shard that it asks."""
-    hot_keys, hot_weights, bit_map = (column[0].as_buffer() for column in load_batch(folder, summary_file).columns)
-    words, names = np.frombuffer(bit_map or bytes(8), np.uint64), [*KEY, "n_tokens", "weight", "task", "asked"]
-    for batch in small_batches(batches):
-        tokens, owners = Tokens.of(batch["text"], order), batch.select(KEY)
-        sizes = np.diff(tokens.bounds)
-        keys = np.stack([tokens.keys(length)[tokens.places] for length in range(1, order + 1)], axis=1).ravel()
-        maybe_seen = np.flatnonzero((_bits(keys) & ~words[hash_range(keys, len(words))]) == 0)
-        by_key = maybe_seen[np.argsort(keys[maybe_seen])]
-        keys, rows = keys[by_key], np.repeat(np.arange(len(sizes)), order * sizes)[by_key]
-
-        hot, places = find_sorted(np.frombuffer(hot_keys, np.uint64), keys)
-        sums = np.bincount(rows[hot], np.frombuffer(hot_weights)[places], len(sizes)).astype(float)
-        ids, variants = (column.to_numpy().view(np.uint64) for column in owners.columns)
-        own_tasks = hash_range(mix(ids * GOLDEN + variants), shards * copies)
-        nothing = pa.array([[]] * len(sizes), pa.list_(pa.int64()))
-        yield pa.record_batch([*owners.columns, sizes, sums, own_tasks, nothing], names)
-
-        rest = np.delete(np.arange(len(keys)), hot)
-        rest = rest[np.argsort(rows[rest], kind="stable")]
-        keys, rows = keys[rest], rows[rest]
-        tasks = own_tasks[rows] // shards * shards + hash_range(keys, shards)
-        bounds = run_bounds(rows, tasks)
-        firsts, asked = bounds[:-1], pa.ListArray.from_arrays(bounds.astype(np.int32), keys.view(np.int64))
-        blanks = np.zeros(len(firsts), np.int64), np.zeros(len(firsts))
-        yield pa.record_batch([*owners.take(rows[firsts]).columns, *blanks, tasks[firsts], asked], names)
+    """For each slice, a packet per shard that it asks, and a head with its texts' keys, tokens and hot weights."""
+    for batch in small_batches(batches, _SLICE_BYTES):
+        tokens = Tokens.of(batch["text"], order)
+        ids, variants = (batch[name].to_numpy().view(np.uint64) for name in KEY)
+        own_task = int(variants[0]) % (screens.count * copies)
+        first_task, sums, packets = own_task - own_task % screens.count, np.zeros(len(batch), np.int64), []
+        for shard, keys, rows in _keys_by_shard(tokens, screens.count):
+            if shard not in screens.files:
+                continue
+            hot_keys, hot_weights, bit_map = (column.values.to_numpy() for column in screens.batch(shard).columns)
+            words, bits = bit_map_places(keys, len(bit_map))
+            maybe_seen = np.flatnonzero((bits & ~bit_map[words]) == 0)
+            by_key = maybe_seen[np.argsort(keys[maybe_seen])]
+            hot, places = find_sorted(hot_keys, keys[by_key])
+            np.add.at(sums, rows[by_key[hot]], hot_weights[places])
+            if len(rest := np.delete(by_key, hot)):
+                packets.append((first_task + shard, False, pack(gaps(keys[rest]), rows[rest])))
+        packets.append((own_task, True, pack(ids, variants, np.diff(tokens.bounds), fold_sign(sums))))
+        numbers = [batch["row"][0].as_py()] * len(packets)
+        yield pa.record_batch([numbers, *map(list, zip(*packets, strict=True))], schema=_PACKETS)
+
+
+def _keys_by_shard(tokens: Tokens, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The keys of all n-grams and the numbers of their texts. A text's start tokens count as its first contexts."""
+    sizes = np.diff(tokens.bounds)
+    numbers = np.arange(len(sizes), dtype=np.int32)
+    places = np.concatenate([tokens.places, tokens.places[tokens.bounds[:-1]] - 1])
+    *shorter, longest = (tokens.keys(length) for length in range(1, tokens.order + 1))
+    keys = np.concatenate([*(keys[places] for keys in shorter), longest[tokens.places]])
+    rows = np.tile(np.concatenate([np.repeat(numbers, sizes), numbers]), tokens.order)
+    owners = hash_range(keys, shards)
+    if shorter:
+        owners[-len(tokens.places) :] = hash_range(shorter[-1][tokens.places - 1], shards)
+    return ((shard, keys[own], rows[own]) for shard, own in places_by_shard(owners))
 
 
 def _answers(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the weights of the keys asked for to each request. A task's rows begin with its shard, if it has one."""
-    keys, weights = np.zeros(0, np.uint64), np.zeros(0)
+    """Turn the keys of each request into a sum per text. A task's rows begin with its shard, if it has one."""
+    keys, weights = np.zeros(0, np.uint64), np.zeros(0, np.int64)
     for batch in batches:
-        for start, stop in pairwise(run_bounds(batch["task"].to_numpy()).tolist()):
-            if batch["file"][start].is_valid:
-                stored, start = load_batch(folder, batch["file"][start].as_py()), start + 1
-                keys, weights = (column.to_numpy() for column in stored.columns)
-            own = batch[start:stop]
-            for part in slices(own["asked"].value_lengths().to_numpy(), _KEYS_PER_SEARCH):
-                yield _with_weights(own[part], keys, weights)
-
-
-def _with_weights(requests: pa.RecordBatch, keys: np.ndarray, weights: np.ndarray) -> pa.RecordBatch:
-    """Sorted keys read the shard from front to back."""
-    asked = requests["asked"].flatten().to_numpy().view(np.uint64)
-    by_key = np.argsort(asked)
-    found, places = find_sorted(keys, asked[by_key])
-    rows = np.repeat(np.arange(len(requests)), requests["asked"].value_lengths().to_numpy())[by_key]
-    sums = requests["weight"].to_numpy() + np.bincount(rows[found], weights[places], len(requests))
-    return requests.select([*KEY, "n_tokens"]).append_column("weight", pa.array(sums))
+        answers = []
+        for row in each_row([batch]):
+            if row["file"]:
+                keys, weights = load_weights(folder, row["file"])
+            else:
+                answers.append(row if row["is_head"] else row | {"packet": _weigh(row["packet"], keys, weights)})
+        yield pa.RecordBatch.from_pylist(answers, _PACKETS)
+
+
+def _weigh(request: bytes, keys: np.ndarray, weights: np.ndarray) -> bytes:
+    key_gaps, rows = unpack(request)
+    found, places = find_sorted(keys, key_gaps.cumsum())
+    sums = np.zeros(rows.max() + 1, np.int64)
+    np.add.at(sums, rows[found].view(np.int64), weights[places])
+    answered = np.flatnonzero(sums)
+    return pack(gaps(answered), fold_sign(sums[answered]))
+
+
+def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per text with its whole weight, from the head of each slice and the answers that follow it."""
+    for _, packets in groupby(each_row(batches), itemgetter("slice")):
+        *described, hot_sums = unpack(next(packets)["packet"])
+        sums = unfold_sign(hot_sums)
+        for answer in packets:
+            row_gaps, weights = unpack(answer["packet"])
+            sums[row_gaps.cumsum()] += unfold_sign(weights)
+        yield pa.record_batch([*(column.view(np.int64) for column in described), sums], [*KEY, "n_tokens", "weight"])

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chartmill.cluster.skew import screen_by_keys
 from chartmill.llm.mixing import mix_sources
 from chartmill.llm.quality_classifier import TrustedModel, train_trusted_model
 from chartmill.operators.ranking import with_rank
@@ -18,7 +19,11 @@ def model_of_trusted_documents(docs: DataFrame, labels: DataFrame) -> TrustedMod
     """A document is trusted if it is labelled as good and no label calls it poor or toxic."""
     is_good = (F.min("quality") == 1) & ~F.max("toxic").eqNullSafe(1)
     trusted_ids = labels.groupBy("doc_id").agg(is_good.alias("is_good")).where("is_good").select("doc_id")
-    return train_trusted_model(docs.select("doc_id", "text").join(trusted_ids, "doc_id"))
+    texts = docs.select("doc_id", "text")
+    # Equal ids hash alike only if they have the same type.
+    alike = trusted_ids.withColumn("doc_id", F.col("doc_id").try_cast(texts.schema[0].dataType))
+    maybe_trusted, _ = screen_by_keys(texts, alike, ["doc_id"])
+    return train_trusted_model(maybe_trusted.join(trusted_ids, "doc_id"))
 
 
 def mix_by_recipe(docs: DataFrame) -> DataFrame:
