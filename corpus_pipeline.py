@@ -22,7 +22,10 @@ from chartmill.llm.sharding import assign_shards
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without words, and those that a model of the ones labelled good finds too surprising."""
     model = model_of_trusted_documents(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return with_columns_aside(docs, lambda own: classify_by_perplexity(own, model).where("kept"))
+    try:
+        return with_columns_aside(docs, lambda own: classify_by_perplexity(own, model).where("kept"))
+    finally:
+        model.discard()
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 from collections import Counter
+from posixpath import dirname
 
 import pytest
 
 import corpus_pipeline
+from chartmill.cluster.scratch import scratch_path, scratch_scope
+from chartmill.cluster.storage import Location
 from tests.compare import frame_of, rows_of
 from tests.llm.corpora import CLASHING, ODD_ROWS, documents, numbered, prose, words
 
@@ -64,3 +67,12 @@ def test_empty_tables(spark, tmp_path):
     columns = write_tables(spark, tmp_path, [], [], [])
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert result.isEmpty() and result.dtypes == [*columns, ("shard", "int"), ("slot", "bigint")]
+
+
+def test_the_quality_filter_leaves_no_model_on_disk_for_the_later_stages(spark, tmp_path):
+    rows = numbered(prose(seed, 5_000, vocabulary=5_000) for seed in range(10))
+    write_tables(spark, tmp_path, rows, [(row[0], 1, 0) for row in rows], [])
+    with scratch_scope(spark):
+        kept = corpus_pipeline.filter_by_quality(spark, documents(spark, rows), str(tmp_path))
+        assert Location(spark, dirname(scratch_path(spark, "unused"))).size() < 100_000
+        assert len(rows_of(kept)) == len(rows)
