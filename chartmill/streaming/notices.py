@@ -129,7 +129,7 @@ class NoticeLoader:
                 keep_waiting(tx)
             return None
         options = {"policy": self.policy, "order": arrival_order("arrived_at"), "also_commit": keep_waiting}
-        run = ingest_files(tried.frame.where("is_done"), self.rules, self.warehouse, **options)
+        run = ingest_files(tried.frame.where("is_done"), self.rules, self.warehouse, stage_files=False, **options)
         merge_small_writes(self.warehouse)
         return run
 
