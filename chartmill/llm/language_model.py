@@ -196,15 +196,23 @@ def _store_shard(
     report = {"shard": shard, "file": name, "file_bytes": table.nbytes, "summary": [int(row.sum()) for row in summary]}
     yield pa.RecordBatch.from_pylist([report], _OUTPUT)
     if length > 1:
-        yield _packets(_shorter_ngrams(words, counts, adjusted), length - 1, shards)
+        yield _packets([suffix_records(words, counts), context_records(words, adjusted)], length - 1, shards)
 
 
-def _shorter_ngrams(words: np.ndarray, counts: np.ndarray, adjusted: np.ndarray) -> list[np.ndarray]:
-    """A run of start tokens has a count of 0, being only ever a context, and so passes on nothing but zeros."""
+def suffix_records(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """What distinct n-grams add to the plain and the adjusted counts of their suffixes.
+
+    A run of start tokens has a count of 0, being only ever a context, and so passes on nothing but zeros.
+    """
+    _, suffixes = add_up([np.vstack([words[1:], counts, np.where(words[1] == START, counts, 1)])], len(words) - 1)
+    return np.pad(suffixes, ((0, 4), (0, 0)))
+
+
+def context_records(words: np.ndarray, adjusted: np.ndarray) -> np.ndarray:
+    """What distinct n-grams add to the fields that their contexts have as such."""
     shorter = len(words) - 1
-    _, suffixes = add_up([np.vstack([words[1:], counts, np.where(words[1] == START, counts, 1)])], shorter)
     _, contexts = add_up([np.vstack([words[:-1], adjusted, adjusted == 1, adjusted == 2, adjusted > 2])], shorter)
-    return [np.pad(suffixes, ((0, 4), (0, 0))), np.insert(contexts, [shorter, shorter], 0, axis=0)]
+    return np.insert(contexts, [shorter, shorter], 0, axis=0)
 
 
 def add_up(parts: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """A quality filter: documents that a Kneser-Ney model of trusted text finds unusually surprising are rejected.
 
-A text's log probability is a sum of the weights of its n-grams (:mod:`chartmill.llm.ngram_weights`). Scoring is
-therefore a join of the texts' n-grams with the model's sharded table, and a sum. The most frequent n-grams, which
-would be its hot keys, are looked up in the scanning tasks instead, and a bit map keeps most unseen n-grams out of it.
+A word's probability follows from the counts of the n-grams that end in it and just before it. Scoring is therefore a
+join of the texts' n-grams with the model's sharded tables (:mod:`chartmill.llm.ngram_tables`). The most frequent
+n-grams, which would be its hot keys, are looked up in the scanning tasks instead, and a bit map keeps most unseen
+n-grams out of it.
 
 N-grams take several times the space of their texts, so they travel in compressed packets, and those of a large corpus
 are shuffled in a few passes, each of which frees its disk for the next.
@@ -26,20 +27,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.skew import skew_join
 from chartmill.cluster.storage import Location, TemporaryFolder
-from chartmill.llm.batches import find_sorted, hash_range, small_batches
+from chartmill.llm.batches import bounds_of, find_sorted, small_batches
 from chartmill.llm.copy_groups import group_copies, sketch_texts
 from chartmill.llm.corpus import KEY, key_columns, materialise, text_hash, whole_text, with_results
 from chartmill.llm.kneser_ney import Tokens
-from chartmill.llm.ngram_weights import (
-    WEIGHT_UNIT,
+from chartmill.llm.ngram_tables import (
+    COUNTS,
+    Estimator,
+    Layout,
     MappedShards,
-    Weights,
+    Tables,
     bit_map_places,
-    count_by_context,
-    load_weights,
-    weigh_ngrams,
+    complete_tables,
+    lay_out,
+    load_table,
+    store_long_ngrams,
 )
-from chartmill.llm.packets import each_row, fold_sign, gaps, pack, places_by_shard, unfold_sign, unpack
+from chartmill.llm.packets import each_row, gaps, load_packet, pack, places_by_shard, store_packet, unpack
 
 HOT_NGRAMS = 1 << 18
 BIT_MAP_WORDS = 1 << 28
@@ -49,14 +53,15 @@ TEXT_BYTES_PER_PASS = 64 << 20
 MAX_PASSES = 8
 _SLICE_BYTES = 2 << 20
 _QUANTILE_STEP = 0.001
+_SCORE_SCHEMA = "id long, variant long, n_tokens long, perplexity double"
 _PACKETS = pa.schema({"slice": pa.int64(), "task": pa.int64(), "is_head": pa.bool_(), "packet": pa.binary()})
 
 
 @dataclass(frozen=True)
 class TrustedModel:
-    """The weights of a model, a sketch of each text with words that it was trained on, and the folder of both."""
+    """The tables of a model, a sketch of each text with words that it was trained on, and the folder of both."""
 
-    weights: Weights
+    tables: Tables
     seen_texts: DataFrame
     home: TemporaryFolder
 
@@ -75,9 +80,9 @@ def train_trusted_model(trusted: DataFrame, order: int = 3) -> TrustedModel:
         with scratch_scope(spark):
             distinct = materialise(texts.distinct(), "trusted-texts", bytes=F.sum(F.octet_length("text")))
             seen = materialise(sketch_texts(distinct.frame), "sketches", f"{home.path}/sketches").frame
-            passes = _passes(distinct.totals["bytes"] or 0)
-            counts = count_by_context(distinct.frame, order, counts_path, NGRAMS_PER_SHARD, passes)
-        return TrustedModel(weigh_ngrams(spark, counts, f"{home.path}/weights", HOT_NGRAMS, BIT_MAP_WORDS), seen, home)
+            layout = lay_out(distinct.frame, order, f"{home.path}/tables", NGRAMS_PER_SHARD, HOT_NGRAMS, BIT_MAP_WORDS)
+            long_ngrams = store_long_ngrams(distinct.frame, layout, counts_path, _passes(distinct.totals["bytes"] or 0))
+        return TrustedModel(complete_tables(long_ngrams, layout, f"{home.path}/files"), seen, home)
 
 
 def classify_by_perplexity(
@@ -101,7 +106,7 @@ def classify_by_perplexity(
     in_language, size = text_hash(language).alias("language_variant"), F.octet_length("text").alias("bytes")
     described = docs.select(*key_columns(), F.xxhash64(language).alias("language"), in_language, size).distinct()
     languages = materialise(described, "languages", bytes=F.sum("bytes"))
-    scores = _perplexities(docs, model.weights, languages.totals["bytes"] or 0)
+    scores = _perplexities(docs, model.tables, languages.totals["bytes"] or 0)
     scored = materialise(languages.frame.join(scores, KEY), "perplexities").frame
 
     level = F.round(F.log10(F.min("perplexity")) / _QUANTILE_STEP).alias("level")
@@ -131,103 +136,110 @@ def _passes(text_bytes: int) -> int:
     return min(text_bytes // TEXT_BYTES_PER_PASS + 1, MAX_PASSES)
 
 
-def _perplexities(docs: DataFrame, weights: Weights, text_bytes: int) -> DataFrame:
+def _perplexities(docs: DataFrame, tables: Tables, text_bytes: int) -> DataFrame:
     """``n_tokens`` and ``perplexity`` for each document key.
 
-    A slice of texts sends each shard one packet with its keys there, and gets one back with a sum per text. The shards
-    are copied in proportion to the corpus and slices choose a copy by hash, so that neither a large model nor a large
-    corpus makes a large task.
+    A slice of texts sends each shard one packet with its distinct keys there, and gets one back with their counts. The
+    shards are copied in proportion to the corpus and slices choose a copy by hash, so that neither a large model nor a
+    large corpus makes a large task.
     """
-    passes, shards, schema = _passes(text_bytes), weights.screens.count, from_arrow_schema(_PACKETS)
-    copies = text_bytes // (shards * TEXT_BYTES_PER_TASK) + 1
-    ask, answer = partial(_requests, weights.order, weights.screens, copies), partial(_answers, weights.folder)
+    spark, passes, shards = docs.sparkSession, _passes(text_bytes), tables.screens.count
+    copies, schema = text_bytes // (shards * TEXT_BYTES_PER_TASK) + 1, from_arrow_schema(_PACKETS)
+    ask, answer = partial(_requests, tables.layout, tables.screens, copies), partial(_answers, tables.layout.folder)
     texts = docs.select(*key_columns(), whole_text().alias("text"))
     tasks = F.sequence("shard", F.lit(shards * copies - 1), F.lit(shards))
-    tables = weights.files.select(F.explode(tasks).alias("task"), "file")
-    partitions = max(text_bytes // (passes * TEXT_BYTES_PER_TASK), docs.sparkSession.sparkContext.defaultParallelism)
-    per_token = F.col("weight") * WEIGHT_UNIT / F.col("n_tokens") + weights.per_token
+    files = tables.files.select(F.explode(tasks).alias("task"), "file")
+    partitions = max(text_bytes // (passes * TEXT_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
 
     def score(turn: int) -> DataFrame:
-        # Sorted rows make the same slices when a task is run again.
-        due = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn).sortWithinPartitions(*KEY)
-        requests = due.withColumn("row", F.monotonically_increasing_id()).mapInArrow(ask, schema)
-        joined = requests.unionByName(tables, allowMissingColumns=True)
-        dealt = joined.repartitionById(min(partitions, shards * copies), F.col("task").cast("int"))
-        answers = dealt.sortWithinPartitions("task", F.isnull("file")).mapInArrow(answer, schema)
-        gathered = answers.repartition("slice").sortWithinPartitions("slice", F.desc("is_head"))
-        sums = gathered.mapInArrow(_sums, "id long, variant long, n_tokens long, weight long").distinct()
-        return materialise(sums.select(*KEY, "n_tokens", F.pow(10.0, -per_token).alias("perplexity")), "scores").frame
+        result_path = scratch_path(spark, "scores")
+        with scratch_scope(spark):
+            heads = Location(spark, scratch_path(spark, "heads"))
+            heads.make_folder()
+            # Sorted rows make the same slices when a task is run again.
+            due = texts.where(F.pmod(F.xxhash64(*KEY), F.lit(passes)) == turn).sortWithinPartitions(*KEY)
+            numbered = due.withColumn("row", F.monotonically_increasing_id())
+            joined = numbered.mapInArrow(partial(ask, heads.uri), schema).unionByName(files, allowMissingColumns=True)
+            dealt = joined.repartitionById(min(partitions, shards * copies), F.col("task").cast("int"))
+            answers = dealt.sortWithinPartitions("task", F.isnull("file")).mapInArrow(answer, schema)
+            gathered = answers.repartition(partitions, "slice").sortWithinPartitions("slice", F.desc("is_head"), "task")
+            scores = gathered.mapInArrow(partial(_scores, tables.estimator, heads.uri), _SCORE_SCHEMA)
+            return materialise(scores.dropDuplicates(KEY), "scores", result_path).frame
 
     return reduce(DataFrame.union, map(score, range(passes)))
 
 
 def _requests(
-    order: int, screens: MappedShards, copies: int, batches: Iterable[pa.RecordBatch]
+    layout: Layout, screens: MappedShards, copies: int, heads: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """For each slice, a packet per shard that it asks, and a head with its texts' keys, tokens and hot weights."""
+    """For each slice, a packet per shard that it asks, and the name of its head, which waits in the folder ``heads``.
+
+    The distinct keys that may have been seen are numbered from 1, shard after shard. The head has the texts' keys and
+    tokens, the number of each of their n-grams or else 0, and the numbers and counts of the hot ones.
+    """
     for batch in small_batches(batches, _SLICE_BYTES):
-        tokens = Tokens.of(batch["text"], order)
+        tokens = Tokens.of(batch["text"], layout.order)
         ids, variants = (batch[name].to_numpy().view(np.uint64) for name in KEY)
         own_task = int(variants[0]) % (screens.count * copies)
-        first_task, sums, packets = own_task - own_task % screens.count, np.zeros(len(batch), np.int64), []
-        for shard, keys, rows in _keys_by_shard(tokens, screens.count):
+        first_task, (keys, owners), packets = own_task - own_task % screens.count, layout.locate(tokens), []
+        numbers, next_number, known = np.zeros(len(keys), np.uint32), 1, [np.zeros((1 + COUNTS, 1), np.int64)]
+        for shard, own in places_by_shard(owners):
             if shard not in screens.files:
                 continue
-            hot_keys, hot_weights, bit_map = (column.values.to_numpy() for column in screens.batch(shard).columns)
-            words, bits = bit_map_places(keys, len(bit_map))
+            hot_keys, hot_counts, bit_map = (column.values.to_numpy() for column in screens.batch(shard).columns)
+            words, bits = bit_map_places(own_keys := keys[own], len(bit_map))
             maybe_seen = np.flatnonzero((bits & ~bit_map[words]) == 0)
-            by_key = maybe_seen[np.argsort(keys[maybe_seen])]
-            hot, places = find_sorted(hot_keys, keys[by_key])
-            np.add.at(sums, rows[by_key[hot]], hot_weights[places])
-            if len(rest := np.delete(by_key, hot)):
-                packets.append((first_task + shard, False, pack(gaps(keys[rest]), rows[rest])))
-        packets.append((own_task, True, pack(ids, variants, np.diff(tokens.bounds), fold_sign(sums))))
-        numbers = [batch["row"][0].as_py()] * len(packets)
-        yield pa.record_batch([numbers, *map(list, zip(*packets, strict=True))], schema=_PACKETS)
-
-
-def _keys_by_shard(tokens: Tokens, shards: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """The keys of all n-grams and the numbers of their texts. A text's start tokens count as its first contexts."""
-    sizes = np.diff(tokens.bounds)
-    numbers = np.arange(len(sizes), dtype=np.int32)
-    places = np.concatenate([tokens.places, tokens.places[tokens.bounds[:-1]] - 1])
-    *shorter, longest = (tokens.keys(length) for length in range(1, tokens.order + 1))
-    keys = np.concatenate([*(keys[places] for keys in shorter), longest[tokens.places]])
-    rows = np.tile(np.concatenate([np.repeat(numbers, sizes), numbers]), tokens.order)
-    owners = hash_range(keys, shards)
-    if shorter:
-        owners[-len(tokens.places) :] = hash_range(shorter[-1][tokens.places - 1], shards)
-    return ((shard, keys[own], rows[own]) for shard, own in places_by_shard(owners))
+            distinct, inverse = np.unique(own_keys[maybe_seen], return_inverse=True)
+            numbers[own[maybe_seen]] = next_number + inverse
+            hot, places = find_sorted(hot_keys, distinct)
+            known.append(np.vstack([next_number + hot, hot_counts.reshape(COUNTS, -1)[:, places]], dtype=np.int64))
+            next_number += len(distinct)
+            if len(rest := np.delete(distinct, hot)):
+                packets.append((first_task + shard, False, pack(gaps(rest))))
+        hot_numbers, *hot_counts = np.hstack(known)
+        described = ids, variants, np.diff(tokens.bounds), gaps(tokens.places)
+        head = pack(*described, gaps(hot_numbers), *hot_counts, *numbers.reshape(layout.order, -1))
+        packets.append((own_task, True, store_packet(heads, "head", head).encode()))
+        slice_numbers = [batch["row"][0].as_py()] * len(packets)
+        yield pa.record_batch([slice_numbers, *map(list, zip(*packets, strict=True))], schema=_PACKETS)
 
 
 def _answers(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the keys of each request into a sum per text. A task's rows begin with its shard, if it has one."""
-    keys, weights = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    """Turn the keys of each request into their counts. A task's rows begin with its shard, if it has one."""
+    table = ()
     for batch in batches:
         answers = []
         for row in each_row([batch]):
             if row["file"]:
-                keys, weights = load_weights(folder, row["file"])
+                table = load_table(folder, row["file"])
             else:
-                answers.append(row if row["is_head"] else row | {"packet": _weigh(row["packet"], keys, weights)})
+                answers.append(row if row["is_head"] else row | {"packet": _look_up(row["packet"], *table)})
         yield pa.RecordBatch.from_pylist(answers, _PACKETS)
 
 
-def _weigh(request: bytes, keys: np.ndarray, weights: np.ndarray) -> bytes:
-    key_gaps, rows = unpack(request)
+def _look_up(request: bytes, keys: np.ndarray, columns: np.ndarray, counts: np.ndarray) -> bytes:
+    """The distinct columns of counts among the keys asked for, and the number of each key's, or 0 if it is unseen."""
+    (key_gaps,) = unpack(request)
     found, places = find_sorted(keys, key_gaps.cumsum())
-    sums = np.zeros(rows.max() + 1, np.int64)
-    np.add.at(sums, rows[found].view(np.int64), weights[places])
-    answered = np.flatnonzero(sums)
-    return pack(gaps(answered), fold_sign(sums[answered]))
+    used, numbers = pa.array(columns[places]).dictionary_encode(), np.zeros(len(key_gaps), np.int32)
+    numbers[found] = used.indices.to_numpy() + 1
+    return pack(numbers, counts.take(used.dictionary.to_numpy(), axis=1).ravel())
 
 
-def _sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row per text with its whole weight, from the head of each slice and the answers that follow it."""
+def _scores(estimator: Estimator, heads: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row per text, from the head of each slice and the answers that follow it in the order of their shards."""
+    unseen = np.zeros((COUNTS, 1), np.uint64)
     for _, packets in groupby(each_row(batches), itemgetter("slice")):
-        *described, hot_sums = unpack(next(packets)["packet"])
-        sums = unfold_sign(hot_sums)
+        head = load_packet(heads, next(packets)["packet"].decode())
+        ids, variants, sizes, place_gaps, hot_gaps, *rest = (column.view(np.int64) for column in unpack(head))
+        hot, numbers = hot_gaps.cumsum(), rest[COUNTS:]
+        counts, answered, next_column = [np.stack(rest[:COUNTS])], [hot[:0]], len(hot)
         for answer in packets:
-            row_gaps, weights = unpack(answer["packet"])
-            sums[row_gaps.cumsum()] += unfold_sign(weights)
-        yield pa.record_batch([*(column.view(np.int64) for column in described), sums], [*KEY, "n_tokens", "weight"])
+            own, distinct = unpack(answer["packet"])
+            answered.append(next_column + own.view(np.int64))
+            counts.append(np.hstack([unseen, distinct.reshape(COUNTS, -1)]).view(np.int64))
+            next_column += counts[-1].shape[1]
+        columns = np.insert(np.concatenate(answered), hot - np.arange(len(hot)), np.arange(len(hot)))
+        found = estimator.probabilities(np.hstack(counts), [columns[own] for own in numbers], place_gaps.cumsum())
+        perplexities = 10 ** -(np.add.reduceat(np.log10(found), bounds_of(sizes)[:-1]) / sizes)
+        yield pa.record_batch([ids, variants, sizes, perplexities], [*KEY, "n_tokens", "perplexity"])

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from chartmill.cluster.scratch import scratch_path, scratch_scope
 from chartmill.cluster.storage import Location
-from chartmill.llm import packets, quality_classifier, recipe
+from chartmill.llm import corpus, packets, quality_classifier, recipe
 from tests.compare import frame_of
 from tests.llm.brute_force import END, START, KneserNey
 from tests.llm.corpora import checked_rows, documents, lower_words, numbered, prose
@@ -36,6 +36,36 @@ def test_a_model_keeps_under_fourteen_bytes_per_ngram_whatever_the_type_of_the_l
         assert Location(spark, dirname(scratch_path(spark, "unused"))).size() < 14 * len(ngrams)
 
 
+def test_training_never_stores_fifteen_bytes_per_ngram(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "HOT_NGRAMS", 20)
+    rows = numbered(prose(seed, 5_000, vocabulary=5_000) for seed in range(20))
+    padded = [(START, START, *lower_words(row[1]), END) for row in rows]
+    ngrams = {words[at : at + length] for words in padded for length in (1, 2, 3) for at in range(len(words))}
+    shared, write_rows = Location(spark, dirname(dirname(scratch_path(spark, "unused")))), corpus.write_rows
+    sizes = [shared.size()]
+
+    def measured(*arguments, **totals):
+        written = write_rows(*arguments, **totals)
+        sizes.append(shared.size())
+        return written
+
+    monkeypatch.setattr(corpus, "write_rows", measured)
+    quality_classifier.train_trusted_model(documents(spark, rows))
+    assert 0 < max(sizes) - sizes[0] < 15 * len(ngrams)
+
+
+@pytest.mark.parametrize("order", [2, 3])
+def test_a_model_of_very_short_texts_in_many_shards_and_passes_follows_the_definition(spark, monkeypatch, order):
+    monkeypatch.setattr(quality_classifier, "HOT_NGRAMS", 1)
+    monkeypatch.setattr(quality_classifier, "NGRAMS_PER_SHARD", 30)
+    monkeypatch.setattr(quality_classifier, "TEXT_BYTES_PER_PASS", 20)
+    rows = numbered(["", "a", "b", "a b", "a a a a", "b a b c", "c b a b", "a b d", "d"])
+    model = quality_classifier.train_trusted_model(documents(spark, rows[:-2]), order)
+    expected = KneserNey([row[1] for row in rows[:-2]], order)
+    for row in checked_rows(quality_classifier.classify_by_perplexity(documents(spark, rows), model), rows):
+        assert row["perplexity"] == pytest.approx(10 ** (-expected.score(row["text"]) / row["n_tokens"]), rel=1e-9)
+
+
 @pytest.mark.parametrize("order", [1, 4])
 def test_scoring_makes_no_row_per_text_and_shard_and_follows_the_definition(spark, monkeypatch, order):
     monkeypatch.setattr(quality_classifier, "HOT_NGRAMS", 20)
