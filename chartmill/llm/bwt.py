@@ -67,7 +67,8 @@ def build_transform(data: np.ndarray, bounds: np.ndarray, folder: str) -> Transf
     pending, size, source = _Insertions(*np.zeros((4, 0), np.int64)), 0, pa.BufferReader(b"")
     for column in range(longest, -1, -1):
         pending = _with_empty_suffixes(pending, np.flatnonzero(lengths == column))
-        symbols = data[bounds[pending.strings] + column - 1] + 1 if column else np.zeros(len(lengths), np.uint8)
+        firsts = bounds.take(pending.strings)
+        symbols = data[column - 1 :].take(firsts) + 1 if column else np.zeros(len(lengths), np.uint8)
         size += len(symbols)
         with source, files.open_output_stream(f"{stem}-{column}") as sink:
             inserted, pending = pending, _insert_column(source, sink, size, pending, symbols)
@@ -82,7 +83,7 @@ def build_transform(data: np.ndarray, bounds: np.ndarray, folder: str) -> Transf
 
 def _with_empty_suffixes(pending: _Insertions, joining: np.ndarray) -> _Insertions:
     """Empty suffixes sort first, in the order in which their strings joined, and share nothing."""
-    joined, nothing = len(pending.strings), np.zeros(len(joining), np.int64)
+    joined, nothing = len(pending.strings), np.zeros(len(joining), np.uint8)
     return _Insertions(
         np.concatenate([joining, pending.strings]),
         np.concatenate([joined + np.arange(len(joining)), pending.rows + len(joining)]),
@@ -110,9 +111,9 @@ def _insert_column(
         cells[2 * fresh], cells[2 * fresh + 1] = symbols[inside], new.above[inside]
         sink.write(cells)
         scan.read(block, fresh, np.arange(inside.start, inside.stop))
-    rows = len(symbols) + bounds_of(scan.counts)[symbols] + scan.ranks
+    rows = len(symbols) + bounds_of(scan.counts).take(symbols) + scan.ranks
     order = np.argsort(symbols, kind="stable")
-    return _Insertions(new.strings[order], rows[order], scan.above[order], scan.below[order])
+    return _Insertions(*(values.take(order) for values in (new.strings, rows, scan.above, scan.below)))
 
 
 class _Scan:
@@ -120,14 +121,12 @@ class _Scan:
 
     Once extended by that symbol, those rows are its neighbours, and share with it one symbol more than the shortest
     prefix in between. The blocks before the current one are summed up by the last row with each symbol.
-
-    Repeated text makes long runs of one symbol, so only runs are sorted, and only rows at their ends look any further
-    than the next row.
     """
 
     def __init__(self, new_rows: int):
         self.counts = np.zeros(_SYMBOLS, np.int64)
-        self.ranks, self.above, self.below = np.zeros((3, new_rows), np.int64)
+        self.ranks = np.zeros(new_rows, np.int64)
+        self.above, self.below = np.zeros((2, new_rows), np.uint8)
         self._last_rows = np.zeros(0, _ROW)
         self._last_numbers = np.zeros(0, np.int32)
 
@@ -137,38 +136,39 @@ class _Scan:
         symbols, prefixes = rows.astype(np.uint8), np.append((rows >> 8).astype(np.uint8), np.uint8(0))
         waiting = np.flatnonzero(self._last_numbers >= 0)
         here = np.concatenate([waiting, carried + fresh])
-        numbers, symbol = np.concatenate([self._last_numbers[waiting], fresh_numbers]), symbols[here].astype(np.int64)
-
-        runs = run_bounds(symbols)
-        heads = symbols.take(runs[:-1])
-        by_symbol = np.argsort(heads, kind="stable")
-        starts = np.append(np.searchsorted(heads, np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol), len(heads))
-        rows_before, sorted_places = bounds_of(np.diff(runs).take(by_symbol)), np.empty(len(heads), np.int64)
-        sorted_places[by_symbol] = np.arange(len(heads))
-        run = np.searchsorted(runs, here, "right") - 1
-        places, depth = sorted_places[run], here - runs[run]
-
-        above = (np.minimum(prefixes[here], MAX_PREFIX - 1) + 1) * (depth > 0)
-        below = (np.minimum(prefixes[1:][here], MAX_PREFIX - 1) + 1) * (here + 1 < runs[1:][run])
-        far = np.flatnonzero((above == 0) & (places > starts[symbol]))
-        above[far] = _extended(prefixes, runs[1:][by_symbol[places[far] - 1]] - 1, here[far])
-        far = np.flatnonzero((below == 0) & (places + 1 < starts[1:][symbol]))
-        below[far] = _extended(prefixes, here[far], runs[by_symbol[places[far] + 1]])
+        numbers = np.concatenate([self._last_numbers[waiting], fresh_numbers])
 
-        self.counts[symbols[:carried]] -= 1
-        ranks, own = (self.counts - rows_before[starts[:-1]])[symbol] + rows_before[places] + depth, len(waiting)
-        self.ranks[fresh_numbers], self.above[fresh_numbers], self.below[numbers] = ranks[own:], above[own:], below
-        self.counts += np.diff(rows_before[starts])
+        by_symbol, is_new = np.argsort(symbols, kind="stable"), np.zeros(len(rows), bool)
+        is_new[here] = True
+        starts = np.append(np.searchsorted(symbols, np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol), len(rows))
+        places, order = np.flatnonzero(is_new.take(by_symbol)), np.argsort(symbols.take(here), kind="stable")
+        own_rows, own_numbers = here.take(order), numbers.take(order)
+        symbol = symbols.take(own_rows)
 
-        last = np.sort(runs[1:][by_symbol[starts[1:][np.diff(starts) > 0] - 1]] - 1)
+        upper, lower = by_symbol.take(places - 1, mode="clip"), by_symbol.take(places + 1, mode="clip")
+        above = _extended(prefixes, upper, own_rows, symbols.take(upper) == symbol)
+        below = _extended(prefixes, own_rows, lower, symbols.take(lower) == symbol)
+
+        self.counts[symbols[:carried]] -= 1
+        waited = numbers[: len(waiting)]
+        settled = self.ranks[waited], self.above[waited]
+        self.ranks[own_numbers] = (self.counts - starts[:-1]).take(symbol) + places
+        self.above[own_numbers], self.below[own_numbers] = above, below
+        self.ranks[waited], self.above[waited] = settled
+        self.counts += np.diff(starts)
+
+        last = np.sort(by_symbol[starts[1:][np.diff(starts) > 0] - 1])
         between = np.minimum.reduceat(prefixes[:-1], np.concatenate([[0], last[:-1] + 1]))
         self._last_rows, self._last_numbers = symbols[last] | (between.astype(_ROW) << 8), np.full(len(last), -1)
         new, among_new = find_sorted(here, last)
         self._last_numbers[new] = numbers[among_new]
 
 
-def _extended(prefixes: np.ndarray, upper: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    """The prefix that pairs of rows share once both have been extended by the same symbol."""
+def _extended(prefixes: np.ndarray, upper: np.ndarray, lower: np.ndarray, is_alike: np.ndarray) -> np.ndarray:
+    """The prefix that pairs of different rows share once both have been extended, if their symbol ``is_alike``."""
+    distances = (lower - upper) * is_alike
+    shared, far = prefixes.take(lower), np.flatnonzero(distances > 1)[::-1]
     # Taking the pairs from last to first keeps reduceat from also reducing most gaps between them.
-    limits = np.stack([upper + 1, lower + 1], axis=1)[::-1].ravel()
-    return np.minimum(np.minimum.reduceat(prefixes, limits)[::2][::-1] + 1, MAX_PREFIX)
+    limits = np.stack([upper.take(far) + 1, lower.take(far) + 1], axis=1).ravel()
+    shared[far] = np.minimum.reduceat(prefixes, limits)[::2]
+    return (np.minimum(shared, MAX_PREFIX - 1) + 1) * (distances > 0)

@@ -31,6 +31,7 @@ from chartmill.cluster.storage import Location, arrow_uri
 from chartmill.functions.arrays import let
 from chartmill.llm.batches import (
     GOLDEN,
+    bounds_of,
     eight_byte_view,
     flat_bytes,
     mix,
@@ -47,7 +48,8 @@ MAX_PIECES_PER_ANCHOR = 2_000
 PIECES_PER_COLLECTION = 20_000
 _SLICE_BYTES = 1 << 18
 _SPLIT_FACTOR = 8
-# In the transform an anchor is this byte, which UTF-8 never has, and its number in so many smaller bytes.
+_BANDS = 4
+# In the transform a core is this byte, which UTF-8 never has, and its number in so many smaller bytes.
 _MARK, _DIGITS = 254, 3
 _RUN = ["id", "variant", "start", "stop"]
 _RUN_SCHEMA = "id long, variant long, start long, stop long"
@@ -250,10 +252,12 @@ def _first_occurrences(window: int, folder: str, batches: Iterable[pa.RecordBatc
 
 
 def _earliest_windows(pieces: pa.RecordBatch, window: int, folder: str) -> pa.RecordBatch:
-    data, bounds, window = _with_numbered_anchors(pieces, window)
-    transform = build_transform(data, bounds, folder)
-    counts = np.diff(bounds) - window + 1
-    classes = np.cumsum(transform.prefixes < window, dtype=np.int32)[transform.suffix_rows(counts)]
+    data, bounds, windows = _with_numbered_cores(pieces, window)
+    transform, per_string = build_transform(data, bounds, folder), np.diff(bounds) - windows + 1
+    suffixes, opens_class = transform.suffix_rows(per_string), np.ones(len(transform.prefixes), bool)
+    opens_class[suffixes] = transform.prefixes[suffixes] < np.repeat(windows, per_string)
+    classes = np.cumsum(opens_class, dtype=np.int32)[suffixes]
+    counts = np.diff(flat_bytes(pieces["piece"])[1]) - window + 1
 
     per_document = np.diff(run_bounds(*(pieces[name].to_numpy() for name in KEY)))
     documents = np.repeat(np.arange(len(per_document)), per_document)
@@ -265,22 +269,48 @@ def _earliest_windows(pieces: pa.RecordBatch, window: int, folder: str) -> pa.Re
     return _merged_runs(pieces, rows[first], starts[first], starts[first] + 1)
 
 
-def _with_numbered_anchors(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """The pieces end to end with a mark and a number in place of each anchor, their bounds, and a window's new length.
+def _with_numbered_cores(pieces: pa.RecordBatch, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Short strings that hold the pieces' windows in order, their bounds, and the length of a window in each.
 
-    Every window of a piece covers its anchor, so the same windows are equal as before. The transform costs the square
-    of a piece's length, which this about halves.
+    The transform costs the square of a string's length, so pieces are cut into bands by how far their windows start
+    before the anchor. The core of a group's band is the stretch that all its windows cover. A mark and a number stand
+    in for it, and the same windows are equal as before.
     """
-    (data, bounds), length = flat_bytes(pieces["piece"]), _anchor_length(window)
-    saved = length - 1 - _DIGITS
-    if saved <= 0:
-        return data, bounds, window
-    places = (bounds[:-1] + pieces["lead"].to_numpy())[:, None] + np.arange(length)
-    numbers = np.unique(data[places].view(f"V{length}").ravel(), return_inverse=True)[1]
-    marked = data.copy()
-    marked[places[:, 0]] = _MARK
-    marked[places[:, 1:-saved]] = numbers[:, None] // _MARK ** np.arange(_DIGITS) % _MARK
-    return np.delete(marked, places[:, -saved:].ravel()), bounds - saved * np.arange(len(bounds)), window - saved
+    (data, bounds), leads, length = flat_bytes(pieces["piece"]), pieces["lead"].to_numpy(), _anchor_length(window)
+    if length <= 1 + _DIGITS:
+        return data, bounds, np.full(len(leads), window)
+    width = math.ceil((window - length + 1) / _BANDS)
+    edges = width * np.arange(_BANDS)[::-1]
+    first_leads = np.minimum(leads[:, None], edges + width - 1)
+    last_leads = np.maximum((leads - np.diff(bounds) + window)[:, None], edges)
+    rows, bands = np.nonzero(last_leads <= first_leads)
+    first_leads, last_leads, places = first_leads[rows, bands], last_leads[rows, bands], (bounds[:-1] + leads)[rows]
+
+    groups = pieces["anchor"].dictionary_encode().indices.to_numpy()[rows] * _BANDS + bands
+    before, after = (_group_minima(reach, groups) for reach in (last_leads, window - first_leads))
+    numbers = _number_stretches(data, places - before, before + after)
+    heads, tails = first_leads - before + 1 + _DIGITS, window - last_leads - after
+    starts, sizes = np.column_stack([places - first_leads, places + after]), np.column_stack([heads, tails])
+    strings, bounds = data[ranges(starts.ravel(), sizes.ravel())], bounds_of(heads + tails)
+    marks = bounds[:-1] + first_leads - before
+    strings[marks] = _MARK
+    strings[marks[:, None] + 1 + np.arange(_DIGITS)] = numbers[:, None] // _MARK ** np.arange(_DIGITS) % _MARK
+    return strings, bounds, window - before - after + 1 + _DIGITS
+
+
+def _group_minima(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    minima = np.full(groups.max() + 1, values.max())
+    np.minimum.at(minima, groups, values)
+    return minima[groups]
+
+
+def _number_stretches(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Numbers that are equal exactly for equal stretches of UTF-8."""
+    width = int(sizes.max())
+    padded = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, width)), width)[starts]
+    padded[np.arange(width) >= sizes[:, None]] = _MARK
+    stretches = pa.Array.from_buffers(pa.binary(width), len(starts), [None, pa.py_buffer(padded.tobytes())])
+    return stretches.dictionary_encode().indices.to_numpy()
 
 
 def _removed_spans(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFrame:

@@ -81,6 +81,25 @@ def test_a_passage_in_a_few_texts_is_found_by_the_transform_and_by_nothing_else(
     assert not any(row["removed_spans"] for row in checked_rows(found, rows))
 
 
+def test_what_all_windows_of_a_group_share_enters_the_transform_as_a_number(spark, monkeypatch):
+    def of_short_strings(data, bounds, folder, build=bwt.build_transform):
+        # The transform passes over all its rows once per byte of the longest string.
+        if np.diff(bounds).max() > 40:
+            raise AssertionError("The strings of the transform are too long.")
+        return build(data, bounds, folder)
+
+    monkeypatch.setattr(repeated_spans, "build_transform", of_short_strings)
+    texts = (f"{prose(seed, 30)} {prose('passage', 4_000)} {prose(-seed, 30)}" for seed in range(1, 4))
+    assert_matches_brute_force(spark, numbered(texts), 100)
+
+
+@pytest.mark.parametrize("window", [1, 12, 100])
+def test_a_repeat_of_exactly_one_window_is_found_wherever_its_anchor_lies(spark, window):
+    draw = random.Random(window)
+    passages = [draw.randbytes(window).hex()[:window] for _ in range(400)]
+    assert_matches_brute_force(spark, numbered(mark.join(passages) for mark in "<>"), window)
+
+
 @pytest.mark.parametrize("crowded_above", [3, repeated_spans.CROWDED_ABOVE])
 def test_crowded_anchors_are_split_without_losing_a_match(spark, monkeypatch, crowded_above):
     monkeypatch.setattr(repeated_spans, "CROWDED_ABOVE", crowded_above)
