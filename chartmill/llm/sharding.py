@@ -27,7 +27,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id", tie_breaker
     part, offset = unused_name("slice", rows), unused_name("offset", rows)
     draw = F.xxhash64(F.lit("slot"), key, *tie_breakers)
     first_slice = shard_of(F.col(key), shards).cast("long") * SLICES_PER_SHARD
-    placed = rows.withColumn(part, F.coalesce(first_slice, F.lit(0)) + F.pmod(draw, F.lit(SLICES_PER_SHARD)))
+    # Spark filters on a join key that may be null, and would start a second Python worker per task to compute it again.
+    placed = rows.withColumn(part, F.coalesce(first_slice + F.pmod(draw, F.lit(SLICES_PER_SHARD)), F.lit(0)))
     shard = F.floor(F.col(part) / SLICES_PER_SHARD).cast("int")
     rows_before = F.sum("count").over(Window.partitionBy(shard).orderBy(part)) - F.col("count")
     offsets = placed.groupBy(part).count().select(part, rows_before.alias(offset))

@@ -44,6 +44,12 @@ def test_odd_rows_get_gapless_slots_whatever_the_partitioning(spark, monkeypatch
     assert sorted(map(repr, found)) == sorted(map(repr, rows_of(other)))
 
 
+def test_each_scan_needs_only_one_python_worker(cluster):
+    sharded = sharding.assign_shards(cluster.range(500).toDF("doc_id"), 3)
+    plan = sharded._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == plan.count("Range (") == 2
+
+
 def test_written_shards_read_back_in_slot_order(spark, tmp_path):
     sharded = sharding.assign_shards(spark.range(500).toDF("doc_id"), 3)
     sharding.write_shards(sharded, str(tmp_path / "out"))
